@@ -31,7 +31,8 @@ def to_numpy(values: pa.Array | pa.ChunkedArray, dtype=None) -> np.ndarray:
     width = int(lengths[0]) if len(lengths) else 0
     if values.null_count or (lengths != width).any():
         raise ValueError("Vectors must be present and equally long.")
-    return to_numpy(values.flatten(), dtype).reshape(len(values), width)
+    inner = to_numpy(values.flatten(), dtype)
+    return inner.reshape(len(values), width, *inner.shape[1:])
 
 
 def to_arrow(values, kind: pa.DataType) -> pa.Array:
