@@ -12,7 +12,7 @@ from pyspark.sql.types import ArrayType
 
 from fitloom.operators.columns import assign
 from fitloom.runtime.batches import apply_arrow
-from fitloom.runtime.frames import ColumnOrName, column
+from fitloom.runtime.frames import ColumnOrName, column, quoted
 from fitloom.runtime.stages import Setting, Step
 
 
@@ -46,9 +46,9 @@ class Assembler(Step):
         parts, names = [], []
         for name in self.settings.columns:
             is_vector = isinstance(df.schema[name].dataType, ArrayType)
-            parts.append(column(name) if is_vector else F.array(column(name).cast("double")))
+            parts.append(quoted(name) if is_vector else f"array(DOUBLE({quoted(name)}))")
             names += feature_names(df, name) if is_vector else [name]
-        return with_named_vector(df, self.settings.output, F.concat(*parts), names)
+        return with_named_vector(df, self.settings.output, F.expr(" || ".join(parts)), names)
 
 
 def feature_union(branches: Sequence[Sequence], output: str = "features") -> Pipeline:

@@ -68,13 +68,13 @@ class OneHotModel(_OneHotSettings, Fitted):
             slot = _slot(df, name, values)
             slot = F.coalesce(slot, F.lit(-1)) if s.null_is_category else slot
             slots[f"_slot{len(slots)}"] = _refusing(name, slot) if s.on_unknown == "error" else slot
-        places, widths = [F.col(name) for name in slots], [len(values) for values in s.categories.values()]
+        places, widths = [column(name) for name in slots], [len(values) for values in s.categories.values()]
         if s.sparse:
             shifted = (F.when(place >= 0, place + start) for place, start in zip(places, accumulate(widths, initial=0)))
             hot = F.array_compact(F.array(*shifted))
             vector = sparse_vector(hot, F.array_repeat(F.lit(1.0), F.size(hot)), sum(widths))
         else:
-            vector = F.concat(*map(one_hot, places, widths))
+            vector = F.concat(*map(one_hot, slots, widths))
         is_unknown = row_any(*(place < 0 for place in places))
         vector = F.when(~is_unknown, vector) if s.on_unknown == "null" else vector
         names = [f"{name}={value}" for name, values in s.categories.items() for value in values]

@@ -9,11 +9,10 @@ from pyspark.sql.types import NumericType
 
 from fitloom.features.assembly import with_named_vector
 from fitloom.functions.arrays import constant
-from fitloom.functions.numeric import ratio
 from fitloom.functions.vectors import rbf_kernel
 from fitloom.operators.columns import fill_missing
 from fitloom.operators.summaries import column_modes, column_quantile, column_statistics
-from fitloom.runtime.frames import column, quoted
+from fitloom.runtime.frames import double, quoted
 from fitloom.runtime.stages import Fitted, Learner, Setting, Step
 
 
@@ -55,11 +54,19 @@ class ScalerModel(Fitted):
     scaling = Setting("column name to its shift and scale")
 
     def _transform(self, df):
-        return df.withColumns({name: (column(name) - shift) / by for name, (shift, by) in self.settings.scaling.items()})
+        return self._apply(df, "({value} - {shift}) / {scale}")
 
     def inverse_transform(self, df: DataFrame) -> DataFrame:
         """Bring scaled columns back to their own units."""
-        return df.withColumns({name: column(name) * by + shift for name, (shift, by) in self.settings.scaling.items()})
+        return self._apply(df, "{value} * {scale} + {shift}")
+
+    def _apply(self, df: DataFrame, formula: str) -> DataFrame:
+        return df.withColumns(
+            {
+                name: F.expr(formula.format(value=quoted(name), shift=double(shift), scale=double(scale)))
+                for name, (shift, scale) in self.settings.scaling.items()
+            }
+        )
 
 
 class StandardScaler(Learner):
@@ -95,7 +102,8 @@ class RatioFeatures(Step):
 
     def _transform(self, df):
         s = self.settings
-        return df.withColumns({name: ratio(above, below, s.on_zero) for name, (above, below) in s.ratios.items()})
+        quotient = f"IF({{1}} = 0, {double(s.on_zero)}, {{0}} / {{1}})"
+        return df.withColumns({name: F.expr(quotient.format(*map(quoted, parts))) for name, parts in s.ratios.items()})
 
 
 class PolynomialFeatures(Step):

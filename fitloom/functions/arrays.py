@@ -9,7 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from fitloom.functions.numeric import is_finite
-from fitloom.runtime.frames import ColumnOrName, column
+from fitloom.runtime.frames import ColumnOrName, column, quoted
 
 
 def constant(values, element_type: str = "double") -> Column:
@@ -131,10 +131,8 @@ def argmax(array: ColumnOrName) -> Column:
     return (F.array_position(column(array), F.array_max(column(array))) - 1).cast("int")
 
 
-def one_hot(slot: ColumnOrName, width: int, element_type: str = "double") -> Column:
-    """``width`` zeros with a 1 at the zero-based ``slot``; all zeros if the slot is null or out of range."""
-    slot, zero = column(slot).cast("int"), F.lit(0).cast(element_type)
-    hot = F.concat(
-        F.array_repeat(zero, slot), F.array(F.lit(1).cast(element_type)), F.array_repeat(zero, width - 1 - slot)
-    )
-    return F.when((slot >= 0) & (slot < width), hot).otherwise(F.array_repeat(zero, width))
+def one_hot(slot: str, width: int) -> Column:
+    """``width`` zeros with a 1 at the place that the column ``slot`` holds; all zeros if it is null or out of range."""
+    at = f"INT({quoted(slot)})"
+    hot = f"array_repeat(0D, {at}) || array(1D) || array_repeat(0D, {width - 1} - {at})"
+    return F.expr(f"IF({at} >= 0 AND {at} < {width}, {hot}, array_repeat(0D, {width}))")

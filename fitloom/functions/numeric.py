@@ -7,7 +7,7 @@ from operator import and_, or_
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from fitloom.runtime.frames import ColumnOrName, column
+from fitloom.runtime.frames import ColumnOrName, column, double, quoted
 
 _ALREADY_WHOLE = 2.0**52
 
@@ -19,8 +19,14 @@ def is_finite(x: ColumnOrName) -> Column:
 
 def finite(x: ColumnOrName) -> Column:
     """The value as a double, with NaN and infinity as null."""
-    value = column(x).cast("double")
-    return F.when(is_finite(value), value)
+    if isinstance(x, str):
+        return F.expr(finite_sql(x))
+    return F.when(is_finite(x), x.cast("double"))
+
+
+def finite_sql(name: str) -> str:
+    """``finite`` of a column as SQL text, which is far quicker to hand to Spark when there are many columns."""
+    return f"IF(abs(DOUBLE({quoted(name)})) < {double(math.inf)}, DOUBLE({quoted(name)}), NULL)"
 
 
 def row_all(*conditions: ColumnOrName) -> Column:

@@ -39,6 +39,12 @@ def class_at(classes: list, place: Column) -> Column:
     return F.lit(classes)[place]
 
 
+def probability_of(model, value) -> Column:
+    """The probability that a fitted classifier gives one class; 0 if it never saw that class."""
+    s = model.settings
+    return column(s.probabilities)[s.classes.index(value)] if value in s.classes else F.lit(0.0)
+
+
 @dataclass(frozen=True)
 class TrainingSet:
     """Labelled rows as ``features``, ``label`` and maybe ``key``. A classifier's label is its place in ``classes``."""

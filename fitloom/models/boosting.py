@@ -1,6 +1,7 @@
 """Gradient-boosted regression trees and AdaBoost."""
 
 from collections.abc import Iterator
+from functools import partial
 from itertools import combinations
 
 import numpy as np
@@ -8,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fitloom.models.base import Predicts, Supervised, TrainingSet, class_at
 from fitloom.models.forests import fit_bins
-from fitloom.models.trees import NO_CUT, ExportedTree, Tree, TreeRules, grow
+from fitloom.models.trees import Grove, TreeRules, Trees, grow
 from fitloom.runtime.batches import apply_matrix, reduce_batches, to_numpy
 from fitloom.runtime.frames import column, local_table
 from fitloom.runtime.shards import Block, Shards
@@ -21,25 +22,25 @@ _ROWS_PER_SHARD = 16_000
 class BoostedTreesModel(Predicts, Fitted):
     """Predicts the mean target plus ``rate`` times the sum of its trees."""
 
-    trees = Setting("the exported trees, in order")
+    trees = Setting("the arrays that make up the trees")
     rate = Setting("the weight of each tree")
     start = Setting("the prediction before the first tree")
 
     def _transform(self, df):
         s = self.settings
-        trees, rate, start = [ExportedTree.of(tree) for tree in s.trees], s.rate, s.start
-        predict = apply_matrix(lambda rows: start + rate * sum(tree(rows)[:, 0] for tree in trees), "double", s.features)
+        trees, rate, start = Trees.join([s.trees]), s.rate, s.start
+        predict = apply_matrix(lambda rows: start + rate * trees.total(rows)[:, 0], "double", s.features)
         return df.withColumn(s.prediction, predict)
 
     def staged_errors(self, df: DataFrame, label: str) -> list[float] | None:
         """The mean squared error after each tree, from one pass; ``None`` without labelled rows."""
         s = self.settings
-        trees, rate, start = [ExportedTree.of(tree) for tree in s.trees], s.rate, s.start
+        trees, rate, start = Trees.join([s.trees]), s.rate, s.start
 
         def summarise(batch):
             rows, residuals, squares = to_numpy(batch[0], float), to_numpy(batch[1], float) - start, []
-            for tree in trees:
-                residuals -= rate * tree(rows)[:, 0]
+            for tree in range(len(trees)):
+                residuals -= rate * trees.predict(tree, rows)[:, 0]
                 squares.append(residuals @ residuals)
             return len(rows), np.array(squares)
 
@@ -48,7 +49,7 @@ class BoostedTreesModel(Predicts, Fitted):
 
     def truncated(self, n_trees: int) -> "BoostedTreesModel":
         """The ensemble of the first ``n_trees`` trees."""
-        return self.changed(trees=self.settings.trees[:n_trees])
+        return self.changed(trees=vars(Trees.join([self.settings.trees], n_trees)))
 
 
 class BoostedTreesRegressor(Supervised, Learner):
@@ -67,25 +68,26 @@ class BoostedTreesRegressor(Supervised, Learner):
         with data.shards(bins, min_rows=_ROWS_PER_SHARD) as shards:
             start = float(shards.sum(lambda block: block["label"].sum()) / data.n_rows)
             stages = (_pairwise_stages if by_pairs else _levelwise_stages)(shards, data.width, start, s)
-            return self._fitted(BoostedTreesModel, trees=[tree.export(bins) for tree in stages], start=start)
+            trees = Trees.join([vars(tree.finish(bins.thresholds)) for tree in stages])
+        return self._fitted(BoostedTreesModel, trees=vars(trees), start=start)
 
 
-def _levelwise_stages(shards: Shards, width: int, start: float, s) -> Iterator[Tree]:
+def _levelwise_stages(shards: Shards, width: int, start: float, s) -> Iterator[Grove]:
     """Trees of any depth, at one pass per level."""
-    trees = []
+    earlier = []
 
     def residuals(block: Block) -> Block:
-        explained = sum(tree.predict_binned(block["features"])[:, 0] for tree in trees)
+        explained = sum(tree.total(block["features"])[:, 0] for tree in earlier)
         return {**block, "label": block["label"] - start - s.rate * explained}
 
     for _ in range(s.n_trees):
-        tree = Tree(TreeRules(s.depth), width)
+        tree = Grove(TreeRules(s.depth), width)
         grow(shards, [tree], s.bins, s.seed, residuals)
-        trees.append(tree)
+        earlier.append(tree.finish())
         yield tree
 
 
-def _pairwise_stages(shards: Shards, width: int, start: float, s) -> Iterator[Tree]:
+def _pairwise_stages(shards: Shards, width: int, start: float, s) -> Iterator[Grove]:
     """Trees of depth two, at one pass each, whose cost does not grow with the trees before.
 
     A leaf of such a tree depends on two features. So joint histograms of all feature pairs decide both levels, and
@@ -93,7 +95,7 @@ def _pairwise_stages(shards: Shards, width: int, start: float, s) -> Iterator[Tr
     """
     pairs, n_bins, rules = list(combinations(range(width), 2)), s.bins, TreeRules(depth=2)
     first, second = np.transpose(pairs)
-    effects = np.zeros((width, width, n_bins, n_bins))
+    effects, bin_numbers = np.zeros((width, width, n_bins, n_bins)), np.arange(n_bins)
 
     def joint_sums(block: Block, tables: np.ndarray | None) -> np.ndarray:
         features = np.ascontiguousarray(block["features"].T, dtype=np.intp)
@@ -112,22 +114,22 @@ def _pairwise_stages(shards: Shards, width: int, start: float, s) -> Iterator[Tr
     sizes = both_ways(shards.sum(lambda block: joint_sums(block, None)))
     for _ in range(s.n_trees):
         tables = effects[first, second] + effects[second, first].transpose(0, 2, 1)
-        joint = np.stack([sizes, both_ways(shards.sum(lambda block, t=tables: joint_sums(block, t)))], axis=-1)
-        tree = Tree(rules, width)
-        root = rules.best_splits(joint[:, 0].sum(axis=2)[:, None])
+        joint = np.stack([sizes, both_ways(shards.sum(partial(joint_sums, tables=tables)))])
+        tree = Grove(rules, width)
+        root = rules.best_splits(joint[:, None, :, 0].sum(axis=-1))
         tree.extend(root.choice, root)
-        sides = {2: slice(int(tree.cut[1]) + 1), 3: slice(int(tree.cut[1]) + 1, None)}
+        top, sides = tree.feature[0, 1], {2: bin_numbers <= tree.cut[0, 1], 3: bin_numbers > tree.cut[0, 1]}
         if len(tree.open_nodes):
-            halves = [joint[tree.feature[1], :, sides[node]].sum(axis=1) for node in tree.open_nodes]
+            halves = [joint[:, top][:, :, sides[node]].sum(axis=2) for node in tree.open_nodes]
             below = rules.best_splits(np.stack(halves, axis=1))
             tree.extend(below.choice, below)
-        outputs = s.rate * rules.output(tree.statistics)[:, 0]
+        outputs = s.rate * tree.finish().output[0, :, 0]
         for node, side in sides.items():
-            leaves = np.full(n_bins, node) if tree.cut[node] == NO_CUT else 2 * node + (np.arange(n_bins) > tree.cut[node])
-            if tree.feature[node] == tree.feature[1]:
-                effects[tree.feature[1], tree.feature[1] - 1, side] += outputs[leaves][side, None]
+            other, by_bin = tree.feature[0, node], outputs[2 * node + (bin_numbers > tree.cut[0, node])]
+            if other == top:
+                effects[top, top - 1, side] += by_bin[side, None]
             else:
-                effects[tree.feature[1], tree.feature[node], side] += outputs[leaves]
+                effects[top, other, side] += by_bin
         yield tree
 
 
@@ -182,13 +184,13 @@ class AdaBoostClassifier(Supervised, Learner):
             grid = _grid_counts(shards, data.width, s.bins)
             for _ in range(s.n_stages):
                 weighed = _weighed(grid, votes) if grid else shards.sum(lambda block: _weighed(block, votes))
-                split = rules.best_splits(weighed[:, None] / weighed[0].sum())
+                split = rules.best_splits(weighed[:, None] / weighed[:, 0].sum())
                 if not split.gain[0]:
                     break
-                sides = np.vstack([split.left, split.whole - split.left])
-                error, feature, cut = float(max(sides.min(axis=1).sum(), 0)), int(split.choice[0]), split.cut[0]
+                sides = np.hstack([split.left, split.whole - split.left])
+                error, feature, cut = float(max(sides.min(axis=0).sum(), 0)), int(split.choice[0]), split.cut[0]
                 shares = np.clip(rules.output(sides), 1e-6, None)
-                leaning, weight = np.log(shares[:, 1] / shares[:, 0]), s.rate
+                leaning, weight = np.log(shares[1] / shares[0]), s.rate
                 if not s.real_valued:
                     leaning, weight = np.sign(leaning), s.rate * float(np.log((1 - error) / max(error, 1e-12)))
                 stumps.append([feature, float(bins.thresholds[feature, cut]), error, weight, *leaning.tolist()])
@@ -209,8 +211,9 @@ def _grid_counts(shards: Shards, width: int, n_bins: int) -> Block | None:
 
 
 def _weighed(block: Block, votes: np.ndarray) -> np.ndarray:
-    """The rows' boosting weights, summed by feature, bin and label."""
+    """The rows' boosting weights, summed by label, feature and bin."""
     features, labels = block["features"].T.astype(np.intp), block["label"]
     margins = (2 * labels - 1) * sum(map(np.take, votes, features))
     weights = block.get("count", 1) * np.exp(np.clip(-margins / 2, -500, 500))
-    return np.array([np.bincount(2 * own + labels, weights, 2 * votes.shape[1]).reshape(-1, 2) for own in features])
+    n_bins = votes.shape[1]
+    return np.stack([np.bincount(labels * n_bins + own, weights, 2 * n_bins).reshape(2, -1) for own in features], axis=1)

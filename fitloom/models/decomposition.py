@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from fitloom.functions.draws import DEFAULT_SEED
 from fitloom.models.numerics import Kernel, KernelMap
 from fitloom.operators.cells import sample_vectors
-from fitloom.operators.moments import Moments, eigenpairs, grouped_moments, signed, vector_moments
-from fitloom.runtime.batches import add, apply_matrix, fold, reduce_batches, to_numpy
-from fitloom.runtime.frames import ColumnOrName, column, local_table
+from fitloom.operators.metrics import MAX_CLASSES
+from fitloom.operators.moments import Moments, eigenpairs, signed, vector_moments
+from fitloom.runtime.batches import add, apply_matrix, reduce_batches, to_numpy
+from fitloom.runtime.frames import ColumnOrName, TooLarge, column, local_table
 from fitloom.runtime.shards import cached_shards, shard_count
 from fitloom.runtime.stages import Fitted, Learner, Setting
 
@@ -139,13 +140,25 @@ class FisherDiscriminant(_Projects, Learner):
 
     def _fit(self, df):
         s = self.settings
-        classes = list(grouped_moments(df.where(column(s.label).isNotNull()), s.features, s.label).values())
-        if not classes:
+
+        def summarise(batch):
+            rows, labels = to_numpy(batch[0], float), batch[1].dictionary_encode()
+            codes, names = to_numpy(labels.indices), labels.dictionary.to_pylist()
+            sums = {name: ((codes == code).sum(), rows[codes == code].sum(axis=0)) for code, name in enumerate(names)}
+            return Moments.of(rows), sums
+
+        def merge(left, right):
+            if len(left[1].keys() | right[1].keys()) > MAX_CLASSES:
+                raise TooLarge(f"More than {MAX_CLASSES:,} classes.")
+            return add(left, right)
+
+        summary = reduce_batches(df.select(column(s.features), column(s.label)).dropna(), summarise, merge)
+        if summary is None:
             width = df.agg(F.max(F.size(column(s.features)))).collect()[0][0]
             return self._fitted(ProjectionModel, mean=[0.0] * (width or 1), directions=[])
-        everything = fold(classes, add)
-        within = sum(own.scatter for own in classes) / everything.count + s.ridge * np.eye(len(everything.mean))
-        offsets = np.array([(own.mean - everything.mean) * np.sqrt(own.count / everything.count) for own in classes])
+        everything, classes = summary
+        offsets = np.array([(total / n - everything.mean) * np.sqrt(n / everything.count) for n, total in classes.values()])
+        within = everything.covariance(ddof=0) - offsets.T @ offsets + s.ridge * np.eye(len(everything.mean))
         root = np.linalg.cholesky(within)
         whitened, _, _ = np.linalg.svd(np.linalg.solve(root, offsets.T), full_matrices=False)
         directions = signed(np.linalg.solve(root.T, whitened).T)[: min(s.keep, len(classes) - 1)]

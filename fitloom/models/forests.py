@@ -4,11 +4,10 @@ import math
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fitloom.functions.arrays import argmax
 from fitloom.models.base import Predicts, Supervised, TrainingSet, class_at, row_key
-from fitloom.models.trees import Bins, ExportedTree, Tree, TreeRules, grow
+from fitloom.models.trees import Bins, Grove, TreeRules, Trees, grow
 from fitloom.runtime.batches import apply_matrix
 from fitloom.runtime.frames import local_table
 from fitloom.runtime.stages import Fitted, Learner, Setting
@@ -32,16 +31,19 @@ class _Sampling:
 class ForestModel(_Sampling, Predicts, Fitted):
     """Predicts the mean of its trees' outputs, or the class with the highest mean probability."""
 
-    trees = Setting("the exported trees")
+    trees = Setting("the arrays that make up the trees")
     classes = Setting("the sorted classes; none for regression", None)
     importances = Setting("each feature's share of the impurity that the splits removed")
     key = Setting("the column from which the trees' samples were drawn", None)
     seed = Setting("the seed with which they were drawn")
 
+    @property
+    def grown(self) -> Trees:
+        return Trees.join([self.settings.trees])
+
     def _transform(self, df):
-        s = self.settings
-        trees = [ExportedTree.of(tree) for tree in s.trees]
-        mean = apply_matrix(lambda rows: sum(tree(rows) for tree in trees) / len(trees), "array<double>", s.features)
+        s, trees = self.settings, self.grown
+        mean = apply_matrix(lambda rows: trees.total(rows) / len(trees), "array<double>", s.features)
         if s.classes is None:
             return df.withColumn(s.prediction, mean[0])
         return df.withColumn(s.probabilities, mean).withColumn(s.prediction, class_at(s.classes, argmax(s.probabilities)))
@@ -51,15 +53,14 @@ class ForestModel(_Sampling, Predicts, Fitted):
         s = self.settings
         if s.key is None:
             raise ValueError("Out-of-bag scores need a forest that was fitted with a key.")
-        trees = [ExportedTree.of(tree) for tree in s.trees]
-        sampling = TreeRules(depth=1, bootstrap=s.bootstrap, sample_share=s.sample_share)
+        trees, sampling = self.grown, TreeRules(depth=1, bootstrap=s.bootstrap, sample_share=s.sample_share)
 
         def score(rows: np.ndarray, keys: np.ndarray) -> dict:
-            counts, totals = np.zeros(len(rows), dtype=int), np.zeros((len(rows), trees[0].output.shape[1]))
-            for number, tree in enumerate(trees):
-                unseen = np.flatnonzero(sampling.counts(keys, number) == 0)
-                counts[unseen] += 1
-                totals[unseen] += tree(rows[unseen])
+            counts, totals = np.zeros(len(rows), dtype=int), np.zeros((len(rows), trees.output.shape[-1]))
+            for tree in range(len(trees)):
+                unseen = sampling.counts(keys, tree) == 0
+                counts += unseen
+                totals += trees.predict(tree, rows) * unseen[:, None]
             return {"n_trees": counts, "output": [total / n if n else None for total, n in zip(totals, counts)]}
 
         return apply_matrix(score, "n_trees int, output array<double>", s.features, row_key(s.key, s.seed))
@@ -69,7 +70,7 @@ class ForestModel(_Sampling, Predicts, Fitted):
 
         Node ``n`` has children ``2n`` and ``2n + 1``, and rows at or below the threshold go to the even one.
         """
-        tree, rows, waiting = ExportedTree.of(self.settings.trees[tree_no]), [], [1]
+        tree, rows, waiting = Trees(*(array[tree_no] for array in vars(self.grown).values())), [], [1]
         for node in waiting:
             is_split = node < len(tree.threshold) and math.isfinite(tree.threshold[node])
             split = (names[tree.feature[node]], tree.threshold[node]) if is_split else (None, None)
@@ -113,17 +114,19 @@ class _Forest(_Sampling, Supervised, Learner):
         """Variants that differ only in size share their trees: a small forest is the start of a larger one."""
         s = self.settings
         data = TrainingSet.of(df, s, self._classify)
-        bins = fit_bins(data, s.bins)
-        wanted = [[(variant._rules(data), n) for n in range(variant.settings.n_trees)] for variant in variants]
-        trees = {(rules, n): Tree(rules, data.width, n) for forest in wanted for rules, n in forest}
+        bins, forests = fit_bins(data, s.bins), {}
+        for variant in sorted(variants, key=lambda variant: variant.settings.n_trees):
+            rules = variant._rules(data)
+            forests[rules] = Grove.plant(rules, data.width, s.bins, variant.settings.n_trees)
         with data.shards(bins, min_rows=_ROWS_PER_SHARD) as shards:
-            grow(shards, list(trees.values()), bins.count, s.seed)
-        exported, models = {name: tree.export(bins) for name, tree in trees.items()}, []
-        for variant, forest in zip(variants, wanted):
-            gains = sum(trees[name].gains for name in forest)
+            grow(shards, [grove for groves in forests.values() for grove in groves], s.bins, s.seed)
+        models = []
+        for variant in variants:
+            groves, n_trees = forests[variant._rules(data)], variant.settings.n_trees
+            trees = Trees.join([vars(grove.finish(bins.thresholds)) for grove in groves], n_trees)
+            gains = np.concatenate([grove.gains for grove in groves])[:n_trees].sum(axis=0)
             shares = gains / gains.sum() if gains.any() else np.full(data.width, 1 / data.width)
-            learned = {"trees": [exported[name] for name in forest], "importances": shares.tolist()}
-            models.append(variant._fitted(ForestModel, classes=data.classes, **learned))
+            models.append(variant._fitted(ForestModel, classes=data.classes, trees=vars(trees), importances=shares))
         return models
 
 
@@ -145,9 +148,3 @@ class ForestClassifier(_Forest):
 def single_tree(kind: type[_Forest], **settings) -> _Forest:
     """A ``ForestClassifier`` or ``ForestRegressor`` of one tree that sees all rows and all features."""
     return kind(n_trees=1, bootstrap=False, max_features=None, **settings)
-
-
-def probability_of(model, value) -> Column:
-    """The probability that a fitted classifier gives one class; 0 if it never saw that class."""
-    s = model.settings
-    return F.col(s.probabilities)[s.classes.index(value)] if value in s.classes else F.lit(0.0)

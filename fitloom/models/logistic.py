@@ -9,13 +9,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from fitloom.functions.arrays import argmax
-from fitloom.models.base import Predicts, Supervised, class_at
+from fitloom.models.base import Predicts, Supervised, class_at, row_key
 from fitloom.models.numerics import softmax
 from fitloom.operators.metrics import MAX_CLASSES
 from fitloom.runtime.batches import apply_matrix
 from fitloom.runtime.frames import cached, collect_bounded, column
+from fitloom.runtime.shards import shard_count
 from fitloom.runtime.stages import Fitted, Learner, Setting
 
+_MIN_ROWS_PER_TASK = 4096
+
 
 class LogisticModel(Predicts, Fitted):
     """Adds an array of class probabilities and predicts the class of the first maximum."""
@@ -51,14 +54,17 @@ class LogisticRegression(Supervised, Learner):
         features = column(s.features)
         if isinstance(df.schema[s.features].dataType, ArrayType):
             features = array_to_vector(features.cast("array<double>"))
-        labelled = df.where(column(s.label).isNotNull()).select(features.alias("features"), column(s.label).alias("label"))
-        with cached(labelled) as rows:
+        key = row_key(s.key, s.seed) if s.key else F.xxhash64(features)
+        labelled = df.where(column(s.label).isNotNull()).select(features, column(s.label), key)
+        with cached(labelled.toDF("features", "label", "key")) as rows:
             sizes = dict(collect_bounded(rows.groupBy("label").count(), MAX_CLASSES, "classes"))
             if not sizes:
                 raise ValueError("There are no labelled rows to learn from.")
-            classes = sorted(sizes)
+            classes, n_rows = sorted(sizes), sum(sizes.values())
+            tasks = shard_count(rows, n_rows, rows.first().features.size, _MIN_ROWS_PER_TASK)
+            rows = rows.repartition(tasks, *["key"] * bool(s.key)).sortWithinPartitions("key")
             fitted = classification.LogisticRegression(
-                regParam=0.0 if math.isinf(s.cost) else 1 / (s.cost * sum(sizes.values())),
+                regParam=0.0 if math.isinf(s.cost) else 1 / (s.cost * n_rows),
                 standardization=s.standardise,
                 maxIter=s.max_passes,
                 tol=s.tolerance,

@@ -24,7 +24,7 @@ _ROWS_PER_SHARD = 1000
 
 
 @dataclass(frozen=True)
-class _Architecture:
+class Architecture:
     """Layers whose parameters lie end to end in one vector, which is what optimizers and checkpoints handle."""
 
     sizes: Sequence[int]
@@ -79,7 +79,7 @@ class NetworkClassifierModel(_NetworkSettings, Predicts, Fitted):
     @property
     def network(self) -> DenseNetwork:
         s = self.settings
-        return DenseNetwork(_Architecture(s.sizes, s.activations).layers(np.array(s.weights)), s.divisor)
+        return DenseNetwork(Architecture(s.sizes, s.activations).layers(np.array(s.weights)), s.divisor)
 
     def log_table(self, spark: SparkSession) -> DataFrame:
         """Rows of ``epoch``, ``loss`` and ``accuracy``."""
@@ -114,7 +114,7 @@ class NetworkClassifier(_NetworkSettings, Supervised, Learner):
         s = self.settings
         data = TrainingSet.of(df, s, classify=True, validates=column(s.validates or False))
         activations = {f"hidden{depth + 1}": s.activation for depth in range(len(s.hidden))} | {"logits": "softmax"}
-        net, divisor = _Architecture([data.width, *s.hidden, len(data.classes)], activations), np.float32(s.divisor)
+        net, divisor = Architecture([data.width, *s.hidden, len(data.classes)], activations), np.float32(s.divisor)
 
         def gradient(weights: np.ndarray, batch: Block) -> np.ndarray:
             outputs = net.forward(weights, batch["features"] / divisor)
@@ -162,7 +162,7 @@ class StackedAutoencoder:
         rows, n_shards = rows.withColumn("validates", F.lit(False)), shard_count(df, n_rows, width, _ROWS_PER_SHARD)
         encoders, decoders, log = [], [], []
         for depth, (n_in, n_out) in enumerate(pairwise([width, *self.hidden]), start=1):
-            net = _Architecture([n_in, n_out, n_in], {f"encoder{depth}": self.activation, f"decoder{depth}": "identity"})
+            net = Architecture([n_in, n_out, n_in], {f"encoder{depth}": self.activation, f"decoder{depth}": "identity"})
             progress = self._train_layer(rows, n_shards, net, tuple(encoders))
             encoder, decoder = net.layers(progress.best.astype(float))
             encoders, decoders = [*encoders, encoder], [decoder, *decoders]
@@ -170,7 +170,7 @@ class StackedAutoencoder:
         network = DenseNetwork(encoders + decoders, self.divisor)
         return network, local_table(df.sparkSession, log, "layer int, epoch int, loss double")
 
-    def _train_layer(self, rows: DataFrame, n_shards: int, net: _Architecture, below: Sequence[Layer]):
+    def _train_layer(self, rows: DataFrame, n_shards: int, net: Architecture, below: Sequence[Layer]):
         def encode(block: Block) -> Block:
             values = block["features"] / self.divisor
             for layer in below:

@@ -18,7 +18,9 @@ from fitloom.runtime.shards import Block, Shards
 
 MAX_DEPTH = 16
 NO_CUT = 255
-_COLLECTED_HISTOGRAM_VALUES = 1_000_000
+_TINY = 1e-100
+_HISTOGRAM_VALUES_PER_GROVE = 250_000
+_COLLECTED_HISTOGRAM_VALUES = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -73,20 +75,24 @@ class TreeRules:
     bootstrap: bool = False
     sample_share: float = 1.0
 
+    @property
+    def n_statistics(self) -> int:
+        return self.n_classes or 2
+
     def size(self, statistics: np.ndarray) -> np.ndarray:
-        """The number of rows behind statistics that lie along the last axis."""
-        return statistics.sum(axis=-1) if self.n_classes else statistics[..., 0]
+        """The number of rows behind statistics, which lie along the first axis everywhere."""
+        return statistics.sum(axis=0) if self.n_classes else statistics[0]
 
     def output(self, statistics: np.ndarray) -> np.ndarray:
         """The class shares, or the mean target."""
-        return statistics[..., 0 if self.n_classes else 1 :] / np.maximum(self.size(statistics), 1e-300)[..., None]
+        return statistics[0 if self.n_classes else 1 :] / np.maximum(self.size(statistics), _TINY)
 
     def purity(self, statistics: np.ndarray) -> np.ndarray:
         """Minus the summed impurity, up to a term that no split changes."""
-        shares = self.output(statistics)
+        sums, sizes = statistics[0 if self.n_classes else 1 :], np.maximum(self.size(statistics), _TINY)
         if self.n_classes and self.criterion == "entropy":
-            return (statistics * np.log(np.maximum(shares, 1e-300))).sum(axis=-1)
-        return np.einsum("...c,...c->...", shares, shares) * self.size(statistics)
+            return (sums * np.log(np.maximum(sums / sizes, _TINY))).sum(axis=0)
+        return (sums * sums).sum(axis=0) / sizes
 
     def counts(self, keys: np.ndarray, tree_no: int) -> np.ndarray:
         """How often each row is in the sample of a tree."""
@@ -95,16 +101,16 @@ class TreeRules:
         return noise.uniform(keys, tree_no) < self.sample_share if self.sample_share < 1 else np.ones(len(keys), bool)
 
     def best_splits(self, histograms: np.ndarray) -> "Splits":
-        """Choose from histograms of candidate features by nodes by bins by statistics."""
-        left = histograms.cumsum(axis=2)
-        whole = left[0, :, -1]
-        right = whole[:, None] - left
-        gains = self.purity(left) + self.purity(right) - self.purity(whole)[:, None]
+        """Choose from histograms of statistics by nodes by candidate features by bins."""
+        _, n_nodes, _, n_bins = histograms.shape
+        left = histograms.cumsum(axis=3).reshape(self.n_statistics, n_nodes, -1)
+        whole = left[:, :, n_bins - 1]
+        right, before = whole[..., None] - left, self.purity(whole)
+        gains = self.purity(left) + self.purity(right) - before[:, None]
         gains[np.minimum(self.size(left), self.size(right)) < self.min_leaf] = 0
-        nodes = np.arange(len(whole))
-        choice, cut = np.divmod(gains.transpose(1, 0, 2).reshape(len(nodes), -1).argmax(axis=1), gains.shape[2])
-        gain = gains[choice, nodes, cut]
-        return Splits(choice, cut, gain * (gain > 1e-12 * np.abs(self.purity(whole))), whole, left[choice, nodes, cut])
+        nodes, best = np.arange(n_nodes), gains.argmax(axis=1)
+        gain = np.where(gains[nodes, best] > 1e-12 * np.abs(before), gains[nodes, best], 0.0)
+        return Splits(*np.divmod(best, n_bins), gain, whole.copy(), left[:, nodes, best])
 
 
 @dataclass(frozen=True)
@@ -118,129 +124,144 @@ class Splits:
     left: np.ndarray
 
 
-class Tree:
-    """Node 1 is the root and node ``n`` has children ``2n`` and ``2n + 1``.
+@dataclass(frozen=True)
+class Trees:
+    """Finished trees of one depth that score raw features. Every array is trees by nodes.
 
-    A leaf sends every row left, and its statistics are copied down that side, so all rows descend the same depth.
+    Node 1 is the root and node ``n`` has children ``2n`` and ``2n + 1``. A leaf has an infinite threshold, and its
+    output is copied down its left side, so that all rows descend the same number of steps.
     """
 
-    def __init__(self, rules: TreeRules, width: int, number: int = 0):
+    feature: np.ndarray
+    threshold: np.ndarray
+    size: np.ndarray
+    output: np.ndarray
+
+    @classmethod
+    def join(cls, parts: Sequence[dict], count: int | None = None) -> "Trees":
+        """The first ``count`` trees of some sets of trees, each given as the ``vars`` of one."""
+        return cls(**{name: np.concatenate([part[name] for part in parts])[:count] for name in parts[0]})
+
+    def __len__(self) -> int:
+        return len(self.feature)
+
+    def predict(self, tree: int, rows: np.ndarray) -> np.ndarray:
+        """One tree's output for each row."""
+        offsets, depth = np.arange(len(rows)) * rows.shape[1], self.feature.shape[1].bit_length() - 1
+        return self.output[tree].take(descend(rows.ravel(), offsets, self.feature[tree], self.threshold[tree], depth), 0)
+
+    def total(self, rows: np.ndarray) -> np.ndarray:
+        """The sum of all trees' outputs for each row."""
+        return sum(self.predict(tree, rows) for tree in range(len(self)))
+
+
+class Grove:
+    """Numbered trees that grow by the same rules, laid out like ``Trees`` but with bins in place of thresholds."""
+
+    def __init__(self, rules: TreeRules, width: int, numbers: Sequence[int] = (0,)):
         if not 1 <= rules.depth <= MAX_DEPTH:
             raise ValueError(f"A tree's depth must be from 1 to {MAX_DEPTH}.")
-        self.rules, self.number, self.level = rules, number, 0
-        self.feature = np.zeros(1 << rules.depth, dtype=np.intp)
-        self.cut = np.full(1 << rules.depth, NO_CUT, dtype=np.uint8)
-        self.statistics = np.zeros((2 << rules.depth, rules.n_classes or 2))
-        self.gains = np.zeros(width)
-        self.open_nodes = np.ones(1, dtype=np.intp)
+        self.rules, self.numbers, self.level, count = rules, np.array(numbers), 0, len(numbers)
+        self.feature = np.zeros((count, 1 << rules.depth), dtype=np.intp)
+        self.cut = np.full(self.feature.shape, NO_CUT, dtype=np.uint8)
+        self.statistics = np.zeros((rules.n_statistics, count, 2 << rules.depth))
+        self.gains = np.zeros((count, width))
+        self.open_trees, self.open_nodes = np.arange(count), np.ones(count, dtype=np.intp)
+
+    @classmethod
+    def plant(cls, rules: TreeRules, width: int, n_bins: int, n_trees: int) -> list["Grove"]:
+        """Groves for ``n_trees`` trees, each so small that its histograms stay small."""
+        per_tree = (rules.n_statistics * n_bins * min(rules.max_features or width, width)) << rules.depth >> 1
+        step = max(1, _HISTOGRAM_VALUES_PER_GROVE // per_tree)
+        return [cls(rules, width, range(n_trees)[start : start + step]) for start in range(0, n_trees, step)]
 
     def frontier(self, n_bins: int, seed: int) -> "_Frontier":
         """Draw the candidate features of the nodes that may still split."""
-        width = len(self.gains)
-        candidates = np.tile(np.arange(width), (len(self.open_nodes), 1))
-        if (self.rules.max_features or width) < width:
-            shuffled = np.random.default_rng([seed, self.number, self.level]).permuted(candidates, axis=1)
-            candidates = shuffled[:, : self.rules.max_features]
-        path = self.feature[: 1 << self.level], self.cut[: 1 << self.level]
-        return _Frontier(self.rules, self.number, self.level, *path, self.open_nodes, candidates.T.copy(), n_bins)
+        features = np.arange(self.gains.shape[1], dtype=np.int32)
+        candidates = np.tile(features, (len(self.open_nodes), 1))
+        if self.rules.max_features:
+            keys = noise.random_bits(noise.random_bits(self.numbers[self.open_trees], seed), self.open_nodes)
+            candidates = features[noise.random_bits(keys[:, None], features).argsort()[:, : self.rules.max_features]]
+        path = self.feature[:, : 1 << self.level], self.cut[:, : 1 << self.level]
+        return _Frontier(self.rules, self.numbers, *path, self.open_trees, self.open_nodes, candidates, n_bins)
 
     def extend(self, features: np.ndarray, splits: Splits) -> None:
         """Add a level, given the chosen feature and split of every open node."""
-        self.statistics[self.open_nodes] = splits.whole
-        level = np.arange(1 << self.level, 2 << self.level)
-        self.statistics[2 * level] = self.statistics[level]
-        made = splits.gain > 0
-        nodes = self.open_nodes[made]
-        self.feature[nodes], self.cut[nodes] = features[made], splits.cut[made]
-        self.statistics[2 * nodes], self.statistics[2 * nodes + 1] = splits.left[made], (splits.whole - splits.left)[made]
-        np.add.at(self.gains, features[made], splits.gain[made])
+        first, made = 1 << self.level, splits.gain > 0
+        self.statistics[:, self.open_trees, self.open_nodes] = splits.whole
+        self.statistics[:, :, 2 * first : 4 * first : 2] = self.statistics[:, :, first : 2 * first]
+        trees, nodes = self.open_trees[made], self.open_nodes[made]
+        self.feature[trees, nodes], self.cut[trees, nodes] = features[made], splits.cut[made]
+        self.statistics[:, trees, 2 * nodes] = splits.left[:, made]
+        self.statistics[:, trees, 2 * nodes + 1] = (splits.whole - splits.left)[:, made]
+        np.add.at(self.gains, (trees, features[made]), splits.gain[made])
         self.level += 1
-        children = np.sort(np.concatenate([2 * nodes, 2 * nodes + 1]))
-        statistics = self.statistics[children]
+        trees, children = trees.repeat(2), (2 * nodes[:, None] + [0, 1]).ravel()
+        statistics = self.statistics[:, trees, children]
         can_split = (self.rules.size(statistics) >= 2 * self.rules.min_leaf) & (self.level < self.rules.depth)
         if self.rules.n_classes:
-            can_split &= (statistics > 0).sum(axis=1) > 1
-        self.open_nodes = children[can_split]
-
-    def predict_binned(self, bins: np.ndarray) -> np.ndarray:
-        """The output for each row of binned features."""
-        offsets = np.arange(len(bins)) * bins.shape[1]
-        return self.rules.output(self.statistics)[descend(bins.ravel(), offsets, self.feature, self.cut, self.level)]
+            can_split &= (statistics > 0).sum(axis=0) > 1
+        self.open_trees, self.open_nodes = trees[can_split], children[can_split]
 
-    def export(self, bins: Bins) -> dict:
-        """The grown part as plain lists, with real thresholds in place of bins."""
-        inner, statistics = slice(1 << self.level), self.statistics[: 2 << self.level]
-        return {
-            "feature": self.feature[inner].tolist(),
-            "threshold": bins.thresholds[self.feature[inner], self.cut[inner]].tolist(),
-            "size": self.rules.size(statistics).tolist(),
-            "output": self.rules.output(statistics).ravel().tolist(),
-        }
-
-
-@dataclass(frozen=True)
-class ExportedTree:
-    """A finished tree that scores raw features."""
-
-    feature: np.ndarray
-    threshold: np.ndarray
-    size: np.ndarray
-    output: np.ndarray
-
-    @classmethod
-    def of(cls, exported: dict) -> "ExportedTree":
-        arrays = {name: np.array(values) for name, values in exported.items()}
-        return cls(**{**arrays, "output": arrays["output"].reshape(len(arrays["size"]), -1)})
-
-    def __call__(self, rows: np.ndarray) -> np.ndarray:
-        offsets, depth = np.arange(len(rows)) * rows.shape[1], len(self.feature).bit_length() - 1
-        return self.output.take(descend(rows.ravel(), offsets, self.feature, self.threshold, depth), axis=0)
+    def finish(self, thresholds: np.ndarray | None = None) -> Trees:
+        """The trees as they score raw features, or without ``thresholds``, binned ones."""
+        for first in (1 << level for level in range(self.level, self.rules.depth)):
+            self.statistics[:, :, 2 * first : 4 * first : 2] = self.statistics[:, :, first : 2 * first]
+        limits = self.cut if thresholds is None else thresholds[self.feature, self.cut]
+        outputs = np.moveaxis(self.rules.output(self.statistics), 0, -1).copy()
+        return Trees(self.feature, limits, self.rules.size(self.statistics), outputs)
 
 
 @dataclass(frozen=True)
 class _Frontier:
-    """What a task needs to count rows for the open nodes of one tree."""
+    """What a task needs to count rows for the open nodes of a grove."""
 
     rules: TreeRules
-    number: int
-    level: int
+    numbers: np.ndarray
     feature: np.ndarray
     cut: np.ndarray
+    open_trees: np.ndarray
     open_nodes: np.ndarray
     candidates: np.ndarray
     n_bins: int
 
     @property
     def shape(self) -> tuple[int, ...]:
-        return *self.candidates.shape, self.n_bins, self.rules.n_classes or 2
+        return self.rules.n_statistics, *self.candidates.shape, self.n_bins
 
     def histograms(self, blocks: Sequence[Block]) -> np.ndarray:
-        result, n_classes = np.zeros(self.shape), self.rules.n_classes
-        n_cells = len(self.open_nodes) * self.n_bins
-        slot_of = np.full(2 << self.level, -1)
-        slot_of[self.open_nodes] = np.arange(len(self.open_nodes))
-        for block in blocks:
-            bins, counts = block["features"].ravel(), self.rules.counts(block["key"], self.number)
-            rows = np.flatnonzero(counts > 0)
-            offsets = rows * block["features"].shape[1]
-            slots = slot_of.take(descend(bins, offsets, self.feature, self.cut, self.level))
-            if slots.min(initial=0) < 0:
-                still_open = np.flatnonzero(slots >= 0)
-                rows, offsets, slots = rows.take(still_open), offsets.take(still_open), slots.take(still_open)
-            weights, labels, first_cells = counts.take(rows).astype(float), block["label"].take(rows), slots * self.n_bins
-            targets = None if n_classes else weights * labels
-            for histogram, features in zip(result.reshape(len(result), n_cells, -1), self.candidates):
-                cells = first_cells + bins.take(offsets + features.take(slots))
-                if n_classes:
-                    histogram += np.bincount(cells * n_classes + labels, weights, histogram.size).reshape(n_cells, -1)
-                else:
-                    histogram[:, 0] += np.bincount(cells, weights, n_cells)
-                    histogram[:, 1] += np.bincount(cells, targets, n_cells)
+        result = np.zeros(self.shape)
+        for tree, start, count in zip(*np.unique(self.open_trees, return_index=True, return_counts=True)):
+            own = slice(start, start + count)
+            for block in blocks:
+                self._count(block, tree, own, result[:, own])
         return result
 
+    def _count(self, block: Block, tree: int, own: slice, result: np.ndarray) -> None:
+        n_nodes, level = result.shape[1], self.feature.shape[1].bit_length() - 1
+        n_cells, slot_of = n_nodes * self.n_bins, np.full(2 << level, -1)
+        slot_of[self.open_nodes[own]] = np.arange(n_nodes)
+        bins, counts = block["features"].ravel(), self.rules.counts(block["key"], self.numbers[tree])
+        rows = np.flatnonzero(counts > 0)
+        offsets = rows * block["features"].shape[1]
+        slots = slot_of.take(descend(bins, offsets, self.feature[tree], self.cut[tree], level))
+        if slots.min(initial=0) < 0:
+            still_open = np.flatnonzero(slots >= 0)
+            rows, offsets, slots = rows.take(still_open), offsets.take(still_open), slots.take(still_open)
+        weights, labels, first_cells = counts.take(rows).astype(float), block["label"].take(rows), slots * self.n_bins
+        if self.rules.n_classes:
+            first_cells += labels * n_cells
+            summed = [(result, weights)]
+        else:
+            summed = [(result[:1], weights), (result[1:], weights * labels)]
+        for place, features in enumerate(self.candidates[own].T.astype(np.intp)):
+            cells = first_cells + bins.take(offsets + features.take(slots))
+            for part, values in summed:
+                part[:, :, place] += np.bincount(cells, values, len(part) * n_cells).reshape(len(part), n_nodes, -1)
+
 
 def _choose_splits(shards: Shards, frontiers: list[_Frontier], relabel: Callable[[Block], Block]) -> list[Splits]:
-    """One pass. Small histograms are summed and collected; large ones are shuffled by tree and judged in tasks."""
+    """One pass. Small histograms are summed and collected; large ones are shuffled by grove and judged in tasks."""
 
     def count(blocks: Iterator[Block]) -> Iterator[np.ndarray]:
         blocks = [relabel(block) for block in blocks]
@@ -248,26 +269,28 @@ def _choose_splits(shards: Shards, frontiers: list[_Frontier], relabel: Callable
 
     rules = [frontier.rules for frontier in frontiers]
     if shards.count * sum(np.prod(frontier.shape) for frontier in frontiers) <= _COLLECTED_HISTOGRAM_VALUES:
-        return [rule.best_splits(total) for rule, total in zip(rules, shards.sum_shards(lambda b: list(count(b))))]
+        totals = shards.sum_shards(lambda blocks: list(count(blocks)))
+        return [own.best_splits(total) for own, total in zip(rules, totals)]
 
     def emit(blocks: Iterator[Block]):
-        for tree, histograms in enumerate(count(blocks)):
-            yield {**batches.pickled(histograms), "tree": [tree]}
+        for grove, histograms in enumerate(count(blocks)):
+            yield {**batches.pickled(histograms), "grove": [grove]}
 
     def judge(received):
-        parts = (part for batch in received for part in zip(batch["tree"].to_pylist(), batches.unpickled([batch])))
-        for tree, own in groupby(parts, key=lambda part: part[0]):
-            yield {**batches.pickled(rules[tree].best_splits(sum(histograms for _, histograms in own))), "tree": [tree]}
+        parts = (part for batch in received for part in zip(batch["grove"].to_pylist(), batches.unpickled([batch])))
+        for grove, own in groupby(parts, key=lambda part: part[0]):
+            splits = rules[grove].best_splits(sum(histograms for _, histograms in own))
+            yield {**batches.pickled(splits), "grove": [grove]}
 
-    schema = "tree int, part int, payload binary"
+    schema = "grove int, part int, payload binary"
     tasks = min(len(frontiers), parallelism(shards.packed.sparkSession))
-    by_tree = shards.map(emit, schema).repartition(tasks, "tree").sortWithinPartitions("tree", "part")
-    return [pickle.loads(row.payload) for row in sorted(batches.map_partitions(by_tree, judge, schema).collect())]
+    by_grove = shards.map(emit, schema).repartition(tasks, "grove").sortWithinPartitions("grove", "part")
+    return [pickle.loads(row.payload) for row in sorted(batches.map_partitions(by_grove, judge, schema).collect())]
 
 
-def grow(shards: Shards, trees: Sequence[Tree], n_bins: int, seed: int, relabel: Callable = lambda block: block) -> None:
-    """Grow the trees on shards of binned ``features`` and ``label``; ``relabel`` may replace a block's labels."""
-    while growing := [tree for tree in trees if len(tree.open_nodes)]:
-        frontiers = [tree.frontier(n_bins, seed) for tree in growing]
-        for tree, frontier, splits in zip(growing, frontiers, _choose_splits(shards, frontiers, relabel), strict=True):
-            tree.extend(frontier.candidates[splits.choice, np.arange(len(splits.choice))], splits)
+def grow(shards: Shards, groves: Sequence[Grove], n_bins: int, seed: int, relabel=lambda block: block) -> None:
+    """Grow the groves on shards of binned ``features`` and ``label``; ``relabel`` may replace a block's labels."""
+    while growing := [grove for grove in groves if len(grove.open_nodes)]:
+        frontiers = [grove.frontier(n_bins, seed) for grove in growing]
+        for grove, frontier, splits in zip(growing, frontiers, _choose_splits(shards, frontiers, relabel), strict=True):
+            grove.extend(frontier.candidates[np.arange(len(splits.choice)), splits.choice], splits)

@@ -4,9 +4,9 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DoubleType, FloatType, StructType
+from pyspark.sql.types import DataType, DoubleType, FloatType, StructField, StructType
 
-from fitloom.functions.numeric import is_finite, row_all, row_any
+from fitloom.functions.numeric import finite, row_all, row_any
 from fitloom.runtime.frames import column, names, quoted
 
 
@@ -94,10 +94,18 @@ def cast_columns(df: DataFrame, types: dict[str, str | DataType], strict: bool =
     )
 
 
+def _is_floating(field: StructField) -> bool:
+    return isinstance(field.dataType, DoubleType | FloatType)
+
+
+def _present(field: StructField) -> Column:
+    return finite(field.name) if _is_floating(field) else column(field.name)
+
+
 def missing_as_null(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Turn NaN and infinity into null in the floating-point columns, so that missing has one meaning."""
     fields = df.schema if columns is None else [df.schema[name] for name in columns]
-    return keep_where(df, is_finite, columns=[f.name for f in fields if isinstance(f.dataType, DoubleType | FloatType)])
+    return df.withColumns({field.name: _present(field) for field in fields if _is_floating(field)})
 
 
 def is_incomplete(columns: Sequence[str], how: str = "any") -> Column:
@@ -129,8 +137,7 @@ def drop_empty_columns(df: DataFrame, how: str = "all") -> DataFrame:
 
 def fill_missing(df: DataFrame, values: dict) -> DataFrame:
     """Fill the missing cells of each named column with its value, a constant or a ``Column``."""
-    filled = {name: F.coalesce(column(name), F.lit(value)) for name, value in values.items()}
-    return missing_as_null(df, list(values)).withColumns(filled)
+    return df.withColumns({name: F.ifnull(_present(df.schema[name]), F.lit(value)) for name, value in values.items()})
 
 
 def interpolate_across(df: DataFrame, array: str) -> DataFrame:

@@ -108,8 +108,9 @@ def drop_keys(df: DataFrame, keys: DataFrame, on: str | Sequence[str]) -> DataFr
 
 
 def upsert(df: DataFrame, rows: DataFrame, on: str | Sequence[str]) -> DataFrame:
-    """``df`` with ``rows`` in place of those that have the same key, and added where the key is new."""
-    return drop_keys(df, rows, on).unionByName(rows)
+    """``df`` with ``rows`` in place of those that have the same key, and added where the key is new; null is a key."""
+    key = F.struct(*map(column, names(on))).alias("_key")
+    return drop_keys(df.withColumn("_key", key), rows.select(key), "_key").drop("_key").unionByName(rows)
 
 
 def key_difference(df: DataFrame, other: DataFrame, on: str | Sequence[str], other_on=None) -> DataFrame:

@@ -10,13 +10,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fitloom.operators.joins import lookup
-from fitloom.runtime.frames import cached, collect_bounded
-from fitloom.runtime.session import parallelism
+from fitloom.runtime.frames import cached, collect_bounded, double
+from fitloom.runtime.session import parallelism, temporary_settings
 from fitloom.runtime.storage import pin
 
-HUB_EDGES = 200_000
+EDGES_PER_TASK = 1_000_000
 MAX_HUBS = 4096
-SWEEPS_PER_CHECKPOINT = 10
+MAX_ACTIONS = 1000
+SWEEPS_PER_CHECKPOINT = 5
+_MIN_EDGES_PER_TASK = 20_000
 
 
 def _sweep(edges: DataFrame, values: DataFrame, update: Callable[[DataFrame], DataFrame], sweeps: int) -> DataFrame:
@@ -24,17 +26,20 @@ def _sweep(edges: DataFrame, values: DataFrame, update: Callable[[DataFrame], Da
 
     Both tables are keyed by ``source``. The edges of a hub are spread over many tasks, each with a copy of its value.
     """
-    crowded = F.col("count") > max(HUB_EDGES, edges.count() / MAX_HUBS)
+    spark, n_edges = edges.sparkSession, edges.count()
+    crowded = F.col("count") > max(EDGES_PER_TASK, n_edges / MAX_HUBS)
     hubs = [row.source for row in collect_bounded(edges.groupBy("source").count().where(crowded), MAX_HUBS, "hubs")]
-    keys = ["source", "_salt"] if hubs else ["source"]
-    salts = F.when(F.col("source").isin(hubs), parallelism(edges.sparkSession)).otherwise(1)
+    tasks = max(2, min(parallelism(spark), n_edges // _MIN_EDGES_PER_TASK), n_edges // EDGES_PER_TASK)
+    keys, salts = ["source", "_salt"] if hubs else ["source"], F.when(F.col("source").isin(hubs), tasks).otherwise(1)
     if hubs:
         edges = edges.withColumn("_salt", F.pmod(F.hash("target"), salts))
-    with cached(edges.repartition(*keys).sortWithinPartitions(*keys)) as edges:
+    # Sizes and skew are settled above, so planning again after each of the many small shuffles would only cost time.
+    fixed_plan = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": str(tasks)}
+    with temporary_settings(spark, fixed_plan), cached(edges.repartition(*keys)) as edges:
         for done in range(1, sweeps + 1):
             if hubs:
                 values = values.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-            values = update(edges.join(values, keys)).withColumnRenamed("target", "source")
+            values = update(edges.join(values.hint("shuffle_hash"), keys)).withColumnRenamed("target", "source")
             if done % SWEEPS_PER_CHECKPOINT == 0 or done == sweeps:
                 values = pin(values)
     return values
@@ -78,58 +83,43 @@ def state_distribution(chain: DataFrame, start: DataFrame, steps: int) -> DataFr
 def _backup_edges(transitions: DataFrame) -> DataFrame:
     """Edges along which values flow back from a next state (``source``) to a state (``target``) and its action.
 
-    Each pair also has one edge from its own state. It carries the pair's mean reward, and keeps the pair in every
-    sweep even if none of its next states has a value.
+    Each pair also has one edge from its own state. It carries the pair's mean reward and its previous value, and
+    keeps the pair in every sweep even if none of its next states has a value.
     """
+    pair = ["state_id AS target", "action_code", "n_moves"]
     onward = transitions.where("continues != 0").selectExpr(
-        "next_state_id AS source", "state_id AS target", "action_code", "probability * continues AS weight"
+        "next_state_id AS source", *pair, "probability * continues AS weight", "0D AS reward", "false AS is_own"
     )
-    own = transitions.groupBy("state_id", "action_code").agg(
-        F.expr("sum(probability * reward) AS reward"), F.sum("n").alias("n_moves")
-    )
-    own = own.selectExpr("state_id AS source", "state_id AS target", "action_code", "0D AS weight", "reward", "n_moves")
-    return pin(own.unionByName(onward, allowMissingColumns=True))
+    rewards = transitions.groupBy("state_id", "action_code", "n_moves").agg(F.expr("sum(probability * reward) AS mean"))
+    return pin(onward.union(rewards.selectExpr("state_id", *pair, "0D", "mean", "true")))
 
 
-def value_iteration(transitions: DataFrame, discount: float, sweeps: int) -> DataFrame:
-    """``n_moves`` and ``q_value`` per state and action after some sweeps of value iteration from zero."""
-    edges = _backup_edges(transitions)
-    backed_up = [F.expr(f"sum(reward) + {discount!r}D * sum(weight * value) AS q_value"), F.expr("sum(n_moves) AS n_moves")]
-    best = F.max("q_value").alias("value")
+def q_learning(transitions: DataFrame, rate: float, discount: float, sweeps: int) -> DataFrame:
+    """Per state and action: ``n_moves``, ``q_value``, the state's best as ``state_value``, and its ``td_value``.
 
-    def action_values(flows: DataFrame) -> DataFrame:
-        return flows.groupBy("target", "action_code").agg(*backed_up)
+    Starting from zero, every sweep moves all values at once by ``rate`` towards their mean target over the log. The
+    target of ``q_value`` looks at the next state's best action, and that of ``td_value`` at the logged behaviour.
+    A state's actions are columns of one row, so a sweep needs a single shuffle.
+    """
+    edges = _backup_edges(transitions)
+    codes = [row[0] for row in collect_bounded(edges.select("action_code").distinct(), MAX_ACTIONS, "actions")]
+    actions = {f"q{place}": code for place, code in enumerate(codes or [0])}
 
-    zeros = edges.selectExpr("target AS source", "0D AS value").distinct()
-    values = _sweep(edges, zeros, lambda flows: action_values(flows).groupBy("target").agg(best), sweeps - 1)
-    q = action_values(lookup(edges, values, "source", "inner"))
-    return q.selectExpr("target AS state_id", "action_code", "n_moves", "q_value")
+    def moved(own: str, ahead: str) -> str:
+        kept = f"IF(is_own, {double(1 - rate)} * {own}, 0D)"
+        return f"{kept} + {double(rate)} * (reward + {double(discount)} * weight * {ahead})"
 
+    best = f"greatest(NULL, {', '.join(actions)})"
+    sums = [F.expr(f"sum(IF(action_code = {code}, {moved(q, best)}, NULL)) AS {q}") for q, code in actions.items()]
+    sums.append(F.expr(f"sum(n_moves * ({moved('td_value', 'td_value')})) / sum(IF(is_own, n_moves, 0)) AS td_value"))
+    zeros = edges.selectExpr("target AS source", *(f"0D AS {name}" for name in [*actions, "td_value"])).distinct()
+    values = _sweep(edges, zeros, lambda flows: flows.groupBy("target").agg(*sums), sweeps)
+    per_action = f"stack({len(actions)}, {', '.join(f'{code}, {q}' for q, code in actions.items())})"
+    pairs = values.selectExpr("source", f"{per_action} AS (action_code, q_value)", f"{best} AS state_value", "td_value")
+    counted = edges.where("is_own").select("source", "action_code", "n_moves").join(pairs, ["source", "action_code"])
+    return counted.withColumnRenamed("source", "state_id")
 
-def q_learning(transitions: DataFrame, rate: float, discount: float, sweeps: int) -> DataFrame:
-    """Per state and action, ``q_value`` by Q-learning and the state's ``td_value`` by temporal differences.
 
-    Every sweep moves all values at once by ``rate`` towards their mean target over the log.
-    """
-    edges = _backup_edges(transitions)
-    keep, rate, discount = (f"{number!r}D" for number in (1 - rate, rate, discount))
-    per_pair = [
-        f"""{keep} * sum(IF(n_moves IS NULL, 0D, coalesce(try_element_at(q, action_code), 0D)))
-            + {rate} * (sum(reward) + {discount} * sum(weight * best)) AS q_value""",
-        f"""{keep} * sum(IF(n_moves IS NULL, 0D, td_value))
-            + {rate} * (sum(reward) + {discount} * sum(weight * td_value)) AS td_value""",
-        "sum(n_moves) AS n_moves",
-    ]
-    per_state = [
-        "map_from_entries(collect_list((action_code, q_value))) AS q",
-        "max(q_value) AS best",
-        "sum(n_moves * td_value) / sum(n_moves) AS td_value",
-    ]
-    per_pair, per_state = ([F.expr(text) for text in texts] for texts in (per_pair, per_state))
-
-    def update(flows: DataFrame) -> DataFrame:
-        return flows.groupBy("target", "action_code").agg(*per_pair).groupBy("target").agg(*per_state)
-
-    pairs = edges.where("n_moves IS NOT NULL").selectExpr("*", "0D AS q_value", "0D AS td_value")
-    values = _sweep(edges, pairs.groupBy("source").agg(*per_state), update, sweeps)
-    return values.selectExpr("source AS state_id", "explode(q) AS (action_code, q_value)", "td_value")
+def value_iteration(transitions: DataFrame, discount: float, sweeps: int) -> DataFrame:
+    """``n_moves``, ``q_value`` and ``state_value`` per state and action: sweeps that replace each value outright."""
+    return q_learning(transitions, 1.0, discount, sweeps).drop("td_value")

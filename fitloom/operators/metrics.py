@@ -17,7 +17,7 @@ MAX_CLASSES = 1000
 
 def mse(label: ColumnOrName, prediction: ColumnOrName) -> Column:
     """The aggregate mean squared error."""
-    return F.avg(F.pow(column(prediction) - column(label), 2))
+    return F.avg(F.pow(F.try_subtract(column(prediction), column(label)), 2))
 
 
 def rmse(label: ColumnOrName, prediction: ColumnOrName) -> Column:

@@ -44,14 +44,14 @@ def shuffle(
     return ordering.with_position(drawn, ["_draw", *names(key)], by, name, n_rows).drop("_draw")
 
 
-def share_of(n_rows: int, ratio: float, round_up: bool = False) -> int:
+def share_of(n_rows: int, ratio: float, upwards: bool = False) -> int:
     """``ratio * n_rows`` as a whole number, free of floating-point error."""
-    return (math.ceil if round_up else math.floor)(Fraction(ratio).limit_denominator(10**9) * n_rows)
+    return (math.ceil if upwards else math.floor)(Fraction(ratio).limit_denominator(10**9) * n_rows)
 
 
-def split_sizes(n_rows: int, ratios: dict[str, float], rest: str = "train", round_up: bool = False) -> dict[str, int]:
+def split_sizes(n_rows: int, ratios: dict[str, float], rest: str = "train", upwards: bool = False) -> dict[str, int]:
     """The number of rows for each set, starting with the set that takes the ``rest``."""
-    sizes = {name: share_of(n_rows, ratio, round_up) for name, ratio in ratios.items()}
+    sizes = {name: share_of(n_rows, ratio, upwards) for name, ratio in ratios.items()}
     if sum(sizes.values()) > n_rows:
         raise ValueError(f"The sets {ratios} need more than the {n_rows} rows there are.")
     return {rest: n_rows - sum(sizes.values()), **sizes}
@@ -94,7 +94,7 @@ def split_stratified(df: DataFrame, key: Names, stratum: str, test_ratio: float
     """
     strata = _strata(df, stratum)
     n_rows = sum(size for _, size in strata)
-    wanted = share_of(n_rows, test_ratio, round_up=True)
+    wanted = share_of(n_rows, test_ratio, upwards=True)
     quotas = [wanted * size // n_rows for _, size in strata]
     by_remainder = sorted(range(len(strata)), key=lambda index: -(wanted * strata[index][1] % n_rows))
     for index in by_remainder[: wanted - sum(quotas)]:

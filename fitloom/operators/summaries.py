@@ -11,7 +11,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fitloom.functions.numeric import finite
+from fitloom.functions.numeric import finite, finite_sql
 from fitloom.operators import ordering
 from fitloom.operators.columns import missing_as_null
 from fitloom.operators.joins import lookup
@@ -58,7 +58,7 @@ def column_statistics(df: DataFrame, columns: Sequence[str], reducers: Sequence[
 
 
 def _finite_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return df.select(*(finite(name).alias(name) for name in columns))
+    return df.selectExpr(*(f"{finite_sql(name)} AS {quoted(name)}" for name in columns))
 
 
 def _numbered_cells(df: DataFrame, values: Sequence[Column]) -> DataFrame:

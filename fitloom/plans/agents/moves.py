@@ -1,6 +1,6 @@
 """Returns, values and policies from the log of an agent's moves."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitloom.functions.arrays import is_complete
@@ -63,13 +63,14 @@ def value_iteration(spark: SparkSession, data_dir: str, output_dir: str | None =
     transitions = outputs.keep("transitions", markov.transition_table(_moves(spark, data_dir, *TRANSITION)))
     q = pin(markov.value_iteration(transitions, discount, sweeps))
     outputs.write(best_actions=rewards.best_actions(q).drop("actions"))
-    return q.withColumn("state_value", F.max("q_value").over(Window.partitionBy("state_id")))
+    return q
 
 
 @job
 def batch_q_learning(spark: SparkSession, data_dir: str, rate=0.01, discount=0.99, sweeps: int = 20) -> DataFrame:
     """Learn action values and state values from the moves by sweeps of Q-learning and temporal differences."""
-    return markov.q_learning(markov.transition_table(_moves(spark, data_dir, *TRANSITION)), rate, discount, sweeps)
+    learned = markov.q_learning(markov.transition_table(_moves(spark, data_dir, *TRANSITION)), rate, discount, sweeps)
+    return learned.select("state_id", "action_code", "q_value", "td_value")
 
 
 @job

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from fitloom.functions.arrays import argmax, mean
 from fitloom.functions.draws import DEFAULT_SEED
 from fitloom.functions.losses import log_loss
+from fitloom.models.base import probability_of
 from fitloom.models.descent import Optimizer
-from fitloom.models.forests import probability_of
 from fitloom.models.logistic import LogisticRegression
 from fitloom.models.networks import DenseNetwork, convolve
 from fitloom.models.neural import NetworkClassifier, StackedAutoencoder
@@ -59,7 +59,7 @@ def network_transfer(spark: SparkSession, data_dir: str, output_dir: str | None
     needed = concat([first_per_group(images.where(IS_TRAIN), "label", KEY, per_class), images.where(IS_TEST)])
     frozen = saved_network(spark, data_dir).part(through="dense2")
     encoded = pin(needed.withColumn("features", frozen.output("pixels")).drop("pixels"))
-    head = LogisticRegression(max_passes=30, tolerance=1e-4).fit(encoded.where(IS_TRAIN))
+    head = LogisticRegression(key=KEY, max_passes=30, tolerance=1e-4).fit(encoded.where(IS_TRAIN))
     Outputs(spark, output_dir, "network_transfer").write(output_layer=head)
     chances, n_train = F.array(*(probability_of(head, digit) for digit in digits)), F.lit(encoded.where(IS_TRAIN).count())
     return head.transform(encoded.where(IS_TEST)).select(

@@ -29,7 +29,7 @@ def district_split_stratified(
     """Draw a test set that keeps each income category's share, and report how far a plain random one strays."""
     districts = read_districts(spark, data_dir).select(KEY, income_category().alias("income_cat"))
     split = pin(sampling.split_stratified(districts, KEY, "income_cat", test_ratio, seed))
-    sizes = sampling.split_sizes(districts.count(), {"test": test_ratio}, round_up=True)
+    sizes = sampling.split_sizes(districts.count(), {"test": test_ratio}, upwards=True)
     samples = {"stratified": F.col("is_test"), "random": F.col("set_name") == "test"}
     shares = sampling.split_bias(sampling.split_random(split, KEY, sizes, seed), "income_cat", samples)
     Outputs(spark, output_dir, "district_split_stratified").write(category_shares=shares)

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from fitloom.features.assembly import Assembler
 from fitloom.features.numeric import PolynomialFeatures, StandardScaler
 from fitloom.functions.losses import hinge
+from fitloom.models.base import probability_of
 from fitloom.models.boosting import AdaBoostClassifier
 from fitloom.models.descent import Optimizer, linear_descent
 from fitloom.models.ensembles import hard_vote
-from fitloom.models.forests import ForestClassifier, probability_of, single_tree
+from fitloom.models.forests import ForestClassifier, single_tree
 from fitloom.models.logistic import LogisticRegression
 from fitloom.models.neural import NetworkClassifier
 from fitloom.models.svm import SupportVectorClassifier, violates_margin
@@ -107,7 +108,7 @@ def moons_decision_tree(spark: SparkSession, data_dir: str, depth: int = 5, min_
         "feature",
         "threshold",
         "coalesce(size, 0) AS n_points",
-        f"{round(model.settings.trees[0]['size'][1])}L AS n_total",
+        f"{round(model.grown.size[0, 1])}L AS n_total",
         "output[1] AS probability",
         "2 * output[1] * (1 - output[1]) AS gini",
     )
@@ -131,7 +132,7 @@ def moons_voting(spark: SparkSession, data_dir: str, output_dir: str | None = No
     """Combine logistic regression, a forest and a kernel classifier by majority and by mean probability."""
     points = sampling.split_by_id(read_moons(spark, data_dir), KEY)
     learners = [
-        LogisticRegression(probabilities="of_logistic"),
+        LogisticRegression(key=KEY, probabilities="of_logistic"),
         ForestClassifier(depth=7, key=KEY, probabilities="of_forest"),
         SupportVectorClassifier(kernel="rbf", n_landmarks=48, key=KEY, probability="p_svm"),
     ]

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitloom.features.words import MessageText, WordCounter, WordVectoriser
-from fitloom.models.forests import probability_of
+from fitloom.models.base import probability_of
 from fitloom.models.logistic import LogisticRegression
 from fitloom.models.selection import search
 from fitloom.operators import metrics, ordering
@@ -69,7 +69,7 @@ def spam_filter(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     reading = [MessageText(content="raw_bytes"), WordCounter(key=KEY)]
     mails = pin(PipelineModel(reading).transform(split_by_id(_messages(spark, data_dir), KEY)))
     training, vectoriser = mails.where("NOT is_test"), WordVectoriser(key=KEY)
-    classifier = LogisticRegression(label="is_spam", prediction="predicted", max_passes=40, tolerance=1e-4)
+    classifier = LogisticRegression(label="is_spam", key=KEY, prediction="predicted", max_passes=40, tolerance=1e-4)
 
     def cross_validate():
         in_folds = lookup(training, pin(assign_folds(training.select(KEY, "is_spam"), KEY, folds, "is_spam")), [KEY, "is_spam"])

@@ -3,7 +3,7 @@
 import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from functools import reduce
+from functools import cache, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -55,8 +55,11 @@ def to_batch(columns: dict, layout: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([to_arrow(columns[f.name], f.type) for f in layout], schema=layout)
 
 
+_from_ddl = cache(DataType.fromDDL)
+
+
 def _parsed(kind: str | DataType) -> DataType:
-    return DataType.fromDDL(kind) if isinstance(kind, str) else kind
+    return _from_ddl(kind) if isinstance(kind, str) else kind
 
 
 def apply_arrow(work: Callable, return_type: str | DataType, *inputs: ColumnOrName) -> Column:

@@ -25,7 +25,12 @@ def column(value) -> Column:
     """A string as the column of exactly that name, a ``Column`` as it is, anything else as a literal."""
     if isinstance(value, Column):
         return value
-    return F.col(quoted(value)) if isinstance(value, str) else F.lit(value)
+    return F.expr(quoted(value)) if isinstance(value, str) else F.lit(value)
+
+
+def double(value: float | None) -> str:
+    """A number as an SQL literal that keeps all its digits."""
+    return "DOUBLE(NULL)" if value is None else f"DOUBLE('{float(value)!r}')"
 
 
 def names(value: str | Iterable[str]) -> list[str]:

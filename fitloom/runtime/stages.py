@@ -9,14 +9,19 @@ Declare each parameter as a ``Setting``, pass values as keywords, and read them
         def _transform(self, df):
             return df.withColumn(self.settings.name, F.least(self.settings.name, F.lit(self.settings.upper)))
 
-What a ``Learner`` learns goes into the settings of its ``Fitted`` stage, as values that JSON can hold.
+What a ``Learner`` learns goes into the settings of its ``Fitted`` stage, as values that JSON can hold. NumPy
+arrays are fine too, and come back as lists when the stage is loaded.
 """
 
+import json
+import time
 from types import SimpleNamespace
 
 from pyspark.ml import Estimator, Model, Transformer
 from pyspark.ml.param import Param, Params
-from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
+from pyspark.ml.util import DefaultParamsReadable, MLWritable, MLWriter
+
+from fitloom.runtime.storage import write_bytes
 
 _REQUIRED = object()
 
@@ -32,7 +37,28 @@ class Setting(Param):
         self.name = name
 
 
-class Configurable(Params, DefaultParamsReadable, DefaultParamsWritable):
+class _SettingsWriter(MLWriter):
+    """Writes a stage in the layout that MLlib reads, as one small file and without starting a Spark job."""
+
+    def __init__(self, stage: "Configurable"):
+        super().__init__()
+        self._stage = stage
+
+    def saveImpl(self, path: str) -> None:
+        kind = type(self._stage)
+        metadata = {
+            "class": f"{kind.__module__}.{kind.__name__}",
+            "timestamp": round(time.time() * 1000),
+            "sparkVersion": self.sparkSession.version,
+            "uid": self._stage.uid,
+            "paramMap": vars(self._stage.settings),
+            "defaultParamMap": {},
+        }
+        content = json.dumps(metadata, default=lambda array: array.tolist())
+        write_bytes(self.sparkSession, f"{path}/metadata/part-00000.json", content.encode())
+
+
+class Configurable(Params, DefaultParamsReadable, MLWritable):
     """Keyword construction and persistence for a stage whose parameters are all ``Setting`` attributes."""
 
     def __init__(self, **settings):
@@ -45,6 +71,9 @@ class Configurable(Params, DefaultParamsReadable, DefaultParamsWritable):
         """The current values, as plain attributes that tasks can use."""
         return SimpleNamespace(**{param.name: value for param, value in self.extractParamMap().items()})
 
+    def write(self) -> MLWriter:
+        return _SettingsWriter(self)
+
     def changed(self, **settings):
         """A copy with some settings replaced."""
         return self.copy({self.getParam(name): value for name, value in settings.items()})

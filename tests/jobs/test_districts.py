@@ -184,7 +184,7 @@ def test_grid_search_tests_only_the_best_candidate(run, districts, out):
     assert len(results) == 18 and best.cv_rmse == results.cv_rmse.min() and results.test_rmse.count() == 1
     assert best.test_rmse < 0.7 * districts[districts.is_test][TARGET].std()
     assert len(pd.read_parquet(f"{out}/fold_scores")) == 18 * 5
-    assert len(PipelineModel.load(f"{out}/model").stages[-1].settings.trees) == best.n_trees
+    assert len(PipelineModel.load(f"{out}/model").stages[-1].grown) == best.n_trees
 
 
 def test_random_search_draws_within_its_ranges(run, districts):
@@ -199,7 +199,7 @@ def test_boosting_lowers_the_error_stage_by_stage(run, complete, out):
     assert stages.n_trees.tolist() == list(range(1, 121)) and stages.train_mse.is_monotonic_decreasing
     assert stages.is_best.tolist() == (stages.index == stages.validation_mse.idxmin()).tolist()
     assert stages.validation_mse.min() < complete[complete.is_test][TARGET].var() / 2
-    assert len(BoostedTreesModel.load(f"{out}/model").settings.trees) == stages.validation_mse.idxmin() + 1
+    assert len(BoostedTreesModel.load(f"{out}/model").settings.trees["feature"]) == stages.validation_mse.idxmin() + 1
 
 
 def test_custom_stages_are_tuned_saved_and_reloaded(run, table, complete):
