@@ -57,9 +57,10 @@ def log_uniform(key: Key, stream: str, low: float, high: float, seed: int = DEFA
 
 def id_bucket(identifier: ColumnOrName) -> Column:
     """The last byte of the MD5 digest of the identifier's eight little-endian bytes, from 0 to 255."""
-    big_endian = F.lpad(F.hex(column(identifier).cast("long")), 16, "0")
-    little_endian = F.regexp_replace(big_endian, "(..)" * 8, "$8$7$6$5$4$3$2$1")
-    return F.conv(F.substring(F.md5(F.unhex(little_endian)), 31, 2), 16, 10).cast("int")
+    big_endian = F.unhex(F.lpad(F.hex(column(identifier).cast("long")), 16, "0"))
+    # Latin-1 maps each byte to one character, which lets a string function reverse the bytes.
+    little_endian = F.encode(F.reverse(F.decode(big_endian, "ISO-8859-1")), "ISO-8859-1")
+    return F.ascii(F.decode(F.unhex(F.substring(F.md5(little_endian), 31, 2)), "ISO-8859-1"))
 
 
 def is_test_id(identifier: ColumnOrName, test_ratio: float = 0.2) -> Column:

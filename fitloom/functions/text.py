@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from fitloom.runtime.batches import apply_arrow
 from fitloom.runtime.frames import ColumnOrName, column
 
-# What counts as a token, a word, a link and a number. A fraction belongs to a number only before an exponent.
-TOKEN = r"[^ \t-\r]+"
+# What counts as white space, a word, a link and a number.
+# A fraction belongs to a number only before an exponent.
+WHITE_SPACE = r"[ \t-\r]+"
 WORD = r"[\p{L}\p{N}_]+"
 LETTER_WORD = r"\p{L}+"
 LINK = r"https?://[^ \t-\r]*"
@@ -34,7 +35,7 @@ def matches(text: ColumnOrName, pattern: str) -> Column:
 
 def tokens(text: ColumnOrName) -> Column:
     """The runs of text between ASCII white space, with case and punctuation kept."""
-    return matches(text, TOKEN)
+    return F.array_remove(F.split(F.coalesce(column(text), F.lit("")), WHITE_SPACE), "")
 
 
 def letter_words(text: ColumnOrName) -> Column:
@@ -49,7 +50,7 @@ def normalised_words(text: ColumnOrName, lower=True, links=True, numbers=True, s
         text = F.regexp_replace(text, LINK, " URL ")
     if numbers:
         text = F.regexp_replace(text, NUMBER, "NUMBER")
-    return matches(text, WORD if strip_punctuation else TOKEN)
+    return matches(text, WORD) if strip_punctuation else tokens(text)
 
 
 def search_key(text: ColumnOrName) -> Column:

@@ -1,16 +1,22 @@
-"""Voting among models, and the baselines that any model has to beat."""
+"""Ensembles of arbitrary estimators, and the baselines that any model has to beat."""
 
-from itertools import accumulate
+from collections.abc import Sequence
+from itertools import accumulate, combinations
 
-from pyspark.sql import Column
+from pyspark.ml import Estimator, Model
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fitloom.functions import draws
 from fitloom.functions.arrays import argmax, bind
 from fitloom.models.base import class_at
-from fitloom.operators.metrics import MAX_CLASSES
+from fitloom.models.selection import predict_aside
+from fitloom.operators.metrics import MAX_CLASSES, class_labels
+from fitloom.operators.sampling import Resampler
 from fitloom.runtime.frames import ColumnOrName, collect_bounded, column
+from fitloom.runtime.session import concurrently
 from fitloom.runtime.stages import Fitted, Learner, Setting
+from fitloom.runtime.storage import stash
 
 
 def hard_vote(*predictions: ColumnOrName) -> Column:
@@ -30,6 +36,28 @@ def soft_vote(*probabilities: ColumnOrName) -> Column:
     return bind(first, argmax)
 
 
+def predict_by_vote(models: Sequence[Model], df: DataFrame, prediction: str = "prediction") -> DataFrame:
+    """Add the class that most of the models predict."""
+    ballots = [f"_vote{number}" for number in range(len(models))]
+    for model, ballot in zip(models, ballots):
+        df = predict_aside(model, df, ballot, prediction)
+    return df.withColumn(prediction, hard_vote(*ballots)).drop(*ballots)
+
+
+def fit_bagged(
+    estimator: Estimator, df: DataFrame, key: str, n_models: int, size: int | None = None, replace=True, seed=draws.DEFAULT_SEED
+) -> list[Model]:
+    """Fit any estimator on each of some random samples of the rows. For trees, a forest does this in shared passes."""
+    samples = stash(Resampler(df, key).draw(n_models, size, replace, seed))
+    return concurrently(df.sparkSession, lambda own: estimator.fit(samples.where(F.col("set_no") == own)), range(n_models))
+
+
+def fit_pairwise(estimator: Estimator, df: DataFrame, label: str = "label") -> list[Model]:
+    """Fit a two-class estimator on the rows of each pair of classes, for a one-versus-one vote."""
+    pairs = combinations(class_labels(df, label), 2)
+    return concurrently(df.sparkSession, lambda pair: estimator.fit(df.where(column(label).isin(*pair))), pairs)
+
+
 class _BaselineSettings:
     key = Setting("the unique column from which random guesses are drawn", None)
     seed = Setting("seed of the guesses", draws.DEFAULT_SEED)

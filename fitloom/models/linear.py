@@ -13,11 +13,13 @@ from fitloom.functions.arrays import constant
 from fitloom.functions.vectors import dot
 from fitloom.models.base import Predicts, Supervised
 from fitloom.operators.moments import Moments, vector_moments
-from fitloom.runtime.frames import ColumnOrName, column
+from fitloom.runtime.frames import ColumnOrName, column, double, quoted
 from fitloom.runtime.stages import Fitted, Learner, Setting
 
 _RANK_TOLERANCE = 1e-13
 _MAX_SWEEPS = 100_000
+# A sum that is written out is compiled, whereas one over an array is interpreted.
+_MAX_WRITTEN_OUT_TERMS = 64
 
 
 @dataclass(frozen=True)
@@ -77,7 +79,10 @@ class LinearModel(Predicts, Fitted):
 
     def _transform(self, df):
         s = self.settings
-        return df.withColumn(s.prediction, dot(s.features, constant(s.weights)) + s.intercept)
+        if len(s.weights) > _MAX_WRITTEN_OUT_TERMS:
+            return df.withColumn(s.prediction, dot(s.features, constant(s.weights)) + s.intercept)
+        terms = [f"{quoted(s.features)}[{place}] * {double(weight)}" for place, weight in enumerate(s.weights)]
+        return df.withColumn(s.prediction, F.expr(" + ".join([*terms, double(s.intercept)])))
 
 
 class LinearRegression(Supervised, Learner):

@@ -11,7 +11,7 @@ from pyspark.sql.types import ArrayType, DoubleType, StructType
 
 from fitloom.models.numerics import ACTIVATIONS
 from fitloom.runtime.batches import apply_matrix, map_batches, to_numpy
-from fitloom.runtime.frames import ColumnOrName, column
+from fitloom.runtime.frames import ColumnOrName, column, quoted
 
 BATCH_NORM_EPSILON = 0.001
 _IMAGES_AT_ONCE = 512
@@ -76,19 +76,26 @@ class DenseNetwork:
         start, stop = names.index(after) + 1 if after else 0, names.index(through) + 1 if through else None
         return DenseNetwork(self.layers[start:stop], 1.0 if after else self.divisor)
 
+    def _forward(self, vectors: np.ndarray) -> dict[str, np.ndarray]:
+        values, results = vectors / self.divisor, {}
+        for layer in self.layers:
+            values = results[layer.name] = layer(values)
+        return results
+
     def outputs(self, vector: ColumnOrName, *names: str) -> Column:
         """A struct with the output of each named layer, from one trip through the network."""
+        return apply_matrix(self._forward, ", ".join(f"{quoted(name)} array<double>" for name in names), vector)
+
+    def reconstruct(self, vector: ColumnOrName, coding_layer: str) -> Column:
+        """For an autoencoder, a struct of the ``coding``, the ``reconstruction`` and its ``mse`` against the input."""
 
-        def forward(values: np.ndarray) -> dict:
-            values, results = values / self.divisor, {}
-            for layer in self.layers:
-                values = results[layer.name] = layer(values)
-            return results
+        def rebuild(vectors: np.ndarray) -> dict:
+            results = self._forward(vectors)
+            rebuilt = results[self.layers[-1].name]
+            errors = ((rebuilt - vectors / self.divisor) ** 2).mean(axis=1)
+            return {"coding": results[coding_layer], "reconstruction": rebuilt, "mse": errors}
 
-        kind = StructType()
-        for name in names:
-            kind.add(name, ArrayType(DoubleType()))
-        return apply_matrix(forward, kind, vector)
+        return apply_matrix(rebuild, "coding array<double>, reconstruction array<double>, mse double", vector)
 
     def output(self, vector: ColumnOrName) -> Column:
         """The last layer's output."""

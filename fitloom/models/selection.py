@@ -19,7 +19,7 @@ from fitloom.operators import ordering
 from fitloom.operators.joins import concat
 from fitloom.operators.moments import grouped_moments, vector_moments
 from fitloom.runtime.batches import add, fold
-from fitloom.runtime.frames import ColumnOrName, cached, collect_bounded, column, local_table
+from fitloom.runtime.frames import ColumnOrName, cached, collect_bounded, column, local_table, quoted
 from fitloom.runtime.session import concurrently
 
 MAX_FOLDS = 1000
@@ -126,21 +126,20 @@ def search(
     maps = [_param_map(estimator, candidate) for candidate in candidates]
 
     def score(training: DataFrame, held_out: DataFrame) -> tuple:
-        kept = [column(name) for name in held_out.columns]
         for number, model in estimator.fitMultiple(training, maps):
-            held_out = _predict_aside(model, held_out, kept, prediction, f"_candidate{number}")
-            kept.append(F.col(f"_candidate{number}"))
+            held_out = predict_aside(model, held_out, f"_candidate{number}", prediction)
         return tuple(held_out.agg(*(metric(f"_candidate{number}") for number in range(len(maps)))).collect()[0])
 
     scores = _per_fold(df, fold_column, preparation, score)
     return Search(estimator, preparation, list(candidates), list(scores), np.array(list(scores.values())).T, lowest_wins)
 
 
-def _predict_aside(model, df: DataFrame, kept: list[Column], prediction: str, name: str) -> DataFrame:
-    """Add a model's prediction and leave all other columns as they were, even those that its stages replace."""
-    if not isinstance(model, PipelineModel):
-        return model.transform(df).select(*kept, column(prediction).alias(name))
-    return model.transform(df.withColumn("_before", F.struct(*kept))).select("_before.*", column(prediction).alias(name))
+def predict_aside(model, df: DataFrame, name: str, prediction: str = "prediction") -> DataFrame:
+    """Add a model's prediction as ``name`` and leave all other columns as they were, even those its stages replace."""
+    kept, predicted = [quoted(own) for own in df.columns], f"{quoted(prediction)} AS {quoted(name)}"
+    if isinstance(model, PipelineModel):
+        df, kept = df.selectExpr("*", "struct(*) AS _before"), ["_before.*"]
+    return model.transform(df).selectExpr(*kept, predicted)
 
 
 def learning_curve(

@@ -12,7 +12,7 @@ from fitloom.operators.metrics import class_labels
 from fitloom.operators.reshape import stack
 from fitloom.operators.summaries import centre
 from fitloom.runtime.frames import column
-from fitloom.runtime.storage import pin
+from fitloom.runtime.storage import stash
 
 
 def _cheapest(df: DataFrame, features: Sequence[str], target: str, sums: dict, costs: dict[str, str]) -> DataFrame:
@@ -20,7 +20,7 @@ def _cheapest(df: DataFrame, features: Sequence[str], target: str, sums: dict, c
     rows = df.where(column(target).isNotNull()).select(column(target), *(finite(name).alias(name) for name in features))
     sums = {"n": F.lit(1), **sums}
     levels = stack(rows, target, features, "feature", "value").groupBy("feature", "value")
-    levels = pin(levels.agg(*(F.sum(value).alias(name) for name, value in sums.items())))
+    levels = stash(levels.agg(*(F.sum(value).alias(name) for name, value in sums.items())))
     scans = {"next": ordering.next_value("value")}
     for name in sums:
         scans |= {f"left_{name}": ordering.running_sum(name), f"all_{name}": ordering.group_sum(name)}

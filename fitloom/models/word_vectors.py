@@ -19,7 +19,7 @@ _WHOLE_DOCUMENTS = 2**31 - 1
 
 
 def learn_word_vectors(
-    documents: DataFrame, tokens: ColumnOrName, vocabulary: Vocabulary, width=150, window=1, epochs=1, seed=DEFAULT_SEED
+    documents: DataFrame, text: ColumnOrName, vocabulary: Vocabulary, width=150, window=1, epochs=1, seed=DEFAULT_SEED
 ) -> DataFrame:
     """The vocabulary's table with a unit ``vector`` per word, learned by predicting each token's neighbours.
 
@@ -39,7 +39,7 @@ def learn_word_vectors(
         numPartitions=max(2, min(parallelism(spark), math.ceil(sum(vocabulary.scores) / _TOKENS_PER_PARTITION))),
         seed=seed,
     )
-    with cached(documents.select(vocabulary.encode(tokens).alias("ids"))) as encoded:
+    with cached(documents.select(vocabulary.encode(text).alias("ids"))) as encoded:
         learned = learner.fit(encoded.select(F.col("ids").cast("array<string>"))).getVectors()
     vectors = learned.select(F.col("word").cast("int").alias("word_id"), vector_to_array("vector").alias("vector"))
     return words.join(vectors, "word_id").withColumn("vector", normalise("vector"))

@@ -48,10 +48,10 @@ class Boxes:
             points = members.pop(split)
             if len(points):
                 axes[split] = points.var(axis=0).argmax()
-                thresholds[split] = np.median(points[:, axes[split]])
+                values = points[:, axes[split]]
+                below_top = values[values < values.max()]
+                thresholds[split] = min(np.median(values), below_top.max()) if len(below_top) else np.inf
             above = points[:, axes[split]] > thresholds[split]
-            if not above.any():
-                thresholds[split] = np.inf
             members[2 * split], members[2 * split + 1] = points[~above], points[above]
         return cls(axes, thresholds)
 

@@ -11,9 +11,10 @@ from fitloom.functions import draws
 from fitloom.operators import ordering
 from fitloom.operators.joins import lookup
 from fitloom.operators.stemming import with_stem
-from fitloom.runtime.batches import apply_arrow
+from fitloom.runtime.batches import MERGE_FAN_IN, apply_arrow
 from fitloom.runtime.frames import ColumnOrName, TooLarge, column, local_table
-from fitloom.runtime.storage import pin
+from fitloom.runtime.session import parallelism
+from fitloom.runtime.storage import pin, stash
 
 MAX_VOCABULARY = 2_000_000
 UNKNOWN_TOKEN = "UNK"
@@ -30,7 +31,7 @@ def merge_stems(counts: DataFrame, key: str) -> DataFrame:
 
     Each distinct word of the corpus is stemmed once, however many documents hold it.
     """
-    counts = pin(counts)
+    counts = stash(counts)
     stemmed = lookup(counts, pin(with_stem(counts.select("word").distinct(), "word")), "word")
     return stemmed.groupBy(column(key), "stem").agg(F.sum("n").alias("n"), F.count("*").cast("int").alias("n_forms"))
 
@@ -60,6 +61,9 @@ class Vocabulary:
         """
         if size > MAX_VOCABULARY:
             raise TooLarge(f"A vocabulary is copied to every task and holds at most {MAX_VOCABULARY:,} words.")
+        if parallelism(totals.sparkSession) > MERGE_FAN_IN:
+            # Every partition hands in its own best words, so on a large cluster there must not be many of them.
+            totals = totals.repartition(MERGE_FAN_IN, "word")
         best = ordering.top_k(totals, "score", size, ties="word").toArrow()
         return cls(best["word"].to_pylist(), best["score"].to_pylist())
 
@@ -68,15 +72,16 @@ class Vocabulary:
         rows = zip(range(1, len(self.words) + 1), self.words, self.scores)
         return local_table(spark, rows, "word_id int, word string, score bigint")
 
-    def encode(self, tokens: ColumnOrName) -> Column:
-        """An array of tokens as an array of ids. Each task looks them up itself, so nothing is shuffled."""
+    def encode(self, text: ColumnOrName) -> Column:
+        """The ids of a text's tokens, in order. Each task splits and looks them up itself, so nothing is shuffled."""
         words = pa.array(self.words, pa.string())
 
-        def to_ids(texts: pa.ListArray) -> pa.ListArray:
-            places = pc.index_in(texts.values, words).fill_null(-1)
-            return pa.ListArray.from_arrays(texts.offsets, pc.add(places, 1))
+        def to_ids(texts: pa.Array) -> pa.ListArray:
+            trimmed = pc.ascii_trim_whitespace(texts)
+            tokens = pc.ascii_split_whitespace(pc.if_else(pc.equal(trimmed, ""), None, trimmed))
+            return pa.ListArray.from_arrays(tokens.offsets, pc.add(pc.index_in(tokens.values, words).fill_null(-1), 1))
 
-        return apply_arrow(to_ids, "array<int>", tokens)
+        return apply_arrow(to_ids, "array<int>", text)
 
     def decode(self, ids: ColumnOrName) -> Column:
         """An array of ids as text, with single spaces between the words and ``UNK`` for id 0."""
@@ -117,7 +122,7 @@ def skipgrams(df: DataFrame, key: str, ids: str, window: int = 1, n_skips: int =
 
 def rank_words(totals: DataFrame, size: int) -> DataFrame:
     """The ``size`` best-scoring words with their ``word_id`` from 1, as a table of any size."""
-    ranked = ordering.with_position(pin(totals), [ordering.desc("score"), "word"], name="_place")
+    ranked = ordering.with_position(stash(totals), [ordering.desc("score"), "word"], name="_place")
     return ranked.where(F.col("_place") < size).selectExpr("word", "_place + 1 AS word_id")
 
 

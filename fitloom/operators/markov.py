@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from fitloom.operators.joins import lookup
 from fitloom.runtime.frames import cached, collect_bounded, double
 from fitloom.runtime.session import parallelism, temporary_settings
-from fitloom.runtime.storage import pin
+from fitloom.runtime.storage import pin, stash
 
 EDGES_PER_TASK = 1_000_000
 MAX_HUBS = 4096
@@ -49,14 +49,14 @@ def transition_table(moves: DataFrame) -> DataFrame:
     """Per state, action and next state: the count ``n``, its ``probability``, the mean reward and mean ``continues``."""
     outcomes = moves.groupBy("state_id", "action_code", "next_state_id")
     means = [F.avg(name).alias(name) for name in ("reward", "continues")]
-    outcomes = pin(outcomes.agg(F.count("*").alias("n"), *means))
+    outcomes = stash(outcomes.agg(F.count("*").alias("n"), *means))
     totals = pin(outcomes.groupBy("state_id", "action_code").agg(F.sum("n").alias("n_moves")))
     return lookup(outcomes, totals, ["state_id", "action_code"]).withColumn("probability", F.expr("n / n_moves"))
 
 
 def markov_chain(moves: DataFrame) -> DataFrame:
     """The ``probability`` of each ``next_state_id`` after each ``state_id``; a state never left leads to itself."""
-    counts = pin(moves.groupBy("state_id", "next_state_id").count())
+    counts = stash(moves.groupBy("state_id", "next_state_id").count())
     totals = pin(counts.groupBy("state_id").agg(F.sum("count").alias("total")))
     observed = lookup(counts, totals, "state_id").selectExpr("state_id", "next_state_id", "count / total AS probability")
     never_left = counts.selectExpr("next_state_id AS state_id").distinct().join(totals, "state_id", "left_anti")
@@ -72,7 +72,7 @@ def start_distribution(moves: DataFrame) -> DataFrame:
 
 def state_distribution(chain: DataFrame, start: DataFrame, steps: int) -> DataFrame:
     """The exact ``probability`` of every state of the chain after ``steps`` steps from ``start``."""
-    edges = pin(chain.selectExpr("state_id AS source", "next_state_id AS target", "probability"))
+    edges = stash(chain.selectExpr("state_id AS source", "next_state_id AS target", "probability"))
     arriving = F.expr("sum(mass * probability) AS mass")
     masses = start.selectExpr("state_id AS source", "probability AS mass")
     masses = _sweep(edges, masses, lambda flows: flows.groupBy("target").agg(arriving), steps)
@@ -91,7 +91,7 @@ def _backup_edges(transitions: DataFrame) -> DataFrame:
         "next_state_id AS source", *pair, "probability * continues AS weight", "0D AS reward", "false AS is_own"
     )
     rewards = transitions.groupBy("state_id", "action_code", "n_moves").agg(F.expr("sum(probability * reward) AS mean"))
-    return pin(onward.union(rewards.selectExpr("state_id", *pair, "0D", "mean", "true")))
+    return stash(onward.union(rewards.selectExpr("state_id", *pair, "0D", "mean", "true")))
 
 
 def q_learning(transitions: DataFrame, rate: float, discount: float, sweeps: int) -> DataFrame:

@@ -5,7 +5,7 @@ ranges of about equal size, so a hot group spreads over many of them. Windows ru
 needs from the others, such as the sum of everything before it, comes from a summary table with at most two rows
 per range, because only a group that holds a cut can span ranges.
 
-The order must be unique within a group. The input is read more than once, so ``pin`` it if it is costly to compute.
+The order must be unique within a group. The input is read more than once, so ``stash`` it if it is costly.
 """
 
 import math
@@ -86,10 +86,11 @@ class Frames:
         return backwards.rowsBetween(Window.unboundedPreceding, -1)
 
     def place_of(self, value: Column) -> Column:
-        """Something comparable that says where a row with a non-null ``value`` lies."""
+        """Something comparable that says where a row with a non-null ``value`` lies, in an order without nulls."""
         if any(key.descending for key in self.order):
             raise ValueError("Neighbouring values need an ascending order.")
-        return F.when(value.isNotNull(), F.struct(*(column(key.name) for key in self.order)))
+        first, *others = (column(key.name) for key in self.order)
+        return F.when(value.isNotNull(), F.struct(first, *others) if others else first)
 
 
 @dataclass(frozen=True)

@@ -20,7 +20,7 @@ from fitloom.operators import ordering
 from fitloom.operators.joins import fits_broadcast, lookup
 from fitloom.runtime.batches import map_groups, to_numpy
 from fitloom.runtime.frames import ColumnOrName, collect_bounded, column, local_table, names
-from fitloom.runtime.storage import pin
+from fitloom.runtime.storage import pin, stash
 
 MOVE_KEY = ["episode_id", "step_no"]
 
@@ -52,7 +52,7 @@ def discounted_returns(moves: DataFrame, discount: float, name: str = "discounte
 
     added = StructType().add(name, "double").add("_left", "long").add("_leads", "boolean")
     schema = StructType(ranges.rows.schema.fields + added.fields)
-    within = pin(map_groups(rows, ["_range", "episode_id"], ["step_no"], discount_within, schema))
+    within = stash(map_groups(rows, ["_range", "episode_id"], ["step_no"], discount_within, schema))
     leads = within.where("_leads").select("_range", "episode_id", name, "_left")
     beyond, carried = {}, []
     for place, episode, value, length in sorted(collect_bounded(leads, 2 * ordering.MAX_RANGES, "ranges"), reverse=True):

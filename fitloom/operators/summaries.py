@@ -18,7 +18,7 @@ from fitloom.operators.joins import lookup
 from fitloom.operators.reshape import stack
 from fitloom.runtime.batches import reduce_batches, to_numpy
 from fitloom.runtime.frames import column, local_table, names, quoted
-from fitloom.runtime.storage import pin
+from fitloom.runtime.storage import pin, stash
 
 REDUCERS = {
     "count": F.count,
@@ -133,7 +133,7 @@ def quantiles(df: DataFrame, name: str, qs: Sequence[float], by: Names = ()) ->
     """
     by = names(by)
     values = df.select(*map(column, by), finite(name).alias("value")).where("value IS NOT NULL")
-    counts = pin(values.groupBy(*map(column, by), "value").agg(F.count("*").alias("n")))
+    counts = stash(values.groupBy(*map(column, by), "value").agg(F.count("*").alias("n")))
     ranked = ordering.scan(counts, _cumulative(), "value", by)
     return ranked.groupBy(*map(column, by)).agg(F.array(*map(_quantile, qs)).alias("quantiles"))
 
@@ -166,7 +166,7 @@ def column_quantile(df: DataFrame, columns: Sequence[str], q: float = 0.5) -> di
         most_distinct = max(most_distinct, count)
     counts = _numbered_cells(values, clamped).groupBy("column_no", "value").agg(F.count("*").alias("n"))
     if most_distinct > ordering.ROWS_PER_RANGE:
-        counts = pin(counts)
+        counts = stash(counts)
     ranked = ordering.scan(counts, _cumulative(), "value", "column_no", max_group_rows=most_distinct)
     found = dict(ranked.groupBy("column_no").agg(_quantile(q)).collect())
     return {name: found.get(number) for number, name in enumerate(columns)}
@@ -175,7 +175,7 @@ def column_quantile(df: DataFrame, columns: Sequence[str], q: float = 0.5) -> di
 def describe(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per numeric column: counts, distinct values, sum, mean, spread, extremes and exact quartiles."""
     cells = df.select(F.posexplode(F.array(*map(finite, columns))).alias("column_no", "value"))
-    counts = pin(cells.groupBy("column_no", "value").agg(F.count("*").alias("n")))
+    counts = stash(cells.groupBy("column_no", "value").agg(F.count("*").alias("n")))
     value, n = F.col("value"), F.col("n")
     scans = {**_cumulative(), "_sum": ordering.group_sum(value * n)}
     ranked = ordering.scan(counts.where(value.isNotNull()), scans, "value", "column_no")

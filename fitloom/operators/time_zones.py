@@ -25,23 +25,33 @@ def convert(time: ColumnOrName, source: Column | str, target: Column | str) -> C
     return F.convert_timezone(F.lit(source), F.lit(target), column(time))
 
 
+def _offset(instant: Column, zone: Column) -> Column:
+    return convert(instant, "UTC", zone) - instant
+
+
 def _candidates(df: DataFrame, time: str, zone: str) -> DataFrame:
-    """Add the instants that show ``time`` under the offsets of the day before and the day after; null if none does."""
-    known = ", ".join(f"'{name}'" for name in zone_names(df.sparkSession))
-    rows = df.withColumn("_zone", F.expr(f"IF({quoted(zone)} IN ({known}), {quoted(zone)}, NULL)"))
+    """Add the instants that show ``time`` under the offsets before and after its day; null where none does.
+
+    Offsets are worked out once per zone and day. Only on the few days where they differ is a row itself converted.
+    """
     local, zone_name = column(time), F.col("_zone")
-    for name, days in (("_earlier", -1), ("_later", 1)):
-        nearby = local + F.expr(f"INTERVAL {days} DAYS")
-        rows = rows.withColumn(name, local - (convert(nearby, "UTC", zone_name) - nearby))
-        rows = rows.withColumn(name, F.when(convert(name, "UTC", zone_name) == local, F.col(name)))
-    return rows
+    known = ", ".join(f"'{name}'" for name in zone_names(df.sparkSession))
+    rows = df.withColumns({"_zone": column(zone), "_day": local.cast("date")})
+    days = rows.where(f"_zone IN ({known})").select("_zone", "_day").distinct()
+    before, after = (_offset(F.date_add("_day", shift).cast("timestamp_ntz"), zone_name) for shift in (-1, 2))
+    rows = lookup(rows, pin(days.withColumns({"_before": before, "_after": after})), ["_zone", "_day"])
+
+    def instant(offset: Column) -> Column:
+        return F.when(F.expr("_before = _after") | (_offset(local - offset, zone_name) == offset), local - offset)
+
+    return rows.withColumns({"_earlier": instant(F.col("_before")), "_later": instant(F.col("_after"))})
 
 
 def _infer(twice: DataFrame, time: str, order_by: str, by: list[str]) -> DataFrame:
     """Resolve times that occur twice from the one place where the clock steps back."""
     local, zone_name = column(time), F.col("_zone")
     midnight = F.col("_later").cast("date").cast("timestamp_ntz")
-    before_change = convert(midnight, "UTC", zone_name) - midnight == local - F.col("_earlier")
+    before_change = _offset(midnight, zone_name) == F.col("_before")
     change_day = F.date_sub(midnight.cast("date"), (~before_change).cast("int"))
     twice = pin(twice.withColumn("_change", F.struct(*map(column, by), zone_name, change_day.alias("_day"))))
     stepped = ordering.scan(twice, {"_previous": ordering.previous_value(local)}, order_by, "_change")
@@ -64,13 +74,12 @@ def localize(df: DataFrame, time: str, zone: str, order_by: str | None = None, b
     series within a repeated hour are ``inferred`` if their clock steps back exactly once, and ``ambiguous`` otherwise.
     """
     rows = _candidates(df, time, zone)
-    occurs_twice = F.expr("coalesce(_earlier != _later, false)")
+    occurs_twice = F.expr("coalesce(_before > _after AND _earlier != _later, false)")
     instant = F.coalesce("_earlier", "_later")
     if order_by is None:
         refusal = F.raise_error(F.concat(column(time).cast("string"), F.lit(" occurs twice in "), "_zone"))
         instant = F.when(occurs_twice, refusal).otherwise(instant)
-    invalid = column(time).isNull() | F.col("_zone").isNull()
-    status = F.when(invalid, "invalid").when(instant.isNull(), "nonexistent").otherwise("ok")
+    status = F.when(F.col("_before").isNull(), "invalid").when(instant.isNull(), "nonexistent").otherwise("ok")
     result = [*map(column, df.columns), "status", "utc_time"]
     plain = rows.withColumns({"status": status, "utc_time": instant})
     if order_by is None:

@@ -13,7 +13,7 @@ from fitloom.functions import calendar
 from fitloom.operators import ordering
 from fitloom.runtime.batches import map_groups, to_numpy
 from fitloom.runtime.frames import ColumnOrName, column, names
-from fitloom.runtime.storage import pin
+from fitloom.runtime.storage import stash
 
 KNOTS_PER_CHUNK = 4096
 # A knot's influence on a cubic spline at least halves with every knot, so after 64 it is below double precision.
@@ -71,7 +71,7 @@ def resample(
     the data therefore upsamples it.
     """
     _, start = _slots(time, width)
-    bins = pin(_occupied(df, time, width, aggregates, by).withColumnRenamed("_slot", "_own"))
+    bins = stash(_occupied(df, time, width, aggregates, by).withColumnRenamed("_slot", "_own"))
     bins = ordering.scan(bins, {"_next": ordering.next_value("_own")}, "_own", by)
     grid = expand_range(bins, "_own", F.expr("coalesce(_next - 1, _own)"), "_slot")
     values = [F.when(F.expr("_slot = _own"), column(value)).alias(value) for value in aggregates]
@@ -84,7 +84,7 @@ def interpolate(df: DataFrame, time: str, value: str, width: timedelta, by: Name
     Returns ``slot_start``, the slot's mean as ``observed``, and ``linear_fill``. With ``cubic`` it adds
     ``cubic_fill``, the not-a-knot spline through the observed slots, null for series with fewer than four.
     """
-    knots = pin(_occupied(df, time, width, {"y": F.avg(column(value))}, by).where("y IS NOT NULL"))
+    knots = stash(_occupied(df, time, width, {"y": F.avg(column(value))}, by).where("y IS NOT NULL"))
     knots = knots.withColumnRenamed("_slot", "x")
     if cubic:
         pieces = _spline_pieces(knots, names(by))

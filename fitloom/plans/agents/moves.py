@@ -14,7 +14,7 @@ from fitloom.operators.sequences import early_stopping_points
 from fitloom.plans.catalogue import job
 from fitloom.plans.outputs import Outputs
 from fitloom.runtime.session import together
-from fitloom.runtime.storage import pin
+from fitloom.runtime.storage import pin, stash
 from fitloom.sources.tables import read_table
 from fitloom.sources.tensors import load_tensors
 
@@ -29,7 +29,7 @@ def _moves(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
 @job
 def discounted_returns(spark: SparkSession, data_dir: str, discount: float = 0.95) -> DataFrame:
     """Credit every move with the discounted rewards that follow it, also normalised across all episodes."""
-    returns = rewards.discounted_returns(pin(_moves(spark, data_dir, "reward")), discount)
+    returns = rewards.discounted_returns(stash(_moves(spark, data_dir, "reward")), discount)
     return rewards.normalise(returns, "discounted_return", "normalised_return").drop("reward")
 
 
@@ -42,14 +42,14 @@ def policy_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def policy_gradient_estimate(spark: SparkSession, data_dir: str, discount: float = 0.95) -> DataFrame:
     """Work out each policy's gradient update from its logged gradients and normalised returns."""
-    moves = pin(_moves(spark, data_dir, "policy_name", "reward", "gradient"))
+    moves = stash(_moves(spark, data_dir, "policy_name", "reward", "gradient"))
     return rewards.policy_gradient(moves, "policy_name", "gradient", GRADIENT_WIDTH, discount)
 
 
 @job
 def state_distribution(spark: SparkSession, data_dir: str, steps: int = 50) -> DataFrame:
     """Estimate a Markov chain from the moves and find where an agent is likely to be after many steps."""
-    moves = pin(_moves(spark, data_dir, "state_id", "next_state_id"))
+    moves = stash(_moves(spark, data_dir, "state_id", "next_state_id"))
     chain, start = together(spark, lambda: markov.markov_chain(moves), lambda: markov.start_distribution(moves))
     later = markov.state_distribution(chain, start, steps)
     both = later.join(start.withColumnRenamed("probability", "start_probability"), "state_id", "left")
@@ -76,7 +76,7 @@ def batch_q_learning(spark: SparkSession, data_dir: str, rate=0.01, discount=0.9
 @job
 def td_targets(spark: SparkSession, data_dir: str, output_dir: str | None = None, discount: float = 0.99) -> DataFrame:
     """Compute each move's training target and clipped loss against the mean reward of each state and action."""
-    moves = pin(_moves(spark, data_dir, *TRANSITION))
+    moves = stash(_moves(spark, data_dir, *TRANSITION))
     targets = rewards.td_targets(moves, rewards.mean_rewards(moves), discount).select(*MOVE_KEY, "q_value", "target", "loss")
     Outputs(spark, output_dir, "td_targets").write(loss=targets.agg(F.avg("loss").alias("mean_loss")))
     return targets
@@ -85,7 +85,7 @@ def td_targets(spark: SparkSession, data_dir: str, output_dir: str | None = None
 @job
 def epsilon_greedy_actions(spark: SparkSession, data_dir: str, decay_steps=2_000_000, seed=DEFAULT_SEED) -> DataFrame:
     """Choose an action for every logged state: mostly at random early on, and ever more greedily later."""
-    moves = pin(_moves(spark, data_dir, "logged_at", "state_id", "action_code", "reward"))
+    moves = stash(_moves(spark, data_dir, "logged_at", "state_id", "action_code", "reward"))
     ordered = with_position(moves, ["logged_at", *MOVE_KEY], name="global_step")
     ordered = ordered.withColumn("epsilon", rewards.falling_epsilon("global_step", decay_steps))
     chosen = rewards.choose_actions(ordered, rewards.mean_rewards(moves), "epsilon", seed)
@@ -99,7 +99,7 @@ def recurrent_inference(spark: SparkSession, data_dir: str, result: str = "summa
     ``result`` may also be ``every_step``, or ``features`` for one vector of final states per episode.
     """
     tensors = load_tensors(read_table(spark, data_dir, "net_weights"), *GATES)
-    steps = pin(_moves(spark, data_dir, "gradient").where(is_complete("gradient", GRADIENT_WIDTH)))
+    steps = stash(_moves(spark, data_dir, "gradient").where(is_complete("gradient", GRADIENT_WIDTH)))
     run = RecurrentRun(steps, "episode_id", "step_no", "gradient", [Cell.load(tensors, kind) for kind in GATES])
     return {"summary": run.summary, "every_step": run.every_step, "features": run.features}[result]()
 
@@ -108,5 +108,5 @@ def recurrent_inference(spark: SparkSession, data_dir: str, result: str = "summa
 def early_stopping_report(spark: SparkSession, data_dir: str, patience: int = 20) -> DataFrame:
     """Find where each training run would stop early and its best check, reading ``events`` as a log of losses."""
     events = read_table(spark, data_dir, "events").selectExpr("user_id AS run_id", "ts", "event_id", "value AS loss")
-    checks = pin(events.dropna().where(is_finite("loss")).distinct())
+    checks = stash(events.dropna().where(is_finite("loss")).distinct())
     return early_stopping_points(checks, "run_id", "loss", ["ts", "event_id", "loss"], patience)

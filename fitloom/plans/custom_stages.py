@@ -25,7 +25,7 @@ from fitloom.plans.readings.series import STATION, read_series
 from fitloom.runtime.frames import column, local_table
 from fitloom.runtime.session import together
 from fitloom.runtime.stages import Fitted, Learner, Setting, Step
-from fitloom.runtime.storage import pin
+from fitloom.runtime.storage import stash
 
 
 class Compress(Step):
@@ -72,7 +72,7 @@ def _findings(df: DataFrame, stage: str, subject: str, value: Column) -> DataFra
 
 def _tuned_model(spark: SparkSession, data_dir: str, outputs: Outputs) -> DataFrame:
     districts = with_split(complete(read_districts(spark, data_dir)))
-    training = pin(assign_folds(districts.where("NOT is_test"), KEY, 3))
+    training = stash(assign_folds(districts.where("NOT is_test"), KEY, 3))
     preparation = Pipeline(stages=[RatioFeatures(ratios=RATIOS), Compress(columns=["population_per_household"])])
     clipper, widths = OutlierClipper(columns=list(RATIOS)), [1.0, 3.0]
     model = Pipeline(stages=[clipper, Assembler(columns=[*INPUTS, *RATIOS]), LinearRegression(label="actual")])

@@ -1,9 +1,9 @@
 """Exchanging, shifting and corrupting digit images."""
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fitloom.functions.arrays import total
 from fitloom.functions.draws import DEFAULT_SEED
 from fitloom.functions.images import corrupt
 from fitloom.operators.augment import shifted_copies
@@ -12,10 +12,17 @@ from fitloom.operators.joins import concat
 from fitloom.plans.catalogue import job
 from fitloom.plans.digits.inputs import IS_TRAIN, KEY, N_PIXELS, SHAPE, WHITE, read_digits
 from fitloom.plans.outputs import Outputs
+from fitloom.runtime.batches import apply_matrix
 from fitloom.runtime.session import concurrently
 from fitloom.sources.array_shards import SHARD_FORMATS, read_array_shards, write_array_shards
 
 
+def _checksums(vectors: np.ndarray) -> dict:
+    n_rows, width = vectors.shape
+    places = np.arange(1.0, width + 1)
+    return {"n_values": np.full(n_rows, width), "pixel_sum": vectors.sum(axis=1), "weighted_sum": vectors @ places}
+
+
 @job
 def array_shards_round_trip(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the pixels as shards in each array format, read them back, and return checksums of what was read."""
@@ -24,13 +31,9 @@ def array_shards_round_trip(spark: SparkSession, data_dir: str, output_dir: str
     def round_trip(shard_format: str) -> DataFrame:
         images, folder = read_digits(spark, data_dir, spread=shard_format == "text"), outputs.path(shard_format)
         write_array_shards(images, folder, KEY, "pixels", shard_format)
-        return read_array_shards(spark, folder, KEY, "pixels", shard_format, N_PIXELS).select(
-            F.lit(shard_format).alias("shard_format"),
-            KEY,
-            F.size("pixels").alias("n_values"),
-            total("pixels").cast("long").alias("pixel_sum"),
-            total(F.transform("pixels", lambda value, at: value * (at + 1))).cast("long").alias("weighted_sum"),
-        )
+        read_back = read_array_shards(spark, folder, KEY, "pixels", shard_format, N_PIXELS)
+        sums = apply_matrix(_checksums, "n_values int, pixel_sum bigint, weighted_sum bigint", "pixels")
+        return read_back.withColumn("sums", sums).select(F.lit(shard_format).alias("shard_format"), KEY, "sums.*")
 
     return concat(concurrently(spark, round_trip, SHARD_FORMATS))
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fitloom.functions.arrays import argmax, mean
+from fitloom.functions.arrays import argmax
 from fitloom.functions.draws import DEFAULT_SEED
 from fitloom.functions.losses import log_loss
 from fitloom.models.base import probability_of
@@ -107,10 +107,8 @@ def digits_autoencoder(
     learner = StackedAutoencoder((300, 150), training, "sigmoid" if sparsity else "elu", tied, noise, sparsity, WHITE)
     network, log = learner.fit(read_digits(spark, data_dir).where(IS_TRAIN), KEY, "pixels")
     Outputs(spark, output_dir, "digits_autoencoder").write(weights=tensor_table(spark, network.tensors()), loss_log=log)
-    coded = read_digits(spark, data_dir, spread=True).withColumn("layers", network.outputs("pixels", "encoder2", "decoder1"))
-    errors = F.zip_with("layers.decoder1", "pixels", lambda rebuilt, pixel: F.pow(rebuilt - pixel / WHITE, 2))
-    coding, reconstruction = F.col("layers.encoder2").alias("coding"), F.col("layers.decoder1").alias("reconstruction")
-    return coded.select(KEY, "usage_set", coding, reconstruction, mean(errors).alias("mse"))
+    coded = read_digits(spark, data_dir, spread=True).withColumn("coded", network.reconstruct("pixels", "encoder2"))
+    return coded.select(KEY, "usage_set", "coded.*")
 
 
 @job

@@ -21,7 +21,7 @@ from fitloom.plans.districts.inputs import INPUTS, KEY, complete, preparation, r
 from fitloom.plans.outputs import Outputs
 from fitloom.runtime.frames import local_table
 from fitloom.runtime.session import concurrently, together
-from fitloom.runtime.storage import pin
+from fitloom.runtime.storage import stash
 
 TRAINS = "NOT is_test AND actual IS NOT NULL"
 SEARCH_DEPTH = 6
@@ -37,7 +37,7 @@ def housing_forest_model(
     With ``source`` set to ``csv`` or ``archive``, ``data_dir`` holds header CSV files, plain or packed.
     """
     districts = with_split(read_districts(spark, data_dir, source))
-    districts, outputs = districts if source == "table" else pin(districts), Outputs(spark, output_dir, "housing_forest_model")
+    districts, outputs = districts if source == "table" else stash(districts), Outputs(spark, output_dir, "housing_forest_model")
     forest = ForestRegressor(n_trees=80, max_features=6, bootstrap=False, depth=depth, **_TREE_SETTINGS)
     model = Pipeline(stages=[*preparation().getStages(), forest]).fit(districts.where(TRAINS))
     scored = model.transform(districts)
@@ -72,7 +72,7 @@ def housing_model_comparison(spark: SparkSession, data_dir: str, folds: int = 10
         single_tree(ForestRegressor, prediction="tree", depth=SEARCH_DEPTH, **_TREE_SETTINGS),
         ForestRegressor(n_trees=10, prediction="forest", depth=SEARCH_DEPTH, **_TREE_SETTINGS),
     ]
-    predicted = selection.cross_val_predict(pin(assign_folds(labelled, KEY, folds)), models, preparation())
+    predicted = selection.cross_val_predict(stash(assign_folds(labelled, KEY, folds)), models, preparation())
     long = variants(predicted, "model", {name: {"predicted": F.col(name)} for name in ("linear", "tree", "forest")})
     of_model = Window.partitionBy("model")
     return metrics.regression_report(long, "actual", "predicted", ["model", "fold"]).select(
@@ -87,7 +87,7 @@ def housing_model_comparison(spark: SparkSession, data_dir: str, folds: int = 10
 
 def _tune_forest(districts: DataFrame, candidates: list[dict], folds: int) -> tuple[list[tuple], selection.Search]:
     """Each candidate's ``n_train``, ``cv_rmse`` and ``is_best``, and the search itself."""
-    training = pin(assign_folds(districts.where(TRAINS), KEY, folds))
+    training = stash(assign_folds(districts.where(TRAINS), KEY, folds))
     forest = ForestRegressor(depth=SEARCH_DEPTH, **_TREE_SETTINGS)
     found = selection.search(training, forest, candidates, lambda name: metrics.mse("actual", name), preparation())
     n_train = training.count()

@@ -21,7 +21,7 @@ from fitloom.plans.districts.inputs import INPUTS, KEY, MEASURES, TARGET, comple
 from fitloom.plans.outputs import Outputs
 from fitloom.runtime.frames import local_table
 from fitloom.runtime.session import concurrently
-from fitloom.runtime.storage import pin
+from fitloom.runtime.storage import pin, stash
 
 VALUE_UNIT = 100_000
 TERMS = ["intercept", *INPUTS]
@@ -106,7 +106,7 @@ def housing_preparation_search(spark: SparkSession, data_dir: str, output_dir: s
     """Choose how to fill gaps by cross-validating a linear model, and refit with the best way on all districts."""
     outputs = Outputs(spark, output_dir, "housing_preparation_search")
     labelled = with_split(read_districts(spark, data_dir)).select(KEY, *INPUTS, "actual").dropna(subset="actual")
-    districts = pin(assign_folds(labelled, KEY, folds))
+    districts = stash(assign_folds(labelled, KEY, folds))
 
     def model(strategy: str) -> Pipeline:
         stages = [Imputer(columns=INPUTS, strategy=strategy), Assembler(columns=INPUTS), LinearRegression(label="actual")]

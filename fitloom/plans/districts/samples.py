@@ -10,7 +10,7 @@ from fitloom.operators import sampling
 from fitloom.plans.catalogue import job
 from fitloom.plans.districts.inputs import KEY, income_category, read_districts
 from fitloom.plans.outputs import Outputs
-from fitloom.runtime.storage import pin
+from fitloom.runtime.storage import stash
 
 
 @job
@@ -28,7 +28,7 @@ def district_split_stratified(
 ) -> DataFrame:
     """Draw a test set that keeps each income category's share, and report how far a plain random one strays."""
     districts = read_districts(spark, data_dir).select(KEY, income_category().alias("income_cat"))
-    split = pin(sampling.split_stratified(districts, KEY, "income_cat", test_ratio, seed))
+    split = stash(sampling.split_stratified(districts, KEY, "income_cat", test_ratio, seed))
     sizes = sampling.split_sizes(districts.count(), {"test": test_ratio}, upwards=True)
     samples = {"stratified": F.col("is_test"), "random": F.col("set_name") == "test"}
     shares = sampling.split_bias(sampling.split_random(split, KEY, sizes, seed), "income_cat", samples)

@@ -23,9 +23,9 @@ KEY = "vec_id"
 WIDTH = 64
 
 
-def read_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_vectors(spark: SparkSession, data_dir: str, spread: bool = False) -> DataFrame:
     """Rows of ``vec_id``, ``label`` and a double-precision ``vector``, for embeddings that are complete and finite."""
-    usable = read_table(spark, data_dir, "embeddings").where(is_complete("embedding", WIDTH))
+    usable = read_table(spark, data_dir, "embeddings", spread).where(is_complete("embedding", WIDTH))
     return usable.select(KEY, "label", F.col("embedding").cast("array<double>").alias("vector"))
 
 
@@ -34,7 +34,7 @@ def embedding_geometry(spark: SparkSession, data_dir: str, output_dir: str | Non
     """Measure each vector against the centre of its class: norms, angle, projection and kernel similarities."""
     lengths = read_table(spark, data_dir, "embeddings").select(KEY, F.array_size("embedding").alias("length"))
     Outputs(spark, output_dir, "embedding_geometry").write(wrong_length=lengths.where(~F.col("length").eqNullSafe(WIDTH)))
-    labelled = read_vectors(spark, data_dir).dropna(subset="label")
+    labelled = read_vectors(spark, data_dir, spread=True).dropna(subset="label")
     pair = "vector", "mean"
     return lookup(labelled, pin(mean_vectors(labelled, "vector", WIDTH, "label")), "label").select(
         KEY,
@@ -53,7 +53,7 @@ def embedding_geometry(spark: SparkSession, data_dir: str, output_dir: str | Non
 def embedding_activations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply each of the standard activation functions to every vector."""
     cases = {kind: {"activated": activations.activate("vector", kind)} for kind in activations.ACTIVATIONS}
-    return variants(read_vectors(spark, data_dir), "activation", cases).select(KEY, "activation", "activated")
+    return variants(read_vectors(spark, data_dir, spread=True), "activation", cases).select(KEY, "activation", "activated")
 
 
 @job

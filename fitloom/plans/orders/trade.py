@@ -12,7 +12,7 @@ from fitloom.operators import joins, matrices
 from fitloom.operators.timeseries import resample
 from fitloom.plans.catalogue import job
 from fitloom.plans.outputs import Outputs
-from fitloom.runtime.storage import pin
+from fitloom.runtime.storage import stash
 from fitloom.sources.tables import read_table
 
 
@@ -72,5 +72,5 @@ def order_periods(spark: SparkSession, data_dir: str) -> DataFrame:
 def sparse_matrix_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """Multiply the transposed order-by-part quantity matrix by itself, which shows how parts sell together."""
     lines = read_table(spark, data_dir, "lineitem").where(F.col("l_partkey").isNotNull() & is_finite("l_quantity"))
-    quantities = pin(matrices.from_entries(lines, "l_orderkey", "l_partkey", "l_quantity"))
+    quantities = stash(matrices.from_entries(lines, "l_orderkey", "l_partkey", "l_quantity"))
     return matrices.multiply(matrices.transpose(quantities), quantities)

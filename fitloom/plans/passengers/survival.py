@@ -18,7 +18,7 @@ from fitloom.plans.catalogue import job
 from fitloom.plans.outputs import Outputs
 from fitloom.plans.passengers.tables import KEY
 from fitloom.runtime.session import together
-from fitloom.runtime.storage import pin
+from fitloom.runtime.storage import stash
 from fitloom.sources.delimited import write_csv
 from fitloom.sources.tables import read_table
 
@@ -53,7 +53,7 @@ def passenger_survival(spark: SparkSession, data_dir: str, output_dir: str | Non
         SupportVectorClassifier(kernel="rbf", n_landmarks=64, label="survived", key=KEY, prediction="svm_predicted"),
         ForestClassifier(depth=6, min_leaf=3, label="survived", key=KEY, prediction="forest_predicted"),
     ]
-    labelled = pin(assign_folds(passengers.where("survived IS NOT NULL"), KEY, folds, "survived"))
+    labelled = stash(assign_folds(passengers.where("survived IS NOT NULL"), KEY, folds, "survived"))
     out_of_fold, final = together(
         spark,
         lambda: cross_val_predict(labelled, models, preparation(scale=True)),

@@ -13,7 +13,7 @@ from fitloom.operators.ordering import desc, first_per_group
 from fitloom.operators.summaries import approximate_quantiles
 from fitloom.plans.catalogue import job
 from fitloom.plans.outputs import Outputs
-from fitloom.runtime.storage import pin
+from fitloom.runtime.storage import stash
 from fitloom.sources.tables import read_table
 from fitloom.sources.versioned import KeyedTable
 
@@ -64,14 +64,14 @@ def daily_profile_fill(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def reading_running_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow each station's mean temperature so far, reading by reading."""
-    means = sequences.running_mean(pin(read_series(spark, data_dir)), "temperature", IN_TIME_ORDER, STATION)
+    means = sequences.running_mean(stash(read_series(spark, data_dir)), "temperature", IN_TIME_ORDER, STATION)
     return means.select(KEY, STATION, "n_so_far", "running_mean")
 
 
 @job
 def reading_windows(spark: SparkSession, data_dir: str, n_steps: int = 20) -> DataFrame:
     """Cut every station's series into training examples: a window of values and the same window one step later."""
-    windows = sequences.sliding_windows(pin(read_series(spark, data_dir)), "temperature", n_steps, IN_TIME_ORDER, STATION)
+    windows = sequences.sliding_windows(stash(read_series(spark, data_dir)), "temperature", n_steps, IN_TIME_ORDER, STATION)
     return windows.select(KEY, STATION, "inputs", "targets")
 
 
@@ -79,7 +79,7 @@ def reading_windows(spark: SparkSession, data_dir: str, n_steps: int = 20) -> Da
 def temperature_forecast(spark: SparkSession, data_dir: str, n_lags: int = 20, horizon: int = 300) -> DataFrame:
     """Learn one next-hour model from all stations and forecast each by feeding its predictions back in."""
     hour, means = timedelta(hours=1), {"temperature": F.avg("temperature")}
-    hourly = pin(timeseries.occupied_bins(read_series(spark, data_dir), "local_time", hour, means, STATION))
+    hourly = stash(timeseries.occupied_bins(read_series(spark, data_dir), "local_time", hour, means, STATION))
     return forecast(hourly, "bin_start", "temperature", hour, n_lags, horizon, STATION)
 
 
@@ -90,7 +90,7 @@ def reading_time_zones(spark: SparkSession, data_dir: str, strict: bool = False)
     With ``strict`` any time that occurs twice fails the job.
     """
     readings = read_table(spark, data_dir, "readings").select(KEY, STATION, "time_zone", "local_time").distinct()
-    located = time_zones.localize(readings, "local_time", "time_zone", None if strict else KEY, STATION)
+    located = time_zones.localize(stash(readings), "local_time", "time_zone", None if strict else KEY, STATION)
     paris_time = time_zones.convert("utc_time", "UTC", "Europe/Paris").alias("paris_time")
     return located.select(KEY, STATION, "status", "utc_time", paris_time)
 

@@ -62,7 +62,7 @@ def corpus_token_ids(spark: SparkSession, data_dir: str, output_dir: str | None
     documents = _documents(spark, data_dir)
     vocabulary = _token_vocabulary(documents, size)
     Outputs(spark, output_dir, "corpus_token_ids").write(vocabulary=vocabulary.table(spark))
-    encoded = documents.select(KEY, vocabulary.encode(text.tokens("text")).alias("token_ids"))
+    encoded = documents.select(KEY, vocabulary.encode("text").alias("token_ids"))
     n_unknown = F.size("token_ids") - F.size(F.array_remove("token_ids", 0))
     return encoded.withColumns({"n_unknown": n_unknown, "decoded": vocabulary.decode("token_ids")})
 
@@ -73,7 +73,7 @@ def corpus_skipgrams(
 ) -> DataFrame:
     """Pair each token with neighbours drawn from the window around it, as training data for word vectors."""
     documents = _documents(spark, data_dir)
-    ids = _token_vocabulary(documents, size).encode(text.tokens("text"))
+    ids = _token_vocabulary(documents, size).encode("text")
     return corpus.skipgrams(documents.select(KEY, ids.alias("ids")), KEY, "ids", window, n_skips, seed)
 
 
@@ -101,7 +101,7 @@ def word_vectors(
 ) -> DataFrame:
     """Learn skip-gram vectors for the corpus's vocabulary, and list the eight nearest words of the most frequent."""
     documents, outputs = _documents(spark, data_dir), Outputs(spark, output_dir, "word_vectors")
-    learned = learn_word_vectors(documents, text.tokens("text"), _token_vocabulary(documents, size), seed=seed)
+    learned = learn_word_vectors(documents, "text", _token_vocabulary(documents, size), seed=seed)
     words = outputs.keep("vectors", learned.withColumnRenamed("score", "n"))
     frequent = words.where(F.col("word_id") <= n_frequent)
     links = nearest_neighbours(frequent, words, "word_id", "vector", 8, "cosine", exclude_self=True)

@@ -14,7 +14,7 @@ from fitloom.operators.sampling import assign_folds, split_by_id
 from fitloom.plans.catalogue import job
 from fitloom.plans.outputs import Outputs
 from fitloom.runtime.session import together
-from fitloom.runtime.storage import pin
+from fitloom.runtime.storage import pin, stash
 from fitloom.sources.archives import read_archives
 from fitloom.sources.files import label_by_folder
 from fitloom.sources.mail import best_part, parse_message
@@ -44,7 +44,7 @@ def unpack_mail_archives(spark: SparkSession, data_dir: str, output_dir: str | N
 def mail_parse(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Parse each message into its subject and best text part, and write all headers as name and value rows."""
     parsed = _messages(spark, data_dir).select(KEY, "is_spam", parse_message("raw_bytes").alias("message"))
-    parsed = pin(parsed.select(KEY, "is_spam", "message.*").withColumn("body", best_part("parts")).drop("parts"))
+    parsed = stash(parsed.select(KEY, "is_spam", "message.*").withColumn("body", best_part("parts")).drop("parts"))
     headers = parsed.select(KEY, F.posexplode("headers").alias("header_no", "header")).select(KEY, "header_no", "header.*")
     unreadable = parsed.select(KEY, "error").dropna()
     Outputs(spark, output_dir, "mail_parse").write(headers=headers, unreadable=unreadable)
@@ -67,7 +67,7 @@ def spam_filter(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     The saved ``model`` scores any table of ``mail_id`` and ``raw_bytes``.
     """
     reading = [MessageText(content="raw_bytes"), WordCounter(key=KEY)]
-    mails = pin(PipelineModel(reading).transform(split_by_id(_messages(spark, data_dir), KEY)))
+    mails = stash(PipelineModel(reading).transform(split_by_id(_messages(spark, data_dir), KEY)))
     training, vectoriser = mails.where("NOT is_test"), WordVectoriser(key=KEY)
     classifier = LogisticRegression(label="is_spam", key=KEY, prediction="predicted", max_passes=40, tolerance=1e-4)
 

@@ -68,7 +68,7 @@ def map_files(spark: SparkSession, path: str, pattern: str, read: Callable[[str]
         for uri in batch[0].to_pylist():
             yield from read(unquote(uri))
 
-    return map_batches(listing.select("_metadata.file_path"), read_each, schema)
+    return map_batches(listing.select("_metadata.file_path").repartition(parallelism(spark)), read_each, schema)
 
 
 def label_by_folder(files: DataFrame, path: str, min_name_length: int = 0) -> DataFrame:

@@ -25,7 +25,8 @@ def ingest_records(lines: DataFrame, folder: str, n_features: int = 2) -> DataFr
     It is partitioned by ``is_valid``: valid lines hold ``features`` and ``target``, invalid ones their ``raw_line``.
     """
     records = parse_records(_once(lines), n_features).withColumn("raw_line", F.expr("IF(is_valid, NULL, raw_line)"))
-    drain(records.writeStream.format("parquet").partitionBy("is_valid").option("path", f"{folder}/records"), folder)
+    sink = records.writeStream.format("parquet").partitionBy("is_valid").option("path", f"{folder}/records")
+    drain(lines.sparkSession, sink, folder)
     return lines.sparkSession.read.schema(records.schema).parquet(f"{folder}/records")
 
 

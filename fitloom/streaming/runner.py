@@ -2,21 +2,31 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from fitloom.runtime.session import ship_package
+from fitloom.runtime.session import ship_package, temporary_settings
+from fitloom.runtime.storage import is_local
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
-def drain(writer: DataStreamWriter, folder: str) -> None:
-    """Run a stream over everything that has arrived, keeping its offsets and state in ``<folder>/progress``."""
-    writer.option("checkpointLocation", f"{folder}/progress").trigger(availableNow=True).start().awaitTermination()
+
+def drain(spark: SparkSession, writer: DataStreamWriter, folder: str) -> None:
+    """Run a stream over everything that has arrived, keeping its offsets and state in ``<folder>/progress``.
+
+    State can outgrow memory, so on a cluster it goes to Spark's RocksDB store unless the session names another.
+    """
+    ship_package(spark)
+    is_decided = is_local(spark) or spark.conf.get(_STATE_STORE, None)
+    with temporary_settings(spark, {} if is_decided else {_STATE_STORE: _ON_DISK}):
+        query = writer.option("checkpointLocation", f"{folder}/progress").trigger(availableNow=True).start()
+    query.awaitTermination()
 
 
 def drain_batches(stream: DataFrame, folder: str, handle: Callable[[DataFrame, int], None], mode="append") -> None:
     """Call ``handle(rows, batch_id)`` for each micro-batch. After a crash the last one may be handed over again."""
-    ship_package(stream.sparkSession)
-    drain(stream.writeStream.outputMode(mode).foreachBatch(handle), folder)
+    drain(stream.sparkSession, stream.writeStream.outputMode(mode).foreachBatch(handle), folder)
 
 
 def consume(rows: DataFrame) -> None:

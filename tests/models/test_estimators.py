@@ -10,7 +10,7 @@ from fitloom.functions.arrays import constant
 from fitloom.models import boosting, selection
 from fitloom.models.decomposition import PrincipalComponents
 from fitloom.models.descent import Optimizer, linear_descent
-from fitloom.models.ensembles import Baseline, hard_vote, soft_vote
+from fitloom.models.ensembles import Baseline, fit_bagged, fit_pairwise, hard_vote, predict_by_vote, soft_vote
 from fitloom.models.forests import ForestClassifier, ForestRegressor, single_tree
 from fitloom.models.linear import LinearRegression, Ridge
 from fitloom.models.logistic import LogisticRegression
@@ -124,6 +124,14 @@ def test_votes_and_baselines(spark, moons):
     assert np.mean(predictions(Baseline(strategy="stratified", key="id").fit(lopsided), moons)) == pytest.approx(0.8, abs=0.06)
 
 
+def test_bagged_and_pairwise_models_vote(moons):
+    bagged = fit_bagged(LogisticRegression(max_passes=5), moons.where("fold = 0"), "id", n_models=3, size=100)
+    assert predict_by_vote(bagged, moons.where("fold = 1")).agg(metrics.accuracy("label", "prediction")).first()[0] > 0.8
+    bands = moons.withColumn("label", F.expr("int(features[0] > 0) + int(features[0] > 1)"))
+    pairwise = fit_pairwise(boosting.AdaBoostClassifier(n_stages=1), bands)
+    assert predict_by_vote(pairwise, bands).agg(metrics.accuracy("label", "prediction")).first()[0] > 0.97
+
+
 def test_flat_data_survives_two_coordinates(spark):
     arc = make_dataset(spark, "arc", 60, noise=0)
     points, model = np.array([row[1] for row in rows(arc)]), PrincipalComponents(features="x", keep=0.999).fit(arc)

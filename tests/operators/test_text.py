@@ -35,10 +35,10 @@ def test_an_endless_numeric_entity_does_not_fail(frame):
 
 
 def test_vocabulary_round_trip_with_unknown_tokens(spark, frame):
-    texts = frame([("b a c b",), (None,)], "text string")
+    texts = frame([(" b\ta \n c b ",), (None,)], "text string")
     vocabulary = corpus.Vocabulary.fit(corpus.token_totals(texts, tokens("text")), 2)
     assert corpus.Vocabulary.fit(vocabulary.table(spark), 2) == vocabulary
-    encoded = texts.select(vocabulary.encode(tokens("text")).alias("ids"))
+    encoded = texts.select(vocabulary.encode("text").alias("ids"))
     assert rows(encoded.select("ids", vocabulary.decode("ids"))) == [([], ""), ([1, 2, 0, 1], "b a UNK b")]
 
 
