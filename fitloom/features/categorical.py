@@ -104,7 +104,9 @@ class OrdinalModel(Fitted):
     def inverse_transform(self, df: DataFrame) -> DataFrame:
         """Replace codes by the values they stand for."""
         s = self.settings
-        return df.withColumns({name: constant(s.categories[name], kind)[column(name)] for name, kind in s.types.items()})
+        return df.withColumns(
+            {name: constant(s.categories[name], kind)[column(name)] for name, kind in s.types.items()}
+        )
 
 
 class OrdinalEncoder(_CategoryLearner):

@@ -44,7 +44,9 @@ class Imputer(Learner):
             found = column_modes(df, s.columns)
         else:
             raise ValueError(f"Unknown fill strategy: {s.strategy!r}")
-        empty = [name for name in s.columns if found[name] is None and isinstance(df.schema[name].dataType, NumericType)]
+        empty = [
+            name for name in s.columns if found[name] is None and isinstance(df.schema[name].dataType, NumericType)
+        ]
         return ImputerModel(values={**found, **dict.fromkeys(empty, 0)})
 
 

@@ -64,7 +64,9 @@ class TrainingSet:
         if s.key:
             columns["key"] = row_key(s.key, s.seed)
         rows = df.where(label.isNotNull()).select(*(value.alias(name) for name, value in columns.items()))
-        sizes = rows.groupBy(*["label"] * classify).agg(F.count("*").alias("n"), F.max(F.size("features")).alias("width"))
+        sizes = rows.groupBy(*["label"] * classify).agg(
+            F.count("*").alias("n"), F.max(F.size("features")).alias("width")
+        )
         sizes = collect_bounded(sizes, MAX_CLASSES, "classes")
         n_rows = sum(size.n for size in sizes)
         if not n_rows:
@@ -77,8 +79,12 @@ class TrainingSet:
     def sample(self, size: int) -> np.ndarray:
         """The features of at most ``size`` random rows."""
         key = "key" if "key" in self.rows.columns else ["features", "label"]
-        return sample_vectors(self.rows, key, "features", min(size, MAX_SAMPLE_VALUES // self.width), self.seed, self.n_rows)
+        return sample_vectors(
+            self.rows, key, "features", min(size, MAX_SAMPLE_VALUES // self.width), self.seed, self.n_rows
+        )
 
     def shards(self, prepare=None, width: int | None = None, min_rows: int = MIN_ROWS_PER_SHARD):
         """A context in which the rows are cached as NumPy blocks; ``width`` is that of the prepared features."""
-        return cached_shards(self.rows, shard_count(self.rows, self.n_rows, (width or self.width) + 4, min_rows), prepare)
+        return cached_shards(
+            self.rows, shard_count(self.rows, self.n_rows, (width or self.width) + 4, min_rows), prepare
+        )

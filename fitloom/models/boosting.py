@@ -44,7 +44,9 @@ class BoostedTreesModel(Predicts, Fitted):
                 squares.append(residuals @ residuals)
             return len(rows), np.array(squares)
 
-        summary = reduce_batches(df.where(column(label).isNotNull()).select(column(s.features), column(label)), summarise)
+        summary = reduce_batches(
+            df.where(column(label).isNotNull()).select(column(s.features), column(label)), summarise
+        )
         return summary and (summary[1] / summary[0]).tolist()
 
     def truncated(self, n_trees: int) -> "BoostedTreesModel":
@@ -205,7 +207,9 @@ def _grid_counts(shards: Shards, width: int, n_bins: int) -> Block | None:
     shape, n_cells = (*[n_bins] * width, 2), 2 * n_bins**width
     if n_cells > MAX_GRID_CELLS:
         return None
-    counts = shards.sum(lambda b: np.bincount(np.ravel_multi_index((*b["features"].T, b["label"]), shape), None, n_cells))
+    counts = shards.sum(
+        lambda b: np.bincount(np.ravel_multi_index((*b["features"].T, b["label"]), shape), None, n_cells)
+    )
     *features, labels = np.unravel_index(np.flatnonzero(counts), shape)
     return {"features": np.column_stack(features), "label": labels, "count": counts[counts > 0]}
 
@@ -216,4 +220,6 @@ def _weighed(block: Block, votes: np.ndarray) -> np.ndarray:
     margins = (2 * labels - 1) * sum(map(np.take, votes, features))
     weights = block.get("count", 1) * np.exp(np.clip(-margins / 2, -500, 500))
     n_bins = votes.shape[1]
-    return np.stack([np.bincount(labels * n_bins + own, weights, 2 * n_bins).reshape(2, -1) for own in features], axis=1)
+    return np.stack(
+        [np.bincount(labels * n_bins + own, weights, 2 * n_bins).reshape(2, -1) for own in features], axis=1
+    )

@@ -31,7 +31,9 @@ class ProjectionModel(_Projects, Fitted):
     def _transform(self, df):
         s = self.settings
         mean, directions = np.array(s.mean), np.reshape(s.directions, (-1, len(s.mean)))
-        return df.withColumn(s.output, apply_matrix(lambda rows: (rows - mean) @ directions.T, "array<double>", s.features))
+        return df.withColumn(
+            s.output, apply_matrix(lambda rows: (rows - mean) @ directions.T, "array<double>", s.features)
+        )
 
 
 class PrincipalComponentsModel(ProjectionModel):
@@ -64,8 +66,8 @@ class PrincipalComponentsModel(ProjectionModel):
         s = self.settings
         shares = np.array(s.variances) / (s.total_variance or 1.0)
         rows = zip(range(len(shares)), s.directions, s.variances, shares, shares.cumsum())
-        schema = "component int, loadings array<double>, variance double, variance_share double, cumulative_share double"
-        return local_table(spark, rows, schema)
+        figures = "variance double, variance_share double, cumulative_share double"
+        return local_table(spark, rows, f"component int, loadings array<double>, {figures}")
 
 
 class PrincipalComponents(_Projects, Learner):
@@ -157,7 +159,9 @@ class FisherDiscriminant(_Projects, Learner):
             width = df.agg(F.max(F.size(column(s.features)))).collect()[0][0]
             return self._fitted(ProjectionModel, mean=[0.0] * (width or 1), directions=[])
         everything, classes = summary
-        offsets = np.array([(total / n - everything.mean) * np.sqrt(n / everything.count) for n, total in classes.values()])
+        offsets = np.array(
+            [(total / n - everything.mean) * np.sqrt(n / everything.count) for n, total in classes.values()]
+        )
         within = everything.covariance(ddof=0) - offsets.T @ offsets + s.ridge * np.eye(len(everything.mean))
         root = np.linalg.cholesky(within)
         whitened, _, _ = np.linalg.svd(np.linalg.solve(root, offsets.T), full_matrices=False)
@@ -181,8 +185,11 @@ class KernelComponentsModel(_Projects, Fitted):
 
     def _transform(self, df):
         s = self.settings
-        kernel, (landmarks, weights, intercepts) = Kernel(**s.similarity), map(np.array, (s.landmarks, s.weights, s.intercepts))
-        coordinates = apply_matrix(lambda rows: kernel(rows, landmarks) @ weights + intercepts, "array<double>", s.features)
+        kernel = Kernel(**s.similarity)
+        landmarks, weights, intercepts = map(np.array, (s.landmarks, s.weights, s.intercepts))
+        coordinates = apply_matrix(
+            lambda rows: kernel(rows, landmarks) @ weights + intercepts, "array<double>", s.features
+        )
         return df.withColumn(s.output, coordinates)
 
 
@@ -205,7 +212,9 @@ class KernelComponents(_Projects, Learner):
         mapping = KernelMap.fit(Kernel(s.kernel, s.gamma), self._sample(df, s.features), s.n_landmarks)
         moments = reduce_batches(df.select(column(s.features)), lambda batch: Moments.of(mapping(to_numpy(batch[0]))))
         directions = leading_directions(moments, s.keep)
-        return KernelComponentsModel.of(mapping, directions, -moments.mean @ directions, features=s.features, output=s.output)
+        return KernelComponentsModel.of(
+            mapping, directions, -moments.mean @ directions, features=s.features, output=s.output
+        )
 
     def fit_inverse(self, projected: DataFrame, output: str = "restored") -> KernelComponentsModel:
         """Learn the way back from coordinates to features, by kernel ridge regression on rows that have both."""

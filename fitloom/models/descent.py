@@ -100,7 +100,15 @@ def _cached_examples(df: DataFrame, width: int, **columns: ColumnOrName):
 
 
 def linear_descent(
-    df: DataFrame, features: ColumnOrName, label: str, width: int, loss: str, optimizer: Optimizer, steps: int, l1=0.0, l2=0.0
+    df: DataFrame,
+    features: ColumnOrName,
+    label: str,
+    width: int,
+    loss: str,
+    optimizer: Optimizer,
+    steps: int,
+    l1=0.0,
+    l2=0.0,
 ) -> list[tuple[LinearFit, float]]:
     """Descend the mean of one of the ``ROW_LOSSES`` from zero weights, with one pass over the rows per step.
 
@@ -147,7 +155,9 @@ class SoftmaxDescent:
         losses = np.bincount(validates, -np.log(errors[own] + LOG_EPSILON), minlength=2)
         errors[own] -= 1
         errors[validates] = 0
-        return np.bincount(validates, minlength=2), losses, np.vstack([rows.T @ errors / self.divisor, errors.sum(axis=0)])
+        return np.bincount(validates, minlength=2), losses, np.vstack(
+            [rows.T @ errors / self.divisor, errors.sum(axis=0)]
+        )
 
     def run(self, df: DataFrame, features: str, label: str, validates: ColumnOrName, start: np.ndarray | None = None):
         """Returns the best step's weights and every step's training and validation loss; no steps if a set is empty.

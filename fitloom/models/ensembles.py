@@ -45,11 +45,19 @@ def predict_by_vote(models: Sequence[Model], df: DataFrame, prediction: str = "p
 
 
 def fit_bagged(
-    estimator: Estimator, df: DataFrame, key: str, n_models: int, size: int | None = None, replace=True, seed=draws.DEFAULT_SEED
+    estimator: Estimator,
+    df: DataFrame,
+    key: str,
+    n_models: int,
+    size: int | None = None,
+    replace=True,
+    seed=draws.DEFAULT_SEED,
 ) -> list[Model]:
     """Fit any estimator on each of some random samples of the rows. For trees, a forest does this in shared passes."""
     samples = stash(Resampler(df, key).draw(n_models, size, replace, seed))
-    return concurrently(df.sparkSession, lambda own: estimator.fit(samples.where(F.col("set_no") == own)), range(n_models))
+    return concurrently(
+        df.sparkSession, lambda own: estimator.fit(samples.where(F.col("set_no") == own)), range(n_models)
+    )
 
 
 def fit_pairwise(estimator: Estimator, df: DataFrame, label: str = "label") -> list[Model]:
@@ -93,4 +101,6 @@ class Baseline(_BaselineSettings, Learner):
             return self._fitted(BaselineModel, classes=[max(sizes, key=sizes.get)], chances=[1.0])
         if s.strategy != "stratified" or s.key is None:
             raise ValueError("The strategy must be constant, most_frequent, or stratified with a key.")
-        return self._fitted(BaselineModel, classes=list(sizes), chances=[n / sum(sizes.values()) for n in sizes.values()])
+        return self._fitted(
+            BaselineModel, classes=list(sizes), chances=[n / sum(sizes.values()) for n in sizes.values()]
+        )

@@ -40,7 +40,9 @@ def forecast(
         return F.try_element_at("recent", F.lit(-length))["time"] == column(time) - duration(length - 1, step)
 
     runs = rows.where(is_unbroken(n_lags))
-    runs = pin(runs.select(*by, column(time), F.col("recent.value").alias("run"), is_unbroken(n_lags + 1).alias("trains")))
+    runs = pin(
+        runs.select(*by, column(time), F.col("recent.value").alias("run"), is_unbroken(n_lags + 1).alias("trains"))
+    )
     moments = vector_moments(runs.where("trains"), "run")
     fit = least_squares(moments) if moments else LinearFit(np.zeros(n_lags), 0.0, is_unique=False)
     latest = F.max_by(F.slice("run", -n_lags, n_lags), column(time)).alias("run")
@@ -48,4 +50,6 @@ def forecast(
     path = apply_matrix(lambda recent: roll_forward(fit, recent, horizon), "array<double>", "run")
     steps = starts.select(*by, "_last", F.posexplode(path).alias("_at", "forecast"))
     ahead = F.col("_at") + 1
-    return steps.select(*by, ahead.alias("horizon"), (F.col("_last") + duration(ahead, step)).alias("forecast_time"), "forecast")
+    return steps.select(
+        *by, ahead.alias("horizon"), (F.col("_last") + duration(ahead, step)).alias("forecast_time"), "forecast"
+    )

@@ -46,7 +46,9 @@ class ForestModel(_Sampling, Predicts, Fitted):
         mean = apply_matrix(lambda rows: trees.total(rows) / len(trees), "array<double>", s.features)
         if s.classes is None:
             return df.withColumn(s.prediction, mean[0])
-        return df.withColumn(s.probabilities, mean).withColumn(s.prediction, class_at(s.classes, argmax(s.probabilities)))
+        return df.withColumn(s.probabilities, mean).withColumn(
+            s.prediction, class_at(s.classes, argmax(s.probabilities))
+        )
 
     def out_of_bag(self) -> Column:
         """For a training row: ``n_trees`` that never saw it, and their mean ``output``, null if there are none."""
@@ -76,7 +78,9 @@ class ForestModel(_Sampling, Predicts, Fitted):
             split = (names[tree.feature[node]], tree.threshold[node]) if is_split else (None, None)
             rows.append((node, *split, round(tree.size[node]), tree.output[node]))
             waiting += [2 * node, 2 * node + 1] if is_split else []
-        return local_table(spark, rows, "node_no int, feature string, threshold double, size bigint, output array<double>")
+        return local_table(
+            spark, rows, "node_no int, feature string, threshold double, size bigint, output array<double>"
+        )
 
     def importance_table(self, spark: SparkSession, names: list[str]) -> DataFrame:
         """Rows of ``feature``, ``feature_no``, ``importance`` and ``importance_rank`` from 1."""

@@ -25,7 +25,9 @@ class _FoldProjections:
     def __init__(self, rows: DataFrame, mappings: list[KernelMap], keep: int):
         def summarise(batch):
             points, folds = to_numpy(batch["features"], float), to_numpy(batch["fold"])
-            return {own: [Moments.of(mapping(points[folds == own])) for mapping in mappings] for own in set(folds.tolist())}
+            return {
+                own: [Moments.of(mapping(points[folds == own])) for mapping in mappings] for own in set(folds.tolist())
+            }
 
         per_fold = reduce_batches(rows, summarise) or {}
         if len(per_fold) < 2:
@@ -35,7 +37,9 @@ class _FoldProjections:
         for own in self.folds:
             for maps, moments in zip(self.maps, fold((per_fold[other] for other in self.folds if other != own), add)):
                 directions = leading_directions(moments, keep)
-                spread = np.sqrt(np.einsum("ik,ij,jk->k", directions, moments.covariance(ddof=0), directions).clip(1e-30))
+                spread = np.sqrt(
+                    np.einsum("ik,ij,jk->k", directions, moments.covariance(ddof=0), directions).clip(1e-30)
+                )
                 maps.append((moments.mean, directions / spread))
 
     def __call__(self, points: np.ndarray) -> np.ndarray:
@@ -50,12 +54,15 @@ def _accuracies(shards: Shards, held_out: np.ndarray, keep: int) -> np.ndarray:
 
     def evaluate(weights: np.ndarray, _smoothing):
         def summarise(block: Block):
-            inputs, signs = with_bias(block["coordinates"]), (2 * block["label"] - 1) * (block["fold"] != held_out[:, None])
+            inputs = with_bias(block["coordinates"])
+            signs = (2 * block["label"] - 1) * (block["fold"] != held_out[:, None])
             values, slopes, curvatures = solver.logistic_loss((inputs @ weights[..., None])[..., 0], signs)
             return values.sum(axis=1), (slopes[:, None] @ inputs)[:, 0], (inputs * curvatures[..., None]).mT @ inputs
 
         values, gradients, hessians = shards.sum(summarise)
-        return values + (penalised * weights**2).sum(axis=1) / 2, gradients + penalised * weights, hessians + np.diag(penalised)
+        return values + (penalised * weights**2).sum(axis=1) / 2, gradients + penalised * weights, hessians + np.diag(
+            penalised
+        )
 
     weights = solver.minimise(evaluate, np.zeros((len(held_out), keep + 1)))
 
@@ -90,20 +97,30 @@ def _preimage_errors(shards: Shards, held_out: np.ndarray, inverses: list[Kernel
 
 
 def score_kernels(
-    df: DataFrame, key: str, features: str, label: str, kernels: Sequence[Kernel], keep=2, n_landmarks=64, seed=DEFAULT_SEED
+    df: DataFrame,
+    key: str,
+    features: str,
+    label: str,
+    kernels: Sequence[Kernel],
+    keep=2,
+    n_landmarks=64,
+    seed=DEFAULT_SEED,
 ) -> list[tuple[float, float]]:
     """Per kernel, two out-of-fold scores of its components over rows that have a ``fold`` and a label of 0 or 1.
 
     They are the accuracy of a logistic regression on the components, and the mean squared error per feature when
     rows are restored from them.
     """
-    rows = df.select(column(features).alias("features"), column(label).alias("label"), "fold", row_key(key, seed).alias("key"))
+    rows = df.select(
+        column(features).alias("features"), column(label).alias("label"), "fold", row_key(key, seed).alias("key")
+    )
     n_rows = rows.count()
     sample = sample_vectors(rows, "key", "features", n_landmarks * KernelMap.SAMPLES_PER_LANDMARK, seed, n_rows)
     project = _FoldProjections(rows, [KernelMap.fit(kernel, sample, n_landmarks) for kernel in kernels], keep)
     inverses = [inverse_kernel_map(coordinates, _INVERSE_LANDMARKS) for coordinates in project(sample)]
     count = shard_count(rows, n_rows, len(inverses) * keep, min_rows=1024)
     with cached_shards(rows, count, lambda block: {**block, "coordinates": project(block["features"])}) as shards:
-        right, errors = _accuracies(shards, project.held_out, keep), _preimage_errors(shards, project.held_out, inverses)
+        right = _accuracies(shards, project.held_out, keep)
+        errors = _preimage_errors(shards, project.held_out, inverses)
     right, errors = (totals.reshape(len(kernels), -1).sum(axis=1) / n_rows for totals in (right, errors))
     return list(zip(right.tolist(), (errors / sample.shape[1]).tolist()))

@@ -34,7 +34,9 @@ class LogisticModel(Predicts, Fitted):
         is_array = isinstance(df.schema[s.features].dataType, ArrayType)
         features = column(s.features) if is_array else vector_to_array(column(s.features))
         chances = apply_matrix(lambda rows: softmax(rows @ weights + intercepts), "array<double>", features)
-        return df.withColumn(s.probabilities, chances).withColumn(s.prediction, class_at(s.classes, argmax(s.probabilities)))
+        return df.withColumn(s.probabilities, chances).withColumn(
+            s.prediction, class_at(s.classes, argmax(s.probabilities))
+        )
 
 
 class LogisticRegression(Supervised, Learner):
@@ -71,5 +73,8 @@ class LogisticRegression(Supervised, Learner):
             ).fit(rows.withColumn("label", F.array_position(F.lit(classes), F.col("label")) - 1))
         weights, intercepts = fitted.coefficientMatrix.toArray().T, fitted.interceptVector.toArray()
         if len(classes) <= 2:
-            weights, intercepts = np.pad(weights, ((0, 0), (1, 0)))[:, : len(classes)], [0.0, *intercepts][: len(classes)]
-        return self._fitted(LogisticModel, classes=classes, weights=weights.tolist(), intercepts=list(map(float, intercepts)))
+            weights = np.pad(weights, ((0, 0), (1, 0)))[:, : len(classes)]
+            intercepts = [0.0, *intercepts][: len(classes)]
+        return self._fitted(
+            LogisticModel, classes=classes, weights=weights.tolist(), intercepts=list(map(float, intercepts))
+        )

@@ -55,7 +55,9 @@ class DenseNetwork:
     def __post_init__(self):
         for below, above in pairwise(self.layers):
             if below.kernel.shape[1] != above.kernel.shape[0]:
-                raise ValueError(f"{below.name} gives {below.kernel.shape[1]} values; {above.name} takes {len(above.kernel)}.")
+                raise ValueError(
+                    f"{below.name} gives {below.kernel.shape[1]} values; {above.name} takes {len(above.kernel)}."
+                )
 
     @classmethod
     def load(cls, tensors: dict[str, np.ndarray], activations: dict[str, str], divisor: float = 1.0) -> "DenseNetwork":

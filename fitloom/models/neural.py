@@ -50,14 +50,18 @@ class Architecture:
             outputs.append(layer(outputs[-1]))
         return outputs
 
-    def backward(self, weights: np.ndarray, outputs: list[np.ndarray], errors: np.ndarray, hidden_pull=0.0) -> np.ndarray:
+    def backward(
+        self, weights: np.ndarray, outputs: list[np.ndarray], errors: np.ndarray, hidden_pull=0.0
+    ) -> np.ndarray:
         """The gradient, from the loss's slope in the last layer's sums and any further slope in its inputs."""
         gradient, layers = np.empty_like(weights), self.layers(weights)
         for depth, slots in reversed(list(enumerate(self.layers(gradient)))):
             np.matmul(outputs[depth].T, errors, out=slots.kernel)
             slots.bias[:] = errors.sum(axis=0)
             if depth:
-                errors = (errors @ layers[depth].kernel.T + hidden_pull) * SLOPES[layers[depth - 1].activation](outputs[depth])
+                errors = (
+                    errors @ layers[depth].kernel.T + hidden_pull
+                ) * SLOPES[layers[depth - 1].activation](outputs[depth])
                 hidden_pull = 0.0
         return gradient
 
@@ -152,7 +156,7 @@ class StackedAutoencoder:
     divisor: float = 1.0
 
     def fit(self, df: DataFrame, key: str, vector: str) -> tuple[DenseNetwork, DataFrame]:
-        """The network, whose layers are ``encoder1`` up and then down to ``decoder1``, and its loss per layer and epoch."""
+        """The network, with layers from ``encoder1`` to ``decoder1``, and its loss per layer and epoch."""
         if self.sparsity and self.activation != "sigmoid":
             raise ValueError("A sparsity penalty needs sigmoid units.")
         rows = df.select(column(vector).alias("features"), row_key(key, self.training.seed).alias("key"))

@@ -37,7 +37,9 @@ class Cell:
     @classmethod
     def load(cls, tensors: dict[str, np.ndarray], kind: str) -> "Cell":
         """Read the tensors ``<kind>/<gate>/wx``, ``wh`` and ``bias``."""
-        return cls(kind, {g: tuple(tensors[f"{kind}/{g}/{part}"] for part in ("wx", "wh", "bias")) for g in GATES[kind]})
+        return cls(
+            kind, {g: tuple(tensors[f"{kind}/{g}/{part}"] for part in ("wx", "wh", "bias")) for g in GATES[kind]}
+        )
 
     @property
     def units(self) -> int:
@@ -95,12 +97,18 @@ class RecurrentRun:
             offsets = inputs.offsets.to_numpy()
             return {"end": ends, "sums": np.add.reduceat(outputs, offsets[:-1] - offsets[0])}
 
-        return pin(segments.withColumn("run", apply_arrow(summarise, "end array<double>, sums array<double>", "inputs", "start")))
+        return pin(
+            segments.withColumn(
+                "run", apply_arrow(summarise, "end array<double>, sums array<double>", "inputs", "start")
+            )
+        )
 
     def _settle(self, segments: DataFrame) -> DataFrame:
         changed = segments
         while True:
-            handed = segments.join(changed.selectExpr("key", "segment + 1 AS segment", "run.end AS given"), ["key", "segment"])
+            handed = segments.join(
+                changed.selectExpr("key", "segment + 1 AS segment", "run.end AS given"), ["key", "segment"]
+            )
             stale = handed.where(squared_distance("start", "given") > _SETTLED_DISTANCE**2)
             changed = self._run(stale.withColumn("start", F.col("given")).drop("given"))
             if not changed.count():
@@ -124,7 +132,9 @@ class RecurrentRun:
             for number, cell in enumerate(self._cells)
         }
         rows = variants(totals, "cell", per_cell)
-        return rows.select(F.col("key").alias(self._key), "cell", F.col("_size").alias("seq_length"), "final_state", "mean_output")
+        return rows.select(
+            F.col("key").alias(self._key), "cell", F.col("_size").alias("seq_length"), "final_state", "mean_output"
+        )
 
     def features(self) -> DataFrame:
         """Per key, the final states of all cells as one ``features`` vector for a classifier."""
@@ -143,6 +153,8 @@ class RecurrentRun:
 
         traced = apply_arrow(trace, "array<array<double>>", "inputs", "start")
         steps = self._segments.select("key", "segment", F.posexplode(traced).alias("at", "outputs"))
-        rows = variants(steps, "cell", {cell.kind: {"output": self._of_cell("outputs", n)} for n, cell in enumerate(cells)})
+        rows = variants(
+            steps, "cell", {cell.kind: {"output": self._of_cell("outputs", n)} for n, cell in enumerate(cells)}
+        )
         position = (F.col("segment") * STEPS_PER_SEGMENT + F.col("at")).alias("position")
         return rows.select(F.col("key").alias(self._key), position, "cell", "output")

@@ -29,7 +29,9 @@ Metric = Callable[[str], Column]
 
 def _per_fold(df: DataFrame, fold_column: str, preparation: Estimator | None, work: Callable) -> dict:
     """Call ``work(training, held_out)`` on the prepared rows of each non-empty fold."""
-    folds = sorted(row[0] for row in collect_bounded(df.select(column(fold_column)).dropna().distinct(), MAX_FOLDS, "folds"))
+    folds = sorted(
+        row[0] for row in collect_bounded(df.select(column(fold_column)).dropna().distinct(), MAX_FOLDS, "folds")
+    )
 
     def run(number):
         training, held_out = df.where(column(fold_column) != number), df.where(column(fold_column) == number)
@@ -131,7 +133,9 @@ def search(
         return tuple(held_out.agg(*(metric(f"_candidate{number}") for number in range(len(maps)))).collect()[0])
 
     scores = _per_fold(df, fold_column, preparation, score)
-    return Search(estimator, preparation, list(candidates), list(scores), np.array(list(scores.values())).T, lowest_wins)
+    return Search(
+        estimator, preparation, list(candidates), list(scores), np.array(list(scores.values())).T, lowest_wins
+    )
 
 
 def predict_aside(model, df: DataFrame, name: str, prediction: str = "prediction") -> DataFrame:
@@ -143,7 +147,12 @@ def predict_aside(model, df: DataFrame, name: str, prediction: str = "prediction
 
 
 def learning_curve(
-    estimator: Estimator, pool: DataFrame, validation: DataFrame, order_by: ordering.Order, sizes: Sequence[int], metric: Metric
+    estimator: Estimator,
+    pool: DataFrame,
+    validation: DataFrame,
+    order_by: ordering.Order,
+    sizes: Sequence[int],
+    metric: Metric,
 ) -> DataFrame:
     """The ``train_score`` and ``validation_score`` of fits on the first ``n_train`` rows of the pool, for each size."""
     with cached(ordering.with_position(pool, order_by, name="_place")) as numbered:
@@ -151,14 +160,21 @@ def learning_curve(
         def measure(size: int) -> tuple:
             training = numbered.where(F.col("_place") < size)
             model = estimator.fit(training)
-            return size, *(model.transform(rows).agg(metric("prediction")).collect()[0][0] for rows in (training, validation))
+            return size, *(
+                model.transform(rows).agg(metric("prediction")).collect()[0][0] for rows in (training, validation)
+            )
 
         rows = concurrently(pool.sparkSession, measure, sizes)
     return local_table(pool.sparkSession, rows, "n_train bigint, train_score double, validation_score double")
 
 
 def linear_learning_curve(
-    pool: DataFrame, validation: DataFrame, features: ColumnOrName, label: str, order_by: ordering.Order, steps: int = 10
+    pool: DataFrame,
+    validation: DataFrame,
+    features: ColumnOrName,
+    label: str,
+    order_by: ordering.Order,
+    steps: int = 10,
 ) -> DataFrame:
     """The learning curve of least squares at evenly growing sizes, leaving out fits that are not unique.
 

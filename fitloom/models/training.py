@@ -24,7 +24,7 @@ from fitloom.sources.versioned import ModelStates
 
 @dataclass
 class Progress:
-    """Where a run stands after ``epoch`` epochs; ``log`` has the measurements of each, and ``best`` the best weights."""
+    """Where a run stands after ``epoch`` epochs, with the ``log`` of each and the ``best`` weights so far."""
 
     weights: np.ndarray
     optimizer: Optimizer
@@ -46,7 +46,12 @@ class Checkpoints:
 
     def save(self, progress: Progress) -> None:
         optimizer = progress.optimizer
-        arrays = {"weights": progress.weights, "best": progress.best, "velocity": optimizer.velocity, "squares": optimizer.squares}
+        arrays = {
+            "weights": progress.weights,
+            "best": progress.best,
+            "velocity": optimizer.velocity,
+            "squares": optimizer.squares,
+        }
         counts = [progress.n_shards, progress.epoch, optimizer.steps_taken]
         self._states.save(progress.epoch, {**arrays, "counts": counts, "log": json.dumps(progress.log)})
 
@@ -54,7 +59,9 @@ class Checkpoints:
         if (saved := self._states.latest()) is None:
             return None
         n_shards, epoch, steps_taken = saved["counts"].tolist()
-        velocity, squares = (saved[name] if saved[name].ndim else saved[name].item() for name in ("velocity", "squares"))
+        velocity, squares = (
+            saved[name] if saved[name].ndim else saved[name].item() for name in ("velocity", "squares")
+        )
         optimizer = replace(optimizer, steps_taken=steps_taken, velocity=velocity, squares=squares)
         return Progress(saved["weights"], optimizer, n_shards, epoch, saved["best"], json.loads(saved["log"].item()))
 
@@ -96,7 +103,9 @@ class Training:
         with cached_shards(rows, progress.n_shards, prepare) as shards:
             while not self._has_ended(progress):
                 start = replace(progress, best=None, log=[])
-                sums = shards.sum_shards(lambda blocks, at=start: self._epoch(blocks, at, gradient, measure, measures_all))
+                sums = shards.sum_shards(
+                    lambda blocks, at=start: self._epoch(blocks, at, gradient, measure, measures_all)
+                )
                 if progress.epoch > len(progress.log):
                     self._record(progress, sums, checkpoints)
                 if not self._has_ended(progress):

@@ -5,7 +5,6 @@ takes as many passes as its trees are deep. A row's count in a tree's bootstrap
 be recomputed later for out-of-bag scoring. MLlib's forests offer neither.
 """
 
-import pickle
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import groupby
@@ -13,7 +12,7 @@ from itertools import groupby
 import numpy as np
 
 from fitloom.runtime import batches, noise
-from fitloom.runtime.session import parallelism
+from fitloom.runtime.session import fair_share
 from fitloom.runtime.shards import Block, Shards
 
 MAX_DEPTH = 16
@@ -148,7 +147,9 @@ class Trees:
     def predict(self, tree: int, rows: np.ndarray) -> np.ndarray:
         """One tree's output for each row."""
         offsets, depth = np.arange(len(rows)) * rows.shape[1], self.feature.shape[1].bit_length() - 1
-        return self.output[tree].take(descend(rows.ravel(), offsets, self.feature[tree], self.threshold[tree], depth), 0)
+        return self.output[tree].take(
+            descend(rows.ravel(), offsets, self.feature[tree], self.threshold[tree], depth), 0
+        )
 
     def total(self, rows: np.ndarray) -> np.ndarray:
         """The sum of all trees' outputs for each row."""
@@ -283,9 +284,9 @@ def _choose_splits(shards: Shards, frontiers: list[_Frontier], relabel: Callable
             yield {**batches.pickled(splits), "grove": [grove]}
 
     schema = "grove int, part int, payload binary"
-    tasks = min(len(frontiers), parallelism(shards.packed.sparkSession))
+    tasks = min(len(frontiers), fair_share(shards.packed.sparkSession))
     by_grove = shards.map(emit, schema).repartition(tasks, "grove").sortWithinPartitions("grove", "part")
-    return [pickle.loads(row.payload) for row in sorted(batches.map_partitions(by_grove, judge, schema).collect())]
+    return list(batches.unpickled([batches.map_partitions(by_grove, judge, schema).toArrow().sort_by("grove")]))
 
 
 def grow(shards: Shards, groves: Sequence[Grove], n_bins: int, seed: int, relabel=lambda block: block) -> None:

@@ -46,7 +46,7 @@ def _sweep(edges: DataFrame, values: DataFrame, update: Callable[[DataFrame], Da
 
 
 def transition_table(moves: DataFrame) -> DataFrame:
-    """Per state, action and next state: the count ``n``, its ``probability``, the mean reward and mean ``continues``."""
+    """Per state, action and next state: the count ``n``, its ``probability``, mean ``reward`` and ``continues``."""
     outcomes = moves.groupBy("state_id", "action_code", "next_state_id")
     means = [F.avg(name).alias(name) for name in ("reward", "continues")]
     outcomes = stash(outcomes.agg(F.count("*").alias("n"), *means))
@@ -58,7 +58,9 @@ def markov_chain(moves: DataFrame) -> DataFrame:
     """The ``probability`` of each ``next_state_id`` after each ``state_id``; a state never left leads to itself."""
     counts = stash(moves.groupBy("state_id", "next_state_id").count())
     totals = pin(counts.groupBy("state_id").agg(F.sum("count").alias("total")))
-    observed = lookup(counts, totals, "state_id").selectExpr("state_id", "next_state_id", "count / total AS probability")
+    observed = lookup(counts, totals, "state_id").selectExpr(
+        "state_id", "next_state_id", "count / total AS probability"
+    )
     never_left = counts.selectExpr("next_state_id AS state_id").distinct().join(totals, "state_id", "left_anti")
     return observed.union(never_left.selectExpr("state_id", "state_id", "1D"))
 

@@ -48,7 +48,9 @@ def multiply(left: DataFrame, right: DataFrame) -> DataFrame:
     """
     a, b = left.selectExpr("i", "j AS k", "entry AS a"), right.selectExpr("i AS k", "j", "entry AS b")
     uses = a.selectExpr("k", "1 AS in_a", "0 AS in_b").union(b.selectExpr("k", "0", "1"))
-    stripes = [F.ceil(F.sum(side) / ENTRIES_PER_TILE).alias(name) for side, name in (("in_a", "rows"), ("in_b", "cols"))]
+    stripes = [
+        F.ceil(F.sum(side) / ENTRIES_PER_TILE).alias(name) for side, name in (("in_a", "rows"), ("in_b", "cols"))
+    ]
     dense = pin(uses.groupBy("k").agg(*stripes).where("rows * cols > 1"))
     keys = ["k"]
     if not dense.isEmpty():

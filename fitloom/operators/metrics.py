@@ -142,7 +142,9 @@ def threshold_curves(df: DataFrame, label: ColumnOrName, score: ColumnOrName) ->
 
     ``roc_auc`` is the same in every row. Rates that are undefined because a class is absent are null.
     """
-    rows = df.select(column(label).cast("boolean").alias("is_positive"), column(score).cast("double").alias("threshold"))
+    rows = df.select(
+        column(label).cast("boolean").alias("is_positive"), column(score).cast("double").alias("threshold")
+    )
     levels = rows.where(F.col("is_positive").isNotNull() & is_finite("threshold")).groupBy("threshold")
     levels = pin(levels.agg(F.expr("count_if(is_positive) AS yes"), F.expr("count_if(NOT is_positive) AS no")))
     scans = {

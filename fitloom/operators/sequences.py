@@ -91,4 +91,6 @@ def encode_sequences(df: DataFrame, text: str, alphabet: Sequence[str] | None =
         encoded[owners[known], steps[known], places[known]] = 1
         return encoded
 
-    return rows.withColumns({"n_steps": F.lit(n_steps), "encoded": apply_arrow(one_hot, "array<array<tinyint>>", symbols)})
+    return rows.withColumns(
+        {"n_steps": F.lit(n_steps), "encoded": apply_arrow(one_hot, "array<array<tinyint>>", symbols)}
+    )

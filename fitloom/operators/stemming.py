@@ -36,7 +36,9 @@ DOUBLE_SUFFIXES = {
     "biliti": "ble",
 }
 DERIVED_SUFFIXES = {"icate": "ic", "ative": "", "alize": "al", "iciti": "ic", "ical": "ic", "ful": "", "ness": ""}
-FINAL_SUFFIXES = dict.fromkeys("al ance ence er ic able ible ant ement ment ent ion ou ism ate iti ous ive ize".split(), "")
+FINAL_SUFFIXES = dict.fromkeys(
+    "al ance ence er ic able ible ant ement ment ent ion ou ism ate iti ous ive ize".split(), ""
+)
 
 
 def _replacing(rules: dict[str, str], condition: str) -> tuple[str, str]:

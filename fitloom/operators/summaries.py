@@ -15,7 +15,6 @@ from fitloom.functions.numeric import finite, finite_sql
 from fitloom.operators import ordering
 from fitloom.operators.columns import missing_as_null
 from fitloom.operators.joins import lookup
-from fitloom.operators.reshape import stack
 from fitloom.runtime.batches import reduce_batches, to_numpy
 from fitloom.runtime.frames import column, local_table, names, quoted
 from fitloom.runtime.storage import pin, stash

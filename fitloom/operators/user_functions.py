@@ -17,7 +17,9 @@ MAX_GROUP_ROWS = 2_000_000
 
 def apply_values(value: ColumnOrName, function: Callable, return_type: str | DataType) -> Column:
     """``function`` of each value; null stays null."""
-    return apply_arrow(lambda values: [None if x is None else function(x) for x in values.to_pylist()], return_type, value)
+    return apply_arrow(
+        lambda values: [None if x is None else function(x) for x in values.to_pylist()], return_type, value
+    )
 
 
 def apply_vectors(vector: ColumnOrName, function: Callable, return_type: str | DataType, **arguments) -> Column:

@@ -42,7 +42,9 @@ def frame_prepare(spark: SparkSession, data_dir: str, output_dir: str | None = N
 def frame_stack(spark: SparkSession, data_dir: str, n: int = 3, as_channels: bool = False) -> DataFrame:
     """Combine every stored screen with those just before it, fading them or ``as_channels``, so that motion shows."""
     frames = pin(_each_once(read_table(spark, data_dir, "game_frames"), COURT))
-    stacks = stack_recent(frames.withColumn("frame", F.struct("frame_no", "reduced")), "frame", n, "frame_no", "game_id")
+    stacks = stack_recent(
+        frames.withColumn("frame", F.struct("frame_no", "reduced")), "frame", n, "frame_no", "game_id"
+    )
     recent = F.col("recent.reduced")
     image = COURT.as_channels(recent).alias("channels") if as_channels else COURT.fade(recent).alias("faded")
     return stacks.select(*FRAME_KEY, F.col("recent.frame_no").alias("frame_nos"), image)
@@ -53,6 +55,8 @@ def summarise_frame_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode the colour images in ``data_dir``, named like ``game_7_frame_12.png``, and summarise their levels."""
     images = read_images(spark, data_dir).withColumn("levels", mean_levels())
     keys = [F.regexp_extract("file_name", r"game_(-?\d+)_frame_(-?\d+)", at + 1).cast("long") for at in range(2)]
-    means = [F.col("levels.channel_means")[at].alias(f"mean_{name}") for at, name in enumerate(("red", "green", "blue"))]
+    means = [
+        F.col("levels.channel_means")[at].alias(f"mean_{name}") for at, name in enumerate(("red", "green", "blue"))
+    ]
     named = [value.alias(name) for value, name in zip(keys, FRAME_KEY)]
     return images.select(*named, "height", "width", "channels", *means, "levels.row_means")

@@ -57,7 +57,9 @@ def state_distribution(spark: SparkSession, data_dir: str, steps: int = 50) -> D
 
 
 @job
-def value_iteration(spark: SparkSession, data_dir: str, output_dir: str | None = None, discount=0.99, sweeps=20) -> DataFrame:
+def value_iteration(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, discount=0.99, sweeps=20
+) -> DataFrame:
     """Estimate a decision process from the moves and value its states and actions by value iteration."""
     outputs = Outputs(spark, output_dir, "value_iteration")
     transitions = outputs.keep("transitions", markov.transition_table(_moves(spark, data_dir, *TRANSITION)))
@@ -77,7 +79,9 @@ def batch_q_learning(spark: SparkSession, data_dir: str, rate=0.01, discount=0.9
 def td_targets(spark: SparkSession, data_dir: str, output_dir: str | None = None, discount: float = 0.99) -> DataFrame:
     """Compute each move's training target and clipped loss against the mean reward of each state and action."""
     moves = stash(_moves(spark, data_dir, *TRANSITION))
-    targets = rewards.td_targets(moves, rewards.mean_rewards(moves), discount).select(*MOVE_KEY, "q_value", "target", "loss")
+    targets = rewards.td_targets(moves, rewards.mean_rewards(moves), discount).select(
+        *MOVE_KEY, "q_value", "target", "loss"
+    )
     Outputs(spark, output_dir, "td_targets").write(loss=targets.agg(F.avg("loss").alias("mean_loss")))
     return targets
 

@@ -97,7 +97,9 @@ def user_function_stages(spark: SparkSession, data_dir: str, output_dir: str | N
     tuned, frosts = together(
         spark,
         lambda: _tuned_model(spark, data_dir, Outputs(spark, output_dir, "user_function_stages")),
-        lambda: apply_groups(read_series(spark, data_dir), STATION, "temperature", lambda t: (t < 0).sum(), "long", np.sum),
+        lambda: apply_groups(
+            read_series(spark, data_dir), STATION, "temperature", lambda t: (t < 0).sum(), "long", np.sum
+        ),
     )
     return concat(
         [

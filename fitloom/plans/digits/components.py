@@ -17,28 +17,39 @@ from fitloom.runtime.storage import pin
 
 @job
 def digits_pca_compress(spark: SparkSession, data_dir: str, output_dir: str | None = None, variance=0.95) -> DataFrame:
-    """Compress images to the fewest principal components that keep most of the variance, and measure each one's loss."""
+    """Compress images to the fewest principal components that keep most of the variance, and measure the loss."""
     images, outputs = read_digits(spark, data_dir, spread=True), Outputs(spark, output_dir, "digits_pca_compress")
     moments = PrincipalComponents(features="pixels").moments(images.where(IS_TRAIN))
     model = PrincipalComponents(features="pixels", keep=variance).solve(moments)
     plane = PrincipalComponents(features="pixels", keep=2, output="plane").solve(moments)
     reduced = plane.transform(model.transform(images)).withColumn("squared_error", model.squared_error())
-    reduced = outputs.keep("reduced", reduced.selectExpr(KEY, "coordinates", "plane[0] AS pc1", "plane[1] AS pc2", "squared_error"))
-    outputs.write(model=model, components=model.table(spark), error=reduced.agg(F.avg("squared_error").alias("mean_error")))
+    reduced = outputs.keep(
+        "reduced", reduced.selectExpr(KEY, "coordinates", "plane[0] AS pc1", "plane[1] AS pc2", "squared_error")
+    )
+    outputs.write(
+        model=model, components=model.table(spark), error=reduced.agg(F.avg("squared_error").alias("mean_error"))
+    )
     return reduced.select(KEY, F.lit(model.n_components).alias("n_components"), "pc1", "pc2", "squared_error")
 
 
 @job
-def digits_pca_classifier(spark: SparkSession, data_dir: str, output_dir: str | None = None, variance=0.95) -> DataFrame:
+def digits_pca_classifier(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, variance=0.95
+) -> DataFrame:
     """Measure what compression costs: softmax regression on raw pixels against that on principal components."""
     images = read_digits(spark, data_dir, spread=True)
     softmax = LogisticRegression(key=KEY, cost=0.02, standardise=True, max_passes=30, tolerance=1e-4)
     on_pixels = softmax.changed(features="pixels", prediction="predicted_raw")
     on_components = softmax.changed(features="coordinates", prediction="predicted_reduced")
     compressed = Pipeline(stages=[PrincipalComponents(features="pixels", keep=variance), on_components])
-    raw, reduced = concurrently(spark, lambda learner: learner.fit(images.where(LABELLED_TRAIN)), [on_pixels, compressed])
-    names, n_components = ["predicted_raw", "predicted_reduced"], F.lit(reduced.stages[0].n_components).alias("n_components")
-    scored = pin(PipelineModel([raw, reduced]).transform(images.where(IS_TEST)).select(KEY, "label", n_components, *names))
+    raw, reduced = concurrently(
+        spark, lambda learner: learner.fit(images.where(LABELLED_TRAIN)), [on_pixels, compressed]
+    )
+    names = ["predicted_raw", "predicted_reduced"]
+    n_components = F.lit(reduced.stages[0].n_components).alias("n_components")
+    scored = pin(
+        PipelineModel([raw, reduced]).transform(images.where(IS_TEST)).select(KEY, "label", n_components, *names)
+    )
     report = scored.agg(*(accuracy("label", name).alias(name) for name in names))
     Outputs(spark, output_dir, "digits_pca_classifier").write(accuracy=report)
     return scored

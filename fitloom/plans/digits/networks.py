@@ -28,7 +28,9 @@ SAVED_LAYERS = {"dense1": "elu", "dense2": "elu", "logits": "softmax"}
 
 def saved_network(spark: SparkSession, data_dir: str) -> DenseNetwork:
     """The digit classifier in the ``net_weights`` table. Its ``part`` stops at, or starts from, any layer."""
-    return DenseNetwork.load(load_tensors(read_table(spark, data_dir, "net_weights"), *SAVED_LAYERS), SAVED_LAYERS, WHITE)
+    return DenseNetwork.load(
+        load_tensors(read_table(spark, data_dir, "net_weights"), *SAVED_LAYERS), SAVED_LAYERS, WHITE
+    )
 
 
 @job
@@ -52,7 +54,9 @@ def network_evaluation(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 
 @job
-def network_transfer(spark: SparkSession, data_dir: str, output_dir: str | None = None, per_class: int = 100) -> DataFrame:
+def network_transfer(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, per_class: int = 100
+) -> DataFrame:
     """Teach the saved network's frozen layers the digits 5 to 9 from only ``per_class`` examples of each."""
     digits = DIGITS[5:]
     images = read_digits(spark, data_dir).where(F.col("label").isin(digits))
@@ -61,9 +65,14 @@ def network_transfer(spark: SparkSession, data_dir: str, output_dir: str | None
     encoded = pin(needed.withColumn("features", frozen.output("pixels")).drop("pixels"))
     head = LogisticRegression(key=KEY, max_passes=30, tolerance=1e-4).fit(encoded.where(IS_TRAIN))
     Outputs(spark, output_dir, "network_transfer").write(output_layer=head)
-    chances, n_train = F.array(*(probability_of(head, digit) for digit in digits)), F.lit(encoded.where(IS_TRAIN).count())
+    chances = F.array(*(probability_of(head, digit) for digit in digits))
+    n_train = F.lit(encoded.where(IS_TRAIN).count())
     return head.transform(encoded.where(IS_TEST)).select(
-        KEY, "label", n_train.alias("n_train"), chances.alias("probabilities"), (argmax(chances) + digits[0]).alias("predicted")
+        KEY,
+        "label",
+        n_train.alias("n_train"),
+        chances.alias("probabilities"),
+        (argmax(chances) + digits[0]).alias("predicted"),
     )
 
 
@@ -87,7 +96,9 @@ def digits_network_training(
         checkpoint_folder=outputs.path("checkpoints"),
     ).fit(split_by_id(images.where(LABELLED_TRAIN), KEY, name="validates"))
     outputs.write(weights=tensor_table(spark, model.network.tensors()), validation_log=model.log_table(spark))
-    network = DenseNetwork.load(load_tensors(spark.read.parquet(outputs.path("weights"))), model.settings.activations, WHITE)
+    network = DenseNetwork.load(
+        load_tensors(spark.read.parquet(outputs.path("weights"))), model.settings.activations, WHITE
+    )
     scored = images.where(IS_TEST).select(KEY, "label", network.output("pixels").alias("probabilities"))
     return scored.withColumn("predicted", argmax("probabilities"))
 

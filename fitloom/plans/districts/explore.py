@@ -9,7 +9,16 @@ from fitloom.models.splits import best_class_splits, best_regression_splits
 from fitloom.operators import columns, ordering, summaries
 from fitloom.operators.reshape import stack, transpose
 from fitloom.plans.catalogue import job
-from fitloom.plans.districts.inputs import CATEGORY, INPUTS, KEY, MEASURES, RATIOS, TARGET, income_category, read_districts
+from fitloom.plans.districts.inputs import (
+    CATEGORY,
+    INPUTS,
+    KEY,
+    MEASURES,
+    RATIOS,
+    TARGET,
+    income_category,
+    read_districts,
+)
 from fitloom.plans.outputs import Outputs
 from fitloom.runtime.frames import local_table
 from fitloom.runtime.session import together
@@ -132,10 +141,12 @@ def district_best_splits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def district_proximity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare house values by ocean proximity: moments, exact quartiles, the commonest age and the dearest districts."""
+    """Compare house values by ocean proximity: moments, quartiles, the commonest age and the dearest districts."""
     districts = read_districts(spark, data_dir).dropna(subset=CATEGORY).withColumnRenamed(TARGET, "value")
     moments = summaries.aggregate(districts, "value", ["count", "mean", "std", "max"], CATEGORY)
     quartiles = summaries.quantiles(districts, "value", [0.25, 0.5, 0.75], CATEGORY).toDF(CATEGORY, "value_quartiles")
     age = summaries.mode(districts, "housing_median_age", CATEGORY).toDF(CATEGORY, "commonest_age", "n_commonest_age")
-    dearest = summaries.extreme_rows(districts, "value", CATEGORY).groupBy(CATEGORY).agg(F.count("*").alias("n_dearest"))
+    dearest = summaries.extreme_rows(districts, "value", CATEGORY).groupBy(CATEGORY).agg(
+        F.count("*").alias("n_dearest")
+    )
     return moments.join(quartiles, CATEGORY, "left").join(age, CATEGORY, "left").join(dearest, CATEGORY, "left")

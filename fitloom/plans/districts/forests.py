@@ -37,12 +37,15 @@ def housing_forest_model(
     With ``source`` set to ``csv`` or ``archive``, ``data_dir`` holds header CSV files, plain or packed.
     """
     districts = with_split(read_districts(spark, data_dir, source))
-    districts, outputs = districts if source == "table" else stash(districts), Outputs(spark, output_dir, "housing_forest_model")
+    districts = districts if source == "table" else stash(districts)
+    outputs = Outputs(spark, output_dir, "housing_forest_model")
     forest = ForestRegressor(n_trees=80, max_features=6, bootstrap=False, depth=depth, **_TREE_SETTINGS)
     model = Pipeline(stages=[*preparation().getStages(), forest]).fit(districts.where(TRAINS))
     scored = model.transform(districts)
     names = feature_names(scored)
-    scored = outputs.keep("predictions", scored.select(KEY, "is_test", "actual", F.col("prediction").alias("predicted")))
+    scored = outputs.keep(
+        "predictions", scored.select(KEY, "is_test", "actual", F.col("prediction").alias("predicted"))
+    )
     outputs.write(
         model=model,
         shapes=scored.groupBy("is_test").agg(F.count("*").alias("n_rows"), F.lit(len(names)).alias("n_features")),
@@ -53,7 +56,9 @@ def housing_forest_model(
 
 
 @job
-def housing_feature_selection(spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = 5) -> DataFrame:
+def housing_feature_selection(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = 5
+) -> DataFrame:
     """Rank the prepared features by their importance in a forest, and write the districts with only the best ``k``."""
     districts = with_split(read_districts(spark, data_dir))
     prepared = preparation().fit(districts.where(TRAINS)).transform(districts)
@@ -109,7 +114,9 @@ def housing_grid_search(spark: SparkSession, data_dir: str, output_dir: str | No
         lambda: best.transform(districts.where("is_test")).agg(metrics.rmse("actual", "prediction")).collect()[0][0],
         lambda: outputs.write(model=best, fold_scores=found.table(spark)),
     )
-    rows = [(*chosen.values(), *result, test_rmse if result[-1] else None) for chosen, result in zip(candidates, results)]
+    rows = [
+        (*chosen.values(), *result, test_rmse if result[-1] else None) for chosen, result in zip(candidates, results)
+    ]
     scores = "n_train bigint, cv_rmse double, is_best boolean, test_rmse double"
     return local_table(spark, rows, f"bootstrap boolean, n_trees int, max_features int, {scores}")
 
@@ -125,7 +132,9 @@ def housing_random_search(
     best = found.refit(districts.where(TRAINS))
     Outputs(spark, output_dir, "housing_random_search").write(model=best, fold_scores=found.table(spark))
     rows = [(trial, *candidates[trial].values(), *result) for trial, result in enumerate(results)]
-    return local_table(spark, rows, "trial int, n_trees int, max_features int, n_train bigint, cv_rmse double, is_best boolean")
+    return local_table(
+        spark, rows, "trial int, n_trees int, max_features int, n_train bigint, cv_rmse double, is_best boolean"
+    )
 
 
 @job

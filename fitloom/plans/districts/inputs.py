@@ -49,7 +49,9 @@ def income_category() -> Column:
     return ceiling_bucket("median_income", 1.5, cap=5)
 
 
-def preparation(strategy: str = "median", scale: bool = False, on_unknown: str = "zeros", null_is_category=False) -> Pipeline:
+def preparation(
+    strategy: str = "median", scale: bool = False, on_unknown: str = "zeros", null_is_category=False
+) -> Pipeline:
     """Fill gaps, add ratios, maybe standardise, and one-hot encode, giving named ``features``."""
     numbers = [*INPUTS, *RATIOS]
     return Pipeline(

@@ -17,7 +17,16 @@ from fitloom.operators.joins import concat
 from fitloom.operators.moments import Moments, vector_moments
 from fitloom.operators.sampling import assign_folds
 from fitloom.plans.catalogue import job
-from fitloom.plans.districts.inputs import INPUTS, KEY, MEASURES, TARGET, complete, preparation, read_districts, with_split
+from fitloom.plans.districts.inputs import (
+    INPUTS,
+    KEY,
+    MEASURES,
+    TARGET,
+    complete,
+    preparation,
+    read_districts,
+    with_split,
+)
 from fitloom.plans.outputs import Outputs
 from fitloom.runtime.frames import local_table
 from fitloom.runtime.session import concurrently
@@ -29,7 +38,11 @@ TERMS = ["intercept", *INPUTS]
 
 @job
 def housing_prepare(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, strategy: str = "median", on_unknown: str = "zeros"
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    strategy: str = "median",
+    on_unknown: str = "zeros",
 ) -> DataFrame:
     """Turn districts into standardised, named feature vectors, learning only from the training rows.
 
@@ -97,7 +110,9 @@ def housing_gradient_descent(
 def housing_learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how a linear model's training and validation errors change with each tenth of the training rows."""
     districts = with_split(complete(read_districts(spark, data_dir)))
-    curve = linear_learning_curve(districts.where("NOT is_test"), districts.where("is_test"), F.array(*INPUTS), TARGET, KEY)
+    curve = linear_learning_curve(
+        districts.where("NOT is_test"), districts.where("is_test"), F.array(*INPUTS), TARGET, KEY
+    )
     return curve.withColumnRenamed("step", "tenth")
 
 
@@ -109,14 +124,18 @@ def housing_preparation_search(spark: SparkSession, data_dir: str, output_dir: s
     districts = stash(assign_folds(labelled, KEY, folds))
 
     def model(strategy: str) -> Pipeline:
-        stages = [Imputer(columns=INPUTS, strategy=strategy), Assembler(columns=INPUTS), LinearRegression(label="actual")]
+        stages = [
+            Imputer(columns=INPUTS, strategy=strategy), Assembler(columns=INPUTS), LinearRegression(label="actual")
+        ]
         return Pipeline(stages=stages)
 
     def out_of_fold(strategy: str) -> DataFrame:
         predicted = cross_val_predict(districts, [model(strategy)])
         return predicted.select(F.lit(strategy).alias("strategy"), KEY, "fold", "actual", "prediction")
 
-    predictions = outputs.keep("out_of_fold", concat(concurrently(spark, out_of_fold, ["mean", "median", "most_frequent"])))
+    predictions = outputs.keep(
+        "out_of_fold", concat(concurrently(spark, out_of_fold, ["mean", "median", "most_frequent"]))
+    )
     report = metrics.regression_report(predictions, "actual", "prediction", ["strategy", "fold"])
     overall = F.sqrt(F.avg("mse").over(Window.partitionBy("strategy")))
     scores = pin(report.select("strategy", "fold", F.col("n").alias("n_rows"), "rmse", overall.alias("cv_rmse")))

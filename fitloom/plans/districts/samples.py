@@ -43,12 +43,16 @@ def district_resamples(
     """Draw full-size bootstrap samples and many small subsets without replacement, for training ensembles."""
     resampler = sampling.Resampler(read_districts(spark, data_dir).select(KEY), KEY)
     bootstraps = resampler.draw(n_bootstraps, seed=seed).withColumn("sample_kind", F.lit("bootstrap"))
-    subsets = resampler.draw(n_subsets, subset_size, replace=False, seed=seed).withColumn("sample_kind", F.lit("subset"))
+    subsets = resampler.draw(n_subsets, subset_size, replace=False, seed=seed).withColumn(
+        "sample_kind", F.lit("subset")
+    )
     return bootstraps.unionByName(subsets).select("sample_kind", "set_no", "draw_no", KEY, "set_size")
 
 
 @job
-def epoch_minibatches(spark: SparkSession, data_dir: str, size: int = 20, epochs: int = 3, seed=DEFAULT_SEED) -> DataFrame:
+def epoch_minibatches(
+    spark: SparkSession, data_dir: str, size: int = 20, epochs: int = 3, seed=DEFAULT_SEED
+) -> DataFrame:
     """Shuffle the districts afresh for each epoch and cut them into mini-batches."""
     batches = sampling.minibatches(read_districts(spark, data_dir).select(KEY), KEY, size, epochs, seed)
     return batches.select("epoch", KEY, "shuffle_position", "batch_no", "batch_size", "n_batches")

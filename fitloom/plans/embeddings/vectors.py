@@ -33,7 +33,9 @@ def read_vectors(spark: SparkSession, data_dir: str, spread: bool = False) -> Da
 def embedding_geometry(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Measure each vector against the centre of its class: norms, angle, projection and kernel similarities."""
     lengths = read_table(spark, data_dir, "embeddings").select(KEY, F.array_size("embedding").alias("length"))
-    Outputs(spark, output_dir, "embedding_geometry").write(wrong_length=lengths.where(~F.col("length").eqNullSafe(WIDTH)))
+    Outputs(spark, output_dir, "embedding_geometry").write(
+        wrong_length=lengths.where(~F.col("length").eqNullSafe(WIDTH))
+    )
     labelled = read_vectors(spark, data_dir, spread=True).dropna(subset="label")
     pair = "vector", "mean"
     return lookup(labelled, pin(mean_vectors(labelled, "vector", WIDTH, "label")), "label").select(
@@ -53,7 +55,9 @@ def embedding_geometry(spark: SparkSession, data_dir: str, output_dir: str | Non
 def embedding_activations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply each of the standard activation functions to every vector."""
     cases = {kind: {"activated": activations.activate("vector", kind)} for kind in activations.ACTIVATIONS}
-    return variants(read_vectors(spark, data_dir, spread=True), "activation", cases).select(KEY, "activation", "activated")
+    return variants(read_vectors(spark, data_dir, spread=True), "activation", cases).select(
+        KEY, "activation", "activated"
+    )
 
 
 @job
@@ -95,7 +99,10 @@ def embedding_gram(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = []
     if moments := vector_moments(read_vectors(spark, data_dir), "vector"):
         n, gram = moments.count, moments.gram()
-        rows = [(i, j, n, gram[i, j], value / (n - 1) if n > 1 else None) for (i, j), value in np.ndenumerate(moments.scatter)]
+        rows = [
+            (i, j, n, gram[i, j], value / (n - 1) if n > 1 else None)
+            for (i, j), value in np.ndenumerate(moments.scatter)
+        ]
     return local_table(spark, rows, "i int, j int, n bigint, gram double, covariance double")
 
 
@@ -113,4 +120,6 @@ def embedding_factorization(spark: SparkSession, data_dir: str, output_dir: str
         if (error := tall.agg(F.max("error")).collect()[0][0]) > 1e-9 * factors.singular_values[0]:
             raise ArithmeticError(f"The factors multiply back with an error of {error}.")
         rows = zip(range(WIDTH), factors.singular_values, factors.right_vectors, factors.r)
-    return local_table(spark, rows, "component int, singular_value double, right_vector array<double>, r_row array<double>")
+    return local_table(
+        spark, rows, "component int, singular_value double, right_vector array<double>, r_row array<double>"
+    )

@@ -27,9 +27,11 @@ def customer_order_merge(spark: SparkSession, data_dir: str, output_dir: str | N
     )
     nations = read_table(spark, data_dir, "nation").selectExpr("n_nationkey AS c_nationkey", "n_name")
     customers = joins.lookup(customers, nations, "c_nationkey")
-    merged = joins.merge(orders, customers, "o_custkey", "c_custkey", how, indicator="side", match_nulls=False, many_to_one=True)
+    merged = joins.merge(
+        orders, customers, "o_custkey", "c_custkey", how, indicator="side", match_nulls=False, many_to_one=True
+    )
     return merged.selectExpr(
-        "CASE side WHEN 'left_only' THEN 'order_only' WHEN 'right_only' THEN 'customer_only' ELSE side END AS merge_side",
+        "map('both', 'both', 'left_only', 'order_only', 'right_only', 'customer_only')[side] AS merge_side",
         "coalesce(o_orderkey, c_custkey) AS row_key",
         "coalesce(o_custkey, c_custkey) AS customer_key",
         "o_totalprice",
@@ -46,9 +48,13 @@ def party_concat(spark: SparkSession, data_dir: str, shared_only: bool = False)
     customers = read_table(spark, data_dir, "customer").select(
         F.lit("customer"), "c_custkey", "c_name", "c_nationkey", "c_acctbal", "c_mktsegment"
     )
-    suppliers = read_table(spark, data_dir, "supplier").select(F.lit("supplier"), "s_suppkey", "s_name", "s_nationkey", "s_acctbal")
+    suppliers = read_table(spark, data_dir, "supplier").select(
+        F.lit("supplier"), "s_suppkey", "s_name", "s_nationkey", "s_acctbal"
+    )
     parties = joins.concat([customers.toDF(*shared, "segment"), suppliers.toDF(*shared)], shared_only)
-    return parties.withColumn("search_name", search_key("party_name")).withColumn("name_length", F.length("search_name"))
+    return parties.withColumn("search_name", search_key("party_name")).withColumn(
+        "name_length", F.length("search_name")
+    )
 
 
 @job

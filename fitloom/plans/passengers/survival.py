@@ -65,5 +65,7 @@ def passenger_survival(spark: SparkSession, data_dir: str, output_dir: str | Non
     guesses = stack(everyone.dropna(subset="fold"), ["fold", "survived"], predicted, "model", "guess")
     scores = guesses.groupBy("model", "fold").agg(accuracy("survived", "guess").alias("accuracy"))
     unlabelled = everyone.where("survived IS NULL").select(KEY, *predicted)
-    together(spark, lambda: outputs.write(accuracy=scores), lambda: write_csv(unlabelled, outputs.path("unlabelled_csv")))
+    together(
+        spark, lambda: outputs.write(accuracy=scores), lambda: write_csv(unlabelled, outputs.path("unlabelled_csv"))
+    )
     return everyone.drop("fold")

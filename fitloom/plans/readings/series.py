@@ -40,7 +40,9 @@ def bin_aggregates() -> dict[str, Column]:
 @job
 def reading_resample(spark: SparkSession, data_dir: str, hours: float = 2) -> DataFrame:
     """Downsample every station to bins of some hours, keeping the empty bins."""
-    bins = timeseries.resample(read_series(spark, data_dir), "local_time", timedelta(hours=hours), bin_aggregates(), STATION)
+    bins = timeseries.resample(
+        read_series(spark, data_dir), "local_time", timedelta(hours=hours), bin_aggregates(), STATION
+    )
     return bins.fillna(0, "n")
 
 
@@ -57,7 +59,9 @@ def daily_profile_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     day, hour = F.col("local_time").cast("date").alias("local_date"), F.hour("local_time").alias("hour")
     hours = read_series(spark, data_dir).groupBy(STATION, day, hour).agg(F.avg("temperature").alias("mean"))
     hourly = ", ".join(f"max(IF(hour = {hour}, mean, NULL))" for hour in range(24))
-    days = hours.groupBy(STATION, "local_date").agg(F.expr("int(count(*)) AS n_observed"), F.expr(f"array({hourly}) AS hourly"))
+    days = hours.groupBy(STATION, "local_date").agg(
+        F.expr("int(count(*)) AS n_observed"), F.expr(f"array({hourly}) AS hourly")
+    )
     return columns.interpolate_across(days, "hourly")
 
 
@@ -71,7 +75,9 @@ def reading_running_mean(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def reading_windows(spark: SparkSession, data_dir: str, n_steps: int = 20) -> DataFrame:
     """Cut every station's series into training examples: a window of values and the same window one step later."""
-    windows = sequences.sliding_windows(stash(read_series(spark, data_dir)), "temperature", n_steps, IN_TIME_ORDER, STATION)
+    windows = sequences.sliding_windows(
+        stash(read_series(spark, data_dir)), "temperature", n_steps, IN_TIME_ORDER, STATION
+    )
     return windows.select(KEY, STATION, "inputs", "targets")
 
 
@@ -96,8 +102,10 @@ def reading_time_zones(spark: SparkSession, data_dir: str, strict: bool = False)
 
 
 @job
-def reading_expressions(spark: SparkSession, data_dir: str, condition: str = "t < :limit", limit: float = 10) -> DataFrame:
-    """Filter readings by a text condition on their temperature ``t``, and derive arithmetic that suits negative values."""
+def reading_expressions(
+    spark: SparkSession, data_dir: str, condition: str = "t < :limit", limit: float = 10
+) -> DataFrame:
+    """Filter readings by a text condition on their temperature ``t``, and derive sign-safe arithmetic."""
     readings = read_table(spark, data_dir, "readings").select(KEY, F.col("temperature").alias("t"))
     chosen = columns.query(readings.where(numeric.is_finite("t")), condition, {"limit": limit}).distinct()
     derived = {
@@ -124,14 +132,17 @@ def temperature_quantiles_approx(spark: SparkSession, data_dir: str, rank_error:
 
 
 @job
-def station_latest_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff="2024-10-20") -> DataFrame:
+def station_latest_upsert(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff="2024-10-20"
+) -> DataFrame:
     """Store each station's latest reading before the ``cutoff``, then upsert those received since and read it back."""
     table = KeyedTable(spark, Outputs(spark, output_dir, "station_latest").path("latest_readings"), STATION)
     readings = read_table(spark, data_dir, "readings").withColumn("temperature", numeric.finite("temperature"))
     readings = readings.select(STATION, KEY, "local_time", "temperature", "received_at")
     is_early = F.col("received_at") < wall_clock(datetime.fromisoformat(cutoff))
     load, changes = (
-        first_per_group(readings.where(part), STATION, [desc("received_at"), desc(KEY)], 1) for part in (is_early, ~is_early)
+        first_per_group(readings.where(part), STATION, [desc("received_at"), desc(KEY)], 1)
+        for part in (is_early, ~is_early)
     )
     table.upsert(0, load.withColumn("change_kind", F.lit("kept")))
     known = table.read().select(STATION, F.lit("updated").alias("change_kind"))

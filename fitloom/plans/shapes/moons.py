@@ -32,7 +32,9 @@ from fitloom.sources.synthetic import feature_grid
 @job
 def moons_perceptron(spark: SparkSession, data_dir: str, passes: int = 20) -> DataFrame:
     """Train a perceptron in batch form and record its weights and mistakes after each pass."""
-    history = linear_descent(read_moons(spark, data_dir), "features", "label", 2, "perceptron", Optimizer(rate=1.0), passes)
+    history = linear_descent(
+        read_moons(spark, data_dir), "features", "label", 2, "perceptron", Optimizer(rate=1.0), passes
+    )
     rows = [(no, *fit.weights, fit.intercept, int(mistakes)) for no, (fit, mistakes) in enumerate(history, start=1)]
     return local_table(spark, rows, "pass_no int, w1 double, w2 double, bias double, n_mistakes bigint")
 
@@ -54,7 +56,9 @@ def moons_linear_svm(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 @job
-def moons_logistic_resume(spark: SparkSession, data_dir: str, output_dir: str | None = None, epochs: int = 20) -> DataFrame:
+def moons_logistic_resume(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, epochs: int = 20
+) -> DataFrame:
     """Train logistic regression on powers of the coordinates with mini-batches, a loss log and checkpoints.
 
     Run again with the same ``output_dir`` after a stop, it carries on and gives the same result as an unbroken run.
@@ -87,7 +91,9 @@ def moons_kernel_svm_surface(spark: SparkSession, data_dir: str, nodes: int = 10
     points = read_moons(spark, data_dir)
     scaling = Pipeline(stages=[StandardScaler(columns=PLANE), Assembler(columns=PLANE)]).fit(points)
     learners = [
-        SupportVectorClassifier(kernel="poly", degree=3, offset=1.0, cost=5.0, n_landmarks=32, key=KEY, decision="poly"),
+        SupportVectorClassifier(
+            kernel="poly", degree=3, offset=1.0, cost=5.0, n_landmarks=32, key=KEY, decision="poly"
+        ),
         SupportVectorClassifier(kernel="rbf", gamma=5.0, cost=1000.0, key=KEY, decision="rbf"),
     ]
     models = concurrently(spark, lambda learner: learner.fit(scaling.transform(points)), learners)
@@ -115,7 +121,9 @@ def moons_decision_tree(spark: SparkSession, data_dir: str, depth: int = 5, min_
 
 
 @job
-def moons_bagging_oob(spark: SparkSession, data_dir: str, output_dir: str | None = None, n_trees: int = 500) -> DataFrame:
+def moons_bagging_oob(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, n_trees: int = 500
+) -> DataFrame:
     """Bag many trees and score each point only with the trees whose bootstrap sample lacks it."""
     bagging = ForestClassifier(n_trees=n_trees, depth=6, max_features=None, classes=[0, 1], key=KEY)
     model = bagging.fit(read_moons(spark, data_dir))
@@ -137,7 +145,9 @@ def moons_voting(spark: SparkSession, data_dir: str, output_dir: str | None = No
         SupportVectorClassifier(kernel="rbf", n_landmarks=48, key=KEY, probability="p_svm"),
     ]
     models = concurrently(spark, lambda learner: learner.fit(points.where("NOT is_test")), learners)
-    chances = {"p_logistic": probability_of(models[0], 1), "p_forest": probability_of(models[1], 1), "p_svm": F.col("p_svm")}
+    chances = {
+        "p_logistic": probability_of(models[0], 1), "p_forest": probability_of(models[1], 1), "p_svm": F.col("p_svm")
+    }
     said = {name.removeprefix("p_"): (F.col(name) > 0.5).cast("int") for name in chances}
     votes = {"hard_vote": hard_vote(*said.values()), "soft_vote": (sum(map(F.col, chances)) / 3 > 0.5).cast("int")}
     scored = PipelineModel(models).transform(points).withColumns(chances)
@@ -151,7 +161,9 @@ def moons_voting(spark: SparkSession, data_dir: str, output_dir: str | None = No
 
 
 @job
-def moons_adaboost(spark: SparkSession, data_dir: str, output_dir: str | None = None, stages=200, rate=0.5) -> DataFrame:
+def moons_adaboost(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, stages=200, rate=0.5
+) -> DataFrame:
     """Boost one-split trees, each focused on the points that those before it got wrong."""
     points = sampling.split_by_id(read_moons(spark, data_dir), KEY)
     model = AdaBoostClassifier(n_stages=stages, rate=rate, key=KEY, decision="score").fit(points.where("NOT is_test"))

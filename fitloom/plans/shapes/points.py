@@ -50,7 +50,7 @@ def point_perturbations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def moons_feature_maps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the moons features that let simple models follow curves: powers, similarities, a rotation and a rescaling."""
+    """Build features that let simple models follow the moons: powers, similarities, a rotation and a rescaling."""
     points, half = read_moons(spark, data_dir, labelled=False), math.sqrt(0.5)
     stages = [
         PolynomialFeatures(columns=PLANE, degree=3),
@@ -59,4 +59,6 @@ def moons_feature_maps(spark: SparkSession, data_dir: str) -> DataFrame:
         Assembler(columns=PLANE, output="scaled"),
     ]
     rotated = affine("features", [[half, half], [-half, half]]).alias("rotated")
-    return Pipeline(stages=stages).fit(points).transform(points).select(KEY, "scaled", "polynomial", "similarities", rotated)
+    return Pipeline(stages=stages).fit(points).transform(points).select(
+        KEY, "scaled", "polynomial", "similarities", rotated
+    )

@@ -24,7 +24,9 @@ def _lines(spark: SparkSession, data_dir: str, from_files: bool) -> DataFrame:
 
 
 @job
-def stream_record_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None, from_files=False) -> DataFrame:
+def stream_record_ingest(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, from_files=False
+) -> DataFrame:
     """Ingest arriving lines of training records exactly once, filling empty fields and setting invalid lines aside.
 
     With ``from_files``, ``data_dir`` holds the CSV files themselves in place of the table of their lines.
@@ -35,7 +37,13 @@ def stream_record_ingest(spark: SparkSession, data_dir: str, output_dir: str | N
 
 @job
 def stream_record_minibatches(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, size=2, is_last=True, from_files=False, seed=DEFAULT_SEED
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    size=2,
+    is_last=True,
+    from_files=False,
+    seed=DEFAULT_SEED,
 ) -> DataFrame:
     """Shuffle arriving training records and hand them out in small batches, each record exactly once.
 
@@ -51,14 +59,20 @@ def stream_record_minibatches(
 @job
 def stream_reading_resample(spark: SparkSession, data_dir: str, output_dir: str | None = None, hours=2) -> DataFrame:
     """Keep each station's temperature bins up to date while readings arrive late, out of order and twice."""
-    readings, folder = series.usable(stream_table(spark, data_dir, "readings")), Outputs(spark, output_dir, "reading_bins").folder
+    readings = series.usable(stream_table(spark, data_dir, "readings"))
+    folder = Outputs(spark, output_dir, "reading_bins").folder
     width = timedelta(hours=hours)
     return maintain_bins(readings, series.KEY, "local_time", width, series.bin_aggregates(), series.STATION, folder)
 
 
 @job
 def stream_replay_buffer(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, capacity=500_000, batch_size=50, seed=DEFAULT_SEED
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    capacity=500_000,
+    batch_size=50,
+    seed=DEFAULT_SEED,
 ) -> DataFrame:
     """Keep the newest moves of an arriving experience log, and mark a random training batch among them."""
     buffer = ReplayBuffer(spark, Outputs(spark, output_dir, "replay_buffer").folder, ["logged_at", *MOVE_KEY], capacity)
@@ -69,9 +83,13 @@ def stream_replay_buffer(
 
 
 @job
-def stream_frame_stack(spark: SparkSession, data_dir: str, output_dir: str | None = None, n=3, as_channels=False) -> DataFrame:
+def stream_frame_stack(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, n=3, as_channels=False
+) -> DataFrame:
     """Combine each game's most recent screens as they arrive, fading them or ``as_channels``, so that motion shows."""
     frames = reduced_frames(stream_table(spark, data_dir, "game_frames"), COURT)
-    latest = latest_per_key(frames, "game_id", "frame_no", "reduced", n, Outputs(spark, output_dir, "frame_stacks").folder)
+    latest = latest_per_key(
+        frames, "game_id", "frame_no", "reduced", n, Outputs(spark, output_dir, "frame_stacks").folder
+    )
     image = COURT.as_channels("payloads").alias("channels") if as_channels else COURT.fade("payloads").alias("faded")
     return latest.select("game_id", F.col("numbers").alias("frame_nos"), image)

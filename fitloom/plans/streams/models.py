@@ -22,7 +22,9 @@ def follow_house_values(districts: DataFrame, output_dir: str | None = None) ->
     """The least-squares terms of house value for a stream of districts; none if the fit is not unique."""
     spark, rows = districts.sparkSession, []
     folder = Outputs(spark, output_dir, "house_value_fit").folder
-    moments = accumulate_moments(complete(districts), F.array(*MEASURES), folder, lambda total: vars(least_squares(total)))
+    moments = accumulate_moments(
+        complete(districts), F.array(*MEASURES), folder, lambda total: vars(least_squares(total))
+    )
     if moments and (fit := least_squares(moments)).is_unique:
         rows = [(*term, moments.count, fit.mse(moments) ** 0.5) for term in zip(TERMS, [fit.intercept, *fit.weights])]
     return local_table(spark, rows, "term string, coefficient double, n_rows bigint, rmse double")
@@ -34,7 +36,9 @@ def follow_components(images: DataFrame, output_dir: str | None = None, componen
     outputs = Outputs(spark, output_dir, "digit_components")
     moments = accumulate_moments(images.where(IS_TRAIN), "pixels", outputs.folder)
     if moments is None:
-        return local_table(spark, [], "component int, n_images bigint, variance double, variance_share double, cumulative_share double")
+        return local_table(
+            spark, [], "component int, n_images bigint, variance double, variance_share double, cumulative_share double"
+        )
     model, name = PrincipalComponents(features="pixels", keep=components).solve(moments), f"model-{moments.count}"
     if not exists(spark, outputs.path(name)):
         outputs.write(**{name: model})

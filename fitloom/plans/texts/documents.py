@@ -32,7 +32,9 @@ def _token_vocabulary(documents: DataFrame, size: int) -> corpus.Vocabulary:
 @job
 def page_plain_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reduce each web page to plain text, marking links with the word HYPERLINK."""
-    return read_table(spark, data_dir, "pages", spread=True).select("page_id", text.html_to_text("html").alias("plain_text"))
+    return read_table(spark, data_dir, "pages", spread=True).select(
+        "page_id", text.html_to_text("html").alias("plain_text")
+    )
 
 
 @job
@@ -97,7 +99,12 @@ def token_embedding_lookup(spark: SparkSession, data_dir: str, sequences: bool =
 
 @job
 def word_vectors(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, size=KNOWN_TOKENS, n_frequent=100, seed=DEFAULT_SEED
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    size=KNOWN_TOKENS,
+    n_frequent=100,
+    seed=DEFAULT_SEED,
 ) -> DataFrame:
     """Learn skip-gram vectors for the corpus's vocabulary, and list the eight nearest words of the most frequent."""
     documents, outputs = _documents(spark, data_dir), Outputs(spark, output_dir, "word_vectors")

@@ -1,5 +1,6 @@
 """NumPy work inside Spark tasks: Arrow batches in, Arrow batches or mergeable summaries out."""
 
+import gc
 import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -8,7 +9,7 @@ from functools import cache, reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import TaskContext
+from pyspark import TaskContext, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
@@ -62,6 +63,12 @@ def _parsed(kind: str | DataType) -> DataType:
     return _from_ddl(kind) if isinstance(kind, str) else kind
 
 
+@cache
+def _settle_worker() -> None:
+    """A worker collects garbage after every task. Exempting its imported modules makes short tasks far cheaper."""
+    gc.freeze()
+
+
 def apply_arrow(work: Callable, return_type: str | DataType, *inputs: ColumnOrName) -> Column:
     """A column computed batch by batch by ``work``, which takes one Arrow array per input."""
     ship_package(SparkSession.active())
@@ -69,6 +76,7 @@ def apply_arrow(work: Callable, return_type: str | DataType, *inputs: ColumnOrNa
     kind = to_arrow_type(return_type)
 
     def vectorised(*arrays):
+        _settle_worker()
         return to_arrow(work(*arrays), kind)
 
     return F.arrow_udf(vectorised, return_type)(*map(column, inputs))
@@ -98,6 +106,7 @@ def map_partitions(df: DataFrame, work: Callable[[Iterator], Iterable[dict]], sc
     layout = to_arrow_schema(schema)
 
     def vectorised(batches):
+        _settle_worker()
         for columns in work(batch for batch in batches if batch.num_rows):
             yield to_batch(columns, layout)
 
@@ -198,13 +207,18 @@ def reduce_partitions(df: DataFrame, summarise: Callable, merge: Callable = add,
 
         return map_partitions(source, one_row, PICKLED)
 
-    level = summaries(df, summarise)
+    # The function carries the current model, which reaches the executors much faster as a broadcast variable.
+    shared = df.sparkSession.sparkContext.broadcast(cloudpickle.dumps(summarise))
+    level = summaries(df, lambda batches: pickle.loads(shared.value)(batches))
     width = partitions or MERGE_FAN_IN * max(MERGE_FAN_IN, parallelism(df.sparkSession))
     while width > MERGE_FAN_IN:
         width = math.ceil(width / MERGE_FAN_IN)
         gathered = level.repartition(F.col("part") % width).sortWithinPartitions("part")
         level = summaries(gathered, lambda batches: fold(unpickled(batches), merge))
-    return fold((pickle.loads(row.payload) for row in level.collect()), merge)
+    try:
+        return fold(unpickled([level.toArrow()]), merge)
+    finally:
+        shared.destroy()
 
 
 def reduce_batches(df: DataFrame, summarise: Callable[[pa.RecordBatch], object], merge: Callable = add):

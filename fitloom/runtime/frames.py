@@ -57,7 +57,10 @@ def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | Str
 
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``df`` on the executors for the duration of a ``with`` block."""
+    """Keep ``df`` on the executors for the duration of a ``with`` block, or longer if it already is."""
+    if df.storageLevel.useMemory or df.storageLevel.useDisk:
+        yield df
+        return
     df.persist()
     try:
         yield df

@@ -1,11 +1,13 @@
 """Creating a Spark session and making this package importable on its executors."""
 
 import io
+import math
 import threading
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar
 from pathlib import Path
 
 from pyspark import inheritable_thread_target
@@ -28,6 +30,7 @@ CONCURRENT_JOBS = 6
 _PACKAGE_FOLDER = Path(__file__).resolve().parents[1]
 _shipping = threading.Lock()
 _shipped_to: set[int] = set()
+_side_by_side = ContextVar("side_by_side", default=1)
 
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
@@ -41,6 +44,11 @@ def parallelism(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
+def fair_share(spark: SparkSession) -> int:
+    """The tasks that the caller can expect to run at once, given what ``concurrently`` runs beside it."""
+    return max(2, math.ceil(parallelism(spark) / _side_by_side.get()))
+
+
 @contextmanager
 def temporary_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """Change some of the session's SQL settings for the duration of a ``with`` block."""
@@ -75,8 +83,15 @@ def ship_package(spark: SparkSession) -> None:
 
 def concurrently(spark: SparkSession, work: Callable, items: Iterable) -> list:
     """Call ``work`` on every item from a few threads, so that their Spark jobs share the cluster."""
+    items = list(items)
+    side_by_side = _side_by_side.get() * min(len(items), CONCURRENT_JOBS)
+
+    def run(item):
+        _side_by_side.set(side_by_side)
+        return work(item)
+
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+        futures = [pool.submit(inheritable_thread_target(spark)(run), item) for item in items]
         return [future.result() for future in futures]
 
 

@@ -1,6 +1,7 @@
 """Training rows packed into NumPy blocks and cached on the executors, for fits that make many passes."""
 
 import math
+import uuid
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -12,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from fitloom.runtime import batches
 from fitloom.runtime.frames import cached
-from fitloom.runtime.session import parallelism
+from fitloom.runtime.session import fair_share
 
 VALUES_PER_SHARD = 16_000_000
 MIN_ROWS_PER_SHARD = 2048
@@ -44,7 +45,7 @@ class Shards:
 
 def shard_count(df: DataFrame, rows: int, width: int, min_rows: int = MIN_ROWS_PER_SHARD) -> int:
     """Enough shards to keep each small and the cores evenly busy, but none that is nearly empty."""
-    cores = parallelism(df.sparkSession)
+    cores = fair_share(df.sparkSession)
     needed = math.ceil(rows * width / VALUES_PER_SHARD)
     if needed > cores:
         return cores * math.ceil(needed / cores)
@@ -67,5 +68,7 @@ def cached_shards(df: DataFrame, count: int, prepare: Callable[[Block], Block] |
         block = {name: batches.to_numpy(batch[name]) for name in batch.schema.names}
         yield batches.pickled(prepare(block) if prepare else block)
 
+    # Spark shares one cache between equal plans, and another fit on the same rows must not release this one's.
+    pack.cache_id = uuid.uuid4()
     with cached(batches.map_batches(spread.sortWithinPartitions("key"), pack, batches.PICKLED)) as packed:
         yield Shards(packed, count)

@@ -90,7 +90,9 @@ def read_written_csv(spark: SparkSession, path: str, schema: str | StructType) -
     """Read what ``write_csv`` wrote, without loss."""
     # Spark treats a quoted empty field as null too, unless the null marker is some text that never occurs.
     never = uuid.uuid4().hex
-    return spark.read.csv(path, schema, multiLine=True, nullValue=never, enforceSchema=False, mode="FAILFAST", **_EXACT_CSV)
+    return spark.read.csv(
+        path, schema, multiLine=True, nullValue=never, enforceSchema=False, mode="FAILFAST", **_EXACT_CSV
+    )
 
 
 def write_json(df: DataFrame, path: str, key: str | Sequence[str] = ()) -> None:

@@ -40,7 +40,9 @@ def create_file(path: str) -> Iterator[pa.NativeFile]:
     files.move(draft, location)
 
 
-def write_bundles(df: DataFrame, folder: str, key: str, row_bytes: Column, write: Callable[[pa.Table, str], None]) -> int:
+def write_bundles(
+    df: DataFrame, folder: str, key: str, row_bytes: Column, write: Callable[[pa.Table, str], None]
+) -> int:
     """Deal the rows out by key into bundles of bounded size and call ``write(rows, path_stem)`` on each.
 
     ``folder`` must be new. A retried task writes the same rows to the same names. Returns the number of rows.

@@ -27,7 +27,9 @@ def encode_png(pixels: np.ndarray) -> bytes:
     height, width, channels = pixels.shape
     header = struct.pack(">IIBBBBB", width, height, 8, _PNG_COLOUR_TYPES[channels], 0, 0, 0)
     unfiltered_lines = np.pad(pixels.reshape(height, -1), ((0, 0), (1, 0))).tobytes()
-    return _PNG_SIGNATURE + chunk(b"IHDR", header) + chunk(b"IDAT", zlib.compress(unfiltered_lines)) + chunk(b"IEND", b"")
+    return _PNG_SIGNATURE + chunk(b"IHDR", header) + chunk(
+        b"IDAT", zlib.compress(unfiltered_lines)
+    ) + chunk(b"IEND", b"")
 
 
 def write_png_files(images: DataFrame, folder: str, shape: tuple[int, int, int]) -> int:
@@ -51,7 +53,7 @@ def _grids(data: pa.Array, heights: pa.Array, widths: pa.Array) -> Iterator[np.n
 
 
 def read_images(spark: SparkSession, path: str) -> DataFrame:
-    """Decode image files to ``file_name``, ``height``, ``width``, ``channels`` and ``rgb``; other files fail the read."""
+    """Decode image files to ``file_name``, ``height``, ``width``, ``channels`` and ``rgb``; other files are errors."""
 
     def blue_last(data, heights, widths, origins):
         for height, origin in zip(heights.to_pylist(), origins.to_pylist()):
@@ -71,7 +73,9 @@ def read_images(spark: SparkSession, path: str) -> DataFrame:
 
 def scaled_pixels() -> Column:
     """For a row of ``read_images``, all its values as a flat array scaled to 0..1."""
-    return apply_arrow(lambda *image: [grid.ravel() / 255 for grid in _grids(*image)], "array<double>", "rgb", "height", "width")
+    return apply_arrow(
+        lambda *image: [grid.ravel() / 255 for grid in _grids(*image)], "array<double>", "rgb", "height", "width"
+    )
 
 
 def mean_levels() -> Column:

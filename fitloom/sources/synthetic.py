@@ -39,7 +39,9 @@ def feature_grid(spark: SparkSession, ranges: dict[str, tuple[float, float]], no
     return cells.select(*indices, *(place.alias(name) for name, place in zip(ranges, places)))
 
 
-def dataset_columns(kind: str, key: draws.Key, noise: float | None = None, seed=draws.DEFAULT_SEED) -> dict[str, Column]:
+def dataset_columns(
+    kind: str, key: draws.Key, noise: float | None = None, seed=draws.DEFAULT_SEED
+) -> dict[str, Column]:
     """The inputs ``x`` and target ``y`` of one of ``DATASET_KINDS``, decided by the seed and the row's key."""
 
     def uniform(name: str, low: float, high: float) -> Column:

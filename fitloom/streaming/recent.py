@@ -23,7 +23,9 @@ def latest_per_key(stream: DataFrame, key: str, number: str, payload: str, n: in
 
     The state holds at most ``n`` payloads per key. A late row takes its proper place and a repeated one counts once.
     """
-    rows = stream.select(column(key).alias("key"), column(number).cast("long").alias("number"), column(payload).alias("payload"))
+    rows = stream.select(
+        column(key).alias("key"), column(number).cast("long").alias("number"), column(payload).alias("payload")
+    )
 
     def thin_out(batch: pa.RecordBatch):
         entries = batch.select(["key", "number"]).to_pandas().drop_duplicates().sort_values("number")
@@ -57,7 +59,9 @@ class ReplayBuffer:
         """Take in a stream and return the buffer, in which the newest row has ``age_rank`` 0."""
         drain_batches(stream, self._folder, self._admit)
         stored = self._versions.latest()
-        return local_table(self._spark, [], stream.withColumn("age_rank", F.lit(0)).schema) if stored is None else stored
+        return local_table(
+            self._spark, [], stream.withColumn("age_rank", F.lit(0)).schema
+        ) if stored is None else stored
 
     def _admit(self, arrived: DataFrame, batch_id: int) -> None:
         if (stored := self._versions.latest()) is not None:

@@ -45,7 +45,9 @@ class MinibatchQueue:
 
     def feed(self, lines: DataFrame) -> None:
         """Batch the valid records of a stream of lines."""
-        records = parse_records(_once(lines), self._n_features).where("is_valid").select(*LINE_KEY, "features", "target")
+        records = parse_records(_once(lines), self._n_features).where("is_valid").select(
+            *LINE_KEY, "features", "target"
+        )
         drain_batches(records, self._folder, self._hand_out)
 
     def _hand_out(self, records: DataFrame, batch_id: int) -> None:
@@ -74,4 +76,6 @@ class MinibatchQueue:
     def batches(self) -> DataFrame:
         """All records handed out so far, with their ``batch_no`` and ``slot``."""
         stored = self._versions.read()
-        return local_table(self._spark, [], self._SCHEMA) if stored is None else stored.where("NOT is_waiting").drop("is_waiting")
+        return local_table(self._spark, [], self._SCHEMA) if stored is None else stored.where("NOT is_waiting").drop(
+            "is_waiting"
+        )

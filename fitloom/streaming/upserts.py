@@ -49,5 +49,7 @@ def maintain_bins(
         stream = stream.withColumn("_clock", F.timestamp_seconds(seconds))
         stream = stream.withWatermark("_clock", f"{int(lateness.total_seconds())} seconds")
         identity, groups = [*identity, "_clock"], [*groups, "_clock"]
-    bins = occupied_bins(stream.where(column(time).isNotNull()).dropDuplicates(identity), time, width, aggregates, groups)
+    bins = occupied_bins(
+        stream.where(column(time).isNotNull()).dropDuplicates(identity), time, width, aggregates, groups
+    )
     return maintain_table(bins.drop("_clock"), [*names(by), "bin_start"], folder)

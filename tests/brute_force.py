@@ -7,7 +7,9 @@ import numpy as np
 
 
 def is_test_id(identifiers) -> np.ndarray:
-    return np.array([hashlib.md5(int(value).to_bytes(8, "little", signed=True)).digest()[-1] < 52 for value in identifiers])
+    return np.array(
+        [hashlib.md5(int(value).to_bytes(8, "little", signed=True)).digest()[-1] < 52 for value in identifiers]
+    )
 
 
 def consecutive_folds(n_rows: int, folds: int) -> np.ndarray:

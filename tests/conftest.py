@@ -14,7 +14,10 @@ def pytest_addoption(parser):
 def spark():
     # The session's zone has daylight saving, so that any dependence on it shows.
     settings = {"spark.sql.shuffle.partitions": "8", "spark.sql.session.timeZone": "America/New_York"}
-    quick_start = {"spark.driver.memory": "4g", "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m -XX:+UseParallelGC"}
+    quick_start = {
+        "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m -XX:+UseParallelGC",
+    }
     session = build_session("local[*]", settings | quick_start)
     session.sparkContext.setLogLevel("OFF")
     yield session

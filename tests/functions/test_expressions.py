@@ -23,21 +23,27 @@ def evaluate(frame):
 def test_division_and_signs_follow_python(frame):
     pairs = list(product([-7.5, 0.0, 7.0, 1e300], [-2.0, 4.0]))
     functions = (numeric.floor_divide, numeric.remainder, numeric.maximum, numeric.copysign)
-    results = frame(pairs, "a double, b double").select(*(f("a", "b") for f in functions), numeric.fraction("a"), numeric.whole_part("a"))
+    results = frame(pairs, "a double, b double").select(
+        *(f("a", "b") for f in functions), numeric.fraction("a"), numeric.whole_part("a")
+    )
     assert results.collect() == [(a // b, a % b, max(a, b), math.copysign(a, b), *math.modf(a)) for a, b in pairs]
 
 
 def test_undefined_results_are_null(evaluate):
     undefined = [numeric.ratio(1, 0), numeric.root(-1), numeric.maximum(1, None), numeric.truncate_to_long(2.0**63)]
     assert evaluate(*undefined, numeric.finite(F.lit(math.nan))) == [None] * 5
-    assert evaluate(numeric.is_close(1.0, 1 + 1e-6), numeric.row_any(None, False), numeric.row_all(True, True)) == [True, False, True]
+    assert evaluate(
+        numeric.is_close(1.0, 1 + 1e-6), numeric.row_any(None, False), numeric.row_all(True, True)
+    ) == [True, False, True]
 
 
 @pytest.mark.parametrize("selection", [-2, slice(3, 20, 4), slice(None, None, -1), [5, 0, 5], TENSOR % 5 == 0])
 def test_indexing_follows_numpy(evaluate, selection):
     changed = TENSOR.copy()
     changed[selection] = -1
-    assert evaluate(arrays.take("x", selection, 24), arrays.put("x", selection, 24, -1)) == [TENSOR[selection].tolist(), changed.tolist()]
+    assert evaluate(arrays.take("x", selection, 24), arrays.put("x", selection, 24, -1)) == [
+        TENSOR[selection].tolist(), changed.tolist()
+    ]
 
 
 def test_layouts_and_reductions_follow_numpy(evaluate):
@@ -65,14 +71,20 @@ def test_mismatched_shapes_are_errors(evaluate):
 
 def test_geometry_and_losses(evaluate):
     point = arrays.constant([3, 4])
-    turned, unit, zero = evaluate(vectors.affine(point, [[0, -1], [1, 0]], [10, 0]), *map(vectors.normalise, (point, arrays.constant([0]))))
+    turned, unit, zero = evaluate(
+        vectors.affine(point, [[0, -1], [1, 0]], [10, 0]), *map(vectors.normalise, (point, arrays.constant([0])))
+    )
     assert turned == [6, 3] and unit == pytest.approx([0.6, 0.8]) and zero is None
-    assert_close(evaluate(losses.binary_log_loss(0, 0.25), losses.binary_log_loss(1, 0.0)), -np.log([0.75 + 1e-7, 1e-7]))
+    assert_close(
+        evaluate(losses.binary_log_loss(0, 0.25), losses.binary_log_loss(1, 0.0)), -np.log([0.75 + 1e-7, 1e-7])
+    )
 
 
 def test_known_id_buckets(frame):
     ids = frame(zip([0, 1, 2, 3, 4, 5, 255, 256, -122192, None]), "id bigint")
-    assert [row[0] for row in ids.select(draws.id_bucket("id")).collect()] == [116, 203, 100, 244, 18, 16, 213, 118, 229, None]
+    assert [row[0] for row in ids.select(draws.id_bucket("id")).collect()] == [
+        116, 203, 100, 244, 18, 16, 213, 118, 229, None
+    ]
 
 
 def test_business_days_follow_pandas(spark):
@@ -83,7 +95,9 @@ def test_business_days_follow_pandas(spark):
 
 def test_periods(spark):
     quarters = time_range(spark, datetime(2016, 11, 20), 2, "quarter")
-    ends = calendar.convert_period("time", "quarter", "week"), calendar.convert_period("time", "year", "day", at_end=False)
+    ends = calendar.convert_period("time", "quarter", "week"), calendar.convert_period(
+        "time", "year", "day", at_end=False
+    )
     assert rows(quarters.select("time", *ends)) == [
         (datetime(2016, 10, 1), datetime(2016, 12, 26), datetime(2016, 1, 1)),
         (datetime(2017, 1, 1), datetime(2017, 3, 27), datetime(2017, 1, 1)),

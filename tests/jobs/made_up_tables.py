@@ -63,7 +63,9 @@ def wellbeing(random) -> pa.Table:
         if random.random() < 0.9 and (code, group) != ("green", "LW")
     ]
     cells += cells[::23]
-    rows = [(*cell, value) for cell, value in zip(cells, spoiled(random, random.uniform(3, 8, len(cells)).round(1), each=9))]
+    rows = [
+        (*cell, value) for cell, value in zip(cells, spoiled(random, random.uniform(3, 8, len(cells)).round(1), each=9))
+    ]
     labels = dict.fromkeys(["country", "indicator_code", "indicator_name", "inequality_code"], pa.string())
     return table_of(with_repeats(random, rows), **labels, obs_value=pa.float64())
 
@@ -83,7 +85,9 @@ def gdp_lines(random) -> pa.Table:
     return table_of(rows, file_name=pa.string(), line_no=pa.int64(), raw_line=pa.binary())
 
 
-AWKWARD_TEXTS = [None, "", " ", "NA", "null", ' a, "b" ', "back\\slash\\", '\\"', "two\nlines", "cr\r\nlf\r", "007", "#é😀\t", '""']
+AWKWARD_TEXTS = [
+    None, "", " ", "NA", "null", ' a, "b" ', "back\\slash\\", '\\"', "two\nlines", "cr\r\nlf\r", "007", "#é😀\t", '""'
+]
 
 
 def passengers(random, n: int = 900) -> pa.Table:
@@ -112,9 +116,13 @@ def passengers(random, n: int = 900) -> pa.Table:
 
 
 def digit_images(random, n: int = 700) -> pa.Table:
-    templates = np.pad(np.kron(random.random((10, 6, 6)) < 0.3, np.ones((4, 4))), ((0, 0), (2, 2), (2, 2))).reshape(10, -1)
+    templates = np.pad(
+        np.kron(random.random((10, 6, 6)) < 0.3, np.ones((4, 4))), ((0, 0), (2, 2), (2, 2))
+    ).reshape(10, -1)
     labels = random.integers(0, 10, n)
-    pixels = (templates[labels] * random.integers(150, 256, (n, 784)) * (random.random((n, 784)) < 0.97)).astype(np.int16)
+    pixels = (
+        templates[labels] * random.integers(150, 256, (n, 784)) * (random.random((n, 784)) < 0.97)
+    ).astype(np.int16)
     pixels[:3], pixels[3:40], labels[3:40] = 0, pixels[40], labels[40]
     return pa.table(
         {
@@ -142,11 +150,11 @@ def net_weights(random) -> pa.Table:
 
 
 def mail_files(random, n: int = 240) -> pa.Table:
+    words = {"spam": "winning prizes free http://offer.example/x 100", "ham": "meeting notes attached café agenda"}
     rows = []
     for number, mail_id in enumerate(ids(random, n)):
         folder = "spam" if number % 3 == 0 else "ham"
-        own = "winning prizes free http://offer.example/x 100" if folder == "spam" else "meeting notes attached café agenda"
-        body, message = " ".join(random.choice(f"{own} the and of you".split(), 25)), EmailMessage()
+        body, message = " ".join(random.choice(f"{words[folder]} the and of you".split(), 25)), EmailMessage()
         message["Subject"] = f"Número {number}"
         message.set_content(*((f"<p>{body}</p>", "html") if number % 4 == 0 else (body,)))
         if number % 5 == 0:
@@ -173,7 +181,9 @@ def readings(random) -> pa.Table:
             rows.append([station, zone, local, round(6 + 9 * np.sin(minute / 229) + random.normal(), 1), instant])
     for value, place in zip(ODD_NUMBERS, (3, 9, 200, 1540)):
         rows[place][3] = value
-    for zone, local in (("Australia/Sydney", datetime(2024, 10, 6, 2, 30)), (None, START), ("+02:00", START), ("UTC", None)):
+    for zone, local in (
+        ("Australia/Sydney", datetime(2024, 10, 6, 2, 30)), (None, START), ("+02:00", START), ("UTC", None)
+    ):
         rows.append([77, zone, local, 0.0, START])
     types = {"station_id": pa.int64(), "time_zone": pa.string(), "local_time": pa.timestamp("us")}
     rows = with_repeats(random, [(2**40 + 3 * number, *row) for number, row in enumerate(rows)])
@@ -187,9 +197,13 @@ def agent_moves(random) -> pa.Table:
         for step in np.sort(random.choice(length + 5, length, replace=False)).tolist():
             following = states[0] if random.random() < 0.35 else random.choice(states)
             reward = random.choice([0.0, 1.0, -2.5, 10.0, *ODD_NUMBERS], p=[0.24] * 4 + [0.01] * 4)
-            gradient = {3: None, 4: [1.0], 7: [1.0, None, 0.0, 0.0], 8: [np.nan] * 4}.get(step, random.normal(size=4).tolist())
+            gradient = {3: None, 4: [1.0], 7: [1.0, None, 0.0, 0.0], 8: [np.nan] * 4}.get(
+                step, random.normal(size=4).tolist()
+            )
             moment, continues = START + timedelta(seconds=int(random.integers(900))), float(random.random() < 0.95)
-            rows.append((episode, step, policy, state, random.integers(3), reward, following, continues, gradient, moment))
+            rows.append(
+                (episode, step, policy, state, random.integers(3), reward, following, continues, gradient, moment)
+            )
             state = following if following in states[:12] else states[1]
     return table_of(
         with_repeats(random, rows),
@@ -207,7 +221,15 @@ def agent_moves(random) -> pa.Table:
 
 
 def game_frames(random) -> pa.Table:
-    sizes = {(-1, 0): 100_800, (-1, 1): 100_800, (-1, 4): 100_800, (-1, 9): 100_800, (-1, 12): 500, (2**62, 3): 100_800, (5, 0): 0}
+    sizes = {
+        (-1, 0): 100_800,
+        (-1, 1): 100_800,
+        (-1, 4): 100_800,
+        (-1, 9): 100_800,
+        (-1, 12): 500,
+        (2**62, 3): 100_800,
+        (5, 0): 0,
+    }
     rows = [(*key, random.bytes(size)) for key, size in sizes.items()]
     return table_of(rows + rows[1:3], game_id=pa.int64(), frame_no=pa.int64(), rgb=pa.binary())
 
@@ -232,7 +254,9 @@ def shape_points(random, n_moons: int = 2100, n_roll: int = 1000) -> pa.Table:
 
 
 def record_lines(random) -> pa.Table:
-    odd = ["", ",,", " 1. , .5 ,+3", "2.50e-01,,", "1,2", "1,2,3,4", "NaN,1,0", "1e999,1,0", "1,2,0.5", "1,2,2147483648"]
+    odd = [
+        "", ",,", " 1. , .5 ,+3", "2.50e-01,,", "1,2", "1,2,3,4", "NaN,1,0", "1e999,1,0", "1,2,0.5", "1,2,2147483648"
+    ]
     odd += ["1,2,-2147483648", '"1",2,0', "x1, x2 , target", "1\t,2,0", "1d,2,0", ".,2,0"]
     files = {f"part{n}.csv": [f"{x:.3f},{n},{int(x > 0)}" for x in random.normal(size=151)] for n in range(3)}
     rows = [
@@ -257,10 +281,21 @@ def embeddings(random, n: int = 300) -> pa.Table:
 
 
 def documents(random, n: int = 200) -> pa.Table:
-    words = {lang: [f"{stem}{lang}{ending}" for stem in "bcdfghjklm" for ending in ("", "ing", "ations")] for lang in ("en", "de")}
+    words = {
+        lang: [f"{stem}{lang}{ending}" for stem in "bcdfghjklm" for ending in ("", "ing", "ations")]
+        for lang in ("en", "de")
+    }
     langs = random.choice(list(words), n)
     texts = [" ".join(random.choice(words[lang], random.integers(200, 400))) for lang in langs]
-    odd = [None, "", " \t\n", "one", "two words", "See HTTPS://x.example/a?b=1\xa0c now: 3.14, a1b 2.5E3 ÉTÉ_x\vUNK!", "the " * 2000]
+    odd = [
+        None,
+        "",
+        " \t\n",
+        "one",
+        "two words",
+        "See HTTPS://x.example/a?b=1\xa0c now: 3.14, a1b 2.5E3 ÉTÉ_x\vUNK!",
+        "the " * 2000,
+    ]
     return pa.table({"doc_id": ids(random, n), "text": odd + texts[len(odd) :], "lang": langs})
 
 
@@ -279,7 +314,9 @@ def events(random, n: int = 1200) -> pa.Table:
     runs = spoiled(random, random.choice([1, 1, 1, 1, 2, 3, 2**60, *range(10, 30)], n), [None])
     times = spoiled(random, [START + timedelta(minutes=int(minute)) for minute in random.integers(0, 400, n)], [None])
     rows = list(zip(random.integers(0, n, n), times, runs, spoiled(random, random.integers(0, 60, n).astype(float))))
-    return table_of(with_repeats(random, rows), event_id=pa.int64(), ts=pa.timestamp("us"), user_id=pa.int64(), value=pa.float64())
+    return table_of(
+        with_repeats(random, rows), event_id=pa.int64(), ts=pa.timestamp("us"), user_id=pa.int64(), value=pa.float64()
+    )
 
 
 def _parties(random, prefix: str, key: str, n: int) -> dict:
@@ -310,13 +347,16 @@ def orders(random, n: int = 300) -> pa.Table:
             "o_orderkey": ids(random, n),
             "o_custkey": spoiled(random, random.choice([3] * 20 + [*range(30, 70)], n), [None]),
             "o_totalprice": spoiled(random, random.uniform(1, 900, n).round(2)),
-            "o_orderdate": spoiled(random, [datetime(1969, 3, 31, 23, 30) + timedelta(days=day) for day in days], [None]),
+            "o_orderdate": spoiled(
+                random, [datetime(1969, 3, 31, 23, 30) + timedelta(days=day) for day in days], [None]
+            ),
         }
     )
 
 
 def lineitem(random, n: int = 900) -> pa.Table:
-    order_keys, parts = random.choice([7] * 100 + [*range(200)], n), spoiled(random, random.choice(ids(random, 50), n), [None])
+    order_keys = random.choice([7] * 100 + [*range(200)], n)
+    parts = spoiled(random, random.choice(ids(random, 50), n), [None])
     rows = list(zip(order_keys, parts, spoiled(random, random.integers(-2, 9, n).astype(float))))
     return table_of(with_repeats(random, rows), l_orderkey=pa.int64(), l_partkey=pa.int64(), l_quantity=pa.float64())
 

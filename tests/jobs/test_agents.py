@@ -15,24 +15,32 @@ def moves(table):
 def screens(table):
     frames = table("game_frames").sort_values(["game_id", "frame_no"])
     whole = frames[frames.rgb.map(len) == 100_800].itertuples()
-    return {(row.game_id, row.frame_no): np.frombuffer(row.rgb, np.uint8).reshape(210, 160, 3).astype(int) for row in whole}
+    return {
+        (row.game_id, row.frame_no): np.frombuffer(row.rgb, np.uint8).reshape(210, 160, 3).astype(int) for row in whole
+    }
 
 
 def test_exploration_follows_its_schedule(run, moves):
     chosen = run("epsilon_greedy_actions", *MOVE, decay_steps=len(moves) // 2)
     assert (chosen.global_step[moves.sort_values(["logged_at", *MOVE]).index] == np.arange(len(moves))).all()
     assert_close(chosen.epsilon, np.maximum(0.1, 1 - 0.9 * chosen.global_step / (len(moves) // 2)))
-    means = moves.reward.where(np.isfinite(moves.reward), 0).groupby([moves.state_id, moves.action_code]).mean().unstack()
+    means = moves.reward.where(np.isfinite(moves.reward), 0).groupby(
+        [moves.state_id, moves.action_code]
+    ).mean().unstack()
     assert (chosen.greedy_action == moves.state_id.map(means.idxmax(axis=1))).all()
     assert (chosen.chosen_action == chosen.greedy_action)[~chosen.explored].all()
     assert abs((chosen.explored - chosen.epsilon).sum()) < 5 * np.sqrt((chosen.epsilon * (1 - chosen.epsilon)).sum())
     open_actions = means.notna().loc[moves.state_id[chosen.explored]]
     expected = open_actions.div(open_actions.sum(axis=1), axis=0).sum()
-    assert (abs(chosen.chosen_action[chosen.explored].value_counts().sort_index() - expected) < 5 * np.sqrt(expected)).all()
+    assert (
+        abs(chosen.chosen_action[chosen.explored].value_counts().sort_index() - expected) < 5 * np.sqrt(expected)
+    ).all()
 
 
 def test_recurrent_cells_equal_step_by_step_runs(run, moves, table):
-    tensors = {row.tensor_name: row.weights.astype(float).reshape(row.dims) for row in table("net_weights").itertuples()}
+    tensors = {
+        row.tensor_name: row.weights.astype(float).reshape(row.dims) for row in table("net_weights").itertuples()
+    }
 
     def outputs(cell: str, inputs: np.ndarray) -> list[np.ndarray]:
         def gate(name: str, x: np.ndarray, h: np.ndarray) -> np.ndarray:
@@ -52,12 +60,18 @@ def test_recurrent_cells_equal_step_by_step_runs(run, moves, table):
         return seen
 
     usable = moves[[values is not None and len(values) == 4 and np.isfinite(values).all() for values in moves.gradient]]
-    runs = [outputs(cell, matrix(steps)) for _, steps in usable.groupby("episode_id").gradient for cell in ("basic", "gru", "lstm")]
+    runs = [
+        outputs(cell, matrix(steps))
+        for _, steps in usable.groupby("episode_id").gradient
+        for cell in ("basic", "gru", "lstm")
+    ]
     summary = run("recurrent_inference", "episode_id", "cell")
     assert summary.seq_length.tolist() == [len(seen) for seen in runs]
     assert_close(summary.final_state, [seen[-1] for seen in runs])
     assert_close(summary.mean_output, [np.mean(seen, axis=0) for seen in runs])
-    assert_close(run("recurrent_inference", "episode_id", "cell", "position", result="every_step").output, np.vstack(runs))
+    assert_close(
+        run("recurrent_inference", "episode_id", "cell", "position", result="every_step").output, np.vstack(runs)
+    )
 
 
 def test_frames_shrink_to_signed_grey(run, screens):

@@ -34,7 +34,9 @@ def accuracy(rows: pd.DataFrame, name: str = "predicted") -> float:
 def forward(tensors: dict, pixels: pd.Series) -> tuple[np.ndarray, np.ndarray]:
     hidden = matrix(pixels) / 255
     for layer in ("dense1", "dense2"):
-        kernel, bias, mean, variance, gamma, beta = (tensors[f"{layer}/{p}"] for p in "kernel bias mean variance gamma beta".split())
+        kernel, bias, mean, variance, gamma, beta = (
+            tensors[f"{layer}/{p}"] for p in "kernel bias mean variance gamma beta".split()
+        )
         normalised = gamma * (hidden @ kernel + bias - mean) / np.sqrt(variance + 0.001) + beta
         hidden = np.where(normalised > 0, normalised, np.exp(np.minimum(normalised, 0)) - 1)
     return hidden, brute_force.softmax(hidden @ tensors["logits/kernel"] + tensors["logits/bias"])
@@ -55,7 +57,8 @@ def test_noise_has_the_promised_moments(run, images):
 def test_contrastive_pairs_are_balanced_and_spread(run, training):
     pairs, labels = run("digit_contrastive_pairs", "pair_no"), training.set_index("image_id").label
     assert pairs.pair_no.tolist() == list(range(len(training) // 2 * 2)) and pairs.is_same.mean() == 0.5
-    assert (pairs.left_id.map(labels) == pairs.left_label).all() and (pairs.right_id.map(labels) == pairs.right_label).all()
+    assert (pairs.left_id.map(labels) == pairs.left_label).all()
+    assert (pairs.right_id.map(labels) == pairs.right_label).all()
     assert (pairs.is_same == (pairs.left_label == pairs.right_label)).all() and (pairs.left_id != pairs.right_id).all()
     uses = pd.concat([pairs.left_id, pairs.right_id]).value_counts()
     assert len(uses) >= 0.75 * len(training) and uses.max() <= 25
@@ -67,7 +70,9 @@ def test_error_analysis_counts_out_of_fold_predictions(run, training, out):
     assert counts.ravel().tolist() == np.bincount(stored.label * 10 + stored.prediction, minlength=100).tolist()
     assert counts.sum(axis=1).tolist() == np.bincount(training.label).tolist() and counts.trace() >= 0.7 * len(training)
     assert_close(cells.error_rate, (counts / counts.sum(axis=1, keepdims=True) * (1 - np.eye(10))).ravel())
-    assert pd.read_parquet(f"{out}/scores").set_index("scope").f1["micro"] == pytest.approx(counts.trace() / len(training))
+    assert pd.read_parquet(f"{out}/scores").set_index("scope").f1["micro"] == pytest.approx(
+        counts.trace() / len(training)
+    )
 
 
 def test_five_detector_ranks_fives_first(run, training, out):
@@ -79,7 +84,9 @@ def test_five_detector_ranks_fives_first(run, training, out):
     for model in ("linear", "forest"):
         area = brute_force.roc_area(scored.is_five.to_numpy(), scored[f"{model}_score"].to_numpy())
         assert area >= 0.8 and areas[model] == pytest.approx(area)
-    assert pd.read_parquet(f"{out}/scores").set_index("scope").accuracy["never_five"] == pytest.approx(1 - scored.is_five.mean())
+    assert pd.read_parquet(f"{out}/scores").set_index("scope").accuracy["never_five"] == pytest.approx(
+        1 - scored.is_five.mean()
+    )
 
 
 def test_both_multiclass_strategies_recognise_digits(run):
@@ -89,7 +96,10 @@ def test_both_multiclass_strategies_recognise_digits(run):
 
 
 def test_softmax_descent_equals_plain_descent(run, training, held_out, out):
-    sets = [(brute_force.with_ones(matrix(rows.pixels) / 255), rows.label.to_numpy(int)) for rows in (training, held_out.dropna())]
+    sets = [
+        (brute_force.with_ones(matrix(rows.pixels) / 255), rows.label.to_numpy(int))
+        for rows in (training, held_out.dropna())
+    ]
     weights, penalised, losses = np.zeros((785, 10)), np.arange(785)[:, None] > 0, []
     while len(losses) < 100 and (len(losses) < 2 or losses[-1][1] < losses[-2][1]):
         inputs, labels = sets[0]
@@ -122,7 +132,9 @@ def test_weighted_vote_with_and_without_shifted_copies(run, training, held_out):
     for name, candidates, copies in (("predicted_plain", grids, 1), ("predicted_augmented", shifted, 5)):
         expected = []
         for places, away in zip(*brute_force.nearest(matrix(held_out.pixels), candidates.reshape(-1, 784), 4)):
-            expected.append(np.bincount(training.label[places // copies], 1 / away if away.all() else away == 0).argmax())
+            expected.append(
+                np.bincount(training.label[places // copies], 1 / away if away.all() else away == 0).argmax()
+            )
         assert (predicted[name] == expected).mean() >= 0.95
 
 
@@ -137,7 +149,8 @@ def test_multilabel_vote(run, training, held_out, out):
 
 
 def test_denoising_averages_training_originals(run, images, held_out):
-    cleaned, originals = run("digits_knn_denoise", "image_id"), images[images.usage_set == "train"].set_index("image_id").pixels
+    cleaned = run("digits_knn_denoise", "image_id")
+    originals = images[images.usage_set == "train"].set_index("image_id").pixels
     assert cleaned.neighbour_ids.map(lambda found: len(set(found))).tolist() == [5] * len(held_out)
     assert_close(cleaned.cleaned, [matrix(originals[found]).mean(axis=0) for found in cleaned.neighbour_ids])
     assert ((matrix(cleaned.cleaned) - matrix(held_out.pixels)) ** 2).mean() < 2000
@@ -201,7 +214,15 @@ def test_network_evaluation_per_class_and_averaged(run, images, tensors):
     for digit in range(10):
         own, said = labels == digit, (ranking[:, 0] == digit).sum()
         hits = right[own].sum()
-        expected.append([hits / max(said, 1), right[own].mean(), 2 * hits / (said + own.sum()), top_two[own].mean(), losses[own].mean()])
+        expected.append(
+            [
+                hits / max(said, 1),
+                right[own].mean(),
+                2 * hits / (said + own.sum()),
+                top_two[own].mean(),
+                losses[own].mean(),
+            ]
+        )
     expected += [np.mean(expected, axis=0), [right.mean()] * 3 + [top_two.mean(), losses.mean()]]
     report = run("network_evaluation", "scope")
     assert report.support.tolist() == [*np.bincount(labels), len(labels), len(labels)]
@@ -234,5 +255,7 @@ def test_autoencoder_beats_the_mean_image(run, images):
 def test_convolution_equals_explicit_sums(run, images, tensors):
     padded = np.pad(matrix(images.pixels).reshape(-1, 28, 28) / 255, ((0, 0), (2, 2), (2, 2)))
     patches = (padded[:, 4 * r : 4 * r + 8, 4 * c : 4 * c + 8] for r, c in np.ndindex(7, 7))
-    sums = np.stack([np.einsum("nab,abf->nf", patch, tensors["conv/kernel"]) + tensors["conv/bias"] for patch in patches], axis=2)
+    sums = np.stack(
+        [np.einsum("nab,abf->nf", patch, tensors["conv/kernel"]) + tensors["conv/bias"] for patch in patches], axis=2
+    )
     assert_close(run("digits_convolution", "image_id", "filter_no").feature_map, np.maximum(sums, 0).reshape(-1, 49))

@@ -72,7 +72,9 @@ def test_random_draws_follow_their_distributions(run):
         "log_uniform_draw": lambda x: math.log(x / 20, 10_000),
     }
     for name, distribution in distributions.items():
-        assert abs(draws[name].rank(method="max", pct=True) - draws[name].map(distribution)).max() < 2.5 / len(draws) ** 0.5
+        assert abs(
+            draws[name].rank(method="max", pct=True) - draws[name].map(distribution)
+        ).max() < 2.5 / len(draws) ** 0.5
     assert np.abs(draws.corr() - np.eye(6)).max(axis=None) < 5 / len(draws) ** 0.5
 
 
@@ -81,7 +83,9 @@ def test_reloaded_linear_model_equals_least_squares(run, districts, out):
     filled = districts[INPUTS].fillna(districts[trains][INPUTS].median())
     ratios = [(filled[above] / filled[below]).where(filled[below] != 0, 0) for above, below in RATIOS.values()]
     category = districts.ocean_proximity.fillna("none")
-    inputs = np.column_stack([filled, *ratios, pd.get_dummies(category)[sorted(set(category[trains]))[1:]]]).astype(float)
+    inputs = np.column_stack(
+        [filled, *ratios, pd.get_dummies(category)[sorted(set(category[trains]))[1:]]]
+    ).astype(float)
     expected = with_ones(inputs) @ least_squares(inputs[trains], districts[TARGET][trains])
     scored = run("housing_linear_model", "district_id", output_dir=out)
     assert_close(scored.predicted, np.where(category.isin(category[trains]), expected, np.nan), 1e-6)
@@ -113,7 +117,9 @@ def test_descent_curves_equal_descent_on_the_rows(run, complete):
             s = {"adagrad": s + g * g, "rmsprop": 0.9 * s + 0.1 * g * g}.get(rule, 0.999 * s + 0.001 * g * g)
             m = 0.9 * m + (0.1 if rule == "adam" else -0.01) * g
             adam = -0.01 * m / (1 - 0.9**t) / np.sqrt(s / (1 - 0.999**t) + 1e-8)
-            w = w + {"plain": -0.01 * g, "momentum": m, "nesterov": m, "adam": adam}.get(rule, -0.01 * g / np.sqrt(s + 1e-10))
+            w = w + {"plain": -0.01 * g, "momentum": m, "nesterov": m, "adam": adam}.get(
+                rule, -0.01 * g / np.sqrt(s + 1e-10)
+            )
         # Near the minimum RMSProp oscillates chaotically, which magnifies differences in the last digit.
         assert_close(curve.mse[:100], errors[:100])
         assert_close(curve.mse, errors, 1e-3 if rule == "rmsprop" else 1e-8)
@@ -132,14 +138,17 @@ def test_learning_curve_equals_fits_on_prefixes(run, complete):
 
 def test_fill_strategies_are_learned_inside_each_fold(run, districts, out):
     labelled = districts.dropna(subset=TARGET)
-    folds, scores = consecutive_folds(len(labelled), 5), run("housing_preparation_search", "strategy", "fold", output_dir=out)
+    folds = consecutive_folds(len(labelled), 5)
+    scores = run("housing_preparation_search", "strategy", "fold", output_dir=out)
     assert len(scores) == 15
     for score in scores.itertuples():
         held_out, others = folds == score.fold, labelled[folds != score.fold][INPUTS]
         fills = {"mean": others.mean(), "median": others.median(), "most_frequent": others.mode().iloc[0]}
         inputs, target = labelled[INPUTS].fillna(fills[score.strategy]), labelled[TARGET]
         predicted = with_ones(inputs[held_out]) @ least_squares(inputs[~held_out], target[~held_out])
-        assert (score.n_rows, score.rmse) == (held_out.sum(), pytest.approx(rmse(target[held_out], predicted), rel=1e-8))
+        assert (score.n_rows, score.rmse) == (
+            held_out.sum(), pytest.approx(rmse(target[held_out], predicted), rel=1e-8)
+        )
     assert_close(scores.cv_rmse, np.sqrt((scores.rmse**2).groupby(scores.strategy).transform("mean")))
     assert len(pd.read_parquet(f"{out}/out_of_fold")) == 3 * len(labelled)
 
@@ -164,7 +173,9 @@ def test_forest_beats_the_mean_and_explains_itself(run, districts, out):
 def test_feature_selection_keeps_income(run, districts, out):
     ranking = run("housing_feature_selection", "feature_no", output_dir=out)
     trains = districts[~districts.is_test].dropna(subset=[TARGET, "ocean_proximity"])
-    assert ranking.feature.tolist() == [*INPUTS, *RATIOS, *(f"ocean_proximity={c}" for c in sorted(set(trains.ocean_proximity)))]
+    assert ranking.feature.tolist() == [
+        *INPUTS, *RATIOS, *(f"ocean_proximity={c}" for c in sorted(set(trains.ocean_proximity)))
+    ]
     assert ranking.importance.sum() == pytest.approx(1)
     assert (ranking.importance_rank == ranking.importance.rank(method="first", ascending=False)).all()
     assert ranking.selected.sum() == 5 and ranking.set_index("feature").selected["median_income"]

@@ -15,6 +15,8 @@ def test_survival_is_predicted_for_everyone(run, table, out):
 
 
 def test_survival_rates_as_a_wide_table(run):
-    rates = run("survival_pivot_margins", "age_bucket", "relatives").pivot(index="age_bucket", columns="relatives").survival_rate
+    rates = run(
+        "survival_pivot_margins", "age_bucket", "relatives"
+    ).pivot(index="age_bucket", columns="relatives").survival_rate
     wide = run("survival_pivot_margins", "age_bucket", wide=True).set_index("age_bucket")
     pd.testing.assert_frame_equal(wide, rates, check_names=False)

@@ -28,11 +28,17 @@ def test_interpolation_equals_lines_and_a_full_spline(run, readings):
         assert rows.slot_start.tolist() == grid.index.tolist()
         x, y = slots[grid.notna()], grid.dropna().to_numpy()
         spline = brute_force.not_a_knot_spline(x, y, slots) if len(x) >= 4 else np.nan * slots
-        assert_close(rows[["observed", "linear_fill", "cubic_fill"]], np.column_stack([grid, np.interp(slots, x, y), spline]))
+        assert_close(
+            rows[["observed", "linear_fill", "cubic_fill"]], np.column_stack([grid, np.interp(slots, x, y), spline])
+        )
 
 
 def test_forecast_feeds_predictions_back(run, readings):
-    grids = {station: grid for station, grid in station_grids(readings, "h").items() if (grid.rolling(20).count() == 20).any()}
+    grids = {
+        station: grid
+        for station, grid in station_grids(readings, "h").items()
+        if (grid.rolling(20).count() == 20).any()
+    }
     examples = np.vstack([sliding_window_view(grid, 21) for grid in grids.values() if len(grid) > 20])
     examples = examples[~np.isnan(examples).any(axis=1)]
     intercept, *weights = brute_force.least_squares(examples[:, :20], examples[:, 20])
@@ -60,11 +66,15 @@ def test_time_zones_agree_with_the_standard_library(run, readings):
         elif len(options := instants(row.local_time.to_pydatetime(), ZoneInfo(row.time_zone))) < 2:
             expected[row.reading_id] = ("ok", options[0]) if options else ("nonexistent", None)
         else:
-            repeated.setdefault((row.station_id, row.time_zone, row.local_time.date()), []).append((row.reading_id, options))
+            repeated.setdefault((row.station_id, row.time_zone, row.local_time.date()), []).append(
+                (row.reading_id, options)
+            )
     for rows in repeated.values():
         steps_back = [at for at in range(1, len(rows)) if rows[at][1] <= rows[at - 1][1]]
         for at, (reading_id, options) in enumerate(rows):
-            expected[reading_id] = ("inferred", options[at >= steps_back[0]]) if len(steps_back) == 1 else ("ambiguous", None)
+            expected[reading_id] = ("inferred", options[at >= steps_back[0]]) if len(steps_back) == 1 else (
+                "ambiguous", None
+            )
     statuses, times = zip(*(expected[reading_id] for reading_id in readings.reading_id))
     result, times = run("reading_time_zones", "reading_id"), pd.to_datetime(list(times), utc=True)
     assert result.status.tolist() == list(statuses)

@@ -35,7 +35,10 @@ def assert_moments(values: np.ndarray, mean: float, variance: float) -> None:
 
 
 def test_synthetic_datasets_follow_their_formulas(run):
-    data = {kind: (*matrix(rows.x).T, rows.y.to_numpy()) for kind, rows in run("synthetic_datasets", "kind", "point_id").groupby("kind")}
+    data = {
+        kind: (*matrix(rows.x).T, rows.y.to_numpy())
+        for kind, rows in run("synthetic_datasets", "kind", "point_id").groupby("kind")
+    }
     u, y = data["linear"]
     assert_moments(u, 1, 1 / 3)
     assert_moments(y - 4 - 3 * u, 0, 1)
@@ -75,7 +78,8 @@ def test_linear_svm_is_near_the_minimum_cost(run, moons, out):
     scored = run("moons_linear_svm", "point_id", output_dir=out)
     found = np.linalg.lstsq(inputs, scored.decision, rcond=None)[0]
     assert cost(found) <= 1.02 * cost(best) and pd.read_parquet(f"{out}/fit").cost.item() == pytest.approx(cost(found))
-    assert (scored.violates_margin == (signs * scored.decision < 1)).all() and (scored.predicted == (scored.decision >= 0)).all()
+    assert (scored.violates_margin == (signs * scored.decision < 1)).all()
+    assert (scored.predicted == (scored.decision >= 0)).all()
 
 
 def test_minibatch_logistic_regression_separates_the_moons(run, moons, out):
@@ -119,7 +123,8 @@ def test_hard_and_soft_votes(run):
     scored = run("moons_voting", "point_id")
     chances = scored[["p_logistic", "p_forest", "p_svm"]]
     assert chances.ge(0).all(axis=None) and chances.le(1).all(axis=None)
-    assert (scored.hard_vote == (chances.gt(0.5).sum(axis=1) >= 2)).all() and (scored.soft_vote == (chances.mean(axis=1) > 0.5)).all()
+    assert (scored.hard_vote == (chances.gt(0.5).sum(axis=1) >= 2)).all()
+    assert (scored.soft_vote == (chances.mean(axis=1) > 0.5)).all()
     assert held_out_accuracy(scored, "hard_vote") >= 0.9 and held_out_accuracy(scored, "soft_vote") >= 0.9
 
 
@@ -146,7 +151,9 @@ def test_kernel_search_marks_one_winner_per_score(run, roll):
     results = run("roll_kernel_search", "kernel", "gamma")
     assert len(results) == 20
     assert results[results.is_best_accuracy].cv_accuracy.item() == results.cv_accuracy.max() > roll.label.mean()
-    assert results[results.is_best_preimage].preimage_mse.item() == results.preimage_mse.min() < space(roll).var(axis=0).mean()
+    assert results[
+        results.is_best_preimage
+    ].preimage_mse.item() == results.preimage_mse.min() < space(roll).var(axis=0).mean()
 
 
 def test_isomap_keeps_path_lengths(run, roll):

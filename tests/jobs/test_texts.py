@@ -17,7 +17,9 @@ from tests.comparing import assert_close, matrix
 def mails(table):
     files = table("mail_files")
     files = files[files.file_name.str.len() > 20].reset_index(drop=True)
-    parsed = [email.message_from_bytes(raw.replace(b"\r\n", b"\n"), policy=email.policy.default) for raw in files.raw_bytes]
+    parsed = [
+        email.message_from_bytes(raw.replace(b"\r\n", b"\n"), policy=email.policy.default) for raw in files.raw_bytes
+    ]
     return files, parsed
 
 
@@ -27,7 +29,9 @@ def test_pages_become_plain_text(run, table):
             markup = re.sub(pattern, replacement, markup, flags=re.IGNORECASE | re.DOTALL)
         return html.unescape(re.sub(r"\s*\n", "\n", markup))
 
-    assert run("page_plain_text", "page_id").plain_text.tolist() == [page and plain(page) for page in table("pages").html]
+    assert run("page_plain_text", "page_id").plain_text.tolist() == [
+        page and plain(page) for page in table("pages").html
+    ]
 
 
 def test_stem_counts_equal_a_plain_stemmer(run, table):
@@ -36,12 +40,16 @@ def test_stem_counts_equal_a_plain_stemmer(run, table):
         for word, n in Counter("".join(c if c.isalpha() else " " for c in row.text.lower()).split()).items():
             expected.setdefault((row.doc_id, brute_force.porter_stem(word)), []).append(n)
     counts = run("document_stem_counts", "doc_id", "stem")
-    assert list(counts.itertuples(index=False)) == [(*key, sum(forms), len(forms)) for key, forms in sorted(expected.items())]
+    assert list(counts.itertuples(index=False)) == [
+        (*key, sum(forms), len(forms)) for key, forms in sorted(expected.items())
+    ]
 
 
 def test_word_vectors_group_words_by_language(run, table, out):
     documents = table("documents").dropna(subset="text")
-    tokens = documents.assign(word=documents.text.str.findall(r"[^ \t-\r]+")).drop(columns="text").explode("word").dropna(subset="word")
+    tokens = documents.assign(
+        word=documents.text.str.findall(r"[^ \t-\r]+")
+    ).drop(columns="text").explode("word").dropna(subset="word")
     ranked = sorted(Counter(tokens.word).items(), key=lambda entry: (-entry[1], entry[0]))[:49_999]
     words = run("word_vectors", "word_id", output_dir=out)
     assert list(zip(words.word, words.n)) == ranked and words.word_id.tolist() == list(range(1, len(ranked) + 1))
@@ -56,7 +64,10 @@ def test_word_vectors_group_words_by_language(run, table, out):
 
 def test_mail_bodies_equal_the_standard_parser(run, mails, out):
     def body(message) -> tuple:
-        of_type = {kind: [part for part in message.walk() if part.get_content_type() == kind] for kind in ("text/plain", "text/html")}
+        of_type = {
+            kind: [part for part in message.walk() if part.get_content_type() == kind]
+            for kind in ("text/plain", "text/html")
+        }
         for part in of_type["text/plain"][:1] or of_type["text/html"][-1:]:
             try:
                 text = part.get_content()
@@ -73,7 +84,9 @@ def test_mail_bodies_equal_the_standard_parser(run, mails, out):
 
 def test_mail_layouts_are_ranked_per_folder(run, mails):
     def layout(part) -> str:
-        return f"multipart({', '.join(map(layout, part.get_payload()))})" if part.is_multipart() else part.get_content_type()
+        if part.is_multipart():
+            return f"multipart({', '.join(map(layout, part.get_payload()))})"
+        return part.get_content_type()
 
     files, messages = mails
     counts = sorted(Counter(zip(files.folder, map(layout, messages))).items(), key=lambda e: (e[0][0], -e[1], e[0][1]))

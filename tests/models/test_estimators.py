@@ -24,7 +24,9 @@ from tests.comparing import assert_close, rows
 @pytest.fixture(scope="module")
 def moons(spark):
     points = make_dataset(spark, "moons", 600)
-    return points.selectExpr("id", "x AS features", "int(y) AS label", "3 * x[0] - x[1] + 4 AS height", "int(id % 2) AS fold")
+    return points.selectExpr(
+        "id", "x AS features", "int(y) AS label", "3 * x[0] - x[1] + 4 AS height", "int(id % 2) AS fold"
+    )
 
 
 def predictions(model, df) -> list:
@@ -60,7 +62,9 @@ def test_one_class_or_no_rows(moons, build):
 
 
 def test_a_tree_on_few_distinct_values_is_exact(spark):
-    steps = spark.range(200).selectExpr("id", "array(id % 10, id % 7) AS features", "IF(id % 10 < 3, 5, IF(id % 7 = 6, 1, 0)) AS label")
+    steps = spark.range(200).selectExpr(
+        "id", "array(id % 10, id % 7) AS features", "IF(id % 10 < 3, 5, IF(id % 7 = 6, 1, 0)) AS label"
+    )
     model = single_tree(ForestRegressor, depth=4).fit(steps)
     splits = [row[:3] for row in rows(model.nodes(spark, ["a", "b"])) if row[1]]
     assert splits == [(1, "a", 2.5), (3, "b", 5.5)] and predictions(model, steps) == [row[2] for row in rows(steps)]
@@ -74,7 +78,8 @@ def test_forests_fitted_together_equal_those_fitted_alone(moons):
 
 
 @pytest.mark.parametrize(
-    "build", [lambda: boosting.BoostedTreesRegressor(n_trees=4, rate=0.5), lambda: boosting.AdaBoostClassifier(n_stages=5)]
+    "build",
+    [lambda: boosting.BoostedTreesRegressor(n_trees=4, rate=0.5), lambda: boosting.AdaBoostClassifier(n_stages=5)],
 )
 def test_boosting_shortcuts_equal_plain_passes(moons, monkeypatch, build):
     quick = build().changed(key="id").fit(moons)
@@ -91,7 +96,9 @@ def test_regressors_recover_a_plane(moons):
 
 @pytest.mark.parametrize("loss", ["squared", "logistic", "hinge"])
 def test_descent_lowers_each_loss(moons, loss):
-    history = linear_descent(moons, "features", "label", 2, loss, Optimizer(rate=0.1, decay=0.9, clip=0.3), 3, l1=0.01, l2=0.01)
+    history = linear_descent(
+        moons, "features", "label", 2, loss, Optimizer(rate=0.1, decay=0.9, clip=0.3), 3, l1=0.01, l2=0.01
+    )
     assert history[0][1] > history[1][1] > history[2][1] and np.abs(history[0][0].weights).max() <= 0.03
 
 
@@ -101,7 +108,9 @@ def test_selection_works_both_ways_with_mllib(moons):
     assert selection.search(vectors, regression.LinearRegression(labelCol="height"), candidates, height_error).best == 1
     ridge = Ridge(label="height")
     grid, evaluator = [{ridge.alpha: 0.0}, {ridge.alpha: 99.0}], RegressionEvaluator(labelCol="height")
-    errors = CrossValidator(estimator=ridge, estimatorParamMaps=grid, evaluator=evaluator, numFolds=2).fit(moons).avgMetrics
+    errors = CrossValidator(
+        estimator=ridge, estimatorParamMaps=grid, evaluator=evaluator, numFolds=2
+    ).fit(moons).avgMetrics
     assert errors[0] < 1e-9 < errors[1]
 
 
@@ -121,12 +130,16 @@ def test_votes_and_baselines(spark, moons):
     assert spark.range(1).select(hard_vote(3, 1, 3), hard_vote(3, 1), soft).first() == (3, 1, 1)
     lopsided = moons.withColumn("label", F.expr("int(id < 480)"))
     assert set(predictions(Baseline().fit(lopsided), moons)) == {1}
-    assert np.mean(predictions(Baseline(strategy="stratified", key="id").fit(lopsided), moons)) == pytest.approx(0.8, abs=0.06)
+    assert np.mean(
+        predictions(Baseline(strategy="stratified", key="id").fit(lopsided), moons)
+    ) == pytest.approx(0.8, abs=0.06)
 
 
 def test_bagged_and_pairwise_models_vote(moons):
     bagged = fit_bagged(LogisticRegression(max_passes=5), moons.where("fold = 0"), "id", n_models=3, size=100)
-    assert predict_by_vote(bagged, moons.where("fold = 1")).agg(metrics.accuracy("label", "prediction")).first()[0] > 0.8
+    assert predict_by_vote(bagged, moons.where("fold = 1")).agg(
+        metrics.accuracy("label", "prediction")
+    ).first()[0] > 0.8
     bands = moons.withColumn("label", F.expr("int(features[0] > 0) + int(features[0] > 1)"))
     pairwise = fit_pairwise(boosting.AdaBoostClassifier(n_stages=1), bands)
     assert predict_by_vote(pairwise, bands).agg(metrics.accuracy("label", "prediction")).first()[0] > 0.97

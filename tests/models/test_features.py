@@ -10,7 +10,9 @@ from tests.comparing import assert_close, rows
 @pytest.fixture(scope="module")
 def df(frame):
     entries = [(1, 1.0, 8, "b"), (2, 2.0, 10, "a"), (3, 2.0, 8, None), (4, 7.0, 9, "b"), (5, float("inf"), 8, "a")]
-    return frame(entries, "id int, x double, size int, kind string").selectExpr("*", "0.1D AS flat", "double(NULL) AS empty")
+    return frame(entries, "id int, x double, size int, kind string").selectExpr(
+        "*", "0.1D AS flat", "double(NULL) AS empty"
+    )
 
 
 @pytest.mark.parametrize(("strategy", "value"), [("mean", 3), ("median", 2), ("most_frequent", 2)])
@@ -22,7 +24,9 @@ def test_fill_values(df, strategy, value):
 def test_scalers_zero_constants_and_invert(df, kind):
     model = kind(columns=["size", "flat"]).fit(df)
     assert {row.flat for row in model.transform(df).collect()} == {0}
-    assert_close(rows(model.inverse_transform(model.transform(df)).select("size", "flat")), rows(df.select("size", "flat")))
+    assert_close(
+        rows(model.inverse_transform(model.transform(df)).select("size", "flat")), rows(df.select("size", "flat"))
+    )
 
 
 def test_ordinal_codes_sort_numbers_as_numbers(df):
@@ -38,7 +42,9 @@ def test_one_hot_treatment_of_unknown_values(df):
         return [row.indicators for row in encoder.changed(**settings).fit(df).transform(df.where("id < 4")).collect()]
 
     expected = [[1, 0, 0, 1], [0, 0, 1, 0], [1, 0, 0, 0]]
-    assert encoded(on_unknown="zeros") == [list(vector) for vector in encoded(on_unknown="zeros", sparse=True)] == expected
+    assert encoded(on_unknown="zeros") == [
+        list(vector) for vector in encoded(on_unknown="zeros", sparse=True)
+    ] == expected
     assert encoded(on_unknown="null") == [expected[0], None, expected[2]]
     with pytest.raises(Exception, match="Unknown value of size: 10"):
         encoded()

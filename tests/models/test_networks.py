@@ -10,14 +10,21 @@ from fitloom.models.training import Checkpoints, Training
 from fitloom.sources.synthetic import make_dataset
 from tests.comparing import assert_close, rows
 
-XOR = {"gates/kernel": np.ones((2, 2)), "gates/bias": np.array([-1.5, -0.5]), "out/kernel": np.array([[-1.0], [1]]), "out/bias": np.array([-0.5])}
+XOR = {
+    "gates/kernel": np.ones((2, 2)),
+    "gates/bias": np.array([-1.5, -0.5]),
+    "out/kernel": np.array([[-1.0], [1]]),
+    "out/bias": np.array([-0.5]),
+}
 
 
 def test_a_network_can_stop_at_and_start_from_any_layer(spark):
     network = DenseNetwork.load(XOR, {"gates": "step", "out": "step"})
     bits = spark.range(4).selectExpr("id", "array(id div 2, id % 2) AS x")
     in_two_parts = network.part(after="gates").output(network.part(through="gates").output("x"))
-    assert rows(bits.select("id", network.output("x"), in_two_parts)) == [(n, [bit], [bit]) for n, bit in enumerate([0, 1, 1, 0])]
+    assert rows(bits.select("id", network.output("x"), in_two_parts)) == [
+        (n, [bit], [bit]) for n, bit in enumerate([0, 1, 1, 0])
+    ]
 
 
 def test_tensors_that_do_not_fit_are_refused():
@@ -29,15 +36,21 @@ def test_tensors_that_do_not_fit_are_refused():
 
 @pytest.mark.parametrize("activation", SLOPES)
 def test_gradients_equal_finite_differences(activation):
-    net, inputs = Architecture([3, 4, 3, 2], {"a": activation, "b": activation, "c": "identity"}), np.random.default_rng(0).normal(size=(5, 3))
+    net = Architecture([3, 4, 3, 2], {"a": activation, "b": activation, "c": "identity"})
+    inputs = np.random.default_rng(0).normal(size=(5, 3))
     weights = net.initial_weights(0).astype(float) + 0.01
     outputs = net.forward(weights, inputs)
-    losses = [[(net.forward(weights + side * step, inputs)[-1] ** 2).sum() for side in (-1, 1)] for step in 1e-6 * np.eye(len(weights))]
+    losses = [
+        [(net.forward(weights + side * step, inputs)[-1] ** 2).sum() for side in (-1, 1)]
+        for step in 1e-6 * np.eye(len(weights))
+    ]
     assert_close(net.backward(weights, outputs, 2 * outputs[-1]), np.diff(losses)[:, 0] / 2e-6, 1e-6)
 
 
 def test_a_resumed_run_ends_like_an_unbroken_one(spark, tmp_path, monkeypatch):
-    points = make_dataset(spark, "moons", 3000).selectExpr("id", "x AS features", "y AS label", "id % 5 = 0 AS held_out")
+    points = make_dataset(spark, "moons", 3000).selectExpr(
+        "id", "x AS features", "y AS label", "id % 5 = 0 AS held_out"
+    )
     learner = NetworkClassifier(hidden=(4,), key="id", validates="held_out", rule="adam", epochs=5, save_every=2)
     resumable, save, saved = learner.changed(checkpoint_folder=str(tmp_path)), Checkpoints.save, []
 
@@ -74,4 +87,6 @@ def test_a_cell_that_never_forgets_is_still_exact(spark, monkeypatch):
     steps, state = spark.range(13).selectExpr("1 AS key", "id", "array(IF(id = 0, -0.01D, 0D)) AS x"), np.tanh(-0.01)
     for _ in range(12):
         state = np.tanh(3 * state)
-    assert rows(recurrent.RecurrentRun(steps, "key", "id", "x", [latch]).features()) == [(1, [pytest.approx(state, abs=1e-12)])]
+    assert rows(recurrent.RecurrentRun(steps, "key", "id", "x", [latch]).features()) == [
+        (1, [pytest.approx(state, abs=1e-12)])
+    ]

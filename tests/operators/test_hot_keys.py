@@ -1,4 +1,4 @@
-"""Operators stay exact when one key is so large that it has to be cut into pieces. Piece sizes are lowered to get there."""
+"""Operators stay exact when a hot key has to be cut into pieces. Piece sizes are lowered to get there."""
 
 from datetime import timedelta
 
@@ -14,17 +14,24 @@ def test_a_long_spline_is_solved_in_chunks(spark, monkeypatch):
     monkeypatch.setattr(timeseries, "KNOTS_PER_CHUNK", 100)
     monkeypatch.setattr(timeseries, "_SLOTS_PER_ARRAY", 7)
     hours = "IF(id < 333, 3 * id, 3 * id + 40) - id % 3"
-    series = spark.range(501).selectExpr(f"timestamp_ntz'1969-12-01' + INTERVAL 1 HOUR * ({hours}) AS at", "sin(id * id) AS y")
-    filled = np.array([row[1:] for row in rows(timeseries.interpolate(series, "at", "y", timedelta(hours=1), cubic=True))], float)
+    series = spark.range(501).selectExpr(
+        f"timestamp_ntz'1969-12-01' + INTERVAL 1 HOUR * ({hours}) AS at", "sin(id * id) AS y"
+    )
+    filled = np.array(
+        [row[1:] for row in rows(timeseries.interpolate(series, "at", "y", timedelta(hours=1), cubic=True))], float
+    )
     slots = np.arange(len(filled), dtype=float)
     x, y = slots[~np.isnan(filled[:, 0])], np.sin(np.arange(501) ** 2)
     assert_close(filled[:, 2], brute_force.not_a_knot_spline(x, y, slots), 1e-11)
-    assert_close([row[2] for row in rows(timeseries.interpolate(series, "at", "y", timedelta(hours=1)))], np.interp(slots, x, y))
+    assert_close(
+        [row[2] for row in rows(timeseries.interpolate(series, "at", "y", timedelta(hours=1)))], np.interp(slots, x, y)
+    )
 
 
 @pytest.mark.parametrize("discount", [0.0, 0.8, 1.0])
 def test_returns_of_a_long_episode(spark, discount):
-    moves, expected = spark.range(20_000).selectExpr("1L AS episode_id", "2 * id AS step_no", "cos(id) AS reward"), [0.0]
+    moves = spark.range(20_000).selectExpr("1L AS episode_id", "2 * id AS step_no", "cos(id) AS reward")
+    expected = [0.0]
     for reward in np.cos(np.arange(20_000))[::-1]:
         expected.append(reward + discount * expected[-1])
     assert_close([row[-1] for row in rows(rewards.discounted_returns(moves, discount))], expected[:0:-1])
@@ -42,7 +49,9 @@ def test_a_hub_state_is_salted(spark, monkeypatch):
 def test_a_dense_inner_index_is_tiled(frame, monkeypatch):
     monkeypatch.setattr(matrices, "ENTRIES_PER_TILE", 4)
     a, b = np.arange(39.0).reshape(13, 3), np.arange(30.0).reshape(3, 10) - 9
-    left, right = (frame([(*cell, value) for cell, value in np.ndenumerate(m)], "i bigint, j bigint, entry double") for m in (a, b))
+    left, right = (
+        frame([(*cell, value) for cell, value in np.ndenumerate(m)], "i bigint, j bigint, entry double") for m in (a, b)
+    )
     product = matrices.multiply(left, right)
     assert [entry for *_, entry in rows(product)] == (a @ b).ravel().tolist()
     assert matrices.trace(matrices.add(product, matrices.transpose(product))) == 2 * (a @ b).trace()
@@ -54,7 +63,11 @@ def test_neighbours_among_copies_ties_and_crowded_cells(frame, monkeypatch, widt
     points = 1e6 + np.random.default_rng(3).integers(0, 25, (900, width)) / 8
     points[::3] = points[0]
     table = frame(enumerate(points), "id bigint, point array<double>")
-    found = rows(neighbours.nearest_neighbours(table, None, "id", "point", 4).select("query_id", "rank_no", "neighbour_id", "distance"))
+    found = rows(
+        neighbours.nearest_neighbours(table, None, "id", "point", 4).select(
+            "query_id", "rank_no", "neighbour_id", "distance"
+        )
+    )
     places, distances = brute_force.nearest(points, points, 4, exclude_self=True)
     assert_close([row[2:] for row in found], np.column_stack([places.ravel(), distances.ravel()]))
 
@@ -63,4 +76,6 @@ def test_neighbours_among_copies_ties_and_crowded_cells(frame, monkeypatch, widt
 @pytest.mark.parametrize("n_points", [0, 1, 3])
 def test_fewer_candidates_than_asked_for(spark, n_points, recall):
     points = spark.range(n_points).selectExpr("id", "array(double(id * id)) AS point")
-    assert neighbours.nearest_neighbours(points, None, "id", "point", 5, recall=recall).count() == n_points * (n_points - 1)
+    assert neighbours.nearest_neighbours(
+        points, None, "id", "point", 5, recall=recall
+    ).count() == n_points * (n_points - 1)

@@ -21,7 +21,9 @@ def test_merge_equals_pandas(places, people, how):
     expected = places.toArrow().to_pandas().merge(people.toArrow().to_pandas(), on="city", how=how, indicator="side")
     merged = joins.merge(places, people, "city", how=how, indicator="side")
     assert merged.columns == list(expected.columns)
-    assert set(rows(merged)) == set(expected.astype(object).where(expected.notna(), None).itertuples(index=False, name=None))
+    assert set(rows(merged)) == set(
+        expected.astype(object).where(expected.notna(), None).itertuples(index=False, name=None)
+    )
 
 
 def test_null_keys_need_not_match(places, people):
@@ -42,7 +44,9 @@ def test_membership_difference_and_upsert(places, people):
     assert rows(joins.keep_keys(places, people, "city")) == [("b", "y"), ("b", "z")]
     assert rows(joins.drop_keys(places, people, "city")) == [(None, "n"), ("a", "x")]
     assert rows(joins.key_difference(places, people, "city")) == [("a",)]
-    assert rows(joins.upsert(places.dropna(), people.dropna().drop("n"), "city")) == [("a", "x"), ("b", "Y"), ("c", "W")]
+    assert rows(joins.upsert(places.dropna(), people.dropna().drop("n"), "city")) == [
+        ("a", "x"), ("b", "Y"), ("c", "W")
+    ]
 
 
 def test_alignment_covers_the_union_of_keys_and_columns(frame):

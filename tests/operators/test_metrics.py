@@ -8,7 +8,9 @@ from tests.comparing import rows
 def test_known_precision_recall_and_f1(spark):
     outcomes = spark.range(4344 + 1307 + 1077).selectExpr("id >= 1307 AS label", "id < 1307 + 4344 AS said")
     report = metrics.binary_report(outcomes, {"model": ("label", "said")}).first()
-    assert (report.precision_rate, report.recall_rate, report.f1) == pytest.approx((0.768714, 0.801328, 0.784682), abs=1e-6)
+    assert (report.precision_rate, report.recall_rate, report.f1) == pytest.approx(
+        (0.768714, 0.801328, 0.784682), abs=1e-6
+    )
 
 
 def test_roc_area_equals_mllib_and_is_null_for_one_class(spark):

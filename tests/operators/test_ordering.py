@@ -55,12 +55,16 @@ def test_a_hot_group_is_spread_over_many_ranges(df):
 
 def test_mixed_directions_treat_null_as_lowest(df, skewed):
     ranked = ordering.with_position(df, [desc("odd name."), "value", desc("id")]).orderBy("position")
-    expected = skewed.fillna({"odd name.": "", "value": -9}).sort_values(["odd name.", "value", "id"], ascending=[False, True, False])
+    expected = skewed.fillna({"odd name.": "", "value": -9}).sort_values(
+        ["odd name.", "value", "id"], ascending=[False, True, False]
+    )
     assert [row.id for row in ranked.collect()] == expected.id.tolist()
 
 
 def test_upcoming_values_reach_over_several_ranges(df, skewed):
-    found = dict(ordering.with_upcoming(df, "id", 450, "id", "odd name.").where("id % 97 = 0").select("id", "upcoming").collect())
+    found = dict(
+        ordering.with_upcoming(df, "id", 450, "id", "odd name.").where("id % 97 = 0").select("id", "upcoming").collect()
+    )
     for _, group in skewed.groupby("odd name.", dropna=False).id:
         assert all(found[own] == group[group > own].tolist()[:450] for own in group[group % 97 == 0])
 

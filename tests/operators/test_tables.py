@@ -77,7 +77,9 @@ def test_stack_unstack_and_transpose(people):
 
 
 def test_reducers_counts_and_modes(people):
-    assert rows(summaries.aggregate(people, "size", ["product", "n_distinct"], "weight")) == [(68, 90, 2), (112, None, 0)]
+    assert rows(
+        summaries.aggregate(people, "size", ["product", "n_distinct"], "weight")
+    ) == [(68, 90, 2), (112, None, 0)]
     assert summaries.value_counts(people, "weight").collect() == [(68, 2, 2 / 3), (112, 1, 1 / 3)]
     assert summaries.column_modes(people, people.columns) == {"name": "ann", "weight": 68, "size": 9, "unused": None}
     assert rows(summaries.extreme_rows(people, "weight", highest=False).select("name")) == [("ann",), ("di",)]
@@ -97,7 +99,10 @@ def test_profiles_of_constant_and_empty_columns(spark):
     described = {row.column_name: row for row in summaries.describe(flat, flat.columns).collect()}
     assert described["empty"][1:] == (0, 3, 0, *[None] * 9) and described["rising"].q25 == 0.5
     assert rows(summaries.correlations(flat, flat.columns).dropna()) == [("rising", "rising", 3, 1.0, 1)]
-    assert_close([row[2:5] for row in rows(summaries.histograms(flat, ["constant", "empty"], 2))], [(-0.4, 0.1, 0), (0.1, 0.6, 3)])
+    assert_close(
+        [row[2:5] for row in rows(summaries.histograms(flat, ["constant", "empty"], 2))],
+        [(-0.4, 0.1, 0), (0.1, 0.6, 3)],
+    )
     assert [row[4] for row in rows(summaries.histograms(flat, ["rising"], [0.5, 1, 2]))] == [0, 2]
 
 
@@ -118,7 +123,8 @@ def test_named_codes_sort_in_code_order(spark):
 def test_user_functions_and_large_groups(spark, monkeypatch):
     numbers = spark.range(100).selectExpr("nullif(id % 2, 0) AS kind", "id", "IF(id = 1, NULL, array(id, 1)) AS vector")
     applied = numbers.where("id IN (1, 2)").select(
-        user_functions.apply_values("kind", str, "string"), user_functions.apply_vectors("vector", np.roll, "array<double>", shift=1)
+        user_functions.apply_values("kind", str, "string"),
+        user_functions.apply_vectors("vector", np.roll, "array<double>", shift=1),
     )
     assert rows(applied) == [(None, [1, 2]), ("1", None)]
     assert rows(user_functions.apply_groups(numbers, "kind", "id", np.median, "double")) == [(None, 49), (1, 50)]

@@ -6,32 +6,53 @@ from tests.brute_force import porter_stem
 from tests.comparing import rows
 
 # Words and stems from the examples in Porter's paper.
-PUBLISHED = """caresses caress ponies poni feed feed agreed agre bled bled motoring motor sing sing hopping hop falling fall
-    filing file happy happi sky sky generalizations gener oscillators oscil adoption adopt rate rate cease ceas roll roll""".split()
+PUBLISHED = """
+    caresses caress ponies poni feed feed agreed agre bled bled motoring motor sing sing hopping hop falling fall
+    filing file happy happi sky sky generalizations gener oscillators oscil adoption adopt rate rate cease ceas
+    roll roll
+""".split()
 
 
 def test_published_stems(frame):
-    assert dict(stemming.with_stem(frame(zip(PUBLISHED[::2]), "word string"), "word").collect()) == dict(zip(*[iter(PUBLISHED)] * 2))
+    assert dict(
+        stemming.with_stem(frame(zip(PUBLISHED[::2]), "word string"), "word").collect()
+    ) == dict(zip(*[iter(PUBLISHED)] * 2))
 
 
 def test_stemmer_equals_a_plain_one_on_stacked_suffixes(frame):
     random = np.random.default_rng(0)
-    endings = [*stemming.DOUBLE_SUFFIXES, *stemming.DERIVED_SUFFIXES, *stemming.FINAL_SUFFIXES, "y", "e", "ll", "at", *[""] * 30]
+    endings = [
+        *stemming.DOUBLE_SUFFIXES,
+        *stemming.DERIVED_SUFFIXES,
+        *stemming.FINAL_SUFFIXES,
+        "y",
+        "e",
+        "ll",
+        "at",
+        *[""] * 30,
+    ]
     parts = (list("aeyybtlsw"), endings, ["", "", "s", "ies", "ed", "eed", "ing"])
-    words = {"".join(random.choice(parts[0], random.integers(7))) + "".join(map(random.choice, parts[1:])) for _ in range(20_000)}
+    words = {
+        "".join(random.choice(parts[0], random.integers(7))) + "".join(map(random.choice, parts[1:]))
+        for _ in range(20_000)
+    }
     words |= {"Running", "cafés", "is", "a1ing"}
-    assert dict(stemming.with_stem(frame(zip(words), "word string"), "word").collect()) == {w: porter_stem(w) for w in words}
+    assert dict(stemming.with_stem(frame(zip(words), "word string"), "word").collect()) == {
+        w: porter_stem(w) for w in words
+    }
 
 
 def test_normalisation_steps_can_be_turned_off(frame):
     text = frame([("Pay 3.14 at http://x.example!",)], "text string")
     untouched = normalised_words("text", lower=False, links=False, numbers=False, strip_punctuation=False)
-    assert text.select(normalised_words("text"), untouched).first() == ("pay NUMBER NUMBER at URL".split(), text.first().text.split())
+    assert text.select(normalised_words("text"), untouched).first() == (
+        "pay NUMBER NUMBER at URL".split(), text.first().text.split()
+    )
 
 
 def test_an_endless_numeric_entity_does_not_fail(frame):
     texts = frame([("&#" + "9" * 5000 + ";",), ("&#" + "0" * 5000 + "65;",)], "text string")
-    assert rows(texts.select(unescape("text"))) == [("A",), ("�",)]
+    assert rows(texts.select(unescape("text"))) == [("A",), ("\ufffd",)]
 
 
 def test_vocabulary_round_trip_with_unknown_tokens(spark, frame):
@@ -51,6 +72,9 @@ def test_wide_skipgrams_draw_distinct_neighbours(frame):
 
 
 def test_vector_sequences_keep_token_order(frame):
-    words, vectors = frame([("a", 1)], "word string, word_id int"), frame([(0, [0.0]), (1, [5.0])], "word_id int, vector array<double>")
-    sequences = corpus.EmbeddingTable(words, vectors, 1).sequences(frame([(7, "a z a")], "id int, text string"), "id", tokens("text"))
+    words = frame([("a", 1)], "word string, word_id int")
+    vectors = frame([(0, [0.0]), (1, [5.0])], "word_id int, vector array<double>")
+    sequences = corpus.EmbeddingTable(words, vectors, 1).sequences(
+        frame([(7, "a z a")], "id int, text string"), "id", tokens("text")
+    )
     assert rows(sequences) == [(7, [[5], [0], [5]])]

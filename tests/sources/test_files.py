@@ -11,7 +11,9 @@ from tests.comparing import assert_close, rows
 
 
 def test_foreign_csv_with_inferred_types(spark, tmp_path):
-    (tmp_path / "gdp.tsv").write_bytes("Country\t2015\tCOUNTRY\tYear\nCôte, La\t1,234.5\tn/a\t2,013\nB\tn/a\tb\t\n".encode("latin-1"))
+    (tmp_path / "gdp.tsv").write_bytes(
+        "Country\t2015\tCOUNTRY\tYear\nCôte, La\t1,234.5\tn/a\t2,013\nB\tn/a\tb\t\n".encode("latin-1")
+    )
     table = delimited.read_csv(spark, str(tmp_path), sep="\t", encoding="latin1", thousands=",", na_values=["n/a"])
     assert table.dtypes == [("Country", "string"), ("2015", "double"), ("COUNTRY_1", "string"), ("Year", "bigint")]
     assert rows(table) == [("B", None, "b", None), ("Côte, La", 1234.5, None, 2013)]
@@ -23,12 +25,16 @@ def test_districts_from_plain_and_archived_csv(spark, tmp_path):
     with tarfile.open(tmp_path / "packed.tgz", "w:gz") as archive:
         archive.add(tmp_path, "data")
     for name, source in (("plain.csv", "csv"), ("packed.tgz", "archive")):
-        assert rows(read_districts(spark, str(tmp_path / name), source)) == [(7, 1, 2, 3, 4, None, 6, 7, 8, 9, "<1H OCEAN")]
+        assert rows(read_districts(spark, str(tmp_path / name), source)) == [
+            (7, 1, 2, 3, 4, None, 6, 7, 8, 9, "<1H OCEAN")
+        ]
 
 
 def test_json_keyed_by_row_label(spark, tmp_path):
     (tmp_path / "people.json").write_text('{"ann": {"weight": 68.5},\n "bo": {"weight": null}}')
-    assert rows(delimited.read_keyed_json(spark, str(tmp_path), "name", "weight double")) == [("ann", 68.5), ("bo", None)]
+    assert rows(
+        delimited.read_keyed_json(spark, str(tmp_path), "name", "weight double")
+    ) == [("ann", 68.5), ("bo", None)]
 
 
 def test_record_files_take_defaults(spark, tmp_path):
@@ -45,7 +51,9 @@ def test_wrong_or_absent_gdp_headers_are_noticed(frame):
 
 @pytest.mark.parametrize("archive_format", archives.ARCHIVE_FORMATS)
 def test_archives_round_trip_and_never_overwrite(spark, frame, tmp_path, archive_format):
-    members = frame([("a/empty", b""), ("a/é", b"\x00\xff"), ("b/" + "long" * 40, b"x" * 70_000)], "member string, content binary")
+    members = frame(
+        [("a/empty", b""), ("a/é", b"\x00\xff"), ("b/" + "long" * 40, b"x" * 70_000)], "member string, content binary"
+    )
     folder = str(tmp_path / "with space 100%")
     assert archives.write_archives(members, folder, archive_format) == 3
     assert rows(archives.read_archives(spark, folder).drop("archive")) == rows(members)
@@ -62,7 +70,8 @@ def test_files_are_labelled_by_folder(spark, tmp_path):
 
 @pytest.mark.parametrize("shard_format", array_shards.SHARD_FORMATS)
 def test_shards_of_another_width_are_rejected(spark, frame, tmp_path, shard_format):
-    vectors, folder = frame([(2**63 - 1, [0.5, -1.0, 3.0, 4.0])], "id bigint, x array<double>"), str(tmp_path / "shards")
+    vectors = frame([(2**63 - 1, [0.5, -1.0, 3.0, 4.0])], "id bigint, x array<double>")
+    folder = str(tmp_path / "shards")
     array_shards.write_array_shards(vectors, folder, "id", "x", shard_format)
     assert rows(array_shards.read_array_shards(spark, folder, "id", "x", shard_format, 4)) == rows(vectors)
     with pytest.raises(Exception, match="does not hold"):
@@ -79,8 +88,12 @@ def test_shards_holding_pickles_are_refused(spark, tmp_path):
 
 def test_png_files_round_trip(spark, frame, tmp_path):
     pixels, folder = np.arange(24, dtype=np.uint8) * 11, str(tmp_path / "images")
-    image_files.write_png_files(frame([("a b+.png", pixels.tobytes())], "file_name string, rgb binary"), folder, (2, 4, 3))
-    *described, scaled = image_files.read_images(spark, folder).withColumn("scaled", image_files.scaled_pixels()).first()
+    image_files.write_png_files(
+        frame([("a b+.png", pixels.tobytes())], "file_name string, rgb binary"), folder, (2, 4, 3)
+    )
+    *described, scaled = image_files.read_images(spark, folder).withColumn(
+        "scaled", image_files.scaled_pixels()
+    ).first()
     assert described == ["a b+.png", 2, 4, 3, pixels.tobytes()]
     assert_close(scaled, pixels / 255)
 
@@ -88,6 +101,8 @@ def test_png_files_round_trip(spark, frame, tmp_path):
 def test_computed_tables(spark):
     assert_close([value for _, value in rows(synthetic.stepped(spark, 1, 2, 0.3))], np.arange(1, 2, 0.3))
     assert_close([value for _, value in rows(synthetic.linspace(spark, 0, 5 / 3, 6))], np.linspace(0, 5 / 3, 6))
-    assert rows(synthetic.from_function(spark, (2, 3), lambda i, j: 10 * i + j)) == [(i, j, 10 * i + j) for i, j in np.ndindex(2, 3)]
+    assert rows(synthetic.from_function(spark, (2, 3), lambda i, j: 10 * i + j)) == [
+        (i, j, 10 * i + j) for i, j in np.ndindex(2, 3)
+    ]
     arc = np.array([row.x for row in synthetic.make_dataset(spark, "arc", 20, noise=0).collect()])
     assert np.linalg.matrix_rank(arc) == 2

@@ -15,7 +15,8 @@ MESSAGES = {
     "codec that is no charset": (b"Content-Type: text/plain; charset=zlib\n\nhi", None, "text/plain", "hi"),
     "no text": (b"Subject:\nContent-Type: image/png\n\nxx", "", "image/png", None),
     "last html part of an unclosed multipart": (
-        b"Content-Type: multipart/mixed; boundary=b\n\n--b\nContent-Type: text/html\n\n1\n--b\nContent-Type: text/html\n\n2",
+        b"Content-Type: multipart/mixed; boundary=b\n\n"
+        b"--b\nContent-Type: text/html\n\n1\n--b\nContent-Type: text/html\n\n2",
         None,
         "multipart(text/html, text/html)",
         "2",
@@ -34,7 +35,9 @@ MESSAGES = {
 def parsed(frame):
     raw = frame([(name, case[0]) for name, case in MESSAGES.items()], "name string, raw binary")
     messages = raw.select("name", parse_message("raw").alias("message")).select("name", "message.*")
-    return {row[0]: row[1:] for row in messages.select("name", "subject", "layout", best_part("parts")["text"]).collect()}
+    return {
+        row[0]: row[1:] for row in messages.select("name", "subject", "layout", best_part("parts")["text"]).collect()
+    }
 
 
 @pytest.mark.parametrize("name", MESSAGES)

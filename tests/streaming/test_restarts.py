@@ -24,7 +24,7 @@ def folder(tmp_path):
 
 @pytest.fixture
 def deliver(spark, frame, tmp_path, folder):
-    """Runs ``consume(stream)`` after each delivery. The first run is made to look as if it crashed before its commit."""
+    """Runs ``consume(stream)`` after each delivery. The first run loses its commit, as in a crash."""
 
     def run(consume, schema: str, *deliveries):
         for number, delivery in enumerate(deliveries):
@@ -66,7 +66,9 @@ def test_records_wait_for_a_full_batch_and_written_batches_stay(spark, deliver,
 
 def test_moments_equal_one_pass(deliver, folder):
     points = np.random.default_rng(0).normal(1e6, 1, (30, 3))
-    moments = deliver(lambda stream: accumulate_moments(stream, "x", folder), "x array<double>", zip(points[:4]), [], zip(points[4:]))
+    moments = deliver(
+        lambda stream: accumulate_moments(stream, "x", folder), "x array<double>", zip(points[:4]), [], zip(points[4:])
+    )
     assert moments.count == 30
     assert_close(moments.covariance(), np.cov(points.T))
 
@@ -76,12 +78,19 @@ def test_late_observations_take_their_place(deliver, folder):
         return [(number // 10, number, bytes([number])) for number in numbers]
 
     schema = "game bigint, number bigint, content binary"
-    latest = deliver(lambda s: latest_per_key(s, "game", "number", "content", 2, folder), schema, frames(1, 2, 5, 11), frames(3, 5, 0))
+    latest = deliver(
+        lambda s: latest_per_key(s, "game", "number", "content", 2, folder),
+        schema,
+        frames(1, 2, 5, 11),
+        frames(3, 5, 0),
+    )
     assert rows(latest) == [(0, [3, 5], [b"\x03", b"\x05"]), (1, [11], [b"\x0b"])]
 
 
 def test_a_late_old_row_never_displaces_a_newer_one(spark, deliver, folder):
-    buffer = deliver(lambda stream: ReplayBuffer(spark, folder, ["at"], 3).feed(stream), "at int", zip([4, 9, 7, 5]), zip([1, 9, 6]))
+    buffer = deliver(
+        lambda stream: ReplayBuffer(spark, folder, ["at"], 3).feed(stream), "at int", zip([4, 9, 7, 5]), zip([1, 9, 6])
+    )
     assert rows(buffer) == [(6, 2), (7, 1), (9, 0)]
 
 
