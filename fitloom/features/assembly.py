@@ -54,9 +54,8 @@ class Assembler(Step):
 def feature_union(branches: Sequence[Sequence], output: str = "features") -> Pipeline:
     """Run several lists of stages and join the vectors in which they end. Stages add columns, so no join is needed."""
     stages = [stage for branch in branches for stage in branch]
-    return Pipeline(
-        stages=[*stages, Assembler(columns=[branch[-1].settings.output for branch in branches], output=output)]
-    )
+    ends = [branch[-1].settings.output for branch in branches]
+    return Pipeline(stages=[*stages, Assembler(columns=ends, output=output)])
 
 
 class TopFeatures(Step):

@@ -42,9 +42,8 @@ class WordCounter(Step):
         counts = word_counts(df, s.key, normalised_words(s.text, s.lower, s.links, s.numbers, s.strip_punctuation))
         if s.stem:
             counts = merge_stems(counts, s.key).withColumnRenamed("stem", "word")
-        bags = counts.groupBy(column(s.key)).agg(
-            F.map_from_entries(F.collect_list(F.struct("word", "n"))).alias(s.output)
-        )
+        bag = F.map_from_entries(F.collect_list(F.struct("word", "n")))
+        bags = counts.groupBy(column(s.key)).agg(bag.alias(s.output))
         return df.drop(s.text).join(bags, s.key, "left")
 
 
@@ -70,9 +69,8 @@ class WordVectoriserModel(_VectoriserSettings, Fitted):
     def _transform(self, df):
         s = self.settings
         slots = self.vocabulary.count_slots(self._long_counts(df), s.key)
-        entries = slots.groupBy(column(s.key)).agg(
-            F.sort_array(F.collect_list(F.struct("slot", "n"))).alias("_entries")
-        )
+        in_slot_order = F.sort_array(F.collect_list(F.struct("slot", "n")))
+        entries = slots.groupBy(column(s.key)).agg(in_slot_order.alias("_entries"))
         places, counts = (F.coalesce(f"_entries.{field}", F.array()) for field in ("slot", "n"))
         joined = df.drop(s.counts).join(entries, s.key, "left")
         return joined.withColumn(s.output, sparse_vector(places, counts, len(s.words) + 1)).drop("_entries")

@@ -64,27 +64,27 @@ class TrainingSet:
         if s.key:
             columns["key"] = row_key(s.key, s.seed)
         rows = df.where(label.isNotNull()).select(*(value.alias(name) for name, value in columns.items()))
-        sizes = rows.groupBy(*["label"] * classify).agg(
-            F.count("*").alias("n"), F.max(F.size("features")).alias("width")
-        )
+        groups = rows.groupBy("label") if classify else rows.groupBy()
+        sizes = groups.agg(F.expr("count(*) AS n"), F.expr("max(size(features)) AS width"))
         sizes = collect_bounded(sizes, MAX_CLASSES, "classes")
         n_rows = sum(size.n for size in sizes)
         if not n_rows:
             raise ValueError("There are no labelled rows to learn from.")
-        classes = getattr(s, "classes", None) or sorted(size.label for size in sizes) if classify else None
+        classes = None
         if classify:
+            classes = getattr(s, "classes", None) or sorted(size.label for size in sizes)
+            if unexpected := {size.label for size in sizes} - set(classes):
+                raise ValueError(f"The labels {sorted(unexpected)} are not among the classes {classes}.")
             rows = rows.withColumn("label", F.array_position(F.lit(classes), F.col("label")) - 1)
         return cls(rows, n_rows, max(size.width for size in sizes), classes, s.seed)
 
     def sample(self, size: int) -> np.ndarray:
         """The features of at most ``size`` random rows."""
         key = "key" if "key" in self.rows.columns else ["features", "label"]
-        return sample_vectors(
-            self.rows, key, "features", min(size, MAX_SAMPLE_VALUES // self.width), self.seed, self.n_rows
-        )
+        size = min(size, MAX_SAMPLE_VALUES // self.width)
+        return sample_vectors(self.rows, key, "features", size, self.seed, self.n_rows)
 
     def shards(self, prepare=None, width: int | None = None, min_rows: int = MIN_ROWS_PER_SHARD):
         """A context in which the rows are cached as NumPy blocks; ``width`` is that of the prepared features."""
-        return cached_shards(
-            self.rows, shard_count(self.rows, self.n_rows, (width or self.width) + 4, min_rows), prepare
-        )
+        count = shard_count(self.rows, self.n_rows, width or self.width, min_rows)
+        return cached_shards(self.rows, count, prepare)

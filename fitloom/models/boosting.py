@@ -44,9 +44,8 @@ class BoostedTreesModel(Predicts, Fitted):
                 squares.append(residuals @ residuals)
             return len(rows), np.array(squares)
 
-        summary = reduce_batches(
-            df.where(column(label).isNotNull()).select(column(s.features), column(label)), summarise
-        )
+        labelled = df.where(column(label).isNotNull()).select(column(s.features), column(label))
+        summary = reduce_batches(labelled, summarise)
         return summary and (summary[1] / summary[0]).tolist()
 
     def truncated(self, n_trees: int) -> "BoostedTreesModel":
@@ -207,9 +206,11 @@ def _grid_counts(shards: Shards, width: int, n_bins: int) -> Block | None:
     shape, n_cells = (*[n_bins] * width, 2), 2 * n_bins**width
     if n_cells > MAX_GRID_CELLS:
         return None
-    counts = shards.sum(
-        lambda b: np.bincount(np.ravel_multi_index((*b["features"].T, b["label"]), shape), None, n_cells)
-    )
+
+    def count(block: Block) -> np.ndarray:
+        return np.bincount(np.ravel_multi_index((*block["features"].T, block["label"]), shape), minlength=n_cells)
+
+    counts = shards.sum(count)
     *features, labels = np.unravel_index(np.flatnonzero(counts), shape)
     return {"features": np.column_stack(features), "label": labels, "count": counts[counts > 0]}
 

@@ -11,7 +11,7 @@ from fitloom.models.linear import LinearFit
 from fitloom.models.numerics import sigmoid, softmax
 from fitloom.operators.moments import Moments
 from fitloom.runtime.frames import ColumnOrName, column
-from fitloom.runtime.shards import cached_shards, shard_count
+from fitloom.runtime.shards import cached_shards, linear_shard_rows, shard_count
 
 UPDATE_RULES = ("plain", "momentum", "nesterov", "adagrad", "rmsprop", "adam")
 
@@ -96,7 +96,7 @@ ROW_LOSSES = {
 
 def _cached_examples(df: DataFrame, width: int, **columns: ColumnOrName):
     rows = df.select(*(column(value).alias(name) for name, value in columns.items()))
-    return cached_shards(rows, shard_count(rows, rows.count(), width + 4, min_rows=max(512, 65_536 // width)))
+    return cached_shards(rows, shard_count(rows, rows.count(), width, linear_shard_rows(width)))
 
 
 def linear_descent(
@@ -155,9 +155,8 @@ class SoftmaxDescent:
         losses = np.bincount(validates, -np.log(errors[own] + LOG_EPSILON), minlength=2)
         errors[own] -= 1
         errors[validates] = 0
-        return np.bincount(validates, minlength=2), losses, np.vstack(
-            [rows.T @ errors / self.divisor, errors.sum(axis=0)]
-        )
+        gradient = np.vstack([rows.T @ errors / self.divisor, errors.sum(axis=0)])
+        return np.bincount(validates, minlength=2), losses, gradient
 
     def run(self, df: DataFrame, features: str, label: str, validates: ColumnOrName, start: np.ndarray | None = None):
         """Returns the best step's weights and every step's training and validation loss; no steps if a set is empty.

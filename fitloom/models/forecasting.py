@@ -40,9 +40,8 @@ def forecast(
         return F.try_element_at("recent", F.lit(-length))["time"] == column(time) - duration(length - 1, step)
 
     runs = rows.where(is_unbroken(n_lags))
-    runs = pin(
-        runs.select(*by, column(time), F.col("recent.value").alias("run"), is_unbroken(n_lags + 1).alias("trains"))
-    )
+    trains = is_unbroken(n_lags + 1).alias("trains")
+    runs = pin(runs.select(*by, column(time), F.col("recent.value").alias("run"), trains))
     moments = vector_moments(runs.where("trains"), "run")
     fit = least_squares(moments) if moments else LinearFit(np.zeros(n_lags), 0.0, is_unique=False)
     latest = F.max_by(F.slice("run", -n_lags, n_lags), column(time)).alias("run")

@@ -46,9 +46,8 @@ class ForestModel(_Sampling, Predicts, Fitted):
         mean = apply_matrix(lambda rows: trees.total(rows) / len(trees), "array<double>", s.features)
         if s.classes is None:
             return df.withColumn(s.prediction, mean[0])
-        return df.withColumn(s.probabilities, mean).withColumn(
-            s.prediction, class_at(s.classes, argmax(s.probabilities))
-        )
+        most_likely = class_at(s.classes, argmax(s.probabilities))
+        return df.withColumn(s.probabilities, mean).withColumn(s.prediction, most_likely)
 
     def out_of_bag(self) -> Column:
         """For a training row: ``n_trees`` that never saw it, and their mean ``output``, null if there are none."""

@@ -37,9 +37,7 @@ class _FoldProjections:
         for own in self.folds:
             for maps, moments in zip(self.maps, fold((per_fold[other] for other in self.folds if other != own), add)):
                 directions = leading_directions(moments, keep)
-                spread = np.sqrt(
-                    np.einsum("ik,ij,jk->k", directions, moments.covariance(ddof=0), directions).clip(1e-30)
-                )
+                spread = np.sqrt(np.diag(directions.T @ moments.covariance(ddof=0) @ directions).clip(1e-30))
                 maps.append((moments.mean, directions / spread))
 
     def __call__(self, points: np.ndarray) -> np.ndarray:
@@ -60,9 +58,8 @@ def _accuracies(shards: Shards, held_out: np.ndarray, keep: int) -> np.ndarray:
             return values.sum(axis=1), (slopes[:, None] @ inputs)[:, 0], (inputs * curvatures[..., None]).mT @ inputs
 
         values, gradients, hessians = shards.sum(summarise)
-        return values + (penalised * weights**2).sum(axis=1) / 2, gradients + penalised * weights, hessians + np.diag(
-            penalised
-        )
+        costs = values + (penalised * weights**2).sum(axis=1) / 2
+        return costs, gradients + penalised * weights, hessians + np.diag(penalised)
 
     weights = solver.minimise(evaluate, np.zeros((len(held_out), keep + 1)))
 

@@ -34,9 +34,8 @@ class LogisticModel(Predicts, Fitted):
         is_array = isinstance(df.schema[s.features].dataType, ArrayType)
         features = column(s.features) if is_array else vector_to_array(column(s.features))
         chances = apply_matrix(lambda rows: softmax(rows @ weights + intercepts), "array<double>", features)
-        return df.withColumn(s.probabilities, chances).withColumn(
-            s.prediction, class_at(s.classes, argmax(s.probabilities))
-        )
+        most_likely = class_at(s.classes, argmax(s.probabilities))
+        return df.withColumn(s.probabilities, chances).withColumn(s.prediction, most_likely)
 
 
 class LogisticRegression(Supervised, Learner):
@@ -64,7 +63,7 @@ class LogisticRegression(Supervised, Learner):
                 raise ValueError("There are no labelled rows to learn from.")
             classes, n_rows = sorted(sizes), sum(sizes.values())
             tasks = shard_count(rows, n_rows, rows.first().features.size, _MIN_ROWS_PER_TASK)
-            rows = rows.repartition(tasks, *["key"] * bool(s.key)).sortWithinPartitions("key")
+            rows = (rows.repartition(tasks, "key") if s.key else rows.repartition(tasks)).sortWithinPartitions("key")
             fitted = classification.LogisticRegression(
                 regParam=0.0 if math.isinf(s.cost) else 1 / (s.cost * n_rows),
                 standardization=s.standardise,
@@ -73,8 +72,7 @@ class LogisticRegression(Supervised, Learner):
             ).fit(rows.withColumn("label", F.array_position(F.lit(classes), F.col("label")) - 1))
         weights, intercepts = fitted.coefficientMatrix.toArray().T, fitted.interceptVector.toArray()
         if len(classes) <= 2:
+            # MLlib scores only the higher of two classes; the lower one scores 0.
             weights = np.pad(weights, ((0, 0), (1, 0)))[:, : len(classes)]
             intercepts = [0.0, *intercepts][: len(classes)]
-        return self._fitted(
-            LogisticModel, classes=classes, weights=weights.tolist(), intercepts=list(map(float, intercepts))
-        )
+        return self._fitted(LogisticModel, classes=classes, weights=weights, intercepts=intercepts)

@@ -59,9 +59,8 @@ class Architecture:
             np.matmul(outputs[depth].T, errors, out=slots.kernel)
             slots.bias[:] = errors.sum(axis=0)
             if depth:
-                errors = (
-                    errors @ layers[depth].kernel.T + hidden_pull
-                ) * SLOPES[layers[depth - 1].activation](outputs[depth])
+                slopes = SLOPES[layers[depth - 1].activation](outputs[depth])
+                errors = (errors @ layers[depth].kernel.T + hidden_pull) * slopes
                 hidden_pull = 0.0
         return gradient
 
@@ -83,7 +82,7 @@ class NetworkClassifierModel(_NetworkSettings, Predicts, Fitted):
     @property
     def network(self) -> DenseNetwork:
         s = self.settings
-        return DenseNetwork(Architecture(s.sizes, s.activations).layers(np.array(s.weights)), s.divisor)
+        return DenseNetwork(Architecture(s.sizes, s.activations).layers(np.array(s.weights, float)), s.divisor)
 
     def log_table(self, spark: SparkSession) -> DataFrame:
         """Rows of ``epoch``, ``loss`` and ``accuracy``."""
@@ -132,10 +131,10 @@ class NetworkClassifier(_NetworkSettings, Supervised, Learner):
 
         training = Training(Optimizer(s.rule, s.rate), s.epochs, s.batch_size, s.patience, s.save_every, s.seed)
         checkpoints = s.checkpoint_folder and Checkpoints(df.sparkSession, s.checkpoint_folder)
-        n_shards = shard_count(df, data.n_rows, data.width + 4, _ROWS_PER_SHARD)
+        n_shards = shard_count(df, data.n_rows, data.width, _ROWS_PER_SHARD)
         progress = training.run(data.rows, n_shards, net.initial_weights(s.seed), gradient, measure, checkpoints)
         kept = progress.best if s.patience else progress.weights
-        learned = {"sizes": net.sizes, "activations": activations, "weights": kept.tolist(), "log": progress.log}
+        learned = {"sizes": net.sizes, "activations": activations, "weights": kept, "log": progress.log}
         return self._fitted(NetworkClassifierModel, classes=data.classes, **learned)
 
 

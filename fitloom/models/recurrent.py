@@ -97,18 +97,14 @@ class RecurrentRun:
             offsets = inputs.offsets.to_numpy()
             return {"end": ends, "sums": np.add.reduceat(outputs, offsets[:-1] - offsets[0])}
 
-        return pin(
-            segments.withColumn(
-                "run", apply_arrow(summarise, "end array<double>, sums array<double>", "inputs", "start")
-            )
-        )
+        run = apply_arrow(summarise, "end array<double>, sums array<double>", "inputs", "start")
+        return pin(segments.withColumn("run", run))
 
     def _settle(self, segments: DataFrame) -> DataFrame:
         changed = segments
         while True:
-            handed = segments.join(
-                changed.selectExpr("key", "segment + 1 AS segment", "run.end AS given"), ["key", "segment"]
-            )
+            ends = changed.selectExpr("key", "segment + 1 AS segment", "run.end AS given")
+            handed = segments.join(ends, ["key", "segment"])
             stale = handed.where(squared_distance("start", "given") > _SETTLED_DISTANCE**2)
             changed = self._run(stale.withColumn("start", F.col("given")).drop("given"))
             if not changed.count():

@@ -29,9 +29,10 @@ Metric = Callable[[str], Column]
 
 def _per_fold(df: DataFrame, fold_column: str, preparation: Estimator | None, work: Callable) -> dict:
     """Call ``work(training, held_out)`` on the prepared rows of each non-empty fold."""
-    folds = sorted(
-        row[0] for row in collect_bounded(df.select(column(fold_column)).dropna().distinct(), MAX_FOLDS, "folds")
-    )
+    numbers = df.select(column(fold_column)).dropna().distinct()
+    folds = sorted(row[0] for row in collect_bounded(numbers, MAX_FOLDS, "folds"))
+    if len(folds) < 2:
+        raise ValueError("Cross-validation needs rows in at least two folds.")
 
     def run(number):
         training, held_out = df.where(column(fold_column) != number), df.where(column(fold_column) == number)
@@ -160,9 +161,8 @@ def learning_curve(
         def measure(size: int) -> tuple:
             training = numbered.where(F.col("_place") < size)
             model = estimator.fit(training)
-            return size, *(
-                model.transform(rows).agg(metric("prediction")).collect()[0][0] for rows in (training, validation)
-            )
+            scores = (model.transform(rows).agg(metric("prediction")).first()[0] for rows in (training, validation))
+            return size, *scores
 
         rows = concurrently(pool.sparkSession, measure, sizes)
     return local_table(pool.sparkSession, rows, "n_train bigint, train_score double, validation_score double")

@@ -147,9 +147,8 @@ class Trees:
     def predict(self, tree: int, rows: np.ndarray) -> np.ndarray:
         """One tree's output for each row."""
         offsets, depth = np.arange(len(rows)) * rows.shape[1], self.feature.shape[1].bit_length() - 1
-        return self.output[tree].take(
-            descend(rows.ravel(), offsets, self.feature[tree], self.threshold[tree], depth), 0
-        )
+        leaves = descend(rows.ravel(), offsets, self.feature[tree], self.threshold[tree], depth)
+        return self.output[tree].take(leaves, axis=0)
 
     def total(self, rows: np.ndarray) -> np.ndarray:
         """The sum of all trees' outputs for each row."""

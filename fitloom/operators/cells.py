@@ -17,7 +17,10 @@ SAMPLES_PER_CELL = 32
 
 def sample_vectors(df: DataFrame, key, vector: str, size: int, seed=DEFAULT_SEED, n_rows=None) -> np.ndarray:
     """A matrix of ``size`` random vectors, or of all if there are fewer."""
-    return to_numpy(sample_rows(df, key, size, seed, n_rows).select(column(vector)).toArrow()[0], float)
+    sample = sample_rows(df, key, size, seed, n_rows).select(column(vector)).toArrow()
+    if not sample.num_rows:
+        raise ValueError("There are no rows to learn from.")
+    return to_numpy(sample[0], float)
 
 
 def max_cells(width: int) -> int:

@@ -167,7 +167,6 @@ class EmbeddingTable:
             )
         )
         for end in ("first", "last"):
-            documents = lookup(
-                documents, self.vectors.selectExpr(f"word_id AS _{end}", f"vector AS {end}_vector"), f"_{end}"
-            )
+            vectors = self.vectors.selectExpr(f"word_id AS _{end}", f"vector AS {end}_vector")
+            documents = lookup(documents, vectors, f"_{end}")
         return documents.select(column(key), "n_tokens", "first_vector", "last_vector", "mean_vector")

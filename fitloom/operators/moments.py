@@ -1,5 +1,6 @@
 """Count, mean and scatter of a tall table of vectors: all that least squares and principal components need."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -48,6 +49,10 @@ class Moments:
         spread = np.sqrt(np.diag(self.scatter) / self.count)
         return np.where(spread > 0, spread, 1.0)
 
+    def of_columns(self, places: Sequence[int]) -> "Moments":
+        """The moments of only some of the columns."""
+        return Moments(self.count, self.mean[places], self.scatter[np.ix_(places, places)])
+
     def rescaled(self, shift: np.ndarray, scale: np.ndarray) -> "Moments":
         """The moments of ``(row - shift) / scale``."""
         return Moments(self.count, (self.mean - shift) / scale, self.scatter / np.outer(scale, scale))

@@ -69,14 +69,17 @@ def unstack(
         refusal = F.raise_error(F.concat(F.lit("Several different values in one cell of column "), label))
         cells = cells.withColumn(value, F.when(clash, refusal).otherwise(column(value)))
     wide = [F.max(F.when(label == name, column(value))).alias(name) for name in labels]
-    counted = [F.count_if(clash).cast("int").alias(conflicts)] if conflicts else []
-    return cells.groupBy(*map(column, names(index))).agg(*wide, *counted)
+    counted = F.count_if(clash).cast("int").alias(conflicts or "_conflicts")
+    return cells.groupBy(*map(column, names(index))).agg(*wide, counted).drop("_conflicts")
 
 
 def with_margins(df: DataFrame, keys: Sequence[str], aggregates: dict[str, Column]) -> DataFrame:
     """Aggregate by ``keys`` and by every subset of them. Keys become text, ``All`` where they are summed over."""
-    cube = df.dropna(subset=[quoted(key) for key in keys]).cube(*map(column, keys))
-    totals = cube.agg(*(value.alias(name) for name, value in aggregates.items()))
+    rows = df.dropna(subset=[quoted(key) for key in keys])
+    results = [value.alias(name) for name, value in aggregates.items()]
+    if rows.isEmpty():
+        return rows.agg(*(F.lit(MARGIN_LABEL).alias(key) for key in keys), *results)
+    totals = rows.cube(*map(column, keys)).agg(*results)
     return totals.withColumns({key: F.coalesce(column(key).cast("string"), F.lit(MARGIN_LABEL)) for key in keys})
 
 

@@ -55,9 +55,8 @@ def discounted_returns(moves: DataFrame, discount: float, name: str = "discounte
     within = stash(map_groups(rows, ["_range", "episode_id"], ["step_no"], discount_within, schema))
     leads = within.where("_leads").select("_range", "episode_id", name, "_left")
     beyond, carried = {}, []
-    for place, episode, value, length in sorted(
-        collect_bounded(leads, 2 * ordering.MAX_RANGES, "ranges"), reverse=True
-    ):
+    last_range_first = sorted(collect_bounded(leads, 2 * ordering.MAX_RANGES, "ranges"), reverse=True)
+    for place, episode, value, length in last_range_first:
         carried.append((place, episode, beyond.get(episode, 0.0)))
         beyond[episode] = value + discount**length * beyond.get(episode, 0.0)
     carried = local_table(moves.sparkSession, carried, leads.drop("_left").withColumnRenamed(name, "_beyond").schema)

@@ -176,9 +176,8 @@ def contrastive_pairs(df: DataFrame, key: str, label: str, n_pairs: int | None =
     n_pairs = (n_rows if n_pairs is None else n_pairs) // 2 * 2 if n_with_partner and len(classes) > 1 else 0
     spans = [(*entry, start) for entry, start in zip(classes, accumulate(sizes, initial=0))]
     ranked = ordering.with_position(rows, "id", "label", "rank", n_rows)
-    numbered = pin(
-        _per_stratum(ranked, "label", spans, "size bigint, start bigint").selectExpr("*", "start + rank AS at")
-    )
+    placed = _per_stratum(ranked, "label", spans, "size bigint, start bigint")
+    numbered = pin(placed.selectExpr("*", "start + rank AS at"))
 
     pair, is_same, size, start = F.col("pair_no"), F.col("is_same"), F.col("size"), F.col("start")
     same_comes_second = draws.integer(ordering.whole_quotient(pair, 2), "pair kind", 0, 2, seed)
@@ -188,9 +187,8 @@ def contrastive_pairs(df: DataFrame, key: str, label: str, n_pairs: int | None =
     outsider = (start + draws.integer(pair, "right", size, n_rows, seed)) % n_rows
     lefts = pairs.withColumn("at", first).join(numbered, "at", "left")
     lefts = lefts.withColumn("at", F.when(is_same, classmate).otherwise(outsider))
-    both = lefts.selectExpr(
-        "pair_no", "is_same", "at", "id AS left_id", "label AS left_label"
-    ).join(numbered, "at", "left")
+    lefts = lefts.selectExpr("pair_no", "is_same", "at", "id AS left_id", "label AS left_label")
+    both = lefts.join(numbered, "at", "left")
     return both.selectExpr("pair_no", "left_id", "id AS right_id", "left_label", "label AS right_label", "is_same")
 
 

@@ -78,9 +78,8 @@ def life_satisfaction_neighbours(spark: SparkSession, data_dir: str, k: int = 3)
     countries = pin(gdp.join(_satisfaction(spark, data_dir).drop("is_conflict"), "country", "left"))
     countries = pin(with_position(countries, "country", name="id")).withColumn("point", F.array("gdp_per_capita"))
     known, unknown = (countries.where(f"life_satisfaction IS {state}") for state in ("NOT NULL", "NULL"))
-    nearest = with_targets(
-        nearest_neighbours(unknown, known, "id", "point", k), known, "id", "country", "life_satisfaction"
-    )
+    nearest = nearest_neighbours(unknown, known, "id", "point", k)
+    nearest = with_targets(nearest, known, "id", "country", "life_satisfaction")
     estimates = in_rank_order(nearest, "country", "life_satisfaction").select(
         F.col("query_id").alias("id"),
         F.col("country").alias("neighbours"),

@@ -50,6 +50,5 @@ def digits_corrupt(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED)
     """Make three noisy copies of every image for denoising models: integer noise, Gaussian noise and dropout."""
     levels_and_divisors = {"integer": (100, 1.0), "gaussian": (1.0, WHITE), "dropout": (0.3, WHITE)}
     copies = {kind: {"noisy": corrupt("pixels", KEY, kind, *how, seed)} for kind, how in levels_and_divisors.items()}
-    return variants(read_digits(spark, data_dir, spread=True), "noise_kind", copies).select(
-        KEY, "noise_kind", "label", "noisy"
-    )
+    noisy = variants(read_digits(spark, data_dir, spread=True), "noise_kind", copies)
+    return noisy.select(KEY, "noise_kind", "label", "noisy")

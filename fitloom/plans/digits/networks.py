@@ -28,9 +28,8 @@ SAVED_LAYERS = {"dense1": "elu", "dense2": "elu", "logits": "softmax"}
 
 def saved_network(spark: SparkSession, data_dir: str) -> DenseNetwork:
     """The digit classifier in the ``net_weights`` table. Its ``part`` stops at, or starts from, any layer."""
-    return DenseNetwork.load(
-        load_tensors(read_table(spark, data_dir, "net_weights"), *SAVED_LAYERS), SAVED_LAYERS, WHITE
-    )
+    tensors = load_tensors(read_table(spark, data_dir, "net_weights"), *SAVED_LAYERS)
+    return DenseNetwork.load(tensors, SAVED_LAYERS, WHITE)
 
 
 @job
@@ -96,9 +95,8 @@ def digits_network_training(
         checkpoint_folder=outputs.path("checkpoints"),
     ).fit(split_by_id(images.where(LABELLED_TRAIN), KEY, name="validates"))
     outputs.write(weights=tensor_table(spark, model.network.tensors()), validation_log=model.log_table(spark))
-    network = DenseNetwork.load(
-        load_tensors(spark.read.parquet(outputs.path("weights"))), model.settings.activations, WHITE
-    )
+    reloaded = load_tensors(spark.read.parquet(outputs.path("weights")))
+    network = DenseNetwork.load(reloaded, model.settings.activations, WHITE)
     scored = images.where(IS_TEST).select(KEY, "label", network.output("pixels").alias("probabilities"))
     return scored.withColumn("predicted", argmax("probabilities"))
 

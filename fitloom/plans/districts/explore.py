@@ -1,5 +1,7 @@
 """Getting to know the districts: profiles, correlations, maps, rankings and cleaning."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +25,8 @@ from fitloom.plans.outputs import Outputs
 from fitloom.runtime.frames import local_table
 from fitloom.runtime.session import together
 
+DEAREST_FIRST = [ordering.desc(TARGET), KEY]
+
 
 @job
 def district_profile(spark: SparkSession, data_dir: str, output_dir: str | None = None, transposed=False) -> DataFrame:
@@ -61,12 +65,24 @@ def district_density_map(spark: SparkSession, data_dir: str, cells_per_degree: i
     return summaries.density_grid(on_earth, "longitude", "latitude", cells_per_degree, aggregates)
 
 
+def _valued(spark: SparkSession, data_dir: str) -> DataFrame:
+    return columns.missing_as_null(read_districts(spark, data_dir), [TARGET])
+
+
+def top_and_bottom_districts(spark: SparkSession, data_dir: str, k: int = 5) -> tuple[DataFrame, DataFrame]:
+    """The first and the last ``k`` districts of the ranking, found without ranking the others."""
+    districts = _valued(spark, data_dir)
+    return ordering.head(districts, DEAREST_FIRST, k), ordering.tail(districts, DEAREST_FIRST, k)
+
+
+def districts_at(spark: SparkSession, data_dir: str, places: slice | Sequence[int]) -> DataFrame:
+    """The districts at a range, stride or list of places in the ranking."""
+    return ordering.take(_valued(spark, data_dir), DEAREST_FIRST, places, "row_position")
+
+
 @job
 def district_ranking(spark: SparkSession, data_dir: str, chunks: int = 100) -> DataFrame:
-    """Rank all districts from the dearest down, with running totals and consecutive chunks of equal size.
-
-    For only the ends or some places of an order, see ``head``, ``tail`` and ``take`` in ``operators.ordering``.
-    """
+    """Rank all districts from the dearest down, with running totals and consecutive chunks of equal size."""
     income = finite("median_income")
     scans = {
         "row_position": ordering.position(),
@@ -74,9 +90,9 @@ def district_ranking(spark: SparkSession, data_dir: str, chunks: int = 100) -> D
         "incomes": ordering.running_sum(income),
         "n_incomes": ordering.running_count(income),
     }
-    districts = read_districts(spark, data_dir).withColumn("value", finite(TARGET))
+    districts = _valued(spark, data_dir)
     n_rows = districts.count()
-    return ordering.scan(districts, scans, [ordering.desc("value"), KEY], n_rows=n_rows).select(
+    return ordering.scan(districts, scans, DEAREST_FIRST, n_rows=n_rows).select(
         KEY,
         "row_position",
         "running_population",
@@ -146,7 +162,5 @@ def district_proximity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     moments = summaries.aggregate(districts, "value", ["count", "mean", "std", "max"], CATEGORY)
     quartiles = summaries.quantiles(districts, "value", [0.25, 0.5, 0.75], CATEGORY).toDF(CATEGORY, "value_quartiles")
     age = summaries.mode(districts, "housing_median_age", CATEGORY).toDF(CATEGORY, "commonest_age", "n_commonest_age")
-    dearest = summaries.extreme_rows(districts, "value", CATEGORY).groupBy(CATEGORY).agg(
-        F.count("*").alias("n_dearest")
-    )
+    dearest = summaries.extreme_rows(districts, "value", CATEGORY).groupBy(CATEGORY).count().toDF(CATEGORY, "n_dearest")
     return moments.join(quartiles, CATEGORY, "left").join(age, CATEGORY, "left").join(dearest, CATEGORY, "left")

@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from fitloom.features.assembly import Assembler
 from fitloom.features.numeric import Imputer, StandardScaler
 from fitloom.models.descent import UPDATE_RULES, Optimizer, least_squares_descent
-from fitloom.models.linear import ElasticNet, Lasso, LinearRegression, Ridge
+from fitloom.models.linear import ElasticNet, Lasso, LinearRegression, Ridge, least_squares, with_target
 from fitloom.models.selection import cross_val_predict, linear_learning_curve
 from fitloom.models.svm import SupportVectorRegressor, outside_tube
 from fitloom.operators import metrics
 from fitloom.operators.columns import variants
 from fitloom.operators.joins import concat
-from fitloom.operators.moments import Moments, vector_moments
+from fitloom.operators.moments import Moments, grouped_moments, vector_moments
 from fitloom.operators.sampling import assign_folds
 from fitloom.plans.catalogue import job
 from fitloom.plans.districts.inputs import (
@@ -110,12 +110,25 @@ def housing_gradient_descent(
 def housing_learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how a linear model's training and validation errors change with each tenth of the training rows."""
     districts = with_split(complete(read_districts(spark, data_dir)))
-    curve = linear_learning_curve(
-        districts.where("NOT is_test"), districts.where("is_test"), F.array(*INPUTS), TARGET, KEY
-    )
+    pool, validation = districts.where("NOT is_test"), districts.where("is_test")
+    curve = linear_learning_curve(pool, validation, F.array(*INPUTS), TARGET, KEY)
     return curve.withColumnRenamed("step", "tenth")
 
 
+@job
+def housing_polynomial_degrees(spark: SparkSession, data_dir: str, max_degree: int = 6) -> DataFrame:
+    """Fit house value as ever higher polynomials of income, to see where more terms stop helping."""
+    districts, income = with_split(complete(read_districts(spark, data_dir))), ["median_income"]
+    stages = [StandardScaler(columns=income), PolynomialFeatures(columns=income, degree=max_degree, bias=False)]
+    powers = Pipeline(stages=stages).fit(districts.where("NOT is_test")).transform(districts)
+    sides, rows = grouped_moments(powers, with_target("polynomial", "actual"), "is_test"), []
+    for degree in range(1, max_degree + 1) if len(sides) == 2 else ():
+        training, test = (sides[is_test].of_columns([*range(degree), -1]) for is_test in (False, True))
+        fit = least_squares(training)
+        rows.append((degree, fit.mse(training) ** 0.5, fit.mse(test) ** 0.5))
+    return local_table(spark, rows, "degree int, train_rmse double, test_rmse double")
+
+
 @job
 def housing_preparation_search(spark: SparkSession, data_dir: str, output_dir: str | None = None, folds=5) -> DataFrame:
     """Choose how to fill gaps by cross-validating a linear model, and refit with the best way on all districts."""
@@ -124,18 +137,16 @@ def housing_preparation_search(spark: SparkSession, data_dir: str, output_dir: s
     districts = stash(assign_folds(labelled, KEY, folds))
 
     def model(strategy: str) -> Pipeline:
-        stages = [
-            Imputer(columns=INPUTS, strategy=strategy), Assembler(columns=INPUTS), LinearRegression(label="actual")
-        ]
+        fill = Imputer(columns=INPUTS, strategy=strategy)
+        stages = [fill, Assembler(columns=INPUTS), LinearRegression(label="actual")]
         return Pipeline(stages=stages)
 
     def out_of_fold(strategy: str) -> DataFrame:
         predicted = cross_val_predict(districts, [model(strategy)])
         return predicted.select(F.lit(strategy).alias("strategy"), KEY, "fold", "actual", "prediction")
 
-    predictions = outputs.keep(
-        "out_of_fold", concat(concurrently(spark, out_of_fold, ["mean", "median", "most_frequent"]))
-    )
+    strategies = ["mean", "median", "most_frequent"]
+    predictions = outputs.keep("out_of_fold", concat(concurrently(spark, out_of_fold, strategies)))
     report = metrics.regression_report(predictions, "actual", "prediction", ["strategy", "fold"])
     overall = F.sqrt(F.avg("mse").over(Window.partitionBy("strategy")))
     scores = pin(report.select("strategy", "fold", F.col("n").alias("n_rows"), "rmse", overall.alias("cv_rmse")))

@@ -42,11 +42,10 @@ def district_resamples(
 ) -> DataFrame:
     """Draw full-size bootstrap samples and many small subsets without replacement, for training ensembles."""
     resampler = sampling.Resampler(read_districts(spark, data_dir).select(KEY), KEY)
-    bootstraps = resampler.draw(n_bootstraps, seed=seed).withColumn("sample_kind", F.lit("bootstrap"))
-    subsets = resampler.draw(n_subsets, subset_size, replace=False, seed=seed).withColumn(
-        "sample_kind", F.lit("subset")
-    )
-    return bootstraps.unionByName(subsets).select("sample_kind", "set_no", "draw_no", KEY, "set_size")
+    bootstraps = resampler.draw(n_bootstraps, seed=seed)
+    subsets = resampler.draw(n_subsets, subset_size, replace=False, seed=seed)
+    both = bootstraps.withColumn("kind", F.lit("bootstrap")).unionByName(subsets.withColumn("kind", F.lit("subset")))
+    return both.selectExpr("kind AS sample_kind", "set_no", "draw_no", KEY, "set_size")
 
 
 @job

@@ -33,9 +33,8 @@ def read_vectors(spark: SparkSession, data_dir: str, spread: bool = False) -> Da
 def embedding_geometry(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Measure each vector against the centre of its class: norms, angle, projection and kernel similarities."""
     lengths = read_table(spark, data_dir, "embeddings").select(KEY, F.array_size("embedding").alias("length"))
-    Outputs(spark, output_dir, "embedding_geometry").write(
-        wrong_length=lengths.where(~F.col("length").eqNullSafe(WIDTH))
-    )
+    wrong_length = lengths.where(~F.col("length").eqNullSafe(WIDTH))
+    Outputs(spark, output_dir, "embedding_geometry").write(wrong_length=wrong_length)
     labelled = read_vectors(spark, data_dir, spread=True).dropna(subset="label")
     pair = "vector", "mean"
     return lookup(labelled, pin(mean_vectors(labelled, "vector", WIDTH, "label")), "label").select(
@@ -55,9 +54,8 @@ def embedding_geometry(spark: SparkSession, data_dir: str, output_dir: str | Non
 def embedding_activations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply each of the standard activation functions to every vector."""
     cases = {kind: {"activated": activations.activate("vector", kind)} for kind in activations.ACTIVATIONS}
-    return variants(read_vectors(spark, data_dir, spread=True), "activation", cases).select(
-        KEY, "activation", "activated"
-    )
+    activated = variants(read_vectors(spark, data_dir, spread=True), "activation", cases)
+    return activated.select(KEY, "activation", "activated")
 
 
 @job

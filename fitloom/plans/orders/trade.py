@@ -52,9 +52,8 @@ def party_concat(spark: SparkSession, data_dir: str, shared_only: bool = False)
         F.lit("supplier"), "s_suppkey", "s_name", "s_nationkey", "s_acctbal"
     )
     parties = joins.concat([customers.toDF(*shared, "segment"), suppliers.toDF(*shared)], shared_only)
-    return parties.withColumn("search_name", search_key("party_name")).withColumn(
-        "name_length", F.length("search_name")
-    )
+    search_name = search_key("party_name")
+    return parties.withColumns({"search_name": search_name, "name_length": F.length(search_name)})
 
 
 @job

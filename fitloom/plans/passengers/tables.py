@@ -23,7 +23,8 @@ def passenger_export_round_trip(spark: SparkSession, data_dir: str, output_dir:
     """Export the passengers as CSV and as JSON, and return what reading both back gives."""
     passengers, outputs = read_table(spark, data_dir, "passengers"), Outputs(spark, output_dir, "passenger_export")
     formats = {
-        "csv": (delimited.write_csv, delimited.read_written_csv), "json": (delimited.write_json, delimited.read_json)
+        "csv": (delimited.write_csv, delimited.read_written_csv),
+        "json": (delimited.write_json, delimited.read_json),
     }
 
     def round_trip(name: str) -> DataFrame:

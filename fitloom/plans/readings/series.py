@@ -40,9 +40,8 @@ def bin_aggregates() -> dict[str, Column]:
 @job
 def reading_resample(spark: SparkSession, data_dir: str, hours: float = 2) -> DataFrame:
     """Downsample every station to bins of some hours, keeping the empty bins."""
-    bins = timeseries.resample(
-        read_series(spark, data_dir), "local_time", timedelta(hours=hours), bin_aggregates(), STATION
-    )
+    series = read_series(spark, data_dir)
+    bins = timeseries.resample(series, "local_time", timedelta(hours=hours), bin_aggregates(), STATION)
     return bins.fillna(0, "n")
 
 
@@ -75,9 +74,8 @@ def reading_running_mean(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def reading_windows(spark: SparkSession, data_dir: str, n_steps: int = 20) -> DataFrame:
     """Cut every station's series into training examples: a window of values and the same window one step later."""
-    windows = sequences.sliding_windows(
-        stash(read_series(spark, data_dir)), "temperature", n_steps, IN_TIME_ORDER, STATION
-    )
+    series = stash(read_series(spark, data_dir))
+    windows = sequences.sliding_windows(series, "temperature", n_steps, IN_TIME_ORDER, STATION)
     return windows.select(KEY, STATION, "inputs", "targets")
 
 

@@ -17,9 +17,11 @@ from fitloom.models.ensembles import hard_vote
 from fitloom.models.forests import ForestClassifier, single_tree
 from fitloom.models.logistic import LogisticRegression
 from fitloom.models.neural import NetworkClassifier
+from fitloom.models.selection import predict_aside
 from fitloom.models.svm import SupportVectorClassifier, violates_margin
 from fitloom.operators import metrics, sampling
 from fitloom.operators.columns import variants
+from fitloom.operators.reshape import stack
 from fitloom.plans.catalogue import job
 from fitloom.plans.outputs import Outputs
 from fitloom.plans.shapes.inputs import KEY, PLANE, read_moons
@@ -32,9 +34,8 @@ from fitloom.sources.synthetic import feature_grid
 @job
 def moons_perceptron(spark: SparkSession, data_dir: str, passes: int = 20) -> DataFrame:
     """Train a perceptron in batch form and record its weights and mistakes after each pass."""
-    history = linear_descent(
-        read_moons(spark, data_dir), "features", "label", 2, "perceptron", Optimizer(rate=1.0), passes
-    )
+    points = read_moons(spark, data_dir)
+    history = linear_descent(points, "features", "label", len(PLANE), "perceptron", Optimizer(rate=1.0), passes)
     rows = [(no, *fit.weights, fit.intercept, int(mistakes)) for no, (fit, mistakes) in enumerate(history, start=1)]
     return local_table(spark, rows, "pass_no int, w1 double, w2 double, bias double, n_mistakes bigint")
 
@@ -135,6 +136,23 @@ def moons_bagging_oob(
     return scored
 
 
+@job
+def moons_small_trees(spark: SparkSession, data_dir: str, n_trees: int = 1000, subset_size: int = 100) -> DataFrame:
+    """Compare on test points one tree grown on a small subset, many such trees together, and one tree grown on all."""
+    points = sampling.split_by_id(read_moons(spark, data_dir), KEY)
+    training, test = points.where("NOT is_test"), points.where("is_test")
+    tree, share = single_tree(ForestClassifier, depth=5, key=KEY), min(1.0, subset_size / max(training.count(), 1))
+    candidates = {
+        "small_tree": {tree.sample_share: share},
+        "small_trees_together": {tree.sample_share: share, tree.n_trees: n_trees},
+        "full_tree": {},
+    }
+    for number, model in tree.fitMultiple(training, list(candidates.values())):
+        test = predict_aside(model, test, list(candidates)[number])
+    guesses = stack(test, "label", list(candidates), "model", "guess").groupBy("model")
+    return guesses.agg(F.count("*").alias("n_test"), metrics.accuracy("label", "guess").alias("accuracy"))
+
+
 @job
 def moons_voting(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Combine logistic regression, a forest and a kernel classifier by majority and by mean probability."""
@@ -146,7 +164,9 @@ def moons_voting(spark: SparkSession, data_dir: str, output_dir: str | None = No
     ]
     models = concurrently(spark, lambda learner: learner.fit(points.where("NOT is_test")), learners)
     chances = {
-        "p_logistic": probability_of(models[0], 1), "p_forest": probability_of(models[1], 1), "p_svm": F.col("p_svm")
+        "p_logistic": probability_of(models[0], 1),
+        "p_forest": probability_of(models[1], 1),
+        "p_svm": F.col("p_svm"),
     }
     said = {name.removeprefix("p_"): (F.col(name) > 0.5).cast("int") for name in chances}
     votes = {"hard_vote": hard_vote(*said.values()), "soft_vote": (sum(map(F.col, chances)) / 3 > 0.5).cast("int")}

@@ -59,6 +59,5 @@ def moons_feature_maps(spark: SparkSession, data_dir: str) -> DataFrame:
         Assembler(columns=PLANE, output="scaled"),
     ]
     rotated = affine("features", [[half, half], [-half, half]]).alias("rotated")
-    return Pipeline(stages=stages).fit(points).transform(points).select(
-        KEY, "scaled", "polynomial", "similarities", rotated
-    )
+    mapped = Pipeline(stages=stages).fit(points).transform(points)
+    return mapped.select(KEY, "scaled", "polynomial", "similarities", rotated)

@@ -88,8 +88,7 @@ def stream_frame_stack(
 ) -> DataFrame:
     """Combine each game's most recent screens as they arrive, fading them or ``as_channels``, so that motion shows."""
     frames = reduced_frames(stream_table(spark, data_dir, "game_frames"), COURT)
-    latest = latest_per_key(
-        frames, "game_id", "frame_no", "reduced", n, Outputs(spark, output_dir, "frame_stacks").folder
-    )
+    folder = Outputs(spark, output_dir, "frame_stacks").folder
+    latest = latest_per_key(frames, "game_id", "frame_no", "reduced", n, folder)
     image = COURT.as_channels("payloads").alias("channels") if as_channels else COURT.fade("payloads").alias("faded")
     return latest.select("game_id", F.col("numbers").alias("frame_nos"), image)

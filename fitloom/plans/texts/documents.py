@@ -32,9 +32,8 @@ def _token_vocabulary(documents: DataFrame, size: int) -> corpus.Vocabulary:
 @job
 def page_plain_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reduce each web page to plain text, marking links with the word HYPERLINK."""
-    return read_table(spark, data_dir, "pages", spread=True).select(
-        "page_id", text.html_to_text("html").alias("plain_text")
-    )
+    pages = read_table(spark, data_dir, "pages", spread=True)
+    return pages.select("page_id", text.html_to_text("html").alias("plain_text"))
 
 
 @job

@@ -1,5 +1,7 @@
 """Reading a corpus of raw mail and filtering out the spam."""
 
+from functools import partial
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,9 +39,8 @@ def unpack_mail_archives(spark: SparkSession, data_dir: str, output_dir: str | N
     archive_format = F.regexp_extract("archive", r"\.(tar\.gz|tar\.bz2|[a-z]+)\z", 1).alias("archive_format")
     messages = members.select(archive_format, "folder", "file_name", F.expr("folder <=> 'spam' AS is_spam"), "content")
     stored = Outputs(spark, output_dir, "unpack_mail_archives").keep("messages", messages)
-    return stored.withColumns(
-        {"n_bytes": F.length("content").cast("long"), "content_md5": F.md5("content")}
-    ).drop("content")
+    checksums = {"n_bytes": F.length("content").cast("long"), "content_md5": F.md5("content")}
+    return stored.withColumns(checksums).drop("content")
 
 
 @job
@@ -47,9 +48,8 @@ def mail_parse(spark: SparkSession, data_dir: str, output_dir: str | None = None
     """Parse each message into its subject and best text part, and write all headers as name and value rows."""
     parsed = _messages(spark, data_dir).select(KEY, "is_spam", parse_message("raw_bytes").alias("message"))
     parsed = stash(parsed.select(KEY, "is_spam", "message.*").withColumn("body", best_part("parts")).drop("parts"))
-    headers = parsed.select(KEY, F.posexplode("headers").alias("header_no", "header")).select(
-        KEY, "header_no", "header.*"
-    )
+    numbered = parsed.select(KEY, F.posexplode("headers").alias("header_no", "header"))
+    headers = numbered.select(KEY, "header_no", "header.*")
     unreadable = parsed.select(KEY, "error").dropna()
     Outputs(spark, output_dir, "mail_parse").write(headers=headers, unreadable=unreadable)
     return parsed.selectExpr(KEY, "is_spam", "subject", "body.type AS body_type", "body.text AS body")
@@ -76,17 +76,9 @@ def spam_filter(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     classifier = LogisticRegression(label="is_spam", key=KEY, prediction="predicted", max_passes=40, tolerance=1e-4)
 
     def cross_validate():
-        in_folds = lookup(
-            training, pin(assign_folds(training.select(KEY, "is_spam"), KEY, folds, "is_spam")), [KEY, "is_spam"]
-        )
-        return search(
-            in_folds,
-            classifier,
-            [{}],
-            lambda said: metrics.accuracy("is_spam", said),
-            vectoriser,
-            prediction="predicted",
-        )
+        assigned = pin(assign_folds(training.select(KEY, "is_spam"), KEY, folds, "is_spam").drop("is_spam"))
+        in_folds, accuracy = lookup(training, assigned, KEY), partial(metrics.accuracy, "is_spam")
+        return search(in_folds, classifier, [{}], accuracy, vectoriser, lowest_wins=False, prediction="predicted")
 
     fitted, accuracy = together(spark, lambda: Pipeline(stages=[vectoriser, classifier]).fit(training), cross_validate)
     scored = fitted.transform(mails).withColumn("probability", probability_of(fitted.stages[-1], True))

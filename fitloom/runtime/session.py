@@ -28,6 +28,7 @@ RECOMMENDED_SETTINGS = {
 CONCURRENT_JOBS = 6
 
 _PACKAGE_FOLDER = Path(__file__).resolve().parents[1]
+_changing_settings = threading.RLock()
 _shipping = threading.Lock()
 _shipped_to: set[int] = set()
 _side_by_side = ContextVar("side_by_side", default=1)
@@ -51,18 +52,19 @@ def fair_share(spark: SparkSession) -> int:
 
 @contextmanager
 def temporary_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Change some of the session's SQL settings for the duration of a ``with`` block."""
-    before = {name: spark.conf.get(name, None) for name in settings}
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
+    """Change some of the session's SQL settings for the duration of a ``with`` block, one thread at a time."""
+    with _changing_settings:
+        before = {name: spark.conf.get(name, None) for name in settings}
+        try:
+            for name, value in settings.items():
                 spark.conf.set(name, value)
+            yield
+        finally:
+            for name, value in before.items():
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)
 
 
 def ship_package(spark: SparkSession) -> None:

@@ -17,6 +17,7 @@ from fitloom.runtime.session import fair_share
 
 VALUES_PER_SHARD = 16_000_000
 MIN_ROWS_PER_SHARD = 2048
+_VALUES_BESIDE_FEATURES = 4
 
 Block = dict[str, np.ndarray]
 
@@ -46,12 +47,17 @@ class Shards:
 def shard_count(df: DataFrame, rows: int, width: int, min_rows: int = MIN_ROWS_PER_SHARD) -> int:
     """Enough shards to keep each small and the cores evenly busy, but none that is nearly empty."""
     cores = fair_share(df.sparkSession)
-    needed = math.ceil(rows * width / VALUES_PER_SHARD)
+    needed = math.ceil(rows * (width + _VALUES_BESIDE_FEATURES) / VALUES_PER_SHARD)
     if needed > cores:
         return cores * math.ceil(needed / cores)
     return max(1, needed, min(cores, rows // min_rows))
 
 
+def linear_shard_rows(width: int) -> int:
+    """The fewest rows worth a task when a pass costs only a matrix product."""
+    return min(16_384, max(1024, 1_000_000 // width))
+
+
 @contextmanager
 def cached_shards(df: DataFrame, count: int, prepare: Callable[[Block], Block] | None = None) -> Iterator[Shards]:
     """Spread ``df`` evenly over ``count`` shards, apply ``prepare`` to each block once and cache the result.

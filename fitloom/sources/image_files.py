@@ -27,9 +27,8 @@ def encode_png(pixels: np.ndarray) -> bytes:
     height, width, channels = pixels.shape
     header = struct.pack(">IIBBBBB", width, height, 8, _PNG_COLOUR_TYPES[channels], 0, 0, 0)
     unfiltered_lines = np.pad(pixels.reshape(height, -1), ((0, 0), (1, 0))).tobytes()
-    return _PNG_SIGNATURE + chunk(b"IHDR", header) + chunk(
-        b"IDAT", zlib.compress(unfiltered_lines)
-    ) + chunk(b"IEND", b"")
+    chunks = chunk(b"IHDR", header), chunk(b"IDAT", zlib.compress(unfiltered_lines)), chunk(b"IEND", b"")
+    return _PNG_SIGNATURE + b"".join(chunks)
 
 
 def write_png_files(images: DataFrame, folder: str, shape: tuple[int, int, int]) -> int:

@@ -30,9 +30,6 @@ def parse_records(lines: DataFrame, n_features: int = 2, default: int = -1) -> D
     features = F.array(*(finite(field(place, DECIMAL, "double")) for place in range(n_features)))
     rows = rows.withColumns({"features": features, "target": field(n_features, INTEGER, "int")})
     present = [F.col("features")[place].isNotNull() for place in range(n_features)]
-    rows = rows.withColumn(
-        "is_valid", row_all(F.size("_fields") == n_features + 1, F.col("target").isNotNull(), *present)
-    )
-    return rows.withColumns(
-        {name: F.when(F.col("is_valid"), F.col(name)) for name in ("features", "target")}
-    ).drop("_fields")
+    is_valid = row_all(F.size("_fields") == n_features + 1, F.col("target").isNotNull(), *present)
+    if_valid = {name: F.when(F.col("is_valid"), F.col(name)) for name in ("features", "target")}
+    return rows.withColumn("is_valid", is_valid).withColumns(if_valid).drop("_fields")

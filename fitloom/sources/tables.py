@@ -26,9 +26,8 @@ def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: i
     """Read one table as a stream of its files, with the schema that it has now."""
     path = f"{folder}/{name}.parquet"
     table = spark.read.parquet(path)
-    reader = spark.readStream.schema(table.schema).option(
-        "maxFilesPerTrigger", files_per_batch or 16 * parallelism(spark)
-    )
+    files_per_batch = files_per_batch or 16 * parallelism(spark)
+    reader = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch)
     is_single_file = [qualified(spark, file) for file in table.inputFiles()[:1]] == [qualified(spark, path)]
     # A file source takes a folder or a pattern, so a single file is named by a pattern that only it matches.
     return reader.parquet(f"{folder}/{{{name}}}.parquet" if is_single_file else path)

@@ -59,9 +59,9 @@ class ReplayBuffer:
         """Take in a stream and return the buffer, in which the newest row has ``age_rank`` 0."""
         drain_batches(stream, self._folder, self._admit)
         stored = self._versions.latest()
-        return local_table(
-            self._spark, [], stream.withColumn("age_rank", F.lit(0)).schema
-        ) if stored is None else stored
+        if stored is None:
+            return local_table(self._spark, [], stream.selectExpr("*", "0L AS age_rank").schema)
+        return stored
 
     def _admit(self, arrived: DataFrame, batch_id: int) -> None:
         if (stored := self._versions.latest()) is not None:

@@ -9,14 +9,14 @@ from fitloom.operators.sampling import shuffle
 from fitloom.runtime.frames import cached, local_table
 from fitloom.sources.records import parse_records
 from fitloom.sources.versioned import TableVersions
-from fitloom.streaming.runner import drain, drain_batches
+from fitloom.streaming.runner import drain, drain_batches, without_nearby_repeats
 
 LINE_KEY = ["file_name", "line_no"]
 
 
 def _once(lines: DataFrame) -> DataFrame:
     """A line may be delivered again at any time, so the key of every line is kept in Spark's state store."""
-    return lines.select(*LINE_KEY, "raw_line").dropDuplicates(LINE_KEY)
+    return without_nearby_repeats(lines.select(*LINE_KEY, "raw_line"), LINE_KEY).dropDuplicates(LINE_KEY)
 
 
 def ingest_records(lines: DataFrame, folder: str, n_features: int = 2) -> DataFrame:
@@ -45,9 +45,7 @@ class MinibatchQueue:
 
     def feed(self, lines: DataFrame) -> None:
         """Batch the valid records of a stream of lines."""
-        records = parse_records(_once(lines), self._n_features).where("is_valid").select(
-            *LINE_KEY, "features", "target"
-        )
+        records = parse_records(_once(lines), self._n_features).where("is_valid").drop("raw_line", "is_valid")
         drain_batches(records, self._folder, self._hand_out)
 
     def _hand_out(self, records: DataFrame, batch_id: int) -> None:
@@ -76,6 +74,6 @@ class MinibatchQueue:
     def batches(self) -> DataFrame:
         """All records handed out so far, with their ``batch_no`` and ``slot``."""
         stored = self._versions.read()
-        return local_table(self._spark, [], self._SCHEMA) if stored is None else stored.where("NOT is_waiting").drop(
-            "is_waiting"
-        )
+        if stored is None:
+            return local_table(self._spark, [], self._SCHEMA)
+        return stored.where("NOT is_waiting").drop("is_waiting")

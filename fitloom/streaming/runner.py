@@ -2,9 +2,12 @@
 
 from collections.abc import Callable
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from fitloom.runtime.batches import map_batches, to_numpy
 from fitloom.runtime.session import ship_package, temporary_settings
 from fitloom.runtime.storage import is_local
 
@@ -29,6 +32,20 @@ def drain_batches(stream: DataFrame, folder: str, handle: Callable[[DataFrame, i
     drain(stream.sparkSession, stream.writeStream.outputMode(mode).foreachBatch(handle), folder)
 
 
+def without_nearby_repeats(stream: DataFrame, key: list[str]) -> DataFrame:
+    """Keep one row per key within each Arrow batch.
+
+    On a stream, ``dropDuplicates`` shuffles every copy of a row to one task. This thins out a flood of them first.
+    """
+
+    def first_of_each(batch: pa.RecordBatch):
+        numbered = pa.table(batch).select(key).append_column("_row", pa.array(np.arange(batch.num_rows)))
+        kept = batch.take(to_numpy(numbered.group_by(key, use_threads=False).aggregate([("_row", "min")])["_row_min"]))
+        yield dict(zip(kept.schema.names, kept.columns))
+
+    return map_batches(stream, first_of_each, stream.schema)
+
+
 def consume(rows: DataFrame) -> None:
     """Compute a micro-batch and keep nothing. A stateful stream needs this even for a batch that is already stored."""
     rows.write.format("noop").mode("append").save()

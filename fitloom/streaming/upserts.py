@@ -10,7 +10,7 @@ from fitloom.functions import calendar
 from fitloom.operators.timeseries import occupied_bins
 from fitloom.runtime.frames import column, local_table, names
 from fitloom.sources.versioned import KeyedTable
-from fitloom.streaming.runner import consume, drain_batches
+from fitloom.streaming.runner import consume, drain_batches, without_nearby_repeats
 
 Names = str | Sequence[str]
 
@@ -44,12 +44,11 @@ def maintain_bins(
     more than that before the newest one are closed: their state is freed and rows for them may be dropped.
     """
     identity, groups = names(row_id), names(by)
+    stream = without_nearby_repeats(stream.where(column(time).isNotNull()), identity)
     if lateness is not None:
         seconds = calendar.slot_number(time, width) * int(width.total_seconds()) - calendar.SECONDS_BEFORE_1970
         stream = stream.withColumn("_clock", F.timestamp_seconds(seconds))
         stream = stream.withWatermark("_clock", f"{int(lateness.total_seconds())} seconds")
         identity, groups = [*identity, "_clock"], [*groups, "_clock"]
-    bins = occupied_bins(
-        stream.where(column(time).isNotNull()).dropDuplicates(identity), time, width, aggregates, groups
-    )
+    bins = occupied_bins(stream.dropDuplicates(identity), time, width, aggregates, groups)
     return maintain_table(bins.drop("_clock"), [*names(by), "bin_start"], folder)

@@ -198,7 +198,7 @@ def agent_moves(random) -> pa.Table:
             following = states[0] if random.random() < 0.35 else random.choice(states)
             reward = random.choice([0.0, 1.0, -2.5, 10.0, *ODD_NUMBERS], p=[0.24] * 4 + [0.01] * 4)
             gradient = {3: None, 4: [1.0], 7: [1.0, None, 0.0, 0.0], 8: [np.nan] * 4}.get(
-                step, random.normal(size=4).tolist()
+                step, random.normal(2 * (policy == "bold") - 1, size=4).tolist()
             )
             moment, continues = START + timedelta(seconds=int(random.integers(900))), float(random.random() < 0.95)
             rows.append(

@@ -74,6 +74,12 @@ def test_recurrent_cells_equal_step_by_step_runs(run, moves, table):
     )
 
 
+def test_final_states_tell_policies_apart_at_least_as_well_as_guessing(run):
+    episodes = run("episode_policy_classifier", "episode_id").dropna(subset="policy_name")
+    test, commonest = episodes[episodes.is_test], episodes[~episodes.is_test].policy_name.mode()[0]
+    assert (test.predicted == test.policy_name).mean() >= (test.policy_name == commonest).mean()
+
+
 def test_frames_shrink_to_signed_grey(run, screens):
     prepared = run("frame_prepare", "game_id", "frame_no")
     sums = np.array([screen[1:176:2, ::2].sum(axis=2).ravel() for screen in screens.values()])

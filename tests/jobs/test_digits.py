@@ -95,6 +95,26 @@ def test_both_multiclass_strategies_recognise_digits(run):
     assert all(accuracy(rows) >= 0.7 for _, rows in strategies)
 
 
+def test_kernel_machines_recognise_digits(run):
+    assert accuracy(run("digits_kernel_svm", "image_id")) >= 0.8
+
+
+def test_constant_pixels_have_no_importance(run, training):
+    importances = run("digits_pixel_importance", "pixel_row", "pixel_column").importance
+    assert importances.sum() == pytest.approx(1) and not importances[matrix(training.pixels).std(axis=0) == 0].any()
+
+
+def test_neighbour_search_equals_leave_one_out(run, training):
+    pixels, labels = matrix(training.pixels), training.label.to_numpy()
+    places, distances = brute_force.nearest(pixels, pixels, 5, exclude_self=True)
+    results = run("digits_knn_search", "k", "weighting", recall=1.0)
+    assert len(results) == 6 and results[results.is_best].accuracy.item() == results.accuracy.max()
+    for row in results.itertuples():
+        away = distances[:, : row.k] if row.weighting == "distance" else np.ones((len(labels), row.k))
+        votes = [np.bincount(labels[own[: row.k]], 1 / d if d.all() else d == 0) for own, d in zip(places, away)]
+        assert row.accuracy == pytest.approx(np.mean(labels == [tally.argmax() for tally in votes]))
+
+
 def test_softmax_descent_equals_plain_descent(run, training, held_out, out):
     sets = [
         (brute_force.with_ones(matrix(rows.pixels) / 255), rows.label.to_numpy(int))

@@ -6,6 +6,7 @@ import pytest
 from pyspark.ml import PipelineModel
 
 from fitloom.models.boosting import BoostedTreesModel
+from fitloom.plans.districts.explore import districts_at, top_and_bottom_districts
 from fitloom.plans.districts.inputs import INPUTS, MEASURES, RATIOS, TARGET
 from tests.brute_force import consecutive_folds, is_test_id, least_squares, rmse, with_ones
 from tests.comparing import assert_close
@@ -136,6 +137,28 @@ def test_learning_curve_equals_fits_on_prefixes(run, complete):
         assert_close([point.train_rmse, point.validation_rmse], expected)
 
 
+def test_polynomial_fits_equal_numpy(run, complete):
+    training, test = complete[~complete.is_test], complete[complete.is_test]
+    curves = [np.polynomial.Polynomial.fit(training.median_income, training[TARGET], degree) for degree in range(1, 7)]
+    expected = [[rmse(rows[TARGET], curve(rows.median_income)) for rows in (training, test)] for curve in curves]
+    assert_close(run("housing_polynomial_degrees", "degree")[["train_rmse", "test_rmse"]], expected, 1e-6)
+
+
+def test_ends_and_places_of_the_ranking(spark, run, data_dir):
+    ranked = run("district_ranking", "row_position").district_id.tolist()
+    top, bottom = ([row.district_id for row in end.collect()] for end in top_and_bottom_districts(spark, data_dir))
+    assert (top, bottom) == (ranked[:5], ranked[-5:])
+    assert {row.district_id for row in districts_at(spark, data_dir, slice(3, 90, 7)).collect()} == set(ranked[3:90:7])
+
+
+def test_cleaning_can_fill_and_the_profile_can_turn(run, districts):
+    filled = run("district_clean_derive", "district_id", fill="median")
+    bedrooms = districts.total_bedrooms.fillna(districts.total_bedrooms.median())
+    assert_close(filled.bedrooms_per_room, bedrooms / districts.total_rooms.replace(0, np.nan))
+    turned = run("district_profile", "statistic", transposed=True).set_index("statistic")
+    assert_close(turned.loc["median", MEASURES], districts[MEASURES].median())
+
+
 def test_fill_strategies_are_learned_inside_each_fold(run, districts, out):
     labelled = districts.dropna(subset=TARGET)
     folds = consecutive_folds(len(labelled), 5)

@@ -119,6 +119,11 @@ def test_out_of_bag_scores(run):
     assert (scored.oob_predicted == (scored.oob_probability > 0.5)).all()
 
 
+def test_many_small_trees_beat_one(run):
+    accuracy = run("moons_small_trees", "model").set_index("model").accuracy
+    assert accuracy["small_trees_together"] > accuracy["small_tree"] > 0.75 and accuracy["full_tree"] > 0.9
+
+
 def test_hard_and_soft_votes(run):
     scored = run("moons_voting", "point_id")
     chances = scored[["p_logistic", "p_forest", "p_svm"]]
