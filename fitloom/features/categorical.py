@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fitloom.features.assembly import sparse_vector, with_named_vector
-from fitloom.functions.arrays import constant, one_hot
+from fitloom.functions.arrays import constant, one_hot_sql
 from fitloom.functions.numeric import row_any
 from fitloom.runtime.frames import collect_bounded, column
 from fitloom.runtime.stages import Fitted, Learner, Setting
@@ -74,7 +74,7 @@ class OneHotModel(_OneHotSettings, Fitted):
             hot = F.array_compact(F.array(*shifted))
             vector = sparse_vector(hot, F.array_repeat(F.lit(1.0), F.size(hot)), sum(widths))
         else:
-            vector = F.concat(*map(one_hot, slots, widths))
+            vector = F.expr(" || ".join(map(one_hot_sql, slots, widths)))
         is_unknown = row_any(*(place < 0 for place in places))
         vector = F.when(~is_unknown, vector) if s.on_unknown == "null" else vector
         names = [f"{name}={value}" for name, values in s.categories.items() for value in values]

@@ -9,7 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from fitloom.functions.numeric import is_finite
-from fitloom.runtime.frames import ColumnOrName, column, quoted
+from fitloom.runtime.frames import ColumnOrName, column
 
 
 def constant(values, element_type: str = "double") -> Column:
@@ -131,8 +131,23 @@ def argmax(array: ColumnOrName) -> Column:
     return (F.array_position(column(array), F.array_max(column(array))) - 1).cast("int")
 
 
-def one_hot(slot: str, width: int) -> Column:
-    """``width`` zeros with a 1 at the place that the column ``slot`` holds; all zeros if it is null or out of range."""
-    at = f"INT({quoted(slot)})"
-    hot = f"array_repeat(0D, {at}) || array(1D) || array_repeat(0D, {width - 1} - {at})"
-    return F.expr(f"IF({at} >= 0 AND {at} < {width}, {hot}, array_repeat(0D, {width}))")
+def one_hot_sql(slot: str, width: int, kind: str = "double") -> str:
+    """SQL for ``width`` zeros with a 1 at the zero-based ``slot``; all zeros if that is null or out of range."""
+    at, zero, one = f"INT({slot})", f"CAST(0 AS {kind})", f"CAST(1 AS {kind})"
+    hot = f"array_repeat({zero}, {at}) || array({one}) || array_repeat({zero}, {width - 1} - {at})"
+    return f"IF({at} >= 0 AND {at} < {width}, {hot}, array_repeat({zero}, {width}))"
+
+
+def tally(array: ColumnOrName) -> Column:
+    """Each distinct ``value`` of an array without nulls, ascending, with its count ``n``."""
+
+    def runs(values: Column) -> Column:
+        ends = F.filter(F.transform(values, lambda _, at: at), lambda at: ~values[at].eqNullSafe(F.get(values, at + 1)))
+
+        def run(end: Column, previous_end: Column) -> Column:
+            length = end - F.coalesce(previous_end, F.lit(-1))
+            return F.struct(values[end].alias("value"), length.cast("long").alias("n"))
+
+        return bind(ends, lambda places: F.transform(places, lambda end, at: run(end, F.get(places, at - 1))))
+
+    return bind(F.sort_array(column(array)), runs)

@@ -5,11 +5,14 @@ takes as many passes as its trees are deep. A row's count in a tree's bootstrap
 be recomputed later for out-of-bag scoring. MLlib's forests offer neither.
 """
 
+import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import groupby
 
 import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from fitloom.runtime import batches, noise
 from fitloom.runtime.session import fair_share
@@ -17,6 +20,7 @@ from fitloom.runtime.shards import Block, Shards
 
 MAX_DEPTH = 16
 NO_CUT = 255
+_GROVE_PARTS = "grove int, part int, payload binary"
 _TINY = 1e-100
 _HISTOGRAM_VALUES_PER_GROVE = 250_000
 _COLLECTED_HISTOGRAM_VALUES = 2_000_000
@@ -52,11 +56,16 @@ class Bins:
         return {**block, "features": binned}
 
 
+def _at(values: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """``values[places]`` for places known to be valid, at half the cost."""
+    return values.take(places, mode="clip")
+
+
 def descend(values: np.ndarray, offsets: np.ndarray, feature: np.ndarray, limit: np.ndarray, depth: int) -> np.ndarray:
     """The node that each row reaches after ``depth`` splits. ``offsets`` says where rows start in the flat values."""
     nodes = np.ones(len(offsets), dtype=np.intp)
     for _ in range(depth):
-        goes_right = values.take(offsets + feature.take(nodes)) > limit.take(nodes)
+        goes_right = _at(values, offsets + _at(feature, nodes)) > _at(limit, nodes)
         nodes += nodes
         nodes += goes_right
     return nodes
@@ -146,6 +155,8 @@ class Trees:
 
     def predict(self, tree: int, rows: np.ndarray) -> np.ndarray:
         """One tree's output for each row."""
+        if self.feature[tree].max() >= rows.shape[1]:
+            raise ValueError(f"The trees were grown on more than {rows.shape[1]} features.")
         offsets, depth = np.arange(len(rows)) * rows.shape[1], self.feature.shape[1].bit_length() - 1
         leaves = descend(rows.ravel(), offsets, self.feature[tree], self.threshold[tree], depth)
         return self.output[tree].take(leaves, axis=0)
@@ -244,22 +255,34 @@ class _Frontier:
         bins, counts = block["features"].ravel(), self.rules.counts(block["key"], self.numbers[tree])
         rows = np.flatnonzero(counts > 0)
         offsets = rows * block["features"].shape[1]
-        slots = slot_of.take(descend(bins, offsets, self.feature[tree], self.cut[tree], level))
+        slots = _at(slot_of, descend(bins, offsets, self.feature[tree], self.cut[tree], level))
         if slots.min(initial=0) < 0:
             still_open = np.flatnonzero(slots >= 0)
-            rows, offsets, slots = rows.take(still_open), offsets.take(still_open), slots.take(still_open)
-        weights, labels, first_cells = counts.take(rows).astype(float), block["label"].take(rows), slots * self.n_bins
+            rows, offsets, slots = (_at(values, still_open) for values in (rows, offsets, slots))
+        weights, labels, first_cells = _at(counts, rows).astype(float), _at(block["label"], rows), slots * self.n_bins
         if self.rules.n_classes:
             first_cells += labels * n_cells
             summed = [(result, weights)]
         else:
             summed = [(result[:1], weights), (result[1:], weights * labels)]
         for place, features in enumerate(self.candidates[own].T.astype(np.intp)):
-            cells = first_cells + bins.take(offsets + features.take(slots))
+            cells = first_cells + _at(bins, offsets + _at(features, slots))
             for part, values in summed:
                 part[:, :, place] += np.bincount(cells, values, len(part) * n_cells).reshape(len(part), n_nodes, -1)
 
 
+def _sum_by_grove(parts: DataFrame, lanes: int, tasks: int, finish: Callable[[int, np.ndarray], object]) -> DataFrame:
+    """Add up each grove's histograms in at most ``lanes`` places, and apply ``finish`` to each sum."""
+
+    def add_up(received):
+        entries = (entry for batch in received for entry in zip(batch["grove"].to_pylist(), batches.unpickled([batch])))
+        for grove, own in groupby(entries, key=lambda entry: entry[0]):
+            yield {**batches.pickled(finish(grove, sum(histograms for _, histograms in own))), "grove": [grove]}
+
+    gathered = parts.repartition(tasks, "grove", F.col("part") % lanes).sortWithinPartitions("grove", "part")
+    return batches.map_partitions(gathered, add_up, _GROVE_PARTS)
+
+
 def _choose_splits(shards: Shards, frontiers: list[_Frontier], relabel: Callable[[Block], Block]) -> list[Splits]:
     """One pass. Small histograms are summed and collected; large ones are shuffled by grove and judged in tasks."""
 
@@ -276,16 +299,11 @@ def _choose_splits(shards: Shards, frontiers: list[_Frontier], relabel: Callable
         for grove, histograms in enumerate(count(blocks)):
             yield {**batches.pickled(histograms), "grove": [grove]}
 
-    def judge(received):
-        parts = (part for batch in received for part in zip(batch["grove"].to_pylist(), batches.unpickled([batch])))
-        for grove, own in groupby(parts, key=lambda part: part[0]):
-            splits = rules[grove].best_splits(sum(histograms for _, histograms in own))
-            yield {**batches.pickled(splits), "grove": [grove]}
-
-    schema = "grove int, part int, payload binary"
-    tasks = min(len(frontiers), fair_share(shards.packed.sparkSession))
-    by_grove = shards.map(emit, schema).repartition(tasks, "grove").sortWithinPartitions("grove", "part")
-    return list(batches.unpickled([batches.map_partitions(by_grove, judge, schema).toArrow().sort_by("grove")]))
+    parts, lanes, cores = shards.map(emit, _GROVE_PARTS), shards.count, fair_share(shards.packed.sparkSession)
+    while (lanes := math.ceil(lanes / batches.MERGE_FAN_IN)) > 1:
+        parts = _sum_by_grove(parts, lanes, min(len(frontiers) * lanes, cores), lambda _, total: total)
+    splits = _sum_by_grove(parts, 1, min(len(frontiers), cores), lambda grove, total: rules[grove].best_splits(total))
+    return list(batches.unpickled([splits.toArrow().sort_by("grove")]))
 
 
 def grow(shards: Shards, groves: Sequence[Grove], n_bins: int, seed: int, relabel=lambda block: block) -> None:

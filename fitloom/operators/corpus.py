@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitloom.functions import draws
+from fitloom.functions.arrays import tally
 from fitloom.operators import ordering
 from fitloom.operators.joins import lookup
 from fitloom.operators.stemming import with_stem
@@ -21,9 +22,8 @@ UNKNOWN_TOKEN = "UNK"
 
 
 def word_counts(df: DataFrame, key: str, words: ColumnOrName) -> DataFrame:
-    """One row per document and distinct ``word`` of an array column, with its count ``n``."""
-    occurrences = df.select(column(key), F.explode(column(words)).alias("word"))
-    return occurrences.groupBy(column(key), "word").agg(F.count("*").alias("n"))
+    """One row per document and distinct ``word`` of an array column, with its count ``n``. Nothing is shuffled."""
+    return df.select(column(key), F.inline(tally(words)).alias("word", "n"))
 
 
 def merge_stems(counts: DataFrame, key: str) -> DataFrame:

@@ -3,17 +3,13 @@
 import sys
 from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fitloom.functions import vectors
+from fitloom.functions import arrays, vectors
 from fitloom.functions.text import matches
 from fitloom.operators import ordering
 from fitloom.operators.joins import lookup
-from fitloom.runtime.batches import apply_arrow, to_numpy
 from fitloom.runtime.frames import collect_bounded, column, names
 from fitloom.runtime.storage import pin
 
@@ -81,16 +77,8 @@ def encode_sequences(df: DataFrame, text: str, alphabet: Sequence[str] | None =
     longest_with = rows.select(F.explode(symbols).alias("symbol"), "seq_length").groupBy("symbol").max("seq_length")
     found = dict(collect_bounded(longest_with, sys.maxunicode + 1, "symbols"))
     alphabet = sorted(found) if alphabet is None else list(alphabet)
-    n_steps, slots = max([n_steps, *found.values()]), pa.array(alphabet, pa.string())
-
-    def one_hot(texts: pa.ListArray) -> np.ndarray:
-        places = to_numpy(pc.index_in(texts.flatten(), slots).fill_null(-1))
-        owners = to_numpy(pc.list_parent_indices(texts))
-        steps, known = np.arange(len(owners)) - np.searchsorted(owners, owners), places >= 0
-        encoded = np.zeros((len(texts), n_steps, len(slots)), dtype=np.int8)
-        encoded[owners[known], steps[known], places[known]] = 1
-        return encoded
-
-    return rows.withColumns(
-        {"n_steps": F.lit(n_steps), "encoded": apply_arrow(one_hot, "array<array<tinyint>>", symbols)}
-    )
+    n_steps, slots = max([n_steps, *found.values()]), arrays.constant(alphabet, "string")
+    places = F.transform(symbols, lambda symbol: F.array_position(slots, symbol) - 1)
+    padded = rows.withColumn("encoded", F.concat(places, F.array_repeat(F.lit(-1), n_steps - F.col("seq_length"))))
+    one_hot = F.expr(f"transform(encoded, slot -> {arrays.one_hot_sql('slot', len(alphabet), 'tinyint')})")
+    return padded.withColumns({"n_steps": F.lit(n_steps), "encoded": one_hot})

@@ -33,7 +33,7 @@ def wellbeing_pivot(
 ) -> DataFrame:
     """Lay out the whole-population figures with a row per country and a column per indicator.
 
-    A cell with several different figures stays empty, is counted, and has its rows set aside for review. Naming
+    A cell with several different figures stays empty, is counted, and has its rows set aside. Naming
     ``countries`` returns only those, and fails if one is absent.
     """
     codes = [name.upper() for name in INDICATORS]

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fitloom.features.assembly import Assembler
-from fitloom.features.numeric import Imputer, StandardScaler
+from fitloom.features.numeric import Imputer, PolynomialFeatures, StandardScaler
 from fitloom.models.descent import UPDATE_RULES, Optimizer, least_squares_descent
 from fitloom.models.linear import ElasticNet, Lasso, LinearRegression, Ridge, least_squares, with_target
 from fitloom.models.selection import cross_val_predict, linear_learning_curve

@@ -2,6 +2,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from fitloom.plans.digits.neighbours import denoise_test_digits
 from tests import brute_force
 from tests.comparing import assert_close, matrix
 
@@ -168,12 +169,10 @@ def test_multilabel_vote(run, training, held_out, out):
     assert f1["macro"] == pytest.approx((f1["large"] + f1["odd"]) / 2)
 
 
-def test_denoising_averages_training_originals(run, images, held_out):
-    cleaned = run("digits_knn_denoise", "image_id")
-    originals = images[images.usage_set == "train"].set_index("image_id").pixels
-    assert cleaned.neighbour_ids.map(lambda found: len(set(found))).tolist() == [5] * len(held_out)
-    assert_close(cleaned.cleaned, [matrix(originals[found]).mean(axis=0) for found in cleaned.neighbour_ids])
-    assert ((matrix(cleaned.cleaned) - matrix(held_out.pixels)) ** 2).mean() < 2000
+def test_denoising_averages_the_originals_of_the_nearest(frame):
+    entries = [(1, "train", [0], [9]), (2, "train", [4], [6]), (3, "train", [90], [1]), (4, "test", [90], [7])]
+    images = frame(entries, "image_id bigint, usage_set string, pixels array<smallint>, noisy array<smallint>")
+    assert denoise_test_digits(images, k=2).collect() == [(4, [2, 1], [2.0])]
 
 
 def principal_axes(pixels: pd.Series) -> tuple[np.ndarray, np.ndarray, int]:

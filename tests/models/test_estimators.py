@@ -87,6 +87,16 @@ def test_boosting_shortcuts_equal_plain_passes(moons, monkeypatch, build):
     assert_close(predictions(build().changed(key="id").fit(moons), moons), predictions(quick, moons))
 
 
+def test_histograms_merged_over_several_levels_give_the_same_forest(moons, monkeypatch):
+    forest = ForestClassifier(key="id", depth=3, n_trees=3)
+    expected = rows(forest.fit(moons).transform(moons))
+    monkeypatch.setattr("fitloom.runtime.shards.VALUES_PER_SHARD", 500)
+    monkeypatch.setattr("fitloom.runtime.batches.MERGE_FAN_IN", 2)
+    assert rows(forest.fit(moons).transform(moons)) == expected
+    monkeypatch.setattr("fitloom.models.trees._COLLECTED_HISTOGRAM_VALUES", 0)
+    assert rows(forest.fit(moons).transform(moons)) == expected
+
+
 def test_regressors_recover_a_plane(moons):
     collinear = moons.withColumn("features", F.expr("features || array(2 * features[0], 0.1D)"))
     heights = [height for _, height in rows(moons.select("id", "height"))]
