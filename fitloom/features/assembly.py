@@ -1,6 +1,7 @@
 """Putting columns together into named feature vectors, and stages that steer a pipeline."""
 
 from collections.abc import Sequence
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -44,10 +45,14 @@ class Assembler(Step):
 
     def _transform(self, df):
         parts, names = [], []
-        for name in self.settings.columns:
-            is_vector = isinstance(df.schema[name].dataType, ArrayType)
-            parts.append(quoted(name) if is_vector else f"array(DOUBLE({quoted(name)}))")
-            names += feature_names(df, name) if is_vector else [name]
+        for is_vector, run in groupby(self.settings.columns, lambda c: isinstance(df.schema[c].dataType, ArrayType)):
+            run = list(run)
+            if is_vector:
+                parts += map(quoted, run)
+                names += [name for vector in run for name in feature_names(df, vector)]
+            else:
+                parts.append(f"array({', '.join(f'DOUBLE({quoted(name)})' for name in run)})")
+                names += run
         return with_named_vector(df, self.settings.output, F.expr(" || ".join(parts)), names)
 
 

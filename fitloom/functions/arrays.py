@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from fitloom.functions.numeric import is_finite
 from fitloom.runtime.frames import ColumnOrName, column
 
+_MAX_WRITTEN_OUT_SLOTS = 16
+
 
 def constant(values, element_type: str = "double") -> Column:
     """A literal array, nested like ``values``. Spark folds it to a constant when it plans the query."""
@@ -134,6 +136,8 @@ def argmax(array: ColumnOrName) -> Column:
 def one_hot_sql(slot: str, width: int, kind: str = "double") -> str:
     """SQL for ``width`` zeros with a 1 at the zero-based ``slot``; all zeros if that is null or out of range."""
     at, zero, one = f"INT({slot})", f"CAST(0 AS {kind})", f"CAST(1 AS {kind})"
+    if 0 < width <= _MAX_WRITTEN_OUT_SLOTS:
+        return f"array({', '.join(f'CAST({slot} <=> {place} AS {kind})' for place in range(width))})"
     hot = f"array_repeat({zero}, {at}) || array({one}) || array_repeat({zero}, {width - 1} - {at})"
     return f"IF({at} >= 0 AND {at} < {width}, {hot}, array_repeat({zero}, {width}))"
 

@@ -34,6 +34,11 @@ def row_key(key: str, seed: int) -> Column:
     return draws.random_bits(key, "training row", seed)
 
 
+def vector_width(df: DataFrame, vector: str) -> int:
+    """The length of a non-empty table's vectors, from their names if they have any and otherwise from one row."""
+    return len(df.schema[vector].metadata.get("names") or df.select(column(vector)).first()[0])
+
+
 def class_at(classes: list, place: Column) -> Column:
     """The class at a zero-based place."""
     return F.lit(classes)[place]
@@ -65,7 +70,7 @@ class TrainingSet:
             columns["key"] = row_key(s.key, s.seed)
         rows = df.where(label.isNotNull()).select(*(value.alias(name) for name, value in columns.items()))
         groups = rows.groupBy("label") if classify else rows.groupBy()
-        sizes = groups.agg(F.expr("count(*) AS n"), F.expr("max(size(features)) AS width"))
+        sizes = groups.agg(F.expr("count(*) AS n"))
         sizes = collect_bounded(sizes, MAX_CLASSES, "classes")
         n_rows = sum(size.n for size in sizes)
         if not n_rows:
@@ -76,7 +81,7 @@ class TrainingSet:
             if unexpected := {size.label for size in sizes} - set(classes):
                 raise ValueError(f"The labels {sorted(unexpected)} are not among the classes {classes}.")
             rows = rows.withColumn("label", F.array_position(F.lit(classes), F.col("label")) - 1)
-        return cls(rows, n_rows, max(size.width for size in sizes), classes, s.seed)
+        return cls(rows, n_rows, vector_width(df.where(label.isNotNull()), s.features), classes, s.seed)
 
     def sample(self, size: int) -> np.ndarray:
         """The features of at most ``size`` random rows."""

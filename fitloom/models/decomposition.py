@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitloom.functions.draws import DEFAULT_SEED
+from fitloom.models.base import vector_width
 from fitloom.models.numerics import Kernel, KernelMap
 from fitloom.operators.cells import sample_vectors
 from fitloom.operators.metrics import MAX_CLASSES
@@ -111,9 +112,10 @@ class RandomizedComponents(PrincipalComponents):
     def _fit(self, df):
         s = self.settings
         rows = df.select(column(s.features).alias("features"))
-        n_rows, width = rows.agg(F.count("*"), F.max(F.size("features"))).collect()[0]
+        n_rows = rows.count()
+        width = vector_width(df, s.features) if n_rows else 1
         if n_rows < 2:
-            return self._model(np.zeros(width or 1), np.zeros(0), np.zeros(0), 0.0)
+            return self._model(np.zeros(width), np.zeros(0), np.zeros(0), 0.0)
         with cached_shards(rows, shard_count(rows, n_rows, width, min_rows=1024)) as shards:
             mean = shards.sum(lambda block: block["features"].sum(axis=0, dtype=float)) / n_rows
             image = np.random.default_rng(s.seed).normal(size=(width, min(s.keep + s.oversampling, width)))

@@ -122,7 +122,7 @@ def linear_descent(
                 values, slopes = row_loss(block["features"] @ weights[:-1] + weights[-1], block["label"])
                 return values.sum(), np.append(slopes @ block["features"], slopes.sum())
 
-            total, gradient = shards.sum(summarise)
+            total, gradient = shards.sum_slices(summarise)
             losses.append(float(total))
             return gradient / n_rows + np.append(l1 * np.sign(weights[:-1]) + l2 * weights[:-1], 0.0)
 
@@ -167,7 +167,7 @@ class SoftmaxDescent:
         history = []
         with _cached_examples(df, self.width, features=features, label=label, validates=validates) as shards:
             for step in range(self.max_steps + 1):
-                measured = shards.sum(lambda block, weights=weights: self._measure(weights, block))
+                measured = shards.sum_slices(lambda block, weights=weights: self._measure(weights, block))
                 if measured is None or not measured[0].all():
                     break
                 sizes, losses, gradient = measured

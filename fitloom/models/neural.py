@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from fitloom.functions.arrays import argmax
 from fitloom.functions.images import add_noise
 from fitloom.functions.losses import LOG_EPSILON
-from fitloom.models.base import Predicts, Supervised, TrainingSet, class_at, row_key
+from fitloom.models.base import Predicts, Supervised, TrainingSet, class_at, row_key, vector_width
 from fitloom.models.descent import Optimizer
 from fitloom.models.networks import DenseNetwork, Layer
 from fitloom.models.numerics import SLOPES
@@ -159,9 +159,9 @@ class StackedAutoencoder:
         if self.sparsity and self.activation != "sigmoid":
             raise ValueError("A sparsity penalty needs sigmoid units.")
         rows = df.select(column(vector).alias("features"), row_key(key, self.training.seed).alias("key"))
-        n_rows, width = rows.agg(F.count("*"), F.max(F.size("features"))).collect()[0]
-        if not n_rows:
+        if not (n_rows := rows.count()):
             raise ValueError("There are no rows to learn from.")
+        width = vector_width(df, vector)
         rows, n_shards = rows.withColumn("validates", F.lit(False)), shard_count(df, n_rows, width, _ROWS_PER_SHARD)
         encoders, decoders, log = [], [], []
         for depth, (n_in, n_out) in enumerate(pairwise([width, *self.hidden]), start=1):

@@ -39,8 +39,7 @@ def _per_fold(df: DataFrame, fold_column: str, preparation: Estimator | None, wo
         if preparation is None:
             return work(training, held_out)
         prepared = preparation.fit(training)
-        with cached(prepared.transform(training)) as training:
-            return work(training, prepared.transform(held_out))
+        return work(prepared.transform(training), prepared.transform(held_out))
 
     return dict(zip(folds, concurrently(df.sparkSession, run, folds)))
 

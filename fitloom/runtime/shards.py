@@ -18,10 +18,24 @@ from fitloom.runtime.session import fair_share
 VALUES_PER_SHARD = 16_000_000
 MIN_ROWS_PER_SHARD = 2048
 _VALUES_BESIDE_FEATURES = 4
+_VALUES_PER_SLICE = 200_000
 
 Block = dict[str, np.ndarray]
 
 
+def _slices(block: Block) -> Iterator[Block]:
+    n_rows, width = block["features"].shape
+    step = max(64, _VALUES_PER_SLICE // width)
+    for start in range(0, n_rows, step):
+        yield {name: values[start : start + step] for name, values in block.items()}
+
+
+def _compact(values: np.ndarray) -> np.ndarray:
+    """A matrix of whole numbers as bytes if it fits them, as pixels do. Every pass has to move it."""
+    fits = values.ndim == 2 and values.dtype.kind == "i" and values.size and 0 <= values.min() <= values.max() <= 255
+    return values.astype(np.uint8) if fits else values
+
+
 @dataclass(frozen=True)
 class Shards:
     """Cached blocks, each a dictionary from column name to array. A lost shard is rebuilt from its lineage."""
@@ -33,6 +47,10 @@ class Shards:
         """One pass over the data that adds up what ``summarise`` returns for each block."""
         return self.sum_shards(lambda blocks: batches.fold(map(summarise, blocks), batches.add))
 
+    def sum_slices(self, summarise: Callable[[Block], object]):
+        """Like ``sum``, over slices of rows so short that their ``features`` stay in the processor's cache."""
+        return self.sum(lambda block: batches.fold(map(summarise, _slices(block)), batches.add))
+
     def sum_shards(self, summarise: Callable[[Iterator[Block]], object]):
         """One pass that adds up what ``summarise`` returns for each shard's stream of blocks."""
         return batches.reduce_partitions(
@@ -71,7 +89,7 @@ def cached_shards(df: DataFrame, count: int, prepare: Callable[[Block], Block] |
         spread = df.repartition(count).withColumn("key", F.xxhash64(F.monotonically_increasing_id()))
 
     def pack(batch):
-        block = {name: batches.to_numpy(batch[name]) for name in batch.schema.names}
+        block = {name: _compact(batches.to_numpy(batch[name])) for name in batch.schema.names}
         yield batches.pickled(prepare(block) if prepare else block)
 
     # Spark shares one cache between equal plans, and another fit on the same rows must not release this one's.
