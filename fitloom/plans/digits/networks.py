@@ -33,9 +33,9 @@ def saved_network(spark: SparkSession, data_dir: str) -> DenseNetwork:
 
 
 @job
-def network_batch_inference(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every image with the saved network, keeping its last hidden layer as well as the probabilities."""
-    layers = saved_network(spark, data_dir).outputs("pixels", "dense2", "logits")
+def network_batch_inference(spark: SparkSession, data_dir: str, hidden_layer: str = "dense2") -> DataFrame:
+    """Score every image with the saved network, keeping one hidden layer's output as well as the probabilities."""
+    layers = saved_network(spark, data_dir).outputs("pixels", hidden_layer, "logits")
     scored = read_digits(spark, data_dir, spread=True).select(KEY, layers.alias("layers")).select(KEY, "layers.*")
     return scored.toDF(KEY, "hidden", "probabilities").withColumn("predicted", argmax("probabilities"))
 

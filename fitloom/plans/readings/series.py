@@ -5,8 +5,8 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fitloom.functions import numeric
 from fitloom.functions.calendar import wall_clock
+from fitloom.functions.numeric import finite, is_finite
 from fitloom.models.forecasting import forecast
 from fitloom.operators import columns, sequences, time_zones, timeseries
 from fitloom.operators.ordering import desc, first_per_group
@@ -19,11 +19,23 @@ from fitloom.sources.versioned import KeyedTable
 
 KEY, STATION = "reading_id", "station_id"
 IN_TIME_ORDER = ["local_time", KEY]
+# Spark's own floor and ceiling give 64-bit integers, which huge values overflow; rint stays a double.
+ARITHMETIC = {
+    "t_squared": "t * t",
+    "t_root": "IF(t >= 0, sqrt(t), NULL)",
+    "t_log": "ln(t)",
+    "t_sign": "signum(t)",
+    "t_ceiling": "rint(t) + IF(rint(t) < t, 1, 0)",
+    "t_fraction": "t % 1",
+    "t_quotient": "rint(t / :divisor) - IF(rint(t / :divisor) > t / :divisor, 1, 0)",
+    "t_remainder": "t - :divisor * t_quotient",
+    "t_clipped": "greatest(t, 0D)",
+}
 
 
 def usable(readings: DataFrame) -> DataFrame:
     """The readings that have a time and a finite temperature, repeats included."""
-    timed = readings.where(F.col("local_time").isNotNull() & numeric.is_finite("temperature"))
+    timed = readings.where(F.col("local_time").isNotNull() & is_finite("temperature"))
     return timed.select(KEY, STATION, "local_time", "temperature")
 
 
@@ -101,23 +113,20 @@ def reading_time_zones(spark: SparkSession, data_dir: str, strict: bool = False)
 
 @job
 def reading_expressions(
-    spark: SparkSession, data_dir: str, condition: str = "t < :limit", limit: float = 10
+    spark: SparkSession,
+    data_dir: str,
+    condition: str = "t < :limit",
+    derived: dict[str, str] | None = None,
+    variables: dict | None = None,
 ) -> DataFrame:
-    """Filter readings by a text condition on their temperature ``t``, and derive sign-safe arithmetic."""
+    """Filter readings by their temperature ``t`` and derive columns from it, all written as Spark SQL text.
+
+    The default columns are arithmetic that stays defined below zero. ``:name`` stands for one of the ``variables``.
+    """
+    variables = {"limit": 10, "divisor": 4, **(variables or {})}
     readings = read_table(spark, data_dir, "readings").select(KEY, F.col("temperature").alias("t"))
-    chosen = columns.query(readings.where(numeric.is_finite("t")), condition, {"limit": limit}).distinct()
-    derived = {
-        "t_squared": "t * t",
-        "t_root": numeric.root("t"),
-        "t_log": "ln(t)",
-        "t_sign": "signum(t)",
-        "t_ceiling": numeric.ceiling("t"),
-        "t_fraction": numeric.fraction("t"),
-        "t_quotient": numeric.floor_divide("t", 4),
-        "t_remainder": "t - :divisor * t_quotient",
-        "t_clipped": "greatest(t, 0D)",
-    }
-    return columns.assign(chosen, derived, {"divisor": 4}).drop("t")
+    chosen = columns.query(readings.where(is_finite("t")), condition, variables).distinct()
+    return columns.assign(chosen, derived or ARITHMETIC, variables).drop("t")
 
 
 @job
@@ -135,7 +144,7 @@ def station_latest_upsert(
 ) -> DataFrame:
     """Store each station's latest reading before the ``cutoff``, then upsert those received since and read it back."""
     table = KeyedTable(spark, Outputs(spark, output_dir, "station_latest").path("latest_readings"), STATION)
-    readings = read_table(spark, data_dir, "readings").withColumn("temperature", numeric.finite("temperature"))
+    readings = read_table(spark, data_dir, "readings").withColumn("temperature", finite("temperature"))
     readings = readings.select(STATION, KEY, "local_time", "temperature", "received_at")
     is_early = F.col("received_at") < wall_clock(datetime.fromisoformat(cutoff))
     load, changes = (

@@ -10,6 +10,10 @@ def pytest_addoption(parser):
     parser.addoption("--tables", help="run the job tests on this folder under TEST_DATA_DIR in place of made-up tables")
 
 
+def pytest_configure(config):
+    config.addinivalue_line("markers", "job(name): the job whose default run the test checks")
+
+
 @pytest.fixture(scope="session")
 def spark():
     # The session's zone has daylight saving, so that any dependence on it shows.

@@ -1,9 +1,32 @@
+"""A test names the job it checks with ``@pytest.mark.job``. Small jobs mostly wait, so several run at a time."""
+
+import inspect
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
+
 import pandas as pd
+import pyarrow as pa
 import pytest
+from pyspark import inheritable_thread_target
 
 from fitloom.plans.catalogue import all_jobs
 from tests.jobs.made_up_tables import write_tables
 
+UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
+
+
+@dataclass(frozen=True)
+class FinishedJob:
+    rows: pa.Table
+    plan: str
+    output_dir: str
+
+
+def _sorted_by_key(rows: pa.Table, key: tuple[str, ...]) -> pd.DataFrame:
+    result = rows.to_pandas()
+    assert not result.duplicated(list(key)).any()
+    return result.sort_values(list(key), ignore_index=True)
+
 
 @pytest.fixture(scope="session")
 def data_dir(request, tmp_path_factory):
@@ -12,30 +35,54 @@ def data_dir(request, tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("tables"))
 
 
+@pytest.fixture(scope="package")
+def started_jobs(request, spark, data_dir, tmp_path_factory):
+    jobs, folder = all_jobs(), tmp_path_factory.mktemp("outputs")
+
+    def finish(name: str) -> FinishedJob:
+        job, output_dir = jobs[name], str(folder / name)
+        options = {"output_dir": output_dir} if "output_dir" in inspect.signature(job).parameters else {}
+        result = job(spark, data_dir, **options)
+        return FinishedJob(result.toArrow(), result._jdf.queryExecution().executedPlan().toString(), output_dir)
+
+    names = dict.fromkeys(mark.args[0] for item in request.session.items for mark in item.iter_markers("job"))
+    with ThreadPoolExecutor(4) as pool:
+        yield {name: pool.submit(inheritable_thread_target(spark)(finish), name) for name in names}
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture
-def table(data_dir):
-    """Reads an input table, sorted by its first column."""
+def finished_job(request, started_jobs):
+    """The marked job, run with its default options."""
+    job = started_jobs[request.node.get_closest_marker("job").args[0]].result()
+    assert not [operator for operator in UNSCALABLE_OPERATORS if operator in job.plan]
+    return job
 
-    def read(name: str) -> pd.DataFrame:
-        rows = pd.read_parquet(f"{data_dir}/{name}.parquet")
-        return rows.sort_values(rows.columns[0], ignore_index=True)
 
-    return read
+@pytest.fixture
+def outcome(finished_job):
+    """Gives the marked job's rows, sorted by the key columns that it is called with."""
+    return lambda *key: _sorted_by_key(finished_job.rows, key)
 
 
 @pytest.fixture
-def run(spark, data_dir):
-    """Runs a job by name and returns its result, sorted by the given columns."""
+def out(finished_job):
+    """The marked job's output folder."""
+    return finished_job.output_dir
 
-    def result(name: str, *order: str, **options) -> pd.DataFrame:
-        rows = all_jobs()[name](spark, data_dir, **options).toArrow().to_pandas()
-        assert not rows.duplicated(list(order)).any()
-        return rows.sort_values(list(order), ignore_index=True)
 
-    return result
+@pytest.fixture
+def run(spark, data_dir):
+    """Runs a job by name with options of the test's choosing, and gives its rows sorted by the key columns."""
+    return lambda name, *key, **options: _sorted_by_key(all_jobs()[name](spark, data_dir, **options).toArrow(), key)
 
 
 @pytest.fixture
-def out(tmp_path):
-    """A job's output folder."""
-    return str(tmp_path / "out")
+def table(data_dir):
+    """Reads an input table, sorted by its first column."""
+
+    def read(name: str) -> pd.DataFrame:
+        rows = pd.read_parquet(f"{data_dir}/{name}.parquet")
+        return rows.sort_values(rows.columns[0], ignore_index=True)
+
+    return read

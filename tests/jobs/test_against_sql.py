@@ -1,33 +1,15 @@
 """Every job that has SQL beside it returns what that SQL does."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
-from pyspark import inheritable_thread_target
 
 from fitloom.plans.catalogue import all_jobs, sql_of
 from tests.comparing import assert_same_table, run_sql
 
-JOBS_WITH_SQL = {name: job for name, job in all_jobs().items() if sql_of(job)}
-
-
-@pytest.fixture(scope="module")
-def results(request, spark, data_dir):
-    """Each selected job's rows and plan. Small jobs mostly wait, so several run at a time."""
-
-    def run(name: str):
-        result = JOBS_WITH_SQL[name](spark, data_dir)
-        return result.toArrow(), result._jdf.queryExecution().executedPlan().toString()
-
-    selected = [item.callspec.params["name"] for item in request.session.items if item.module is request.module]
-    with ThreadPoolExecutor(4) as pool:
-        yield {name: pool.submit(inheritable_thread_target(spark)(run), name) for name in selected}
-        pool.shutdown(cancel_futures=True)
+CASES = [
+    pytest.param(sql, id=name, marks=pytest.mark.job(name)) for name, job in all_jobs().items() if (sql := sql_of(job))
+]
 
 
-@pytest.mark.parametrize("name", JOBS_WITH_SQL)
-def test_job_matches_its_sql(results, data_dir, name):
-    table, plan = results[name].result()
-    assert_same_table(table, run_sql(sql_of(JOBS_WITH_SQL[name]), data_dir))
-    for slow_operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
-        assert slow_operator not in plan
+@pytest.mark.parametrize("sql", CASES)
+def test_job_matches_its_sql(finished_job, data_dir, sql):
+    assert_same_table(finished_job.rows, run_sql(sql, data_dir))

@@ -37,7 +37,8 @@ def test_exploration_follows_its_schedule(run, moves):
     ).all()
 
 
-def test_recurrent_cells_equal_step_by_step_runs(run, moves, table):
+@pytest.mark.job("recurrent_inference")
+def test_recurrent_cells_equal_step_by_step_runs(outcome, run, moves, table):
     tensors = {
         row.tensor_name: row.weights.astype(float).reshape(row.dims) for row in table("net_weights").itertuples()
     }
@@ -65,7 +66,7 @@ def test_recurrent_cells_equal_step_by_step_runs(run, moves, table):
         for _, steps in usable.groupby("episode_id").gradient
         for cell in ("basic", "gru", "lstm")
     ]
-    summary = run("recurrent_inference", "episode_id", "cell")
+    summary = outcome("episode_id", "cell")
     assert summary.seq_length.tolist() == [len(seen) for seen in runs]
     assert_close(summary.final_state, [seen[-1] for seen in runs])
     assert_close(summary.mean_output, [np.mean(seen, axis=0) for seen in runs])
@@ -74,21 +75,24 @@ def test_recurrent_cells_equal_step_by_step_runs(run, moves, table):
     )
 
 
-def test_final_states_tell_policies_apart_at_least_as_well_as_guessing(run):
-    episodes = run("episode_policy_classifier", "episode_id").dropna(subset="policy_name")
+@pytest.mark.job("episode_policy_classifier")
+def test_final_states_tell_policies_apart_at_least_as_well_as_guessing(outcome):
+    episodes = outcome("episode_id").dropna(subset="policy_name")
     test, commonest = episodes[episodes.is_test], episodes[~episodes.is_test].policy_name.mode()[0]
     assert (test.predicted == test.policy_name).mean() >= (test.policy_name == commonest).mean()
 
 
-def test_frames_shrink_to_signed_grey(run, screens):
-    prepared = run("frame_prepare", "game_id", "frame_no")
+@pytest.mark.job("frame_prepare")
+def test_frames_shrink_to_signed_grey(outcome, screens):
+    prepared = outcome("game_id", "frame_no")
     sums = np.array([screen[1:176:2, ::2].sum(axis=2).ravel() for screen in screens.values()])
     assert list(zip(prepared.game_id, prepared.frame_no)) == list(screens)
     assert_close(prepared.grey, np.where(sums == 448, 0, sums) // 3 - 128)
 
 
-def test_stored_and_streamed_frames_fade_alike(run, screens):
-    stacks = run("frame_stack", "game_id", "frame_no")
+@pytest.mark.job("frame_stack")
+def test_stored_and_streamed_frames_fade_alike(outcome, run, screens):
+    stacks = outcome("game_id", "frame_no")
     assert len(stacks) == len(screens)
     for row in stacks.itertuples():
         numbers = [number for game, number in screens if game == row.game_id and number <= row.frame_no][-3:]
@@ -107,8 +111,9 @@ def test_replay_buffer_keeps_the_newest_moves(run, moves):
     assert buffer[copied].equals(newest[copied]) and buffer.in_sample.sum() == 50
 
 
-def test_every_valid_record_is_handed_out_once(run):
-    batched = run("stream_record_minibatches", "file_name", "line_no")
+@pytest.mark.job("stream_record_minibatches")
+def test_every_valid_record_is_handed_out_once(outcome, run):
+    batched = outcome("file_name", "line_no")
     valid = run("stream_record_ingest", "file_name", "line_no").query("is_valid")
     assert batched.line_no.tolist() == valid.line_no.tolist() and batched.target.tolist() == valid.target.tolist()
     assert sorted(2 * batched.batch_no + batched.slot) == list(range(len(valid))) and set(batched.slot) == {0, 1}

@@ -43,8 +43,9 @@ def forward(tensors: dict, pixels: pd.Series) -> tuple[np.ndarray, np.ndarray]:
     return hidden, brute_force.softmax(hidden @ tensors["logits/kernel"] + tensors["logits/bias"])
 
 
-def test_noise_has_the_promised_moments(run, images):
-    noisy, pixels = run("digits_corrupt", "noise_kind", "image_id"), matrix(images.pixels)
+@pytest.mark.job("digits_corrupt")
+def test_noise_has_the_promised_moments(outcome, images):
+    noisy, pixels = outcome("noise_kind", "image_id"), matrix(images.pixels)
     dropout, gaussian, integer = matrix(noisy.noisy).reshape(3, *pixels.shape)
     assert set(np.unique(integer - pixels)) == set(range(100))
     for added, mean, variance in ((integer - pixels, 49.5, 833.25), (gaussian - pixels / 255, 0, 1)):
@@ -55,8 +56,9 @@ def test_noise_has_the_promised_moments(run, images):
     assert abs((dropout[pixels > 0] == 0).mean() - 0.3) < 5 * np.sqrt(0.21 / (pixels > 0).sum())
 
 
-def test_contrastive_pairs_are_balanced_and_spread(run, training):
-    pairs, labels = run("digit_contrastive_pairs", "pair_no"), training.set_index("image_id").label
+@pytest.mark.job("digit_contrastive_pairs")
+def test_contrastive_pairs_are_balanced_and_spread(outcome, training):
+    pairs, labels = outcome("pair_no"), training.set_index("image_id").label
     assert pairs.pair_no.tolist() == list(range(len(training) // 2 * 2)) and pairs.is_same.mean() == 0.5
     assert (pairs.left_id.map(labels) == pairs.left_label).all()
     assert (pairs.right_id.map(labels) == pairs.right_label).all()
@@ -65,8 +67,9 @@ def test_contrastive_pairs_are_balanced_and_spread(run, training):
     assert len(uses) >= 0.75 * len(training) and uses.max() <= 25
 
 
-def test_error_analysis_counts_out_of_fold_predictions(run, training, out):
-    cells = run("digits_error_analysis", "actual", "predicted", output_dir=out)
+@pytest.mark.job("digits_error_analysis")
+def test_error_analysis_counts_out_of_fold_predictions(outcome, training, out):
+    cells = outcome("actual", "predicted")
     counts, stored = cells.n.to_numpy().reshape(10, 10), pd.read_parquet(f"{out}/out_of_fold")
     assert counts.ravel().tolist() == np.bincount(stored.label * 10 + stored.prediction, minlength=100).tolist()
     assert counts.sum(axis=1).tolist() == np.bincount(training.label).tolist() and counts.trace() >= 0.7 * len(training)
@@ -76,8 +79,9 @@ def test_error_analysis_counts_out_of_fold_predictions(run, training, out):
     )
 
 
-def test_five_detector_ranks_fives_first(run, training, out):
-    scored = run("digit_five_detector", "image_id", output_dir=out)
+@pytest.mark.job("digit_five_detector")
+def test_five_detector_ranks_fives_first(outcome, training, out):
+    scored = outcome("image_id")
     assert (scored.is_five == (training.label == 5)).all()
     for _, own in scored.groupby("is_five"):
         assert own.fold.tolist() == brute_force.consecutive_folds(len(own), 3).tolist()
@@ -90,18 +94,21 @@ def test_five_detector_ranks_fives_first(run, training, out):
     )
 
 
-def test_both_multiclass_strategies_recognise_digits(run):
-    strategies = run("digits_multiclass_svm", "strategy", "image_id").groupby("strategy")
+@pytest.mark.job("digits_multiclass_svm")
+def test_both_multiclass_strategies_recognise_digits(outcome):
+    strategies = outcome("strategy", "image_id").groupby("strategy")
     assert strategies.n_models.max().to_dict() == {"one_vs_one": 45, "one_vs_rest": 10}
     assert all(accuracy(rows) >= 0.7 for _, rows in strategies)
 
 
-def test_kernel_machines_recognise_digits(run):
-    assert accuracy(run("digits_kernel_svm", "image_id")) >= 0.8
+@pytest.mark.job("digits_kernel_svm")
+def test_kernel_machines_recognise_digits(outcome):
+    assert accuracy(outcome("image_id")) >= 0.8
 
 
-def test_constant_pixels_have_no_importance(run, training):
-    importances = run("digits_pixel_importance", "pixel_row", "pixel_column").importance
+@pytest.mark.job("digits_pixel_importance")
+def test_constant_pixels_have_no_importance(outcome, training):
+    importances = outcome("pixel_row", "pixel_column").importance
     assert importances.sum() == pytest.approx(1) and not importances[matrix(training.pixels).std(axis=0) == 0].any()
 
 
@@ -116,7 +123,8 @@ def test_neighbour_search_equals_leave_one_out(run, training):
         assert row.accuracy == pytest.approx(np.mean(labels == [tally.argmax() for tally in votes]))
 
 
-def test_softmax_descent_equals_plain_descent(run, training, held_out, out):
+@pytest.mark.job("digits_softmax_early_stopping")
+def test_softmax_descent_equals_plain_descent(outcome, run, training, held_out, tmp_path):
     sets = [
         (brute_force.with_ones(matrix(rows.pixels) / 255), rows.label.to_numpy(int))
         for rows in (training, held_out.dropna())
@@ -128,16 +136,17 @@ def test_softmax_descent_equals_plain_descent(run, training, held_out, out):
         weights = weights - 0.1 * (inputs.T @ errors / len(labels) + 0.1 * weights * penalised)
         own = [brute_force.softmax(x @ weights)[np.arange(len(y)), y] for x, y in sets]
         losses.append([-np.log(chances + 1e-7).mean() + 0.05 * (weights[1:] ** 2).sum() for chances in own])
-    steps = run("digits_softmax_early_stopping", "step_no")
+    steps = outcome("step_no")
     assert_close(steps[["train_loss", "validation_loss"]], losses)
     assert steps.is_best.tolist() == (steps.index == steps.validation_loss.idxmin()).tolist()
-    run("digits_softmax_early_stopping", "step_no", output_dir=out, max_steps=2)
-    continued = run("digits_softmax_early_stopping", "step_no", max_steps=2, start_from=f"{out}/weights")
+    run("digits_softmax_early_stopping", "step_no", output_dir=str(tmp_path), max_steps=2)
+    continued = run("digits_softmax_early_stopping", "step_no", max_steps=2, start_from=f"{tmp_path}/weights")
     assert_close(continued[["train_loss", "validation_loss"]], losses[2:4])
 
 
-def test_approximate_neighbours_are_mostly_the_true_ones(run, images):
-    links, pixels = run("digit_neighbours_approx", "image_id", "rank_no"), matrix(images.pixels)
+@pytest.mark.job("digit_neighbours_approx")
+def test_approximate_neighbours_are_mostly_the_true_ones(outcome, images):
+    links, pixels = outcome("image_id", "rank_no"), matrix(images.pixels)
     assert links.rank_no.tolist() == list(range(1, 11)) * len(images) and (links.image_id != links.neighbour_id).all()
     assert links.equals(links.sort_values(["image_id", "distance", "neighbour_id"]))
     own, other = (np.searchsorted(images.image_id, links[name]) for name in ("image_id", "neighbour_id"))
@@ -146,8 +155,9 @@ def test_approximate_neighbours_are_mostly_the_true_ones(run, images):
     assert (links.distance <= true_distances[own, -1]).mean() >= 0.9
 
 
-def test_weighted_vote_with_and_without_shifted_copies(run, training, held_out):
-    predicted, grids = run("digits_knn_augmented", "image_id"), matrix(training.pixels).reshape(-1, 28, 28)
+@pytest.mark.job("digits_knn_augmented")
+def test_weighted_vote_with_and_without_shifted_copies(outcome, training, held_out):
+    predicted, grids = outcome("image_id"), matrix(training.pixels).reshape(-1, 28, 28)
     padded = np.pad(grids, ((0, 0), (1, 1), (1, 1)))
     shifted = np.stack([padded[:, r : r + 28, c : c + 28] for r, c in ((1, 1), (0, 1), (2, 1), (1, 0), (1, 2))], axis=1)
     for name, candidates, copies in (("predicted_plain", grids, 1), ("predicted_augmented", shifted, 5)):
@@ -159,8 +169,9 @@ def test_weighted_vote_with_and_without_shifted_copies(run, training, held_out):
         assert (predicted[name] == expected).mean() >= 0.95
 
 
-def test_multilabel_vote(run, training, held_out, out):
-    predicted = run("digits_knn_multilabel", "image_id", output_dir=out)
+@pytest.mark.job("digits_knn_multilabel")
+def test_multilabel_vote(outcome, training, held_out, out):
+    predicted = outcome("image_id")
     votes = training.label.to_numpy()[brute_force.nearest(matrix(held_out.pixels), matrix(training.pixels), 5)[0]]
     assert (predicted.predicted_large == ((votes >= 7).sum(axis=1) > 2)).mean() >= 0.95
     assert (predicted.predicted_odd == ((votes % 2).sum(axis=1) > 2)).mean() >= 0.95
@@ -181,23 +192,26 @@ def principal_axes(pixels: pd.Series) -> tuple[np.ndarray, np.ndarray, int]:
     return variances, brute_force.signed(axes), int((variances.cumsum() < 0.95 * variances.sum()).sum()) + 1
 
 
-def test_compression_equals_a_singular_value_decomposition(run, images):
+@pytest.mark.job("digits_pca_compress")
+def test_compression_equals_a_singular_value_decomposition(outcome, images):
     fitted_on = images[images.usage_set == "train"].pixels
     _, axes, count = principal_axes(fitted_on)
-    centred, result = matrix(images.pixels) - matrix(fitted_on).mean(axis=0), run("digits_pca_compress", "image_id")
+    centred, result = matrix(images.pixels) - matrix(fitted_on).mean(axis=0), outcome("image_id")
     assert (result.n_components == count).all()
     assert_close(result[["pc1", "pc2"]], centred @ axes[:2].T, 1e-6)
     assert_close(result.squared_error, (centred**2).sum(axis=1) - ((centred @ axes[:count].T) ** 2).sum(axis=1), 1e-6)
 
 
-def test_classifier_survives_compression(run, training):
-    result = run("digits_pca_classifier", "image_id")
+@pytest.mark.job("digits_pca_classifier")
+def test_classifier_survives_compression(outcome, training):
+    result = outcome("image_id")
     assert (result.n_components == principal_axes(training.pixels)[2]).all()
     assert accuracy(result, "predicted_raw") >= 0.75 and accuracy(result, "predicted_reduced") >= 0.75
 
 
-def test_randomized_components_hold_nearly_all_they_can(run, images):
-    pixels, result = images[images.usage_set == "train"].pixels, run("digits_randomized_pca", "component")
+@pytest.mark.job("digits_randomized_pca")
+def test_randomized_components_hold_nearly_all_they_can(outcome, images):
+    pixels, result = images[images.usage_set == "train"].pixels, outcome("component")
     loadings, best = matrix(result.loadings), principal_axes(pixels)[0]
     assert_close(loadings @ loadings.T, np.eye(154))
     assert_close(loadings, brute_force.signed(loadings))
@@ -206,7 +220,8 @@ def test_randomized_components_hold_nearly_all_they_can(run, images):
     assert result.variance.is_monotonic_decreasing and result.variance.sum() >= 0.99 * best[:154].sum()
 
 
-def test_discriminant_solves_the_eigenproblem(run, images):
+@pytest.mark.job("digits_discriminant_projection")
+def test_discriminant_solves_the_eigenproblem(outcome, images):
     labelled = images.dropna(subset="label")
     pixels = pd.DataFrame(matrix(labelled.pixels))
     centres, mean = pixels.groupby(labelled.label.to_numpy()).transform("mean"), pixels.mean().to_numpy()
@@ -214,18 +229,20 @@ def test_discriminant_solves_the_eigenproblem(run, images):
     values, vectors = np.linalg.eigh(within)
     whiten = vectors / np.sqrt(values)
     directions = brute_force.signed((whiten @ np.linalg.eigh(whiten.T @ between @ whiten)[1][:, :-3:-1]).T)
-    result = run("digits_discriminant_projection", "image_id")
+    result = outcome("image_id")
     assert_close(result[["ld1", "ld2"]], (matrix(images.pixels) - mean) @ directions.T, 1e-6)
 
 
-def test_saved_network_scores_every_image(run, images, tensors):
-    (hidden, chances), scored = forward(tensors, images.pixels), run("network_batch_inference", "image_id")
+@pytest.mark.job("network_batch_inference")
+def test_saved_network_scores_every_image(outcome, images, tensors):
+    (hidden, chances), scored = forward(tensors, images.pixels), outcome("image_id")
     assert_close(scored.hidden, hidden)
     assert_close(scored.probabilities, chances)
     assert (scored.predicted == chances.argmax(axis=1)).all()
 
 
-def test_network_evaluation_per_class_and_averaged(run, images, tensors):
+@pytest.mark.job("network_evaluation")
+def test_network_evaluation_per_class_and_averaged(outcome, images, tensors):
     labelled = images.dropna(subset="label")
     labels, chances = labelled.label.to_numpy(int), forward(tensors, labelled.pixels)[1]
     ranking, losses = (-chances).argsort(kind="stable"), -np.log(chances[np.arange(len(labels)), labels] + 1e-7)
@@ -243,38 +260,42 @@ def test_network_evaluation_per_class_and_averaged(run, images, tensors):
             ]
         )
     expected += [np.mean(expected, axis=0), [right.mean()] * 3 + [top_two.mean(), losses.mean()]]
-    report = run("network_evaluation", "scope")
+    report = outcome("scope")
     assert report.support.tolist() == [*np.bincount(labels), len(labels), len(labels)]
     assert_close(report.iloc[:, 2:], expected)
 
 
-def test_transfer_learns_new_digits_from_few_examples(run, training):
-    scored = run("network_transfer", "image_id")
+@pytest.mark.job("network_transfer")
+def test_transfer_learns_new_digits_from_few_examples(outcome, training):
+    scored = outcome("image_id")
     assert (scored.n_train == np.minimum(np.bincount(training.label)[5:], 100).sum()).all()
     assert_close(matrix(scored.probabilities).sum(axis=1), 1)
     assert (scored.predicted == 5 + matrix(scored.probabilities).argmax(axis=1)).all() and accuracy(scored) >= 0.7
 
 
-def test_trained_network_recognises_digits(run, held_out, out):
-    scored = run("digits_network_training", "image_id", output_dir=out)
+@pytest.mark.job("digits_network_training")
+def test_trained_network_recognises_digits(outcome, held_out, out):
+    scored = outcome("image_id")
     assert scored.image_id.equals(held_out.image_id) and accuracy(scored) >= 0.75
     assert_close(matrix(scored.probabilities).sum(axis=1), 1)
     log = pd.read_parquet(f"{out}/validation_log").sort_values("epoch", ignore_index=True)
     assert len(log) == min(20, log.loss.idxmin() + 4)
 
 
-def test_autoencoder_beats_the_mean_image(run, images):
-    coded, pixels = run("digits_autoencoder", "image_id"), matrix(images.pixels) / 255
+@pytest.mark.job("digits_autoencoder")
+def test_autoencoder_beats_the_mean_image(outcome, images):
+    coded, pixels = outcome("image_id"), matrix(images.pixels) / 255
     assert matrix(coded.coding).shape == (len(images), 150)
     assert_close(coded.mse, ((matrix(coded.reconstruction) - pixels) ** 2).mean(axis=1))
     is_test = (images.usage_set == "test").to_numpy()
     assert coded.mse[is_test].mean() < 0.7 * ((pixels[is_test] - pixels[~is_test].mean(axis=0)) ** 2).mean()
 
 
-def test_convolution_equals_explicit_sums(run, images, tensors):
+@pytest.mark.job("digits_convolution")
+def test_convolution_equals_explicit_sums(outcome, images, tensors):
     padded = np.pad(matrix(images.pixels).reshape(-1, 28, 28) / 255, ((0, 0), (2, 2), (2, 2)))
     patches = (padded[:, 4 * r : 4 * r + 8, 4 * c : 4 * c + 8] for r, c in np.ndindex(7, 7))
     sums = np.stack(
         [np.einsum("nab,abf->nf", patch, tensors["conv/kernel"]) + tensors["conv/bias"] for patch in patches], axis=2
     )
-    assert_close(run("digits_convolution", "image_id", "filter_no").feature_map, np.maximum(sums, 0).reshape(-1, 49))
+    assert_close(outcome("image_id", "filter_no").feature_map, np.maximum(sums, 0).reshape(-1, 49))

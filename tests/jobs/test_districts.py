@@ -28,8 +28,9 @@ def standardised(complete):
     return (inputs - inputs.mean(axis=0)) / inputs.std(axis=0), complete[TARGET].to_numpy() / 100_000
 
 
-def test_stratified_split_gives_each_category_its_quota(run, districts, out):
-    split = run("district_split_stratified", "district_id", output_dir=out)
+@pytest.mark.job("district_split_stratified")
+def test_stratified_split_gives_each_category_its_quota(outcome, districts, out):
+    split = outcome("district_id")
     assert_close(split.income_cat, np.fmin(np.ceil(districts.median_income / 1.5), 5))
     strata, wanted = split.groupby("income_cat"), math.ceil(len(split) / 5)
     quotas, remainders = divmod(wanted * strata.size(), len(split))
@@ -40,8 +41,9 @@ def test_stratified_split_gives_each_category_its_quota(run, districts, out):
     assert_close(shares.stratified_percent_error, 100 * (quotas / wanted) / (strata.size() / len(split)) - 100)
 
 
-def test_resamples_have_exact_sizes_and_fair_draws(run, districts):
-    n, draws = len(districts), run("district_resamples", "sample_kind", "set_no", "draw_no")
+@pytest.mark.job("district_resamples")
+def test_resamples_have_exact_sizes_and_fair_draws(outcome, districts):
+    n, draws = len(districts), outcome("sample_kind", "set_no", "draw_no")
     assert draws.district_id.isin(districts.district_id).all()
     sets = draws.groupby(["sample_kind", "set_no"])
     assert (sets.size() == sets.set_size.max()).all() and (sets.draw_no.max() == sets.size() - 1).all()
@@ -53,8 +55,9 @@ def test_resamples_have_exact_sizes_and_fair_draws(run, districts):
     assert picks.var() == pytest.approx(1000 * (100 / n) * (1 - 100 / n), rel=0.2)
 
 
-def test_minibatches_reshuffle_every_epoch(run, districts):
-    n, batches = len(districts), run("epoch_minibatches", "epoch", "district_id")
+@pytest.mark.job("epoch_minibatches")
+def test_minibatches_reshuffle_every_epoch(outcome, districts):
+    n, batches = len(districts), outcome("epoch", "district_id")
     orders = batches.shuffle_position.to_numpy().reshape(3, n)
     assert (np.sort(orders) == np.arange(n)).all()
     assert np.abs(np.corrcoef([*orders, np.arange(n)]) - np.eye(4)).max() < 5 / math.sqrt(n)
@@ -62,8 +65,9 @@ def test_minibatches_reshuffle_every_epoch(run, districts):
     assert (batches.batch_size == batches.groupby(["epoch", "batch_no"]).epoch.transform("size")).all()
 
 
-def test_random_draws_follow_their_distributions(run):
-    draws = run("keyed_random_draws", "district_id").drop(columns="district_id")
+@pytest.mark.job("keyed_random_draws")
+def test_random_draws_follow_their_distributions(outcome):
+    draws = outcome("district_id").drop(columns="district_id")
     distributions = {
         "uniform_draw": lambda x: x,
         "normal_draw": lambda x: (1 + math.erf(x / math.sqrt(2))) / 2,
@@ -79,7 +83,8 @@ def test_random_draws_follow_their_distributions(run):
     assert np.abs(draws.corr() - np.eye(6)).max(axis=None) < 5 / len(draws) ** 0.5
 
 
-def test_reloaded_linear_model_equals_least_squares(run, districts, out):
+@pytest.mark.job("housing_linear_model")
+def test_reloaded_linear_model_equals_least_squares(outcome, districts, out):
     trains = ~districts.is_test & districts[TARGET].notna()
     filled = districts[INPUTS].fillna(districts[trains][INPUTS].median())
     ratios = [(filled[above] / filled[below]).where(filled[below] != 0, 0) for above, below in RATIOS.values()]
@@ -88,15 +93,16 @@ def test_reloaded_linear_model_equals_least_squares(run, districts, out):
         [filled, *ratios, pd.get_dummies(category)[sorted(set(category[trains]))[1:]]]
     ).astype(float)
     expected = with_ones(inputs) @ least_squares(inputs[trains], districts[TARGET][trains])
-    scored = run("housing_linear_model", "district_id", output_dir=out)
+    scored = outcome("district_id")
     assert_close(scored.predicted, np.where(category.isin(category[trains]), expected, np.nan), 1e-6)
     errors = pd.read_parquet(f"{out}/errors").set_index("is_test")
     assert errors.rmse[False] == pytest.approx(rmse(expected[trains], districts[TARGET][trains]))
 
 
-def test_penalised_coefficients_meet_the_optimality_conditions(run, complete):
+@pytest.mark.job("housing_penalised_regression")
+def test_penalised_coefficients_meet_the_optimality_conditions(outcome, complete):
     inputs, target = standardised(complete)
-    coefficients = run("housing_penalised_regression", "model", "term").pivot(index="model", columns="term").coefficient
+    coefficients = outcome("model", "term").pivot(index="model", columns="term").coefficient
     for model, l1, l2 in (("ridge", 0, 1 / len(target)), ("lasso", 0.1, 0), ("elastic_net", 0.05, 0.05)):
         weights = coefficients.loc[model, INPUTS].to_numpy()
         residuals = target - inputs @ weights - coefficients.intercept[model]
@@ -105,9 +111,10 @@ def test_penalised_coefficients_meet_the_optimality_conditions(run, complete):
         assert (np.abs(pull[~active]) <= l1).all()
 
 
-def test_descent_curves_equal_descent_on_the_rows(run, complete):
+@pytest.mark.job("housing_gradient_descent")
+def test_descent_curves_equal_descent_on_the_rows(outcome, complete):
     inputs, target = standardised(complete)
-    inputs, curves = with_ones(inputs), run("housing_gradient_descent", "optimizer", "step_no")
+    inputs, curves = with_ones(inputs), outcome("optimizer", "step_no")
     assert curves.optimizer.nunique() == 6
     for rule, curve in curves.groupby("optimizer"):
         w = m = s = np.zeros(9)
@@ -126,9 +133,10 @@ def test_descent_curves_equal_descent_on_the_rows(run, complete):
         assert_close(curve.mse, errors, 1e-3 if rule == "rmsprop" else 1e-8)
 
 
-def test_learning_curve_equals_fits_on_prefixes(run, complete):
+@pytest.mark.job("housing_learning_curve")
+def test_learning_curve_equals_fits_on_prefixes(outcome, complete):
     pool, validation = complete[~complete.is_test], complete[complete.is_test]
-    curve = run("housing_learning_curve", "tenth")
+    curve = outcome("tenth")
     assert curve.n_train.tolist() == [len(pool) * tenth // 10 for tenth in range(1, 11)]
     for point in curve.itertuples():
         seen = pool[: point.n_train]
@@ -137,15 +145,17 @@ def test_learning_curve_equals_fits_on_prefixes(run, complete):
         assert_close([point.train_rmse, point.validation_rmse], expected)
 
 
-def test_polynomial_fits_equal_numpy(run, complete):
+@pytest.mark.job("housing_polynomial_degrees")
+def test_polynomial_fits_equal_numpy(outcome, complete):
     training, test = complete[~complete.is_test], complete[complete.is_test]
     curves = [np.polynomial.Polynomial.fit(training.median_income, training[TARGET], degree) for degree in range(1, 7)]
     expected = [[rmse(rows[TARGET], curve(rows.median_income)) for rows in (training, test)] for curve in curves]
-    assert_close(run("housing_polynomial_degrees", "degree")[["train_rmse", "test_rmse"]], expected, 1e-6)
+    assert_close(outcome("degree")[["train_rmse", "test_rmse"]], expected, 1e-6)
 
 
-def test_ends_and_places_of_the_ranking(spark, run, data_dir):
-    ranked = run("district_ranking", "row_position").district_id.tolist()
+@pytest.mark.job("district_ranking")
+def test_ends_and_places_of_the_ranking(spark, outcome, data_dir):
+    ranked = outcome("row_position").district_id.tolist()
     top, bottom = ([row.district_id for row in end.collect()] for end in top_and_bottom_districts(spark, data_dir))
     assert (top, bottom) == (ranked[:5], ranked[-5:])
     assert {row.district_id for row in districts_at(spark, data_dir, slice(3, 90, 7)).collect()} == set(ranked[3:90:7])
@@ -159,10 +169,11 @@ def test_cleaning_can_fill_and_the_profile_can_turn(run, districts):
     assert_close(turned.loc["median", MEASURES], districts[MEASURES].median())
 
 
-def test_fill_strategies_are_learned_inside_each_fold(run, districts, out):
+@pytest.mark.job("housing_preparation_search")
+def test_fill_strategies_are_learned_inside_each_fold(outcome, districts, out):
     labelled = districts.dropna(subset=TARGET)
     folds = consecutive_folds(len(labelled), 5)
-    scores = run("housing_preparation_search", "strategy", "fold", output_dir=out)
+    scores = outcome("strategy", "fold")
     assert len(scores) == 15
     for score in scores.itertuples():
         held_out, others = folds == score.fold, labelled[folds != score.fold][INPUTS]
@@ -176,16 +187,18 @@ def test_fill_strategies_are_learned_inside_each_fold(run, districts, out):
     assert len(pd.read_parquet(f"{out}/out_of_fold")) == 3 * len(labelled)
 
 
-def test_support_vector_regression_beats_the_mean(run, complete):
-    scored = run("housing_svr", "kernel", "district_id")
+@pytest.mark.job("housing_svr")
+def test_support_vector_regression_beats_the_mean(outcome, complete):
+    scored = outcome("kernel", "district_id")
     assert len(scored) == 2 * len(complete)
     assert (scored.outside_tube == (abs(scored.actual - scored.predicted) >= 0.1)).all()
     for _, test in scored[scored.is_test].groupby("kernel"):
         assert rmse(test.actual, test.predicted) < 0.8 * test.actual.std()
 
 
-def test_forest_beats_the_mean_and_explains_itself(run, districts, out):
-    scored = run("housing_forest_model", "district_id", output_dir=out)
+@pytest.mark.job("housing_forest_model")
+def test_forest_beats_the_mean_and_explains_itself(outcome, districts, out):
+    scored = outcome("district_id")
     assert (scored.is_test == districts.is_test).all()
     train, test = scored[~scored.is_test], scored[scored.is_test].dropna()
     assert scored.predicted.between(train.actual.min(), train.actual.max()).all()
@@ -193,8 +206,9 @@ def test_forest_beats_the_mean_and_explains_itself(run, districts, out):
     assert pd.read_parquet(f"{out}/importances").query("importance_rank == 1").feature.item() == "median_income"
 
 
-def test_feature_selection_keeps_income(run, districts, out):
-    ranking = run("housing_feature_selection", "feature_no", output_dir=out)
+@pytest.mark.job("housing_feature_selection")
+def test_feature_selection_keeps_income(outcome, districts, out):
+    ranking = outcome("feature_no")
     trains = districts[~districts.is_test].dropna(subset=[TARGET, "ocean_proximity"])
     assert ranking.feature.tolist() == [
         *INPUTS, *RATIOS, *(f"ocean_proximity={c}" for c in sorted(set(trains.ocean_proximity)))
@@ -205,15 +219,17 @@ def test_feature_selection_keeps_income(run, districts, out):
     assert pd.read_parquet(f"{out}/selected_features").features.map(len).tolist() == [5] * len(districts)
 
 
-def test_model_comparison_scores_every_fold(run, districts):
-    scores, target = run("housing_model_comparison", "model", "fold"), districts[TARGET].dropna()
+@pytest.mark.job("housing_model_comparison")
+def test_model_comparison_scores_every_fold(outcome, districts):
+    scores, target = outcome("model", "fold"), districts[TARGET].dropna()
     assert scores.n_rows.tolist() == np.bincount(consecutive_folds(len(target), 10)).tolist() * 3
     assert_close(scores.std_rmse, scores.groupby("model").rmse.transform(lambda values: values.std(ddof=0)))
     assert (scores.mean_rmse < 0.8 * target.std()).all()
 
 
-def test_grid_search_tests_only_the_best_candidate(run, districts, out):
-    results = run("housing_grid_search", "bootstrap", "n_trees", "max_features", output_dir=out)
+@pytest.mark.job("housing_grid_search")
+def test_grid_search_tests_only_the_best_candidate(outcome, districts, out):
+    results = outcome("bootstrap", "n_trees", "max_features")
     (best,) = results[results.is_best].itertuples()
     assert len(results) == 18 and best.cv_rmse == results.cv_rmse.min() and results.test_rmse.count() == 1
     assert best.test_rmse < 0.7 * districts[districts.is_test][TARGET].std()
@@ -221,23 +237,26 @@ def test_grid_search_tests_only_the_best_candidate(run, districts, out):
     assert len(PipelineModel.load(f"{out}/model").stages[-1].grown) == best.n_trees
 
 
-def test_random_search_draws_within_its_ranges(run, districts):
-    results, target = run("housing_random_search", "trial"), districts[~districts.is_test][TARGET].dropna()
+@pytest.mark.job("housing_random_search")
+def test_random_search_draws_within_its_ranges(outcome, districts):
+    results, target = outcome("trial"), districts[~districts.is_test][TARGET].dropna()
     assert results.n_trees.between(1, 199).all() and results.max_features.between(1, 7).all()
     assert results.n_train.tolist() == [len(target)] * 10
     assert results[results.is_best].cv_rmse.item() == results.cv_rmse.min() < 0.75 * target.std()
 
 
-def test_boosting_lowers_the_error_stage_by_stage(run, complete, out):
-    stages = run("housing_boosting_stages", "n_trees", output_dir=out)
+@pytest.mark.job("housing_boosting_stages")
+def test_boosting_lowers_the_error_stage_by_stage(outcome, complete, out):
+    stages = outcome("n_trees")
     assert stages.n_trees.tolist() == list(range(1, 121)) and stages.train_mse.is_monotonic_decreasing
     assert stages.is_best.tolist() == (stages.index == stages.validation_mse.idxmin()).tolist()
     assert stages.validation_mse.min() < complete[complete.is_test][TARGET].var() / 2
     assert len(BoostedTreesModel.load(f"{out}/model").settings.trees["feature"]) == stages.validation_mse.idxmin() + 1
 
 
-def test_custom_stages_are_tuned_saved_and_reloaded(run, table, complete):
-    findings = run("user_function_stages", "stage", "subject").set_index(["stage", "subject"]).value
+@pytest.mark.job("user_function_stages")
+def test_custom_stages_are_tuned_saved_and_reloaded(outcome, table, complete):
+    findings = outcome("stage", "subject").set_index(["stage", "subject"]).value
     assert findings["reloaded_model_rmse", "test"] < 0.8 * complete[TARGET].std()
     assert findings["cv_rmse_by_clipping"].nunique() == 2 and findings["symmetry_by_digit"].between(0, 1).all()
     readings = table("readings").drop_duplicates("reading_id").dropna(subset="local_time")

@@ -1,10 +1,12 @@
 from pathlib import Path
 
 import pandas as pd
+import pytest
 
 
-def test_survival_is_predicted_for_everyone(run, table, out):
-    predicted, passengers = run("passenger_survival", "passenger_id", output_dir=out), table("passengers")
+@pytest.mark.job("passenger_survival")
+def test_survival_is_predicted_for_everyone(outcome, table, out):
+    predicted, passengers = outcome("passenger_id"), table("passengers")
     assert predicted[["passenger_id", "survived"]].equals(passengers[["passenger_id", "survived"]])
     labelled = predicted.dropna(subset="survived")
     for name in ("svm_predicted", "forest_predicted"):
@@ -14,9 +16,8 @@ def test_survival_is_predicted_for_everyone(run, table, out):
     assert sorted(exported.passenger_id) == passengers.passenger_id[passengers.survived.isna()].tolist()
 
 
-def test_survival_rates_as_a_wide_table(run):
-    rates = run(
-        "survival_pivot_margins", "age_bucket", "relatives"
-    ).pivot(index="age_bucket", columns="relatives").survival_rate
+@pytest.mark.job("survival_pivot_margins")
+def test_survival_rates_as_a_wide_table(outcome, run):
+    rates = outcome("age_bucket", "relatives").pivot(index="age_bucket", columns="relatives").survival_rate
     wide = run("survival_pivot_margins", "age_bucket", wide=True).set_index("age_bucket")
     pd.testing.assert_frame_equal(wide, rates, check_names=False)

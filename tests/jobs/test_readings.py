@@ -20,8 +20,9 @@ def station_grids(readings: pd.DataFrame, step: str) -> dict[int, pd.Series]:
     return {station: rows.temperature.resample(step).mean() for station, rows in usable.groupby("station_id")}
 
 
-def test_interpolation_equals_lines_and_a_full_spline(run, readings):
-    filled, grids = run("reading_interpolate", "station_id", "slot_start"), station_grids(readings, "15min")
+@pytest.mark.job("reading_interpolate")
+def test_interpolation_equals_lines_and_a_full_spline(outcome, readings):
+    filled, grids = outcome("station_id", "slot_start"), station_grids(readings, "15min")
     assert set(filled.station_id) == set(grids)
     for station, rows in filled.groupby("station_id"):
         grid, slots = grids[station], np.arange(len(rows), dtype=float)
@@ -33,7 +34,8 @@ def test_interpolation_equals_lines_and_a_full_spline(run, readings):
         )
 
 
-def test_forecast_feeds_predictions_back(run, readings):
+@pytest.mark.job("temperature_forecast")
+def test_forecast_feeds_predictions_back(outcome, readings):
     grids = {
         station: grid
         for station, grid in station_grids(readings, "h").items()
@@ -42,7 +44,7 @@ def test_forecast_feeds_predictions_back(run, readings):
     examples = np.vstack([sliding_window_view(grid, 21) for grid in grids.values() if len(grid) > 20])
     examples = examples[~np.isnan(examples).any(axis=1)]
     intercept, *weights = brute_force.least_squares(examples[:, :20], examples[:, 20])
-    forecasts = run("temperature_forecast", "station_id", "horizon")
+    forecasts = outcome("station_id", "horizon")
     assert set(forecasts.station_id) == set(grids)
     for station, rows in forecasts.groupby("station_id"):
         last = grids[station].rolling(20).sum().last_valid_index()
@@ -58,7 +60,8 @@ def instants(local: datetime, zone: ZoneInfo) -> list[datetime]:
     return sorted(instant for instant in tried if instant.astimezone(zone).replace(tzinfo=None) == local)
 
 
-def test_time_zones_agree_with_the_standard_library(run, readings):
+@pytest.mark.job("reading_time_zones")
+def test_time_zones_agree_with_the_standard_library(outcome, readings):
     zones, expected, repeated = available_timezones(), {}, {}
     for row in readings.itertuples():
         if pd.isna(row.local_time) or row.time_zone not in zones:
@@ -76,7 +79,7 @@ def test_time_zones_agree_with_the_standard_library(run, readings):
                 "ambiguous", None
             )
     statuses, times = zip(*(expected[reading_id] for reading_id in readings.reading_id))
-    result, times = run("reading_time_zones", "reading_id"), pd.to_datetime(list(times), utc=True)
+    result, times = outcome("reading_id"), pd.to_datetime(list(times), utc=True)
     assert result.status.tolist() == list(statuses)
     assert result.utc_time.tolist() == times.tz_localize(None).tolist()
     assert result.paris_time.tolist() == times.tz_convert("Europe/Paris").tz_localize(None).tolist()
@@ -87,9 +90,10 @@ def test_strict_conversion_refuses_a_repeated_hour(run):
         run("reading_time_zones", "reading_id", strict=True)
 
 
-def test_sketched_quartiles_stay_within_their_rank_error(run, readings):
+@pytest.mark.job("temperature_quantiles_approx")
+def test_sketched_quartiles_stay_within_their_rank_error(outcome, readings):
     zones = readings[np.isfinite(readings.temperature)].groupby("time_zone").temperature
-    estimates = run("temperature_quantiles_approx", "time_zone", "percent")
+    estimates = outcome("time_zone", "percent")
     assert len(estimates) == 3 * zones.ngroups
     for row in estimates.itertuples():
         values, share = zones.get_group(row.time_zone), row.percent / 100

@@ -34,10 +34,11 @@ def assert_moments(values: np.ndarray, mean: float, variance: float) -> None:
     assert abs(values.var() - variance) <= 5 * variance * np.sqrt(2 / len(values)) + 1e-9
 
 
-def test_synthetic_datasets_follow_their_formulas(run):
+@pytest.mark.job("synthetic_datasets")
+def test_synthetic_datasets_follow_their_formulas(outcome):
     data = {
         kind: (*matrix(rows.x).T, rows.y.to_numpy())
-        for kind, rows in run("synthetic_datasets", "kind", "point_id").groupby("kind")
+        for kind, rows in outcome("kind", "point_id").groupby("kind")
     }
     u, y = data["linear"]
     assert_moments(u, 1, 1 / 3)
@@ -58,14 +59,16 @@ def test_synthetic_datasets_follow_their_formulas(run):
     assert_moments(np.append(a - y * np.cos(y), c - y * np.sin(y)), 0, 0.04)
 
 
-def test_three_way_split_has_exact_sizes(run, points):
-    split, n = run("points_split_three_way", "shuffle_position"), len(points)
+@pytest.mark.job("points_split_three_way")
+def test_three_way_split_has_exact_sizes(outcome, points):
+    split, n = outcome("shuffle_position"), len(points)
     assert split.shuffle_position.tolist() == list(range(n))
     assert split.set_name.tolist() == ["train"] * (n - n // 5 * 2) + ["validation"] * (n // 5) + ["test"] * (n // 5)
     assert abs(split.point_id.rank().corr(split.shuffle_position)) < 5 / np.sqrt(n)
 
 
-def test_linear_svm_is_near_the_minimum_cost(run, moons, out):
+@pytest.mark.job("moons_linear_svm")
+def test_linear_svm_is_near_the_minimum_cost(outcome, moons, out):
     inputs, signs = brute_force.with_ones(moons[["x1", "x2"]]), 2 * moons.label.to_numpy() - 1
 
     def cost(weights: np.ndarray) -> float:
@@ -75,21 +78,23 @@ def test_linear_svm_is_near_the_minimum_cost(run, moons, out):
     for _ in range(300):
         slack = np.maximum(np.abs(1 - signs * (inputs @ best)), 1e-8)
         best = np.linalg.solve(np.diag([0, 1, 1]) + inputs.T / slack @ inputs, inputs.T @ (signs * (1 + 1 / slack)))
-    scored = run("moons_linear_svm", "point_id", output_dir=out)
+    scored = outcome("point_id")
     found = np.linalg.lstsq(inputs, scored.decision, rcond=None)[0]
     assert cost(found) <= 1.02 * cost(best) and pd.read_parquet(f"{out}/fit").cost.item() == pytest.approx(cost(found))
     assert (scored.violates_margin == (signs * scored.decision < 1)).all()
     assert (scored.predicted == (scored.decision >= 0)).all()
 
 
-def test_minibatch_logistic_regression_separates_the_moons(run, moons, out):
-    scored = run("moons_logistic_resume", "point_id", output_dir=out)
+@pytest.mark.job("moons_logistic_resume")
+def test_minibatch_logistic_regression_separates_the_moons(outcome, moons, out):
+    scored = outcome("point_id")
     assert scored.is_test.tolist() == (scored.index >= len(moons) - len(moons) // 5).tolist()
     assert held_out_accuracy(scored) >= 0.9 and len(pd.read_parquet(f"{out}/loss_log")) == 20
 
 
-def test_kernel_surfaces_follow_the_labels(run, moons):
-    surface = run("moons_kernel_svm_surface", "kernel", "i", "j")
+@pytest.mark.job("moons_kernel_svm_surface")
+def test_kernel_surfaces_follow_the_labels(outcome, moons):
+    surface = outcome("kernel", "i", "j")
     assert_close(surface[["x1", "x2"]], np.column_stack([-1.5 + 4 * surface.i / 99, -1 + 2.5 * surface.j / 99]))
     inside = moons[moons.x1.between(-1.5, 2.5) & moons.x2.between(-1, 1.5)]
     i, j = (np.rint(place * 99).astype(int) for place in ((inside.x1 + 1.5) / 4, (inside.x2 + 1) / 2.5))
@@ -97,8 +102,9 @@ def test_kernel_surfaces_follow_the_labels(run, moons):
         assert (predicted[i, j] == inside.label).mean() >= 0.92
 
 
-def test_tree_nodes_count_the_points_that_reach_them(run, moons):
-    nodes, reaching, right = run("moons_decision_tree", "node_no"), {1: moons}, 0
+@pytest.mark.job("moons_decision_tree")
+def test_tree_nodes_count_the_points_that_reach_them(outcome, moons):
+    nodes, reaching, right = outcome("node_no"), {1: moons}, 0
     assert nodes.node_no.tolist() == list(range(1, 64)) and (nodes.n_total == len(moons)).all()
     for node in nodes.itertuples():
         own = reaching.get(node.node_no, moons[:0])
@@ -113,19 +119,22 @@ def test_tree_nodes_count_the_points_that_reach_them(run, moons):
     assert right >= 0.9 * len(moons)
 
 
-def test_out_of_bag_scores(run):
-    scored = run("moons_bagging_oob", "point_id")
+@pytest.mark.job("moons_bagging_oob")
+def test_out_of_bag_scores(outcome):
+    scored = outcome("point_id")
     assert 175 <= scored.n_oob.mean() <= 193 and (scored.oob_predicted == scored.label).mean() >= 0.9
     assert (scored.oob_predicted == (scored.oob_probability > 0.5)).all()
 
 
-def test_many_small_trees_beat_one(run):
-    accuracy = run("moons_small_trees", "model").set_index("model").accuracy
+@pytest.mark.job("moons_small_trees")
+def test_many_small_trees_beat_one(outcome):
+    accuracy = outcome("model").set_index("model").accuracy
     assert accuracy["small_trees_together"] > accuracy["small_tree"] > 0.75 and accuracy["full_tree"] > 0.9
 
 
-def test_hard_and_soft_votes(run):
-    scored = run("moons_voting", "point_id")
+@pytest.mark.job("moons_voting")
+def test_hard_and_soft_votes(outcome):
+    scored = outcome("point_id")
     chances = scored[["p_logistic", "p_forest", "p_svm"]]
     assert chances.ge(0).all(axis=None) and chances.le(1).all(axis=None)
     assert (scored.hard_vote == (chances.gt(0.5).sum(axis=1) >= 2)).all()
@@ -133,27 +142,30 @@ def test_hard_and_soft_votes(run):
     assert held_out_accuracy(scored, "hard_vote") >= 0.9 and held_out_accuracy(scored, "soft_vote") >= 0.9
 
 
-def test_adaboost_score_is_the_sum_of_its_stages(run, moons, out):
-    scored = run("moons_adaboost", "point_id", output_dir=out)
+@pytest.mark.job("moons_adaboost")
+def test_adaboost_score_is_the_sum_of_its_stages(outcome, moons, out):
+    scored = outcome("point_id")
     stages = list(pd.read_parquet(f"{out}/stages").itertuples())
     votes = [s.vote_weight * np.where(moons[s.feature] <= s.threshold, s.left_vote, s.right_vote) for s in stages]
     assert len(stages) == 200 and held_out_accuracy(scored) >= 0.92
     assert_close(scored.score, sum(votes))
 
 
-def test_kernel_components_approximate_the_exact_ones(run, roll, out):
+@pytest.mark.job("roll_kernel_pca")
+def test_kernel_components_approximate_the_exact_ones(outcome, roll, out):
     similarity = np.exp(-0.04 * ((space(roll)[:, None] - space(roll)) ** 2).sum(axis=2))
     centred = similarity - similarity.mean(axis=0) - similarity.mean(axis=1, keepdims=True) + similarity.mean()
     values, vectors = np.linalg.eigh(centred)
-    plane = run("roll_kernel_pca", "point_id", output_dir=out)[["z1", "z2"]].to_numpy()
+    plane = outcome("point_id")[["z1", "z2"]].to_numpy()
     assert_close([*plane.mean(axis=0), np.corrcoef(plane.T)[0, 1]], 0)
     assert plane.var(axis=0) == pytest.approx(values[:-3:-1] / len(roll), rel=0.1)
     assert (((vectors[:, -5:].T @ plane) ** 2).sum(axis=0) >= 0.9 * (plane**2).sum(axis=0)).all()
     assert pd.read_parquet(f"{out}/error").preimage_mse.item() < space(roll).var(axis=0).mean()
 
 
-def test_kernel_search_marks_one_winner_per_score(run, roll):
-    results = run("roll_kernel_search", "kernel", "gamma")
+@pytest.mark.job("roll_kernel_search")
+def test_kernel_search_marks_one_winner_per_score(outcome, roll):
+    results = outcome("kernel", "gamma")
     assert len(results) == 20
     assert results[results.is_best_accuracy].cv_accuracy.item() == results.cv_accuracy.max() > roll.label.mean()
     assert results[
@@ -161,12 +173,13 @@ def test_kernel_search_marks_one_winner_per_score(run, roll):
     ].preimage_mse.item() == results.preimage_mse.min() < space(roll).var(axis=0).mean()
 
 
-def test_isomap_keeps_path_lengths(run, roll):
+@pytest.mark.job("roll_isomap")
+def test_isomap_keeps_path_lengths(outcome, roll):
     links = [{} for _ in range(len(roll))]
     for own, found in enumerate(zip(*brute_force.nearest(space(roll), space(roll), 5, exclude_self=True))):
         for other, length in zip(*found):
             links[own][other] = links[other][own] = length
-    flat = run("roll_isomap", "point_id")
+    flat = outcome("point_id")
     inside, plane = flat.is_connected.to_numpy(), flat[["z1", "z2"]].to_numpy()
     origins = np.random.default_rng(0).choice(np.flatnonzero(inside), 100)
     lengths = np.array([brute_force.shortest_paths(links, origin) for origin in origins])
@@ -175,13 +188,14 @@ def test_isomap_keeps_path_lengths(run, roll):
     assert brute_force.rmse(distances, lengths[:, inside]) <= 0.2 * brute_force.rmse(0, lengths[:, inside])
 
 
-def test_neighbour_weights_rebuild_each_point(run, roll):
+@pytest.mark.job("roll_neighbour_weights")
+def test_neighbour_weights_rebuild_each_point(outcome, roll):
     places, distances = brute_force.nearest(space(roll), space(roll), 10, exclude_self=True)
     weights = []
     for offsets in space(roll)[places] - space(roll)[:, None]:
         gram = offsets @ offsets.T
         solved = np.linalg.solve(gram + 0.001 * (gram.trace() or 1) * np.eye(10), np.ones(10))
         weights += list(solved / solved.sum())
-    result = run("roll_neighbour_weights", "point_id", "rank_no")
+    result = outcome("point_id", "rank_no")
     assert result.neighbour_id.tolist() == roll.point_id[places.ravel()].tolist()
     assert_close(result[["distance", "weight"]], np.column_stack([distances.ravel(), weights]))

@@ -23,35 +23,38 @@ def mails(table):
     return files, parsed
 
 
-def test_pages_become_plain_text(run, table):
+@pytest.mark.job("page_plain_text")
+def test_pages_become_plain_text(outcome, table):
     def plain(markup: str) -> str:
         for pattern, replacement in (("<head[^>]*>.*?</head>", ""), (r"<a\s[^>]*>", " HYPERLINK "), ("<[^>]*>", "")):
             markup = re.sub(pattern, replacement, markup, flags=re.IGNORECASE | re.DOTALL)
         return html.unescape(re.sub(r"\s*\n", "\n", markup))
 
-    assert run("page_plain_text", "page_id").plain_text.tolist() == [
+    assert outcome("page_id").plain_text.tolist() == [
         page and plain(page) for page in table("pages").html
     ]
 
 
-def test_stem_counts_equal_a_plain_stemmer(run, table):
+@pytest.mark.job("document_stem_counts")
+def test_stem_counts_equal_a_plain_stemmer(outcome, table):
     expected = {}
     for row in table("documents").dropna(subset="text").itertuples():
         for word, n in Counter("".join(c if c.isalpha() else " " for c in row.text.lower()).split()).items():
             expected.setdefault((row.doc_id, brute_force.porter_stem(word)), []).append(n)
-    counts = run("document_stem_counts", "doc_id", "stem")
+    counts = outcome("doc_id", "stem")
     assert list(counts.itertuples(index=False)) == [
         (*key, sum(forms), len(forms)) for key, forms in sorted(expected.items())
     ]
 
 
-def test_word_vectors_group_words_by_language(run, table, out):
+@pytest.mark.job("word_vectors")
+def test_word_vectors_group_words_by_language(outcome, table, out):
     documents = table("documents").dropna(subset="text")
     tokens = documents.assign(
         word=documents.text.str.findall(r"[^ \t-\r]+")
     ).drop(columns="text").explode("word").dropna(subset="word")
     ranked = sorted(Counter(tokens.word).items(), key=lambda entry: (-entry[1], entry[0]))[:49_999]
-    words = run("word_vectors", "word_id", output_dir=out)
+    words = outcome("word_id")
     assert list(zip(words.word, words.n)) == ranked and words.word_id.tolist() == list(range(1, len(ranked) + 1))
     vectors = matrix(words.vector)
     assert_close((vectors**2).sum(axis=1), 1)
@@ -62,7 +65,8 @@ def test_word_vectors_group_words_by_language(run, table, out):
     assert similar.similar_word.tolist() == words.word[np.argsort(-vectors @ vectors[0])[1:9]].tolist()
 
 
-def test_mail_bodies_equal_the_standard_parser(run, mails, out):
+@pytest.mark.job("mail_parse")
+def test_mail_bodies_equal_the_standard_parser(outcome, mails, out):
     def body(message) -> tuple:
         of_type = {
             kind: [part for part in message.walk() if part.get_content_type() == kind]
@@ -76,13 +80,14 @@ def test_mail_bodies_equal_the_standard_parser(run, mails, out):
             return part.get_content_type(), text.strip(" \t\n\v\f\r")
         return None, None
 
-    parsed, (_, messages) = run("mail_parse", "mail_id", output_dir=out), mails
+    parsed, (_, messages) = outcome("mail_id"), mails
     assert list(zip(parsed.body_type, parsed.body)) == [body(message) for message in messages]
     assert parsed.subject.tolist() == [message["subject"] and message["subject"].strip() for message in messages]
     assert len(pd.read_parquet(f"{out}/headers")) == sum(map(len, messages))
 
 
-def test_mail_layouts_are_ranked_per_folder(run, mails):
+@pytest.mark.job("mail_structure_counts")
+def test_mail_layouts_are_ranked_per_folder(outcome, mails):
     def layout(part) -> str:
         if part.is_multipart():
             return f"multipart({', '.join(map(layout, part.get_payload()))})"
@@ -90,13 +95,14 @@ def test_mail_layouts_are_ranked_per_folder(run, mails):
 
     files, messages = mails
     counts = sorted(Counter(zip(files.folder, map(layout, messages))).items(), key=lambda e: (e[0][0], -e[1], e[0][1]))
-    ranked = run("mail_structure_counts", "folder", "rank_no")
+    ranked = outcome("folder", "rank_no")
     assert list(zip(zip(ranked.folder, ranked.layout), ranked.n)) == counts
     assert (ranked.rank_no == ranked.groupby("folder").cumcount() + 1).all()
 
 
-def test_spam_filter_finds_spam_and_its_saved_model_agrees(spark, run, data_dir, mails, out):
-    scored = run("spam_filter", "mail_id", output_dir=out)
+@pytest.mark.job("spam_filter")
+def test_spam_filter_finds_spam_and_its_saved_model_agrees(spark, outcome, data_dir, mails, out):
+    scored = outcome("mail_id")
     assert scored.is_test.tolist() == brute_force.is_test_id(mails[0].mail_id).tolist()
     test, (report,) = scored[scored.is_test], pd.read_parquet(f"{out}/test_scores").itertuples()
     assert report.precision_rate == test.is_spam[test.predicted].mean() >= 0.7

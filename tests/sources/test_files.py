@@ -19,6 +19,14 @@ def test_foreign_csv_with_inferred_types(spark, tmp_path):
     assert rows(table) == [("B", None, "b", None), ("Côte, La", 1234.5, None, 2013)]
 
 
+def test_any_text_survives_a_csv_round_trip(spark, frame, tmp_path):
+    random, symbols = np.random.default_rng(0), list('a ,"\\\n\r\t#\'\x00\x1a\x85\u2028\ufeff')
+    texts = ["".join(symbols[at] for at in random.integers(len(symbols), size=size % 5)) for size in range(6000)]
+    table = frame(zip(range(3000), texts[::2], texts[1::2]), "id int, first string, last string")
+    delimited.write_csv(table, str(tmp_path / "csv"))
+    assert rows(delimited.read_written_csv(spark, str(tmp_path / "csv"), table.schema)) == rows(table)
+
+
 def test_districts_from_plain_and_archived_csv(spark, tmp_path):
     content = f"{KEY},{','.join(MEASURES)},{CATEGORY}\r\n7,1,2,3,4,,6,7,8,9,<1H OCEAN\r\n".encode()
     (tmp_path / "plain.csv").write_bytes(content)
