@@ -1,18 +1,27 @@
-"""Ways to divide a vector space into cells of about equal load, learned from a sample of bounded size."""
+"""Ways to divide a vector space into cells of about equal load.
 
+Cells are learned from a collected sample of bounded size. If that supports too few, tasks refine them on a larger one.
+"""
+
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from fitloom.functions.draws import DEFAULT_SEED
 from fitloom.operators.sampling import sample_rows
-from fitloom.runtime.batches import to_numpy
+from fitloom.runtime.batches import each_group, map_batches, map_groups, reduce_batches, to_numpy
 from fitloom.runtime.frames import column
 
 MAX_SAMPLE_ROWS = 1 << 20
 MAX_SAMPLE_VALUES = 1 << 25
+MAX_BOXES = 1 << 22
 SAMPLES_PER_CELL = 32
+_DISTANCES_AT_ONCE = 4_000_000
+
+Unpack = Callable[[pa.Array], np.ndarray]
 
 
 def sample_vectors(df: DataFrame, key, vector: str, size: int, seed=DEFAULT_SEED, n_rows=None) -> np.ndarray:
@@ -24,7 +33,7 @@ def sample_vectors(df: DataFrame, key, vector: str, size: int, seed=DEFAULT_SEED
 
 
 def max_cells(width: int) -> int:
-    """The most cells that a sample of vectors of this width can support."""
+    """The most cells that a collected sample of vectors of this width can support."""
     return max(2, min(MAX_SAMPLE_ROWS, MAX_SAMPLE_VALUES // max(width, 1)) // SAMPLES_PER_CELL)
 
 
@@ -46,7 +55,7 @@ class Boxes:
     @classmethod
     def fit(cls, sample: np.ndarray, n_cells: int) -> "Boxes":
         size = 1 << (n_cells - 1).bit_length()
-        axes, thresholds, members = np.zeros(size, dtype=int), np.full(size, np.inf), {1: sample}
+        axes, thresholds, members = np.zeros(size, dtype=np.int32), np.full(size, np.inf), {1: sample}
         for split in range(1, size):
             points = members.pop(split)
             if len(points):
@@ -58,6 +67,29 @@ class Boxes:
             members[2 * split], members[2 * split + 1] = points[~above], points[above]
         return cls(axes, thresholds)
 
+    def refined(self, sample: DataFrame, unpack: Unpack, n_cells: int) -> "Boxes":
+        """Divide every box further, each in a task, from the one column of a distributed sample."""
+        depth = (n_cells - 1).bit_length() - (len(self) - 1).bit_length()
+
+        def locate(batch: pa.RecordBatch):
+            yield {"box": self.home(unpack(batch[0])), "point": batch[0]}
+
+        def divide(table: pa.Table, starts: np.ndarray):
+            for rows in each_group(table, starts):
+                inner = Boxes.fit(unpack(rows["point"]), 1 << depth)
+                yield {"box": rows["box"][:1], "axes": inner.axes[None], "thresholds": inner.thresholds[None]}
+
+        located = map_batches(sample, locate, f"box int, point {sample.dtypes[0][1]}")
+        found = map_groups(located, ["box"], [], divide, "box int, axes array<int>, thresholds array<double>").toArrow()
+        extra = (len(self) << depth) - len(self)
+        finer = Boxes(np.pad(self.axes, (0, extra)), np.pad(self.thresholds, (0, extra), constant_values=np.inf))
+        roots = to_numpy(found["box"], int)[:, None] + len(self)
+        for name, values in vars(finer).items():
+            inner = to_numpy(found[name])
+            for first in (1 << level for level in range(depth)):
+                values[roots * first + np.arange(first)] = inner[:, first : 2 * first]
+        return finer
+
     def __len__(self) -> int:
         return len(self.axes)
 
@@ -93,13 +125,30 @@ class Clusters:
                 clusters.centres[cell] = sample[home == cell].mean(axis=0)
         return clusters
 
+    def refined(self, sample: DataFrame, unpack: Unpack) -> "Clusters":
+        """One k-means step over the one column of a distributed sample."""
+
+        def summarise(batch: pa.RecordBatch) -> dict:
+            points = unpack(batch[0])
+            home = self.home(points)
+            return {cell: ((home == cell).sum(), points[home == cell].sum(axis=0)) for cell in set(home.tolist())}
+
+        centres = self.centres.copy()
+        for cell, (count, total) in reduce_batches(sample, summarise).items():
+            centres[cell] = total / count
+        return Clusters(centres)
+
     def __len__(self) -> int:
         return len(self.centres)
 
+    def _distances(self, points: np.ndarray):
+        step = max(1, _DISTANCES_AT_ONCE // len(self))
+        return (squared_distances(points[start : start + step], self.centres) for start in range(0, len(points), step))
+
     def home(self, points: np.ndarray) -> np.ndarray:
         """The cell whose centre is nearest to each point."""
-        return squared_distances(points, self.centres).argmin(axis=1)
+        return np.concatenate([distances.argmin(axis=1) for distances in self._distances(points)])
 
-    def by_distance(self, points: np.ndarray) -> np.ndarray:
-        """For each point, all cells from the nearest centre to the farthest."""
-        return squared_distances(points, self.centres).argsort(axis=1, kind="stable")
+    def nearest(self, points: np.ndarray, count: int) -> np.ndarray:
+        """For each point, the ``count`` cells with the nearest centres, nearest first."""
+        return np.vstack([distances.argsort(kind="stable")[:, :count].copy() for distances in self._distances(points)])

@@ -5,7 +5,8 @@ from datetime import timedelta
 import numpy as np
 import pytest
 
-from fitloom.operators import markov, matrices, neighbours, rewards, timeseries
+from fitloom.operators import cells, markov, matrices, neighbours, rewards, timeseries
+from fitloom.runtime.batches import to_numpy
 from tests import brute_force
 from tests.comparing import assert_close, rows
 
@@ -72,6 +73,18 @@ def test_neighbours_among_copies_ties_and_crowded_cells(frame, monkeypatch, widt
     assert_close([row[2:] for row in found], np.column_stack([places.ravel(), distances.ravel()]))
 
 
+@pytest.mark.parametrize("recall", [1.0, 0.95])
+def test_cells_refined_in_tasks(frame, monkeypatch, recall):
+    monkeypatch.setattr(cells, "MAX_SAMPLE_ROWS", 64)
+    points = np.random.default_rng(4).normal(size=(5000, 2))
+    table = frame(enumerate(points), "id bigint, point array<double>")
+    links = neighbours.nearest_neighbours(table, None, "id", "point", 3, recall=recall)
+    found = [row[-1] for row in rows(links.select("query_id", "rank_no", "neighbour_id"))]
+    assert np.mean(brute_force.nearest(points, points, 3, exclude_self=True)[0].ravel() == found) >= recall
+    boxes = cells.Boxes.fit(points[:200], 4).refined(table.select("point"), to_numpy, 32)
+    assert np.bincount(boxes.home(points), minlength=32).min() > 100
+
+
 @pytest.mark.parametrize("recall", [1.0, 0.9])
 @pytest.mark.parametrize("n_points", [0, 1, 3])
 def test_fewer_candidates_than_asked_for(spark, n_points, recall):
