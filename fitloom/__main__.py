@@ -6,8 +6,8 @@ import json
 from collections.abc import Sequence
 
 from fitloom.plans.catalogue import all_jobs
+from fitloom.plans.outputs import Outputs
 from fitloom.runtime.session import build_session
-from fitloom.runtime.storage import list_names
 
 
 def _option(text: str) -> tuple[str, object]:
@@ -39,8 +39,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         options["output_dir"] = chosen.output_dir
     spark = build_session()
     result = run(spark, chosen.input_dir, **options)
-    earlier_results = sum(name.startswith("result") for name in list_names(spark, chosen.output_dir))
-    path = f"{chosen.output_dir}/result" + (f"-{earlier_results + 1}" if earlier_results else "")
+    path = Outputs(spark, chosen.output_dir, chosen.job).unused_path("result")
     result.write.parquet(path)
     print(path)
 

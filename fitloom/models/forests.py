@@ -14,7 +14,8 @@ from fitloom.runtime.stages import Fitted, Learner, Setting
 
 BIN_SAMPLE_VALUES = 1_000_000
 _ROWS_PER_SHARD = 6000
-_PER_TREE_SETTINGS = {"n_trees", "depth", "max_features", "min_leaf", "criterion", "bootstrap", "sample_share"}
+# Variants that agree on these read the same binned rows, and so can be fitted in the same passes.
+_DATA_SETTINGS = {"features", "label", "key", "seed", "bins", "classes"}
 
 
 def fit_bins(data: TrainingSet, count: int) -> Bins:
@@ -109,7 +110,7 @@ class _Forest(_Sampling, Supervised, Learner):
 
     def fitMultiple(self, dataset, paramMaps):
         """Fit many variants in the same passes, as MLlib's ``CrossValidator`` and ``search`` ask estimators to."""
-        if any(param.name not in _PER_TREE_SETTINGS for changes in paramMaps for param in changes):
+        if any(param.name in _DATA_SETTINGS for changes in paramMaps for param in changes):
             return super().fitMultiple(dataset, paramMaps)
         return iter(list(enumerate(self._fit_together(dataset, [self.copy(changes) for changes in paramMaps]))))
 

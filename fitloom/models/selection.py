@@ -56,6 +56,18 @@ def cross_val_predict(
     return concat(list(_per_fold(df, fold_column, preparation, predict).values()))
 
 
+class Variants(Estimator):
+    """Several settings of one estimator, fitted in shared passes where it can; give each its own output column."""
+
+    def __init__(self, estimator: Estimator, candidates: Sequence[dict]):
+        super().__init__()
+        self._estimator, self._maps = estimator, [_param_map(estimator, candidate) for candidate in candidates]
+
+    def _fit(self, dataset):
+        models = dict(self._estimator.fitMultiple(dataset, self._maps))
+        return PipelineModel([models[number] for number in sorted(models)])
+
+
 def parameter_grid(*grids: dict[str, Sequence]) -> list[dict]:
     """Every combination of values within each grid."""
     return [dict(zip(grid, values)) for grid in grids for values in product(*grid.values())]

@@ -6,6 +6,7 @@ weights it started from, so checks cost no extra pass.
 """
 
 import json
+import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field, replace
 
@@ -96,7 +97,8 @@ class Training:
         ``gradient`` gets a mini-batch. ``measure`` returns sums over a block, among them ``loss``, which are logged as
         means. A run that is resumed from its ``checkpoints`` ends exactly as an unbroken one.
         """
-        progress = checkpoints and checkpoints.load(self.optimizer) or Progress(weights, self.optimizer, n_shards)
+        saved = checkpoints.load(self.optimizer) if checkpoints else None
+        progress = saved or Progress(weights, self.optimizer, n_shards)
         if checkpoints and checkpoints.is_finished:
             return progress
         measures_all = rows.where("validates").isEmpty()
@@ -134,6 +136,14 @@ class Training:
         progress.optimizer = replace(progress.optimizer, velocity=velocity, squares=squares, steps_taken=round(steps))
         progress.weights, progress.epoch = weights, progress.epoch + 1
 
+    def _minibatches(self, block: Block, epoch: int) -> Iterator[Block]:
+        """A block's training rows, shuffled and evenly cut. Their keys are fresh in each epoch, to seed any noise."""
+        block = {**block, "key": noise.random_bits(noise.random_bits(block["key"], self.seed), epoch)}
+        order = block["key"].argsort()
+        if len(order := order[~block["validates"][order]]):
+            for picked in np.array_split(order, math.ceil(len(order) / self.batch_size)):
+                yield {name: values[picked] for name, values in block.items()}
+
     def _epoch(self, blocks: Iterator[Block], start: Progress, gradient, measure, measures_all: bool) -> dict:
         weights, optimizer, n_trained, sums = start.weights, replace(start.optimizer), 0, {}
         for block in blocks:
@@ -142,13 +152,9 @@ class Training:
                 measured = measure(start.weights, {name: values[checked] for name, values in block.items()})
                 sums = add(sums, {"n_measured": len(checked), "measured": measured})
             if start.epoch < self.epochs:
-                block = {**block, "key": noise.random_bits(noise.random_bits(block["key"], self.seed), start.epoch)}
-                order = block["key"].argsort()
-                order = order[~block["validates"][order]]
-                for picked in np.array_split(order, -(-len(order) // self.batch_size)) if len(order) else ():
-                    batch = {name: values[picked] for name, values in block.items()}
+                for batch in self._minibatches(block, start.epoch):
                     weights = optimizer.step(weights, lambda at, batch=batch: gradient(at, batch))
-                n_trained += len(order)
+                    n_trained += len(batch["key"])
         if n_trained:
             state = (weights, optimizer.velocity, optimizer.squares, optimizer.steps_taken)
             sums |= {"n_trained": n_trained, "state": tuple(part * n_trained for part in state)}

@@ -4,7 +4,7 @@ A log has one row per move: ``episode_id``, ``step_no``, ``state_id``, ``action_
 ``next_state_id`` and ``continues``, which is 0 if the move ended its episode.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +18,7 @@ from fitloom.functions.losses import clipped_quadratic
 from fitloom.functions.numeric import finite
 from fitloom.operators import ordering
 from fitloom.operators.joins import fits_broadcast, lookup
-from fitloom.runtime.batches import map_groups, to_numpy
+from fitloom.runtime.batches import map_partitions, run_starts, to_numpy
 from fitloom.runtime.frames import ColumnOrName, collect_bounded, column, local_table, names
 from fitloom.runtime.storage import pin, stash
 
@@ -31,6 +31,15 @@ def clean_moves(log: DataFrame, *columns: str) -> DataFrame:
     return moves.select(*MOVE_KEY, *columns).distinct()
 
 
+def _discounted_sums(rewards: np.ndarray, run_lengths: np.ndarray, discount: float) -> np.ndarray:
+    """Each reward plus the discounted ones before it in its run, by doubling the reach of partial sums."""
+    sums, reach = rewards.copy(), 1
+    while reach < run_lengths.max():
+        sums += np.where(run_lengths > reach, discount**reach * np.roll(sums, reach), 0.0)
+        reach *= 2
+    return sums
+
+
 def discounted_returns(moves: DataFrame, discount: float, name: str = "discounted_return") -> DataFrame:
     """Add each move's reward plus ``discount`` times the return of its episode's next logged move.
 
@@ -38,22 +47,27 @@ def discounted_returns(moves: DataFrame, discount: float, name: str = "discounte
     receives the discounted return of the first move beyond it.
     """
     ranges = ordering.Ranges(moves, "step_no", "episode_id")
-    rows = ranges.rows.withColumn("_may_span", ranges.may_span)
-
-    def discount_within(table: pa.Table, starts: np.ndarray):
-        returns, ends = to_numpy(table["reward"], float).copy(), np.append(starts[1:], table.num_rows)
-        left = np.repeat(ends, ends - starts) - np.arange(table.num_rows)
-        reach = 1
-        while reach < left.max():
-            returns += np.where(left > reach, discount**reach * np.roll(returns, -reach), 0.0)
-            reach *= 2
-        leads = np.isin(np.arange(table.num_rows), starts) & to_numpy(table["_may_span"])
-        yield {**dict(zip(table.column_names, table.columns)), name: returns, "_left": left, "_leads": leads}
-
-    added = StructType().add(name, "double").add("_left", "long").add("_leads", "boolean")
-    schema = StructType(ranges.rows.schema.fields + added.fields)
-    within = stash(map_groups(rows, ["_range", "episode_id"], ["step_no"], discount_within, schema))
-    leads = within.where("_leads").select("_range", "episode_id", name, "_left")
+    stretch = ["_range", "episode_id"]
+
+    def discount_within(batches: Iterator[pa.RecordBatch]):
+        """Moves arrive last first, so only the latest return and its distance from the end cross a batch."""
+        last_key, last_return, last_left = None, 0.0, 0
+        for batch in batches:
+            starts, keys = run_starts(batch, stretch), batch.select(stretch)
+            lengths = np.diff(starts, append=batch.num_rows)
+            left = np.arange(batch.num_rows) - np.repeat(starts, lengths) + 1
+            returns = _discounted_sums(to_numpy(batch["reward"], float), left, discount)
+            if keys[:1].to_pylist() == last_key:
+                returns[: lengths[0]] += discount ** left[: lengths[0]] * last_return
+                left[: lengths[0]] += last_left
+            last_key, last_return, last_left = keys[-1:].to_pylist(), returns[-1], left[-1]
+            yield {**dict(zip(batch.schema.names, batch.columns)), name: returns, "_left": left}
+
+    backwards = ranges.rows.repartition(*stretch).sortWithinPartitions(*stretch, F.desc("step_no"))
+    schema = StructType(list(backwards.schema)).add(name, "double").add("_left", "long")
+    within = stash(map_partitions(backwards, discount_within, schema))
+    first_move = F.max_by(column(name), "_left").alias(name), F.max("_left").alias("_left")
+    leads = within.where(ranges.may_span).groupBy(*stretch).agg(*first_move)
     beyond, carried = {}, []
     last_range_first = sorted(collect_bounded(leads, 2 * ordering.MAX_RANGES, "ranges"), reverse=True)
     for place, episode, value, length in last_range_first:

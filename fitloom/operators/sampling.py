@@ -8,12 +8,12 @@ from collections.abc import Sequence
 from fractions import Fraction
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fitloom.functions import draws
 from fitloom.functions.draws import DEFAULT_SEED
-from fitloom.functions.numeric import all_finite, min_max_scale
+from fitloom.functions.numeric import all_finite, min_max_scale, ratio
 from fitloom.operators import ordering
 from fitloom.operators.summaries import column_statistics
 from fitloom.runtime import noise
@@ -44,14 +44,14 @@ def shuffle(
     return ordering.with_position(drawn, ["_draw", *names(key)], by, name, n_rows).drop("_draw")
 
 
-def share_of(n_rows: int, ratio: float, upwards: bool = False) -> int:
-    """``ratio * n_rows`` as a whole number, free of floating-point error."""
-    return (math.ceil if upwards else math.floor)(Fraction(ratio).limit_denominator(10**9) * n_rows)
+def share_of(n_rows: int, share: float, upwards: bool = False) -> int:
+    """``share * n_rows`` as a whole number, free of floating-point error."""
+    return (math.ceil if upwards else math.floor)(Fraction(share).limit_denominator(10**9) * n_rows)
 
 
 def split_sizes(n_rows: int, ratios: dict[str, float], rest: str = "train", upwards: bool = False) -> dict[str, int]:
     """The number of rows for each set, starting with the set that takes the ``rest``."""
-    sizes = {name: share_of(n_rows, ratio, upwards) for name, ratio in ratios.items()}
+    sizes = {name: share_of(n_rows, share, upwards) for name, share in ratios.items()}
     if sum(sizes.values()) > n_rows:
         raise ValueError(f"The sets {ratios} need more than the {n_rows} rows there are.")
     return {rest: n_rows - sum(sizes.values()), **sizes}
@@ -109,9 +109,10 @@ def split_bias(df: DataFrame, stratum: str, samples: dict[str, Column]) -> DataF
     """Each stratum's share overall and in each sample, and the sample's percent error against the overall share."""
     members = {"overall": F.lit(True), **samples}
     counts = df.groupBy(column(stratum)).agg(*(F.count_if(member).alias(name) for name, member in members.items()))
-    shares = {name: F.try_divide(column(name), F.sum(column(name)).over(Window.partitionBy())) for name in members}
+    strata = collect_bounded(counts, MAX_STRATA, "strata")
+    shares = {name: ratio(name, sum(row[name] for row in strata)) for name in members}
     errors = {f"{name}_percent_error": 100 * column(name) / F.col("overall") - 100 for name in samples}
-    return counts.withColumns(shares).withColumns(errors)
+    return local_table(df.sparkSession, strata, counts.schema).withColumns(shares).withColumns(errors)
 
 
 def assign_folds(df: DataFrame, order_by: ordering.Order, folds: int, stratum: Names = (), name="fold") -> DataFrame:

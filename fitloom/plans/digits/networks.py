@@ -94,8 +94,9 @@ def digits_network_training(
         patience=patience,
         checkpoint_folder=outputs.path("checkpoints"),
     ).fit(split_by_id(images.where(LABELLED_TRAIN), KEY, name="validates"))
-    outputs.write(weights=tensor_table(spark, model.network.tensors()), validation_log=model.log_table(spark))
-    reloaded = load_tensors(spark.read.parquet(outputs.path("weights")))
+    final = outputs.for_this_run()
+    final.write(weights=tensor_table(spark, model.network.tensors()), validation_log=model.log_table(spark))
+    reloaded = load_tensors(spark.read.parquet(final.path("weights")))
     network = DenseNetwork.load(reloaded, model.settings.activations, WHITE)
     scored = images.where(IS_TEST).select(KEY, "label", network.output("pixels").alias("probabilities"))
     return scored.withColumn("predicted", argmax("probabilities"))

@@ -11,7 +11,7 @@ from fitloom.features.assembly import TopFeatures, feature_names
 from fitloom.functions.draws import DEFAULT_SEED
 from fitloom.models import selection
 from fitloom.models.boosting import BoostedTreesRegressor
-from fitloom.models.forests import ForestRegressor, single_tree
+from fitloom.models.forests import ForestRegressor
 from fitloom.models.linear import LinearRegression
 from fitloom.operators import metrics
 from fitloom.operators.columns import variants
@@ -72,10 +72,10 @@ def housing_feature_selection(
 def housing_model_comparison(spark: SparkSession, data_dir: str, folds: int = 10) -> DataFrame:
     """Compare least squares, one tree and a small forest on house values by cross-validation."""
     labelled = with_split(read_districts(spark, data_dir)).drop("is_test").dropna(subset="actual")
+    trees = [{"prediction": "tree", "n_trees": 1, "bootstrap": False}, {"prediction": "forest", "n_trees": 10}]
     models = [
         LinearRegression(label="actual", prediction="linear"),
-        single_tree(ForestRegressor, prediction="tree", depth=SEARCH_DEPTH, **_TREE_SETTINGS),
-        ForestRegressor(n_trees=10, prediction="forest", depth=SEARCH_DEPTH, **_TREE_SETTINGS),
+        selection.Variants(ForestRegressor(depth=SEARCH_DEPTH, **_TREE_SETTINGS), trees),
     ]
     predicted = selection.cross_val_predict(stash(assign_folds(labelled, KEY, folds)), models, preparation())
     long = variants(predicted, "model", {name: {"predicted": F.col(name)} for name in ("linear", "tree", "forest")})

@@ -4,7 +4,7 @@ from pyspark.ml.util import MLWritable
 from pyspark.sql import DataFrame, SparkSession
 
 from fitloom.runtime.session import concurrently
-from fitloom.runtime.storage import fresh_folder
+from fitloom.runtime.storage import fresh_folder, list_names
 
 
 class Outputs:
@@ -16,6 +16,15 @@ class Outputs:
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}"
 
+    def unused_path(self, name: str) -> str:
+        """The path of ``name``, numbered from 2 if earlier runs in this folder have taken it."""
+        taken = sum(other.partition("-")[0] == name for other in list_names(self._spark, self.folder))
+        return self.path(f"{name}-{taken + 1}" if taken else name)
+
+    def for_this_run(self) -> "Outputs":
+        """A new ``final`` subfolder, for a resumed job whose earlier run may have stopped while it was writing."""
+        return Outputs(self._spark, self.unused_path("final"), "final")
+
     def write(self, **items: DataFrame | MLWritable) -> None:
         """Write tables as Parquet and save fitted stages, all at the same time."""
 

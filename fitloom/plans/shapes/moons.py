@@ -82,7 +82,7 @@ def moons_logistic_resume(
     chance = probability_of(model, 1)
     scored = model.transform(points).withColumns({"probability": chance, "predicted": (chance >= 0.5).cast("int")})
     test_scores = metrics.binary_report(scored.where("is_test"), {"test": ("label", "predicted")})
-    outputs.write(model=model, loss_log=model.log_table(spark), scores=test_scores)
+    outputs.for_this_run().write(model=model, loss_log=model.log_table(spark), scores=test_scores)
     return scored.select(KEY, "label", "is_test", "probability", "predicted")
 
 

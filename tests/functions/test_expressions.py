@@ -32,9 +32,8 @@ def test_division_and_signs_follow_python(frame):
 def test_undefined_results_are_null(evaluate):
     undefined = [numeric.ratio(1, 0), numeric.root(-1), numeric.maximum(1, None), numeric.truncate_to_long(2.0**63)]
     assert evaluate(*undefined, numeric.finite(F.lit(math.nan))) == [None] * 5
-    assert evaluate(
-        numeric.is_close(1.0, 1 + 1e-6), numeric.row_any(None, False), numeric.row_all(True, True)
-    ) == [True, False, True]
+    conditions = numeric.is_close(1.0, 1 + 1e-6), numeric.row_any(None, False), numeric.row_all(True, True)
+    assert evaluate(*conditions) == [True, False, True]
 
 
 @pytest.mark.parametrize("selection", [-2, slice(3, 20, 4), slice(None, None, -1), [5, 0, 5], TENSOR % 5 == 0])

@@ -116,13 +116,11 @@ def passengers(random, n: int = 900) -> pa.Table:
 
 
 def digit_images(random, n: int = 700) -> pa.Table:
-    templates = np.pad(
-        np.kron(random.random((10, 6, 6)) < 0.3, np.ones((4, 4))), ((0, 0), (2, 2), (2, 2))
-    ).reshape(10, -1)
+    strokes = np.kron(random.random((10, 6, 6)) < 0.3, np.ones((4, 4)))
+    templates = np.pad(strokes, ((0, 0), (2, 2), (2, 2))).reshape(10, -1)
     labels = random.integers(0, 10, n)
-    pixels = (
-        templates[labels] * random.integers(150, 256, (n, 784)) * (random.random((n, 784)) < 0.97)
-    ).astype(np.int16)
+    ink = random.integers(150, 256, (n, 784)) * (random.random((n, 784)) < 0.97)
+    pixels = (templates[labels] * ink).astype(np.int16)
     pixels[:3], pixels[3:40], labels[3:40] = 0, pixels[40], labels[40]
     return pa.table(
         {

@@ -24,9 +24,8 @@ def test_exploration_follows_its_schedule(run, moves):
     chosen = run("epsilon_greedy_actions", *MOVE, decay_steps=len(moves) // 2)
     assert (chosen.global_step[moves.sort_values(["logged_at", *MOVE]).index] == np.arange(len(moves))).all()
     assert_close(chosen.epsilon, np.maximum(0.1, 1 - 0.9 * chosen.global_step / (len(moves) // 2)))
-    means = moves.reward.where(np.isfinite(moves.reward), 0).groupby(
-        [moves.state_id, moves.action_code]
-    ).mean().unstack()
+    rewards = moves.reward.where(np.isfinite(moves.reward), 0)
+    means = rewards.groupby([moves.state_id, moves.action_code]).mean().unstack()
     assert (chosen.greedy_action == moves.state_id.map(means.idxmax(axis=1))).all()
     assert (chosen.chosen_action == chosen.greedy_action)[~chosen.explored].all()
     assert abs((chosen.explored - chosen.epsilon).sum()) < 5 * np.sqrt((chosen.epsilon * (1 - chosen.epsilon)).sum())

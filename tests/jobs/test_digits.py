@@ -278,7 +278,7 @@ def test_trained_network_recognises_digits(outcome, held_out, out):
     scored = outcome("image_id")
     assert scored.image_id.equals(held_out.image_id) and accuracy(scored) >= 0.75
     assert_close(matrix(scored.probabilities).sum(axis=1), 1)
-    log = pd.read_parquet(f"{out}/validation_log").sort_values("epoch", ignore_index=True)
+    log = pd.read_parquet(f"{out}/final/validation_log").sort_values("epoch", ignore_index=True)
     assert len(log) == min(20, log.loss.idxmin() + 4)
 
 

@@ -77,9 +77,8 @@ def test_random_draws_follow_their_distributions(outcome):
         "log_uniform_draw": lambda x: math.log(x / 20, 10_000),
     }
     for name, distribution in distributions.items():
-        assert abs(
-            draws[name].rank(method="max", pct=True) - draws[name].map(distribution)
-        ).max() < 2.5 / len(draws) ** 0.5
+        gaps = draws[name].rank(method="max", pct=True) - draws[name].map(distribution)
+        assert gaps.abs().max() < 2.5 / len(draws) ** 0.5
     assert np.abs(draws.corr() - np.eye(6)).max(axis=None) < 5 / len(draws) ** 0.5
 
 
@@ -89,9 +88,8 @@ def test_reloaded_linear_model_equals_least_squares(outcome, districts, out):
     filled = districts[INPUTS].fillna(districts[trains][INPUTS].median())
     ratios = [(filled[above] / filled[below]).where(filled[below] != 0, 0) for above, below in RATIOS.values()]
     category = districts.ocean_proximity.fillna("none")
-    inputs = np.column_stack(
-        [filled, *ratios, pd.get_dummies(category)[sorted(set(category[trains]))[1:]]]
-    ).astype(float)
+    indicators = pd.get_dummies(category)[sorted(set(category[trains]))[1:]]
+    inputs = np.column_stack([filled, *ratios, indicators]).astype(float)
     expected = with_ones(inputs) @ least_squares(inputs[trains], districts[TARGET][trains])
     scored = outcome("district_id")
     assert_close(scored.predicted, np.where(category.isin(category[trains]), expected, np.nan), 1e-6)

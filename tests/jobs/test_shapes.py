@@ -86,10 +86,11 @@ def test_linear_svm_is_near_the_minimum_cost(outcome, moons, out):
 
 
 @pytest.mark.job("moons_logistic_resume")
-def test_minibatch_logistic_regression_separates_the_moons(outcome, moons, out):
+def test_minibatch_logistic_regression_separates_the_moons(outcome, run, moons, out):
     scored = outcome("point_id")
     assert scored.is_test.tolist() == (scored.index >= len(moons) - len(moons) // 5).tolist()
-    assert held_out_accuracy(scored) >= 0.9 and len(pd.read_parquet(f"{out}/loss_log")) == 20
+    assert held_out_accuracy(scored) >= 0.9 and len(pd.read_parquet(f"{out}/final/loss_log")) == 20
+    assert run("moons_logistic_resume", "point_id", output_dir=out).equals(scored)
 
 
 @pytest.mark.job("moons_kernel_svm_surface")
@@ -168,9 +169,8 @@ def test_kernel_search_marks_one_winner_per_score(outcome, roll):
     results = outcome("kernel", "gamma")
     assert len(results) == 20
     assert results[results.is_best_accuracy].cv_accuracy.item() == results.cv_accuracy.max() > roll.label.mean()
-    assert results[
-        results.is_best_preimage
-    ].preimage_mse.item() == results.preimage_mse.min() < space(roll).var(axis=0).mean()
+    lowest = results[results.is_best_preimage].preimage_mse.item()
+    assert lowest == results.preimage_mse.min() < space(roll).var(axis=0).mean()
 
 
 @pytest.mark.job("roll_isomap")

@@ -50,9 +50,8 @@ def test_stem_counts_equal_a_plain_stemmer(outcome, table):
 @pytest.mark.job("word_vectors")
 def test_word_vectors_group_words_by_language(outcome, table, out):
     documents = table("documents").dropna(subset="text")
-    tokens = documents.assign(
-        word=documents.text.str.findall(r"[^ \t-\r]+")
-    ).drop(columns="text").explode("word").dropna(subset="word")
+    tokens = documents[["lang"]].assign(word=documents.text.str.findall(r"[^ \t-\r]+"))
+    tokens = tokens.explode("word").dropna(subset="word")
     ranked = sorted(Counter(tokens.word).items(), key=lambda entry: (-entry[1], entry[0]))[:49_999]
     words = outcome("word_id")
     assert list(zip(words.word, words.n)) == ranked and words.word_id.tolist() == list(range(1, len(ranked) + 1))

@@ -118,9 +118,8 @@ def test_selection_works_both_ways_with_mllib(moons):
     assert selection.search(vectors, regression.LinearRegression(labelCol="height"), candidates, height_error).best == 1
     ridge = Ridge(label="height")
     grid, evaluator = [{ridge.alpha: 0.0}, {ridge.alpha: 99.0}], RegressionEvaluator(labelCol="height")
-    errors = CrossValidator(
-        estimator=ridge, estimatorParamMaps=grid, evaluator=evaluator, numFolds=2
-    ).fit(moons).avgMetrics
+    validator = CrossValidator(estimator=ridge, estimatorParamMaps=grid, evaluator=evaluator, numFolds=2)
+    errors = validator.fit(moons).avgMetrics
     assert errors[0] < 1e-9 < errors[1]
 
 
@@ -140,16 +139,14 @@ def test_votes_and_baselines(spark, moons):
     assert spark.range(1).select(hard_vote(3, 1, 3), hard_vote(3, 1), soft).first() == (3, 1, 1)
     lopsided = moons.withColumn("label", F.expr("int(id < 480)"))
     assert set(predictions(Baseline().fit(lopsided), moons)) == {1}
-    assert np.mean(
-        predictions(Baseline(strategy="stratified", key="id").fit(lopsided), moons)
-    ) == pytest.approx(0.8, abs=0.06)
+    guesses = predictions(Baseline(strategy="stratified", key="id").fit(lopsided), moons)
+    assert np.mean(guesses) == pytest.approx(0.8, abs=0.06)
 
 
 def test_bagged_and_pairwise_models_vote(moons):
     bagged = fit_bagged(LogisticRegression(max_passes=5), moons.where("fold = 0"), "id", n_models=3, size=100)
-    assert predict_by_vote(bagged, moons.where("fold = 1")).agg(
-        metrics.accuracy("label", "prediction")
-    ).first()[0] > 0.8
+    voted = predict_by_vote(bagged, moons.where("fold = 1"))
+    assert voted.agg(metrics.accuracy("label", "prediction")).first()[0] > 0.8
     bands = moons.withColumn("label", F.expr("int(features[0] > 0) + int(features[0] > 1)"))
     pairwise = fit_pairwise(boosting.AdaBoostClassifier(n_stages=1), bands)
     assert predict_by_vote(pairwise, bands).agg(metrics.accuracy("label", "prediction")).first()[0] > 0.97

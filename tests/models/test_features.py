@@ -42,9 +42,8 @@ def test_one_hot_treatment_of_unknown_values(df):
         return [row.indicators for row in encoder.changed(**settings).fit(df).transform(df.where("id < 4")).collect()]
 
     expected = [[1, 0, 0, 1], [0, 0, 1, 0], [1, 0, 0, 0]]
-    assert encoded(on_unknown="zeros") == [
-        list(vector) for vector in encoded(on_unknown="zeros", sparse=True)
-    ] == expected
+    assert encoded(on_unknown="zeros") == expected
+    assert [list(vector) for vector in encoded(on_unknown="zeros", sparse=True)] == expected
     assert encoded(on_unknown="null") == [expected[0], None, expected[2]]
     with pytest.raises(Exception, match="Unknown value of size: 10"):
         encoded()

@@ -7,6 +7,7 @@ import pytest
 
 from fitloom.operators import cells, markov, matrices, neighbours, rewards, timeseries
 from fitloom.runtime.batches import to_numpy
+from fitloom.runtime.session import temporary_settings
 from tests import brute_force
 from tests.comparing import assert_close, rows
 
@@ -35,7 +36,9 @@ def test_returns_of_a_long_episode(spark, discount):
     expected = [0.0]
     for reward in np.cos(np.arange(20_000))[::-1]:
         expected.append(reward + discount * expected[-1])
-    assert_close([row[-1] for row in rows(rewards.discounted_returns(moves, discount))], expected[:0:-1])
+    with temporary_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "150"}):
+        returns = rows(rewards.discounted_returns(moves, discount))
+    assert_close([row[-1] for row in returns], expected[:0:-1])
 
 
 def test_a_hub_state_is_salted(spark, monkeypatch):
@@ -89,6 +92,5 @@ def test_cells_refined_in_tasks(frame, monkeypatch, recall):
 @pytest.mark.parametrize("n_points", [0, 1, 3])
 def test_fewer_candidates_than_asked_for(spark, n_points, recall):
     points = spark.range(n_points).selectExpr("id", "array(double(id * id)) AS point")
-    assert neighbours.nearest_neighbours(
-        points, None, "id", "point", 5, recall=recall
-    ).count() == n_points * (n_points - 1)
+    links = neighbours.nearest_neighbours(points, None, "id", "point", 5, recall=recall)
+    assert links.count() == n_points * (n_points - 1)

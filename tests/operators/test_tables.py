@@ -77,9 +77,8 @@ def test_stack_unstack_and_transpose(people):
 
 
 def test_reducers_counts_and_modes(people):
-    assert rows(
-        summaries.aggregate(people, "size", ["product", "n_distinct"], "weight")
-    ) == [(68, 90, 2), (112, None, 0)]
+    by_weight = summaries.aggregate(people, "size", ["product", "n_distinct"], "weight")
+    assert rows(by_weight) == [(68, 90, 2), (112, None, 0)]
     assert summaries.value_counts(people, "weight").collect() == [(68, 2, 2 / 3), (112, 1, 1 / 3)]
     assert summaries.column_modes(people, people.columns) == {"name": "ann", "weight": 68, "size": 9, "unused": None}
     assert rows(summaries.extreme_rows(people, "weight", highest=False).select("name")) == [("ann",), ("di",)]

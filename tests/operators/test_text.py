@@ -14,9 +14,8 @@ PUBLISHED = """
 
 
 def test_published_stems(frame):
-    assert dict(
-        stemming.with_stem(frame(zip(PUBLISHED[::2]), "word string"), "word").collect()
-    ) == dict(zip(*[iter(PUBLISHED)] * 2))
+    words, stems = PUBLISHED[::2], PUBLISHED[1::2]
+    assert dict(stemming.with_stem(frame(zip(words), "word string"), "word").collect()) == dict(zip(words, stems))
 
 
 def test_stemmer_equals_a_plain_one_on_stacked_suffixes(frame):

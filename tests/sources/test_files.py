@@ -40,9 +40,8 @@ def test_districts_from_plain_and_archived_csv(spark, tmp_path):
 
 def test_json_keyed_by_row_label(spark, tmp_path):
     (tmp_path / "people.json").write_text('{"ann": {"weight": 68.5},\n "bo": {"weight": null}}')
-    assert rows(
-        delimited.read_keyed_json(spark, str(tmp_path), "name", "weight double")
-    ) == [("ann", 68.5), ("bo", None)]
+    people = delimited.read_keyed_json(spark, str(tmp_path), "name", "weight double")
+    assert rows(people) == [("ann", 68.5), ("bo", None)]
 
 
 def test_record_files_take_defaults(spark, tmp_path):

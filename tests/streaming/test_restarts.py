@@ -47,6 +47,13 @@ def test_each_line_is_ingested_once(deliver, folder):
     assert rows(stored.select("line_no", "is_valid", "features", "raw_line")) == expected
 
 
+def test_state_goes_to_disk_on_a_cluster(spark, deliver, folder, monkeypatch):
+    monkeypatch.setattr("fitloom.streaming.runner.is_local", lambda _: False)
+    assert deliver(lambda stream: ingest_records(stream, folder), LINES, lines(2, 3), lines(3, 5)).count() == 3
+    assert "RocksDB" in Path(folder, "progress", "offsets", "0").read_text()
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
 def test_records_wait_for_a_full_batch_and_written_batches_stay(spark, deliver, folder):
     seen = []
 
