@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from fitloom.plans.catalogue import all_jobs
 from fitloom.plans.outputs import Outputs
@@ -18,9 +18,9 @@ def _option(text: str) -> tuple[str, object]:
         return name, value
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: dict[str, Callable] | None = None) -> None:
     """Run one job and write its result as Parquet under the output folder, beside its reports and models."""
-    jobs = all_jobs()
+    jobs = jobs or all_jobs()
     listing = "\n".join(f"  {name}: {inspect.getdoc(run).splitlines()[0]}" for name, run in jobs.items())
     parser = argparse.ArgumentParser(
         prog="fitloom", epilog=f"jobs:\n{listing}", formatter_class=argparse.RawDescriptionHelpFormatter

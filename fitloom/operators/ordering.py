@@ -181,17 +181,25 @@ def next_value(value: ColumnOrName) -> Scan:
 class Ranges:
     """A table cut into consecutive ranges of ``(by, order_by)``, numbered in the ``_range`` column of ``rows``.
 
-    The cuts come from a sample of bounded size and are fixed in the plan, so every pass agrees on them.
+    The cuts come from a sample of bounded size and are fixed in the plan, so every pass agrees on them. Wide
+    rows call for fewer ``rows_per_range`` than the default.
     """
 
-    def __init__(self, df: DataFrame, order_by: Order, by: str | Sequence[str] = (), n_rows: int | None = None):
+    def __init__(
+        self,
+        df: DataFrame,
+        order_by: Order,
+        by: str | Sequence[str] = (),
+        n_rows: int | None = None,
+        rows_per_range: int | None = None,
+    ):
         self.by = names(by)
         self.frames = Frames(["_range", *self.by], order_by)
         self.across = Frames(self.by, "_range")
         keys = sort_keys(self.by) + self.frames.order
         n_rows = df.count() if n_rows is None else n_rows
         busy = min(4 * parallelism(df.sparkSession), n_rows / _MIN_ROWS_PER_RANGE)
-        depth = math.ceil(math.log2(min(MAX_RANGES, max(2, busy, n_rows / ROWS_PER_RANGE))))
+        depth = math.ceil(math.log2(min(MAX_RANGES, max(2, busy, n_rows / (rows_per_range or ROWS_PER_RANGE)))))
         group_hash = f"xxhash64({', '.join(map(quoted, self.by)) or 0})"
         sample = self._sorted_sample(df, keys, group_hash, _SAMPLES_PER_RANGE << depth, n_rows)
         cuts = [sample[len(sample) * cut >> depth] for cut in range(1 << depth)]

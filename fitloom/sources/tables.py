@@ -9,15 +9,17 @@ from fitloom.runtime.storage import qualified, size_in_bytes
 _WELL_SPLIT_BYTES_PER_CORE = 64 << 20
 
 
-def read_table(spark: SparkSession, folder: str, name: str, spread: bool = False) -> DataFrame:
+def read_table(
+    spark: SparkSession, folder: str, name: str, spread: bool = False, bytes_per_core: int = _WELL_SPLIT_BYTES_PER_CORE
+) -> DataFrame:
     """Read one table.
 
     ``spread`` is for jobs that work hard on every row: a table too small for its files to occupy all cores is dealt
-    out by its first column. A large table is never shuffled for this.
+    out by its first column. A table of ``bytes_per_core`` or more for each core is never shuffled for this.
     """
     path = f"{folder}/{name}.parquet"
     table, cores = spark.read.parquet(path), parallelism(spark)
-    if spread and size_in_bytes(spark, path) < cores * _WELL_SPLIT_BYTES_PER_CORE:
+    if spread and size_in_bytes(spark, path) < cores * bytes_per_core:
         return table.repartition(cores, column(table.columns[0]))
     return table
 
