@@ -8,6 +8,7 @@ from collections.abc import Callable, Sequence
 from fitloom.plans.catalogue import all_jobs
 from fitloom.plans.outputs import Outputs
 from fitloom.runtime.session import build_session
+from fitloom.runtime.storage import scratch_scope
 
 
 def _option(text: str) -> tuple[str, object]:
@@ -38,9 +39,10 @@ def main(arguments: Sequence[str] | None = None, jobs: dict[str, Callable] | Non
     if "output_dir" in accepted:
         options["output_dir"] = chosen.output_dir
     spark = build_session()
-    result = run(spark, chosen.input_dir, **options)
-    path = Outputs(spark, chosen.output_dir, chosen.job).unused_path("result")
-    result.write.parquet(path)
+    with scratch_scope(spark):
+        result = run(spark, chosen.input_dir, **options)
+        path = Outputs(spark, chosen.output_dir, chosen.job).unused_path("result")
+        result.write.parquet(path)
     print(path)
 
 

@@ -11,7 +11,7 @@ from pyspark.sql.types import ArrayType, BinaryType, MapType, NumericType, Strin
 from fitloom.operators.ordering import whole_quotient, with_position
 from fitloom.runtime.frames import column, names, quoted
 from fitloom.runtime.session import parallelism
-from fitloom.runtime.storage import pin
+from fitloom.runtime.storage import pin, stored
 
 BROADCAST_BYTES = 64 << 20
 HOT_KEY_SHARE = 0.001
@@ -35,8 +35,11 @@ def fits_broadcast(table: DataFrame) -> bool:
 
 
 def salted_join(facts: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
-    """An inner or left shuffle join in which each frequent key of ``facts`` is spread over many tasks."""
-    on = names(on)
+    """An inner or left shuffle join in which each frequent key of ``facts`` is spread over many tasks.
+
+    Finding those keys takes a pass of its own, so ``facts`` is pinned first unless it is a plain scan.
+    """
+    facts, on = stored(facts), names(on)
     key_hash = f"xxhash64({', '.join(f'CAST({quoted(name)} AS STRING)' for name in on)})"
     hot = facts.selectExpr(f"{key_hash} AS key").stat.freqItems(["key"], HOT_KEY_SHARE).collect()[0][0]
     hot_list = ", ".join(f"{key}L" for key in hot or [0])

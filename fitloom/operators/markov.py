@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from fitloom.operators.joins import lookup
 from fitloom.runtime.frames import cached, collect_bounded, double
-from fitloom.runtime.session import parallelism, temporary_settings
+from fitloom.runtime.session import parallelism, side_session
 from fitloom.runtime.storage import pin, stash
 
 EDGES_PER_TASK = 1_000_000
@@ -24,25 +24,27 @@ _MIN_EDGES_PER_TASK = 20_000
 def _sweep(edges: DataFrame, values: DataFrame, update: Callable[[DataFrame], DataFrame], sweeps: int) -> DataFrame:
     """Repeatedly join ``values`` to the ``edges`` that read them, and let ``update`` aggregate the new values.
 
-    Both tables are keyed by ``source``. The edges of a hub are spread over many tasks, each with a copy of its value.
+    Both tables are keyed by ``source``, and ``edges`` comes straight from ``stash``. The edges of a hub are spread
+    over many tasks, each with a copy of its value.
     """
     spark, n_edges = edges.sparkSession, edges.count()
     crowded = F.col("count") > max(EDGES_PER_TASK, n_edges / MAX_HUBS)
     hubs = [row.source for row in collect_bounded(edges.groupBy("source").count().where(crowded), MAX_HUBS, "hubs")]
     tasks = max(2, min(parallelism(spark), n_edges // _MIN_EDGES_PER_TASK), n_edges // EDGES_PER_TASK)
     keys, salts = ["source", "_salt"] if hubs else ["source"], F.when(F.col("source").isin(hubs), tasks).otherwise(1)
+    # Sizes and skew are settled above, so planning again after each of the many small shuffles would only cost time.
+    side = side_session(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": str(tasks)})
+    edges, values = side.read.schema(edges.schema).parquet(*edges.inputFiles()), stash(values, side)
     if hubs:
         edges = edges.withColumn("_salt", F.pmod(F.hash("target"), salts))
-    # Sizes and skew are settled above, so planning again after each of the many small shuffles would only cost time.
-    fixed_plan = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": str(tasks)}
-    with temporary_settings(spark, fixed_plan), cached(edges.repartition(*keys)) as edges:
-        for done in range(1, sweeps + 1):
+    with cached(edges.repartition(*keys)) as edges:
+        for done in range(sweeps):
+            if done and done % SWEEPS_PER_CHECKPOINT == 0:
+                values = pin(values)
             if hubs:
                 values = values.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
             values = update(edges.join(values.hint("shuffle_hash"), keys)).withColumnRenamed("target", "source")
-            if done % SWEEPS_PER_CHECKPOINT == 0 or done == sweeps:
-                values = pin(values)
-    return values
+        return stash(values, spark)
 
 
 def transition_table(moves: DataFrame) -> DataFrame:
@@ -96,13 +98,8 @@ def _backup_edges(transitions: DataFrame) -> DataFrame:
     return stash(onward.union(rewards.selectExpr("state_id", *pair, "0D", "mean", "true")))
 
 
-def q_learning(transitions: DataFrame, rate: float, discount: float, sweeps: int) -> DataFrame:
-    """Per state and action: ``n_moves``, ``q_value``, the state's best as ``state_value``, and its ``td_value``.
-
-    Starting from zero, every sweep moves all values at once by ``rate`` towards their mean target over the log. The
-    target of ``q_value`` looks at the next state's best action, and that of ``td_value`` at the logged behaviour.
-    A state's actions are columns of one row, so a sweep needs a single shuffle.
-    """
+def _learn_values(transitions: DataFrame, rate: float, discount: float, sweeps: int, with_td: bool) -> DataFrame:
+    """A state's actions are columns of one row, so a sweep needs a single shuffle."""
     edges = _backup_edges(transitions)
     codes = [row[0] for row in collect_bounded(edges.select("action_code").distinct(), MAX_ACTIONS, "actions")]
     actions = {f"q{place}": code for place, code in enumerate(codes or [0])}
@@ -112,16 +109,27 @@ def q_learning(transitions: DataFrame, rate: float, discount: float, sweeps: int
         return f"{kept} + {double(rate)} * (reward + {double(discount)} * weight * {ahead})"
 
     best = f"greatest(NULL, {', '.join(actions)})"
-    sums = [F.expr(f"sum(IF(action_code = {code}, {moved(q, best)}, NULL)) AS {q}") for q, code in actions.items()]
-    sums.append(F.expr(f"sum(n_moves * ({moved('td_value', 'td_value')})) / sum(IF(is_own, n_moves, 0)) AS td_value"))
-    zeros = edges.selectExpr("target AS source", *(f"0D AS {name}" for name in [*actions, "td_value"])).distinct()
-    values = _sweep(edges, zeros, lambda flows: flows.groupBy("target").agg(*sums), sweeps)
+    sums = {q: f"sum(IF(action_code = {code}, {moved(q, best)}, NULL))" for q, code in actions.items()}
+    td_update = f"sum(n_moves * ({moved('td_value', 'td_value')})) / sum(IF(is_own, n_moves, 0))"
+    td = {"td_value": td_update} if with_td else {}
+    updates = [F.expr(value).alias(name) for name, value in (sums | td).items()]
+    zeros = edges.selectExpr("target AS source", *(f"0D AS {name}" for name in sums | td)).distinct()
+    values = _sweep(edges, zeros, lambda flows: flows.groupBy("target").agg(*updates), sweeps)
     per_action = f"stack({len(actions)}, {', '.join(f'{code}, {q}' for q, code in actions.items())})"
-    pairs = values.selectExpr("source", f"{per_action} AS (action_code, q_value)", f"{best} AS state_value", "td_value")
+    pairs = values.selectExpr("source", f"{per_action} AS (action_code, q_value)", f"{best} AS state_value", *td)
     counted = edges.where("is_own").select("source", "action_code", "n_moves").join(pairs, ["source", "action_code"])
     return counted.withColumnRenamed("source", "state_id")
 
 
+def q_learning(transitions: DataFrame, rate: float, discount: float, sweeps: int) -> DataFrame:
+    """Per state and action: ``n_moves``, ``q_value``, the state's best as ``state_value``, and its ``td_value``.
+
+    Starting from zero, every sweep moves all values at once by ``rate`` towards their mean target over the log. The
+    target of ``q_value`` looks at the next state's best action, and that of ``td_value`` at the logged behaviour.
+    """
+    return _learn_values(transitions, rate, discount, sweeps, with_td=True)
+
+
 def value_iteration(transitions: DataFrame, discount: float, sweeps: int) -> DataFrame:
     """``n_moves``, ``q_value`` and ``state_value`` per state and action: sweeps that replace each value outright."""
-    return q_learning(transitions, 1.0, discount, sweeps).drop("td_value")
+    return _learn_values(transitions, 1.0, discount, sweeps, with_td=False)

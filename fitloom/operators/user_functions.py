@@ -1,6 +1,7 @@
 """Running a user's own Python functions over values, vectors and groups, a batch at a time."""
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 import pandas as pd
 import pyarrow as pa
@@ -8,9 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
-from fitloom.runtime.batches import apply_arrow, apply_matrix, map_groups
+from fitloom.runtime.batches import apply_arrow, apply_matrix, map_batches, map_groups, run_starts
 from fitloom.runtime.frames import ColumnOrName, TooLarge, column, names
-from fitloom.runtime.session import parallelism
 
 MAX_GROUP_ROWS = 2_000_000
 
@@ -37,26 +37,24 @@ def apply_groups(
 ) -> DataFrame:
     """One row per group, with ``value`` replaced by ``function`` of the group's values.
 
-    If ``combine`` can merge the function's results for parts of a group, as ``min`` can for ``min``, groups may be of
-    any size. Otherwise the function must see a whole group at once, and one above ``MAX_GROUP_ROWS`` is refused.
+    ``combine`` merges the function's results for parts of a group, as ``min`` does for ``min``. With it, the function
+    always runs on parts where they lie, only its results are shuffled, and groups may be of any size. Without it, the
+    function sees each group whole, and one above ``MAX_GROUP_ROWS`` is refused.
     """
     by = names(by)
     rows = df.select(*map(column, by), column(value))
+    schema = StructType([rows.schema[key] for key in by]).add(value, DataType.fromDDL(return_type))
 
-    def reduced(source: DataFrame, keys: list[str], reducer: Callable) -> DataFrame:
-        def reduce_each(table: pa.Table, starts):
-            values = table[value].to_pandas()
-            results = [reducer(values.iloc[a:b]) for a, b in zip(starts, [*starts[1:], len(values)])]
-            yield {**{key: table[key].take(starts) for key in by}, value: results}
-
-        schema = StructType([rows.schema[key] for key in by]).add(value, DataType.fromDDL(return_type))
-        return map_groups(source, keys, [], reduce_each, schema)
+    def reduce_each(reducer: Callable, table: pa.Table, starts):
+        values = table[value].to_pandas()
+        results = [reducer(values.iloc[a:b]) for a, b in zip(starts, [*starts[1:], len(values)])]
+        yield {**{key: table[key].take(starts) for key in by}, value: results}
 
+    if combine:
+        in_runs = rows.sortWithinPartitions(*map(column, by))
+        parts = map_batches(in_runs, lambda batch: reduce_each(function, batch, run_starts(batch, by)), schema)
+        return map_groups(parts, by, [], partial(reduce_each, combine), schema)
     largest = rows.groupBy(*map(column, by)).count().agg(F.max("count")).collect()[0][0] or 0
-    if largest <= MAX_GROUP_ROWS:
-        return reduced(rows, by, function)
-    if combine is None:
+    if largest > MAX_GROUP_ROWS:
         raise TooLarge(f"A group has {largest:,} rows; pass combine so that it can be reduced in parts.")
-    n_parts = max(parallelism(df.sparkSession), 2 * largest // MAX_GROUP_ROWS)
-    parts = rows.repartition(n_parts).withColumn("_part", F.spark_partition_id())
-    return reduced(reduced(parts, [*by, "_part"], function), by, combine)
+    return map_groups(rows, by, [], partial(reduce_each, function), schema)

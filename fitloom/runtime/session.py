@@ -7,7 +7,7 @@ import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 from pathlib import Path
 
 from pyspark import inheritable_thread_target
@@ -67,6 +67,16 @@ def temporary_settings(spark: SparkSession, settings: dict[str, str]) -> Iterato
                     spark.conf.set(name, value)
 
 
+def side_session(spark: SparkSession, settings: dict[str, str]) -> SparkSession:
+    """A session like ``spark`` but for some SQL settings, which then affect no other job."""
+    side = spark.newSession()
+    inherited = side.conf.getAll
+    for name, value in (spark.conf.getAll | settings).items():
+        if inherited.get(name) != value:
+            side.conf.set(name, value)
+    return side
+
+
 def ship_package(spark: SparkSession) -> None:
     """Send the package to the executors, once per Spark context, unless it already runs from a zip file."""
     context = spark.sparkContext
@@ -93,7 +103,7 @@ def concurrently(spark: SparkSession, work: Callable, items: Iterable) -> list:
         return work(item)
 
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(run), item) for item in items]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(run), item) for item in items]
         return [future.result() for future in futures]
 
 

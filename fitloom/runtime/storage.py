@@ -2,9 +2,16 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+_ROW_WISE_STEPS = ("Project", "Filter")
+_STORED_TABLES = ("LogicalRelation", "LogicalRDD", "LocalRelation", "InMemoryRelation", "Range")
+_stashes: ContextVar[list[str]] = ContextVar("stashes")
+
 
 def is_local(spark: SparkSession) -> bool:
     """Whether the whole session runs on this machine."""
@@ -36,11 +43,37 @@ def pin(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def stash(df: DataFrame) -> DataFrame:
-    """Like ``pin``, but as a Parquet table: slower to write, and much faster to count, filter or read in part."""
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` in a form that is cheap to read again: as it is if it only selects from a stored table, else pinned."""
+    plan = df._jdf.queryExecution().optimizedPlan()
+    while plan.nodeName() in _ROW_WISE_STEPS:
+        plan = plan.child()
+    return df if plan.nodeName() in _STORED_TABLES else pin(df)
+
+
+def stash(df: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+    """Like ``pin``, but as a Parquet table: slower to write, and much faster to count, filter or read in part.
+
+    The result belongs to the session ``reader``, by default to that of ``df``.
+    """
     path = fresh_folder(df.sparkSession, "stash")
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    _stashes.get([]).append(path)
+    return (reader or df.sparkSession).read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that ``stash`` made within the ``with`` block when it ends. Write all results inside it."""
+    made = []
+    outer = _stashes.set(made)
+    try:
+        yield
+    finally:
+        _stashes.reset(outer)
+        for path in made:
+            files, location = _locate(spark, path)
+            files.delete(location, True)
 
 
 def _locate(spark: SparkSession, path: str):

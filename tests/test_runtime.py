@@ -6,9 +6,9 @@ import pytest
 from fitloom.__main__ import main
 from fitloom.runtime import batches
 from fitloom.runtime.frames import TooLarge, collect_bounded
-from fitloom.runtime.session import temporary_settings
+from fitloom.runtime.session import temporary_settings, together
 from fitloom.runtime.shards import cached_shards
-from fitloom.runtime.storage import fresh_folder, pin, shared_folder
+from fitloom.runtime.storage import exists, fresh_folder, pin, scratch_scope, shared_folder, stash, stored
 from tests.comparing import rows
 
 
@@ -18,6 +18,21 @@ def test_checkpoints_and_scratch_go_to_the_shared_folder(spark):
     assert shared in checkpoint and shared in fresh_folder(spark, "test")
 
 
+def test_a_scratch_scope_removes_only_its_own_tables(spark):
+    (before,) = stash(spark.range(0, 1, numPartitions=1)).inputFiles()
+    with scratch_scope(spark):
+        inside = [stash(spark.range(2)), *together(spark, lambda: stash(spark.range(3)))]
+        files = [file for table in inside for file in table.inputFiles()]
+        assert all(exists(spark, file) for file in files)
+    assert exists(spark, before) and not any(exists(spark, file) for file in files)
+
+
+def test_only_costly_plans_are_stored_again(spark):
+    table = stash(spark.range(5))
+    cheap, costly = table.where("id > 1").selectExpr("id + 1"), table.distinct()
+    assert stored(cheap) is cheap and stored(costly) is not costly
+
+
 def test_a_bounded_collect_refuses_to_cut_short(spark):
     with pytest.raises(TooLarge, match="More than 2 things"):
         collect_bounded(spark.range(3), 2, "things")
