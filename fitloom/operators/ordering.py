@@ -14,9 +14,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructField, StructType
+from pyspark.sql.types import ArrayType, DoubleType, FloatType, StructField, StructType
 
 from fitloom.functions import draws
+from fitloom.functions.numeric import finite
 from fitloom.runtime.frames import ColumnOrName, column, names, quoted
 from fitloom.runtime.session import parallelism
 
@@ -306,31 +307,48 @@ def chunk_number(place: ColumnOrName, size, chunks: int) -> Column:
     return F.when(in_large, whole_quotient(place, small + 1)).otherwise(later).cast("int")
 
 
+def _present(df: DataFrame, key: SortKey) -> Column:
+    return finite(key.name) if isinstance(df.schema[key.name].dataType, DoubleType | FloatType) else column(key.name)
+
+
+def _sorted(df: DataFrame, order_by: Order, backwards: bool = False) -> DataFrame:
+    up, down = (F.desc_nulls_first, F.asc_nulls_first) if backwards else (F.asc_nulls_last, F.desc_nulls_last)
+    return df.orderBy(*((down if key.descending else up)(_present(df, key)) for key in sort_keys(order_by)))
+
+
 def sort(df: DataFrame, order_by: Order) -> DataFrame:
-    """The rows in order, with missing values last in either direction."""
-    keys = sort_keys(order_by)
-    return df.orderBy(*((F.desc_nulls_last if key.descending else F.asc_nulls_last)(column(key.name)) for key in keys))
+    """The rows in order. Null, NaN and infinity are all missing, and come last in either direction."""
+    return _sorted(df, order_by)
+
+
+def with_sorted_position(df: DataFrame, order_by: Order, name: str = "position", n_rows: int | None = None):
+    """Add each row's zero-based place in the order of ``sort``."""
+    values, keys = {}, []
+    for number, key in enumerate(sort_keys(order_by)):
+        values |= {f"_missing{number}": _present(df, key).isNull(), f"_value{number}": _present(df, key)}
+        keys += [f"_missing{number}", SortKey(f"_value{number}", key.descending)]
+    return with_position(df.withColumns(values), keys, name=name, n_rows=n_rows).drop(*values)
 
 
 def head(df: DataFrame, order_by: Order, n: int = 5) -> DataFrame:
-    """The first ``n`` rows, found without sorting the table."""
-    return df.orderBy(*(key.ordering() for key in sort_keys(order_by))).limit(n)
+    """The first ``n`` rows in the order of ``sort``, found without sorting the table."""
+    return _sorted(df, order_by).limit(n)
 
 
 def tail(df: DataFrame, order_by: Order, n: int = 5) -> DataFrame:
-    """The last ``n`` rows, in order."""
-    return head(head(df, reverse(order_by), n), order_by, n)
+    """The last ``n`` rows in the order of ``sort``."""
+    return head(_sorted(df, order_by, backwards=True).limit(n), order_by, n)
 
 
 def top_k(df: DataFrame, score: str, k: int, ties: Order) -> DataFrame:
-    """The ``k`` rows with the highest score; ``ties`` orders equal scores."""
+    """The ``k`` rows with the highest score, missing scores last; ``ties`` orders equal scores."""
     return head(df, [desc(score), *sort_keys(ties)], k)
 
 
 def take(df: DataFrame, order_by: Order, places: slice | Sequence[int], name: str = "position") -> DataFrame:
-    """The rows at a slice or list of zero-based places, each with its place. Negative places count from the end."""
+    """The rows at a slice or list of zero-based places in the order of ``sort``. Negative places count from the end."""
     n_rows = df.count()
-    numbered, place = with_position(df, order_by, name=name, n_rows=n_rows), column(name)
+    numbered, place = with_sorted_position(df, order_by, name, n_rows), column(name)
     if not isinstance(places, slice):
         return numbered.where(place.isin([range(n_rows)[wanted] for wanted in places]))
     wanted = range(n_rows)[places]

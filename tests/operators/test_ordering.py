@@ -89,6 +89,17 @@ def test_ends_and_top_of_an_order(frame):
     assert (ids(ordering.head(scores, "id", 2)), ids(ordering.tail(scores, "id", 2))) == ([1, 2], [3, 4])
 
 
+@pytest.mark.parametrize("key, expected", [("score", [1, 3, 2, 4, 5]), (desc("score"), [3, 1, 2, 4, 5])])
+def test_missing_values_come_last_in_every_kind_of_ordering(frame, key, expected):
+    scores = frame(enumerate([5.0, None, 9.0, np.nan, -np.inf], start=1), "id int, score double")
+    order = [key, "id"]
+    assert [row.id for row in ordering.sort(scores, order).collect()] == expected
+    assert [row.id for row in ordering.head(scores, order, 1).collect()] == expected[:1]
+    assert [row.id for row in ordering.tail(scores, order, 4).collect()] == expected[1:]
+    assert rows(ordering.take(scores, order, slice(None)).select("position", "id")) == list(enumerate(expected))
+    assert ordering.top_k(scores, "score", 1, ties="id").first().id == 3
+
+
 @pytest.mark.parametrize("n", [2, 1100])
 def test_first_rows_per_group(df, skewed, n):
     first = ordering.first_per_group(df, "odd name.", "id", n).select("id")
