@@ -8,8 +8,7 @@ from fitloom.features.categorical import OneHotEncoder
 from fitloom.features.numeric import Imputer, RatioFeatures, StandardScaler
 from fitloom.functions.numeric import all_finite, ceiling_bucket, finite
 from fitloom.operators.sampling import split_by_id
-from fitloom.sources.archives import read_archives
-from fitloom.sources.delimited import parse_csv_contents, read_csv
+from fitloom.sources.delimited import read_archived_csv, read_csv
 from fitloom.sources.tables import read_table
 
 KEY, TARGET, CATEGORY = "district_id", "median_house_value", "ocean_proximity"
@@ -24,13 +23,16 @@ RATIOS = {
 
 
 def read_districts(spark: SparkSession, location: str, source: str = "table") -> DataFrame:
-    """The districts from a folder of tables, from header ``csv`` files, or from such files in an ``archive``."""
+    """The districts from a folder of tables, from header ``csv`` files, or from such files in an ``archive``.
+
+    Rows from files have a further column, ``bad_cells``, with the text of whatever did not fit the schema.
+    """
     if source == "table":
         return read_table(spark, location, "districts")
     if source == "csv":
-        return read_csv(spark, location, SCHEMA)
+        return read_csv(spark, location, SCHEMA, bad_cells="bad_cells")
     if source == "archive":
-        return parse_csv_contents(read_archives(spark, location).where("member LIKE '%.csv'"), SCHEMA)
+        return read_archived_csv(spark, location, SCHEMA, bad_cells="bad_cells")
     raise ValueError(f"Unknown source of districts: {source!r}")
 
 

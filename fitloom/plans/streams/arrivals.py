@@ -20,7 +20,7 @@ from fitloom.streaming.upserts import maintain_bins
 
 
 def _lines(spark: SparkSession, data_dir: str, from_files: bool) -> DataFrame:
-    return numbered_lines(spark.readStream, data_dir) if from_files else stream_table(spark, data_dir, "record_lines")
+    return numbered_lines(spark, data_dir, stream=True) if from_files else stream_table(spark, data_dir, "record_lines")
 
 
 @job
@@ -31,7 +31,8 @@ def stream_record_ingest(
 
     With ``from_files``, ``data_dir`` holds the CSV files themselves in place of the table of their lines.
     """
-    records = ingest_records(_lines(spark, data_dir, from_files), Outputs(spark, output_dir, "record_ingest").folder)
+    folder = Outputs(spark, output_dir, "record_ingest").folder
+    records = ingest_records(_lines(spark, data_dir, from_files), folder, may_repeat=not from_files)
     return records.select(*LINE_KEY, "is_valid", "features", "target")
 
 
@@ -50,7 +51,7 @@ def stream_record_minibatches(
     Turn ``is_last`` off if more input will follow, so that records that do not fill a batch wait for it.
     """
     queue = MinibatchQueue(spark, Outputs(spark, output_dir, "record_minibatches").folder, size, seed=seed)
-    queue.feed(_lines(spark, data_dir, from_files))
+    queue.feed(_lines(spark, data_dir, from_files), may_repeat=not from_files)
     if is_last:
         queue.close()
     return queue.batches()

@@ -3,17 +3,18 @@
 import io
 import tarfile
 import zipfile
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fitloom.sources.files import create_file, map_files, open_file, write_bundles
+from fitloom.sources.files import create_file, in_batches, map_files, open_file, write_bundles
 
 ARCHIVE_FORMATS = ("tgz", "tar.bz2", "zip")
 _TAR_MODES = {"tgz": "w|gz", "tar.bz2": "w|bz2"}
-_BYTES_PER_BATCH = 16 << 20
+_PATTERN = "*.{tgz,tar,tar.gz,tar.bz2,zip}"
 
 
 def _pack(stream, archive_format: str, members: Iterable[tuple[str, bytes]]) -> None:
@@ -29,14 +30,14 @@ def _pack(stream, archive_format: str, members: Iterable[tuple[str, bytes]]) ->
             archive.addfile(entry, io.BytesIO(content))
 
 
-def _unpack(path: str) -> Iterator[tuple[str, bytes]]:
+def _members(path: str) -> Iterator[tuple[str, BinaryIO]]:
     with open_file(path) as stream:
         if path.endswith(".zip"):
             with zipfile.ZipFile(stream) as archive:
-                yield from ((entry.filename, archive.read(entry)) for entry in archive.infolist() if not entry.is_dir())
+                yield from ((entry.filename, archive.open(entry)) for entry in archive.infolist() if not entry.is_dir())
         else:
-            with tarfile.open(fileobj=stream, mode="r|*") as archive:
-                yield from ((entry.name, archive.extractfile(entry).read()) for entry in archive if entry.isfile())
+            with tarfile.open(fileobj=stream, mode="r:*") as archive:
+                yield from ((entry.name, archive.extractfile(entry)) for entry in archive if entry.isfile())
 
 
 def write_archives(members: DataFrame, folder: str, archive_format: str) -> int:
@@ -55,15 +56,12 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """One row of ``archive``, ``member`` and ``content`` per regular file in the archives at or under ``path``."""
 
     def read(archive: str):
-        members, contents, held = [], [], 0
-        for member, content in _unpack(archive):
-            members.append(member)
-            contents.append(content)
-            held += len(member) + len(content)
-            if held >= _BYTES_PER_BATCH:
-                yield {"archive": [archive] * len(members), "member": members, "content": contents}
-                members, contents, held = [], [], 0
-        yield {"archive": [archive] * len(members), "member": members, "content": contents}
-
-    pattern = "*.{tgz,tar,tar.gz,tar.bz2,zip}"
-    return map_files(spark, path, pattern, read, "archive string, member string, content binary")
+        for members, contents in in_batches((name, member.read()) for name, member in _members(archive)):
+            yield {"archive": [archive] * len(members), "member": members, "content": contents}
+
+    return map_files(spark, path, _PATTERN, read, "archive string, member string, content binary")
+
+
+def map_members(spark: SparkSession, path: str, read: Callable[[str, BinaryIO], Iterator[dict]], schema) -> DataFrame:
+    """The rows that ``read(name, stream)`` yields for each member, which may be too large to hold whole."""
+    return map_files(spark, path, _PATTERN, lambda file: (rows for m in _members(file) for rows in read(*m)), schema)

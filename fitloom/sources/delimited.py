@@ -1,17 +1,22 @@
 """CSV, JSON and plain numeric text files."""
 
 import codecs
+import csv
+import io
 import re
 import uuid
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import batched
+from typing import BinaryIO
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType, NumericType, StringType, StructType
+from pyspark.sql.types import MapType, NumericType, StringType, StructField, StructType
 
 from fitloom.operators.columns import mask, move_first
 from fitloom.runtime.frames import column
+from fitloom.sources.archives import map_members
 
 # RFC 4180 quoting, with white space and line breaks inside fields left as they are.
 _EXACT_CSV = {
@@ -22,6 +27,9 @@ _EXACT_CSV = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+# Holds the whole line where that has too few or too many fields.
+BAD_LINE = "_line"
+_ROWS_PER_BATCH = 10_000
 _SPARK_CHARSETS = {"iso8859-1": "ISO-8859-1", "ascii": "US-ASCII", "utf-8-sig": "UTF-8"}
 
 
@@ -40,6 +48,45 @@ def _distinct_names(header: Sequence[str | None]) -> list[str]:
     return result
 
 
+def _as_text(names: Sequence[str]) -> StructType:
+    return StructType([StructField(name, StringType()) for name in names])
+
+
+def _check_header(header: Sequence[str], schema: StructType, source: str) -> None:
+    if sorted(header) != sorted(schema.names):
+        raise ValueError(f"{source} has the columns {list(header)}, not {schema.names}.")
+
+
+def _inferred(text: DataFrame, thousands: str) -> StructType:
+    def fits(name: str, kind: str) -> Column:
+        return F.count(F.replace(column(name), F.lit(thousands)).try_cast(kind)) == F.count(column(name))
+
+    found = text.agg(*(fits(name, kind) for name in text.columns for kind in ("long", "double"))).first()
+    schema = StructType()
+    for name, is_whole, is_number in zip(text.columns, found[::2], found[1::2]):
+        schema.add(name, "long" if is_whole else "double" if is_number else "string")
+    return schema
+
+
+def _converted(field: StructField, thousands: str) -> Column:
+    cell = column(field.name)
+    cell = F.replace(cell, F.lit(thousands)) if isinstance(field.dataType, NumericType) else cell
+    return cell.try_cast(field.dataType)
+
+
+def _declared(text: DataFrame, schema: StructType, thousands: str, bad_cells: str | None) -> DataFrame:
+    """Text columns as the declared types. What does not fit goes to ``bad_cells``, or else fails the read."""
+    values = {field.name: _converted(field, thousands) for field in schema}
+    unfit = {name: F.when(value.isNull(), column(name)) for name, value in values.items()} | {BAD_LINE: F.col(BAD_LINE)}
+    listed = F.map_from_arrays(F.lit(list(unfit)), F.array(*unfit.values()))
+    listed = F.map_filter(listed, lambda _, raw: raw.isNotNull())
+    is_bad, typed = F.coalesce(*unfit.values()).isNotNull(), [value.alias(name) for name, value in values.items()]
+    if bad_cells:
+        return text.select(*typed, F.when(is_bad, listed).alias(bad_cells))
+    refusal = F.raise_error(F.concat(F.lit("These do not fit the declared schema: "), F.to_json(listed)))
+    return text.where(F.when(is_bad, refusal).otherwise(True)).select(*typed)
+
+
 def read_csv(
     spark: SparkSession,
     path: str,
@@ -48,38 +95,48 @@ def read_csv(
     encoding: str = "utf-8",
     thousands: str = "",
     na_values: Sequence[str] = (),
+    bad_cells: str | None = None,
+    multi_line: bool = False,
 ) -> DataFrame:
     """Read header CSV files from other tools: any encoding, grouped digits and markers for missing values.
 
     Without a ``schema`` one more pass finds the columns that hold only whole numbers or only numbers. Headers that
-    differ only by case are numbered, as in ``Value`` and ``VALUE_1``.
+    differ only by case are numbered, as in ``Value`` and ``VALUE_1``; any other header must be the same in all files.
+
+    A ``schema`` is matched to the header by name. A cell that does not fit its type, or a line with another number of
+    fields, fails the read, unless ``bad_cells`` names a column that then maps their names to their text.
+    ``multi_line`` allows line breaks inside quotes, at the price of one task per file.
     """
-    options = {"sep": sep, "encoding": charset(encoding), "escape": '"'}
-    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    header = schema.names if schema else _distinct_names(spark.read.csv(path, **options).first())
-    as_text = StructType()
-    for name in header:
-        as_text.add(name, StringType())
-    text = spark.read.csv(path, as_text, header=True, **options)
+    options = {"sep": sep, "encoding": charset(encoding), "escape": '"', "multiLine": multi_line}
+    written = spark.read.csv(path, **options).first()
+    header = _distinct_names(written)
+    options |= {"header": True, "enforceSchema": header != list(written), "columnNameOfCorruptRecord": BAD_LINE}
+    text = spark.read.csv(path, _as_text([*header, BAD_LINE] if schema else header), **options)
     if na_values:
-        text = mask(text, lambda cell: cell.isin(list(na_values)))
-    digits = {name: F.replace(column(name), F.lit(thousands)) for name in header}
+        text = mask(text, lambda cell: cell.isin(list(na_values)), columns=header)
     if schema is None:
-        schema, kinds = StructType(), ("long", "double")
-        fits = [F.count(digits[name].try_cast(kind)) == F.count(column(name)) for name in header for kind in kinds]
-        found = text.agg(*fits).collect()[0]
-        for name, is_whole, is_number in zip(header, found[::2], found[1::2]):
-            schema.add(name, "long" if is_whole else "double" if is_number else "string")
-    sources = {f.name: digits[f.name] if isinstance(f.dataType, NumericType) else column(f.name) for f in schema}
-    return text.select(*(sources[field.name].try_cast(field.dataType).alias(field.name) for field in schema))
-
-
-def parse_csv_contents(files: DataFrame, schema: str | StructType, encoding: str = "utf-8") -> DataFrame:
-    """The rows of header CSV files whose bytes are in the ``content`` column, such as the members of an archive."""
-    ddl = schema if isinstance(schema, str) else schema.toDDL()
-    lines = files.select(F.posexplode(F.split(F.decode("content", charset(encoding)), "\r?\n")).alias("at", "line"))
-    records = lines.where("at > 0 AND line != ''").select(F.from_csv("line", ddl, {"escape": '"'}).alias("record"))
-    return records.select("record.*")
+        return text.select(*(_converted(field, thousands).alias(field.name) for field in _inferred(text, thousands)))
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    _check_header(header, schema, path)
+    return _declared(text, schema, thousands, bad_cells)
+
+
+def read_archived_csv(
+    spark: SparkSession, path: str, schema: str | StructType, encoding: str = "utf-8-sig", bad_cells: str | None = None
+) -> DataFrame:
+    """Like ``read_csv`` with a schema, for the ``.csv`` members of archives. They are streamed, whatever their size."""
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+
+    def read(name: str, member: BinaryIO) -> Iterator[dict]:
+        lines = filter(None, csv.reader(io.TextIOWrapper(member, encoding, newline="")))
+        if not name.endswith(".csv") or not (header := next(lines, None)):
+            return
+        _check_header(header, schema, name)
+        for rows in batched(lines, _ROWS_PER_BATCH):
+            cells = {own: ["".join(row[at : at + 1]) or None for row in rows] for at, own in enumerate(header)}
+            yield cells | {BAD_LINE: [None if len(row) == len(header) else ",".join(row) for row in rows]}
+
+    return _declared(map_members(spark, path, read, _as_text([*schema.names, BAD_LINE])), schema, "", bad_cells)
 
 
 def write_csv(df: DataFrame, path: str, key: str | Sequence[str] = ()) -> None:

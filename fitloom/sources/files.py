@@ -3,7 +3,7 @@
 import math
 import posixpath
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from urllib.parse import quote, unquote
 
@@ -13,10 +13,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitloom.runtime.batches import each_group, map_batches, map_groups
+from fitloom.runtime.frames import local_table
 from fitloom.runtime.session import parallelism
-from fitloom.runtime.storage import make_new_folder
+from fitloom.runtime.storage import make_new_folder, pin, qualified
 
 BYTES_PER_FILE = 64 << 20
+_BYTES_PER_BATCH = 16 << 20
+_OPENING_COST_BYTES = 16 << 10
+_DRAFT = "_draft-"
 
 
 def _file_system(path: str) -> tuple[pyarrow.fs.FileSystem, str]:
@@ -34,7 +38,7 @@ def open_file(path: str) -> pa.NativeFile:
 def create_file(path: str) -> Iterator[pa.NativeFile]:
     """Write a file under a hidden name and reveal it once complete, so a lost task leaves no half file to read."""
     files, location = _file_system(path)
-    draft = posixpath.join(posixpath.dirname(location), f"_draft-{uuid.uuid4().hex}")
+    draft = posixpath.join(posixpath.dirname(location), _DRAFT + uuid.uuid4().hex)
     with files.open_output_stream(draft, compression=None) as stream:
         yield stream
     files.move(draft, location)
@@ -62,9 +66,34 @@ def write_bundles(
     return written.agg(F.sum("n")).collect()[0][0] or 0
 
 
-def map_files(spark: SparkSession, path: str, pattern: str, read: Callable[[str], Iterator[dict]], schema) -> DataFrame:
-    """The rows that ``read(file_path)`` yields for each file under ``path`` whose name matches ``pattern``."""
-    listing = spark.read.format("binaryFile").options(pathGlobFilter=pattern, recursiveFileLookup=True).load(path)
+def write_files(files: DataFrame, folder: str) -> int:
+    """Write each row's ``content`` to its own relative ``path`` in a new folder. Returns the number of files."""
+
+    def write(rows: pa.Table, stem: str) -> None:
+        root, paths = posixpath.dirname(stem), rows["path"].to_pylist()
+        if outside := [path for path in paths if ".." in path.split("/")]:
+            raise ValueError(f"{outside[0]} does not lie within the folder.")
+        for parent in set(map(posixpath.dirname, paths)):
+            system, location = _file_system(f"{root}/{parent}")
+            system.create_dir(location)
+        for path, content in zip(paths, rows["content"].to_pylist()):
+            with create_file(f"{root}/{path}") as stream:
+                stream.write(content)
+
+    effort = F.length("content") + _OPENING_COST_BYTES
+    return write_bundles(files.select("path", "content"), folder, "path", effort, write)
+
+
+def map_files(
+    spark: SparkSession, path: str, pattern: str, read: Callable[[str], Iterator[dict]], schema, stream: bool = False
+) -> DataFrame:
+    """The rows that ``read(file_path)`` yields for each file under ``path`` whose name matches ``pattern``.
+
+    Like all of Spark's readers, this passes over empty and hidden files. As a ``stream``, it reads each new file once.
+    """
+    reader = (spark.readStream if stream else spark.read).format("binaryFile")
+    reader = reader.schema("path string, modificationTime timestamp, length bigint, content binary")
+    listing = reader.options(pathGlobFilter=pattern, recursiveFileLookup=True).load(path)
 
     def read_each(batch: pa.RecordBatch):
         for uri in batch[0].to_pylist():
@@ -73,6 +102,45 @@ def map_files(spark: SparkSession, path: str, pattern: str, read: Callable[[str]
     return map_batches(listing.select("_metadata.file_path").repartition(parallelism(spark)), read_each, schema)
 
 
+def in_batches(named_contents: Iterable[tuple[str, bytes]]) -> Iterator[tuple[list[str], list[bytes]]]:
+    """Names and contents of files, gathered into lists of a few megabytes."""
+    names, contents, held = [], [], 0
+    for name, content in named_contents:
+        names.append(name)
+        contents.append(content)
+        held += len(name) + len(content)
+        if held >= _BYTES_PER_BATCH:
+            yield names, contents
+            names, contents, held = [], [], 0
+    yield names, contents
+
+
+def list_files(spark: SparkSession, root: str) -> DataFrame:
+    """The ``path`` and ``n_bytes`` of every file under ``root``, even empty and hidden ones, but no unfinished drafts.
+
+    Tasks list the folders, one level at a time.
+    """
+
+    def entries(folders: pa.RecordBatch):
+        for folder in folders["path"].to_pylist():
+            files, location = _file_system(folder)
+            found = files.get_file_info(pyarrow.fs.FileSelector(location))
+            found = [entry for entry in found if not entry.base_name.startswith(_DRAFT)]
+            yield {
+                "path": [f"{folder}/{entry.base_name}" for entry in found],
+                "n_bytes": [entry.size if entry.is_file else None for entry in found],
+                "is_folder": [entry.type == pyarrow.fs.FileType.Directory for entry in found],
+            }
+
+    schema = "path string, n_bytes bigint, is_folder boolean"
+    listed = level = local_table(spark, [(qualified(spark, root), None, True)], schema)
+    while n_folders := level.where("is_folder").count():
+        folders = level.where("is_folder").repartition(min(n_folders, parallelism(spark)))
+        level = pin(map_batches(folders, entries, schema))
+        listed = listed.union(level)
+    return listed.dropna(subset="n_bytes").drop("is_folder")
+
+
 def label_by_folder(files: DataFrame, path: str, min_name_length: int = 0) -> DataFrame:
     """Add the ``folder`` and ``file_name`` of the ``path`` column, keeping names of at least the given length."""
     steps = F.split(path, "/")
@@ -81,6 +149,18 @@ def label_by_folder(files: DataFrame, path: str, min_name_length: int = 0) -> Da
 
 
 def read_labelled_files(spark: SparkSession, root: str, min_name_length: int = 0) -> DataFrame:
-    """One row per non-empty file under ``root``: its ``folder``, which is its label, ``file_name`` and ``content``."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
-    return label_by_folder(files, "path", min_name_length).select("folder", "file_name", "content")
+    """One row per file under ``root``: its ``folder``, which is its label, ``file_name`` and ``content``."""
+
+    def content_of(path: str) -> tuple[str, bytes]:
+        with open_file(path) as file:
+            return path, file.read()
+
+    def read_each(batch: pa.RecordBatch):
+        for paths, contents in in_batches(map(content_of, batch["path"].to_pylist())):
+            yield {"path": paths, "content": contents}
+
+    listed = label_by_folder(list_files(spark, root), "path", min_name_length)
+    effort = listed.agg(F.sum(F.col("n_bytes") + _OPENING_COST_BYTES)).collect()[0][0] or 0
+    dealt = listed.select("path").repartition(max(parallelism(spark), math.ceil(effort / BYTES_PER_FILE)), "path")
+    files = map_batches(dealt, read_each, "path string, content binary")
+    return label_by_folder(files, "path").select("folder", "file_name", "content")

@@ -1,22 +1,43 @@
 """Training records in CSV lines: some numeric features and an integer target, with defaults for empty fields."""
 
-from pyspark.sql import DataFrame
+import io
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitloom.functions.numeric import finite, row_all
+from fitloom.runtime.storage import qualified
+from fitloom.sources.files import map_files, open_file
 
+_BYTES_PER_BATCH = 4 << 20
+_CODECS = {"gz": "gzip", "bz2": "bz2", "zst": "zstd"}
 DECIMAL = r"\A[+-]?([0-9]++\.?[0-9]*+|\.[0-9]++)([eE][+-]?[0-9]++)?\z"
 INTEGER = r"\A[+-]?[0-9]++\z"
 
 
-def numbered_lines(reader, path: str) -> DataFrame:
-    """Text files as ``file_name``, ``line_no`` and ``raw_line``; ``reader`` is ``spark.read`` or ``spark.readStream``.
+def _without_scheme(path: str) -> str:
+    return path.partition(":")[2].strip("/")
+
+
+def numbered_lines(spark: SparkSession, folder: str, stream: bool = False) -> DataFrame:
+    """The text files under ``folder`` as ``file_name``, which is the path within it, ``line_no`` and ``raw_line``.
 
-    Each file is read whole so that its lines can be numbered, which suits many files of moderate size.
+    A task reads a file a few megabytes at a time. As a ``stream``, every file is read once, when it appears.
     """
-    lines = F.split(F.regexp_replace("value", r"\r?\n\z", ""), r"\r?\n")
-    files = reader.text(path, wholetext=True).select("_metadata.file_name", F.posexplode(lines).alias("at", "raw_line"))
-    return files.selectExpr("file_name", "at + 1L AS line_no", "raw_line")
+    root = _without_scheme(qualified(spark, folder)) + "/"
+
+    def read(path: str) -> Iterator[dict]:
+        name, first = _without_scheme(path).removeprefix(root), 1
+        with io.BufferedReader(pa.input_stream(open_file(path), _CODECS.get(path.rpartition(".")[2]))) as file:
+            while lines := file.readlines(_BYTES_PER_BATCH):
+                texts = [line.removesuffix(b"\n").removesuffix(b"\r").decode(errors="replace") for line in lines]
+                yield {"file_name": [name] * len(lines), "line_no": first + np.arange(len(lines)), "raw_line": texts}
+                first += len(lines)
+
+    return map_files(spark, folder, "*", read, "file_name string, line_no bigint, raw_line string", stream)
 
 
 def parse_records(lines: DataFrame, n_features: int = 2, default: int = -1) -> DataFrame:

@@ -65,6 +65,9 @@ class ReplayBuffer:
 
     def _admit(self, arrived: DataFrame, batch_id: int) -> None:
         if (stored := self._versions.latest()) is not None:
+            place = F.struct(*map(column, self._order_by))
+            oldest_when_full = stored.where(F.col("age_rank") == self._capacity - 1).select(place).scalar()
+            arrived = arrived.where(F.coalesce(place >= oldest_when_full, F.lit(True)))
             arrived = arrived.unionByName(stored.drop("age_rank"))
         with cached(arrived.distinct()) as rows:
             ranked = ordering.with_position(rows, ordering.reverse(self._order_by), name="age_rank")

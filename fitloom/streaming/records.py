@@ -14,17 +14,20 @@ from fitloom.streaming.runner import drain, drain_batches, without_nearby_repeat
 LINE_KEY = ["file_name", "line_no"]
 
 
-def _once(lines: DataFrame) -> DataFrame:
-    """A line may be delivered again at any time, so the key of every line is kept in Spark's state store."""
-    return without_nearby_repeats(lines.select(*LINE_KEY, "raw_line"), LINE_KEY).dropDuplicates(LINE_KEY)
+def _once(lines: DataFrame, may_repeat: bool) -> DataFrame:
+    """Where a line may be delivered again at any time, the key of every line is kept in Spark's state store."""
+    lines = lines.select(*LINE_KEY, "raw_line")
+    return without_nearby_repeats(lines, LINE_KEY).dropDuplicates(LINE_KEY) if may_repeat else lines
 
 
-def ingest_records(lines: DataFrame, folder: str, n_features: int = 2) -> DataFrame:
+def ingest_records(lines: DataFrame, folder: str, n_features: int = 2, may_repeat: bool = True) -> DataFrame:
     """Append each line of a stream exactly once to ``<folder>/records``, and return that table.
 
     It is partitioned by ``is_valid``: valid lines hold ``features`` and ``target``, invalid ones their ``raw_line``.
+    A source that never repeats a line needs no state; say so with ``may_repeat``.
     """
-    records = parse_records(_once(lines), n_features).withColumn("raw_line", F.expr("IF(is_valid, NULL, raw_line)"))
+    records = parse_records(_once(lines, may_repeat), n_features)
+    records = records.withColumn("raw_line", F.expr("IF(is_valid, NULL, raw_line)"))
     sink = records.writeStream.format("parquet").partitionBy("is_valid").option("path", f"{folder}/records")
     drain(lines.sparkSession, sink, folder)
     return lines.sparkSession.read.schema(records.schema).parquet(f"{folder}/records")
@@ -43,10 +46,10 @@ class MinibatchQueue:
         self._spark, self._folder, self._size, self._n_features, self._seed = spark, folder, size, n_features, seed
         self._versions = TableVersions(spark, f"{folder}/batches")
 
-    def feed(self, lines: DataFrame) -> None:
+    def feed(self, lines: DataFrame, may_repeat: bool = True) -> None:
         """Batch the valid records of a stream of lines."""
-        records = parse_records(_once(lines), self._n_features).where("is_valid").drop("raw_line", "is_valid")
-        drain_batches(records, self._folder, self._hand_out)
+        records = parse_records(_once(lines, may_repeat), self._n_features).where("is_valid")
+        drain_batches(records.drop("raw_line", "is_valid"), self._folder, self._hand_out)
 
     def _hand_out(self, records: DataFrame, batch_id: int) -> None:
         first_batch = 0

@@ -1,10 +1,13 @@
+import gzip
 import io
 import tarfile
 
 import numpy as np
 import pytest
 
+from fitloom.plans.agents.frames import summarise_frame_files
 from fitloom.plans.districts.inputs import CATEGORY, KEY, MEASURES, read_districts
+from fitloom.plans.streams.arrivals import stream_record_ingest
 from fitloom.sources import archives, array_shards, delimited, files, image_files, records, synthetic
 from fitloom.sources.gdp import check_headers
 from tests.comparing import assert_close, rows
@@ -34,10 +37,57 @@ def test_districts_from_plain_and_archived_csv(spark, tmp_path):
         archive.add(tmp_path, "data")
     for name, source in (("plain.csv", "csv"), ("packed.tgz", "archive")):
         assert rows(read_districts(spark, str(tmp_path / name), source)) == [
-            (7, 1, 2, 3, 4, None, 6, 7, 8, 9, "<1H OCEAN")
+            (7, 1, 2, 3, 4, None, 6, 7, 8, 9, "<1H OCEAN", None)
         ]
 
 
+@pytest.fixture(params=["plain", "archived"])
+def read_declared(request, spark, tmp_path):
+    """Reads the given text as a CSV file with the schema ``a int, b string``."""
+
+    def read(content: str, **options):
+        (tmp_path / "file.csv").write_text(content)
+        with tarfile.open(tmp_path / "packed.tgz", "w:gz") as archive:
+            archive.add(tmp_path / "file.csv", "file.csv")
+        if request.param == "plain":
+            return delimited.read_csv(spark, str(tmp_path / "file.csv"), "a int, b string", **options).collect()
+        return delimited.read_archived_csv(spark, str(tmp_path), "a int, b string", **options).collect()
+
+    return read
+
+
+def test_declared_columns_are_matched_by_name(read_declared):
+    assert read_declared('b,a\n"2,x",1\n,\n') == [(1, "2,x"), (None, None)]
+    with pytest.raises(Exception, match="has the columns"):
+        read_declared("a,c\n1,2\n")
+
+
+def test_bad_cells_fail_the_read_or_are_set_aside(read_declared):
+    content = "a,b\n1,x\njunk,y\n3\n4,z,extra\n"
+    expected = [(1, "x", None), (None, "y", {"a": "junk"}), (3, None, {"_line": "3"}), (4, "z", {"_line": "4,z,extra"})]
+    assert read_declared(content, bad_cells="bad") == expected
+    with pytest.raises(Exception, match="do not fit the declared schema"):
+        read_declared(content)
+
+
+def test_files_whose_headers_differ_are_not_mixed_up(spark, tmp_path):
+    (tmp_path / "one.csv").write_text("a,b\n1,2\n")
+    (tmp_path / "two.csv").write_text("b,a\n2,1\n")
+    with pytest.raises(Exception, match="header"):
+        delimited.read_csv(spark, str(tmp_path), "a int, b int").collect()
+
+
+def test_record_files_of_one_name_in_several_folders_all_count_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(records, "_BYTES_PER_BATCH", 10)
+    source, content, expected = tmp_path / "in put", b"header\n1,2,3\n4,5,6\n7,8,9", []
+    for name in ("d1/part.csv", "d2/part.csv", "d2/part.csv.gz"):
+        (source / name).parent.mkdir(parents=True, exist_ok=True)
+        (source / name).write_bytes(gzip.compress(content) if name.endswith(".gz") else content)
+        expected += [(name, line_no, 3 * line_no - 3) for line_no in (2, 3, 4)]
+        stored = stream_record_ingest(spark, str(source), str(tmp_path / "out"), from_files=True)
+        assert rows(stored.select("file_name", "line_no", "target")) == expected
+
+
 def test_json_keyed_by_row_label(spark, tmp_path):
     (tmp_path / "people.json").write_text('{"ann": {"weight": 68.5},\n "bo": {"weight": null}}')
     people = delimited.read_keyed_json(spark, str(tmp_path), "name", "weight double")
@@ -46,7 +96,7 @@ def test_json_keyed_by_row_label(spark, tmp_path):
 
 def test_record_files_take_defaults(spark, tmp_path):
     (tmp_path / "a.csv").write_text("x1, x2 , target\r\n1.,  , 0\r\n\r\n")
-    parsed = records.parse_records(records.numbered_lines(spark.read, str(tmp_path)))
+    parsed = records.parse_records(records.numbered_lines(spark, str(tmp_path)))
     assert rows(parsed.drop("raw_line")) == [("a.csv", 2, [1, -1], 0, True), ("a.csv", 3, None, None, False)]
 
 
@@ -70,9 +120,12 @@ def test_archives_round_trip_and_never_overwrite(spark, frame, tmp_path, archive
 
 def test_files_are_labelled_by_folder(spark, tmp_path):
     (tmp_path / "spam").mkdir()
-    for name in ("long.enough", "short"):
-        (tmp_path / "spam" / name).write_bytes(b"x")
-    assert rows(files.read_labelled_files(spark, str(tmp_path), 6)) == [("spam", "long.enough", b"x")]
+    (tmp_path / "ham" / "100% old").mkdir(parents=True)
+    for name in ("spam/long.enough", "spam/short", "spam/.hidden", "ham/100% old/_nested", "spam/_draft-0123"):
+        (tmp_path / name).write_bytes(b"x")
+    (tmp_path / "ham" / "is.empty").touch()
+    expected = [("100% old", "_nested", b"x"), ("ham", "is.empty", b""), ("spam", ".hidden", b"x")]
+    assert rows(files.read_labelled_files(spark, str(tmp_path), 6)) == [*expected, ("spam", "long.enough", b"x")]
 
 
 @pytest.mark.parametrize("shard_format", array_shards.SHARD_FORMATS)
@@ -105,6 +158,15 @@ def test_png_files_round_trip(spark, frame, tmp_path):
     assert_close(scaled, pixels / 255)
 
 
+def test_frame_files_are_summarised_by_channel_and_row(spark, frame, tmp_path):
+    pixels, folder = np.random.default_rng(0).integers(0, 256, (3, 5, 3), np.uint8), str(tmp_path / "frames")
+    screens = frame([("game_-7_frame_12.png", pixels.tobytes())], "file_name string, rgb binary")
+    image_files.write_png_files(screens, folder, pixels.shape)
+    summary = summarise_frame_files(spark, folder).first()
+    assert summary[:5] == (-7, 12, 3, 5, 3)
+    assert_close([*summary[5:8], *summary[8]], np.append(pixels.mean(axis=(0, 1)), pixels.mean(axis=(1, 2))) / 255)
+
+
 def test_computed_tables(spark):
     assert_close([value for _, value in rows(synthetic.stepped(spark, 1, 2, 0.3))], np.arange(1, 2, 0.3))
     assert_close([value for _, value in rows(synthetic.linspace(spark, 0, 5 / 3, 6))], np.linspace(0, 5 / 3, 6))

@@ -2,13 +2,15 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from fitloom.plans.streams.models import update_digit_components, update_house_value_fit
-from tests.comparing import assert_same_table
+from fitloom.plans.districts.inputs import INPUTS, MEASURES, TARGET
+from fitloom.plans.streams import models
+from tests.brute_force import least_squares
+from tests.comparing import assert_close, assert_same_table, matrix
 from tests.jobs.made_up_tables import digit_images, districts
 
 
 @pytest.mark.parametrize(
-    ("job", "build"), [(update_house_value_fit, districts), (update_digit_components, digit_images)]
+    ("job", "build"), [(models.update_house_value_fit, districts), (models.update_digit_components, digit_images)]
 )
 def test_a_model_updated_file_by_file_equals_a_fresh_one(spark, tmp_path, job, build):
     table, folder = build(np.random.default_rng(0)), tmp_path / f"{build.__name__}.parquet"
@@ -18,3 +20,25 @@ def test_a_model_updated_file_by_file_equals_a_fresh_one(spark, tmp_path, job, b
         updated = job(spark, str(tmp_path), str(tmp_path / "out"))
     assert updated.count() > 0
     assert_same_table(updated.toArrow(), job(spark, str(tmp_path)).toArrow())
+
+
+def in_two_batches(spark, table, folder):
+    for name, part in (("first", table[:200]), ("second", table[200:])):
+        pq.write_table(part, folder / f"{name}.parquet")
+    schema = spark.read.parquet(str(folder)).schema
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(str(folder))
+
+
+def test_the_streamed_fit_equals_least_squares(spark, tmp_path):
+    table = districts(np.random.default_rng(1))
+    complete = table.to_pandas().replace([np.inf, -np.inf], np.nan).dropna(subset=MEASURES)
+    terms = models.follow_house_values(in_two_batches(spark, table, tmp_path)).collect()
+    assert_close([term.coefficient for term in terms], least_squares(complete[INPUTS], complete[TARGET]), 1e-6)
+
+
+def test_the_streamed_variances_equal_those_of_an_svd(spark, tmp_path):
+    table = digit_images(np.random.default_rng(1))
+    pixels = matrix(table.to_pandas().query("usage_set == 'train'").pixels)
+    variances = np.linalg.svd(pixels - pixels.mean(axis=0), compute_uv=False) ** 2 / (len(pixels) - 1)
+    components = models.follow_components(in_two_batches(spark, table, tmp_path), components=20).collect()
+    assert_close([component.variance for component in components], variances[:20])
