@@ -4,9 +4,10 @@ from datetime import timedelta
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from fitloom.operators import cells, markov, matrices, neighbours, rewards, timeseries
-from fitloom.runtime.batches import to_numpy
+from fitloom.operators import cells, joins, markov, matrices, neighbours, paths, rewards, timeseries, user_functions
+from fitloom.runtime.batches import apply_arrow, to_numpy
 from fitloom.runtime.session import temporary_settings
 from tests import brute_force
 from tests.comparing import assert_close, rows
@@ -94,3 +95,67 @@ def test_fewer_candidates_than_asked_for(spark, n_points, recall):
     points = spark.range(n_points).selectExpr("id", "array(double(id * id)) AS point")
     links = neighbours.nearest_neighbours(points, None, "id", "point", 5, recall=recall)
     assert links.count() == n_points * (n_points - 1)
+
+
+def test_outliers_get_all_their_neighbours_from_an_approximate_search(frame, monkeypatch):
+    monkeypatch.setattr(neighbours, "_ROWS_PER_CLUSTER", 50)
+    random = np.random.default_rng(5)
+    groups = random.normal(0, 1, (3000, 20)) + np.repeat(random.normal(0, 100, (100, 20)), 30, axis=0)
+    points = np.vstack([groups, random.normal(0, 10_000, (100, 20))])
+    table = frame(enumerate(points), "id bigint, point array<double>")
+    links = neighbours.nearest_neighbours(table, None, "id", "point", 10, recall=0.8)
+    found = links.groupBy("query_id").agg(F.count("*"), F.count_distinct("neighbour_id"))
+    assert rows(found) == [(number, 10, 10) for number in range(len(points))]
+
+
+@pytest.mark.parametrize("broadcast_bytes", [joins.BROADCAST_BYTES, -1])
+def test_wide_vectors_by_broadcast_and_in_blocks(frame, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
+    monkeypatch.setattr(neighbours, "BYTES_PER_BLOCK", 700_000)
+    points = np.random.default_rng(6).integers(0, 3, (9000, 20)).astype(float)
+    points[::50] = points[0]
+    table = frame(enumerate(points), "id bigint, point array<double>")
+    links = neighbours.nearest_neighbours(table.where("id < 200"), table, "id", "point", 4)
+    found = [row[-1] for row in rows(links.select("query_id", "rank_no", "neighbour_id"))]
+    assert found == brute_force.nearest(points[:200], points, 4)[0].ravel().tolist()
+
+
+def test_salted_lookups_compute_costly_facts_once(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
+    computed = spark.sparkContext.accumulator(0)
+
+    def costly(ids):
+        computed.add(len(ids))
+        return np.minimum(to_numpy(ids), 5)
+
+    facts = spark.range(300).withColumn("key", apply_arrow(costly, "bigint", "id"))
+    for name in ("first", "second"):
+        facts = joins.lookup(facts, spark.range(6).selectExpr("id AS key", f"2 * id AS {name}"), "key")
+    assert rows(facts.select("first", "second")) == [(2 * min(n, 5),) * 2 for n in range(300)] and computed.value == 300
+
+
+def test_sweeps_leave_the_session_as_it_is(spark, monkeypatch):
+    seen, pin = set(), markov.pin
+
+    def pin_and_look(df):
+        seen.add((spark.conf.get("spark.sql.adaptive.enabled"), spark.conf.get("spark.sql.shuffle.partitions")))
+        return pin(df)
+
+    monkeypatch.setattr(markov, "pin", pin_and_look)
+    ring = spark.range(3).selectExpr("id AS state_id", "(id + 1) % 3 AS next_state_id", "1D AS probability")
+    later = markov.state_distribution(ring, spark.sql("SELECT 0L AS state_id, 1D AS probability"), steps=7)
+    assert rows(later) == [(0, 0), (1, 1), (2, 0)] and seen == {("true", "8")}
+
+
+def test_a_group_is_reduced_in_parts_whenever_they_can_be_combined(spark):
+    numbers = spark.range(0, 90, numPartitions=3).withColumn("kind", F.lit(1))
+    assert rows(user_functions.apply_groups(numbers, "kind", "id", len, "long", combine=max)) == [(1, 30)]
+
+
+def test_paths_that_wind_through_regions(frame):
+    steps = [(node, node + 1, 1.0) for node in range(11)] + [(0, 11, 20.0), (2, 9, 1.5), (50, 51, 1.0)]
+    both_ways = [(x, x // 2 % 3, y, y // 2 % 3, length) for a, b, length in steps for x, y in ((a, b), (b, a))]
+    links = frame(both_ways, "source bigint, region int, target bigint, target_region int, length double")
+    assert rows(paths.connected_pieces(links, 3)) == [(node, 0) for node in range(12)] + [(50, 50), (51, 50)]
+    expected = [min(node, 3.5 + abs(node - 9)) for node in range(12)] + [np.inf] * 2
+    assert [lengths[0] for _, lengths in rows(paths.path_lengths(links, 3, np.array([0, 50])))] == expected
