@@ -4,16 +4,14 @@ from collections.abc import Sequence
 from itertools import groupby
 
 import numpy as np
-import pyarrow as pa
 from pyspark.ml import Pipeline
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StructType
 
 from fitloom.operators.columns import assign
-from fitloom.runtime.batches import apply_arrow
-from fitloom.runtime.frames import ColumnOrName, column, quoted
+from fitloom.runtime.frames import column, quoted
 from fitloom.runtime.stages import Setting, Step
 
 
@@ -27,14 +25,11 @@ def feature_names(df: DataFrame, vector: str = "features") -> list[str]:
     return df.schema[vector].metadata["names"]
 
 
-def sparse_vector(slots: ColumnOrName, values: ColumnOrName, width: int) -> Column:
-    """An MLlib sparse vector from an ascending array of slots and an array of their values."""
-
-    def build(places: pa.Array, amounts: pa.Array) -> dict:
-        n_rows = len(places)
-        return {"type": np.zeros(n_rows, np.int8), "size": np.full(n_rows, width), "indices": places, "values": amounts}
-
-    return apply_arrow(build, VectorUDT(), slots, values)
+def sparse_vector(slots: Column, values: Column, width: int) -> Column:
+    """An MLlib sparse vector from ascending slots and their values. JSON is the only way to one within the JVM."""
+    fields = {"type": F.lit(0), "size": F.lit(width), "indices": slots, "values": values}
+    vector = F.struct(*(value.alias(name) for name, value in fields.items())).alias("vector")
+    return F.from_json(F.to_json(F.struct(vector)), StructType().add("vector", VectorUDT()))["vector"]
 
 
 class Assembler(Step):

@@ -1,13 +1,18 @@
 """From raw mail to text, to bags of words, to sparse feature vectors."""
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import functions as F
 
-from fitloom.features.assembly import sparse_vector
+from fitloom.functions.arrays import tally
 from fitloom.functions.text import html_to_text, normalised_words
-from fitloom.operators.corpus import Vocabulary, capped_totals, merge_stems, word_counts
+from fitloom.operators.corpus import Vocabulary, capped_totals, with_stems
+from fitloom.runtime.batches import apply_arrow
 from fitloom.runtime.frames import column
 from fitloom.runtime.stages import Fitted, Learner, Setting, Step
+from fitloom.runtime.storage import stash
 from fitloom.sources.mail import best_part, parse_message
 
 
@@ -39,25 +44,28 @@ class WordCounter(Step):
 
     def _transform(self, df):
         s = self.settings
-        counts = word_counts(df, s.key, normalised_words(s.text, s.lower, s.links, s.numbers, s.strip_punctuation))
-        if s.stem:
-            counts = merge_stems(counts, s.key).withColumnRenamed("stem", "word")
-        bag = F.map_from_entries(F.collect_list(F.struct("word", "n")))
-        bags = counts.groupBy(column(s.key)).agg(bag.alias(s.output))
-        return df.drop(s.text).join(bags, s.key, "left")
+        words = normalised_words(s.text, s.lower, s.links, s.numbers, s.strip_punctuation)
+        counted = df.withColumn(s.output, F.map_from_entries(tally(words))).drop(s.text)
+        if not s.stem:
+            return counted
+        counted, key = stash(counted), column(s.key)
+        # Both aggregations and the join share this one shuffle.
+        stemmed = with_stems(counted.select(key, F.explode(column(s.output)).alias("word", "n"))).repartition(key)
+        merged = stemmed.groupBy(key, "stem").agg(F.sum("n").alias("n"))
+        bags = merged.groupBy(key).agg(F.map_from_entries(F.collect_list(F.struct("stem", "n"))).alias(s.output))
+        return counted.drop(s.output).join(bags, s.key, "left")
 
 
 class _VectoriserSettings:
-    key = Setting("the column that identifies a document")
     counts = Setting("the column of maps from word to count", "word_counts")
     output = Setting("name of the new column", "features")
 
-    def _long_counts(self, df: DataFrame) -> DataFrame:
-        return df.select(column(self.settings.key), F.explode(column(self.settings.counts)).alias("word", "n"))
-
 
 class WordVectoriserModel(_VectoriserSettings, Fitted):
-    """Replaces word counts by a sparse vector with a slot per known word; slot 0 counts all other words."""
+    """Replaces word counts by a sparse vector with a slot per known word; slot 0 counts all other words.
+
+    Each vector is built within its row, without a shuffle.
+    """
 
     words = Setting("the vocabulary, best first")
     scores = Setting("the words' capped counts in the training documents")
@@ -68,12 +76,18 @@ class WordVectoriserModel(_VectoriserSettings, Fitted):
 
     def _transform(self, df):
         s = self.settings
-        slots = self.vocabulary.count_slots(self._long_counts(df), s.key)
-        in_slot_order = F.sort_array(F.collect_list(F.struct("slot", "n")))
-        entries = slots.groupBy(column(s.key)).agg(in_slot_order.alias("_entries"))
-        places, counts = (F.coalesce(f"_entries.{field}", F.array()) for field in ("slot", "n"))
-        joined = df.drop(s.counts).join(entries, s.key, "left")
-        return joined.withColumn(s.output, sparse_vector(places, counts, len(s.words) + 1)).drop("_entries")
+        known, width = pa.array(s.words, pa.string()), len(s.words) + 1
+
+        def vectorise(words: pa.ListArray, counts: pa.ListArray) -> dict:
+            slots = pc.index_in(words.flatten(), known).fill_null(-1).to_numpy() + 1
+            cells, merged = np.unique(pc.list_parent_indices(words).to_numpy() * width + slots, return_inverse=True)
+            offsets = np.searchsorted(cells, np.arange(len(words) + 1) * width).astype(np.int32)
+            entries = {"indices": cells % width, "values": np.bincount(merged, counts.flatten().to_numpy())}
+            layout = {"type": np.zeros(len(words), np.int8), "size": np.full(len(words), width)}
+            return layout | {name: pa.ListArray.from_arrays(offsets, values) for name, values in entries.items()}
+
+        vectors = apply_arrow(vectorise, VectorUDT(), F.map_keys(column(s.counts)), F.map_values(column(s.counts)))
+        return df.withColumn(s.output, vectors).drop(s.counts)
 
 
 class WordVectoriser(_VectoriserSettings, Learner):
@@ -83,5 +97,7 @@ class WordVectoriser(_VectoriserSettings, Learner):
     cap = Setting("the most that one document adds to a word's score", 10)
 
     def _fit(self, df):
-        vocabulary = Vocabulary.fit(capped_totals(self._long_counts(df), self.settings.cap), self.settings.size)
+        s = self.settings
+        counts = df.select(F.explode(column(s.counts)).alias("word", "n"))
+        vocabulary = Vocabulary.fit(capped_totals(counts, s.cap), s.size)
         return self._fitted(WordVectoriserModel, words=vocabulary.words, scores=vocabulary.scores)

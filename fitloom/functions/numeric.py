@@ -88,11 +88,6 @@ def truncate_to_long(x: ColumnOrName) -> Column:
     return F.when((x >= -(2.0**63)) & (x < 2.0**63), x.try_cast("long"))
 
 
-def square(x: ColumnOrName) -> Column:
-    """``x`` times itself."""
-    return column(x) * column(x)
-
-
 def root(x: ColumnOrName) -> Column:
     """The square root; null for negative values."""
     return F.when(column(x) >= 0, F.sqrt(column(x)))

@@ -3,6 +3,8 @@
 import html
 import re
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -61,8 +63,10 @@ def search_key(text: ColumnOrName) -> Column:
 def unescape(text: ColumnOrName) -> Column:
     """Decode named and numeric HTML5 entities once. Spark has no built-in for the two thousand names."""
 
-    def decode(texts):
-        return [value and html.unescape(_OVERLONG_CODE.sub(r"&#\1", value)) for value in texts.to_pylist()]
+    def decode(texts: pa.Array) -> pa.Array:
+        has_entity = pc.match_substring(texts, "&").fill_null(False)
+        decoded = [html.unescape(_OVERLONG_CODE.sub(r"&#\1", value)) for value in texts.filter(has_entity).to_pylist()]
+        return pc.replace_with_mask(texts, has_entity, pa.array(decoded, texts.type))
 
     return apply_arrow(decode, "string", text)
 

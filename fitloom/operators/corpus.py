@@ -26,13 +26,14 @@ def word_counts(df: DataFrame, key: str, words: ColumnOrName) -> DataFrame:
     return df.select(column(key), F.inline(tally(words)).alias("word", "n"))
 
 
-def merge_stems(counts: DataFrame, key: str) -> DataFrame:
-    """Add up the counts of a document's words that share a ``stem``; ``n_forms`` says how many were merged.
+def with_stems(rows: DataFrame) -> DataFrame:
+    """Add the ``stem`` of each ``word``. Each distinct word is stemmed once, so the rows are read twice."""
+    return lookup(rows, pin(with_stem(rows.select("word").distinct(), "word")), "word")
 
-    Each distinct word of the corpus is stemmed once, however many documents hold it.
-    """
-    counts = stash(counts)
-    stemmed = lookup(counts, pin(with_stem(counts.select("word").distinct(), "word")), "word")
+
+def merge_stems(counts: DataFrame, key: str) -> DataFrame:
+    """Add up the counts of a document's words that share a ``stem``; ``n_forms`` says how many were merged."""
+    stemmed = with_stems(stash(counts))
     return stemmed.groupBy(column(key), "stem").agg(F.sum("n").alias("n"), F.count("*").cast("int").alias("n_forms"))
 
 
