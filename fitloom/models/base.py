@@ -1,5 +1,6 @@
 """What supervised estimators share: column names, and a first look at the training rows."""
 
+import warnings
 from dataclasses import dataclass
 
 import numpy as np
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from fitloom.functions import draws
 from fitloom.operators.cells import MAX_SAMPLE_VALUES, sample_vectors
 from fitloom.operators.metrics import MAX_CLASSES
-from fitloom.runtime.frames import collect_bounded, column
+from fitloom.runtime.frames import TooLarge, collect_bounded, column
 from fitloom.runtime.shards import MIN_ROWS_PER_SHARD, cached_shards, shard_count
 from fitloom.runtime.stages import Setting
 
@@ -29,6 +30,17 @@ class Supervised(Predicts):
     seed = Setting("seed of all random choices", draws.DEFAULT_SEED)
 
 
+class NotConverged(UserWarning):
+    """A fit used up its passes before it reached its tolerance."""
+
+
+def check_converged(converged: bool, max_passes: int) -> bool:
+    """Pass ``converged`` on, with a warning if it is false."""
+    if not converged:
+        warnings.warn(f"The fit had not reached its tolerance after {max_passes} passes.", NotConverged, stacklevel=2)
+    return converged
+
+
 def row_key(key: str, seed: int) -> Column:
     """The hash that stands for a row in everything random about a fit."""
     return draws.random_bits(key, "training row", seed)
@@ -84,9 +96,10 @@ class TrainingSet:
         return cls(rows, n_rows, vector_width(df.where(label.isNotNull()), s.features), classes, s.seed)
 
     def sample(self, size: int) -> np.ndarray:
-        """The features of at most ``size`` random rows."""
+        """The features of ``size`` random rows, or of all if there are fewer."""
         key = "key" if "key" in self.rows.columns else ["features", "label"]
-        size = min(size, MAX_SAMPLE_VALUES // self.width)
+        if min(size, self.n_rows) * self.width > MAX_SAMPLE_VALUES:
+            raise TooLarge(f"A sample of {size:,} rows of {self.width:,} values is too large to collect.")
         return sample_vectors(self.rows, key, "features", size, self.seed, self.n_rows)
 
     def shards(self, prepare=None, width: int | None = None, min_rows: int = MIN_ROWS_PER_SHARD):

@@ -1,7 +1,8 @@
-"""Full-batch gradient descent whose every step is part of the result: loss curves, perceptrons, early stopping."""
+"""Gradient descent whose every step is part of the result: loss curves, perceptrons, early stopping."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -20,7 +21,8 @@ UPDATE_RULES = ("plain", "momentum", "nesterov", "adagrad", "rmsprop", "adam")
 class Optimizer:
     """One of the ``UPDATE_RULES`` and what it remembers between steps.
 
-    The rate shrinks by the factor ``decay`` over every ``decay_steps`` steps. ``clip`` limits each gradient value.
+    The rate shrinks by the factor ``decay`` over every ``decay_steps`` steps, unless a ``schedule`` gives it for each
+    step from 1. ``clip`` limits each gradient value.
     """
 
     rule: str = "plain"
@@ -28,6 +30,7 @@ class Optimizer:
     decay: float = 1.0
     decay_steps: int = 1
     clip: float | None = None
+    schedule: Callable[[int], float] | None = None
     steps_taken: int = 0
     velocity: np.ndarray | float = 0.0
     squares: np.ndarray | float = 0.0
@@ -40,6 +43,7 @@ class Optimizer:
         """The weights after one more step."""
         rate = self.rate * self.decay ** (self.steps_taken / self.decay_steps)
         self.steps_taken += 1
+        rate = self.schedule(self.steps_taken) if self.schedule else rate
         gradient = gradient_at(weights + 0.9 * self.velocity if self.rule == "nesterov" else weights)
         if self.clip is not None:
             gradient = np.clip(gradient, -self.clip, self.clip)
@@ -57,22 +61,30 @@ class Optimizer:
         return weights - rate * gradient / np.sqrt(self.squares + 1e-10)
 
 
-def least_squares_descent(moments: Moments, optimizer: Optimizer, steps: int) -> Iterator[LinearFit]:
-    """The fit at the start and after each step down the mean squared error.
+def _squared_error_gradient(moments: Moments, weights: np.ndarray) -> np.ndarray:
+    residual = np.append(weights[:-1], -1.0)
+    mean_error = residual @ moments.mean + weights[-1]
+    return 2 * np.append(moments.covariance(ddof=0)[:-1] @ residual + moments.mean[:-1] * mean_error, mean_error)
+
+
+def batch_descent(batches: Sequence[Moments | None], width: int, optimizer: Optimizer) -> Iterator[LinearFit]:
+    """The fit at the start and after a step down the mean squared error of each batch; an empty one changes nothing.
 
     That error's gradient depends on the rows only through their moments, so any number of steps costs one pass.
     """
-    covariance = moments.covariance(ddof=0)
+    weights = np.zeros(width + 1)
+    yield LinearFit(weights[:-1], 0.0)
+    for moments in batches:
+        if moments:
+            weights = optimizer.step(weights, partial(_squared_error_gradient, moments))
+        else:
+            optimizer.steps_taken += 1
+        yield LinearFit(weights[:-1], float(weights[-1]))
 
-    def gradient_at(weights: np.ndarray) -> np.ndarray:
-        residual = np.append(weights[:-1], -1.0)
-        mean_error = residual @ moments.mean + weights[-1]
-        return 2 * np.append(covariance[:-1] @ residual + moments.mean[:-1] * mean_error, mean_error)
 
-    weights = np.zeros(len(moments.mean))
-    for step in range(steps + 1):
-        weights = optimizer.step(weights, gradient_at) if step else weights
-        yield LinearFit(weights[:-1], float(weights[-1]))
+def least_squares_descent(moments: Moments, optimizer: Optimizer, steps: int) -> Iterator[LinearFit]:
+    """``batch_descent`` with all rows in every batch."""
+    return batch_descent([moments] * steps, len(moments.mean) - 1, optimizer)
 
 
 def _perceptron(scores, labels):

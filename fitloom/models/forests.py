@@ -7,20 +7,25 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from fitloom.functions.arrays import argmax
 from fitloom.models.base import Predicts, Supervised, TrainingSet, class_at, row_key
-from fitloom.models.trees import Bins, Grove, TreeRules, Trees, grow
-from fitloom.runtime.batches import apply_matrix
+from fitloom.models.sketches import ValueSketch
+from fitloom.models.trees import Bins, Grove, TreeRules, Trees, grow, with_small_samples
+from fitloom.runtime.batches import apply_matrix, reduce_batches, to_numpy
 from fitloom.runtime.frames import local_table
 from fitloom.runtime.stages import Fitted, Learner, Setting
 
-BIN_SAMPLE_VALUES = 1_000_000
+DEPTH, BINS = 8, 32
 _ROWS_PER_SHARD = 6000
 # Variants that agree on these read the same binned rows, and so can be fitted in the same passes.
 _DATA_SETTINGS = {"features", "label", "key", "seed", "bins", "classes"}
 
 
 def fit_bins(data: TrainingSet, count: int) -> Bins:
-    """Candidate thresholds from a sample of the training rows."""
-    return Bins.fit(data.sample(min(10_000, max(1000, BIN_SAMPLE_VALUES // data.width))), count)
+    """Candidate thresholds from one pass over all training rows."""
+
+    def sketch(batch) -> list[ValueSketch]:
+        return [ValueSketch.of(values) for values in np.ascontiguousarray(to_numpy(batch[0]).T)]
+
+    return Bins.fit(reduce_batches(data.rows.select("features"), sketch), count)
 
 
 class _Sampling:
@@ -92,10 +97,10 @@ class ForestModel(_Sampling, Predicts, Fitted):
 
 class _Forest(_Sampling, Supervised, Learner):
     n_trees = Setting("the number of trees", 10)
-    depth = Setting("the most splits between the root and a leaf", 8)
+    depth = Setting("the most splits between the root and a leaf", DEPTH)
     min_leaf = Setting("the fewest rows in a leaf", 1)
     criterion = Setting("a classifier's impurity: gini or entropy", "gini")
-    bins = Setting("thresholds are chosen among the edges of this many bins per feature", 32)
+    bins = Setting("thresholds are chosen among the edges of this many bins per feature", BINS)
 
     _classify: bool
 
@@ -118,11 +123,10 @@ class _Forest(_Sampling, Supervised, Learner):
         """Variants that differ only in size share their trees: a small forest is the start of a larger one."""
         s = self.settings
         data = TrainingSet.of(df, s, self._classify)
-        bins, forests = fit_bins(data, s.bins), {}
-        for variant in sorted(variants, key=lambda variant: variant.settings.n_trees):
-            rules = variant._rules(data)
-            forests[rules] = Grove.plant(rules, data.width, s.bins, variant.settings.n_trees)
-        with data.shards(bins, min_rows=_ROWS_PER_SHARD) as shards:
+        by_size = sorted(variants, key=lambda variant: variant.settings.n_trees)
+        bins, sizes = fit_bins(data, s.bins), {variant._rules(data): variant.settings.n_trees for variant in by_size}
+        forests = {rules: Grove.plant(rules, data.width, s.bins, n_trees) for rules, n_trees in sizes.items()}
+        with data.shards(lambda block: with_small_samples(bins(block), sizes), min_rows=_ROWS_PER_SHARD) as shards:
             grow(shards, [grove for groves in forests.values() for grove in groves], s.bins, s.seed)
         models = []
         for variant in variants:

@@ -9,15 +9,13 @@ from fitloom.functions.draws import DEFAULT_SEED
 from fitloom.models import solver
 from fitloom.models.base import row_key
 from fitloom.models.decomposition import inverse_kernel_map, leading_directions, multi_ridge
-from fitloom.models.numerics import Kernel, KernelMap, with_bias
+from fitloom.models.numerics import N_LANDMARKS, Kernel, KernelMap, with_bias
 from fitloom.operators.cells import sample_vectors
 from fitloom.operators.moments import Moments
 from fitloom.runtime.batches import add, fold, reduce_batches, to_numpy
 from fitloom.runtime.frames import column
 from fitloom.runtime.shards import Block, Shards, cached_shards, shard_count
 
-_INVERSE_LANDMARKS = 24
-
 
 class _FoldProjections:
     """For every kernel and fold, standardised components fitted without that fold. Models run fold-fastest."""
@@ -50,18 +48,22 @@ def _accuracies(shards: Shards, held_out: np.ndarray, keep: int) -> np.ndarray:
     """The number of held-out rows that each model's logistic regression gets right."""
     penalised = np.append(np.ones(keep), 0.0)
 
-    def evaluate(weights: np.ndarray, _smoothing):
+    def evaluate(trials: dict) -> dict:
+        running, weights = list(trials), np.array([trial for trial, _ in trials.values()])
+
         def summarise(block: Block):
-            inputs = with_bias(block["coordinates"])
-            signs = (2 * block["label"] - 1) * (block["fold"] != held_out[:, None])
-            values, slopes, curvatures = solver.logistic_loss((inputs @ weights[..., None])[..., 0], signs)
+            inputs = with_bias(block["coordinates"][running])
+            signs = (2 * block["label"] - 1) * (block["fold"] != held_out[running, None])
+            values, slopes, curvatures, _ = solver.logistic_loss((inputs @ weights[..., None])[..., 0], signs)
             return values.sum(axis=1), (slopes[:, None] @ inputs)[:, 0], (inputs * curvatures[..., None]).mT @ inputs
 
         values, gradients, hessians = shards.sum(summarise)
         costs = values + (penalised * weights**2).sum(axis=1) / 2
-        return costs, gradients + penalised * weights, hessians + np.diag(penalised)
+        gradients, hessians = gradients + penalised * weights, hessians + np.diag(penalised)
+        return dict(zip(running, map(solver.Evaluation, costs, gradients, hessians)))
 
-    weights = solver.minimise(evaluate, np.zeros((len(held_out), keep + 1)))
+    best, _ = solver.minimise(evaluate, {model: solver.descent(np.zeros(keep + 1)) for model in range(len(held_out))})
+    weights = np.array(list(best.values()))
 
     def right(block: Block) -> np.ndarray:
         said = (with_bias(block["coordinates"]) @ weights[..., None])[..., 0] > 0
@@ -100,7 +102,7 @@ def score_kernels(
     label: str,
     kernels: Sequence[Kernel],
     keep=2,
-    n_landmarks=64,
+    n_landmarks=N_LANDMARKS,
     seed=DEFAULT_SEED,
 ) -> list[tuple[float, float]]:
     """Per kernel, two out-of-fold scores of its components over rows that have a ``fold`` and a label of 0 or 1.
@@ -114,7 +116,7 @@ def score_kernels(
     n_rows = rows.count()
     sample = sample_vectors(rows, "key", "features", n_landmarks * KernelMap.SAMPLES_PER_LANDMARK, seed, n_rows)
     project = _FoldProjections(rows, [KernelMap.fit(kernel, sample, n_landmarks) for kernel in kernels], keep)
-    inverses = [inverse_kernel_map(coordinates, _INVERSE_LANDMARKS) for coordinates in project(sample)]
+    inverses = [inverse_kernel_map(coordinates, n_landmarks) for coordinates in project(sample)]
     count = shard_count(rows, n_rows, len(inverses) * keep, min_rows=1024)
     with cached_shards(rows, count, lambda block: {**block, "coordinates": project(block["features"])}) as shards:
         right = _accuracies(shards, project.held_out, keep)

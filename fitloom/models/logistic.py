@@ -4,12 +4,14 @@ import math
 
 import numpy as np
 from pyspark.ml import classification
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from fitloom.functions.arrays import argmax
-from fitloom.models.base import Predicts, Supervised, class_at, row_key
+from fitloom.functions import activations
+from fitloom.functions.arrays import argmax, bind, constant, total
+from fitloom.models.base import Predicts, Supervised, check_converged, class_at, row_key
 from fitloom.models.numerics import softmax
 from fitloom.operators.metrics import MAX_CLASSES
 from fitloom.runtime.batches import apply_matrix
@@ -20,20 +22,33 @@ from fitloom.runtime.stages import Fitted, Learner, Setting
 _MIN_ROWS_PER_TASK = 4096
 
 
+def _vector_scores(features: str, weights: np.ndarray, intercepts: np.ndarray) -> Column:
+    """Each class's score for an MLlib vector. A sparse one costs only as much as it has entries."""
+    vector = F.unwrap_udt(column(features))
+
+    def score(own_weights: Column, intercept: Column) -> Column:
+        terms = F.transform(vector["values"], lambda x, at: x * own_weights[F.coalesce(vector["indices"][at], at)])
+        return total(terms) + intercept
+
+    return F.zip_with(constant(weights.T), constant(intercepts), score)
+
+
 class LogisticModel(Predicts, Fitted):
     """Adds an array of class probabilities and predicts the class of the first maximum."""
 
     classes = Setting("the sorted classes")
     weights = Setting("features by classes")
     intercepts = Setting("one per class")
+    converged = Setting("whether the fit reached its tolerance", True)
     probabilities = Setting("name of the column of probabilities", "probabilities")
 
     def _transform(self, df):
         s = self.settings
         weights, intercepts = np.array(s.weights), np.array(s.intercepts)
-        is_array = isinstance(df.schema[s.features].dataType, ArrayType)
-        features = column(s.features) if is_array else vector_to_array(column(s.features))
-        chances = apply_matrix(lambda rows: softmax(rows @ weights + intercepts), "array<double>", features)
+        if isinstance(df.schema[s.features].dataType, ArrayType):
+            chances = apply_matrix(lambda rows: softmax(rows @ weights + intercepts), "array<double>", s.features)
+        else:
+            chances = bind(_vector_scores(s.features, weights, intercepts), activations.softmax)
         most_likely = class_at(s.classes, argmax(s.probabilities))
         return df.withColumn(s.probabilities, chances).withColumn(s.prediction, most_likely)
 
@@ -46,7 +61,7 @@ class LogisticRegression(Supervised, Learner):
 
     cost = Setting("weight of the summed loss, often called C; infinity means no penalty", 1.0)
     standardise = Setting("whether the penalty applies to the weights of standardised features", False)
-    max_passes = Setting("the most L-BFGS iterations", 100)
+    max_passes = Setting("the L-BFGS iterations after which the fit gives up, with a warning", 5000)
     tolerance = Setting("the relative improvement below which the fit ends", 1e-6)
     probabilities = Setting("name of the column of probabilities", "probabilities")
 
@@ -75,4 +90,5 @@ class LogisticRegression(Supervised, Learner):
             # MLlib scores only the higher of two classes; the lower one scores 0.
             weights = np.pad(weights, ((0, 0), (1, 0)))[:, : len(classes)]
             intercepts = [0.0, *intercepts][: len(classes)]
-        return self._fitted(LogisticModel, classes=classes, weights=weights, intercepts=intercepts)
+        converged = check_converged(fitted.summary.totalIterations < s.max_passes, s.max_passes)
+        return self._fitted(LogisticModel, classes=classes, weights=weights, intercepts=intercepts, converged=converged)

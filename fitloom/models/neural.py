@@ -15,13 +15,11 @@ from fitloom.models.base import Predicts, Supervised, TrainingSet, class_at, row
 from fitloom.models.descent import Optimizer
 from fitloom.models.networks import DenseNetwork, Layer
 from fitloom.models.numerics import SLOPES
-from fitloom.models.training import Checkpoints, Training
+from fitloom.models.training import Checkpoints, Training, logical_shards
 from fitloom.runtime.frames import column, local_table
-from fitloom.runtime.shards import Block, shard_count
+from fitloom.runtime.shards import Block
 from fitloom.runtime.stages import Fitted, Learner, Setting
 
-_ROWS_PER_SHARD = 1000
-
 
 @dataclass(frozen=True)
 class Architecture:
@@ -109,6 +107,7 @@ class NetworkClassifier(_NetworkSettings, Supervised, Learner):
     rate = Setting("the learning rate", 0.03)
     batch_size = Setting("rows per mini-batch", 50)
     epochs = Setting("the most passes over the rows", 20)
+    averages = Setting("how often per epoch the weights of the shards are averaged", 1)
     patience = Setting("epochs without a lower loss before stopping with the best weights; None keeps the last", None)
     checkpoint_folder = Setting("where progress is saved, and resumed from", None)
     save_every = Setting("epochs between checkpoints", 1)
@@ -129,9 +128,11 @@ class NetworkClassifier(_NetworkSettings, Supervised, Learner):
             own = chances[np.arange(len(labels)), labels]
             return {"loss": -np.log(own + LOG_EPSILON).sum(), "accuracy": (chances.argmax(axis=1) == labels).sum()}
 
-        training = Training(Optimizer(s.rule, s.rate), s.epochs, s.batch_size, s.patience, s.save_every, s.seed)
-        checkpoints = s.checkpoint_folder and Checkpoints(df.sparkSession, s.checkpoint_folder)
-        n_shards = shard_count(df, data.n_rows, data.width, _ROWS_PER_SHARD)
+        optimizer = Optimizer(s.rule, s.rate)
+        training = Training(optimizer, s.epochs, s.batch_size, s.patience, s.save_every, s.seed, s.averages)
+        decisive = {name: value for name, value in vars(s).items() if name not in ("checkpoint_folder", "save_every")}
+        checkpoints = s.checkpoint_folder and Checkpoints(df.sparkSession, s.checkpoint_folder, decisive)
+        n_shards = logical_shards(data.n_rows, data.width)
         progress = training.run(data.rows, n_shards, net.initial_weights(s.seed), gradient, measure, checkpoints)
         kept = progress.best if s.patience else progress.weights
         learned = {"sizes": net.sizes, "activations": activations, "weights": kept, "log": progress.log}
@@ -162,7 +163,7 @@ class StackedAutoencoder:
         if not (n_rows := rows.count()):
             raise ValueError("There are no rows to learn from.")
         width = vector_width(df, vector)
-        rows, n_shards = rows.withColumn("validates", F.lit(False)), shard_count(df, n_rows, width, _ROWS_PER_SHARD)
+        rows, n_shards = rows.withColumn("validates", F.lit(False)), logical_shards(n_rows, width)
         encoders, decoders, log = [], [], []
         for depth, (n_in, n_out) in enumerate(pairwise([width, *self.hidden]), start=1):
             net = Architecture([n_in, n_out, n_in], {f"encoder{depth}": self.activation, f"decoder{depth}": "identity"})

@@ -7,6 +7,8 @@ import numpy as np
 from fitloom.functions.activations import SELU_ALPHA, SELU_SCALE
 from fitloom.operators.cells import Clusters, squared_distances
 
+N_LANDMARKS = 128
+
 
 def sigmoid(x: np.ndarray) -> np.ndarray:
     """The logistic function, without overflow."""
@@ -87,9 +89,17 @@ class KernelMap:
 
     SAMPLES_PER_LANDMARK = 16
 
+    @staticmethod
+    def landmarks_of(sample: np.ndarray, count: int) -> np.ndarray:
+        """Landmarks that are spread over a sample of the rows."""
+        return Clusters.fit(sample, count, passes=3).centres
+
     @classmethod
     def fit(cls, kernel: Kernel, sample: np.ndarray, n_landmarks: int) -> "KernelMap":
-        landmarks = Clusters.fit(sample, n_landmarks, passes=3).centres
+        return cls.on(kernel, cls.landmarks_of(sample, n_landmarks))
+
+    @classmethod
+    def on(cls, kernel: Kernel, landmarks: np.ndarray) -> "KernelMap":
         values, vectors = np.linalg.eigh(kernel(landmarks, landmarks))
         kept = values > 1e-9 * np.abs(values).max()
         return cls(kernel, landmarks, vectors[:, kept] / np.sqrt(values[kept]))

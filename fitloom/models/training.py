@@ -1,8 +1,10 @@
 """Mini-batch training across shards, with checks, checkpoints, early stopping and resumption.
 
-In an epoch every shard runs through its own rows in random mini-batches, and the shards' weights are then averaged
-(Zinkevich and others, 2010). That is one Spark job per epoch in place of one per mini-batch. The same job measures the
-weights it started from, so checks cost no extra pass.
+Every shard runs through its own rows in random mini-batches, and the shards' weights are averaged a set number of times
+per epoch (Zinkevich and others, 2010). That is one Spark job per average in place of one per mini-batch. An epoch's
+first job measures the weights it started from, so checks cost no extra pass.
+
+The number of shards follows from the data alone, so a model is the same on a cluster of any size.
 """
 
 import json
@@ -12,16 +14,25 @@ from dataclasses import dataclass, field, replace
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fitloom.functions.draws import DEFAULT_SEED
 from fitloom.models.descent import Optimizer
 from fitloom.models.selection import stopping_point
 from fitloom.runtime import noise
 from fitloom.runtime.batches import add
-from fitloom.runtime.shards import Block, cached_shards
-from fitloom.runtime.storage import exists, write_bytes
+from fitloom.runtime.shards import Block, cached_shards, shards_for_size
+from fitloom.runtime.storage import exists, read_bytes, write_bytes
 from fitloom.sources.versioned import ModelStates
 
+SHARDS = 8
+_MIN_ROWS_PER_SHARD = 1000
+
+
+def logical_shards(n_rows: int, width: int) -> int:
+    """``SHARDS``, or fewer if they would be nearly empty, or more if they would be too large for a task."""
+    return max(1, min(SHARDS, n_rows // _MIN_ROWS_PER_SHARD), shards_for_size(n_rows, width))
+
 
 @dataclass
 class Progress:
@@ -36,10 +47,24 @@ class Progress:
 
 
 class Checkpoints:
-    """A run's saved progress. Until ``finish`` is called, the newest state marks where to resume."""
+    """A run's saved progress. Until ``finish`` is called, the newest state marks where to resume.
+
+    ``settings`` holds whatever decides the result besides the rows, as values that JSON can hold.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, settings: dict | None = None):
         self._spark, self._states, self._finished = spark, ModelStates(spark, folder), f"{folder}/finished"
+        self._settings, self._claim = settings or {}, f"{folder}/run.json"
+
+    def claim(self, rows: DataFrame) -> None:
+        """Note which run the folder belongs to, or refuse if it belongs to one with other settings or other rows."""
+        checksum = rows.agg(F.count("*"), F.sum(F.xxhash64(*rows.columns).cast("decimal(38, 0)"))).first()
+        own = json.loads(json.dumps(self._settings | {"rows": [str(part) for part in checksum]}))
+        if not exists(self._spark, self._claim):
+            write_bytes(self._spark, self._claim, json.dumps(own).encode())
+        saved = json.loads(read_bytes(self._spark, self._claim))
+        if changed := sorted(name for name in own | saved if own.get(name) != saved.get(name)):
+            raise ValueError(f"{self._states.folder} holds a run with other {', '.join(changed)}. Use a new folder.")
 
     @property
     def is_finished(self) -> bool:
@@ -73,7 +98,11 @@ class Checkpoints:
 
 @dataclass(frozen=True)
 class Training:
-    """How to train. ``patience`` is the number of epochs without a lower ``loss`` after which training ends."""
+    """How to train. ``patience`` is the number of epochs without a lower ``loss`` after which training ends.
+
+    ``averages`` says how often per epoch the shards' weights are averaged. ``measures_all`` also measures the rows
+    that are trained on.
+    """
 
     optimizer: Optimizer
     epochs: int
@@ -81,6 +110,8 @@ class Training:
     patience: int | None = None
     save_every: int = 1
     seed: int = DEFAULT_SEED
+    averages: int = 1
+    measures_all: bool = False
 
     def run(
         self,
@@ -97,21 +128,29 @@ class Training:
         ``gradient`` gets a mini-batch. ``measure`` returns sums over a block, among them ``loss``, which are logged as
         means. A run that is resumed from its ``checkpoints`` ends exactly as an unbroken one.
         """
+        if checkpoints:
+            checkpoints.claim(rows)
         saved = checkpoints.load(self.optimizer) if checkpoints else None
         progress = saved or Progress(weights, self.optimizer, n_shards)
         if checkpoints and checkpoints.is_finished:
             return progress
-        measures_all = rows.where("validates").isEmpty()
+        measures_all = self.measures_all or rows.where("validates").isEmpty()
         with cached_shards(rows, progress.n_shards, prepare) as shards:
-            while not self._has_ended(progress):
+
+            def run_part(part: int) -> dict:
                 start = replace(progress, best=None, log=[])
-                sums = shards.sum_shards(
-                    lambda blocks, at=start: self._epoch(blocks, at, gradient, measure, measures_all)
-                )
+                return shards.sum_shards(lambda own: self._part(own, start, part, gradient, measure, measures_all))
+
+            while not self._has_ended(progress):
+                sums = run_part(0)
                 if progress.epoch > len(progress.log):
                     self._record(progress, sums, checkpoints)
                 if not self._has_ended(progress):
-                    self._advance(progress, sums)
+                    if not sums.get("n_trained"):
+                        raise ValueError("There are no rows to train on.")
+                    for part in range(self.averages):
+                        self._average(progress, run_part(part) if part else sums)
+                    progress.epoch += 1
         if checkpoints:
             checkpoints.finish()
         return progress
@@ -129,33 +168,32 @@ class Training:
             checkpoints.save(progress)
 
     @staticmethod
-    def _advance(progress: Progress, sums: dict) -> None:
-        if not sums.get("n_trained"):
-            raise ValueError("There are no rows to train on.")
-        weights, velocity, squares, steps = (total / sums["n_trained"] for total in sums["state"])
-        progress.optimizer = replace(progress.optimizer, velocity=velocity, squares=squares, steps_taken=round(steps))
-        progress.weights, progress.epoch = weights, progress.epoch + 1
-
-    def _minibatches(self, block: Block, epoch: int) -> Iterator[Block]:
+    def _average(progress: Progress, sums: dict) -> None:
+        if sums.get("n_trained"):
+            progress.weights, velocity, squares, steps = (total / sums["n_trained"] for total in sums["state"])
+            state = {"velocity": velocity, "squares": squares, "steps_taken": round(steps)}
+            progress.optimizer = replace(progress.optimizer, **state)
+
+    def _minibatches(self, block: Block, epoch: int, part: int) -> Iterator[Block]:
         """A block's training rows, shuffled and evenly cut. Their keys are fresh in each epoch, to seed any noise."""
         block = {**block, "key": noise.random_bits(noise.random_bits(block["key"], self.seed), epoch)}
         order = block["key"].argsort()
         if len(order := order[~block["validates"][order]]):
-            for picked in np.array_split(order, math.ceil(len(order) / self.batch_size)):
+            for picked in np.array_split(order, math.ceil(len(order) / self.batch_size))[part :: self.averages]:
                 yield {name: values[picked] for name, values in block.items()}
 
-    def _epoch(self, blocks: Iterator[Block], start: Progress, gradient, measure, measures_all: bool) -> dict:
+    def _part(self, blocks: Iterator[Block], start: Progress, part: int, gradient, measure, measures_all: bool) -> dict:
         weights, optimizer, n_trained, sums = start.weights, replace(start.optimizer), 0, {}
         for block in blocks:
             checked = np.flatnonzero(block["validates"] | measures_all)
-            if start.epoch and len(checked):
+            if start.epoch and not part and len(checked):
                 measured = measure(start.weights, {name: values[checked] for name, values in block.items()})
                 sums = add(sums, {"n_measured": len(checked), "measured": measured})
             if start.epoch < self.epochs:
-                for batch in self._minibatches(block, start.epoch):
+                for batch in self._minibatches(block, start.epoch, part):
                     weights = optimizer.step(weights, lambda at, batch=batch: gradient(at, batch))
                     n_trained += len(batch["key"])
         if n_trained:
             state = (weights, optimizer.velocity, optimizer.squares, optimizer.steps_taken)
-            sums |= {"n_trained": n_trained, "state": tuple(part * n_trained for part in state)}
+            sums |= {"n_trained": n_trained, "state": tuple(value * n_trained for value in state)}
         return sums

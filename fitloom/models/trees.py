@@ -14,6 +14,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fitloom.models.sketches import ValueSketch
 from fitloom.runtime import batches, noise
 from fitloom.runtime.session import fair_share
 from fitloom.runtime.shards import Block, Shards
@@ -24,6 +25,9 @@ _GROVE_PARTS = "grove int, part int, payload binary"
 _TINY = 1e-100
 _HISTOGRAM_VALUES_PER_GROVE = 250_000
 _COLLECTED_HISTOGRAM_VALUES = 2_000_000
+# Binned rows are small, so a task can hold this many shards and sends one set of histograms for all of them.
+_SHARDS_PER_TASK = 8
+_KEPT_DRAWS_PER_ROW = 16
 
 
 @dataclass(frozen=True)
@@ -34,18 +38,22 @@ class Bins:
     count: int
 
     @classmethod
-    def fit(cls, sample: np.ndarray, count: int) -> "Bins":
-        """Thresholds midway between neighbouring distinct values of a sample, at about its quantiles."""
+    def fit(cls, sketches: Sequence[ValueSketch], count: int) -> "Bins":
+        """Thresholds midway between neighbouring values of each feature, at about its quantiles.
+
+        A value that would fill many bins by itself, such as a blank pixel, counts for one, so that none is wasted.
+        """
         if not 2 <= count <= NO_CUT:
             raise ValueError(f"The number of bins must be from 2 to {NO_CUT}.")
-        thresholds = np.full((sample.shape[1], NO_CUT + 1), np.inf)
-        for row, values in zip(thresholds, sample.T):
-            distinct, sizes = np.unique(values, return_counts=True)
-            gaps = np.arange(len(distinct) - 1)
-            if len(distinct) > count:
-                quantiles = np.searchsorted(sizes.cumsum(), np.arange(1, count) * len(values) / count)
-                gaps = np.unique(np.minimum(quantiles, len(distinct) - 2))
-            row[: len(gaps)] = distinct[gaps] / 2 + distinct[gaps + 1] / 2
+        thresholds = np.full((len(sketches), NO_CUT + 1), np.inf)
+        for row, sketch in zip(thresholds, sketches):
+            gaps = np.arange(len(sketch.counts) - 1)
+            if len(gaps) >= count:
+                per_bin = (np.sort(sketch.counts).cumsum()[-count:] / np.arange(1, count + 1)).min()
+                filled = np.minimum(sketch.counts / per_bin, 1).cumsum()
+                gaps = np.unique(np.minimum(np.searchsorted(filled, np.arange(1, count) - 1e-9), gaps[-1]))
+            below, above = sketch.highs[gaps], sketch.lows[gaps + 1]
+            row[: len(gaps)] = np.minimum(below / 2 + above / 2, np.nextafter(above, -np.inf))
         return cls(thresholds, count)
 
     def __call__(self, block: Block) -> Block:
@@ -108,6 +116,12 @@ class TreeRules:
             return noise.poisson(keys, tree_no, self.sample_share)
         return noise.uniform(keys, tree_no) < self.sample_share if self.sample_share < 1 else np.ones(len(keys), bool)
 
+    def sample(self, keys: np.ndarray, tree_no: int) -> tuple[np.ndarray, np.ndarray]:
+        """The rows that are in the sample of a tree, and how often."""
+        counts = self.counts(keys, tree_no)
+        rows = np.flatnonzero(counts > 0)
+        return rows, _at(counts, rows)
+
     def best_splits(self, histograms: np.ndarray) -> "Splits":
         """Choose from histograms of statistics by nodes by candidate features by bins."""
         _, n_nodes, _, n_bins = histograms.shape
@@ -121,6 +135,29 @@ class TreeRules:
         return Splits(*np.divmod(best, n_bins), gain, whole.copy(), left[:, nodes, best])
 
 
+@dataclass(frozen=True)
+class _Samples:
+    """The samples of numbered trees within one block, end to end."""
+
+    rows: np.ndarray
+    counts: np.ndarray
+    ends: np.ndarray
+
+    def of_tree(self, number: int) -> tuple[np.ndarray, np.ndarray]:
+        own = slice(self.ends[number - 1] if number else 0, self.ends[number])
+        return self.rows[own], self.counts[own]
+
+
+def with_small_samples(block: Block, n_trees: dict[TreeRules, int]) -> Block:
+    """The block with the samples of trees that see few rows. Drawing those at every level would be most of the work."""
+    kept = {}
+    for rules, count in n_trees.items():
+        if rules.sample_share < min(0.5, _KEPT_DRAWS_PER_ROW / count):
+            rows, counts = zip(*(rules.sample(block["key"], number) for number in range(count)))
+            kept[rules] = _Samples(np.concatenate(rows), np.concatenate(counts), np.cumsum([*map(len, rows)]))
+    return {**block, "samples": kept}
+
+
 @dataclass(frozen=True)
 class Splits:
     """Per node: the best candidate, its last left bin, the gain (0 for a leaf), and the node's and left statistics."""
@@ -252,14 +289,14 @@ class _Frontier:
         n_nodes, level = result.shape[1], self.feature.shape[1].bit_length() - 1
         n_cells, slot_of = n_nodes * self.n_bins, np.full(2 << level, -1)
         slot_of[self.open_nodes[own]] = np.arange(n_nodes)
-        bins, counts = block["features"].ravel(), self.rules.counts(block["key"], self.numbers[tree])
-        rows = np.flatnonzero(counts > 0)
+        bins, number, kept = block["features"].ravel(), self.numbers[tree], block.get("samples", {}).get(self.rules)
+        rows, counts = kept.of_tree(number) if kept else self.rules.sample(block["key"], number)
         offsets = rows * block["features"].shape[1]
         slots = _at(slot_of, descend(bins, offsets, self.feature[tree], self.cut[tree], level))
         if slots.min(initial=0) < 0:
             still_open = np.flatnonzero(slots >= 0)
-            rows, offsets, slots = (_at(values, still_open) for values in (rows, offsets, slots))
-        weights, labels, first_cells = _at(counts, rows).astype(float), _at(block["label"], rows), slots * self.n_bins
+            rows, counts, offsets, slots = (_at(values, still_open) for values in (rows, counts, offsets, slots))
+        weights, labels, first_cells = counts.astype(float), _at(block["label"], rows), slots * self.n_bins
         if self.rules.n_classes:
             first_cells += labels * n_cells
             summed = [(result, weights)]
@@ -290,7 +327,7 @@ def _choose_splits(shards: Shards, frontiers: list[_Frontier], relabel: Callable
         blocks = [relabel(block) for block in blocks]
         return (frontier.histograms(blocks) for frontier in frontiers)
 
-    rules = [frontier.rules for frontier in frontiers]
+    shards, rules = shards.gathered(_SHARDS_PER_TASK), [frontier.rules for frontier in frontiers]
     if shards.count * sum(np.prod(frontier.shape) for frontier in frontiers) <= _COLLECTED_HISTOGRAM_VALUES:
         totals = shards.sum_shards(lambda blocks: list(count(blocks)))
         return [own.best_splits(total) for own, total in zip(rules, totals)]

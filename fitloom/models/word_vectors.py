@@ -11,10 +11,10 @@ from fitloom.functions.draws import DEFAULT_SEED
 from fitloom.functions.vectors import normalise
 from fitloom.operators.corpus import Vocabulary
 from fitloom.runtime.frames import ColumnOrName, cached
-from fitloom.runtime.session import parallelism
 
-# Every partition trains and returns its own copy of the model, so each should see far more tokens than there are words.
-_TOKENS_PER_PARTITION = 400_000
+# Every partition trains and returns its own copy of the model, so their number grows only with the root of the tokens.
+# It never depends on the cluster, and so neither do the vectors.
+_TOKENS_FOR_ONE_PARTITION = 60_000
 _WHOLE_DOCUMENTS = 2**31 - 1
 
 
@@ -29,6 +29,7 @@ def learn_word_vectors(
     words = vocabulary.table(spark)
     if not vocabulary.words:
         return words.withColumn("vector", F.lit(None).cast("array<double>"))
+    n_partitions = max(2, math.isqrt(sum(vocabulary.scores) // _TOKENS_FOR_ONE_PARTITION))
     learner = Word2Vec(
         inputCol="ids",
         vectorSize=width,
@@ -36,10 +37,11 @@ def learn_word_vectors(
         maxIter=epochs,
         minCount=1,
         maxSentenceLength=_WHOLE_DOCUMENTS,
-        numPartitions=max(2, min(parallelism(spark), math.ceil(sum(vocabulary.scores) / _TOKENS_PER_PARTITION))),
+        numPartitions=n_partitions,
         seed=seed,
     )
-    with cached(documents.select(vocabulary.encode(text).alias("ids"))) as encoded:
+    dealt = documents.select(vocabulary.encode(text).alias("ids")).repartition(n_partitions, "ids")
+    with cached(dealt.sortWithinPartitions(F.xxhash64("ids"))) as encoded:
         learned = learner.fit(encoded.select(F.col("ids").cast("array<string>"))).getVectors()
     vectors = learned.select(F.col("word").cast("int").alias("word_id"), vector_to_array("vector").alias("vector"))
     return words.join(vectors, "word_id").withColumn("vector", normalise("vector"))

@@ -38,7 +38,7 @@ def digits_pca_classifier(
 ) -> DataFrame:
     """Measure what compression costs: softmax regression on raw pixels against that on principal components."""
     images = read_digits(spark, data_dir, spread=True)
-    softmax = LogisticRegression(key=KEY, cost=0.02, standardise=True, max_passes=30, tolerance=1e-4)
+    softmax = LogisticRegression(key=KEY, cost=0.02, standardise=True, tolerance=1e-4)
     on_pixels = softmax.changed(features="pixels", prediction="predicted_raw")
     on_components = softmax.changed(features="coordinates", prediction="predicted_reduced")
     compressed = Pipeline(stages=[PrincipalComponents(features="pixels", keep=variance), on_components])

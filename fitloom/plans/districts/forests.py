@@ -11,7 +11,7 @@ from fitloom.features.assembly import TopFeatures, feature_names
 from fitloom.functions.draws import DEFAULT_SEED
 from fitloom.models import selection
 from fitloom.models.boosting import BoostedTreesRegressor
-from fitloom.models.forests import ForestRegressor
+from fitloom.models.forests import DEPTH, ForestRegressor
 from fitloom.models.linear import LinearRegression
 from fitloom.operators import metrics
 from fitloom.operators.columns import variants
@@ -24,21 +24,23 @@ from fitloom.runtime.session import concurrently, together
 from fitloom.runtime.storage import stash
 
 TRAINS = "NOT is_test AND actual IS NOT NULL"
-SEARCH_DEPTH = 6
 _TREE_SETTINGS = {"label": "actual", "key": KEY, "min_leaf": 3}
 
 
 @job
 def housing_forest_model(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, source: str = "table", depth: int = 8
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, source: str = "table", depth: int = DEPTH
 ) -> DataFrame:
     """Prepare districts, train a forest on their house values, and report its errors and what it relies on.
 
-    With ``source`` set to ``csv`` or ``archive``, ``data_dir`` holds header CSV files, plain or packed.
+    With ``source`` set to ``csv`` or ``archive``, ``data_dir`` holds header CSV files, plain or packed. Cells that
+    do not fit their column count as missing and are set aside in ``bad_cells``.
     """
     districts = with_split(read_districts(spark, data_dir, source))
-    districts = districts if source == "table" else stash(districts)
     outputs = Outputs(spark, output_dir, "housing_forest_model")
+    if source != "table":
+        districts = stash(districts)
+        outputs.write(bad_cells=districts.select(KEY, "bad_cells").dropna(subset="bad_cells"))
     forest = ForestRegressor(n_trees=80, max_features=6, bootstrap=False, depth=depth, **_TREE_SETTINGS)
     model = Pipeline(stages=[*preparation().getStages(), forest]).fit(districts.where(TRAINS))
     scored = model.transform(districts)
@@ -69,13 +71,13 @@ def housing_feature_selection(
 
 
 @job
-def housing_model_comparison(spark: SparkSession, data_dir: str, folds: int = 10) -> DataFrame:
+def housing_model_comparison(spark: SparkSession, data_dir: str, folds: int = 10, depth: int = DEPTH) -> DataFrame:
     """Compare least squares, one tree and a small forest on house values by cross-validation."""
     labelled = with_split(read_districts(spark, data_dir)).drop("is_test").dropna(subset="actual")
     trees = [{"prediction": "tree", "n_trees": 1, "bootstrap": False}, {"prediction": "forest", "n_trees": 10}]
     models = [
         LinearRegression(label="actual", prediction="linear"),
-        selection.Variants(ForestRegressor(depth=SEARCH_DEPTH, **_TREE_SETTINGS), trees),
+        selection.Variants(ForestRegressor(depth=depth, **_TREE_SETTINGS), trees),
     ]
     predicted = selection.cross_val_predict(stash(assign_folds(labelled, KEY, folds)), models, preparation())
     long = variants(predicted, "model", {name: {"predicted": F.col(name)} for name in ("linear", "tree", "forest")})
@@ -90,24 +92,26 @@ def housing_model_comparison(spark: SparkSession, data_dir: str, folds: int = 10
     )
 
 
-def _tune_forest(districts: DataFrame, candidates: list[dict], folds: int) -> tuple[list[tuple], selection.Search]:
+def _tune_forest(districts: DataFrame, candidates: list, folds: int, depth: int) -> tuple[list, selection.Search]:
     """Each candidate's ``n_train``, ``cv_rmse`` and ``is_best``, and the search itself."""
     training = stash(assign_folds(districts.where(TRAINS), KEY, folds))
-    forest = ForestRegressor(depth=SEARCH_DEPTH, **_TREE_SETTINGS)
+    forest = ForestRegressor(depth=depth, **_TREE_SETTINGS)
     found = selection.search(training, forest, candidates, lambda name: metrics.mse("actual", name), preparation())
     n_train = training.count()
     return [(n_train, math.sqrt(mse), at == found.best) for at, mse in enumerate(found.means)], found
 
 
 @job
-def housing_grid_search(spark: SparkSession, data_dir: str, output_dir: str | None = None, folds: int = 5) -> DataFrame:
+def housing_grid_search(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, folds: int = 5, depth: int = DEPTH
+) -> DataFrame:
     """Tune the forest over two parameter grids by cross-validation, refit the best candidate and test it once."""
     districts, outputs = with_split(read_districts(spark, data_dir)), Outputs(spark, output_dir, "housing_grid_search")
     candidates = selection.parameter_grid(
         {"bootstrap": [True], "n_trees": [3, 10, 30], "max_features": [2, 4, 6, 8]},
         {"bootstrap": [False], "n_trees": [3, 10], "max_features": [2, 3, 4]},
     )
-    results, found = _tune_forest(districts, candidates, folds)
+    results, found = _tune_forest(districts, candidates, folds, depth)
     best = found.refit(districts.where(TRAINS))
     test_rmse, _ = together(
         spark,
@@ -123,12 +127,18 @@ def housing_grid_search(spark: SparkSession, data_dir: str, output_dir: str | No
 
 @job
 def housing_random_search(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, trials=10, folds=5, seed=DEFAULT_SEED
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    trials: int = 10,
+    folds: int = 5,
+    depth: int = DEPTH,
+    seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Tune the forest on randomly drawn parameters by cross-validation, and refit the best candidate."""
     districts = with_split(read_districts(spark, data_dir))
     candidates = selection.random_parameters({"n_trees": range(1, 200), "max_features": range(1, 8)}, trials, seed)
-    results, found = _tune_forest(districts, candidates, folds)
+    results, found = _tune_forest(districts, candidates, folds, depth)
     best = found.refit(districts.where(TRAINS))
     Outputs(spark, output_dir, "housing_random_search").write(model=best, fold_scores=found.table(spark))
     rows = [(trial, *candidates[trial].values(), *result) for trial, result in enumerate(results)]

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from fitloom.features.assembly import Assembler, feature_union
 from fitloom.features.categorical import OneHotEncoder
 from fitloom.features.numeric import Imputer, StandardScaler
-from fitloom.models.forests import ForestClassifier
+from fitloom.models.forests import DEPTH, ForestClassifier
+from fitloom.models.numerics import N_LANDMARKS
 from fitloom.models.selection import cross_val_predict
 from fitloom.models.svm import SupportVectorClassifier
 from fitloom.operators.joins import concat
@@ -44,14 +45,17 @@ def passenger_prepare(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 @job
-def passenger_survival(spark: SparkSession, data_dir: str, output_dir: str | None = None, folds: int = 10) -> DataFrame:
+def passenger_survival(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, folds=10, depth=DEPTH, n_landmarks=N_LANDMARKS
+) -> DataFrame:
     """Cross-validate a support vector classifier and a forest, and predict survival where it is unknown."""
     passengers = read_table(spark, data_dir, "passengers").select(KEY, "survived", *NUMBERS, *CATEGORIES)
     if wrong := passengers.where("survived NOT IN (0, 1)").first():
         raise ValueError(f"Passenger {wrong[KEY]} has the label {wrong.survived}, which is neither 0 nor 1.")
+    shared = {"label": "survived", "key": KEY}
     models = [
-        SupportVectorClassifier(kernel="rbf", n_landmarks=64, label="survived", key=KEY, prediction="svm_predicted"),
-        ForestClassifier(depth=6, min_leaf=3, label="survived", key=KEY, prediction="forest_predicted"),
+        SupportVectorClassifier(kernel="rbf", n_landmarks=n_landmarks, prediction="svm_predicted", **shared),
+        ForestClassifier(depth=depth, min_leaf=3, prediction="forest_predicted", **shared),
     ]
     labelled = stash(assign_folds(passengers.where("survived IS NOT NULL"), KEY, folds, "survived"))
     out_of_fold, final = together(

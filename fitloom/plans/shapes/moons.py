@@ -13,10 +13,11 @@ from fitloom.functions.losses import hinge
 from fitloom.models.base import probability_of
 from fitloom.models.boosting import AdaBoostClassifier
 from fitloom.models.descent import Optimizer, linear_descent
-from fitloom.models.ensembles import hard_vote
-from fitloom.models.forests import ForestClassifier, single_tree
+from fitloom.models.ensembles import hard_vote, soft_vote
+from fitloom.models.forests import DEPTH, ForestClassifier, single_tree
 from fitloom.models.logistic import LogisticRegression
 from fitloom.models.neural import NetworkClassifier
+from fitloom.models.numerics import N_LANDMARKS
 from fitloom.models.selection import predict_aside
 from fitloom.models.svm import SupportVectorClassifier, violates_margin
 from fitloom.operators import metrics, sampling
@@ -92,9 +93,7 @@ def moons_kernel_svm_surface(spark: SparkSession, data_dir: str, nodes: int = 10
     points = read_moons(spark, data_dir)
     scaling = Pipeline(stages=[StandardScaler(columns=PLANE), Assembler(columns=PLANE)]).fit(points)
     learners = [
-        SupportVectorClassifier(
-            kernel="poly", degree=3, offset=1.0, cost=5.0, n_landmarks=32, key=KEY, decision="poly"
-        ),
+        SupportVectorClassifier(kernel="poly", degree=3, offset=1.0, cost=5.0, key=KEY, decision="poly"),
         SupportVectorClassifier(kernel="rbf", gamma=5.0, cost=1000.0, key=KEY, decision="rbf"),
     ]
     models = concurrently(spark, lambda learner: learner.fit(scaling.transform(points)), learners)
@@ -154,13 +153,15 @@ def moons_small_trees(spark: SparkSession, data_dir: str, n_trees: int = 1000, s
 
 
 @job
-def moons_voting(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def moons_voting(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, depth=DEPTH, n_landmarks=N_LANDMARKS
+) -> DataFrame:
     """Combine logistic regression, a forest and a kernel classifier by majority and by mean probability."""
     points = sampling.split_by_id(read_moons(spark, data_dir), KEY)
     learners = [
         LogisticRegression(key=KEY, probabilities="of_logistic"),
-        ForestClassifier(depth=7, key=KEY, probabilities="of_forest"),
-        SupportVectorClassifier(kernel="rbf", n_landmarks=48, key=KEY, probability="p_svm"),
+        ForestClassifier(depth=depth, key=KEY, probabilities="of_forest"),
+        SupportVectorClassifier(kernel="rbf", n_landmarks=n_landmarks, key=KEY, probability="p_svm"),
     ]
     models = concurrently(spark, lambda learner: learner.fit(points.where("NOT is_test")), learners)
     chances = {
@@ -169,7 +170,8 @@ def moons_voting(spark: SparkSession, data_dir: str, output_dir: str | None = No
         "p_svm": F.col("p_svm"),
     }
     said = {name.removeprefix("p_"): (F.col(name) > 0.5).cast("int") for name in chances}
-    votes = {"hard_vote": hard_vote(*said.values()), "soft_vote": (sum(map(F.col, chances)) / 3 > 0.5).cast("int")}
+    both_classes = [F.array(1 - F.col(name), name) for name in chances]
+    votes = {"hard_vote": hard_vote(*said.values()), "soft_vote": soft_vote(*both_classes)}
     scored = PipelineModel(models).transform(points).withColumns(chances)
     scored = pin(scored.select(KEY, "label", "is_test", *chances).withColumns(votes))
     test = scored.where("is_test")

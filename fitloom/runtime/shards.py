@@ -23,8 +23,8 @@ _VALUES_PER_SLICE = 200_000
 Block = dict[str, np.ndarray]
 
 
-def _slices(block: Block) -> Iterator[Block]:
-    n_rows, width = block["features"].shape
+def _slices(block: Block, width: int | None) -> Iterator[Block]:
+    n_rows, width = len(block["features"]), width or block["features"].shape[1]
     step = max(64, _VALUES_PER_SLICE // width)
     for start in range(0, n_rows, step):
         yield {name: values[start : start + step] for name, values in block.items()}
@@ -47,9 +47,14 @@ class Shards:
         """One pass over the data that adds up what ``summarise`` returns for each block."""
         return self.sum_shards(lambda blocks: batches.fold(map(summarise, blocks), batches.add))
 
-    def sum_slices(self, summarise: Callable[[Block], object]):
-        """Like ``sum``, over slices of rows so short that their ``features`` stay in the processor's cache."""
-        return self.sum(lambda block: batches.fold(map(summarise, _slices(block)), batches.add))
+    def sum_slices(self, summarise: Callable[[Block], object], width: int | None = None):
+        """Like ``sum``, over slices whose ``features``, or rows of ``width`` values, fit the processor's cache."""
+        return self.sum(lambda block: batches.fold(map(summarise, _slices(block, width)), batches.add))
+
+    def gathered(self, per_task: int) -> "Shards":
+        """The same blocks with up to ``per_task`` shards to a task, where that still leaves every core busy."""
+        count = max(min(self.count, fair_share(self.packed.sparkSession)), math.ceil(self.count / per_task))
+        return self if count == self.count else Shards(self.packed.coalesce(count), count)
 
     def sum_shards(self, summarise: Callable[[Iterator[Block]], object]):
         """One pass that adds up what ``summarise`` returns for each shard's stream of blocks."""
@@ -62,10 +67,14 @@ class Shards:
         return batches.map_partitions(self.packed, lambda rows: work(batches.unpickled(rows)), schema)
 
 
+def shards_for_size(rows: int, width: int) -> int:
+    """The fewest shards that keep each small."""
+    return math.ceil(rows * (width + _VALUES_BESIDE_FEATURES) / VALUES_PER_SHARD)
+
+
 def shard_count(df: DataFrame, rows: int, width: int, min_rows: int = MIN_ROWS_PER_SHARD) -> int:
     """Enough shards to keep each small and the cores evenly busy, but none that is nearly empty."""
-    cores = fair_share(df.sparkSession)
-    needed = math.ceil(rows * (width + _VALUES_BESIDE_FEATURES) / VALUES_PER_SHARD)
+    cores, needed = fair_share(df.sparkSession), shards_for_size(rows, width)
     if needed > cores:
         return cores * math.ceil(needed / cores)
     return max(1, needed, min(cores, rows // min_rows))

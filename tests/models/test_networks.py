@@ -1,11 +1,13 @@
 import numpy as np
 import pytest
+from pyspark import SparkContext
 
 from fitloom.models import recurrent
 from fitloom.models.descent import Optimizer
 from fitloom.models.networks import DenseNetwork
 from fitloom.models.neural import Architecture, NetworkClassifier, StackedAutoencoder
 from fitloom.models.numerics import SLOPES
+from fitloom.models.sequence_classifier import RecurrentArchitecture
 from fitloom.models.training import Checkpoints, Training
 from fitloom.sources.synthetic import make_dataset
 from tests.comparing import assert_close, rows
@@ -71,6 +73,37 @@ def test_a_resumed_run_ends_like_an_unbroken_one(spark, tmp_path, monkeypatch):
     assert list(learner.fit(flipped).settings.weights) == list(unbroken.weights)
 
 
+def test_a_checkpoint_folder_refuses_another_run(spark, tmp_path):
+    points = make_dataset(spark, "moons", 200).selectExpr("id", "x AS features", "y AS label")
+    learner = NetworkClassifier(hidden=(), key="id", epochs=2, checkpoint_folder=str(tmp_path))
+    assert list(learner.fit(points).settings.weights) == list(learner.fit(points.repartition(3)).settings.weights)
+    with pytest.raises(ValueError, match="other epochs"):
+        learner.changed(epochs=3).fit(points)
+    with pytest.raises(ValueError, match="other rows"):
+        learner.fit(points.selectExpr("id", "features", "IF(id = 7, 1 - label, label) AS label"))
+
+
+@pytest.mark.parametrize("averages", [1, 3])
+def test_the_model_does_not_depend_on_the_number_of_cores(spark, monkeypatch, averages):
+    points = make_dataset(spark, "moons", 9000).selectExpr("id", "x AS features", "y AS label")
+    learner, fits = NetworkClassifier(hidden=(4,), key="id", epochs=2, averages=averages), []
+    for cores in (2, 32):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        fits.append(learner.fit(points.repartition(cores)).settings)
+    assert list(fits[0].weights) == list(fits[1].weights) and fits[0].log[-1]["accuracy"] > 0.8
+
+
+def test_backpropagation_through_time_equals_finite_differences():
+    net, labels = RecurrentArchitecture(n_inputs=2, units=4, n_classes=3), np.array([0, 2, 1, 2, 0])
+    inputs, weights = np.random.default_rng(0).normal(size=(5, 12)), net.initial_weights(0).astype(float) + 0.01
+
+    def loss(at: np.ndarray) -> float:
+        return -np.log(net.predict(at, inputs)[1][np.arange(5), labels]).mean()
+
+    slopes = [(loss(weights + step) - loss(weights - step)) / 2e-6 for step in 1e-6 * np.eye(len(weights))]
+    assert_close(net.gradient(weights, inputs, labels), slopes, 1e-6)
+
+
 def test_tied_noisy_and_sparse_autoencoder(spark):
     points, training = make_dataset(spark, "arc", 900), Training(Optimizer("adam", 0.05), epochs=4, batch_size=20)
     learner = StackedAutoencoder([12], training, "sigmoid", tied=True, noise=("gaussian", 0.05), sparsity=(0.1, 0.2))
