@@ -11,11 +11,10 @@ from fitloom.runtime.frames import column, names, quoted
 
 
 def select_columns(
-    df: DataFrame, positions: Sequence[int] | slice = slice(None), of_type: type[DataType] = DataType
+    df: DataFrame, wanted: Sequence[int | str] | slice = slice(None), of_type: type[DataType] = DataType
 ) -> DataFrame:
-    """The columns at the given positions that have the given type, such as ``NumericType``."""
-    fields = df.schema.fields
-    chosen = fields[positions] if isinstance(positions, slice) else [fields[position] for position in positions]
+    """The columns with the given names or positions that have the given type, such as ``NumericType``."""
+    chosen = df.schema[wanted] if isinstance(wanted, slice) else [df.schema[one] for one in wanted]
     return df.select(*(column(field.name) for field in chosen if isinstance(field.dataType, of_type)))
 
 

@@ -83,6 +83,16 @@ def grouped_moments(df: DataFrame, vector: ColumnOrName, group: ColumnOrName) ->
     return reduce_batches(df.select(column(vector), column(group)).toDF("vector", "group"), summarise, merge) or {}
 
 
+def moments_by_epoch(df: DataFrame, vector: ColumnOrName, batches: ColumnOrName) -> dict[tuple[int, int], Moments]:
+    """The moments of every epoch and batch in one pass; ``batches`` is an array with the row's batch in each epoch."""
+
+    def summarise(batch: pa.RecordBatch) -> dict:
+        rows, epochs = to_numpy(batch[0], float), enumerate(to_numpy(batch[1]).T)
+        return {(epoch, n): Moments.of(rows[numbers == n]) for epoch, numbers in epochs for n in set(numbers.tolist())}
+
+    return reduce_batches(df.select(column(vector), column(batches)).toDF("vector", "batches"), summarise) or {}
+
+
 def signed(directions: np.ndarray) -> np.ndarray:
     """Each row with the sign that makes its largest-magnitude entry positive."""
     largest = np.take_along_axis(directions, np.abs(directions).argmax(axis=1, keepdims=True), axis=1)

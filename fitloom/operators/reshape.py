@@ -10,6 +10,8 @@ from fitloom.runtime.frames import collect_bounded, column, names, quoted
 MAX_WIDE_COLUMNS = 10_000
 MARGIN_LABEL = "All"
 
+Aggregate = Callable[[Column], Column]
+
 
 def stack(df: DataFrame, ids: str | Sequence[str], columns: Sequence[str], name: str, value: str) -> DataFrame:
     """One row per non-null cell of ``columns``, with the column's name in ``name`` and its content in ``value``."""
@@ -37,16 +39,23 @@ def pivot_table(
     df: DataFrame,
     index: str | Sequence[str],
     levels: str | Sequence[str],
-    value: str,
-    aggregate: Callable[[Column], Column] = F.avg,
+    values: str | Sequence[str] | dict[str, Aggregate],
+    aggregate: Aggregate = F.avg,
     labels: Sequence[str] | None = None,
 ) -> DataFrame:
-    """One row per ``index`` and one column per label, holding the aggregate of ``value``.
+    """One row per ``index`` and one column per label, holding the aggregate of the column ``values``.
 
     A label is the row's ``levels`` joined by underscores. Naming the ``labels`` saves a pass and fixes the schema.
+    Several ``values``, each with its own aggregate if they come as a dictionary, give columns ``<value>_<label>``.
     """
     labelled, labels = _labelled(df, names(levels), labels)
-    return labelled.groupBy(*map(column, names(index))).pivot("_label", labels).agg(aggregate(column(value)))
+    wanted = values if isinstance(values, dict) else dict.fromkeys(names(values), aggregate)
+    cells = labelled.groupBy(*map(column, names(index))).pivot("_label", labels)
+    wide = cells.agg(*(how(column(name)) for name, how in wanted.items()))
+    if isinstance(values, str):
+        return wide
+    wide = wide.toDF(*names(index), *(f"{name}_{label}" for label in labels for name in wanted))
+    return wide.select(*map(column, [*names(index), *(f"{name}_{label}" for name in wanted for label in labels)]))
 
 
 def unstack(

@@ -6,12 +6,10 @@ from pyspark.sql import functions as F
 from fitloom.functions.arrays import is_complete
 from fitloom.functions.draws import DEFAULT_SEED
 from fitloom.functions.numeric import is_finite
-from fitloom.models.logistic import LogisticRegression
 from fitloom.models.recurrent import GATES, Cell, RecurrentRun
 from fitloom.operators import markov, rewards
 from fitloom.operators.ordering import with_position
 from fitloom.operators.rewards import MOVE_KEY
-from fitloom.operators.sampling import split_by_id
 from fitloom.operators.sequences import early_stopping_points
 from fitloom.plans.catalogue import job
 from fitloom.plans.outputs import Outputs
@@ -108,18 +106,6 @@ def recurrent_inference(spark: SparkSession, data_dir: str, result: str = "summa
     return {"summary": run.summary, "every_step": run.every_step, "features": run.features}[result]()
 
 
-@job
-def episode_policy_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Classify whole sequences: tell each episode's policy from the final states of the saved recurrent cells."""
-    first_policy = F.min_by("policy_name", "step_no").alias("policy_name")
-    policies = read_table(spark, data_dir, "agent_moves").groupBy("episode_id").agg(first_policy)
-    states = recurrent_inference(spark, data_dir, result="features")
-    episodes = pin(split_by_id(states.join(policies, "episode_id"), "episode_id"))
-    learner = LogisticRegression(label="policy_name", key="episode_id", prediction="predicted", max_passes=30)
-    scored = learner.fit(episodes.where("NOT is_test")).transform(episodes)
-    return scored.select("episode_id", "policy_name", "is_test", "probabilities", "predicted")
-
-
 @job
 def early_stopping_report(spark: SparkSession, data_dir: str, patience: int = 20) -> DataFrame:
     """Find where each training run would stop early and its best check, reading ``events`` as a log of losses."""

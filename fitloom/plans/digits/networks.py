@@ -11,6 +11,7 @@ from fitloom.models.descent import Optimizer
 from fitloom.models.logistic import LogisticRegression
 from fitloom.models.networks import DenseNetwork, convolve
 from fitloom.models.neural import NetworkClassifier, StackedAutoencoder
+from fitloom.models.sequence_classifier import RecurrentClassifier
 from fitloom.models.training import Training
 from fitloom.operators import metrics
 from fitloom.operators.joins import concat
@@ -62,7 +63,7 @@ def network_transfer(
     needed = concat([first_per_group(images.where(IS_TRAIN), "label", KEY, per_class), images.where(IS_TEST)])
     frozen = saved_network(spark, data_dir).part(through="dense2")
     encoded = pin(needed.withColumn("features", frozen.output("pixels")).drop("pixels"))
-    head = LogisticRegression(key=KEY, max_passes=30, tolerance=1e-4).fit(encoded.where(IS_TRAIN))
+    head = LogisticRegression(key=KEY, tolerance=1e-4).fit(encoded.where(IS_TRAIN))
     Outputs(spark, output_dir, "network_transfer").write(output_layer=head)
     chances = F.array(*(probability_of(head, digit) for digit in digits))
     n_train = F.lit(encoded.where(IS_TRAIN).count())
@@ -102,6 +103,18 @@ def digits_network_training(
     return scored.withColumn("predicted", argmax("probabilities"))
 
 
+@job
+def digits_recurrent_classifier(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, units: int = 150, epochs: int = 15
+) -> DataFrame:
+    """Train a recurrent network that reads a digit row by row, and classify the test images from its final state."""
+    images = read_digits(spark, data_dir).withColumn("is_test", F.expr(IS_TEST))
+    settings = {"features": "pixels", "key": KEY, "classes": DIGITS, "held_out": "is_test", "prediction": "predicted"}
+    model = RecurrentClassifier(step_width=SHAPE[1], divisor=WHITE, units=units, epochs=epochs, **settings).fit(images)
+    Outputs(spark, output_dir, "digits_recurrent_classifier").write(model=model, accuracy_log=model.log_table(spark))
+    return model.transform(images.where("is_test")).select(KEY, "label", "final_state", "probabilities", "predicted")
+
+
 @job
 def digits_autoencoder(
     spark: SparkSession,

@@ -1,5 +1,8 @@
 """Preparing districts and predicting their house values with linear and support vector models."""
 
+import math
+from functools import partial
+
 import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -7,14 +10,17 @@ from pyspark.sql import functions as F
 
 from fitloom.features.assembly import Assembler
 from fitloom.features.numeric import Imputer, PolynomialFeatures, StandardScaler
-from fitloom.models.descent import UPDATE_RULES, Optimizer, least_squares_descent
+from fitloom.functions.draws import DEFAULT_SEED
+from fitloom.models.descent import UPDATE_RULES, Optimizer, batch_descent, least_squares_descent
 from fitloom.models.linear import ElasticNet, Lasso, LinearRegression, Ridge, least_squares, with_target
-from fitloom.models.selection import cross_val_predict, linear_learning_curve
+from fitloom.models.numerics import N_LANDMARKS
+from fitloom.models.selection import cross_val_predict, linear_learning_curve, random_parameters, search
 from fitloom.models.svm import SupportVectorRegressor, outside_tube
 from fitloom.operators import metrics
 from fitloom.operators.columns import variants
+from fitloom.operators.epochs import epoch_batches
 from fitloom.operators.joins import concat
-from fitloom.operators.moments import Moments, grouped_moments, vector_moments
+from fitloom.operators.moments import Moments, grouped_moments, moments_by_epoch, vector_moments
 from fitloom.operators.sampling import assign_folds
 from fitloom.plans.catalogue import job
 from fitloom.plans.districts.inputs import (
@@ -28,6 +34,7 @@ from fitloom.plans.districts.inputs import (
     with_split,
 )
 from fitloom.plans.outputs import Outputs
+from fitloom.runtime.batches import add, fold
 from fitloom.runtime.frames import local_table
 from fitloom.runtime.session import concurrently
 from fitloom.runtime.storage import pin, stash
@@ -66,10 +73,14 @@ def housing_linear_model(spark: SparkSession, data_dir: str, output_dir: str | N
     return scored
 
 
+def _standardised(moments: Moments | None, whole: Moments) -> Moments | None:
+    """Moments with the inputs standardised like those of the ``whole``, and the house value in ``VALUE_UNIT``."""
+    return moments and moments.rescaled(np.append(whole.mean[:-1], 0), np.append(whole.scales()[:-1], VALUE_UNIT))
+
+
 def _standardised_moments(spark: SparkSession, data_dir: str) -> Moments | None:
-    """Moments of the complete districts, with standardised inputs and the house value in ``VALUE_UNIT``."""
     raw = vector_moments(complete(read_districts(spark, data_dir)), F.array(*MEASURES))
-    return raw and raw.rescaled(np.append(raw.mean[:-1], 0), np.append(raw.scales()[:-1], VALUE_UNIT))
+    return _standardised(raw, raw)
 
 
 @job
@@ -106,6 +117,29 @@ def housing_gradient_descent(
     return local_table(spark, curves, "optimizer string, step_no int, mse double")
 
 
+@job
+def housing_minibatch_descent(
+    spark: SparkSession, data_dir: str, steps: int = 1000, rate: float = 0.1, epochs: int = 50, n_batches: int = 5
+) -> DataFrame:
+    """Follow the weights of linear regression under full-batch descent and under mini-batches at a falling rate.
+
+    Full-batch descent takes ``steps`` steps at ``rate``. Mini-batch step ``t`` has the rate ``200 / (t + 1000)``.
+    """
+    districts, measures, paths = complete(read_districts(spark, data_dir)), F.array(*MEASURES), {}
+    by_batch = moments_by_epoch(districts, measures, epoch_batches(districts, KEY, epochs, n_batches))
+    if raw := fold((moments for (epoch, _), moments in by_batch.items() if epoch == 0), add):
+        whole = _standardised(raw, raw)
+        batches = [_standardised(by_batch.get(place), raw) for place in np.ndindex(epochs, n_batches)]
+        paths["full_batch"] = least_squares_descent(whole, Optimizer(rate=rate), steps)
+        paths["mini_batch"] = batch_descent(batches, len(INPUTS), Optimizer(schedule=lambda step: 200 / (step + 1000)))
+    rows = [
+        (method, step, [fit.intercept, *fit.weights], fit.mse(whole))
+        for method, fits in paths.items()
+        for step, fit in enumerate(fits)
+    ]
+    return local_table(spark, rows, "method string, step_no int, weights array<double>, mse double")
+
+
 @job
 def housing_learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how a linear model's training and validation errors change with each tenth of the training rows."""
@@ -170,3 +204,30 @@ def housing_svr(spark: SparkSession, data_dir: str, epsilon: float = 0.1) -> Dat
     rows = variants(scored, "kernel", {kernel: {"predicted": F.col(kernel)} for kernel in kernels})
     outside = outside_tube("actual", "predicted", epsilon).alias("outside_tube")
     return rows.select(KEY, "kernel", "is_test", "actual", "predicted", outside)
+
+
+@job
+def housing_svr_search(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    trials: int = 50,
+    folds: int = 5,
+    n_landmarks: int = N_LANDMARKS,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """Tune the kernel, cost and gamma of support vector regression on random draws, and refit the best candidate."""
+    districts = with_split(read_districts(spark, data_dir)).where("NOT is_test AND actual IS NOT NULL")
+    spaces = {
+        "kernel": ["linear", "rbf"],
+        "cost": lambda random: math.exp(random.uniform(math.log(20), math.log(200_000))),
+        "gamma": lambda random: random.exponential(),
+    }
+    training, candidates = stash(assign_folds(districts, KEY, folds)), random_parameters(spaces, trials, seed)
+    regressor = SupportVectorRegressor(label="actual", key=KEY, n_landmarks=n_landmarks)
+    found = search(training, regressor, candidates, partial(metrics.mse, "actual"), preparation(scale=True))
+    Outputs(spark, output_dir, "housing_svr_search").write(model=found.refit(training), fold_scores=found.table(spark))
+    n_train = training.count()
+    rows = [(at, *candidates[at].values(), n_train, mse**0.5, at == found.best) for at, mse in enumerate(found.means)]
+    schema = "trial int, kernel string, c double, gamma double, n_train bigint, cv_rmse double, is_best boolean"
+    return local_table(spark, rows, schema).withColumn("gamma", F.when(F.col("kernel") == "rbf", F.col("gamma")))

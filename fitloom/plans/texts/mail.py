@@ -6,6 +6,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fitloom.features.assembly import Inspect
 from fitloom.features.words import MessageText, WordCounter, WordVectoriser
 from fitloom.models.base import probability_of
 from fitloom.models.logistic import LogisticRegression
@@ -15,10 +16,11 @@ from fitloom.operators.joins import lookup
 from fitloom.operators.sampling import assign_folds, split_by_id
 from fitloom.plans.catalogue import job
 from fitloom.plans.outputs import Outputs
+from fitloom.runtime.frames import local_table
 from fitloom.runtime.session import together
 from fitloom.runtime.storage import pin, stash
 from fitloom.sources.archives import read_archives
-from fitloom.sources.files import label_by_folder
+from fitloom.sources.files import label_by_folder, read_labelled_files
 from fitloom.sources.mail import best_part, parse_message
 from fitloom.sources.tables import read_table
 
@@ -43,6 +45,27 @@ def unpack_mail_archives(spark: SparkSession, data_dir: str, output_dir: str | N
     return stored.withColumns(checksums).drop("content")
 
 
+@job
+def load_mail_folders(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Load the files in the folders ``ham`` and ``spam`` under ``data_dir`` into a table, and list them in order.
+
+    ``shapes`` reports the rows and columns before and after the index files are left out.
+    """
+    outputs, probes = Outputs(spark, output_dir, "mail_folders"), {"all_files": Inspect(), "messages": Inspect()}
+    files = probes["all_files"].transform(read_labelled_files(spark, data_dir))
+    messages = probes["messages"].transform(files.where(F.length("file_name") >= MIN_NAME_LENGTH))
+    described = {
+        "label": F.expr("CASE folder WHEN 'ham' THEN 0 WHEN 'spam' THEN 1 END"),
+        "n_bytes": F.length("content").cast("long"),
+        "content_md5": F.md5("content"),
+    }
+    stored = outputs.keep("messages", messages.withColumns(described)).drop("content")
+    shapes = [(step, *probe.shape()) for step, probe in probes.items()]
+    outputs.write(shapes=local_table(spark, shapes, "step string, n_rows bigint, n_columns int"))
+    ordered = ordering.with_position(stored, ["label", "file_name"], name="corpus_position")
+    return ordered.select("folder", "file_name", "label", "corpus_position", "n_bytes", "content_md5")
+
+
 @job
 def mail_parse(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Parse each message into its subject and best text part, and write all headers as name and value rows."""
@@ -72,8 +95,8 @@ def spam_filter(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     """
     reading = [MessageText(content="raw_bytes"), WordCounter(key=KEY)]
     mails = stash(PipelineModel(reading).transform(split_by_id(_messages(spark, data_dir), KEY)))
-    training, vectoriser = mails.where("NOT is_test"), WordVectoriser(key=KEY)
-    classifier = LogisticRegression(label="is_spam", key=KEY, prediction="predicted", max_passes=40, tolerance=1e-4)
+    training, vectoriser = mails.where("NOT is_test"), WordVectoriser()
+    classifier = LogisticRegression(label="is_spam", key=KEY, prediction="predicted", tolerance=1e-4)
 
     def cross_validate():
         assigned = pin(assign_folds(training.select(KEY, "is_spam"), KEY, folds, "is_spam").drop("is_spam"))

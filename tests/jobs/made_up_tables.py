@@ -1,6 +1,7 @@
 """Small tables for the job tests. Everything in them, names, mail and broken text included, is made up for the tests.
 
 Each has odd rows: nulls, NaN and infinity, repeats, ids across the 64-bit range, and a key that holds many rows.
+Those that models learn from are just large enough for the accuracy that the tests ask for.
 """
 
 from datetime import datetime, timedelta
@@ -39,7 +40,7 @@ def table_of(rows: list[tuple], **types: pa.DataType) -> pa.Table:
     return pa.table({name: pa.array(values, kind) for (name, kind), values in zip(types.items(), zip(*rows))})
 
 
-def districts(random, n: int = 1503) -> pa.Table:
+def districts(random, n: int = 5303) -> pa.Table:
     households, income = random.integers(50, 900, n).astype(float), random.gamma(4, 1, n).round(3)
     category = random.choice(["<1H OCEAN", "INLAND", "NEAR BAY", "inland"], n, p=[0.5, 0.35, 0.1, 0.05])
     rooms, age = (households * random.uniform(3, 7, n)).round(), random.integers(1, 53, n).astype(float)
@@ -115,7 +116,7 @@ def passengers(random, n: int = 900) -> pa.Table:
     )
 
 
-def digit_images(random, n: int = 700) -> pa.Table:
+def digit_images(random, n: int = 1100) -> pa.Table:
     strokes = np.kron(random.random((10, 6, 6)) < 0.3, np.ones((4, 4)))
     templates = np.pad(strokes, ((0, 0), (2, 2), (2, 2))).reshape(10, -1)
     labels = random.integers(0, 10, n)
@@ -147,7 +148,7 @@ def net_weights(random) -> pa.Table:
     return table_of(rows, tensor_name=pa.string(), dims=pa.list_(pa.int32()), weights=pa.list_(pa.float32()))
 
 
-def mail_files(random, n: int = 240) -> pa.Table:
+def mail_files(random, n: int = 2600) -> pa.Table:
     words = {"spam": "winning prizes free http://offer.example/x 100", "ham": "meeting notes attached café agenda"}
     rows = []
     for number, mail_id in enumerate(ids(random, n)):
@@ -232,7 +233,7 @@ def game_frames(random) -> pa.Table:
     return table_of(rows + rows[1:3], game_id=pa.int64(), frame_no=pa.int64(), rgb=pa.binary())
 
 
-def shape_points(random, n_moons: int = 2100, n_roll: int = 1000) -> pa.Table:
+def shape_points(random, n_moons: int = 2600, n_roll: int = 1000) -> pa.Table:
     side, angle = random.integers(0, 2, n_moons), random.uniform(0, np.pi, n_moons)
     moons = np.column_stack([side + (1 - 2 * side) * np.cos(angle), side / 2 + (1 - 2 * side) * np.sin(angle)])
     moons = (moons + random.normal(0, 0.15, moons.shape)).round(4)

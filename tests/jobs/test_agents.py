@@ -74,13 +74,6 @@ def test_recurrent_cells_equal_step_by_step_runs(outcome, run, moves, table):
     )
 
 
-@pytest.mark.job("episode_policy_classifier")
-def test_final_states_tell_policies_apart_at_least_as_well_as_guessing(outcome):
-    episodes = outcome("episode_id").dropna(subset="policy_name")
-    test, commonest = episodes[episodes.is_test], episodes[~episodes.is_test].policy_name.mode()[0]
-    assert (test.predicted == test.policy_name).mean() >= (test.policy_name == commonest).mean()
-
-
 @pytest.mark.job("frame_prepare")
 def test_frames_shrink_to_signed_grey(outcome, screens):
     prepared = outcome("game_id", "frame_no")

@@ -2,6 +2,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from fitloom.models.sequence_classifier import RecurrentArchitecture, RecurrentClassifierModel
 from fitloom.plans.digits.neighbours import denoise_test_digits
 from tests import brute_force
 from tests.comparing import assert_close, matrix
@@ -299,3 +300,31 @@ def test_convolution_equals_explicit_sums(outcome, images, tensors):
         [np.einsum("nab,abf->nf", patch, tensors["conv/kernel"]) + tensors["conv/bias"] for patch in patches], axis=2
     )
     assert_close(outcome("image_id", "filter_no").feature_map, np.maximum(sums, 0).reshape(-1, 49))
+
+
+@pytest.mark.job("digits_recurrent_classifier")
+def test_a_recurrent_network_learns_the_digits(outcome, held_out, out):
+    scored, log = outcome("image_id"), pd.read_parquet(f"{out}/accuracy_log").sort_values("epoch")
+    weights = np.array(RecurrentClassifierModel.load(f"{out}/model").settings.weights)
+    from_input, from_state, bias, _, _ = RecurrentArchitecture(28, 150, 10).parts(weights)
+    states = np.zeros((len(held_out), 150))
+    for row in np.hsplit(matrix(held_out.pixels) / 255, 28):
+        states = np.tanh(row @ from_input + states @ from_state + bias)
+    assert_close(scored.final_state, states)
+    assert_close(matrix(scored.probabilities).sum(axis=1), 1)
+    assert scored.predicted.tolist() == matrix(scored.probabilities).argmax(axis=1).tolist()
+    assert accuracy(scored) >= 0.75 and log.test_accuracy.iloc[-1] == pytest.approx(accuracy(scored))
+    assert log.epoch.tolist() == list(range(1, 16)) and 0.75 <= log.train_accuracy.iloc[-1] <= 1
+
+
+@pytest.mark.job("digit_ink_profiles")
+def test_ink_profiles_equal_array_arithmetic(outcome, images, training):
+    described, pixels = outcome("image_id"), matrix(images.pixels).reshape(-1, 28, 28)
+    assert_close(described.profile, np.column_stack([np.ones(len(pixels)), pixels.sum(axis=2), pixels.sum(axis=1)]))
+    assert_close([np.stack(rows) for rows in described.thumbnail], pixels[:, ::2, ::2])
+    assert_close(described.mirror_gap, np.abs(pixels - pixels[:, :, ::-1]).mean(axis=(1, 2)))
+    assert_close(described.transpose_gap, np.abs(pixels - pixels.mT).mean(axis=(1, 2)))
+    templates = {label: matrix(own.pixels).mean(axis=0) for label, own in training.groupby("label")}
+    gaps = matrix(images.pixels) - [templates.get(label, np.full(784, np.nan)) for label in images.label]
+    assert_close(described.excess_ink, np.maximum(gaps, 0).sum(axis=1))
+    assert_close(described.lacking_ink, np.maximum(-gaps, 0).sum(axis=1))

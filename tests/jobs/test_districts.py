@@ -1,3 +1,4 @@
+import hashlib
 import math
 
 import numpy as np
@@ -259,3 +260,35 @@ def test_custom_stages_are_tuned_saved_and_reloaded(outcome, table, complete):
     assert findings["cv_rmse_by_clipping"].nunique() == 2 and findings["symmetry_by_digit"].between(0, 1).all()
     readings = table("readings").drop_duplicates("reading_id").dropna(subset="local_time")
     assert findings["frost_readings_by_station"].sum() == readings.temperature.between(-np.inf, 0, "neither").sum()
+
+
+@pytest.mark.job("housing_minibatch_descent")
+def test_descent_paths_equal_steps_over_the_rows(outcome, complete):
+    inputs, target = standardised(complete)
+    inputs, everyone, batches = with_ones(inputs), np.arange(len(complete)), []
+    for epoch in range(50):
+        digests = [hashlib.md5(f"{epoch}:{key}".encode()).hexdigest() for key in complete.district_id]
+        batches += np.array_split(np.argsort(digests), 5)
+    expected = []
+    for steps in ([(everyone, 0.1)] * 1000, [(rows, 200 / (step + 1001)) for step, rows in enumerate(batches)]):
+        expected.append(np.zeros(9))
+        for rows, rate in steps:
+            errors = inputs[rows] @ expected[-1] - target[rows]
+            expected.append(expected[-1] - rate * 2 * errors @ inputs[rows] / len(rows))
+    paths = outcome("method", "step_no")
+    assert_close(paths.weights, expected)
+    assert_close(paths.mse, [rmse(inputs @ weights, target) ** 2 for weights in expected])
+
+
+@pytest.mark.job("housing_svr_search")
+def test_support_vector_search_finds_a_good_model_and_keeps_it(spark, outcome, districts, data_dir, out):
+    trials, training = outcome("trial"), districts[~districts.is_test].dropna(subset=TARGET)
+    assert trials.trial.tolist() == list(range(50)) and (trials.n_train == len(training)).all()
+    assert trials.c.between(20, 200_000).all() and trials.gamma.isna().tolist() == (trials.kernel == "linear").tolist()
+    assert trials.index[trials.is_best].tolist() == [trials.cv_rmse.idxmin()] and 15 < trials.gamma.count() < 35
+    assert trials.cv_rmse.min() < 0.75 * training[TARGET].std()
+    folds = pd.read_parquet(f"{out}/fold_scores").groupby("candidate").score
+    assert (folds.size() == 5).all() and np.allclose(folds.mean() ** 0.5, trials.cv_rmse)
+    scored = PipelineModel.load(f"{out}/model").transform(spark.read.parquet(f"{data_dir}/districts.parquet"))
+    predicted = training.district_id.map(dict(scored.select("district_id", "prediction").collect()))
+    assert rmse(predicted, training[TARGET]) < 1.05 * trials.cv_rmse.min()
