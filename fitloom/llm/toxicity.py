@@ -1,7 +1,7 @@
 """Toxicity scores from a factorization machine over hashed terms.
 
 Besides a weight per term, the machine learns how pairs of terms act together, such as an insult with the mention of a
-group, which weights alone cannot express. A text's terms are its lower-cased words and their first five letters, which
+group, which weights alone cannot express. A text's terms are its lower-cased words and their first few letters, which
 stand in for stems in any language. Each counts once, so that a single insult is not diluted by a long text.
 
 Spark extracts the terms of the labelled rows, tests every hash bucket for a link with the label and reduces the rows
@@ -17,18 +17,20 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fitloom.functions import draws
 from fitloom.llm import blocks
 from fitloom.llm.factorization import FactorizationMachine, FeatureSets, fit_machine
 from fitloom.runtime.batches import apply_arrow
 from fitloom.runtime.frames import ColumnOrName, column
+from fitloom.runtime.noise import random_bits
 from fitloom.runtime.storage import pin
 
 HASH_BITS = 24
-STEM_LETTERS = 5
+STEM_LETTERS = (4, 6, 8)
 _SEPARATORS = blocks.WHITE_SPACE + string.punctuation.encode()
 _OTHER_PUNCTUATION = "«»‹›“”„‘’‚¡¿…–— "
-# The value of the G statistic that a term unrelated to the label passes once in a thousand times.
-_SIGNIFICANT = 10.83
+# The value of the G statistic that a term unrelated to the label passes once in a hundred times.
+_SIGNIFICANT = 6.63
 # Imagined rows without terms, toxic and clean, which keep the fit defined however few labels there are.
 _PRIOR_ROWS = (0.1, 0.9)
 
@@ -37,9 +39,9 @@ def _term_sets(texts: pa.Array, known: np.ndarray | None = None) -> FeatureSets:
     """The distinct hash buckets of each text's terms, or their places among the sorted buckets ``known``."""
     words = blocks.Words(texts, _SEPARATORS)
     forms = pc.utf8_trim(pc.utf8_lower(words.vocabulary.cast(pa.large_string())), _OTHER_PUNCTUATION)
-    stems = ~blocks.hash_strings(pc.utf8_slice_codeunits(forms, 0, STEM_LETTERS))
-    buckets = (np.stack([blocks.hash_strings(forms), stems]) >> np.uint64(64 - HASH_BITS)).astype(np.int64)
-    buckets[1, pc.utf8_length(forms).to_numpy() < STEM_LETTERS] = -1
+    stems = [random_bits(blocks.hash_strings(pc.utf8_slice_codeunits(forms, 0, n)), n) for n in STEM_LETTERS]
+    buckets = (np.stack([blocks.hash_strings(forms), *stems]) >> np.uint64(64 - HASH_BITS)).astype(np.int64)
+    buckets[pc.utf8_length(forms).to_numpy() < np.array([1, *STEM_LETTERS])[:, None]] = -1
     terms = (buckets if known is None else _places_in(known, buckets))[:, words.codes]
     cells = np.sort((blocks.owners_of(words.offsets) << HASH_BITS | terms)[terms >= 0])
     rows, features = np.divmod(cells[blocks.run_offsets(cells)[:-1]], 1 << HASH_BITS)
@@ -73,9 +75,9 @@ def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     label: str = "toxic",
-    max_rows: int = 100_000,
+    max_rows: int = 50_000,
     max_terms: int = 16_384,
-    max_cells: int = 1_000_000,
+    max_cells: int = 2_000_000,
     n_factors: int = 8,
     l1: float = 0.5,
     l2: float = 2.0,
@@ -83,9 +85,9 @@ def fit_toxicity(
     """Fit a model on the documents that ``labels`` marks 0 or 1 by ``doc_id``.
 
     Three bounds keep the fit the same size for any corpus: a sample of ``max_rows`` labelled ids, drawn by hash; the
-    ``max_terms`` buckets most clearly linked with the label; and ``max_cells`` occurrences of those buckets in the
-    sample. A term that says nothing about the label except in a pair is therefore not learned. ``n_factors=0`` gives
-    the plain linear model.
+    ``max_terms`` buckets most clearly linked with the label; and about ``max_cells`` occurrences of those buckets, to
+    which the rows that have most are thinned, with weights that make up for it. A term that says nothing about the
+    label except in a pair is not learned. ``n_factors=0`` gives the plain linear model.
 
     Rows with a null id or label are not learned from. An id labelled both ways is toxic. Texts with the same terms
     and label count once, so copies cannot take over. Without labelled rows, every text scores 0.1.
@@ -100,31 +102,33 @@ def fit_toxicity(
     labelled = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
     terms = blocks.apply_blocks(term_lists, "array<int>", "text")
     examples = pin(labelled.select(terms.alias("terms"), "toxic").distinct())
-    buckets = _linked_buckets(examples, max_terms, max_cells)
+    n_toxic, n_rows = (value or 0 for value in examples.agg(F.sum("toxic"), F.count("*")).first())
+    buckets = _linked_buckets(examples, F.lit(n_toxic), F.lit(n_rows), max_terms)
 
     def known_only(lists: pa.Array) -> pa.Array:
         places = _places_in(buckets, blocks.from_lists(lists))
         offsets = blocks.offsets_of(places >= 0)[blocks.offsets_of(blocks.list_sizes(lists))]
         return blocks.as_lists(places[places >= 0], offsets)
 
-    reduced = examples.select(apply_arrow(known_only, "array<int>", "terms").alias("features"), "toxic")
-    tallies = reduced.groupBy("features").agg(F.sum("toxic"), F.sum(1 - F.col("toxic"))).orderBy("features").toArrow()
+    reduced = pin(examples.select(apply_arrow(known_only, "array<int>", "terms").alias("features"), "toxic"))
+    chance = F.least(F.try_divide(F.lit(max_cells / max(n_rows, 1)), F.size("features")), F.lit(1.0))
+    tallies = reduced.groupBy("features").agg(F.sum("toxic") / chance, F.sum(1 - F.col("toxic")) / chance)
+    tallies = tallies.where(draws.uniform("features", "thinning") < chance).orderBy("features").toArrow()
     sets = FeatureSets(blocks.from_lists(tallies[0]), blocks.offsets_of(np.append(blocks.list_sizes(tallies[0]), 0)))
     toxic, clean = (np.append(tallies[1 + side].to_numpy(), prior) for side, prior in enumerate(_PRIOR_ROWS))
     return ToxicityModel(buckets, fit_machine(sets, toxic, clean, len(buckets), n_factors, l1, l2))
 
 
-def _linked_buckets(examples: DataFrame, max_terms: int, max_cells: int) -> np.ndarray:
-    """The buckets whose presence depends on the label by a G-test, from the clearest down to the bounds, sorted."""
+def _linked_buckets(examples: DataFrame, all_toxic: Column, all_rows: Column, max_terms: int) -> np.ndarray:
+    """The buckets whose presence depends most clearly on the label by a G-test, sorted."""
 
     def log_likelihood(toxic: Column, total: Column) -> Column:
         return sum(F.when(n > 0, n * F.log(n / total)).otherwise(0.0) for n in (toxic, total - toxic))
 
-    all_toxic, all_rows = (F.lit(value or 0) for value in examples.agg(F.sum("toxic"), F.count("*")).first())
     occurrences = examples.select(F.explode("terms").alias("bucket"), "toxic")
     counts = occurrences.groupBy("bucket").agg(F.sum("toxic").alias("toxic"), F.count("*").alias("n"))
     toxic, n = F.col("toxic"), F.col("n")
     apart = log_likelihood(toxic, n) + log_likelihood(all_toxic - toxic, all_rows - n)
     tested = counts.withColumn("g", 2 * (apart - log_likelihood(all_toxic, all_rows))).where(F.col("g") >= _SIGNIFICANT)
     best = tested.orderBy(F.desc("g"), "bucket").limit(max_terms).toArrow()
-    return np.sort(best["bucket"].to_numpy()[np.cumsum(best["n"].to_numpy()) <= max_cells])
+    return np.sort(best["bucket"].to_numpy())

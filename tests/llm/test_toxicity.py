@@ -4,7 +4,8 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from fitloom.llm.factorization import FactorizationMachine, FeatureSets
+from fitloom.llm import toxicity
+from fitloom.llm.factorization import FactorizationMachine, FeatureSets, fit_machine
 from fitloom.llm.toxicity import fit_toxicity
 from tests.llm.corpora import bag, prose
 
@@ -58,9 +59,23 @@ def test_odd_rows_get_the_score_of_their_text(documents, odd_rows):
 def test_the_bounds_limit_the_model(documents):
     rng = random.Random(8)
     rows, labels = corpus(rng, 300, lambda: (list(SLURS), True) if rng.random() < 0.3 else ([], False))
-    n_toxic = sum(toxic for _, toxic in labels)
     assert len(fit_toxicity(documents(rows), documents(labels, LABELS), max_terms=4).buckets) == 4
-    assert len(fit_toxicity(documents(rows), documents(labels, LABELS), max_cells=2 * n_toxic).buckets) == 2
+
+
+def test_a_flood_of_near_copies_is_thinned_and_hides_no_insult(documents, monkeypatch):
+    rng, cells = random.Random(16), []
+    rows, labels = corpus(rng, 1200, lambda: ([rng.choice(list(SLURS))], True) if rng.random() < 0.15 else ([], False))
+    original = " ".join(f"copied{number}" for number in range(400))
+    copies = [(doc_id, f"{original} {prose(rng, 3)}") for doc_id in range(2000, 2600)]
+
+    def fit_and_count(sets, *settings):
+        cells.append(len(sets.features))
+        return fit_machine(sets, *settings)
+
+    monkeypatch.setattr(toxicity, "fit_machine", fit_and_count)
+    training = documents(labels[200:] + [(doc_id, 0) for doc_id, _ in copies], LABELS)
+    model = fit_toxicity(documents(rows + copies), training, max_cells=60_000)
+    assert cells[0] < 66_000 and accuracy(model, documents(rows), labels[:200]) > 0.99
 
 
 def test_logits_are_the_sum_over_all_pairs():
