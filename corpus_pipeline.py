@@ -17,7 +17,7 @@ from fitloom.llm.simhash import drop_near_duplicates
 from fitloom.llm.substrings import remove_repeats
 from fitloom.runtime.frames import column
 from fitloom.runtime.session import build_session
-from fitloom.runtime.storage import stash
+from fitloom.runtime.storage import fresh_folder, scratch_scope
 from fitloom.sources.tables import read_table
 
 
@@ -70,8 +70,11 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``. Each hands its result to the next as Parquet in the shared folder."""
     docs = jobs.read_texts(spark, sf_dir)
-    for _, stage in STAGES[:-1]:
-        docs = stash(stage(spark, docs, sf_dir))
+    for name, stage in STAGES[:-1]:
+        path = fresh_folder(spark, name)
+        with scratch_scope(spark):
+            stage(spark, docs, sf_dir).write.parquet(path)
+        docs = spark.read.parquet(path)
     return STAGES[-1][1](spark, docs, sf_dir)
 
 

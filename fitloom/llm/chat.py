@@ -54,7 +54,8 @@ class ChatTemplate:
         """What stands before and after the text of a turn."""
         before, after = F.concat(F.lit(self.named[0]), self.escape(role), F.lit(self.named[1])), F.lit(self.named[2])
         for name, (opening, closing) in self.turns.items():
-            before, after = F.when(role == name, opening).otherwise(before), F.when(role == name, closing).otherwise(after)
+            before = F.when(role == name, opening).otherwise(before)
+            after = F.when(role == name, closing).otherwise(after)
         return before, after
 
     def parse(self, formatted: Column) -> Column:
@@ -68,7 +69,8 @@ class ChatTemplate:
         def turn(piece: Column) -> Column:
             parts = F.split(between(piece, self.named[0], self.named[2]), re.escape(self.named[1]))
             for name, marks in self.turns.items():
-                parts = F.when(piece.startswith(marks[0]), F.array(F.lit(name), between(piece, *marks))).otherwise(parts)
+                own = F.array(F.lit(name), between(piece, *marks))
+                parts = F.when(piece.startswith(marks[0]), own).otherwise(parts)
             return parts
 
         def unescaped(parts: Column) -> Column:

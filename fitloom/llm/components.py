@@ -31,7 +31,7 @@ def _small_star(links: DataFrame) -> DataFrame:
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """For a table of two columns of linked numbers, each ``node`` that can reach a lower one, and the lowest ``root``."""
+    """For two columns of linked numbers, each ``node`` that can reach a lower one, and the lowest as ``root``."""
     ends = links.toDF("one", "other").where("one != other")
     links = pin(ends.selectExpr("greatest(one, other) AS high", "least(one, other) AS low").distinct())
     steps, quiet_steps = cycle([_large_star, _small_star]), 0

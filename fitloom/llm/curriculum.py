@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fitloom.llm.expressions import once
+from fitloom.functions.arrays import bind
 from fitloom.operators.joins import lookup
 from fitloom.operators.ordering import running_sum, scan
 from fitloom.runtime.frames import ColumnOrName, column
@@ -56,7 +56,8 @@ def _with_targets(sources: DataFrame, volume: float, max_epochs: float) -> DataF
     size, weight, n_sources = sources.agg(F.sum("source_size"), F.sum("weight"), F.count("*")).first()
     filling = sources.where("weight > 0").withColumns({"cap": cap, "full_at": cap / F.col("weight")})
     sums = {"caps": running_sum("cap"), "weights": running_sum("weight")}
-    filling = scan(filling.withColumn("name", F.col("source.name")), sums, ["full_at", "name"], max_group_rows=n_sources)
+    filling = filling.withColumn("name", F.col("source.name"))
+    filling = scan(filling, sums, ["full_at", "name"], max_group_rows=n_sources)
     tokens_left = volume * (size or 0) - (F.col("caps") - F.col("cap"))
     weight_left = F.greatest((weight or 0) - (F.col("weights") - F.col("weight")), "weight")
     level = filling.agg(F.max(tokens_left / weight_left)).first()[0] or 0.0
@@ -73,9 +74,9 @@ def _moment_of(progress: Column) -> Column:
         return (step + F.least(root, F.lit(1.0))) / (F.size("schedule") - 1)
 
     def solve(area: Column) -> Column:
-        return once(F.size(F.filter("areas", lambda knot: knot < area)) - 1, lambda step: within(step, area))
+        return bind(F.size(F.filter("areas", lambda knot: knot < area)) - 1, lambda step: within(step, area))
 
-    return once(progress * F.element_at("areas", -1), solve)
+    return bind(progress * F.element_at("areas", -1), solve)
 
 
 def assign_positions(

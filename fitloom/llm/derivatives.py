@@ -97,7 +97,7 @@ def derive_records(records: DataFrame) -> DataFrame:
 
 
 def write_derivatives(spark: SparkSession, archive_dir: str, output_dir: str) -> dict[str, int]:
-    """Turn the WARC files under ``archive_dir`` into the new folders ``wat`` and ``wet``; returns their record counts."""
+    """Turn the WARC files under ``archive_dir`` into the new folders ``wat`` and ``wet``, and count their records."""
     derived = pin(derive_records(warc.read_warc(spark, archive_dir)).select("warc_type", "headers", "block"))
     return {
         name: warc.write_warc(derived.where(F.col("warc_type") == kind), f"{output_dir}/{name}", f".warc.{name}.gz")

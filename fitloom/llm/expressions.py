@@ -1,11 +1,11 @@
 """Column expressions that the text operators share: words, spans of words and the identity of a row."""
 
 import string
-from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fitloom.functions.arrays import bind
 from fitloom.runtime.frames import ColumnOrName, column
 
 SPACE = r"[\x20\x09-\x0D]"
@@ -33,11 +33,6 @@ def word_count(text: ColumnOrName, pattern: str = WORD) -> Column:
     return F.size(words(text, pattern)).cast("long")
 
 
-def once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)`` with ``value`` computed once, even where ``use`` reads it for every element of an array."""
-    return F.transform(F.array(value), lambda bound: use(bound))[0]
-
-
 def uncovered(spans: Column, size: Column) -> Column:
     """The ordered ``(start, stop)`` stretches of ``0..size`` that lie in none of ``spans``, which may overlap."""
     starts = F.concat(F.array(F.lit(0)), F.sort_array(spans["stop"]))
@@ -48,7 +43,7 @@ def uncovered(spans: Column, size: Column) -> Column:
 
 def merged(spans: Column, size: Column) -> Column:
     """``spans`` in order, with those that touch or overlap made one."""
-    return once(uncovered(spans, size), lambda gaps: uncovered(gaps, size))
+    return bind(uncovered(spans, size), lambda gaps: uncovered(gaps, size))
 
 
 def total_length(spans: Column) -> Column:

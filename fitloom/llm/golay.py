@@ -13,7 +13,7 @@ from operator import xor
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from fitloom.llm.expressions import once
+from fitloom.functions.arrays import bind
 
 LENGTH, CHECK_BITS, CORRECTED_BITS = 23, 11, 3
 # The generator polynomial x^11 + x^10 + x^6 + x^5 + x^4 + x^2 + 1.
@@ -51,4 +51,4 @@ def nearby_codewords(word: Column) -> Column:
         syndrome = sum(F.bit_count(bits.bitwiseAND(mask)) % 2 * (1 << check) for check, mask in enumerate(masks))
         return F.transform(F.get(corrections, syndrome), lambda flips: F.shiftright(bits, CHECK_BITS).bitwiseXOR(flips))
 
-    return once(word, decode)
+    return bind(word, decode)

@@ -1,4 +1,4 @@
-"""Ready-made reports on a corpus. Each takes a session and the folder that holds the tables, and gives a row per document."""
+"""Ready-made reports with a row per document. Each takes a session and the folder that holds the tables."""
 
 import os
 
@@ -53,8 +53,8 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, held_out = read_texts(spark, data_dir), expressions.in_fold(_LANGUAGE_FOLDS)
     model = fit_suffix_tree(docs.where(~held_out))
     train_tokens = F.lit(model.train_tokens).cast("long").alias("train_tokens")
-    scores = model.score(docs)
-    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score")
+    scores = model.score(docs).withColumn("held_out", held_out)
+    return scores.select("doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score")
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str, window: int = BENCHMARK_WINDOW) -> DataFrame:
@@ -71,7 +71,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str, window: int = BE
     )
 
 
-def source_mix(spark: SparkSession, data_dir: str, volume: float = MIX_VOLUME, max_epochs: int = MAX_EPOCHS) -> DataFrame:
+def source_mix(spark: SparkSession, data_dir: str, volume=MIX_VOLUME, max_epochs=MAX_EPOCHS) -> DataFrame:
     """Plan a curriculum over the sources: the words taken from every document, in the order of their first use."""
     sized = stash(read_texts(spark, data_dir).select("doc_id", "source", expressions.word_count("text").alias("size")))
     placed = assign_positions(sized, source_schedules(sized), volume=volume, max_epochs=max_epochs)

@@ -17,6 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fitloom.functions.arrays import constant
 from fitloom.llm import blocks
 from fitloom.llm.components import connected_components
 from fitloom.llm.expressions import row_key, unused_name
@@ -78,7 +79,7 @@ def _links_through_midpoints(fingerprints: DataFrame, max_distance: int) -> Data
     """
     flips = [bits for n in range((max_distance + 1) // 2 + 1) for bits in combinations(range(64), n)]
     masks = np.array([sum(1 << bit for bit in bits) for bits in flips], np.uint64).view(np.int64)
-    near = fingerprints.withColumn("flips", F.explode(F.from_json(F.lit(str(masks.tolist())), "array<bigint>")))
+    near = fingerprints.withColumn("flips", F.explode(constant(masks, "bigint")))
     nearest = F.when(F.bit_count("flips") <= max_distance // 2, F.col("fingerprint"))
     hub = F.min(nearest).over(Window.partitionBy(F.expr("fingerprint ^ flips")))
     return near.select("fingerprint", hub.alias("other")).where("fingerprint != other")

@@ -18,6 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fitloom.functions.arrays import bind
 from fitloom.llm import blocks, expressions
 from fitloom.llm.anchors import repeated_segments
 from fitloom.llm.fm_index import FMIndex
@@ -62,7 +63,8 @@ def _search_shard(rows: pa.Table, window: int) -> Iterator[dict]:
     yield located(matched, firsts, stops, pa.nulls(len(matched)))
 
     windows = blocks.offsets_of(np.diff(words.offsets)[segments] - window + 1)
-    opened, closed = (np.bincount(windows[matched] + at, minlength=windows[-1] + 1) for at in (firsts, stops - window + 1))
+    edges = (windows[matched] + firsts, windows[matched] + stops - window + 1)
+    opened, closed = (np.bincount(places, minlength=windows[-1] + 1) for places in edges)
     owners = blocks.owners_of(windows)
     undecided = (np.cumsum(opened - closed)[:-1] == 0) & rows["salted"].to_numpy()[owners]
     owners, places = owners[undecided], blocks.places_of(windows)[undecided]
@@ -119,7 +121,7 @@ def _without(text: Column, spans: Column) -> Column:
         stretches = F.transform(rest, lambda gap: F.slice(pieces, gap["start"] + 1, gap["stop"] - gap["start"]))
         return F.concat_ws("", F.flatten(stretches))
 
-    return expressions.once(expressions.words(text, f"{expressions.WORD}{expressions.SPACE}*"), join_rest)
+    return bind(expressions.words(text, f"{expressions.WORD}{expressions.SPACE}*"), join_rest)
 
 
 def remove_repeats(docs: DataFrame, window: int = 13) -> DataFrame:

@@ -66,7 +66,7 @@ class _Anchors:
         matched = np.flatnonzero(partners >= 0)
         shifts = other.positions[partners[matched]] - self.positions[matched]
         rows = blocks.owners_of(self.offsets)[matched]
-        breaks = (np.diff(matched, prepend=0) != 1) | (np.diff(shifts, prepend=0) != 0) | (np.diff(rows, prepend=0) != 0)
+        breaks = np.diff([matched - np.arange(len(matched)), shifts, rows], prepend=0).any(axis=0)
         runs = blocks.run_offsets(np.cumsum(breaks))
         firsts, lasts = runs[:-1], runs[1:] - 1
         confirmed = (lasts > firsts) | (np.minimum(np.diff(self.offsets), np.diff(other.offsets))[rows[firsts]] == 1)

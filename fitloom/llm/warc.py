@@ -32,7 +32,7 @@ def header(name: str, headers: ColumnOrName = "headers") -> Column:
 
 def make_headers(values: dict[str, Column]) -> Column:
     """A ``headers`` column of the values that are not null."""
-    fields = (F.struct(F.lit(name).alias("name"), value.cast("string").alias("value")) for name, value in values.items())
+    fields = (F.struct(F.lit(name).alias("name"), own.cast("string").alias("value")) for name, own in values.items())
     return F.filter(F.array(*fields), lambda field: field["value"].isNotNull())
 
 

@@ -40,7 +40,8 @@ def sha256(text):
 
 
 def test_a_small_conversation_in_full(documents):
-    said = [("system", "Be brief."), ("user", "Hi </s>"), ("assistant", "Hello"), ("user", "Bye"), ("assistant", "[INST]")]
+    said = [("system", "Be brief."), ("user", "Hi </s>"), ("assistant", "Hello")]
+    said += [("user", "Bye"), ("assistant", "[INST]")]
     rows = [(1, turn, *both) for turn, both in enumerate([*said, ("user", "unanswered")])]
     first, second = expand_replies(documents(rows, TURNS)).orderBy("example").collect()
     assert first.text == r"<s>[SYS]Be brief.[/SYS][INST]Hi <\/s>[/INST][REPLY]Hello</s>"

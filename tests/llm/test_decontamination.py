@@ -3,10 +3,11 @@ import re
 
 import pytest
 
-from fitloom.llm.decontamination import WORD, contamination_report, drop_contaminated
+from fitloom.llm.decontamination import contamination_report, drop_contaminated
 from fitloom.operators import joins
 from tests.llm.corpora import bag, lower, prose
 
+WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 ITEMS = "item_id bigint, text string"
 
 
@@ -57,7 +58,8 @@ def leaky(odd_rows):
 def test_report_matches_a_plain_scan(documents, leaky, monkeypatch, broadcast_bytes):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
     rows, items = leaky
-    assert bag(reported(contamination_report(documents(rows), documents(items, ITEMS)))) == bag(plain_report(rows, items))
+    report = contamination_report(documents(rows), documents(items, ITEMS))
+    assert bag(reported(report)) == bag(plain_report(rows, items))
 
 
 def test_only_contaminated_rows_are_dropped(documents, leaky):

@@ -52,14 +52,15 @@ def rows(odd_rows):
 def plain_components(rows):
     fingerprints = [plain_fingerprint(text) for _, text in rows]
     roots, smallest = plain_groups(fingerprints, 2), {}
-    for (doc_id, _), fingerprint in sorted(zip(rows, fingerprints), key=lambda row: (row[0][0] is None, row[0][0] or 0)):
+    for (doc_id, _), fingerprint in sorted(zip(rows, fingerprints), key=lambda own: (own[0][0] is None, own[0][0])):
         smallest.setdefault(roots[fingerprint], doc_id)
-    assert len(smallest) < len(set(fingerprints))
     return [(doc_id, value, smallest[roots[value]]) for (doc_id, _), value in zip(rows, fingerprints)], smallest
 
 
 def test_groups_match_all_pairs(documents, rows):
-    assert bag(near_duplicate_groups(documents(rows)).collect()) == bag(plain_components(rows)[0])
+    expected, groups = plain_components(rows)
+    assert bag(near_duplicate_groups(documents(rows)).collect()) == bag(expected)
+    assert len(groups) < len({fingerprint for _, fingerprint, _ in expected})
 
 
 def test_one_row_of_each_group_stays(documents, rows):
@@ -68,7 +69,7 @@ def test_one_row_of_each_group_stays(documents, rows):
     assert bag(kept) <= bag(documents(rows).collect())
 
 
-@pytest.mark.parametrize("max_distance, per_key", [(2, 1000), (2, 1), (2, 8), (1, 2), (3, 1), (4, 1000), (4, 8), (0, 8)])
+@pytest.mark.parametrize("max_distance, per_key", [(2, 999), (2, 1), (2, 8), (1, 2), (3, 1), (4, 999), (4, 8), (0, 8)])
 def test_links_connect_exactly_the_close_fingerprints(frame, monkeypatch, max_distance, per_key):
     monkeypatch.setattr(simhash, "FINGERPRINTS_PER_KEY", per_key)
     rng, values = random.Random(max_distance), []

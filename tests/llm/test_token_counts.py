@@ -32,7 +32,8 @@ def test_odd_texts(documents, odd_rows):
 
 def test_characters_of_many_scripts(documents):
     codes = [*range(0x800), *range(0x2000, 0x2100), *range(0x3000, 0x3100), *range(0x1F600, 0x1F650)]
-    assert_counts_like_the_tokenizer(documents, [(code, "a{0}'s 1{0}'t {0}{0}  {0}.".format(chr(code))) for code in codes])
+    rows = [(code, "a{0}'s 1{0}'t {0}{0}  {0}.".format(chr(code))) for code in codes]
+    assert_counts_like_the_tokenizer(documents, rows)
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None)], [(1, "<|endoftext|>")]])

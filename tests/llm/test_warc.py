@@ -100,14 +100,15 @@ def test_damage_is_reported_and_sound_records_survive(spark, tmp_path):
     (tmp_path / "b.warc.gz").write_bytes(gzip.compress(sound) + gzip.compress(sound)[:20])
     rows = warc.read_warc(spark, str(tmp_path)).collect()
     assert [bytes(row.block) for row in rows if not row.error] == [b"12345"] * 4
-    assert sorted(row.error[:12] for row in rows if row.error) == ["bytes outsid", "no usable Co", "the block is", "the rest of "]
+    errors = sorted(row.error[:9] for row in rows if row.error)
+    assert errors == ["bytes out", "no usable", "the block", "the rest "]
 
 
 def test_odd_rows(documents, tmp_path):
     response = [("WARC-Type", "response")]
     packed = http(b"not packed", "Content-Type: text/html", "Content-Encoding: gzip")
     plain = http(b"a  b", "Content-Type: text/plain")
-    rows = [(None, None), ([(None, None)], b""), (response, None), (response, packed), (response, plain), (response, plain)]
+    rows = [(None, None), ([(None, None)], b""), *((response, block) for block in (None, packed, plain, plain))]
     derived = derive_records(documents(rows, RECORDS)).collect()
     assert [bytes(row.block) for row in derived if row.warc_type == "conversion"] == [b"a  b"] * 2
     assert [("problem" in json.loads(row.block)) for row in derived if row.warc_type == "metadata"] == [1, 1, 0, 0]
