@@ -25,5 +25,7 @@ def all_jobs() -> dict[str, Callable]:
 
 def sql_of(function: Callable) -> str | None:
     """The DuckDB query kept beside a job under the job's name, if there is one."""
-    source = resources.files(function.__module__.rpartition(".")[0]) / f"{function.__name__}.sql"
+    if not (package := function.__module__.rpartition(".")[0]):
+        return None
+    source = resources.files(package) / f"{function.__name__}.sql"
     return source.read_text(encoding="utf-8") if source.is_file() else None

@@ -144,7 +144,7 @@ def test_votes_and_baselines(spark, moons):
 
 
 def test_bagged_and_pairwise_models_vote(moons):
-    bagged = fit_bagged(LogisticRegression(max_passes=5), moons.where("fold = 0"), "id", n_models=3, size=100)
+    bagged = fit_bagged(LogisticRegression(), moons.where("fold = 0"), "id", n_models=3, size=100)
     voted = predict_by_vote(bagged, moons.where("fold = 1"))
     assert voted.agg(metrics.accuracy("label", "prediction")).first()[0] > 0.8
     bands = moons.withColumn("label", F.expr("int(features[0] > 0) + int(features[0] > 1)"))
