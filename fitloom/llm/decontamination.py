@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 
 from fitloom.llm import expressions
 from fitloom.llm.expressions import row_key
-from fitloom.operators.joins import fits_broadcast, lookup, salted_join
+from fitloom.operators.joins import fits_broadcast, salted_join
 from fitloom.operators.ordering import first_per_group
 from fitloom.runtime.storage import pin
 
-# A run of digits, lower-case ASCII letters and characters beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-_WORD_OF_ANY_CASE = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# A run of ASCII letters, digits and characters beyond ASCII. The separators are listed one by one, which Java turns
+# into a single table; as several ranges, the same class is ten times slower.
+WORD = "[^" + "".join(rf"\x{code:02x}" for code in range(128) if not chr(code).isalnum()) + "]+"
 
 
 def _words() -> Column:
@@ -96,7 +96,7 @@ def contamination_report(docs: DataFrame, benchmark: DataFrame, window: int = 10
         F.collect_set(F.struct("start", "stop")).alias("spans"),
         F.sort_array(F.array_distinct(F.flatten(F.collect_set("item_ids")))).alias("item_ids"),
     )
-    n_words = expressions.word_count("text", _WORD_OF_ANY_CASE)
+    n_words = expressions.word_count("text", WORD)
     report = docs.select("doc_id", row_key().alias("key"), n_words.alias("n_words")).join(hits, "key", "left")
     report = report.withColumn("spans", expressions.merged(F.coalesce("spans", F.array()), F.col("n_words")))
     n_hit, item_ids = expressions.total_length(F.col("spans")), F.coalesce("item_ids", F.array())
