@@ -1,4 +1,4 @@
-"""How completely the stations report."""
+"""How completely and how reliably the stations report."""
 
 from datetime import timedelta
 
@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitloom.functions.calendar import ORIGIN, period_start, shift_period
-from fitloom.functions.numeric import ratio
+from fitloom.functions.numeric import copysign, is_close, maximum, ratio
 from fitloom.operators import ordering
 from fitloom.operators.joins import concat
 from fitloom.operators.timeseries import time_range
 from fitloom.plans.catalogue import job
-from fitloom.plans.readings.series import KEY, STATION
+from fitloom.plans.readings.series import KEY, STATION, usable
 from fitloom.runtime.storage import pin
 from fitloom.sources.tables import read_table
 
@@ -45,3 +45,24 @@ def station_coverage_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.col("n_in_service") - F.col("n_reporting")).alias("n_silent"),
         ratio("n_reporting", "n_in_service").alias("coverage"),
     )
+
+
+@job
+def reading_corrections(spark: SparkSession, data_dir: str, tolerance: float = 0.25) -> DataFrame:
+    """List the local times that a station reported more than once, and by how much its last figure differs.
+
+    A figure within ``tolerance`` degrees of the first confirms it; ``excess_change`` is what lies beyond, with its
+    sign. The hour that a clock change repeats is listed too.
+    """
+    moments = usable(read_table(spark, data_dir, "readings")).groupBy(STATION, "local_time")
+    versions = moments.agg(
+        F.min_by("temperature", KEY).alias("original"),
+        F.max_by("temperature", KEY).alias("corrected"),
+        (F.min(KEY) < F.max(KEY)).alias("has_several"),
+    )
+    change = F.col("corrected") - F.col("original")
+    judged = {
+        "is_confirmed": is_close("corrected", "original", relative=0.0, absolute=tolerance),
+        "excess_change": copysign(maximum(F.abs(change) - tolerance, 0.0), change),
+    }
+    return versions.where("has_several").drop("has_several").withColumns(judged)

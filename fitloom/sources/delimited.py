@@ -3,20 +3,23 @@
 import codecs
 import csv
 import io
+import json
 import re
 import uuid
 from collections import Counter
 from collections.abc import Iterator, Sequence
+from contextlib import suppress
 from itertools import batched
-from typing import BinaryIO
+from typing import BinaryIO, TextIO
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType, NumericType, StringType, StructField, StructType
+from pyspark.sql.types import NumericType, StringType, StructField, StructType
 
 from fitloom.operators.columns import mask, move_first
 from fitloom.runtime.frames import column
 from fitloom.sources.archives import map_members
+from fitloom.sources.files import map_files, open_file
 
 # RFC 4180 quoting, with white space and line breaks inside fields left as they are.
 _EXACT_CSV = {
@@ -30,6 +33,8 @@ _EXACT_CSV = {
 # Holds the whole line where that has too few or too many fields.
 BAD_LINE = "_line"
 _ROWS_PER_BATCH = 10_000
+_CHARACTERS_PER_READ = 1 << 20
+_JSON_NAME = re.compile(r'\s*[{,]\s*("(?:[^"\\]|\\.)*")\s*:\s*')
 _SPARK_CHARSETS = {"iso8859-1": "ISO-8859-1", "ascii": "US-ASCII", "utf-8-sig": "UTF-8"}
 
 
@@ -163,11 +168,30 @@ def read_json(spark: SparkSession, path: str, schema: str | StructType) -> DataF
     return spark.read.json(path, schema, mode="FAILFAST")
 
 
+def _json_members(text: TextIO) -> Iterator[tuple[str, str]]:
+    """The names and the JSON texts of the records in one large object, read a piece at a time."""
+    decoder, held, place = json.JSONDecoder(), "", 0
+    while piece := text.read(max(_CHARACTERS_PER_READ, len(held) - place)):
+        held, place = held[place:] + piece, 0
+        with suppress(json.JSONDecodeError):
+            while name := _JSON_NAME.match(held, place):
+                _, place = decoder.raw_decode(held, name.end())
+                yield json.loads(name[1]), held[name.end() : place]
+    if "".join(held[place:].split()) not in ("}", "{}"):
+        raise ValueError(f"This is no JSON object of records: {held[place : place + 80]!r}")
+
+
 def read_keyed_json(spark: SparkSession, path: str, key: str, schema: str) -> DataFrame:
-    """Read files that each hold one JSON object from row label to record."""
-    records = F.from_json("value", MapType(StringType(), StructType.fromDDL(schema)), {"mode": "FAILFAST"})
-    labelled = spark.read.text(path, wholetext=True).select(F.explode(records).alias(key, "_record"))
-    return labelled.select(column(key), "_record.*")
+    """Read files that each hold one JSON object from row label to record. They are streamed, whatever their size."""
+
+    def read(file: str) -> Iterator[dict]:
+        with io.TextIOWrapper(open_file(file), "utf-8-sig") as text:
+            for members in batched(_json_members(text), _ROWS_PER_BATCH):
+                yield dict(zip(("label", "record"), zip(*members)))
+
+    members = map_files(spark, path, "*", read, "label string, record string")
+    record = F.from_json(F.nullif("record", F.lit("null")), schema, {"mode": "FAILFAST"})
+    return members.withColumn("record", record).select(F.col("label").alias(key), "record.*")
 
 
 def write_matrix_text(df: DataFrame, path: str, vector: str, key: str | None = None, sep: str = ",") -> None:

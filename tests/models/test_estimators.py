@@ -14,7 +14,7 @@ from fitloom.models.ensembles import Baseline, fit_bagged, fit_pairwise, hard_vo
 from fitloom.models.forests import ForestClassifier, ForestRegressor, single_tree
 from fitloom.models.linear import LinearRegression, Ridge
 from fitloom.models.logistic import LogisticRegression
-from fitloom.models.manifold import landmark_scaling
+from fitloom.models.manifold import isomap, landmark_scaling
 from fitloom.models.svm import SupportVectorClassifier, SupportVectorRegressor
 from fitloom.operators import metrics
 from fitloom.sources.synthetic import make_dataset
@@ -159,3 +159,11 @@ def test_flat_data_survives_two_coordinates(spark):
     assert_close([row[1] for row in rows(model.transform(arc).select("id", model.restore("coordinates")))], points)
     plane = np.array([row[1] for row in rows(landmark_scaling(arc, "id", "x"))])
     assert_close(np.linalg.norm(plane - plane[0], axis=1), np.linalg.norm(points - points[0], axis=1), 1e-6)
+
+
+def test_isomap_does_not_depend_on_its_regions(spark, monkeypatch):
+    roll = make_dataset(spark, "roll", 400)
+    expected = rows(isomap(roll, "id", "x", k=7))
+    monkeypatch.setattr("fitloom.models.manifold.POINTS_PER_REGION", 25)
+    monkeypatch.setattr("fitloom.operators.cells.MAX_SAMPLE_ROWS", 64)
+    assert_close([place for _, place in rows(isomap(roll, "id", "x", k=7))], [place for _, place in expected])

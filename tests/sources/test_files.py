@@ -1,5 +1,6 @@
 import gzip
 import io
+import json
 import tarfile
 
 import numpy as np
@@ -94,6 +95,16 @@ def test_json_keyed_by_row_label(spark, tmp_path):
     assert rows(people) == [("ann", 68.5), ("bo", None)]
 
 
+def test_keyed_json_is_read_in_pieces_and_must_be_complete(spark, tmp_path):
+    people = {f'"{number}", \\': {"note": "}" * 40} for number in range(40_000)} | {"nobody": None}
+    (tmp_path / "whole.json").write_text(json.dumps(people, indent=1))
+    (tmp_path / "cut.json").write_text(json.dumps(people)[:-30])
+    found = delimited.read_keyed_json(spark, str(tmp_path / "whole.json"), "name", "note string").collect()
+    assert dict(found) == {name: record and record["note"] for name, record in people.items()}
+    with pytest.raises(Exception, match="no JSON object"):
+        delimited.read_keyed_json(spark, str(tmp_path / "cut.json"), "name", "note string").collect()
+
+
 def test_record_files_take_defaults(spark, tmp_path):
     (tmp_path / "a.csv").write_text("x1, x2 , target\r\n1.,  , 0\r\n\r\n")
     parsed = records.parse_records(records.numbered_lines(spark, str(tmp_path)))
