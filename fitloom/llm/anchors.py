@@ -1,8 +1,8 @@
 """Finding the stretches of documents that may repeat elsewhere, without moving any text.
 
 A window's anchor is its minimizer (Roberts et al., 2004): the run of a few words inside it that hashes lowest. Equal
-windows have equal anchors, so a window whose anchor occurs only once cannot repeat. Consecutive windows mostly share
-an anchor, and form one segment. A hash collision can only add segments, never lose one.
+windows have equal anchors, so a window whose anchor occurs in no other document cannot either. Consecutive windows
+mostly share an anchor, and form one segment. A hash collision can only add segments, never lose one.
 """
 
 import math
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from fitloom.llm import blocks
 from fitloom.runtime.batches import map_groups
 from fitloom.runtime.noise import random_bits
-from fitloom.runtime.session import parallelism
+from fitloom.runtime.storage import stored
 
 TEXT_BYTES_PER_BUCKET = 24 << 20
 _LOW_HALF = np.uint64(0xFFFFFFFF)
@@ -41,11 +41,20 @@ def _segments(texts: pa.Array, window: int) -> tuple[np.ndarray, ...]:
     return runs[chosen[firsts]], owners[firsts], firsts - words.offsets[owners[firsts]], np.diff(offsets)
 
 
+def _in_several_documents(anchors: np.ndarray, doc_ids: np.ndarray, is_proven: np.ndarray | bool = False) -> np.ndarray:
+    """For each entry, whether its anchor also has an entry with another id, or one that ``is_proven``."""
+    codes, distinct = pd.factorize(anchors)
+    some_id, is_shared = np.empty(len(distinct), np.int64), np.zeros(len(distinct), bool)
+    some_id[codes] = doc_ids
+    is_shared[codes[(some_id[codes] != doc_ids) | is_proven]] = True
+    return is_shared[codes]
+
+
 def _by_bucket(rows: pa.RecordBatch, window: int, n_buckets: int) -> Iterator[dict]:
     """A block's segments as one row of arrays per bucket of anchors.
 
-    Segments whose anchor repeats within the block need no further proof and are salted away from their bucket. It gets
-    one entry without windows in their place, so the commonest anchor sends it no more than one entry per block.
+    Segments whose anchor is in several documents of the block need no further proof and are salted away from their
+    bucket. It gets one entry without windows in their place, so even the commonest anchor sends it one per block.
     """
     anchors, texts, starts, windows = _segments(rows["text"], window)
     keys = rows["key"].take(texts)
@@ -56,33 +65,39 @@ def _by_bucket(rows: pa.RecordBatch, window: int, n_buckets: int) -> Iterator[di
         "digest": keys.field("digest").to_numpy(),
         "start": starts,
     }
-    repeated, again = (pd.Series(anchors).duplicated(keep).to_numpy() for keep in (False, "first"))
+    repeated = _in_several_documents(anchors, columns["doc_id"])
+    again = repeated & pd.Series(anchors).duplicated().to_numpy()
     salt = 1 + int(columns["doc_id"].sum()) % (1 << 30)
     for part, chosen, sizes in ((0, ~again, np.where(repeated, 0, windows)), (salt, repeated, windows)):
         order = np.flatnonzero(chosen)[np.argsort(buckets[chosen], kind="stable")]
         offsets = blocks.run_offsets(buckets[order])
-        lists = {name: blocks.as_lists(values[order], offsets) for name, values in (columns | {"windows": sizes}).items()}
+        listed = columns | {"windows": sizes}
+        lists = {name: blocks.as_lists(values[order], offsets) for name, values in listed.items()}
         yield lists | {"bucket": buckets[order[offsets[:-1]]], "part": np.full(len(offsets) - 1, part)}
 
 
 def repeated_segments(texts: DataFrame, window: int) -> DataFrame:
     """``anchor``, ``doc_id``, ``digest`` and the ``start`` and ``stop`` word of each segment whose anchor recurs.
 
-    ``texts`` has a ``key``, whose id is not null, and a ``text``. Every window of ``window`` words that occurs twice
-    lies in one of the segments, and both times under the same anchor.
+    ``texts`` has a ``key``, whose id is not null, and a ``text``. Every window of ``window`` words that occurs under
+    two ids lies in one of the segments, and each time under the same anchor.
     """
+    # Stored rows come in the same order every time, so a retried task makes the same blocks.
+    texts = stored(texts)
     n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    n_buckets = max(parallelism(texts.sparkSession), math.ceil(n_bytes / TEXT_BYTES_PER_BUCKET))
+    usual = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_buckets = max(usual, math.ceil(n_bytes / TEXT_BYTES_PER_BUCKET))
 
     def keep_repeated(rows: pa.Table, _) -> Iterator[dict]:
         columns = {name: blocks.from_lists(rows[name]) for name in _LISTED}
         buckets = np.repeat(rows["bucket"].to_numpy().astype(np.int64), blocks.list_sizes(rows["check"]))
         columns["anchor"] = (buckets << 32) + columns["check"]
-        chosen = pd.Series(columns["anchor"]).duplicated(keep=False).to_numpy() & (columns["windows"] > 0)
+        is_proof = columns["windows"] == 0
+        chosen = _in_several_documents(columns["anchor"], columns["doc_id"], is_proof) & ~is_proof
         kept = {name: values[chosen] for name, values in columns.items()}
         yield kept | {"stop": kept["start"] + kept["windows"] + window - 1}
 
     schema = "bucket int, part int, " + ", ".join(f"`{name}` array<{kind}>" for name, kind in _LISTED.items())
     listed = blocks.map_blocks(texts, lambda rows: _by_bucket(rows, window, n_buckets), schema)
     result = "anchor bigint, doc_id bigint, digest int, start int, stop int"
-    return map_groups(listed, ["bucket", "part"], [], keep_repeated, result, tasks=2 * n_buckets)
+    return map_groups(listed, ["bucket", "part"], [], keep_repeated, result, n_buckets if n_buckets > usual else None)
