@@ -4,8 +4,9 @@ A context is kept if it is frequent and its next-word distribution diverges from
 is predicted from the longest kept context that precedes it.
 
 Frequent contexts are few by definition, so every task holds the tree. The next-word counts grow with the corpus and
-stay a table, sharded by the predicted word. Tokens travel to their shard as one row of arrays per block of texts and
-shard, which is several times smaller than a row per token. A shard with very common words is salted into parts.
+stay a table, sharded by the predicted word. Tokens travel to their shard, and their scores back, as one row of arrays
+per block of texts and shard. However many shards there are, that is at most a row per distinct word of a block. A shard
+with very common words is salted into parts.
 """
 
 import math
@@ -15,17 +16,18 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fitloom.llm import blocks
-from fitloom.llm.contexts import END, ROOT, ContextTree, CountShard, Smoothing, Tokens
-from fitloom.llm.expressions import or_empty, row_key
+from fitloom.llm.contexts import ROOT, ContextTree, CountShard, Smoothing, Tokens
+from fitloom.llm.expressions import or_empty
 from fitloom.operators.joins import lookup
 from fitloom.runtime.batches import MERGE_FAN_IN, each_group, map_batches, map_groups, map_partitions, run_starts
 from fitloom.runtime.frames import local_table
 from fitloom.runtime.session import parallelism
-from fitloom.runtime.storage import stash
+from fitloom.runtime.storage import stash, stored
 
 TOKENS_PER_SHARD = 4_000_000
 _TOKENS_PER_STEP = 400_000
@@ -33,8 +35,12 @@ _TOKENS_PER_STEP = 400_000
 _REPORTED_FROM = 0.8
 _BY_WORD = "shard int, part int, words array<bigint>, sizes array<int>, states array<int>"
 _COUNTS = f"{_BY_WORD}, counts array<bigint>"
-_TOKENS = f"{_BY_WORD}, texts array<smallint>, doc_ids array<bigint>, digests array<int>"
-_SUMS = {"copies": "bigint", "n_tokens": "bigint", "n_known": "bigint", "base_score": "double", "score": "double"}
+_TOKENS = f"{_BY_WORD}, block bigint, texts array<smallint>, doc_ids array<bigint>"
+_SUMS = {"n_tokens": "bigint", "n_known": "bigint", "base_score": "double", "score": "double"}
+_SCORES = "doc_id bigint, " + ", ".join(f"{name} {kind}" for name, kind in _SUMS.items())
+_SCORES_IN_SHARD = "block bigint, texts array<smallint>, doc_ids array<bigint>, " + ", ".join(
+    f"{name} array<{kind}>" for name, kind in _SUMS.items()
+)
 
 
 @dataclass(frozen=True)
@@ -61,7 +67,7 @@ class _Sharding:
         shards = shards[by_shard[:-1]]
         columns = {
             "shard": shards,
-            "part": words[codes].sum() % self.parts[shards],
+            "part": TaskContext.get().partitionId() % self.parts[shards],
             "words": blocks.as_lists(words, by_shard),
             "sizes": blocks.as_lists(np.diff(by_word), by_shard),
             "states": blocks.as_lists(states, by_word[by_shard]),
@@ -92,7 +98,9 @@ class SuffixTreeModel:
         """
         spark, sharding = docs.sparkSession, self.sharding
         shared = spark.sparkContext.broadcast((self.smoothing, self.kept))
-        texts = docs.select(row_key().alias("key"), or_empty("text").alias("text"))
+        # Stored rows come in the same order every time, so a retried task makes the same blocks with the same numbers.
+        texts = stored(docs.select(F.col("doc_id").cast("long"), or_empty("text").alias("text")))
+        texts = texts.withColumn("number", F.monotonically_increasing_id())
         tokens = blocks.map_blocks(texts, lambda rows: [_token_rows(rows, sharding, *shared.value)], _TOKENS)
         salted = np.flatnonzero(sharding.parts > 1)
         parts = local_table(spark, zip(salted, sharding.parts[salted]), "shard int, parts int")
@@ -103,11 +111,8 @@ class SuffixTreeModel:
             .repartition(2 * int(sharding.parts.sum()), "shard", "part")
             .sortWithinPartitions("shard", "part", F.col("counts").isNull())
         )
-        schema = ", ".join(f"{name} {kind}" for name, kind in ({"doc_id": "bigint", "digest": "int"} | _SUMS).items())
-        partial = map_partitions(together, lambda rows: _score_shards(rows, shared.value[0]), schema)
-        sums = partial.groupBy("doc_id", "digest").agg(*(F.sum(name).alias(name) for name in _SUMS))
-        per_copy = [(F.col(name) / F.col("copies")).cast(_SUMS[name]).alias(name) for name in list(_SUMS)[1:]]
-        return sums.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select("doc_id", *per_copy)
+        in_shards = map_partitions(together, lambda rows: _score_shards(rows, shared.value[0]), _SCORES_IN_SHARD)
+        return map_groups(in_shards, ["block"], [], _add_up_blocks, _SCORES)
 
 
 def fit_suffix_tree(
@@ -216,20 +221,16 @@ def _sum_by_state(counts: DataFrame, tree: ContextTree, measure: Callable, width
 
 
 def _token_rows(rows: pa.RecordBatch, sharding: _Sharding, smoothing: Smoothing, kept: np.ndarray) -> dict:
-    """A block's tokens by shard, each with its state and the place of its text in the row's list of documents."""
+    """A block's tokens by shard, each with its state and the place of its text. The first row carries the ids along."""
     tokens, width, n_texts = Tokens(rows["text"]), len(kept), rows.num_rows
     words, codes = sharding.arrange(tokens)
     pairs = codes * width + smoothing.tree.longest_suffixes(tokens, kept)
     pairs, texts = np.divmod(np.sort(pairs * n_texts + blocks.owners_of(tokens.offsets)), n_texts)
     columns, offsets = sharding.rows(words, *np.divmod(pairs, width))
-    owners = blocks.owners_of(offsets)
-    slots, listed = pd.factorize(owners * n_texts + texts, sort=True)
-    by_row = blocks.run_offsets(listed // n_texts)
-    keys = rows["key"].take(listed % n_texts)
     return columns | {
-        "texts": blocks.as_lists(slots - by_row[owners], offsets),
-        "doc_ids": blocks.as_lists(keys.field("doc_id"), by_row),
-        "digests": blocks.as_lists(keys.field("digest"), by_row),
+        "block": np.full(len(offsets) - 1, rows["number"][0].as_py()),
+        "texts": blocks.as_lists(texts, offsets),
+        "doc_ids": blocks.as_lists(rows["doc_id"], np.where(offsets > 0, n_texts, 0)),
     }
 
 
@@ -250,18 +251,25 @@ def _score_tokens(rows: pa.RecordBatch, shard: CountShard, smoothing: Smoothing)
     words, sizes = blocks.from_lists(rows["words"]), blocks.from_lists(rows["sizes"])
     codes = shard.codes(words)
     seen = shard.counts(codes, ROOT)
-    by_row = blocks.offsets_of(blocks.list_sizes(rows["doc_ids"]))
-    texts = blocks.from_lists(rows["texts"]) + np.repeat(by_row[:-1], blocks.list_sizes(rows["texts"]))
     chances = smoothing.probabilities(shard, np.repeat(codes, sizes), blocks.from_lists(rows["states"]))
-    return {
-        "doc_id": rows["doc_ids"].flatten(),
-        "digest": rows["digests"].flatten(),
-        "copies": np.bincount(texts, np.repeat(words.view(np.uint64) == END, sizes)),
-        "n_tokens": np.bincount(texts),
-        "n_known": np.bincount(texts, np.repeat(seen > 0, sizes)),
-        "base_score": np.bincount(texts, np.repeat(_log10(smoothing.at_root(seen)), sizes)),
-        "score": np.bincount(texts, _log10(chances)),
+    measures = {
+        "n_tokens": None,
+        "n_known": np.repeat(seen > 0, sizes),
+        "base_score": np.repeat(_log10(smoothing.at_root(seen)), sizes),
+        "score": _log10(chances),
     }
+    owners = blocks.owners_of(blocks.offsets_of(blocks.list_sizes(rows["texts"])))
+    slots, texts = pd.factorize(owners << 16 | blocks.from_lists(rows["texts"]))
+    sums = {name: np.bincount(slots, values) for name, values in measures.items()} | {"texts": texts & 0xFFFF}
+    lists = {name: blocks.as_lists(values, blocks.run_offsets(texts >> 16)) for name, values in sums.items()}
+    return lists | {"block": rows["block"], "doc_ids": rows["doc_ids"]}
+
+
+def _add_up_blocks(table: pa.Table, starts: np.ndarray) -> Iterator[dict]:
+    for rows in each_group(table, starts):
+        texts = blocks.from_lists(rows["texts"])
+        sums = {name: np.bincount(texts, blocks.from_lists(rows[name])) for name in _SUMS}
+        yield sums | {"doc_id": rows["doc_ids"].combine_chunks().flatten()}
 
 
 def _log10(chances: np.ndarray) -> np.ndarray:
