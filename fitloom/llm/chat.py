@@ -5,6 +5,7 @@ the loss mask. Control strings inside a text are escaped reversibly, so no text
 """
 
 import re
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Window
@@ -40,7 +41,10 @@ class ChatTemplate:
         return sorted({self.begin, *self.named, *(mark for marks in self.turns.values() for mark in marks)})
 
     def _control_starts(self, backslashes: str) -> str:
-        return "|".join(rf"{re.escape(text[0])}(?=\\{backslashes}{re.escape(text[1:])})" for text in self.controls)
+        """A pattern for the first character of a control string. Most places fail its leading class at once."""
+        firsts = re.escape("".join(sorted({control[0] for control in self.controls})))
+        rests = (rf"(?<={re.escape(control[0])})\\{backslashes}{re.escape(control[1:])}" for control in self.controls)
+        return f"[{firsts}](?={'|'.join(rests)})"
 
     def escape(self, text: Column) -> Column:
         """Put one more backslash after the first character of every control string, escaped already or not."""
@@ -61,7 +65,8 @@ class ChatTemplate:
     def parse(self, formatted: Column) -> Column:
         """The ``(role, text)`` turns of a formatted example, unescaped."""
         openings = [self.named[0], *(opening for opening, _ in self.turns.values())]
-        pieces = F.split(formatted, f"(?={'|'.join(map(re.escape, openings))})")
+        firsts = re.escape("".join(opening[0] for opening in openings))
+        pieces = F.split(formatted, f"(?=[{firsts}])(?={'|'.join(map(re.escape, openings))})")
 
         def between(piece: Column, opening: str, closing: str) -> Column:
             return F.substring(piece, len(opening) + 1, F.length(piece) - len(opening) - len(closing))
@@ -107,8 +112,18 @@ def _transcripts(turns: DataFrame, template: ChatTemplate, keep_unanswered: bool
     )
 
 
+def _examples(transcripts: DataFrame, first: Column) -> DataFrame:
+    examples = transcripts.select("*", F.posexplode("cuts").alias("place", "cut"))
+    text = F.substring("transcript", 1, F.col("cut.end")).alias("text")
+    number = (first + F.col("place")).alias("example")
+    return examples.select("conv_id", number, text, "cut.loss_start", "cut.loss_stop", "cut.is_last")
+
+
 def expand_replies(
-    turns: DataFrame, template: ChatTemplate = INSTRUCTION_TEMPLATE, keep_unanswered: bool = False
+    turns: DataFrame,
+    template: ChatTemplate = INSTRUCTION_TEMPLATE,
+    keep_unanswered: bool = False,
+    per_conversation: Callable[[DataFrame], DataFrame] = lambda examples: examples,
 ) -> DataFrame:
     """From rows of ``conv_id``, ``turn``, ``role`` and ``text``, one example per assistant turn.
 
@@ -119,7 +134,8 @@ def expand_replies(
     A null role or text is empty, and null is a ``conv_id`` like any other. Turns are ordered by ``turn`` with nulls
     last, then by role and text; repeated rows are repeated turns. Further columns are ignored. The last example holds
     its whole conversation, so that must fit one row. The examples of a long conversation, whose total size is
-    quadratic, are cut in many tasks.
+    quadratic, are cut in many tasks. Those of all others stay together, and a step that groups examples by
+    ``conv_id`` saves its shuffle of them if it is passed as ``per_conversation``.
     """
     transcripts = _transcripts(turns, template, keep_unanswered)
     is_long = F.size("cuts") > EXAMPLES_PER_TASK
@@ -128,18 +144,11 @@ def expand_replies(
         transcripts.where(is_long)
         .withColumn("first", F.explode(firsts))
         .withColumn("cuts", F.slice("cuts", F.col("first") + 1, EXAMPLES_PER_TASK))
+        .withColumn("transcript", F.substring("transcript", 1, F.element_at("cuts", -1)["end"]))
         .repartition("conv_id", "first")
     )
-    batches = transcripts.where(~is_long).withColumn("first", F.lit(0)).unionByName(spread)
-    examples = batches.select("conv_id", "transcript", "first", F.posexplode("cuts").alias("place", "cut"))
-    return examples.select(
-        "conv_id",
-        (F.col("first") + F.col("place")).alias("example"),
-        F.substring("transcript", 1, F.col("cut.end")).alias("text"),
-        "cut.loss_start",
-        "cut.loss_stop",
-        "cut.is_last",
-    )
+    short, long = _examples(transcripts.where(~is_long), F.lit(0)), _examples(spread, F.col("first"))
+    return per_conversation(short).unionByName(per_conversation(long))
 
 
 def audit_examples(examples: DataFrame, template: ChatTemplate = INSTRUCTION_TEMPLATE) -> DataFrame:

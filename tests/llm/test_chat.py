@@ -68,7 +68,9 @@ def test_the_audit_gives_back_all_turns(documents):
     for conv_id, turns in ordered_turns(rows).items():
         said, replies = "".join(f"{r}\n{t}\n" for r, t in turns), "".join(t for r, t in turns if r == "assistant")
         expected.append((conv_id, len(turns), sha256(said), len(replies), sha256(replies)))
-    audit = audit_examples(expand_replies(documents(rows, TURNS), keep_unanswered=True)).collect()
+    table = documents(rows, TURNS)
+    audit = audit_examples(expand_replies(table, keep_unanswered=True)).collect()
+    assert bag(audit) == bag(expand_replies(table, keep_unanswered=True, per_conversation=audit_examples).collect())
     assert bag(row[:5] for row in audit) == bag(expected) and all(row.formatted_chars > row.loss_chars for row in audit)
 
 
