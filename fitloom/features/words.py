@@ -1,9 +1,12 @@
 """From raw mail to text, to bags of words, to sparse feature vectors."""
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fitloom.functions.arrays import tally
@@ -11,8 +14,9 @@ from fitloom.functions.text import html_to_text, normalised_words
 from fitloom.operators.corpus import Vocabulary, capped_totals, with_stems
 from fitloom.runtime.batches import apply_arrow
 from fitloom.runtime.frames import column
+from fitloom.runtime.session import concurrently
 from fitloom.runtime.stages import Fitted, Learner, Setting, Step
-from fitloom.runtime.storage import stash
+from fitloom.runtime.storage import pin, stash
 from fitloom.sources.mail import best_part, parse_message
 
 
@@ -96,8 +100,23 @@ class WordVectoriser(_VectoriserSettings, Learner):
     size = Setting("the number of words to keep", 1000)
     cap = Setting("the most that one document adds to a word's score", 10)
 
-    def _fit(self, df):
+    def _totals(self, df: DataFrame, *by: str) -> DataFrame:
         s = self.settings
-        counts = df.select(F.explode(column(s.counts)).alias("word", "n"))
-        vocabulary = Vocabulary.fit(capped_totals(counts, s.cap), s.size)
+        return capped_totals(df.select(*map(column, by), F.explode(column(s.counts)).alias("word", "n")), s.cap, by)
+
+    def _from_totals(self, totals: DataFrame) -> WordVectoriserModel:
+        vocabulary = Vocabulary.fit(totals, self.settings.size)
         return self._fitted(WordVectoriserModel, words=vocabulary.words, scores=vocabulary.scores)
+
+    def _fit(self, df):
+        return self._from_totals(self._totals(df))
+
+    def fit_without_each(self, df: DataFrame, folds: Sequence, fold_column: str = "fold") -> list[WordVectoriserModel]:
+        """One model without each of the ``folds``, from a single pass over the documents. ``None`` leaves none out."""
+        totals = pin(self._totals(df, fold_column))
+
+        def fit_without(fold) -> WordVectoriserModel:
+            others = totals if fold is None else totals.where(column(fold_column) != fold)
+            return self._from_totals(others.groupBy("word").agg(F.sum("score").alias("score")))
+
+        return concurrently(df.sparkSession, fit_without, folds)

@@ -1,5 +1,6 @@
 """From documents to word counts, vocabularies, token ids, skip-gram pairs and token vectors."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -42,9 +43,9 @@ def token_totals(df: DataFrame, tokens: ColumnOrName) -> DataFrame:
     return df.select(F.explode(column(tokens)).alias("word")).groupBy("word").agg(F.count("*").alias("score"))
 
 
-def capped_totals(counts: DataFrame, cap: int = 10) -> DataFrame:
+def capped_totals(counts: DataFrame, cap: int = 10, by: Sequence[str] = ()) -> DataFrame:
     """Each ``word`` with a ``score`` to which a document adds at most ``cap``, so no single text dominates."""
-    return counts.groupBy("word").agg(F.sum(F.least("n", F.lit(cap))).alias("score"))
+    return counts.groupBy(*map(column, by), "word").agg(F.sum(F.least("n", F.lit(cap))).alias("score"))
 
 
 @dataclass(frozen=True)

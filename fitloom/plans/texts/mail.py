@@ -1,7 +1,5 @@
 """Reading a corpus of raw mail and filtering out the spam."""
 
-from functools import partial
-
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,14 +8,13 @@ from fitloom.features.assembly import Inspect
 from fitloom.features.words import MessageText, WordCounter, WordVectoriser
 from fitloom.models.base import probability_of
 from fitloom.models.logistic import LogisticRegression
-from fitloom.models.selection import search
 from fitloom.operators import metrics, ordering
-from fitloom.operators.joins import lookup
+from fitloom.operators.joins import concat, lookup
 from fitloom.operators.sampling import assign_folds, split_by_id
 from fitloom.plans.catalogue import job
 from fitloom.plans.outputs import Outputs
 from fitloom.runtime.frames import local_table
-from fitloom.runtime.session import together
+from fitloom.runtime.session import concurrently
 from fitloom.runtime.storage import pin, stash
 from fitloom.sources.archives import read_archives
 from fitloom.sources.files import label_by_folder, read_labelled_files
@@ -95,15 +92,17 @@ def spam_filter(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     """
     reading = [MessageText(content="raw_bytes"), WordCounter(key=KEY)]
     mails = stash(PipelineModel(reading).transform(split_by_id(_messages(spark, data_dir), KEY)))
-    training, vectoriser = mails.where("NOT is_test"), WordVectoriser()
+    training = mails.where("NOT is_test")
+    assigned = pin(assign_folds(training.select(KEY, "is_spam"), KEY, folds, "is_spam").drop("is_spam"))
+    training, left_out = lookup(training, assigned, KEY), [None, *range(folds)]
+    vectorisers = dict(zip(left_out, WordVectoriser().fit_without_each(training, left_out)))
     classifier = LogisticRegression(label="is_spam", key=KEY, prediction="predicted", tolerance=1e-4)
 
-    def cross_validate():
-        assigned = pin(assign_folds(training.select(KEY, "is_spam"), KEY, folds, "is_spam").drop("is_spam"))
-        in_folds, accuracy = lookup(training, assigned, KEY), partial(metrics.accuracy, "is_spam")
-        return search(in_folds, classifier, [{}], accuracy, vectoriser, lowest_wins=False, prediction="predicted")
+    def fit_without(fold: int | None) -> PipelineModel:
+        return Pipeline(stages=[vectorisers[fold], classifier]).fit(training.where(~F.col("fold").eqNullSafe(fold)))
 
-    fitted, accuracy = together(spark, lambda: Pipeline(stages=[vectoriser, classifier]).fit(training), cross_validate)
+    fitted, *per_fold = concurrently(spark, fit_without, left_out)
+    held_out = concat([model.transform(training.where(F.col("fold") == fold)) for fold, model in enumerate(per_fold)])
     scored = fitted.transform(mails).withColumn("probability", probability_of(fitted.stages[-1], True))
     scored = pin(
         scored.select(KEY, "is_spam", "is_test", "probability", (F.col("probability") > 0.5).alias("predicted"))
@@ -111,7 +110,7 @@ def spam_filter(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     Outputs(spark, output_dir, "spam_filter").write(
         model=PipelineModel(reading + fitted.stages),
         vocabulary=fitted.stages[0].vocabulary.table(spark),
-        fold_accuracy=accuracy.table(spark).selectExpr("fold", "score AS accuracy"),
+        fold_accuracy=held_out.groupBy("fold").agg(metrics.accuracy("is_spam", "predicted").alias("accuracy")),
         test_scores=metrics.binary_report(scored.where("is_test"), {"test": ("is_spam", "predicted")}),
     )
     return scored
