@@ -9,6 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from fitloom.runtime.batches import apply_arrow, map_batches
 from fitloom.runtime.frames import ColumnOrName, column
@@ -137,10 +138,10 @@ def map_blocks(df: DataFrame, work: Callable[[pa.RecordBatch], Iterable[dict]],
 
 
 def apply_blocks(work: Callable[..., pa.Array], kind: str, *texts: ColumnOrName, limit: int = BLOCK_BYTES) -> Column:
-    """A column that ``work`` computes block by block from one or more text columns."""
+    """A column that ``work`` computes block by block from text columns, in which broken UTF-8 is replaced."""
 
     def in_blocks(*arrays: pa.Array) -> pa.Array:
         parts = list(text_slices(*arrays, limit=limit)) or [slice(0, 0)]
         return pa.concat_arrays([work(*(array[part] for array in arrays)) for part in parts])
 
-    return apply_arrow(in_blocks, kind, *(column(text).cast("string") for text in texts))
+    return apply_arrow(in_blocks, kind, *(F.make_valid_utf8(column(text).cast("string")) for text in texts))
