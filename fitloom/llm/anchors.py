@@ -20,6 +20,7 @@ from fitloom.runtime.noise import random_bits
 from fitloom.runtime.storage import stored
 
 TEXT_BYTES_PER_BUCKET = 24 << 20
+_ENTRIES_PER_STEP = 300_000
 _LOW_HALF = np.uint64(0xFFFFFFFF)
 _LISTED = {"check": "int", "doc_id": "bigint", "digest": "int", "start": "int", "windows": "smallint"}
 
@@ -27,7 +28,7 @@ _LISTED = {"check": "int", "doc_id": "bigint", "digest": "int", "start": "int",
 def _segments(texts: pa.Array, window: int) -> tuple[np.ndarray, ...]:
     """For each segment: its anchor's hash, the number of its text, its first word and its number of windows."""
     words = blocks.Words(texts)
-    anchor_words = max(1, window // 2)
+    anchor_words = max(1, 2 * window // 5)
     hashes = blocks.hash_strings(words.vocabulary)[words.codes]
     runs = hashes
     for step in range(1, anchor_words):
@@ -88,14 +89,19 @@ def repeated_segments(texts: DataFrame, window: int) -> DataFrame:
     usual = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     n_buckets = max(usual, math.ceil(n_bytes / TEXT_BYTES_PER_BUCKET))
 
-    def keep_repeated(rows: pa.Table, _) -> Iterator[dict]:
+    def keep_repeated(table: pa.Table, starts: np.ndarray) -> Iterator[dict]:
+        groups = np.append(starts, table.num_rows)
+        for some in blocks.slices(blocks.sums_of(blocks.list_sizes(table["check"]), groups), _ENTRIES_PER_STEP):
+            yield repeated_among(table[groups[some.start] : groups[some.stop]])
+
+    def repeated_among(rows: pa.Table) -> dict:
         columns = {name: blocks.from_lists(rows[name]) for name in _LISTED}
         buckets = np.repeat(rows["bucket"].to_numpy().astype(np.int64), blocks.list_sizes(rows["check"]))
         columns["anchor"] = (buckets << 32) + columns["check"]
         is_proof = columns["windows"] == 0
         chosen = _in_several_documents(columns["anchor"], columns["doc_id"], is_proof) & ~is_proof
         kept = {name: values[chosen] for name, values in columns.items()}
-        yield kept | {"stop": kept["start"] + kept["windows"] + window - 1}
+        return kept | {"stop": kept["start"] + kept["windows"] + window - 1}
 
     schema = "bucket int, part int, " + ", ".join(f"`{name}` array<{kind}>" for name, kind in _LISTED.items())
     listed = blocks.map_blocks(texts, lambda rows: _by_bucket(rows, window, n_buckets), schema)

@@ -18,18 +18,21 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fitloom.functions import draws
 from fitloom.functions.arrays import bind
 from fitloom.llm import blocks, expressions
 from fitloom.llm.anchors import repeated_segments
 from fitloom.llm.fm_index import FMIndex
 from fitloom.operators.joins import lookup
 from fitloom.runtime.batches import each_group, map_groups
-from fitloom.runtime.frames import column
+from fitloom.runtime.frames import cached, column
 from fitloom.runtime.session import parallelism
-from fitloom.runtime.storage import pin, stash
+from fitloom.runtime.storage import pin
 
 SEGMENTS_PER_SHARD = 64_000
 SEGMENTS_PER_ANCHOR = 16_000
+_SAMPLED_PER_CROWD = 200
+_ROUTE = ("start", "stop", "shard", "salted")
 _ADDED = ("n_words", "n_removed", "removed")
 # A row with a text is still to be searched; one without is a match.
 _ROWS = "doc_id bigint, digest int, start int, stop int, text string"
@@ -86,31 +89,50 @@ def _search(rows: DataFrame, window: int, tasks: int | None) -> DataFrame:
     return map_groups(rows, ["shard"], [], search_each, _ROWS, tasks)
 
 
+def _key() -> Column:
+    return F.struct("doc_id", "digest").alias("key")
+
+
 def _shard(n_shards: int, *values: Column | str) -> Column:
     return F.pmod(F.xxhash64(*values), F.lit(n_shards)).cast("int").alias("shard")
 
 
+def _crowded_anchors(segments: DataFrame) -> DataFrame:
+    """The anchors to salt, with about their ``count``. The estimate decides only where segments are searched."""
+    share = min(1.0, _SAMPLED_PER_CROWD / SEGMENTS_PER_ANCHOR)
+    sampled = segments.where(draws.uniform(["doc_id", "start"], "crowds") < share)
+    counts = sampled.groupBy("anchor").agg((F.count("*") / share).alias("count"))
+    return pin(counts.where(F.col("count") > SEGMENTS_PER_ANCHOR))
+
+
+def _plan_searches(texts: DataFrame, window: int) -> tuple[DataFrame, int, float]:
+    """Per ``key``, its segments as one array for each of ``_ROUTE``; the number of shards; and of salted segments."""
+    with cached(repeated_segments(texts.where(F.col("key.doc_id").isNotNull()), window)) as segments:
+        n_shards = max(2 * parallelism(texts.sparkSession), math.ceil(segments.count() / SEGMENTS_PER_SHARD))
+        crowded = _crowded_anchors(segments)
+        salt = F.pmod(F.xxhash64("doc_id", "start"), F.ceil(F.col("count") / SEGMENTS_PER_ANCHOR))
+        route = F.struct("start", "stop", _shard(n_shards, "anchor", salt), F.col("count").isNotNull().alias("salted"))
+        routes = lookup(segments, crowded, "anchor").groupBy(_key()).agg(F.collect_set(route).alias("routes"))
+        routes = routes.select("key", *(F.col("routes")[name].alias(name) for name in _ROUTE))
+        pinned, lineage = pin(routes), routes.rdd
+    # Frees the disk for the searches now, instead of whenever garbage is next collected.
+    lineage.cleanShuffleDependencies()
+    return pinned, n_shards, crowded.agg(F.sum("count")).first()[0]
+
+
 def _repeated_spans(texts: DataFrame, window: int) -> DataFrame:
     """Per ``key`` that has any, the word ``spans`` that also occur in a document with a smaller id."""
-    cores, key = parallelism(texts.sparkSession), F.struct("doc_id", "digest").alias("key")
-    segments = stash(repeated_segments(texts.where(F.col("key.doc_id").isNotNull()), window))
-    crowded = pin(segments.groupBy("anchor").count().where(F.col("count") > SEGMENTS_PER_ANCHOR))
-    n_shards = max(2 * cores, math.ceil(segments.count() / SEGMENTS_PER_SHARD))
-    salt = F.pmod(F.xxhash64("doc_id", "start"), F.ceil(F.col("count") / SEGMENTS_PER_ANCHOR))
-    routed = F.struct("start", "stop", _shard(n_shards, "anchor", salt), F.col("count").isNotNull().alias("salted"))
-    wanted = lookup(segments, crowded, "anchor").groupBy(key).agg(F.collect_set(routed).alias("segments"))
-
-    split = texts.join(wanted, "key").select("key", "segments", expressions.words("text").alias("words"))
+    routes, n_shards, n_salted = _plan_searches(texts, window)
+    split = texts.join(routes, "key").withColumn("words", expressions.words("text"))
     text = F.concat_ws(" ", F.slice("words", F.col("start") + 1, F.col("stop") - F.col("start")))
-    cut = split.select("key.*", "words", F.inline("segments")).withColumn("text", text).drop("words")
-    found = _search(cut, window, tasks=n_shards)
-
-    if n_salted := crowded.agg(F.sum("count")).first()[0]:
-        n_shards = max(n_shards, math.ceil(n_salted * (window // 2 + 2) / SEGMENTS_PER_SHARD))
+    cut = split.select("key.*", "words", F.inline_outer(F.arrays_zip(*_ROUTE))).withColumn("text", text)
+    found = _search(cut.drop("words"), window, tasks=n_shards)
+    if n_salted:
+        n_shards = max(n_shards, math.ceil(n_salted * window / SEGMENTS_PER_SHARD))
         anywhere = F.when(F.col("text").isNull(), F.col("doc_id"))
         again = found.select("*", _shard(n_shards, "text", anywhere), F.lit(False).alias("salted"))
         found = _search(again, window, tasks=None)
-    return found.groupBy(key).agg(F.collect_set(F.struct("start", "stop")).alias("spans"))
+    return found.groupBy(_key()).agg(F.collect_set(F.struct("start", "stop")).alias("spans"))
 
 
 def _without(text: Column, spans: Column) -> Column:
