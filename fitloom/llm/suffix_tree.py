@@ -106,9 +106,10 @@ class SuffixTreeModel:
         parts = local_table(spark, zip(salted, sharding.parts[salted]), "shard int, parts int")
         each_part = F.explode(F.sequence(F.lit(0), F.coalesce(F.col("parts") - 1, F.lit(0))))
         counts = lookup(self.counts, parts, "shard").withColumn("part", each_part).drop("parts")
+        # Shards are placed by number, because hashing so few keys would put several in one task and none in others.
         together = (
             counts.unionByName(tokens, allowMissingColumns=True)
-            .repartition(2 * int(sharding.parts.sum()), "shard", "part")
+            .repartitionById(int(sharding.parts.sum()), F.col("shard") + F.col("part"))
             .sortWithinPartitions("shard", "part", F.col("counts").isNull())
         )
         in_shards = map_partitions(together, lambda rows: _score_shards(rows, shared.value[0]), _SCORES_IN_SHARD)
@@ -134,7 +135,7 @@ def fit_suffix_tree(
     """
     if not (0 < discount < 1 and prior > 0 and min_share > 0):
         raise ValueError("discount must lie between 0 and 1, and prior and min_share must be positive.")
-    texts = docs.select(or_empty("text").alias("text"))
+    texts = stored(docs.select(or_empty("text").alias("text")))
     tree, sharding = _candidate_contexts(texts, max_depth, min_share)
     counts = stash(_count_next_words(texts, tree, sharding))
     totals, variety = _sum_by_state(counts, tree, lambda shard, codes, states, n: [n, np.ones(len(n))], 2)
