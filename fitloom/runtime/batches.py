@@ -19,6 +19,8 @@ from fitloom.runtime.frames import ColumnOrName, column
 from fitloom.runtime.session import parallelism, ship_package
 
 MERGE_FAN_IN = 32
+# Beyond this many tasks in a stage, each works through several groups in turn.
+MAX_TASKS = 100_000
 PICKLED = StructType().add("part", IntegerType()).add("payload", BinaryType())
 
 
@@ -157,7 +159,7 @@ def map_groups(
             yield from work(pa.Table.from_batches(waiting), np.zeros(1, dtype=np.int64))
 
     key_columns = [column(key) for key in keys]
-    clustered = df.repartition(tasks, *key_columns) if tasks else df.repartition(*key_columns)
+    clustered = df.repartition(min(tasks, MAX_TASKS), *key_columns) if tasks else df.repartition(*key_columns)
     return map_partitions(clustered.sortWithinPartitions(*key_columns, *map(column, order_by)), whole_groups, schema)
 
 
