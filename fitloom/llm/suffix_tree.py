@@ -17,17 +17,26 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitloom.llm import blocks
 from fitloom.llm.contexts import ROOT, ContextTree, CountShard, Smoothing, Tokens
 from fitloom.llm.expressions import or_empty
 from fitloom.operators.joins import lookup
-from fitloom.runtime.batches import MERGE_FAN_IN, each_group, map_batches, map_groups, map_partitions, run_starts
+from fitloom.runtime.batches import (
+    MAX_TASKS,
+    MERGE_FAN_IN,
+    each_group,
+    map_batches,
+    map_groups,
+    map_partitions,
+    run_starts,
+)
 from fitloom.runtime.frames import local_table
 from fitloom.runtime.session import parallelism
 from fitloom.runtime.storage import stash, stored
+from fitloom.sources.versioned import ModelStates
 
 TOKENS_PER_SHARD = 4_000_000
 _TOKENS_PER_STEP = 400_000
@@ -89,6 +98,21 @@ class SuffixTreeModel:
         """The number of tokens that the model learned from."""
         return int(self.smoothing.totals[ROOT])
 
+    def save(self, folder: str) -> None:
+        """Write the counts as a table and the tree beside it, in a new folder."""
+        self.counts.write.parquet(f"{folder}/counts")
+        smoothing = {name: value for name, value in vars(self.smoothing).items() if name != "tree"}
+        arrays = smoothing | vars(self.smoothing.tree) | {"parts": self.sharding.parts, "kept": self.kept}
+        ModelStates(self.counts.sparkSession, folder).save(0, arrays)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "SuffixTreeModel":
+        """Read what ``save`` wrote."""
+        counts, saved = spark.read.parquet(f"{folder}/counts"), ModelStates(spark, folder).latest()
+        tree = ContextTree(saved["hashes"], saved["parents"], saved["depths"])
+        smoothing = Smoothing(tree, saved["totals"], saved["variety"], saved["discount"].item(), saved["prior"].item())
+        return cls(counts, _Sharding(saved["parts"]), smoothing, saved["kept"])
+
     def score(self, docs: DataFrame) -> DataFrame:
         """One row per input row: ``doc_id``, ``n_tokens``, ``n_known``, ``base_score`` and ``score``.
 
@@ -109,7 +133,7 @@ class SuffixTreeModel:
         # Shards are placed by number, because hashing so few keys would put several in one task and none in others.
         together = (
             counts.unionByName(tokens, allowMissingColumns=True)
-            .repartitionById(int(sharding.parts.sum()), F.col("shard") + F.col("part"))
+            .repartitionById(min(int(sharding.parts.sum()), MAX_TASKS), F.col("shard") + F.col("part"))
             .sortWithinPartitions("shard", "part", F.col("counts").isNull())
         )
         in_shards = map_partitions(together, lambda rows: _score_shards(rows, shared.value[0]), _SCORES_IN_SHARD)

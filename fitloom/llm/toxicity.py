@@ -14,7 +14,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitloom.functions import draws
@@ -24,6 +24,7 @@ from fitloom.runtime.batches import apply_arrow
 from fitloom.runtime.frames import ColumnOrName, column
 from fitloom.runtime.noise import random_bits
 from fitloom.runtime.storage import pin
+from fitloom.sources.versioned import ModelStates
 
 HASH_BITS = 24
 STEM_LETTERS = (4, 6, 8)
@@ -60,6 +61,16 @@ class ToxicityModel:
     buckets: np.ndarray
     machine: FactorizationMachine
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the model to a new folder."""
+        ModelStates(spark, folder).save(0, vars(self.machine) | {"buckets": self.buckets})
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "ToxicityModel":
+        """Read what ``save`` wrote."""
+        saved = ModelStates(spark, folder).latest()
+        return cls(saved.pop("buckets"), FactorizationMachine(**saved))
+
     def score(self, text: ColumnOrName = "text") -> Column:
         """The probability that each whole text is toxic. A null or empty text scores like one without known terms."""
         return blocks.apply_blocks(

@@ -1,12 +1,13 @@
 import math
 import random
 from collections import Counter, defaultdict
+from itertools import product
 
 import pytest
 
 from fitloom.llm import suffix_tree
-from fitloom.llm.suffix_tree import fit_suffix_tree
-from tests.llm.corpora import lower, words
+from fitloom.llm.suffix_tree import SuffixTreeModel, fit_suffix_tree
+from tests.llm.corpora import bag, lower, words
 
 END = ""
 
@@ -85,10 +86,19 @@ def test_only_contexts_that_predict_are_kept(documents):
     assert likely.base_score == unlikely.base_score and likely.score > likely.base_score > unlikely.score
 
 
-def test_next_word_probabilities_sum_to_one():
-    tree = PlainTree(["a b c a b d a b c", "b c a b"] * 3, 2, 0.01)
-    for context in tree.counts:
-        assert sum(tree.chance(token, context) for token in [*tree.counts[()], "unknown"]) == pytest.approx(1)
+def test_a_saved_model_scores_the_same_in_any_layout(spark, documents, odd_rows, tmp_path):
+    model = fit_suffix_tree(documents(odd_rows[:60]))
+    model.save(str(tmp_path))
+    again = SuffixTreeModel.load(spark, str(tmp_path)).score(documents(odd_rows).repartition(3))
+    assert bag(again.collect()) == bag(model.score(documents(odd_rows)).collect())
+
+
+def test_the_probabilities_of_all_texts_sum_to_one(documents):
+    training = ["", "a", "a b", "b", "a b", "a b", "b b"] * 20
+    model = fit_suffix_tree(documents(list(enumerate(training))), max_depth=2)
+    texts = [" ".join(own) for length in range(8) for own in product(["a", "b", "unknown"], repeat=length)]
+    scores = model.score(documents(list(enumerate(texts)))).collect()
+    assert model.kept.sum() > 3 and sum(10**row.score for row in scores) == pytest.approx(1, abs=1e-5)
 
 
 def test_empty_tables(documents):

@@ -6,7 +6,7 @@ import pytest
 
 from fitloom.llm import toxicity
 from fitloom.llm.factorization import FactorizationMachine, FeatureSets, fit_machine
-from fitloom.llm.toxicity import fit_toxicity
+from fitloom.llm.toxicity import ToxicityModel, fit_toxicity
 from tests.llm.corpora import bag, prose
 
 LABELS = "doc_id bigint, toxic int"
@@ -45,11 +45,13 @@ def test_pairs_are_learned_that_weights_alone_miss(documents):
     assert accuracy(fit_toxicity(docs, training, n_factors=0), docs, labels[:600]) < 0.9
 
 
-def test_odd_rows_get_the_score_of_their_text(documents, odd_rows):
+def test_odd_rows_get_the_score_of_their_text(spark, documents, odd_rows, tmp_path):
     rng, forms = random.Random(7), [insult + ending for insult in SLURS for ending in ("", "r", "ry")]
     rows, labels = corpus(rng, 600, lambda: ([rng.choice(forms)], True) if rng.random() < 0.15 else ([], False))
     labels += [(None, 1), (1, None), labels[2], (99_999, 1)]
     model = fit_toxicity(documents(rows + [rows[0], (None, "x"), (3, None)]), documents(labels, LABELS), max_rows=500)
+    model.save(spark, str(tmp_path))
+    model = ToxicityModel.load(spark, str(tmp_path))
     toxic = [(1, "«GROBNIK»!"), (2, "you,snurfles"), (None, prose(rng, 20_000) + " plonkid")]
     assert bag(model.drop_toxic(documents(odd_rows + toxic)).collect()) == bag(documents(odd_rows).collect())
     (score,) = {row[0] for row in documents([(1, None), (2, ""), (3, "unseen")]).select(model.score()).collect()}
