@@ -125,5 +125,6 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
     firsts = _groups(docs, shingle_words, max_distance)[1].select(F.col("first").alias(key))
     hashable = [column(field.name) for field in docs.schema if "map<" not in field.dataType.simpleString()]
     numbered = F.row_number().over(Window.partitionBy(key).orderBy(F.xxhash64(*hashable)))
-    single = docs.withColumn(key, row_key()).withColumn(copy, numbered).where(F.col(copy) == 1)
-    return single.join(firsts, key, "left_semi").drop(key, copy)
+    # With exactly the same type on both sides, the join shares the window's shuffle.
+    keyed = docs.withColumn(key, row_key().cast(firsts.schema[key].dataType))
+    return keyed.withColumn(copy, numbered).where(F.col(copy) == 1).join(firsts, key).drop(key, copy)
