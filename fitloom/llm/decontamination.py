@@ -98,7 +98,7 @@ def contamination_report(docs: DataFrame, benchmark: DataFrame, window: int = 10
     )
     n_words = expressions.word_count("text", WORD)
     report = docs.select("doc_id", row_key().alias("key"), n_words.alias("n_words")).join(hits, "key", "left")
-    report = report.withColumn("spans", expressions.merged(F.coalesce("spans", F.array()), F.col("n_words")))
+    report = report.withColumn("spans", expressions.merged(F.col("spans")))
     n_hit, item_ids = expressions.total_length(F.col("spans")), F.coalesce("item_ids", F.array())
     return report.select("doc_id", "n_words", "spans", n_hit.alias("n_hit"), item_ids.alias("item_ids"))
 

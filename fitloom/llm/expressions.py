@@ -41,9 +41,10 @@ def uncovered(spans: Column, size: Column) -> Column:
     return F.filter(between, lambda gap: gap["start"] < gap["stop"])
 
 
-def merged(spans: Column, size: Column) -> Column:
-    """``spans`` in order, with those that touch or overlap made one."""
-    return bind(uncovered(spans, size), lambda gaps: uncovered(gaps, size))
+def merged(spans: Column) -> Column:
+    """``spans`` in order, with those that touch or overlap made one. Null has none."""
+    beyond_all = F.lit(2**31 - 1)
+    return bind(uncovered(F.coalesce(spans, F.array()), beyond_all), lambda gaps: uncovered(gaps, beyond_all))
 
 
 def total_length(spans: Column) -> Column:

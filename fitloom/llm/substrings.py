@@ -167,7 +167,7 @@ def remove_repeats(docs: DataFrame, window: int = 13) -> DataFrame:
     )
     rows = rows.join(_repeated_spans(rows.select("key", "text"), window), "key", "left")
     rows = rows.withColumn("n_words", expressions.word_count("text"))
-    rows = rows.withColumn("removed", expressions.merged(F.coalesce("spans", F.array()), F.col("n_words")))
+    rows = rows.withColumn("removed", expressions.merged(F.col("spans")))
     rebuilt = {
         "doc_id": F.col("key.doc_id"),
         "text": F.when(F.size("removed") > 0, _without(F.col("text"), F.col("removed"))).otherwise(F.col("text")),
