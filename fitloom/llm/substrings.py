@@ -29,7 +29,7 @@ from fitloom.runtime.frames import cached, column
 from fitloom.runtime.session import parallelism
 from fitloom.runtime.storage import pin
 
-SEGMENTS_PER_SHARD = 64_000
+SEGMENTS_PER_SHARD = 32_000
 SEGMENTS_PER_ANCHOR = 16_000
 _SAMPLED_PER_CROWD = 200
 _ROUTE = ("start", "stop", "shard", "salted")
@@ -85,6 +85,8 @@ def _search(rows: DataFrame, window: int, tasks: int | None) -> DataFrame:
         for shard in each_group(table, starts):
             if shard["text"].null_count < shard.num_rows:
                 yield from _search_shard(shard.filter(shard["text"].is_valid()), window)
+        # A worker outlives its task, and Arrow would hold on to all the memory that it ever needed.
+        pa.default_memory_pool().release_unused()
 
     return map_groups(rows, ["shard"], [], search_each, _ROWS, tasks)
 
