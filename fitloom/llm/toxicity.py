@@ -26,7 +26,7 @@ from fitloom.runtime.noise import random_bits
 from fitloom.runtime.storage import pin
 from fitloom.sources.versioned import ModelStates
 
-HASH_BITS = 24
+HASH_BITS = 31
 STEM_LETTERS = (4, 6, 8)
 _SEPARATORS = blocks.WHITE_SPACE + string.punctuation.encode()
 _OTHER_PUNCTUATION = "«»‹›“”„‘’‚¡¿…–— "
