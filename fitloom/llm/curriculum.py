@@ -53,11 +53,13 @@ def _with_targets(sources: DataFrame, volume: float, max_epochs: float) -> DataF
     weight, and that level is the highest of those that capping each leading part of this order would give.
     """
     cap = F.col("source_size") * float(max_epochs)
-    size, weight, n_sources = sources.agg(F.sum("source_size"), F.sum("weight"), F.count("*")).first()
+    size, n_sources = sources.agg(F.sum("source_size"), F.count("*")).first()
     filling = sources.where("weight > 0").withColumns({"cap": cap, "full_at": cap / F.col("weight")})
     sums = {"caps": running_sum("cap"), "weights": running_sum("weight")}
     filling = filling.withColumn("name", F.col("source.name"))
     filling = scan(filling, sums, ["full_at", "name"], max_group_rows=n_sources)
+    # Summed in this fixed order, the weights give the same last digits in every run.
+    weight = filling.agg(F.max("weights")).first()[0]
     tokens_left = volume * (size or 0) - (F.col("caps") - F.col("cap"))
     weight_left = F.greatest((weight or 0) - (F.col("weights") - F.col("weight")), "weight")
     level = filling.agg(F.max(tokens_left / weight_left)).first()[0] or 0.0
