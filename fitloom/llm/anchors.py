@@ -22,7 +22,7 @@ from fitloom.runtime.storage import stored
 TEXT_BYTES_PER_BUCKET = 24 << 20
 _ENTRIES_PER_STEP = 300_000
 _LOW_HALF = np.uint64(0xFFFFFFFF)
-_LISTED = {"check": "int", "doc_id": "bigint", "digest": "int", "start": "int", "windows": "smallint"}
+_LISTED = {"check": "int", "doc_id": "bigint", "digest": "bigint", "start": "int", "windows": "smallint"}
 
 
 def _segments(texts: pa.Array, window: int) -> tuple[np.ndarray, ...]:
@@ -105,5 +105,5 @@ def repeated_segments(texts: DataFrame, window: int) -> DataFrame:
 
     schema = "bucket int, part int, " + ", ".join(f"`{name}` array<{kind}>" for name, kind in _LISTED.items())
     listed = blocks.map_blocks(texts, lambda rows: _by_bucket(rows, window, n_buckets), schema)
-    result = "anchor bigint, doc_id bigint, digest int, start int, stop int"
+    result = "anchor bigint, doc_id bigint, digest bigint, start int, stop int"
     return map_groups(listed, ["bucket", "part"], [], keep_repeated, result, n_buckets if n_buckets > usual else None)

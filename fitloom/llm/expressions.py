@@ -52,9 +52,18 @@ def total_length(spans: Column) -> Column:
     return F.aggregate(spans, F.lit(0).cast("long"), lambda total, span: total + span["stop"] - span["start"])
 
 
-def row_key() -> Column:
-    """What results are joined back on: the id and a digest of the text. It works for null and repeated ids too."""
-    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.hash(or_empty("text")).alias("digest"))
+def row_key(by_text: bool = True) -> Column:
+    """What results are joined back on: the id and a 64-bit digest of the text, so null and repeated ids work too.
+
+    Where every row has an id of its own, ``by_text=False`` gives a constant digest, which costs nothing to shuffle.
+    """
+    digest = F.xxhash64(or_empty("text")) if by_text else F.lit(0).cast("long")
+    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), digest.alias("digest"))
+
+
+def has_shared_ids(docs: DataFrame) -> bool:
+    """Whether any ``doc_id``, null included, occurs in more than one row."""
+    return docs.groupBy(F.col("doc_id").cast("long")).count().where("count > 1").count() > 0
 
 
 def unused_name(df: DataFrame, name: str) -> str:

@@ -35,7 +35,7 @@ _SAMPLED_PER_CROWD = 200
 _ROUTE = ("start", "stop", "shard", "salted")
 _ADDED = ("n_words", "n_removed", "removed")
 # A row with a text is still to be searched; one without is a match.
-_ROWS = "doc_id bigint, digest int, start int, stop int, text string"
+_ROWS = "doc_id bigint, digest bigint, start int, stop int, text string"
 
 
 def _search_shard(rows: pa.Table, window: int) -> Iterator[dict]:
@@ -163,7 +163,7 @@ def remove_repeats(docs: DataFrame, window: int = 13) -> DataFrame:
     kept = [name for name in docs.columns if name.lower() not in _ADDED]
     others = {name: f"carried{number}" for number, name in enumerate(kept) if name.lower() not in ("doc_id", "text")}
     rows = docs.select(
-        expressions.row_key().alias("key"),
+        expressions.row_key(by_text=expressions.has_shared_ids(docs)).alias("key"),
         F.col("text").cast("string").alias("text"),
         *(column(name).alias(alias) for name, alias in others.items()),
     )
