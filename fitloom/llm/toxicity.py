@@ -4,8 +4,9 @@ Besides a weight per term, the machine learns how pairs of terms act together, s
 group, which weights alone cannot express. A text's terms are its lower-cased words and their first few letters, which
 stand in for stems in any language. Each counts once, so that a single insult is not diluted by a long text.
 
-Spark extracts the terms of the labelled rows, tests every hash bucket for a link with the label and reduces the rows
-to the buckets that pass. Only that bounded summary is fitted in one place. Scoring needs no shuffle.
+Spark extracts the terms of the labelled rows, tests every hash bucket for a link with the label, and the common ones
+in pairs too, and reduces the rows to the buckets that pass. Only that bounded summary is fitted in one place. Scoring
+needs no shuffle.
 """
 
 import string
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 from fitloom.functions import draws
 from fitloom.llm import blocks
 from fitloom.llm.factorization import FactorizationMachine, FeatureSets, fit_machine
+from fitloom.llm.screening import places_in, telling_buckets
 from fitloom.runtime.batches import apply_arrow
 from fitloom.runtime.frames import ColumnOrName, column
 from fitloom.runtime.noise import random_bits
@@ -30,8 +32,6 @@ HASH_BITS = 31
 STEM_LETTERS = (4, 6, 8)
 _SEPARATORS = blocks.WHITE_SPACE + string.punctuation.encode()
 _OTHER_PUNCTUATION = "«»‹›“”„‘’‚¡¿…–— "
-# The value of the G statistic that a term unrelated to the label passes once in a hundred times.
-_SIGNIFICANT = 6.63
 # Imagined rows without terms, toxic and clean, which keep the fit defined however few labels there are.
 _PRIOR_ROWS = (0.1, 0.9)
 
@@ -43,17 +43,12 @@ def _term_sets(texts: pa.Array, known: np.ndarray | None = None) -> FeatureSets:
     stems = [random_bits(blocks.hash_strings(pc.utf8_slice_codeunits(forms, 0, n)), n) for n in STEM_LETTERS]
     buckets = (np.stack([blocks.hash_strings(forms), *stems]) >> np.uint64(64 - HASH_BITS)).astype(np.int64)
     buckets[pc.utf8_length(forms).to_numpy() < np.array([1, *STEM_LETTERS])[:, None]] = -1
-    terms = (buckets if known is None else _places_in(known, buckets))[:, words.codes]
+    terms = (buckets if known is None else places_in(known, buckets))[:, words.codes]
     cells = np.sort((blocks.owners_of(words.offsets) << HASH_BITS | terms)[terms >= 0])
     rows, features = np.divmod(cells[blocks.run_offsets(cells)[:-1]], 1 << HASH_BITS)
     return FeatureSets(features, np.searchsorted(rows, np.arange(len(texts) + 1)))
 
 
-def _places_in(known: np.ndarray, buckets: np.ndarray) -> np.ndarray:
-    places = np.searchsorted(known, buckets)
-    return np.where(np.append(known, -2)[places] == buckets, places, -1)
-
-
 @dataclass(frozen=True)
 class ToxicityModel:
     """The sorted hash ``buckets`` that matter, and the machine whose features they are."""
@@ -89,6 +84,7 @@ def fit_toxicity(
     max_rows: int = 50_000,
     max_terms: int = 16_384,
     max_cells: int = 2_000_000,
+    max_paired: int = 1024,
     n_factors: int = 8,
     l1: float = 0.5,
     l2: float = 2.0,
@@ -97,8 +93,8 @@ def fit_toxicity(
 
     Three bounds keep the fit the same size for any corpus: a sample of ``max_rows`` labelled ids, drawn by hash; the
     ``max_terms`` buckets most clearly linked with the label; and about ``max_cells`` occurrences of those buckets, to
-    which the rows that have most are thinned, with weights that make up for it. A term that says nothing about the
-    label except in a pair is not learned. ``n_factors=0`` gives the plain linear model.
+    which the rows that have most are thinned, with weights that make up for it. Terms that say nothing about the label
+    except in a pair are sought among the ``max_paired`` commonest. ``n_factors=0`` gives the plain linear model.
 
     Rows with a null id or label are not learned from. An id labelled both ways is toxic. Texts with the same terms
     and label count once, so copies cannot take over. Without labelled rows, every text scores 0.1.
@@ -114,10 +110,10 @@ def fit_toxicity(
     terms = blocks.apply_blocks(term_lists, "array<int>", "text")
     examples = pin(labelled.select(terms.alias("terms"), "toxic").distinct())
     n_toxic, n_rows = (value or 0 for value in examples.agg(F.sum("toxic"), F.count("*")).first())
-    buckets = _linked_buckets(examples, F.lit(n_toxic), F.lit(n_rows), max_terms)
+    buckets = telling_buckets(examples, n_toxic, n_rows, max_terms, max_paired)
 
     def known_only(lists: pa.Array) -> pa.Array:
-        places = _places_in(buckets, blocks.from_lists(lists))
+        places = places_in(buckets, blocks.from_lists(lists))
         offsets = blocks.offsets_of(places >= 0)[blocks.offsets_of(blocks.list_sizes(lists))]
         return blocks.as_lists(places[places >= 0], offsets)
 
@@ -128,18 +124,3 @@ def fit_toxicity(
     sets = FeatureSets(blocks.from_lists(tallies[0]), blocks.offsets_of(np.append(blocks.list_sizes(tallies[0]), 0)))
     toxic, clean = (np.append(tallies[1 + side].to_numpy(), prior) for side, prior in enumerate(_PRIOR_ROWS))
     return ToxicityModel(buckets, fit_machine(sets, toxic, clean, len(buckets), n_factors, l1, l2))
-
-
-def _linked_buckets(examples: DataFrame, all_toxic: Column, all_rows: Column, max_terms: int) -> np.ndarray:
-    """The buckets whose presence depends most clearly on the label by a G-test, sorted."""
-
-    def log_likelihood(toxic: Column, total: Column) -> Column:
-        return sum(F.when(n > 0, n * F.log(n / total)).otherwise(0.0) for n in (toxic, total - toxic))
-
-    occurrences = examples.select(F.explode("terms").alias("bucket"), "toxic")
-    counts = occurrences.groupBy("bucket").agg(F.sum("toxic").alias("toxic"), F.count("*").alias("n"))
-    toxic, n = F.col("toxic"), F.col("n")
-    apart = log_likelihood(toxic, n) + log_likelihood(all_toxic - toxic, all_rows - n)
-    tested = counts.withColumn("g", 2 * (apart - log_likelihood(all_toxic, all_rows))).where(F.col("g") >= _SIGNIFICANT)
-    best = tested.orderBy(F.desc("g"), "bucket").limit(max_terms).toArrow()
-    return np.sort(best["bucket"].to_numpy())

@@ -1,5 +1,5 @@
 import random
-from itertools import combinations
+from itertools import combinations, cycle, product
 
 import numpy as np
 import pytest
@@ -45,6 +45,22 @@ def test_pairs_are_learned_that_weights_alone_miss(documents):
     assert accuracy(fit_toxicity(docs, training, n_factors=0), docs, labels[:600]) < 0.9
 
 
+def test_terms_are_learned_that_say_nothing_alone(documents):
+    rng, insults = random.Random(17), list(SLURS)[:2]
+    pairs = cycle(product(insults, [SLURS[insult] for insult in insults]))
+
+    def plant():
+        insult, group = next(pairs)
+        return [insult, group], SLURS[insult] == group
+
+    rows, labels = corpus(rng, 1600, plant)
+    docs, training = documents(rows), documents(labels[400:], LABELS)
+    paired, single = fit_toxicity(docs, training), fit_toxicity(docs, training, max_paired=0)
+    assert accuracy(paired, docs, labels[:400]) > 0.99 and accuracy(single, docs, labels[:400]) < 0.6
+    # The four words, each with two stems, and none of the filler.
+    assert len(set(paired.buckets) - set(single.buckets)) == 12
+
+
 def test_odd_rows_get_the_score_of_their_text(spark, documents, odd_rows, tmp_path):
     rng, forms = random.Random(7), [insult + ending for insult in SLURS for ending in ("", "r", "ry")]
     rows, labels = corpus(rng, 600, lambda: ([rng.choice(forms)], True) if rng.random() < 0.15 else ([], False))
