@@ -1,4 +1,4 @@
-"""Run a corpus report from the command line: ``python -m fitloom.llm JOB INPUT_DIR OUTPUT_DIR [--set NAME=VALUE]``."""
+"""Run a corpus job from the command line: ``python -m fitloom.llm JOB INPUT_DIR OUTPUT_DIR [--set NAME=VALUE]``."""
 
 from fitloom.__main__ import main
 from fitloom.llm.jobs import JOBS

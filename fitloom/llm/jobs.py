@@ -1,4 +1,4 @@
-"""Ready-made reports with a row per document. Each takes a session and the folder that holds the tables."""
+"""Ready-made jobs, most with a row per document. Each takes a session and the folder that holds its input."""
 
 import os
 
@@ -6,14 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitloom.llm import expressions
+from fitloom.llm.chat import expand_replies
 from fitloom.llm.curriculum import assign_positions
 from fitloom.llm.decontamination import contamination_report
+from fitloom.llm.derivatives import write_derivatives
 from fitloom.llm.simhash import near_duplicate_groups
 from fitloom.llm.substrings import remove_repeats
 from fitloom.llm.suffix_tree import fit_suffix_tree
+from fitloom.llm.syncmers import ClosedSyncmers
 from fitloom.llm.token_counts import BytePairCounter
 from fitloom.llm.toxicity import ToxicityModel, fit_toxicity
 from fitloom.operators.ordering import position, scan
+from fitloom.runtime.frames import local_table
 from fitloom.runtime.storage import pin, stash
 from fitloom.sources.tables import read_table
 
@@ -118,6 +122,21 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str, k=ClosedSyncmers.k, s=ClosedSyncmers.s) -> DataFrame:
+    """Give every document its closed-syncmer fingerprint, which can be matched later without the text."""
+    return read_texts(spark, data_dir).select("doc_id", ClosedSyncmers(k, s).fingerprint("text").alias("fingerprint"))
+
+
+def chat_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turn every assistant turn of the conversations into a formatted training example with its loss mask."""
+    return expand_replies(read_table(spark, data_dir, "conversations"))
+
+
+def archive_derivatives(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
+    """Write WAT and WET files for the WARC files of the input folder, and count their records."""
+    return local_table(spark, write_derivatives(spark, data_dir, output_dir).items(), "folder string, n_records bigint")
+
+
 JOBS = (
     language_model_scores,
     benchmark_contamination,
@@ -126,4 +145,7 @@ JOBS = (
     repeated_passages,
     document_token_counts,
     simhash_groups,
+    document_fingerprints,
+    chat_examples,
+    archive_derivatives,
 )

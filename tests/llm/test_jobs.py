@@ -5,12 +5,14 @@ from collections import Counter
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from fitloom.llm import jobs
+from fitloom.llm.chat import INSTRUCTION_TEMPLATE
 from fitloom.plans.catalogue import sql_of
 from tests.comparing import assert_close, assert_same_table, run_sql
-from tests.llm.corpora import words
+from tests.llm.corpora import bag, words
 from tests.llm.test_curriculum import plain_targets
 from tests.llm.test_simhash import plain_components
 from tests.llm.test_suffix_tree import PlainTree
@@ -84,3 +86,16 @@ def test_groups_equal_those_of_all_pairs(report):
     rows = report(jobs.simhash_groups)
     expected, _ = plain_components(list(zip(rows.doc_id, rows.text)))
     assert list(zip(rows.fingerprint, rows.component_id)) == [(f"{bits % 2**64:016x}", c) for _, bits, c in expected]
+
+
+def test_equal_texts_have_equal_fingerprints(report):
+    rows = report(jobs.document_fingerprints).fillna({"text": ""})
+    assert (rows.groupby("text").fingerprint.nunique() == 1).all()
+    assert rows.fingerprint.nunique() > 0.95 * rows.text.nunique()
+
+
+def test_every_reply_is_trained_in_exactly_one_example(spark, folder):
+    turns = pd.read_parquet(f"{folder}/conversations.parquet").fillna({"text": ""})
+    masked = F.substring("text", F.col("loss_start") + 1, F.col("loss_stop") - F.col("loss_start"))
+    trained = jobs.chat_examples(spark, folder).select("conv_id", INSTRUCTION_TEMPLATE.unescape(masked))
+    assert bag(trained.collect()) == bag(turns.loc[turns.role == "assistant", ["conv_id", "text"]].to_numpy())
