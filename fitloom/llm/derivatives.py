@@ -15,6 +15,7 @@ _FROM_SOURCE = {
     "date": "WARC-Date",
     "source_block_digest": "WARC-Block-Digest",
     "source_payload_digest": "WARC-Payload-Digest",
+    "truncated": "WARC-Truncated",
 }
 
 
@@ -26,6 +27,8 @@ def _parsed_responses(records: DataFrame) -> DataFrame:
 
     values = {name: warc.header(field) for name, field in _FROM_SOURCE.items()}
     values["source_block_digest"] = F.coalesce(values["source_block_digest"], warc.digest(F.col("block")))
+    is_cut = F.octet_length("block") < warc.header("Content-Length").try_cast("long")
+    values["truncated"] = F.coalesce(values["truncated"], F.when(is_cut, "unspecified"))
     responses = records.select("headers", "block").where(F.lower(warc.header("WARC-Type")) == "response")
     carried = {"headers": warc.HEADERS} | dict.fromkeys(values, "string")
     schema = "".join(f"`{name}` {kind}, " for name, kind in carried.items()) + f"http {RESPONSE}"
@@ -59,8 +62,8 @@ def derive_records(records: DataFrame) -> DataFrame:
 
     Other kinds of record, and rows without headers, give nothing. A response that is null, unreadable or not text gives
     its metadata only, and an empty page an empty conversion. Headers that the source lacks are left out, but a missing
-    block digest is computed. Ids follow from the source, so repeated rows give repeated records. Further columns are
-    ignored.
+    block digest is computed. The records of a response that was cut short, by the crawler or in its file, carry
+    ``WARC-Truncated``. Ids follow from the source, so repeated rows give repeated records. Further columns are ignored.
     """
 
     def derived_id(kind: str) -> Column:
@@ -89,6 +92,7 @@ def derive_records(records: DataFrame) -> DataFrame:
         "WARC-Refers-To": "refers_to",
         "WARC-Concurrent-To": "concurrent_to",
         "WARC-Block-Digest": "block_digest",
+        "WARC-Truncated": "truncated",
         "Content-Type": "content_type",
     }
     values = {name: F.col(source) for name, source in headers.items()} | {"Content-Length": F.octet_length("block")}

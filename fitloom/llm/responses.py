@@ -1,8 +1,12 @@
 """Taking one archived HTTP response apart: status, headers, and the title, links and plain text of its page."""
 
+import codecs
 import html
 import re
 import zlib
+from collections.abc import Iterator
+
+import pyarrow as pa
 
 from fitloom.llm.warc import HEADERS, parse_fields
 
@@ -13,7 +17,13 @@ RESPONSE = (
 MAX_INFLATED_BYTES = 256 << 20
 
 _HEAD = re.compile(rb"HTTP/\S+ +(\d{3})[^\n]*\n((?:[^\r\n][^\n]*\n)*+)(?:\r?\n|\Z)")
-_CHUNK = re.compile(rb"\s*([0-9a-fA-F]{1,8})[^\n]*\n")
+_CHUNK = re.compile(rb"([0-9a-fA-F]{1,8})[ \t]*+(?:;[^\n]*+|\r?)\n")
+_CHUNK_END = re.compile(rb"\r?\n")
+_GZIP_START = b"\x1f\x8b"
+_ARROW_CODECS = {"br": "brotli", "zstd": "zstd"}
+_BYTE_ORDER_MARKS = {codecs.BOM_UTF8: "utf-8", codecs.BOM_UTF16_LE: "utf-16", codecs.BOM_UTF16_BE: "utf-16"}
+# Browsers read pages that declare these charsets as Windows-1252, and so such pages hold its quotes and dashes.
+_MEANT_AS_WINDOWS = ("ascii", "iso8859-1")
 _CHARSET = re.compile(rb"""charset\s*=\s*["']?([\w.:-]+)""", re.I)
 _PAGE_TYPES = ("text/html", "application/xhtml+xml")
 _HIDDEN = re.compile(r"<(?:!--.*?(?:-->|\Z)|(script|style|template|title)\b[^<>]*+>(.*?)(?:</\1\s*>|\Z))", re.I | re.S)
@@ -27,35 +37,63 @@ _GAPS = {slash + name: "\n" for name in _BLOCKS for slash in ("", "/")} | {"td":
 
 
 def _unchunked(body: bytes) -> bytes:
-    """The body without its chunk sizes. Some crawlers have removed them already and kept the header."""
+    """The body without its chunk sizes, as far as it goes.
+
+    Some crawlers remove the sizes and keep the header, so a body that does not begin with a whole chunk stays as it is.
+    """
     chunks, place = [], 0
     while (size := _CHUNK.match(body, place)) and (length := int(size[1], 16)):
-        place = size.end() + length
-        chunks.append(body[size.end() : place])
+        chunks.append(body[size.end() : size.end() + length])
+        if not (end := _CHUNK_END.match(body, size.end() + length)):
+            return b"".join(chunks) if place else body
+        place = end.end()
     return b"".join(chunks) if chunks or size else body
 
 
+def _inflated_pieces(body: bytes, coding: str) -> Iterator[bytes]:
+    if coding in _ARROW_CODECS:
+        stream = pa.CompressedInputStream(pa.BufferReader(body), _ARROW_CODECS[coding])
+        yield from iter(lambda: stream.read(1 << 18), b"")
+    elif coding in ("gzip", "x-gzip", "deflate"):
+        # Many servers send "deflate" without the zlib header, which names method 8 and is a multiple of 31.
+        is_wrapped = body.startswith(_GZIP_START) or (body[0] & 15 == 8 and int.from_bytes(body[:2]) % 31 == 0)
+        while body:
+            member = zlib.decompressobj(zlib.MAX_WBITS | 32 if is_wrapped or coding != "deflate" else -zlib.MAX_WBITS)
+            yield member.decompress(body, MAX_INFLATED_BYTES + 1)
+            body = member.unused_data if member.unused_data.startswith(_GZIP_START) else b""
+    else:
+        raise ValueError(f"unknown content encoding {coding}")
+
+
 def _payload(body: bytes, headers: dict[str, str]) -> bytes:
     if "chunked" in headers.get("transfer-encoding", ""):
         body = _unchunked(body)
     coding = headers.get("content-encoding") or "identity"
-    if coding == "identity":
+    if coding == "identity" or not body:
         return body
-    if coding not in ("gzip", "x-gzip", "deflate"):
-        raise ValueError(f"unknown content encoding {coding}")
-    body = zlib.decompressobj(zlib.MAX_WBITS | 32).decompress(body, MAX_INFLATED_BYTES + 1)
-    if len(body) > MAX_INFLATED_BYTES:
-        raise ValueError(f"the payload inflates to more than {MAX_INFLATED_BYTES} bytes")
-    return body
+    inflated = bytearray()
+    for piece in _inflated_pieces(body, coding):
+        if len(inflated) + len(piece) > MAX_INFLATED_BYTES:
+            raise ValueError(f"the payload inflates to more than {MAX_INFLATED_BYTES} bytes")
+        inflated += piece
+    return bytes(inflated)
+
+
+def _charset(payload: bytes, content_type: str) -> str:
+    """The charset that a byte order mark names, else the header, else the page itself, else UTF-8."""
+    if marked := _BYTE_ORDER_MARKS.get(payload[:3]) or _BYTE_ORDER_MARKS.get(payload[:2]):
+        return marked
+    declared = _CHARSET.search(content_type.encode()) or _CHARSET.search(payload, 0, 2048)
+    name = codecs.lookup(declared[1].decode()).name if declared else "utf-8"
+    return "cp1252" if name in _MEANT_AS_WINDOWS else name
 
 
 def _decoded(payload: bytes, content_type: str) -> str:
-    declared = _CHARSET.search(content_type.encode()) or _CHARSET.search(payload, 0, 2048)
-    if declared and declared[1].lower() != b"utf-8":
-        try:
-            payload = payload.decode(declared[1].decode(), "replace").encode("utf-8", "replace")
-        except (LookupError, ValueError):
-            pass
+    try:
+        if (charset := _charset(payload, content_type)) != "utf-8":
+            payload = payload.decode(charset, "replace").encode("utf-8", "replace")
+    except (LookupError, ValueError):
+        pass
     return payload.decode("utf-8-sig", "replace")
 
 
@@ -96,5 +134,5 @@ def parse_response(block: bytes | None) -> dict:
     try:
         text = _decoded(_payload(block[head.end() :], headers), content_type)
         return response | (_read_page(text) if media_type in _PAGE_TYPES else {"text": text})
-    except (ValueError, zlib.error) as error:
+    except (ValueError, OSError, zlib.error) as error:
         return response | {"problem": str(error)}

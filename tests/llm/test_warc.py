@@ -4,11 +4,14 @@ import gzip
 import hashlib
 import json
 import time
+import zlib
 
+import pyarrow as pa
 import pytest
 
-from fitloom.llm import warc
-from fitloom.llm.derivatives import derive_records, write_derivatives
+from fitloom.llm import responses, warc
+from fitloom.llm.derivatives import derive_records
+from fitloom.llm.jobs import archive_derivatives
 from fitloom.llm.responses import parse_response
 
 RECORDS = f"headers {warc.HEADERS}, block binary"
@@ -17,6 +20,14 @@ PAGE = """<!DOCTYPE html><html><head><title>Caf&eacute;
 <script>var a = "</p><a href='/no'>";</script></head><body><!-- <p>hidden</p> --><h1>Café</h1><p>1 < 2 &lt;b&gt;,
 <A title="a>b" HREF='/x?a=1&amp;b=2'>so</a> <b>it</b> goes<br>on<img src=pic.png></p><table><tr><td>a</td><td>b</td>"""
 TEXT = "Café\n1 < 2 <b>,\nso it goes\non\na b"
+PACKERS = [
+    ("gzip", gzip.compress),
+    ("gzip", lambda body: gzip.compress(body[:50]) + gzip.compress(body[50:]) + b"\r\n"),
+    ("deflate", zlib.compress),
+    ("deflate", lambda body: zlib.compress(body, wbits=-zlib.MAX_WBITS)),
+    ("br", lambda body: pa.compress(body, "brotli", asbytes=True)),
+    ("zstd", lambda body: pa.compress(body, "zstd", asbytes=True)),
+]
 
 
 def http(body, *headers):
@@ -29,6 +40,10 @@ def record(kind, name, block, *more):
     return "\r\n".join(lines).encode() + block + b"\r\n\r\n"
 
 
+def packed_page(coding, packed):
+    return http(packed, "Content-Type: text/html", f"Content-Encoding: {coding}")
+
+
 def chunked(body):
     return b"".join(b"%x\r\n%s\r\n" % (len(piece), piece) for piece in (body[:20], body[20:], b""))
 
@@ -54,6 +69,38 @@ def test_a_page_reads_the_same_however_it_was_sent(block):
     assert page["links"] == [("a", "/x?a=1&b=2"), ("img", "pic.png")] and page["metas"] == [("description", "A & B")]
 
 
+@pytest.mark.parametrize("coding, pack", PACKERS)
+def test_packed_pages_are_read_up_to_the_size_limit(monkeypatch, coding, pack):
+    assert parse_response(packed_page(coding, pack(PAGE.encode())))["text"] == TEXT
+    assert "problem" in parse_response(packed_page(coding, b"\xff" * 40))
+    monkeypatch.setattr(responses, "MAX_INFLATED_BYTES", 1 << 20)
+    assert "inflates" in parse_response(packed_page(coding, pack(b" " * (5 << 20))))["problem"]
+
+
+@pytest.mark.parametrize("text", ["Dear reader,\r\nhello", "2024\r\nwas long", "a\r\nlist of more than ten letters"])
+def test_a_text_that_was_unchunked_before_keeps_its_first_line(text):
+    assert parse_response(http(text.encode(), "Content-Type: text/plain", "Transfer-Encoding: chunked"))["text"] == text
+
+
+def test_chunks_with_extensions_are_read_as_far_as_they_go():
+    block = http(b"4;name=value\r\none \r\nff\r\ntwo", "Content-Type: text/plain", "Transfer-Encoding: chunked")
+    assert parse_response(block)["text"] == "one two"
+
+
+@pytest.mark.parametrize("sent, declared", [("cp1252", "ISO-8859-1"), ("utf-16", "utf-8"), ("utf-8-sig", "latin1")])
+def test_charsets_are_read_as_browsers_read_them(sent, declared):
+    block = http("“Café” – 5 €".encode(sent), f"Content-Type: text/plain; charset={declared}")
+    assert parse_response(block)["text"] == "“Café” – 5 €"
+
+
+def test_derivatives_of_a_cut_response_say_so(documents):
+    block = http(PAGE.encode())
+    marks = [("WARC-Truncated", "length"), ("Content-Length", "99999"), ("Content-Length", str(len(block)))]
+    rows = [([("WARC-Type", "response"), ("WARC-Record-ID", str(n)), mark], block) for n, mark in enumerate(marks)]
+    derived = derive_records(documents(rows, RECORDS)).orderBy("warc_type", "refers_to").collect()
+    assert [dict(row.headers).get("WARC-Truncated") for row in derived] == ["length", "unspecified", None] * 2
+
+
 @pytest.mark.parametrize("piece", ["<", "<a ", '<a "', "<!--", "<script", "<script>", "<a x='>", "&"])
 def test_broken_markup_takes_linear_time(piece):
     start = time.process_time()
@@ -72,7 +119,8 @@ def test_files_become_linked_derivatives(spark, tmp_path):
     (tmp_path / "in").mkdir()
     (tmp_path / "in/a.warc.gz").write_bytes(b"".join(map(gzip.compress, records)))
     (tmp_path / "in/b.warc").write_bytes(record("response", "nested", nested) + record("response", "blank", http(b"")))
-    assert write_derivatives(spark, str(tmp_path / "in"), str(tmp_path / "out")) == {"wat": 4, "wet": 3}
+    counts = archive_derivatives(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+    assert dict(counts.collect()) == {"wat": 4, "wet": 3}
 
     derived = {}
     for row in warc.read_warc(spark, str(tmp_path / "out")).collect():
