@@ -12,7 +12,7 @@ import pyarrow.fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fitloom.runtime.batches import each_group, map_batches, map_groups
+from fitloom.runtime.batches import MAX_TASKS, each_group, map_batches, map_groups
 from fitloom.runtime.frames import local_table
 from fitloom.runtime.session import parallelism
 from fitloom.runtime.storage import make_new_folder, pin, qualified
@@ -84,6 +84,12 @@ def write_files(files: DataFrame, folder: str) -> int:
     return write_bundles(files.select("path", "content"), folder, "path", effort, write)
 
 
+def _reading_tasks(listing: DataFrame) -> int:
+    """A task per large file or per bundle of small ones, so that a lost task has little to read again."""
+    n_files, effort = listing.agg(F.count("*"), F.sum(F.col("length") + _OPENING_COST_BYTES)).collect()[0]
+    return min(n_files, math.ceil((effort or 0) / BYTES_PER_FILE), MAX_TASKS)
+
+
 def map_files(
     spark: SparkSession, path: str, pattern: str, read: Callable[[str], Iterator[dict]], schema, stream: bool = False
 ) -> DataFrame:
@@ -99,7 +105,8 @@ def map_files(
         for uri in batch[0].to_pylist():
             yield from read(unquote(uri))
 
-    return map_batches(listing.select("_metadata.file_path").repartition(parallelism(spark)), read_each, schema)
+    tasks = max(parallelism(spark), 0 if stream else _reading_tasks(listing))
+    return map_batches(listing.select("_metadata.file_path").repartition(tasks), read_each, schema)
 
 
 def in_batches(named_contents: Iterable[tuple[str, bytes]]) -> Iterator[tuple[list[str], list[bytes]]]:
