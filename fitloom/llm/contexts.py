@@ -14,6 +14,9 @@ from fitloom.runtime.noise import random_bits
 ROOT = 0
 # No word is empty, so the hash of the empty string is free to mark the end of a text, and its start in a context.
 END = blocks.hash_strings(pa.array([""]))[0]
+NO_WORD = np.uint64(0)
+# With its only token left out, a context seen once has nothing to predict from, and so no divergence to test.
+MIN_COUNT = 2
 
 
 class Tokens:
@@ -32,6 +35,15 @@ class Tokens:
         """The tokens that lie ``distance`` before the places. The first text wraps round to the last ``END``."""
         return self.vocabulary[self.codes[places - distance]]
 
+    def older_words(self, depths: np.ndarray, max_depth: int) -> np.ndarray:
+        """Per token, the words before its context of ``depths`` words, latest first and padded with ``NO_WORD``."""
+        room = np.minimum(blocks.places_of(self.offsets) + 1, max_depth) - depths
+        older = np.full((len(self), max(max_depth, 1)), NO_WORD)
+        for step in range(max_depth):
+            places = np.flatnonzero(room > step)
+            older[places, step] = self.before(places - depths[places], step + 1)
+        return older
+
     def frequent_contexts(self, max_depth: int, share: float) -> Iterator[dict]:
         """The contexts that precede at least ``share`` of these tokens, depth by depth, from the empty one."""
         yield {"context": [0], "parent": [0], "word": [0], "depth": [0], "n": [len(self)]}

@@ -1,28 +1,35 @@
 """Language-model scores from a probabilistic suffix tree over words (Ron, Singer and Tishby, 1996).
 
-A context is kept if it is frequent and its next-word distribution diverges from that of its own suffix. Every token
-is predicted from the longest kept context that precedes it.
+A context is kept if it recurs and its next-word distribution diverges from that of its own suffix. Every token is
+predicted from the longest kept context that precedes it.
 
-Frequent contexts are few by definition, so every task holds the tree. The next-word counts grow with the corpus and
+Frequent contexts are few by definition, so every task holds their tree. Their next-word counts grow with the corpus and
 stay a table, sharded by the predicted word. Tokens travel to their shard, and their scores back, as one row of arrays
 per block of texts and shard. However many shards there are, that is at most a row per distinct word of a block. A shard
 with very common words is salted into parts.
+
+The other contexts grow with the corpus too. They and their counts are a second table, sharded by context. Tokens visit
+it as packed records, and those that find a context there go on to their word's shard to have their score corrected.
 """
 
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
+from itertools import groupby
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitloom.llm import blocks
-from fitloom.llm.contexts import ROOT, ContextTree, CountShard, Smoothing, Tokens
+from fitloom.llm.contexts import MIN_COUNT, NO_WORD, ROOT, ContextTree, CountShard, Smoothing, Tokens
 from fitloom.llm.expressions import or_empty
+from fitloom.llm.packing import Packer
+from fitloom.llm.rare_contexts import BELOW_STATES, BRANCHES, BranchShard, branches_of, grow_branches
 from fitloom.operators.joins import lookup
 from fitloom.runtime.batches import (
     MAX_TASKS,
@@ -35,16 +42,25 @@ from fitloom.runtime.batches import (
 )
 from fitloom.runtime.frames import local_table
 from fitloom.runtime.session import parallelism
-from fitloom.runtime.storage import stash, stored
+from fitloom.runtime.storage import pin, stash, stored
 from fitloom.sources.versioned import ModelStates
 
 TOKENS_PER_SHARD = 4_000_000
+# A task holds all tokens of a shard of branches at once, each with its context, so these shards are smaller.
+_BRANCH_SHARDS_PER_SHARD = 6
 _TOKENS_PER_STEP = 400_000
 # A block reports a context from this fraction of ``min_share``, so the reports on a frequent one add up to the rest.
 _REPORTED_FROM = 0.8
+# Words with this share of all tokens are broadcast, so that records can name them by rank.
+_RANKED_FROM = 2.5e-7
 _BY_WORD = "shard int, part int, words array<bigint>, sizes array<int>, states array<int>"
 _COUNTS = f"{_BY_WORD}, counts array<bigint>"
 _TOKENS = f"{_BY_WORD}, block bigint, texts array<smallint>, doc_ids array<bigint>"
+_PACKED = "shard int, part int, n_records int, records binary"
+_TOKEN = [("word", "<i8"), ("state", "<i4")]
+_ORIGIN = [("block", "<i8"), ("text", "<i2")]
+_CHANCE = [("chance", "<f8")]
+_HIT = np.dtype([*_TOKEN, *_ORIGIN, ("own", "<f8"), ("weight", "<f8")])
 _SUMS = {"n_tokens": "bigint", "n_known": "bigint", "base_score": "double", "score": "double"}
 _SCORES = "doc_id bigint, " + ", ".join(f"{name} {kind}" for name, kind in _SUMS.items())
 _SCORES_IN_SHARD = "block bigint, texts array<smallint>, doc_ids array<bigint>, " + ", ".join(
@@ -54,7 +70,7 @@ _SCORES_IN_SHARD = "block bigint, texts array<smallint>, doc_ids array<bigint>,
 
 @dataclass(frozen=True)
 class _Sharding:
-    """Which shard holds a word, and how many parts the tokens of each shard are salted into."""
+    """Which shard holds a word or a branch, and how many parts the tokens of each shard are salted into."""
 
     parts: np.ndarray
 
@@ -83,15 +99,49 @@ class _Sharding:
         }
         return columns, by_word[by_shard]
 
+    def packed(self, records: np.ndarray, keys: np.ndarray, packer: Packer) -> dict:
+        """One ``_PACKED`` row per shard, with the records whose keys it holds."""
+        shards = (keys % len(self.parts)).astype(np.min_scalar_type(len(self.parts)))
+        order = np.argsort(shards, kind="stable")
+        offsets = blocks.run_offsets(shards[order])
+        shards = shards[order[offsets[:-1]]].astype(np.int32)
+        return {
+            "shard": shards,
+            "part": TaskContext.get().partitionId() % self.parts[shards],
+            "n_records": np.diff(offsets),
+            "records": packer.pack(records.take(order), offsets),
+        }
+
+    def deal(self, rows: DataFrame) -> DataFrame:
+        """Place shards by number, because hashing so few keys would put several in one task and none in others."""
+        return rows.repartitionById(min(int(self.parts.sum()), MAX_TASKS), F.col("shard") + F.col("part"))
+
+    def meet(self, counts: DataFrame, tokens: DataFrame) -> DataFrame:
+        """The rows of tokens in each part of a shard, sorted behind a copy of that shard's counts."""
+        salted = np.flatnonzero(self.parts > 1)
+        parts = local_table(counts.sparkSession, zip(salted, self.parts[salted]), "shard int, parts int")
+        each_part = F.explode(F.sequence(F.lit(0), F.coalesce(F.col("parts") - 1, F.lit(0))))
+        counts = lookup(counts, parts, "shard").withColumn("part", each_part).drop("parts")
+        together = self.deal(counts.unionByName(tokens, allowMissingColumns=True))
+        return together.sortWithinPartitions("shard", "part", F.col("counts").isNull())
+
 
 @dataclass(frozen=True)
 class SuffixTreeModel:
-    """A fitted tree. ``kept`` says which states of ``smoothing.tree`` passed the divergence test."""
+    """A fitted tree. ``kept`` says which states of ``smoothing.tree`` passed the divergence test.
+
+    ``branches`` holds the rarer contexts, and ``n_contexts`` counts the kept ones of both kinds, with the empty one.
+    """
 
     counts: DataFrame
     sharding: _Sharding
     smoothing: Smoothing
     kept: np.ndarray
+    branches: DataFrame
+    branch_sharding: _Sharding
+    packer: Packer
+    max_depth: int
+    n_contexts: int
 
     @property
     def train_tokens(self) -> int:
@@ -99,11 +149,13 @@ class SuffixTreeModel:
         return int(self.smoothing.totals[ROOT])
 
     def save(self, folder: str) -> None:
-        """Write the counts as a table and the tree beside it, in a new folder."""
+        """Write the counts and the branches as tables and the tree beside them, in a new folder."""
         self.counts.write.parquet(f"{folder}/counts")
+        self.branches.write.parquet(f"{folder}/branches")
         smoothing = {name: value for name, value in vars(self.smoothing).items() if name != "tree"}
         arrays = smoothing | vars(self.smoothing.tree) | {"parts": self.sharding.parts, "kept": self.kept}
-        ModelStates(self.counts.sparkSession, folder).save(0, arrays)
+        arrays |= {"branch_parts": self.branch_sharding.parts, "extent": np.array([self.max_depth, self.n_contexts])}
+        ModelStates(self.counts.sparkSession, folder).save(0, arrays | {"common": self.packer.common})
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "SuffixTreeModel":
@@ -111,7 +163,8 @@ class SuffixTreeModel:
         counts, saved = spark.read.parquet(f"{folder}/counts"), ModelStates(spark, folder).latest()
         tree = ContextTree(saved["hashes"], saved["parents"], saved["depths"])
         smoothing = Smoothing(tree, saved["totals"], saved["variety"], saved["discount"].item(), saved["prior"].item())
-        return cls(counts, _Sharding(saved["parts"]), smoothing, saved["kept"])
+        branches = spark.read.parquet(f"{folder}/branches"), _Sharding(saved["branch_parts"]), Packer(saved["common"])
+        return cls(counts, _Sharding(saved["parts"]), smoothing, saved["kept"], *branches, *saved["extent"].tolist())
 
     def score(self, docs: DataFrame) -> DataFrame:
         """One row per input row: ``doc_id``, ``n_tokens``, ``n_known``, ``base_score`` and ``score``.
@@ -122,23 +175,40 @@ class SuffixTreeModel:
         """
         spark, sharding = docs.sparkSession, self.sharding
         shared = spark.sparkContext.broadcast((self.smoothing, self.kept))
+        packer = spark.sparkContext.broadcast(self.packer)
         # Stored rows come in the same order every time, so a retried task makes the same blocks with the same numbers.
         texts = stored(docs.select(F.col("doc_id").cast("long"), or_empty("text").alias("text")))
         texts = texts.withColumn("number", F.monotonically_increasing_id())
         tokens = blocks.map_blocks(texts, lambda rows: [_token_rows(rows, sharding, *shared.value)], _TOKENS)
-        salted = np.flatnonzero(sharding.parts > 1)
-        parts = local_table(spark, zip(salted, sharding.parts[salted]), "shard int, parts int")
-        each_part = F.explode(F.sequence(F.lit(0), F.coalesce(F.col("parts") - 1, F.lit(0))))
-        counts = lookup(self.counts, parts, "shard").withColumn("part", each_part).drop("parts")
-        # Shards are placed by number, because hashing so few keys would put several in one task and none in others.
-        together = (
-            counts.unionByName(tokens, allowMissingColumns=True)
-            .repartitionById(min(int(sharding.parts.sum()), MAX_TASKS), F.col("shard") + F.col("part"))
-            .sortWithinPartitions("shard", "part", F.col("counts").isNull())
+        hits = self._branch_hits(texts, shared, packer)
+        together = sharding.meet(self.counts, tokens.unionByName(hits, allowMissingColumns=True))
+        in_shards = map_partitions(
+            together, lambda rows: _score_shards(rows, shared.value[0], packer.value), _SCORES_IN_SHARD
         )
-        in_shards = map_partitions(together, lambda rows: _score_shards(rows, shared.value[0]), _SCORES_IN_SHARD)
         return map_groups(in_shards, ["block"], [], _add_up_blocks, _SCORES)
 
+    def _branch_hits(self, texts: DataFrame, shared: Broadcast, packer: Broadcast) -> DataFrame:
+        """A ``_HIT`` record for each token whose longest kept context is a rare one, packed for its word's shard."""
+        by_word, by_branch, max_depth = self.sharding, self.branch_sharding, self.max_depth
+        layout = _with_context(max_depth, _ORIGIN)
+
+        def send(rows: pa.RecordBatch) -> Iterator[dict]:
+            (smoothing, kept), tokens = shared.value, Tokens(rows["text"])
+            origin = {"block": rows["number"][0].as_py(), "text": blocks.owners_of(tokens.offsets)}
+            records = _records(layout, _in_context(tokens, smoothing.tree, max_depth), **origin)
+            records = records.compress(kept[records["state"]] & (records["older"][:, 0] != NO_WORD))
+            yield by_branch.packed(records, branches_of(records, smoothing.tree), packer.value)
+
+        def search(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+            for shard, rows in _past_shards(batches, partial(BranchShard, smoothing=shared.value[0])):
+                for records in _unpacked(rows, layout, packer.value):
+                    own, weights = shard.mixtures(records)
+                    found = np.flatnonzero(weights < 1)
+                    hits = _records(_HIT, records.take(found), own=own[found], weight=weights[found])
+                    yield by_word.packed(hits, hits["word"], packer.value)
+
+        return map_partitions(by_branch.meet(self.branches, blocks.map_blocks(texts, send, _PACKED)), search, _PACKED)
+
 
 def fit_suffix_tree(
     docs: DataFrame,
@@ -148,12 +218,13 @@ def fit_suffix_tree(
     discount: float = 0.85,
     prior: float = 0.1,
 ) -> SuffixTreeModel:
-    """Learn a tree from the ``text`` of every row, in two passes over the corpus.
+    """Learn a tree from the ``text`` of every row, in three passes over the corpus.
 
-    A context has up to ``max_depth`` words and must precede ``min_share`` of all tokens, and two at least. It is kept
+    Every context of up to ``max_depth`` words that occurs twice is tested, however large the corpus. It is kept
     if the Kullback-Leibler divergence of its next words from its parent's exceeds ``min_divergence`` nats, or longer
     contexts below it make up for that. The divergence is estimated with each token left out in turn, because the
-    plain estimate passes every sparse context. ``discount`` and ``prior`` smooth the distributions.
+    plain estimate passes every sparse context. ``discount`` and ``prior`` smooth the distributions. Contexts that
+    precede ``min_share`` of all tokens are broadcast and the rest are sharded, which has no bearing on what is kept.
 
     Null counts as empty, and repeated rows count each time. Without rows, all tokens are unknown and score 0.
     """
@@ -161,7 +232,7 @@ def fit_suffix_tree(
         raise ValueError("discount must lie between 0 and 1, and prior and min_share must be positive.")
     texts = stored(docs.select(or_empty("text").alias("text")))
     tree, sharding = _candidate_contexts(texts, max_depth, min_share)
-    counts = stash(_count_next_words(texts, tree, sharding))
+    counts = _settled(_count_next_words(texts, tree, sharding))
     totals, variety = _sum_by_state(counts, tree, lambda shard, codes, states, n: [n, np.ones(len(n))], 2)
     smoothing = Smoothing(tree, totals, variety, discount, prior)
 
@@ -170,9 +241,34 @@ def fit_suffix_tree(
         return [n * np.log(own / parent)]
 
     (divergences,) = _sum_by_state(counts, tree, log_ratios, 1)
-    frequent = totals >= max(2, min_share * totals[ROOT])
-    gains = np.where(frequent, divergences - min_divergence * totals, -np.inf)
-    return SuffixTreeModel(counts, sharding, smoothing, tree.pruned(gains))
+    n_shards = math.ceil(_BRANCH_SHARDS_PER_SHARD * totals[ROOT] / TOKENS_PER_SHARD)
+    by_branch = _Sharding(np.ones(max(parallelism(docs.sparkSession), n_shards), np.int32))
+    packer = Packer(_common_words(counts, max(MIN_COUNT, _RANKED_FROM * totals[ROOT])))
+    branches = _settled(_fit_branches(texts, counts, sharding, by_branch, packer, smoothing, max_depth, min_divergence))
+    gains_below, kept_below = _sum_below_states(branches, tree)
+    gains = np.where(totals >= MIN_COUNT, divergences - min_divergence * totals + gains_below, -np.inf)
+    kept = tree.pruned(gains)
+    branches, n_contexts = branches.drop("states", "gains", "n_kept"), int((1 + kept_below)[kept].sum())
+    return SuffixTreeModel(counts, sharding, smoothing, kept, branches, by_branch, packer, max_depth, n_contexts)
+
+
+def _settled(table: DataFrame) -> DataFrame:
+    """Pin a table and free the disk of its shuffles now, instead of whenever garbage is next collected."""
+    pinned = pin(table)
+    table.rdd.cleanShuffleDependencies(blocking=True)
+    return pinned
+
+
+def _common_words(counts: DataFrame, min_count: float) -> np.ndarray:
+    """``NO_WORD``, and the hashes of the words seen ``min_count`` times, commonest first."""
+
+    def common(rows: pa.RecordBatch) -> Iterator[dict]:
+        n = blocks.sums_of(blocks.from_lists(rows["counts"]), blocks.offsets_of(blocks.from_lists(rows["sizes"])))
+        yield {"words": blocks.from_lists(rows["words"])[None, n >= min_count], "n": n[None, n >= min_count]}
+
+    found = map_batches(counts, common, "words array<bigint>, n array<bigint>").toArrow()
+    words, n = map(blocks.from_lists, found.columns)
+    return pd.unique(np.append(np.int64(NO_WORD), words[np.argsort(-n)]))
 
 
 def _candidate_contexts(texts: DataFrame, max_depth: int, min_share: float) -> tuple[ContextTree, _Sharding]:
@@ -245,6 +341,82 @@ def _sum_by_state(counts: DataFrame, tree: ContextTree, measure: Callable, width
     return sums.reshape(width, -1)
 
 
+def _fit_branches(
+    texts: DataFrame,
+    counts: DataFrame,
+    by_word: _Sharding,
+    by_branch: _Sharding,
+    packer: Packer,
+    smoothing: Smoothing,
+    max_depth: int,
+    min_divergence: float,
+) -> DataFrame:
+    """One row per shard of branches. On their way there, tokens fetch their probability from their word's shard."""
+    shared = texts.sparkSession.sparkContext.broadcast((smoothing, packer))
+    plain, rated = _with_context(max_depth, []), _with_context(max_depth, _CHANCE)
+
+    def send(rows: pa.RecordBatch) -> Iterator[dict]:
+        smoothing, packer = shared.value
+        records = _records(plain, _in_context(Tokens(rows["text"]), smoothing.tree, max_depth))
+        records = records.compress(records["older"][:, 0] != NO_WORD)
+        yield by_word.packed(records, records["word"], packer)
+
+    def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        smoothing, packer = shared.value
+        for shard, rows in _past_shards(batches, partial(CountShard, tree=smoothing.tree)):
+            for records in _unpacked(rows, plain, packer):
+                chances = smoothing.probabilities(shard, shard.codes(records["word"]), records["state"], left_out=1)
+                branches = branches_of(records, smoothing.tree)
+                yield by_branch.packed(_records(rated, records, chance=chances), branches, packer)
+
+    def grow(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        smoothing, packer = shared.value
+        runs = (rows for batch in batches for rows in each_group(batch, run_starts(batch, ["shard"])))
+        for number, own in groupby(runs, lambda rows: rows["shard"][0].as_py()):
+            records = np.concatenate([step for rows in own for step in _unpacked(rows, rated, packer)])
+            arrays = grow_branches(records, smoothing, min_divergence)
+            yield {"shard": [number]} | {name: values[None] for name, values in arrays.items()}
+
+    tokens = map_partitions(by_word.meet(counts, blocks.map_blocks(texts, send, _PACKED)), rate, _PACKED)
+    tokens = by_branch.deal(tokens).sortWithinPartitions("shard")
+    return map_partitions(tokens, grow, f"shard int, {BRANCHES}, {BELOW_STATES}")
+
+
+def _sum_below_states(branches: DataFrame, tree: ContextTree) -> np.ndarray:
+    """Per state, the gain of the branches that start at it and the number of their contexts."""
+    by_state = branches.select(F.inline(F.arrays_zip("states", "gains", "n_kept"))).groupBy("states")
+    states, *values = (column.to_numpy() for column in by_state.sum("gains", "n_kept").toArrow().columns)
+    sums = np.zeros((2, len(tree)))
+    sums[:, states] = values
+    return sums
+
+
+def _with_context(max_depth: int, fields: list) -> np.dtype:
+    """The layout of a record that holds what ``_in_context`` gives for a token, and further fields."""
+    return np.dtype([*_TOKEN, *fields, ("older", "<u8", (max(max_depth, 1),))])
+
+
+def _in_context(tokens: Tokens, tree: ContextTree, max_depth: int) -> dict:
+    """Each token's word, the state of its longest frequent context, and the words before that context."""
+    words, states = tokens.vocabulary.view(np.int64)[tokens.codes], tree.longest_suffixes(tokens)
+    return {"word": words, "state": states, "older": tokens.older_words(tree.depths[states], max_depth)}
+
+
+def _records(layout: np.dtype, tokens: dict | np.ndarray, **added) -> np.ndarray:
+    """A record per token, with the ``added`` fields and the rest from ``tokens``."""
+    records = np.empty(len(tokens["word"]), layout)
+    for name in layout.names:
+        records[name] = added[name] if name in added else tokens[name]
+    return records
+
+
+def _unpacked(rows: pa.RecordBatch, layout: np.dtype, packer: Packer) -> Iterator[np.ndarray]:
+    """The records of those rows that are ``_PACKED``, a bounded number at a time."""
+    cells, sizes = rows["records"].drop_null(), rows["n_records"].drop_null().to_numpy()
+    for step in blocks.slices(sizes, _TOKENS_PER_STEP):
+        yield packer.unpack(cells[step].to_pylist(), sizes[step].tolist(), layout)
+
+
 def _token_rows(rows: pa.RecordBatch, sharding: _Sharding, smoothing: Smoothing, kept: np.ndarray) -> dict:
     """A block's tokens by shard, each with its state and the place of its text. The first row carries the ids along."""
     tokens, width, n_texts = Tokens(rows["text"]), len(kept), rows.num_rows
@@ -259,17 +431,36 @@ def _token_rows(rows: pa.RecordBatch, sharding: _Sharding, smoothing: Smoothing,
     }
 
 
-def _score_shards(batches: Iterator[pa.RecordBatch], smoothing: Smoothing) -> Iterator[dict]:
-    """Stream rows of tokens past their shard's counts, which are sorted ahead of them."""
+def _past_shards(batches: Iterator[pa.RecordBatch], build: Callable) -> Iterator[tuple]:
+    """Stream rows of tokens past what ``build`` makes of their shard's counts, which are sorted ahead of them."""
     number, shard = None, None
     for batch in batches:
-        for rows in each_group(batch, run_starts(batch, ["shard"])):
-            is_counts = rows["counts"].is_valid()
+        for rows in each_group(batch, run_starts(batch, ["shard", "part"])):
+            n_counts = int(rows["counts"][0].is_valid)
             if rows["shard"][0] != number:
-                number, shard = rows["shard"][0], CountShard(rows[: int(is_counts[0].as_py())], smoothing.tree)
-            for step in blocks.slices(blocks.list_sizes(rows["states"]), _TOKENS_PER_STEP):
-                if (tokens := rows[step].filter(rows["counts"][step].is_null())).num_rows:
-                    yield _score_tokens(tokens, shard, smoothing)
+                number, shard = rows["shard"][0], build(rows[:n_counts])
+            if rows.num_rows > n_counts:
+                yield shard, rows[n_counts:]
+
+
+def _score_shards(batches: Iterator[pa.RecordBatch], smoothing: Smoothing, packer: Packer) -> Iterator[dict]:
+    for shard, rows in _past_shards(batches, partial(CountShard, tree=smoothing.tree)):
+        for step in blocks.slices(blocks.list_sizes(rows["states"]), _TOKENS_PER_STEP):
+            if (tokens := rows[step].filter(rows["records"][step].is_null())).num_rows:
+                yield _score_tokens(tokens, shard, smoothing)
+        for hits in _unpacked(rows, _HIT, packer):
+            yield _score_hits(hits, shard, smoothing)
+
+
+def _score_hits(hits: np.ndarray, shard: CountShard, smoothing: Smoothing) -> dict:
+    """Per text, by how much rare contexts change the score that ``_score_tokens`` gives it."""
+    chances = smoothing.probabilities(shard, shard.codes(hits["word"]), hits["state"])
+    changes = _log10(hits["own"] + hits["weight"] * chances) - _log10(chances)
+    owners, numbers = pd.factorize(hits["block"])
+    slots, texts = pd.factorize(owners << 16 | hits["text"], sort=True)
+    sums = dict.fromkeys(_SUMS, np.zeros(len(texts))) | {"score": np.bincount(slots, changes), "texts": texts & 0xFFFF}
+    lists = {name: blocks.as_lists(values, blocks.run_offsets(texts >> 16)) for name, values in sums.items()}
+    return lists | {"block": numbers, "doc_ids": np.empty((len(numbers), 0), np.int64)}
 
 
 def _score_tokens(rows: pa.RecordBatch, shard: CountShard, smoothing: Smoothing) -> dict:

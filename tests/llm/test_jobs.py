@@ -49,7 +49,7 @@ def test_report_matches_its_sql(spark, folder, job):
 def test_context_predicts_held_out_text_better_than_word_counts(report):
     rows = report(jobs.language_model_scores)
     assert rows.held_out.tolist() == in_fold(rows.doc_id, 10)
-    plain, held_out = PlainTree(rows.text[~rows.held_out], depth=0, min_share=1), rows[rows.held_out]
+    plain, held_out = PlainTree(rows.text[~rows.held_out], depth=0), rows[rows.held_out]
     assert_close(rows[["n_tokens", "n_known", "base_score"]], [plain.score(text)[:3] for text in rows.text])
     assert (rows.train_tokens == plain.totals[()]).all() and (held_out.score >= held_out.base_score).mean() > 0.9
     assert (held_out.score.sum() - held_out.base_score.sum()) / held_out.n_tokens.sum() > 0.1

@@ -20,14 +20,14 @@ def events(text, depth):
 
 
 class PlainTree:
-    def __init__(self, texts, depth, min_share, min_divergence=0.01, discount=0.85):
+    def __init__(self, texts, depth, min_divergence=0.01, discount=0.85):
         self.depth, self.discount, self.counts = depth, discount, defaultdict(Counter)
         for text in texts:
             for token, contexts in events(text, depth):
                 for context in contexts:
                     self.counts[context][token] += 1
         self.totals = {context: counts.total() for context, counts in self.counts.items()}
-        frequent = [c for c, total in self.totals.items() if c and total >= max(2, min_share * self.totals[()])]
+        frequent = [c for c, total in self.totals.items() if c and total >= 2]
         gains = Counter()
         for context in sorted(frequent, key=len, reverse=True):
             for token, n in self.counts[context].items():
@@ -63,8 +63,8 @@ def test_scores_match_a_plain_tree(documents, odd_rows, monkeypatch, tokens_per_
     monkeypatch.setattr(suffix_tree, "TOKENS_PER_SHARD", tokens_per_shard)
     training = [row for number, row in enumerate(odd_rows) if number % 5]
     model = fit_suffix_tree(documents(training), max_depth=3, min_share=3e-4)
-    plain = PlainTree([text for _, text in training], 3, 3e-4)
-    assert model.train_tokens == plain.totals[()] and model.kept.sum() == len(plain.kept)
+    plain = PlainTree([text for _, text in training], 3)
+    assert model.train_tokens == plain.totals[()] and model.n_contexts == len(plain.kept)
     assert max(map(len, plain.kept)) > 1 and (model.sharding.parts.max() > 1) == (tokens_per_shard == 1500)
     expected = in_order((doc_id, *plain.score(text)) for doc_id, text in odd_rows)
     for got, wanted in zip(in_order(model.score(documents(odd_rows)).collect()), expected, strict=True):
@@ -72,6 +72,21 @@ def test_scores_match_a_plain_tree(documents, odd_rows, monkeypatch, tokens_per_
         assert got[:3] == wanted[:3] and got[3:] == pytest.approx(wanted[3:], abs=rounding)
 
 
+@pytest.mark.parametrize("min_share", [0.05, 1])
+def test_rare_contexts_predict_whatever_their_share(spark, documents, tmp_path, min_share):
+    rng = random.Random(2)
+    # Made-up phrases whose last word follows from a rare word one, two or four places before it.
+    phrases = [f"key{n} {'and ' * gap}value{n}" for n, gap in enumerate([0, 1, 3] * 5)]
+    texts = [" ".join([*rng.choices(["and", "or", "not"], k=40), phrase]) for phrase in phrases * 3]
+    fit_suffix_tree(documents(list(enumerate(texts))), min_share=min_share).save(str(tmp_path))
+    model, plain = SuffixTreeModel.load(spark, str(tmp_path)), PlainTree(texts, 4)
+    probes = ["key2 and and and value2", "key2 and and and value5", *phrases, *texts]
+    scores = [row.score for row in model.score(documents(list(enumerate(probes)))).orderBy("doc_id").collect()]
+    assert scores[0] > scores[1] + 1
+    assert scores == pytest.approx([plain.score(text)[3] for text in probes], abs=1e-8)
+    assert model.n_contexts == len(plain.kept) > model.kept.sum()
+
+
 def test_only_contexts_that_predict_are_kept(documents):
     rng = random.Random(1)
 
