@@ -56,7 +56,7 @@ class _Anchors:
         """Runs of anchors that recur at one shift in the other text of their row: first, last and shift of each.
 
         The n-th occurrence of a hash is paired with its n-th in the other text, so repetitive texts cost no more than
-        others. A single anchor confirms no shift, and counts only in a text that has no second one.
+        others. A run may be a single anchor, which is all that a short passage has.
         """
         (keys, order), (other_keys, other_order) = self._sorted(), other._sorted()
         slots = np.searchsorted(other_keys, keys) + blocks.places_of(blocks.run_offsets(keys))
@@ -69,8 +69,7 @@ class _Anchors:
         breaks = np.diff([matched - np.arange(len(matched)), shifts, rows], prepend=0).any(axis=0)
         runs = blocks.run_offsets(np.cumsum(breaks))
         firsts, lasts = runs[:-1], runs[1:] - 1
-        confirmed = (lasts > firsts) | (np.minimum(np.diff(self.offsets), np.diff(other.offsets))[rows[firsts]] == 1)
-        return matched[firsts[confirmed]], matched[lasts[confirmed]], shifts[firsts[confirmed]]
+        return matched[firsts], matched[lasts], shifts[firsts]
 
     def likeness(self, other: "_Anchors") -> pa.Array:
         firsts, lasts, _ = self.chains(other)
@@ -82,11 +81,13 @@ class _Anchors:
 class ClosedSyncmers:
     """A fingerprinting scheme. About ``2 / (k - s + 1)`` of all positions become anchors.
 
+    Texts that share a passage of ``2 * k - s - 1`` bytes, 33 by default, always match. One of ``k`` bytes may do.
+
     A null text counts as empty. A text too short to have an anchor is represented by the hash of all of it, so it is
     like its exact copies only. Equal texts have equal fingerprints.
     """
 
-    k: int = 40
+    k: int = 20
     s: int = 6
 
     def __post_init__(self):

@@ -1,5 +1,6 @@
 import base64
 import random
+import string
 import struct
 from itertools import accumulate
 
@@ -22,7 +23,7 @@ def plain_positions(data, k, s):
     return [n for n in range(len(data) - k + 1) if min(order[n : n + k - s + 1]) in (order[n], order[n + k - s])]
 
 
-@pytest.mark.parametrize("k, s", [(40, 6), (13, 8), (2, 1)])
+@pytest.mark.parametrize("k, s", [(40, 6), (20, 6), (13, 8), (2, 1)])
 def test_anchors_are_the_closed_syncmers_whatever_their_context(documents, odd_rows, k, s):
     rows = documents(odd_rows).select("text", ClosedSyncmers(k, s).fingerprint("text")).collect()
     hash_of = {}
@@ -57,6 +58,26 @@ def test_likeness_follows_the_shared_part(frame):
         assert (compared.fingerprint == compared.b.fingerprint) == ((a or "") == (b or ""))
 
 
+@pytest.mark.parametrize("scheme, length", [(ClosedSyncmers(), 33), (ClosedSyncmers(40, 6), 73)])
+def test_a_short_shared_passage_always_counts(frame, scheme, length):
+    rng = random.Random(18)
+
+    def made_up(alphabet, n):
+        return "".join(rng.choices(alphabet, k=n))
+
+    passages = [made_up(string.ascii_lowercase, length) for _ in range(500)]
+    sides = (string.ascii_uppercase, string.digits)
+    pairs = [tuple(made_up(side, 80) + passage + made_up(side, 80) for side in sides) for passage in passages]
+    assert frame(pairs, PAIRS).select(F.min(scheme.compare("a", b="b").b.likeness)).first()[0] > 0
+
+
+def test_a_copy_with_an_edit_in_every_40_bytes_is_alike(frame):
+    text = prose(random.Random(19), 600)
+    # Made-up text, corrupted on purpose for the test.
+    copy = "".join("#" if place % 40 == 0 else letter for place, letter in enumerate(text))
+    assert frame([(text, copy)], PAIRS).select(ClosedSyncmers().compare("a", b="b")).first()[0].b.likeness > 0.4
+
+
 def test_shared_spans_locate_a_passage(frame):
     rng, scheme = random.Random(4), ClosedSyncmers()
     passage = prose(rng, 200)
