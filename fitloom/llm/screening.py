@@ -70,18 +70,17 @@ def _synergies(together: np.ndarray, n_buckets: int, totals: np.ndarray) -> np.n
 
 
 def _paired_buckets(examples: DataFrame, common: np.ndarray, totals: np.ndarray) -> np.ndarray:
-    """Those of the sorted buckets ``common`` that matter in a pair, allowing for the pairs tried; clearest first."""
+    """Those of the sorted buckets ``common`` that matter in a pair, allowing for the pairs tried."""
     if len(common) < 2:
         return common[:0]
     synergies = _synergies(_count_pairs(examples, common), len(common), totals)
-    order = np.argsort(-synergies, kind="stable")
-    return common[order[synergies[order] >= 2 * math.log(math.comb(len(common), 2) / _CHANCE)]]
+    return common[synergies >= 2 * math.log(math.comb(len(common), 2) / _CHANCE)]
 
 
 def telling_buckets(examples: DataFrame, n_toxic: int, n_rows: int, max_terms: int, max_paired: int) -> np.ndarray:
-    """Up to ``max_terms`` sorted buckets: those most clearly linked with the label, then those linked only in a pair.
+    """Sorted buckets: up to ``max_terms`` most clearly linked with the label, and besides them all linked in a pair.
 
-    Pairs are tried among the ``max_paired`` buckets that split the examples most evenly.
+    Pairs are tried among the ``max_paired`` buckets that split the examples most evenly, so they add at most that many.
     """
 
     def best(buckets: DataFrame, merit: Column, count: int) -> np.ndarray:
@@ -91,4 +90,4 @@ def telling_buckets(examples: DataFrame, n_toxic: int, n_rows: int, max_terms: i
         linked = best(tested.where(F.col("g") >= _SIGNIFICANT), F.col("g"), max_terms)
         common = np.sort(best(tested, F.least("n", n_rows - F.col("n")), max_paired))
     paired = _paired_buckets(examples, common, np.array([n_rows - n_toxic, n_toxic]))
-    return np.sort(np.append(linked, paired[~np.isin(paired, linked)])[:max_terms])
+    return np.union1d(linked, paired)

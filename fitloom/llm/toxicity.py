@@ -94,7 +94,8 @@ def fit_toxicity(
     Three bounds keep the fit the same size for any corpus: a sample of ``max_rows`` labelled ids, drawn by hash; the
     ``max_terms`` buckets most clearly linked with the label; and about ``max_cells`` occurrences of those buckets, to
     which the rows that have most are thinned, with weights that make up for it. Terms that say nothing about the label
-    except in a pair are sought among the ``max_paired`` commonest. ``n_factors=0`` gives the plain linear model.
+    except in a pair are sought among the ``max_paired`` commonest, and all that are found are kept besides the
+    ``max_terms``. ``n_factors=0`` gives the plain linear model.
 
     Rows with a null id or label are not learned from. An id labelled both ways is toxic. Texts with the same terms
     and label count once, so copies cannot take over. Without labelled rows, every text scores 0.1.

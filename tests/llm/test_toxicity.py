@@ -61,6 +61,17 @@ def test_terms_are_learned_that_say_nothing_alone(documents):
     assert len(set(paired.buckets) - set(single.buckets)) == 12
 
 
+def test_pairs_are_learned_when_single_terms_fill_the_model(documents):
+    rng, insults = random.Random(20), list(SLURS)[:2]
+    pairs = product(insults, [SLURS[insult] for insult in insults])
+    # The last made-up insult is toxic alone, and with its two stems takes all of ``max_terms``.
+    cases = cycle([*(([insult, group], SLURS[insult] == group) for insult, group in pairs), (["plonkid"], True)])
+    rows, labels = corpus(rng, 2000, lambda: next(cases))
+    docs = documents(rows)
+    model = fit_toxicity(docs, documents(labels[400:], LABELS), max_terms=3)
+    assert accuracy(model, docs, labels[:400]) > 0.99
+
+
 def test_odd_rows_get_the_score_of_their_text(spark, documents, odd_rows, tmp_path):
     rng, forms = random.Random(7), [insult + ending for insult in SLURS for ending in ("", "r", "ry")]
     rows, labels = corpus(rng, 600, lambda: ([rng.choice(forms)], True) if rng.random() < 0.15 else ([], False))
