@@ -25,7 +25,7 @@ def fit_bins(data: TrainingSet, count: int) -> Bins:
     def sketch(batch) -> list[ValueSketch]:
         return [ValueSketch.of(values) for values in np.ascontiguousarray(to_numpy(batch[0]).T)]
 
-    return Bins.fit(reduce_batches(data.rows.select("features"), sketch), count)
+    return reduce_batches(data.rows.select("features"), sketch, finish=lambda sketches: Bins.fit(sketches, count))
 
 
 class _Sampling:

@@ -11,7 +11,7 @@ from pyspark.sql.types import ArrayType
 
 from fitloom.functions import activations
 from fitloom.functions.arrays import argmax, bind, constant, total
-from fitloom.models.base import Predicts, Supervised, check_converged, class_at, row_key
+from fitloom.models.base import Predicts, Supervised, check_converged, class_at, row_key, vector_width
 from fitloom.models.numerics import softmax
 from fitloom.operators.metrics import MAX_CLASSES
 from fitloom.runtime.batches import apply_matrix
@@ -67,24 +67,29 @@ class LogisticRegression(Supervised, Learner):
 
     def _fit(self, df):
         s = self.settings
-        features = column(s.features)
-        if isinstance(df.schema[s.features].dataType, ArrayType):
-            features = array_to_vector(features.cast("array<double>"))
-        key = row_key(s.key, s.seed) if s.key else F.xxhash64(features)
-        labelled = df.where(column(s.label).isNotNull()).select(features, column(s.label), key)
-        with cached(labelled.toDF("features", "label", "key")) as rows:
-            sizes = dict(collect_bounded(rows.groupBy("label").count(), MAX_CLASSES, "classes"))
-            if not sizes:
-                raise ValueError("There are no labelled rows to learn from.")
-            classes, n_rows = sorted(sizes), sum(sizes.values())
-            tasks = shard_count(rows, n_rows, rows.first().features.size, _MIN_ROWS_PER_TASK)
-            rows = (rows.repartition(tasks, "key") if s.key else rows.repartition(tasks)).sortWithinPartitions("key")
+        is_array = isinstance(df.schema[s.features].dataType, ArrayType)
+
+        def as_vector(name: str) -> Column:
+            return array_to_vector(column(name).cast("array<double>")) if is_array else column(name)
+
+        key = row_key(s.key, s.seed) if s.key else F.xxhash64(as_vector(s.features))
+        labelled = df.where(column(s.label).isNotNull()).select(column(s.features), column(s.label), key)
+        labelled = labelled.toDF("features", "label", "key")
+        sizes = dict(collect_bounded(labelled.groupBy("label").count(), MAX_CLASSES, "classes"))
+        if not sizes:
+            raise ValueError("There are no labelled rows to learn from.")
+        classes, n_rows = sorted(sizes), sum(sizes.values())
+        tasks = shard_count(labelled, n_rows, vector_width(labelled, "features"), _MIN_ROWS_PER_TASK)
+        spread = labelled.repartition(tasks, "key") if s.key else labelled.repartition(tasks)
+        # Rows are cached in shards of bounded size and in their own type: as doubles, pixels are four times larger.
+        with cached(spread.sortWithinPartitions("key")) as rows:
+            place = F.array_position(F.lit(classes), F.col("label")) - 1
             fitted = classification.LogisticRegression(
                 regParam=0.0 if math.isinf(s.cost) else 1 / (s.cost * n_rows),
                 standardization=s.standardise,
                 maxIter=s.max_passes,
                 tol=s.tolerance,
-            ).fit(rows.withColumn("label", F.array_position(F.lit(classes), F.col("label")) - 1))
+            ).fit(rows.withColumns({"features": as_vector("features"), "label": place}))
         weights, intercepts = fitted.coefficientMatrix.toArray().T, fitted.interceptVector.toArray()
         if len(classes) <= 2:
             # MLlib scores only the higher of two classes; the lower one scores 0.

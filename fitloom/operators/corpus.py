@@ -1,25 +1,30 @@
 """From documents to word counts, vocabularies, token ids, skip-gram pairs and token vectors."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitloom.functions import draws
 from fitloom.functions.arrays import tally
-from fitloom.operators import ordering
+from fitloom.operators import joins, ordering
 from fitloom.operators.joins import lookup
 from fitloom.operators.stemming import with_stem
-from fitloom.runtime.batches import MERGE_FAN_IN, apply_arrow
+from fitloom.runtime.batches import MERGE_FAN_IN, apply_arrow, each_group, map_groups, map_partitions, to_numpy
 from fitloom.runtime.frames import ColumnOrName, TooLarge, column, local_table
 from fitloom.runtime.session import parallelism
 from fitloom.runtime.storage import pin, stash
 
 MAX_VOCABULARY = 2_000_000
 UNKNOWN_TOKEN = "UNK"
+# A block has so many tokens that their vectors hold this many values. It fetches each distinct vector only once.
+VALUES_PER_BLOCK = 64_000_000
 
 
 def word_counts(df: DataFrame, key: str, words: ColumnOrName) -> DataFrame:
@@ -128,6 +133,42 @@ def rank_words(totals: DataFrame, size: int) -> DataFrame:
     return ranked.where(F.col("_place") < size).selectExpr("word", "_place + 1 AS word_id")
 
 
+def _passages(batches: Iterator[pa.RecordBatch], tokens_per_block: int) -> Iterator[dict]:
+    """Pack rows of tokens into a row of ``ids`` per run of a document's consecutive tokens, and number the blocks."""
+    first_block, n_seen = TaskContext.get().partitionId() << 32, 0
+    for batch in batches:
+        places, keys = to_numpy(batch["_place"]), batch["key"].dictionary_encode(null_encoding="encode").indices
+        starts = np.flatnonzero(np.append(True, (np.diff(places) != 1) | (np.diff(to_numpy(keys)) != 0)))
+        yield {
+            "block": first_block + (n_seen + starts) // tokens_per_block,
+            "key": batch["key"].take(starts),
+            "place": places[starts],
+            "ids": pa.ListArray.from_arrays(pa.array(np.append(starts, len(places)), pa.int32()), batch["word_id"]),
+        }
+        n_seen += len(places)
+
+
+def _sum_passages(block: pa.Table, shared_ids: pd.Index, shared: np.ndarray) -> Iterator[dict]:
+    """Per passage of a block, the count, sum and ends of its vectors, which are ``shared`` or rows of the block."""
+    fetched, passages = (block.filter(block[name].is_valid()) for name in ("word_id", "ids"))
+    own_ids, own = pd.Index(to_numpy(fetched["word_id"])), to_numpy(fetched["vector"]).reshape(-1, shared.shape[1])
+    for rows in passages.to_batches(max_chunksize=1024):
+        ids, found = to_numpy(rows["ids"].flatten()), []
+        cuts = to_numpy(pc.list_value_length(rows["ids"])).cumsum()[:-1]
+        slots = (np.split(index.get_indexer(ids), cuts) for index in (shared_ids, own_ids))
+        for row, (start, in_shared, in_own) in enumerate(zip(to_numpy(rows["place"]), *slots)):
+            vectors = np.zeros((len(in_own), shared.shape[1]))
+            for table, at in ((shared, in_shared), (own, in_own)):
+                vectors[at >= 0] = table[at[at >= 0]]
+            if len(known := np.flatnonzero(np.maximum(in_shared, in_own) >= 0)):
+                ends = known[[0, -1]]
+                found.append((row, len(known), vectors.sum(axis=0), *start + ends, *vectors[ends]))
+        if found:
+            kept, *values = map(np.array, zip(*found))
+            names = ("n", "total", "first_place", "last_place", "first_vector", "last_vector")
+            yield {"key": rows["key"].take(kept), **dict(zip(names, values))}
+
+
 @dataclass(frozen=True)
 class EmbeddingTable:
     """``words`` maps a ``word`` to a ``word_id`` and ``vectors`` maps that to a ``vector``; id 0 is for other words.
@@ -151,24 +192,29 @@ class EmbeddingTable:
     def summaries(self, df: DataFrame, key: str, tokens: ColumnOrName) -> DataFrame:
         """For each document with tokens: ``n_tokens``, ``first_vector``, ``last_vector`` and ``mean_vector``.
 
-        Tokens are counted per document and id first, so a vector is fetched once however often its word occurs.
+        Tokens travel only as ids, in blocks. The vectors with the lowest ids, which are those of the most frequent
+        words, are broadcast. Any other is sent once to each block that needs it, however many of its documents do.
         """
-        occurrences = self._with_ids(df.select(column(key), F.posexplode(column(tokens)).alias("_place", "word")))
-        counts = occurrences.groupBy(column(key), "word_id").agg(
-            F.count("*").alias("n"), F.min("_place").alias("_first"), F.max("_place").alias("_last")
-        )
-        mean = ", ".join(f"sum(n * vector[{place}]) / sum(n)" for place in range(self.width))
-        documents = (
-            lookup(counts, self.vectors, "word_id", "inner")
-            .groupBy(column(key))
-            .agg(
-                F.sum("n").cast("int").alias("n_tokens"),
-                F.min_by("word_id", "_first").alias("_first"),
-                F.max_by("word_id", "_last").alias("_last"),
-                F.expr(f"array({mean})").alias("mean_vector"),
-            )
+        occurrences = df.select(column(key).alias("key"), F.posexplode(column(tokens)).alias("_place", "word"))
+        key_field, per_block = f"key {df.schema[key].dataType.simpleString()}", max(1, VALUES_PER_BLOCK // self.width)
+        packed = f"block bigint, {key_field}, place int, ids array<bigint>"
+        passages = stash(map_partitions(self._with_ids(occurrences), lambda rows: _passages(rows, per_block), packed))
+        vectors = self.vectors.select(F.col("word_id").cast("long"), F.col("vector").cast("array<double>"))
+        is_shared = F.col("word_id").between(0, joins.BROADCAST_BYTES // (8 * self.width + 8) - 1)
+        ids, matrix = map(to_numpy, vectors.where(is_shared).toArrow().columns)
+        shared = df.sparkSession.sparkContext.broadcast((pd.Index(ids), matrix.reshape(-1, self.width)))
+        needed = passages.select("block", F.explode("ids").alias("word_id")).where(~is_shared).distinct()
+        blocks = passages.unionByName(needed.join(vectors.where(~is_shared), "word_id"), allowMissingColumns=True)
+
+        def sum_blocks(table: pa.Table, starts: np.ndarray) -> Iterator[dict]:
+            return (sums for block in each_group(table, starts) for sums in _sum_passages(block, *shared.value))
+
+        ends = "first_place int, last_place int, first_vector array<double>, last_vector array<double>"
+        sums = map_groups(blocks, ["block"], [], sum_blocks, f"{key_field}, n bigint, total array<double>, {ends}")
+        mean = ", ".join(f"sum(total[{place}]) / sum(n)" for place in range(self.width))
+        return sums.groupBy(F.col("key").alias(key)).agg(
+            F.sum("n").cast("int").alias("n_tokens"),
+            F.min_by("first_vector", "first_place").alias("first_vector"),
+            F.max_by("last_vector", "last_place").alias("last_vector"),
+            F.expr(f"array({mean})").alias("mean_vector"),
         )
-        for end in ("first", "last"):
-            vectors = self.vectors.selectExpr(f"word_id AS _{end}", f"vector AS {end}_vector")
-            documents = lookup(documents, vectors, f"_{end}")
-        return documents.select(column(key), "n_tokens", "first_vector", "last_vector", "mean_vector")

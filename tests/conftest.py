@@ -37,3 +37,18 @@ def frame(spark):
 @pytest.fixture(scope="session")
 def test_data_dir():
     return os.environ["TEST_DATA_DIR"]
+
+
+@pytest.fixture
+def collected(spark, monkeypatch):
+    """The size in bytes of every Arrow table that is collected during the test."""
+    kind, sizes = type(spark.range(0)), []
+    to_arrow = kind.toArrow
+
+    def measured(df):
+        table = to_arrow(df)
+        sizes.append(table.nbytes)
+        return table
+
+    monkeypatch.setattr(kind, "toArrow", measured)
+    return sizes
