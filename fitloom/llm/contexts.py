@@ -35,13 +35,13 @@ class Tokens:
         """The tokens that lie ``distance`` before the places. The first text wraps round to the last ``END``."""
         return self.vocabulary[self.codes[places - distance]]
 
-    def older_words(self, depths: np.ndarray, max_depth: int) -> np.ndarray:
-        """Per token, the words before its context of ``depths`` words, latest first and padded with ``NO_WORD``."""
-        room = np.minimum(blocks.places_of(self.offsets) + 1, max_depth) - depths
-        older = np.full((len(self), max(max_depth, 1)), NO_WORD)
+    def older_words(self, places: np.ndarray, depths: np.ndarray, max_depth: int) -> np.ndarray:
+        """Per place, the words before its context of ``depths`` words, latest first and padded with ``NO_WORD``."""
+        room = np.minimum(blocks.places_of(self.offsets)[places] + 1, max_depth) - depths
+        older, starts = np.full((len(places), max(max_depth, 1)), NO_WORD), places - depths
         for step in range(max_depth):
-            places = np.flatnonzero(room > step)
-            older[places, step] = self.before(places - depths[places], step + 1)
+            rows = np.flatnonzero(room > step)
+            older[rows, step] = self.before(starts[rows], step + 1)
         return older
 
     def frequent_contexts(self, max_depth: int, share: float) -> Iterator[dict]:

@@ -11,10 +11,13 @@ import pyarrow as pa
 
 from fitloom.llm import blocks
 from fitloom.llm.contexts import MIN_COUNT, NO_WORD, ContextTree, Smoothing
+from fitloom.llm.packing import Packer
 from fitloom.runtime.noise import random_bits
 
-BRANCHES = "contexts array<bigint>, sizes array<int>, words array<bigint>, counts array<bigint>"
+BRANCHES = "contexts array<bigint>, n_pairs int, counts binary"
 BELOW_STATES = "states array<int>, gains array<double>, n_kept array<bigint>"
+# The packed ``counts`` hold the next words of one context after another.
+_PAIR = np.dtype([("word", "<i8"), ("count", "<i8"), ("is_first", "?")])
 
 
 def branches_of(tokens: np.ndarray, tree: ContextTree) -> np.ndarray:
@@ -49,8 +52,8 @@ def _levels(tokens: np.ndarray, smoothing: Smoothing, min_divergence: float) ->
     return levels
 
 
-def grow_branches(tokens: np.ndarray, smoothing: Smoothing, min_divergence: float) -> dict:
-    """The arrays of ``BRANCHES`` after pruning, and of ``BELOW_STATES``: what they add to each frequent state.
+def grow_branches(tokens: np.ndarray, smoothing: Smoothing, min_divergence: float, packer: Packer) -> dict:
+    """One row of ``BRANCHES`` after pruning, and of ``BELOW_STATES``: what they add to each frequent state.
 
     ``tokens`` are all training tokens of some branches, each with its leave-one-out ``chance`` in its state.
     """
@@ -65,19 +68,26 @@ def grow_branches(tokens: np.ndarray, smoothing: Smoothing, min_divergence: floa
         pairs = np.flatnonzero(kept[level["owners"]])
         pairs = pairs[np.argsort(level["owners"][pairs])]
         pieces.append((level["contexts"][kept], level["sizes"][kept], level["words"][pairs], level["counts"][pairs]))
-    branches = dict(zip(("contexts", "sizes", "words", "counts"), map(np.concatenate, zip(*pieces))))
+    contexts, sizes, words, counts = map(np.concatenate, zip(*pieces))
+    records = np.zeros(len(words), _PAIR)
+    records["word"], records["count"] = words, counts
+    records["is_first"][blocks.offsets_of(sizes)[:-1]] = True
     grown = np.flatnonzero(n_kept)
-    return branches | {"states": grown, "gains": gains[0][grown], "n_kept": n_kept[grown]}
+    arrays = {"contexts": contexts, "states": grown, "gains": gains[0][grown], "n_kept": n_kept[grown]}
+    packed = {"n_pairs": [len(records)], "counts": packer.pack(records, np.array([0, len(records)]))}
+    return packed | {name: values[None] for name, values in arrays.items()}
 
 
 class BranchShard:
     """The kept contexts of some branches, and how often each word followed them."""
 
-    def __init__(self, row: pa.RecordBatch, smoothing: Smoothing):
-        sizes, counts = blocks.from_lists(row["sizes"]), blocks.from_lists(row["counts"])
-        offsets = blocks.offsets_of(sizes)
+    def __init__(self, row: pa.RecordBatch, smoothing: Smoothing, packer: Packer):
+        n_pairs = row["n_pairs"].to_pylist()
+        pairs = packer.unpack(row["counts"].to_pylist(), n_pairs, _PAIR) if any(n_pairs) else np.zeros(0, _PAIR)
+        offsets = np.append(np.flatnonzero(pairs["is_first"]), len(pairs))
+        sizes, counts = np.diff(offsets), pairs["count"]
         owners, totals = blocks.owners_of(offsets), blocks.sums_of(counts, offsets)
-        codes, words = pd.factorize(blocks.from_lists(row["words"]))
+        codes, words = pd.factorize(pairs["word"])
         self._tree = smoothing.tree
         self._contexts = pd.Index(blocks.from_lists(row["contexts"]).view(np.uint64))
         self._words, self._pairs = pd.Index(words), pd.Index(codes * len(sizes) + owners)

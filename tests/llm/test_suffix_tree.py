@@ -2,6 +2,7 @@ import math
 import random
 from collections import Counter, defaultdict
 from itertools import product
+from pathlib import Path
 
 import pytest
 
@@ -87,6 +88,32 @@ def test_rare_contexts_predict_whatever_their_share(spark, documents, tmp_path,
     assert model.n_contexts == len(plain.kept) > model.kept.sum()
 
 
+def test_waves_need_less_disk_and_give_the_same_scores(spark, documents, monkeypatch):
+    rng = random.Random(3)
+    docs = documents([(n, " ".join(f"w{rng.randrange(300)}" for _ in range(1000))) for n in range(300)])
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+    pin = suffix_tree.pin
+
+    def shuffle_files() -> set:
+        return {path for folder in folders for path in Path(folder).glob("*/shuffle_*.data")}
+
+    def run(n_waves: int) -> tuple:
+        earlier, sizes = shuffle_files(), []
+
+        def measured(result):
+            sizes.append(sum(path.stat().st_size for path in shuffle_files() - earlier if path.exists()))
+            return result
+
+        monkeypatch.setattr(suffix_tree, "MAX_WAVES", n_waves)
+        monkeypatch.setattr(suffix_tree, "pin", lambda table: measured(pin(table)))
+        scores = fit_suffix_tree(docs, min_share=0.05).score(docs)
+        return bag(measured(scores.collect())), max(sizes)
+
+    monkeypatch.setattr(suffix_tree, "TOKENS_PER_SHARD", 100_000)
+    (at_once, full_disk), (in_waves, disk) = run(1), run(3)
+    assert in_waves == at_once and disk < 0.6 * full_disk
+
+
 def test_only_contexts_that_predict_are_kept(documents):
     rng = random.Random(1)
 
