@@ -6,9 +6,10 @@ be recomputed later for out-of-bag scoring. MLlib's forests offer neither.
 """
 
 import math
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import groupby
+from itertools import groupby, islice
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -22,12 +23,14 @@ from fitloom.runtime.shards import Block, Shards
 MAX_DEPTH = 16
 NO_CUT = 255
 _GROVE_PARTS = "grove int, part int, payload binary"
+_COUNTED_COLUMNS = ("features", "label", "key")
 _TINY = 1e-100
 _HISTOGRAM_VALUES_PER_GROVE = 250_000
 _COLLECTED_HISTOGRAM_VALUES = 2_000_000
 # Binned rows are small, so a task can hold this many shards and sends one set of histograms for all of them.
 _SHARDS_PER_TASK = 8
 _KEPT_DRAWS_PER_ROW = 16
+_VALUES_PER_BLOCK = 400_000
 
 
 @dataclass(frozen=True)
@@ -277,35 +280,92 @@ class _Frontier:
     def shape(self) -> tuple[int, ...]:
         return self.rules.n_statistics, *self.candidates.shape, self.n_bins
 
-    def histograms(self, blocks: Sequence[Block]) -> np.ndarray:
-        result = np.zeros(self.shape)
+    def trees(self) -> Iterator[tuple[int, int, slice]]:
+        """Per tree with open nodes: its number, its place in the grove and which of the open nodes are its own."""
         for tree, start, count in zip(*np.unique(self.open_trees, return_index=True, return_counts=True)):
-            own = slice(start, start + count)
-            for block in blocks:
-                self._count(block, tree, own, result[:, own])
-        return result
-
-    def _count(self, block: Block, tree: int, own: slice, result: np.ndarray) -> None:
-        n_nodes, level = result.shape[1], self.feature.shape[1].bit_length() - 1
-        n_cells, slot_of = n_nodes * self.n_bins, np.full(2 << level, -1)
-        slot_of[self.open_nodes[own]] = np.arange(n_nodes)
-        bins, number, kept = block["features"].ravel(), self.numbers[tree], block.get("samples", {}).get(self.rules)
-        rows, counts = kept.of_tree(number) if kept else self.rules.sample(block["key"], number)
-        offsets = rows * block["features"].shape[1]
-        slots = _at(slot_of, descend(bins, offsets, self.feature[tree], self.cut[tree], level))
+            yield self.numbers[tree], tree, slice(start, start + count)
+
+
+class _Draw:
+    """A block's rows in the sample of a numbered tree, for all forests that sample alike."""
+
+    def __init__(self, block: Block, rules: TreeRules, number: int):
+        kept = block.get("samples", {}).get(rules)
+        self.rows, counts = kept.of_tree(number) if kept else rules.sample(block["key"], number)
+        self.bins, self.labels = block["features"], _at(block["label"], self.rows)
+        self.offsets = self.rows * self.bins.shape[1]
+        # A count and a sum of targets are the parts of a complex number, so that one scattered addition serves both.
+        self.amounts = counts.astype(float if rules.n_classes else complex)
+        if not rules.n_classes:
+            self.amounts.imag = counts * self.labels
+
+
+class _Tally:
+    """The histograms of one tree's open nodes while a task counts them."""
+
+    def __init__(self, frontier: _Frontier, tree: int, own: slice):
+        self.n_classes, self.n_bins = frontier.rules.n_classes, frontier.n_bins
+        self.path = frontier.feature[tree], frontier.cut[tree], frontier.feature.shape[1].bit_length() - 1
+        self.candidates = np.ascontiguousarray(frontier.candidates[own].T, np.intp)
+        n_candidates, self.n_nodes = self.candidates.shape
+        self.tries_all = not frontier.rules.max_features
+        self.slot_of = np.full(2 * frontier.feature.shape[1], -1)
+        self.slot_of[frontier.open_nodes[own]] = np.arange(self.n_nodes)
+        self.cells = np.zeros(
+            (n_candidates, (self.n_classes or 1) * self.n_nodes * self.n_bins), float if self.n_classes else complex
+        )
+
+    def add(self, draw: _Draw) -> None:
+        bins, drawn = draw.bins.ravel(), [draw.rows, draw.offsets, draw.labels, draw.amounts]
+        slots = _at(self.slot_of, descend(bins, draw.offsets, *self.path))
         if slots.min(initial=0) < 0:
             still_open = np.flatnonzero(slots >= 0)
-            rows, counts, offsets, slots = (_at(values, still_open) for values in (rows, counts, offsets, slots))
-        weights, labels, first_cells = counts.astype(float), _at(block["label"], rows), slots * self.n_bins
-        if self.rules.n_classes:
-            first_cells += labels * n_cells
-            summed = [(result, weights)]
+            slots, *drawn = (_at(values, still_open) for values in (slots, *drawn))
+        (rows, offsets, labels, amounts), first_cells = drawn, slots * self.n_bins
+        if self.n_classes:
+            first_cells += labels * (self.n_nodes * self.n_bins)
+        if self.tries_all:
+            columns = draw.bins.take(rows, axis=0).T
         else:
-            summed = [(result[:1], weights), (result[1:], weights * labels)]
-        for place, features in enumerate(self.candidates[own].T.astype(np.intp)):
-            cells = first_cells + _at(bins, offsets + _at(features, slots))
-            for part, values in summed:
-                part[:, :, place] += np.bincount(cells, values, len(part) * n_cells).reshape(len(part), n_nodes, -1)
+            columns = (_at(bins, offsets + _at(features, slots)) for features in self.candidates)
+        for cells, values in zip(self.cells, columns):
+            np.add.at(cells, first_cells + values, amounts)
+
+    def histograms(self) -> np.ndarray:
+        cells = self.cells.reshape(len(self.cells), -1, self.n_nodes, self.n_bins).transpose(1, 2, 0, 3)
+        return cells if self.n_classes else np.concatenate([cells.real, cells.imag])
+
+
+def _joined(blocks: Iterator[Block]) -> Iterator[Block]:
+    """Blocks of narrow rows joined into longer ones, which take fewer calls to count. Kept samples tie a block down."""
+    for block in blocks:
+        n_more = 0 if block.get("samples") else _VALUES_PER_BLOCK // block["features"].size
+        if more := list(islice(blocks, n_more)):
+            block = {name: np.concatenate([own[name] for own in (block, *more)]) for name in _COUNTED_COLUMNS}
+        yield block
+
+
+def _histograms(frontiers: Sequence[_Frontier], blocks: Sequence[Block]) -> Iterator[tuple[int, np.ndarray]]:
+    """Each grove's place and histograms, as soon as they are complete. Trees of one number share their draws."""
+    sharing, waiting, results = defaultdict(list), Counter(), {}
+    for grove, frontier in enumerate(frontiers):
+        rules = frontier.rules
+        for number, tree, own in frontier.trees():
+            sharing[number, rules.bootstrap, rules.sample_share, rules.n_classes].append((grove, tree, own))
+            waiting[grove] += 1
+    for (number, *_), trees in sorted(sharing.items()):
+        tallies = [_Tally(frontiers[grove], tree, own) for grove, tree, own in trees]
+        for block in blocks:
+            draw = _Draw(block, frontiers[trees[0][0]].rules, number)
+            for tally in tallies:
+                tally.add(draw)
+        for grove, _, own in trees:
+            if grove not in results:
+                results[grove] = np.empty(frontiers[grove].shape)
+            results[grove][:, own] = tallies.pop(0).histograms()
+            waiting[grove] -= 1
+            if not waiting[grove]:
+                yield grove, results.pop(grove)
 
 
 def _sum_by_grove(parts: DataFrame, lanes: int, tasks: int, finish: Callable[[int, np.ndarray], object]) -> DataFrame:
@@ -323,17 +383,16 @@ def _sum_by_grove(parts: DataFrame, lanes: int, tasks: int, finish: Callable[[in
 def _choose_splits(shards: Shards, frontiers: list[_Frontier], relabel: Callable[[Block], Block]) -> list[Splits]:
     """One pass. Small histograms are summed and collected; large ones are shuffled by grove and judged in tasks."""
 
-    def count(blocks: Iterator[Block]) -> Iterator[np.ndarray]:
-        blocks = [relabel(block) for block in blocks]
-        return (frontier.histograms(blocks) for frontier in frontiers)
+    def count(blocks: Iterator[Block]) -> Iterator[tuple[int, np.ndarray]]:
+        return _histograms(frontiers, list(_joined(map(relabel, blocks))))
 
     shards, rules = shards.gathered(_SHARDS_PER_TASK), [frontier.rules for frontier in frontiers]
     if shards.count * sum(np.prod(frontier.shape) for frontier in frontiers) <= _COLLECTED_HISTOGRAM_VALUES:
-        totals = shards.sum_shards(lambda blocks: list(count(blocks)))
-        return [own.best_splits(total) for own, total in zip(rules, totals)]
+        totals = shards.sum_shards(lambda blocks: dict(count(blocks)))
+        return [own.best_splits(totals[grove]) for grove, own in enumerate(rules)]
 
     def emit(blocks: Iterator[Block]):
-        for grove, histograms in enumerate(count(blocks)):
+        for grove, histograms in count(blocks):
             yield {**batches.pickled(histograms), "grove": [grove]}
 
     parts, lanes, cores = shards.map(emit, _GROVE_PARTS), shards.count, fair_share(shards.packed.sparkSession)
