@@ -126,7 +126,15 @@ class TreeRules:
         return rows, _at(counts, rows)
 
     def best_splits(self, histograms: np.ndarray) -> "Splits":
-        """Choose from histograms of statistics by nodes by candidate features by bins."""
+        """Choose from histograms of statistics by nodes by candidate features by bins.
+
+        That takes several arrays of their size, so it is done for a few nodes at a time.
+        """
+        count = min(histograms.shape[1], math.ceil(histograms.size / _HISTOGRAM_VALUES_PER_GROVE))
+        parts = [vars(self._best_splits(own)) for own in np.array_split(histograms, count, axis=1)]
+        return Splits(**{name: np.concatenate([part[name] for part in parts], axis=-1) for name in parts[0]})
+
+    def _best_splits(self, histograms: np.ndarray) -> "Splits":
         _, n_nodes, _, n_bins = histograms.shape
         left = histograms.cumsum(axis=3).reshape(self.n_statistics, n_nodes, -1)
         whole = left[:, :, n_bins - 1]
@@ -368,13 +376,21 @@ def _histograms(frontiers: Sequence[_Frontier], blocks: Sequence[Block]) -> Iter
                 yield grove, results.pop(grove)
 
 
+def _narrowed(counts: np.ndarray) -> np.ndarray:
+    """Counts in the smallest type that holds them. The deeper a level, the more of them it has, and the smaller."""
+    return counts.astype(np.min_scalar_type(int(counts.max())))
+
+
 def _sum_by_grove(parts: DataFrame, lanes: int, tasks: int, finish: Callable[[int, np.ndarray], object]) -> DataFrame:
     """Add up each grove's histograms in at most ``lanes`` places, and apply ``finish`` to each sum."""
 
     def add_up(received):
         entries = (entry for batch in received for entry in zip(batch["grove"].to_pylist(), batches.unpickled([batch])))
         for grove, own in groupby(entries, key=lambda entry: entry[0]):
-            yield {**batches.pickled(finish(grove, sum(histograms for _, histograms in own))), "grove": [grove]}
+            total = next(own)[1].astype(float)
+            for _, histograms in own:
+                total += histograms
+            yield {**batches.pickled(finish(grove, total)), "grove": [grove]}
 
     gathered = parts.repartition(tasks, "grove", F.col("part") % lanes).sortWithinPartitions("grove", "part")
     return batches.map_partitions(gathered, add_up, _GROVE_PARTS)
@@ -393,6 +409,8 @@ def _choose_splits(shards: Shards, frontiers: list[_Frontier], relabel: Callable
 
     def emit(blocks: Iterator[Block]):
         for grove, histograms in count(blocks):
+            if rules[grove].n_classes:
+                histograms = _narrowed(histograms)
             yield {**batches.pickled(histograms), "grove": [grove]}
 
     parts, lanes, cores = shards.map(emit, _GROVE_PARTS), shards.count, fair_share(shards.packed.sparkSession)
