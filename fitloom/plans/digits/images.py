@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitloom.functions.draws import DEFAULT_SEED
-from fitloom.functions.images import corrupt
+from fitloom.functions.images import corrupt_each
 from fitloom.operators.augment import shifted_copies
 from fitloom.operators.columns import variants
 from fitloom.operators.joins import concat
@@ -49,6 +49,7 @@ def digits_shift_augment(spark: SparkSession, data_dir: str) -> DataFrame:
 def digits_corrupt(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Make three noisy copies of every image for denoising models: integer noise, Gaussian noise and dropout."""
     levels_and_divisors = {"integer": (100, 1.0), "gaussian": (1.0, WHITE), "dropout": (0.3, WHITE)}
-    copies = {kind: {"noisy": corrupt("pixels", KEY, kind, *how, seed)} for kind, how in levels_and_divisors.items()}
-    noisy = variants(read_digits(spark, data_dir, spread=True), "noise_kind", copies)
+    images = read_digits(spark, data_dir, spread=True)
+    images = images.withColumn("copies", corrupt_each("pixels", KEY, levels_and_divisors, seed))
+    noisy = variants(images, "noise_kind", {kind: {"noisy": F.col("copies")[kind]} for kind in levels_and_divisors})
     return noisy.select(KEY, "noise_kind", "label", "noisy")
