@@ -381,6 +381,11 @@ def _narrowed(counts: np.ndarray) -> np.ndarray:
     return counts.astype(np.min_scalar_type(int(counts.max())))
 
 
+def _add_widely(left: dict[int, np.ndarray], right: dict[int, np.ndarray]) -> dict[int, np.ndarray]:
+    """The sum of each grove's histograms as doubles, because narrowed counts would overflow."""
+    return {grove: np.add(histograms, right[grove], dtype=float) for grove, histograms in left.items()}
+
+
 def _sum_by_grove(parts: DataFrame, lanes: int, tasks: int, finish: Callable[[int, np.ndarray], object]) -> DataFrame:
     """Add up each grove's histograms in at most ``lanes`` places, and apply ``finish`` to each sum."""
 
@@ -400,17 +405,16 @@ def _choose_splits(shards: Shards, frontiers: list[_Frontier], relabel: Callable
     """One pass. Small histograms are summed and collected; large ones are shuffled by grove and judged in tasks."""
 
     def count(blocks: Iterator[Block]) -> Iterator[tuple[int, np.ndarray]]:
-        return _histograms(frontiers, list(_joined(map(relabel, blocks))))
+        for grove, histograms in _histograms(frontiers, list(_joined(map(relabel, blocks)))):
+            yield grove, _narrowed(histograms) if frontiers[grove].rules.n_classes else histograms
 
     shards, rules = shards.gathered(_SHARDS_PER_TASK), [frontier.rules for frontier in frontiers]
     if shards.count * sum(np.prod(frontier.shape) for frontier in frontiers) <= _COLLECTED_HISTOGRAM_VALUES:
-        totals = shards.sum_shards(lambda blocks: dict(count(blocks)))
-        return [own.best_splits(totals[grove]) for grove, own in enumerate(rules)]
+        totals = shards.sum_shards(lambda blocks: dict(count(blocks)), merge=_add_widely)
+        return [own.best_splits(np.asarray(totals[grove], float)) for grove, own in enumerate(rules)]
 
     def emit(blocks: Iterator[Block]):
         for grove, histograms in count(blocks):
-            if rules[grove].n_classes:
-                histograms = _narrowed(histograms)
             yield {**batches.pickled(histograms), "grove": [grove]}
 
     parts, lanes, cores = shards.map(emit, _GROVE_PARTS), shards.count, fair_share(shards.packed.sparkSession)

@@ -74,10 +74,12 @@ class Shards:
         with cached(self.map(thin, batches.PICKLED)) as packed:
             yield Shards(packed, self.count).gathered(math.floor(1 / share))
 
-    def sum_shards(self, summarise: Callable[[Iterator[Block]], object], finish: Callable | None = None):
+    def sum_shards(
+        self, summarise: Callable[[Iterator[Block]], object], finish: Callable | None = None, merge=batches.add
+    ):
         """One pass that adds up what ``summarise`` returns for each shard's stream of blocks."""
         return batches.reduce_partitions(
-            self.packed, lambda rows: summarise(batches.unpickled(rows)), partitions=self.count, finish=finish
+            self.packed, lambda rows: summarise(batches.unpickled(rows)), merge, self.count, finish
         )
 
     def map(self, work: Callable[[Iterator[Block]], Iterable[dict]], schema: str | StructType) -> DataFrame:

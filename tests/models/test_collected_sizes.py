@@ -3,7 +3,8 @@
 import numpy as np
 import pytest
 
-from fitloom.models import solver
+from fitloom.models import solver, trees
+from fitloom.models.forests import BINS, ForestClassifier, single_tree
 from fitloom.models.svm import SupportVectorClassifier
 from fitloom.runtime import batches, shards
 
@@ -36,3 +37,15 @@ def test_hessians_stay_in_the_tasks_and_give_the_same_model(examples, collected,
     assert moments < 2 * 8 * 120**2 and max(passes) < 40 * 120
     monkeypatch.setattr(solver, "_COLLECTED_MATRIX_VALUES", np.inf)
     assert np.allclose(model.settings.weights, learner.fit(examples(2)).settings.weights, rtol=0, atol=1e-12)
+
+
+def test_class_counts_are_collected_narrowly_and_add_up_beyond_their_type(frame, collected, monkeypatch):
+    monkeypatch.setattr(shards, "VALUES_PER_SHARD", 20_000)
+    points = (np.random.default_rng(0).random((1200, 120)) < 0.1).astype(float)
+    table = frame(zip(range(1200), points, points[:, 0] > 0), "id bigint, features array<double>, label boolean")
+    learner = single_tree(ForestClassifier, key="id", depth=1)
+    grown = learner.fit(table).grown
+    n_counts = shards.shard_count(table, *points.shape) * 2 * 120 * BINS
+    assert collected[-1] < 3 * n_counts and grown.size[0, 1] == 1200
+    monkeypatch.setattr(trees, "_COLLECTED_HISTOGRAM_VALUES", 0)
+    np.testing.assert_equal(vars(learner.fit(table).grown), vars(grown))
