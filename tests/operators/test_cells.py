@@ -1,5 +1,6 @@
 import numpy as np
 
+from fitloom.operators import neighbours
 from fitloom.operators.cells import Clusters
 from fitloom.runtime.batches import to_numpy
 
@@ -10,3 +11,12 @@ def test_refining_collects_each_cell_once_and_narrowly(frame, collected):
     refined = start.refined(table, to_numpy)
     assert np.array_equal(refined.centres, Clusters.fit(points, 20, passes=1).centres)
     assert sum(collected) < start.centres.nbytes / 2
+
+
+def test_a_large_sample_stays_in_the_tasks_and_gives_the_same_centres(frame, collected):
+    points = np.random.default_rng(0).integers(0, 16, (3000, 2000), np.int16)
+    table = frame(enumerate(row.tobytes() for row in points), "id bigint, packed binary")
+    search = neighbours._Search(table, table, points.dtype)
+    centres = search._clusters(70).centres
+    assert sum(collected) < points[: 70 * 32].nbytes / 3
+    assert np.array_equal(centres, Clusters.fit(search._sample(table, len(points), 70 * 32), 70).centres)
