@@ -127,9 +127,17 @@ def skipgrams(df: DataFrame, key: str, ids: str, window: int = 1, n_skips: int =
     return pairs.select(column(key), place, "context_offset", centre, "context_id")
 
 
+def _contenders(totals: DataFrame, size: int) -> DataFrame:
+    """The words without those that ``size`` others outscore. In a large corpus most words are that rare."""
+    levels = pin(totals.dropna(subset="score").groupBy("score").count())
+    reached = ordering.scan(levels, {"n_words": ordering.running_sum("count")}, ordering.desc("score"))
+    lowest = reached.where(F.col("n_words") >= size).agg(F.max("score")).first()[0]
+    return totals if lowest is None else totals.where(F.col("score").isNull() | (F.col("score") >= lowest))
+
+
 def rank_words(totals: DataFrame, size: int) -> DataFrame:
     """The ``size`` best-scoring words with their ``word_id`` from 1, as a table of any size."""
-    ranked = ordering.with_position(stash(totals), [ordering.desc("score"), "word"], name="_place")
+    ranked = ordering.with_position(_contenders(stash(totals), size), [ordering.desc("score"), "word"], name="_place")
     return ranked.where(F.col("_place") < size).selectExpr("word", "_place + 1 AS word_id")
 
 

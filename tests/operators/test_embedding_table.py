@@ -1,7 +1,8 @@
 import numpy as np
+import pytest
 
 from fitloom.functions.text import tokens
-from fitloom.operators import corpus, joins
+from fitloom.operators import corpus, joins, ordering
 from tests.comparing import rows
 
 
@@ -18,3 +19,14 @@ def test_a_large_table_sends_a_vector_once_per_block_and_not_per_token(frame, mo
     for (_, n_tokens, *summary), own in zip(found, matrix[np.where(ids < 20, ids, 0)], strict=True):
         assert n_tokens == 300 and np.allclose(summary, [own[0], own[-1], own.mean(axis=0)], rtol=0, atol=1e-12)
     assert 0 < sum(df.where("vector IS NOT NULL").count() for df in shuffled) < len(matrix)
+
+
+@pytest.mark.parametrize(("size", "n_sorted"), [(-1, 1), (2, 4), (4, 4), (5, 204), (999, 204)])
+def test_only_words_that_can_get_a_rank_are_sorted(frame, monkeypatch, size, n_sorted):
+    scores = {"the": 9, "c": 3, "a": 3, "b": 3} | {f"rare{n}": 1 for n in range(200)}
+    given, with_position = [], ordering.with_position
+    monkeypatch.setattr(ordering, "with_position", lambda df, *a, **k: given.append(df) or with_position(df, *a, **k))
+    ranked = corpus.rank_words(frame(scores.items(), "word string, score bigint"), size)
+    best = sorted(scores, key=lambda word: (-scores[word], word))[: max(size, 0)]
+    assert dict(ranked.collect()) == {word: place for place, word in enumerate(best, start=1)}
+    assert [df.count() for df in given] == [n_sorted]
