@@ -49,3 +49,17 @@ def test_class_counts_are_collected_narrowly_and_add_up_beyond_their_type(frame,
     assert collected[-1] < 3 * n_counts and grown.size[0, 1] == 1200
     monkeypatch.setattr(trees, "_COLLECTED_HISTOGRAM_VALUES", 0)
     np.testing.assert_equal(vars(learner.fit(table).grown), vars(grown))
+
+
+def test_a_pass_sends_one_sum_per_core_and_not_per_shard(spark, examples, monkeypatch):
+    learner, cores = SupportVectorClassifier(key="id", cost=0.01, tolerance=0.2), spark.sparkContext.defaultParallelism
+    expected, n_sums, sum_slices = learner.fit(examples(2)).settings.weights, [], shards.Shards.sum_slices
+    monkeypatch.setattr(shards, "VALUES_PER_SHARD", 10_000 // cores)
+
+    def recorded(own, *how, **more):
+        n_sums.append(own.count)
+        return sum_slices(own, *how, **more)
+
+    monkeypatch.setattr(shards.Shards, "sum_slices", recorded)
+    assert np.allclose(learner.fit(examples(2)).settings.weights, expected, rtol=0, atol=1e-12)
+    assert set(n_sums) == {cores}
