@@ -4,6 +4,7 @@ Null, NaN and infinity all count as missing, and missing values are skipped.
 """
 
 import math
+from bisect import bisect_left
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -36,6 +37,8 @@ REDUCERS = {
 }
 _BRACKET_ACCURACY = 1000
 _BRACKET_FROM_ROWS = 10_000
+_BRACKET_WIDTHS, _BRACKET_DEVIATIONS = 7, 5
+_SKETCHED_SHARE = 1 / 16
 
 Names = str | Sequence[str]
 
@@ -145,30 +148,54 @@ def approximate_quantiles(df: DataFrame, name: str, qs: Sequence[float], by: Nam
     return grouped.agg(F.count("*").alias("n"), sketch.alias("quantiles"))
 
 
-def column_quantile(df: DataFrame, columns: Sequence[str], q: float = 0.5) -> dict[str, float | None]:
-    """One exact quantile of each column, by default the median, with hardly any shuffle.
+def _brackets(values: DataFrame, q: float) -> list[tuple[int, float, list[float] | None]]:
+    """Per column: its count, a margin of ranks, and two values within it that very likely enclose the quantile."""
+    margins = [3 * 2**doublings / _BRACKET_ACCURACY for doublings in range(_BRACKET_WIDTHS)]
+    shares = ", ".join(f"{max(q - margin, 0)}D, {min(q + margin, 1)}D" for margin in margins)
+    numbered = values.toDF(*(f"value{number}" for number in range(len(values.columns))))
+    drawn = "IF(is_drawn, {0}, NULL)"
+    sketch = f"(count({{0}}), count({drawn}), percentile_approx({drawn}, array({shares}), {_BRACKET_ACCURACY}))"
+    marked, brackets = numbered.withColumn("is_drawn", F.rand(0) < _SKETCHED_SHARE), []
+    for count, n_drawn, edges in marked.selectExpr(*map(sketch.format, numbered.columns)).collect()[0]:
+        needed = 1 / _BRACKET_ACCURACY + _BRACKET_DEVIATIONS * math.sqrt(0.25 / max(n_drawn, 1))
+        at = bisect_left(margins, needed)
+        if count < _BRACKET_FROM_ROWS or at == len(margins):
+            brackets.append((count, 1.0, None))
+        else:
+            low, high = edges[2 * at : 2 * at + 2]
+            ends = [low if q > margins[at] else -math.inf, high if q < 1 - margins[at] else math.inf]
+            brackets.append((count, margins[at], ends))
+    return brackets
 
-    A sketch first brackets the quantile. The second pass clamps every value into its bracket, which leaves the
-    wanted ranks as they are but less than a hundredth of the distinct values to be ranked.
-    """
-    margin = 3 / _BRACKET_ACCURACY
-    values = _finite_columns(df, columns)
-    sketch = f"array({max(q - margin, 0)}D, {min(q + margin, 1)}D), {_BRACKET_ACCURACY}"
-    brackets = values.selectExpr(*(f"(count({c}), percentile_approx({c}, {sketch}))" for c in map(quoted, columns)))
-    clamped, most_distinct = [], 0
-    for name, (count, bracket) in zip(map(quoted, columns), brackets.collect()[0]):
-        if count >= _BRACKET_FROM_ROWS:
-            low, high = (f"{edge!r}D" for edge in bracket)
-            name = f"CASE WHEN {name} < {low} THEN {low} WHEN {name} > {high} THEN {high} ELSE {name} END"
-            count = math.ceil(3 * margin * count)
-        clamped.append(F.expr(name))
-        most_distinct = max(most_distinct, count)
-    counts = _numbered_cells(values, clamped).groupBy("column_no", "value").agg(F.count("*").alias("n"))
+
+def _ranked_quantiles(df: DataFrame, values: Sequence[Column], q: float, most_distinct: int) -> list[float | None]:
+    counts = _numbered_cells(df, values).groupBy("column_no", "value").agg(F.count("*").alias("n"))
     if most_distinct > ordering.ROWS_PER_RANGE:
         counts = stash(counts)
     ranked = ordering.scan(counts, _cumulative(), "value", "column_no", max_group_rows=most_distinct)
     found = dict(ranked.groupBy("column_no").agg(_quantile(q)).collect())
-    return {name: found.get(number) for number, name in enumerate(columns)}
+    return [found.get(number) for number in range(len(values))]
+
+
+def column_quantile(df: DataFrame, columns: Sequence[str], q: float = 0.5) -> dict[str, float | None]:
+    """One exact quantile of each column, by default the median, with hardly any shuffle.
+
+    A sketch of some of the rows first brackets the quantile. The second pass counts all rows, those on either side of
+    the bracket as one value, which leaves the wanted ranks as they are but few distinct values to be ranked. Should a
+    bracket turn out to have missed, all values of that column are ranked.
+    """
+    values, clamped, most_distinct = _finite_columns(df, columns), [], 0
+    brackets = _brackets(values, q)
+    for value, (count, margin, ends) in zip(map(column, columns), brackets):
+        if ends:
+            value = F.when(value < ends[0], -math.inf).when(value > ends[1], math.inf).otherwise(value)
+        clamped.append(value)
+        most_distinct = max(most_distinct, min(count, math.ceil(4 * margin * count)))
+    found = dict(zip(columns, _ranked_quantiles(values, clamped, q, most_distinct)))
+    if missed := [name for name, value in found.items() if value is not None and not math.isfinite(value)]:
+        most_values = max(count for count, *_ in brackets)
+        found |= zip(missed, _ranked_quantiles(values, [*map(column, missed)], q, most_values))
+    return found
 
 
 def describe(df: DataFrame, columns: Sequence[str]) -> DataFrame:
