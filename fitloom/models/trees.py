@@ -31,6 +31,9 @@ _COLLECTED_HISTOGRAM_VALUES = 2_000_000
 _SHARDS_PER_TASK = 8
 _KEPT_DRAWS_PER_ROW = 16
 _VALUES_PER_BLOCK = 400_000
+# Comparing a whole column pays for this many levels of a tree, if each of their nodes has enough rows to share it.
+_LEVELS_BY_COLUMN, _ROWS_PER_COMPARISON = 4, 1000
+_WIDEST_BY_COLUMN = 64
 
 
 @dataclass(frozen=True)
@@ -72,9 +75,11 @@ def _at(values: np.ndarray, places: np.ndarray) -> np.ndarray:
     return values.take(places, mode="clip")
 
 
-def descend(values: np.ndarray, offsets: np.ndarray, feature: np.ndarray, limit: np.ndarray, depth: int) -> np.ndarray:
-    """The node that each row reaches after ``depth`` splits. ``offsets`` says where rows start in the flat values."""
-    nodes = np.ones(len(offsets), dtype=np.intp)
+def descend(
+    values: np.ndarray, offsets: np.ndarray, feature: np.ndarray, limit: np.ndarray, depth: int, start=1
+) -> np.ndarray:
+    """Each row's node ``depth`` splits below its ``start``. ``offsets`` says where rows begin in the flat values."""
+    nodes = np.full(len(offsets), start, dtype=np.intp)
     for _ in range(depth):
         goes_right = _at(values, offsets + _at(feature, nodes)) > _at(limit, nodes)
         nodes += nodes
@@ -82,6 +87,18 @@ def descend(values: np.ndarray, offsets: np.ndarray, feature: np.ndarray, limit:
     return nodes
 
 
+def _descend_by_column(columns: np.ndarray, feature: np.ndarray, cut: np.ndarray, depth: int) -> np.ndarray:
+    """Like ``descend``, for the few nodes near the root. Comparing whole columns of bytes beats picking from rows."""
+    nodes = np.ones(columns.shape[1], np.uint8)
+    for level in range(depth):
+        goes_right = np.zeros(len(nodes), bool)
+        for node in range(1 << level, 2 << level):
+            goes_right |= (nodes == node) & (columns[feature[node]] > cut[node])
+        nodes += nodes
+        nodes += goes_right.view(np.uint8)
+    return nodes
+
+
 @dataclass(frozen=True)
 class TreeRules:
     """How one tree is grown. ``n_classes`` is 0 for regression, whose statistics are a count and a sum of targets."""
@@ -323,9 +340,16 @@ class _Tally:
             (n_candidates, (self.n_classes or 1) * self.n_nodes * self.n_bins), float if self.n_classes else complex
         )
 
-    def add(self, draw: _Draw) -> None:
+    def _nodes(self, draw: _Draw, by_column: np.ndarray | None) -> np.ndarray:
+        feature, cut, depth = self.path
+        pays = by_column is not None and 2 * len(draw.rows) > len(draw.bins)
+        upper = pays * min(depth, _LEVELS_BY_COLUMN, (len(draw.rows) // _ROWS_PER_COMPARISON).bit_length())
+        start = _at(_descend_by_column(by_column, feature, cut, upper), draw.rows) if upper else 1
+        return descend(draw.bins.ravel(), draw.offsets, feature, cut, depth - upper, start)
+
+    def add(self, draw: _Draw, by_column: np.ndarray | None) -> None:
         bins, drawn = draw.bins.ravel(), [draw.rows, draw.offsets, draw.labels, draw.amounts]
-        slots = _at(self.slot_of, descend(bins, draw.offsets, *self.path))
+        slots = _at(self.slot_of, self._nodes(draw, by_column))
         if slots.min(initial=0) < 0:
             still_open = np.flatnonzero(slots >= 0)
             slots, *drawn = (_at(values, still_open) for values in (slots, *drawn))
@@ -353,6 +377,11 @@ def _joined(blocks: Iterator[Block]) -> Iterator[Block]:
         yield block
 
 
+def _by_column(bins: np.ndarray) -> np.ndarray | None:
+    """A copy of narrow rows with each feature in one piece. Of wide rows, too few features would be read from it."""
+    return np.ascontiguousarray(bins.T) if bins.shape[1] <= _WIDEST_BY_COLUMN else None
+
+
 def _histograms(frontiers: Sequence[_Frontier], blocks: Sequence[Block]) -> Iterator[tuple[int, np.ndarray]]:
     """Each grove's place and histograms, as soon as they are complete. Trees of one number share their draws."""
     sharing, waiting, results = defaultdict(list), Counter(), {}
@@ -361,12 +390,13 @@ def _histograms(frontiers: Sequence[_Frontier], blocks: Sequence[Block]) -> Iter
         for number, tree, own in frontier.trees():
             sharing[number, rules.bootstrap, rules.sample_share, rules.n_classes].append((grove, tree, own))
             waiting[grove] += 1
+    transposed = [_by_column(block["features"]) for block in blocks]
     for (number, *_), trees in sorted(sharing.items()):
         tallies = [_Tally(frontiers[grove], tree, own) for grove, tree, own in trees]
-        for block in blocks:
+        for block, by_column in zip(blocks, transposed):
             draw = _Draw(block, frontiers[trees[0][0]].rules, number)
             for tally in tallies:
-                tally.add(draw)
+                tally.add(draw, by_column)
         for grove, _, own in trees:
             if grove not in results:
                 results[grove] = np.empty(frontiers[grove].shape)
