@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -31,9 +32,13 @@ class Tokens:
     def __len__(self) -> int:
         return len(self.codes)
 
+    @cached_property
+    def _hashes(self) -> np.ndarray:
+        return self.vocabulary.take(self.codes)
+
     def before(self, places: np.ndarray, distance: int) -> np.ndarray:
         """The tokens that lie ``distance`` before the places. The first text wraps round to the last ``END``."""
-        return self.vocabulary[self.codes[places - distance]]
+        return self._hashes.take(places - distance)
 
     def older_words(self, places: np.ndarray, depths: np.ndarray, max_depth: int) -> np.ndarray:
         """Per place, the words before its context of ``depths`` words, latest first and padded with ``NO_WORD``."""
@@ -81,16 +86,16 @@ class ContextTree:
         """For each token, the deepest ``allowed`` state whose context ends just before it."""
         known = pd.Index(self.hashes)
         usable = np.append(np.ones(len(self), bool) if allowed is None else allowed, False)
-        states = np.full(len(tokens), ROOT)
-        places, contexts = np.arange(len(tokens)), np.zeros(len(tokens), np.uint64)
-        for depth in range(1, self.depths[-1] + 1):
+        # A context of one word is looked up once per distinct word.
+        found, previous = known.get_indexer(random_bits(self.hashes[:1], tokens.vocabulary)), np.roll(tokens.codes, 1)
+        states = np.where(usable[found], found, ROOT).take(previous)
+        places = np.flatnonzero((usable[found] & (tokens.vocabulary != END)).take(previous))
+        for depth in range(2, self.depths[-1] + 1):
             added = tokens.before(places, depth)
-            contexts = random_bits(contexts, added)
-            found = known.get_indexer(contexts)
-            hit = usable[found]
-            states[places[hit]] = found[hit]
-            hit &= added != END
-            places, contexts = places[hit], contexts[hit]
+            found = known.get_indexer(random_bits(self.hashes.take(states.take(places)), added))
+            hits = np.flatnonzero(usable.take(found))
+            states[places[hits]] = found[hits]
+            places = places[hits[added[hits] != END]]
         return states
 
     def pruned(self, gains: np.ndarray) -> np.ndarray:

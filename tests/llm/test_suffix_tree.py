@@ -4,6 +4,7 @@ from collections import Counter, defaultdict
 from itertools import product
 from pathlib import Path
 
+import numpy as np
 import pytest
 
 from fitloom.llm import suffix_tree
@@ -147,3 +148,9 @@ def test_empty_tables(documents):
     model = fit_suffix_tree(documents([]))
     assert model.train_tokens == 0 and model.score(documents([])).count() == 0
     assert [tuple(row) for row in model.score(documents([(1, "a b")])).collect()] == [(1, 3, 0, 0.0, 0.0)]
+
+
+def test_a_wave_has_one_task_for_each_of_its_own_shards(spark):
+    sharding = suffix_tree._Sharding(np.ones(12, np.int32))
+    of_wave = spark.range(1, 12, 3).selectExpr("INT(id) AS shard", "0 AS part")
+    assert sharding.deal(of_wave, n_waves=3).rdd.glom().map(len).collect() == [1, 1, 1, 1]
