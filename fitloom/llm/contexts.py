@@ -2,7 +2,6 @@
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -10,6 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from fitloom.llm import blocks
+from fitloom.llm.hashing import KeyIndex, hash_spans
 from fitloom.runtime.noise import random_bits
 
 ROOT = 0
@@ -20,33 +20,51 @@ NO_WORD = np.uint64(0)
 MIN_COUNT = 2
 
 
+def _word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The start and size of every stretch between white space in the bytes of some texts."""
+    inside = (data != ord(" ")) & ((data < ord("\t")) | (data > ord("\r")))
+    edges = np.ones(len(data) + 1, bool)
+    np.not_equal(inside[1:], inside[:-1], out=edges[1:-1])
+    edges[offsets] = True
+    starts, ends = np.flatnonzero(inside & edges[:-1]), np.flatnonzero(inside & edges[1:])
+    return starts, ends + 1 - starts
+
+
+@dataclass(frozen=True)
 class Tokens:
     """The lower-cased words of some texts, each text closed by ``END``. A word is known by its 64-bit hash."""
 
-    def __init__(self, texts: pa.Array):
-        words = blocks.Words(pc.ascii_lower(texts))
-        self.vocabulary = np.append(blocks.hash_strings(words.vocabulary), END)
-        self.codes = np.insert(words.codes, words.offsets[1:], len(words.vocabulary))
-        self.offsets = words.offsets + np.arange(len(words.offsets))
+    hashes: np.ndarray
 
-    def __len__(self) -> int:
-        return len(self.codes)
+    @classmethod
+    def of(cls, texts: pa.Array) -> "Tokens":
+        data, offsets = blocks.from_strings(pc.ascii_lower(texts))
+        starts, sizes = _word_spans(data, offsets)
+        return cls(np.insert(hash_spans(data, starts, sizes), np.searchsorted(starts, offsets[1:]), END))
 
-    @cached_property
-    def _hashes(self) -> np.ndarray:
-        return self.vocabulary.take(self.codes)
+    @property
+    def offsets(self) -> np.ndarray:
+        """Where each text starts, and where the last one ends."""
+        return np.append(0, np.flatnonzero(self.hashes == END) + 1)
 
-    def before(self, places: np.ndarray, distance: int) -> np.ndarray:
+    def __len__(self) -> int:
+        return len(self.hashes)
+
+    def before(self, places: np.ndarray, distance: np.ndarray | int) -> np.ndarray:
         """The tokens that lie ``distance`` before the places. The first text wraps round to the last ``END``."""
-        return self._hashes.take(places - distance)
-
-    def older_words(self, places: np.ndarray, depths: np.ndarray, max_depth: int) -> np.ndarray:
-        """Per place, the words before its context of ``depths`` words, latest first and padded with ``NO_WORD``."""
-        room = np.minimum(blocks.places_of(self.offsets)[places] + 1, max_depth) - depths
-        older, starts = np.full((len(places), max(max_depth, 1)), NO_WORD), places - depths
-        for step in range(max_depth):
-            rows = np.flatnonzero(room > step)
-            older[rows, step] = self.before(starts[rows], step + 1)
+        return self.hashes.take(places - distance, mode="wrap")
+
+    def older_places(self, places: np.ndarray, depths: np.ndarray, max_depth: int) -> np.ndarray:
+        """Per place, a column with the places before its context of ``depths`` words, latest first.
+
+        They reach back to the ``END`` before the text or to ``max_depth``, and are padded with ``len(self)``.
+        """
+        older, starts = np.full((max(max_depth, 1), len(places)), len(self)), places - depths
+        has_more = (depths == 0) | (self.before(starts, 0) != END)
+        for step in range(1, max_depth + 1):
+            np.copyto(older[step - 1], starts - step, where=has_more & (depths <= max_depth - step))
+            has_more &= self.before(starts, step) != END
+        older[older < 0] += len(self)
         return older
 
     def frequent_contexts(self, max_depth: int, share: float) -> Iterator[dict]:
@@ -84,19 +102,25 @@ class ContextTree:
 
     def longest_suffixes(self, tokens: Tokens, allowed: np.ndarray | None = None) -> np.ndarray:
         """For each token, the deepest ``allowed`` state whose context ends just before it."""
-        known = pd.Index(self.hashes)
-        usable = np.append(np.ones(len(self), bool) if allowed is None else allowed, False)
-        # A context of one word is looked up once per distinct word.
-        found, previous = known.get_indexer(random_bits(self.hashes[:1], tokens.vocabulary)), np.roll(tokens.codes, 1)
-        states = np.where(usable[found], found, ROOT).take(previous)
-        places = np.flatnonzero((usable[found] & (tokens.vocabulary != END)).take(previous))
-        for depth in range(2, self.depths[-1] + 1):
-            added = tokens.before(places, depth)
-            found = known.get_indexer(random_bits(self.hashes.take(states.take(places)), added))
-            hits = np.flatnonzero(usable.take(found))
-            states[places[hits]] = found[hits]
-            places = places[hits[added[hits] != END]]
-        return states
+        return self.descend(tokens, np.arange(len(tokens)), allowed)[0]
+
+    def descend(
+        self, tokens: Tokens, places: np.ndarray, allowed: np.ndarray | None = None
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """``longest_suffixes`` at some places, and the hash of the context that is one word longer, if there is one."""
+        usable = np.arange(len(self)) if allowed is None else np.flatnonzero(allowed)
+        known, added = KeyIndex(self.hashes[usable]), tokens.before(places, 1)
+        states, rows = np.full(len(places), ROOT), np.arange(len(places))
+        longer = contexts = random_bits(self.hashes[:1], added)
+        for depth in range(1, self.depths[-1] + 1):
+            found = known.find(contexts)
+            hits = np.flatnonzero(found >= 0)
+            states[rows[hits]] = usable[found[hits]]
+            hits = hits[added[hits] != END]
+            rows = rows[hits]
+            added = tokens.before(places[rows], depth + 1)
+            longer[rows] = contexts = random_bits(contexts[hits], added)
+        return states, longer
 
     def pruned(self, gains: np.ndarray) -> np.ndarray:
         """Which states stay when every subtree goes whose best pruning does not gain in total."""
@@ -112,31 +136,40 @@ class CountShard:
     """How often some of the words follow each context. A word's counts are never split between shards."""
 
     def __init__(self, row: pa.RecordBatch, tree: ContextTree):
-        self._width = len(tree)
-        self._words = pd.Index(blocks.from_lists(row["words"]))
-        codes = blocks.owners_of(blocks.offsets_of(blocks.from_lists(row["sizes"])))
+        self._width, self._words = len(tree), KeyIndex(blocks.from_lists(row["words"]))
+        offsets = blocks.offsets_of(blocks.from_lists(row["sizes"]))
         states, counts = blocks.from_lists(row["states"]), blocks.from_lists(row["counts"])
-        keys, amounts = [codes * self._width + states], [counts]
+        self._totals = np.append(blocks.sums_of(counts, offsets), 0.0)
+        codes, keys, amounts = blocks.owners_of(offsets), [counts[:0]], [counts[:0]]
         # An occurrence is stored under its longest context, and counts for every suffix of it as well.
-        while (deeper := states != ROOT).any():
-            codes, states, counts = codes[deeper], tree.parents[states[deeper]], counts[deeper]
+        while len(deeper := np.flatnonzero(states != ROOT)):
+            codes, states, counts = codes[deeper], states[deeper], counts[deeper]
             keys.append(codes * self._width + states)
             amounts.append(counts)
-        slots, distinct = pd.factorize(np.concatenate(keys))
-        self._keys = pd.Index(distinct)
-        self._counts = np.bincount(slots, np.concatenate(amounts), minlength=len(distinct) + 1)
+            states = tree.parents[states]
+        keys = np.concatenate(keys)
+        order = np.argsort(keys, kind="stable")
+        runs = blocks.run_offsets(keys[order])
+        self._keys = keys[order[runs[:-1]]]
+        self._counts = np.append(blocks.sums_of(np.concatenate(amounts)[order], runs), 0.0)
+        self._slots = KeyIndex(self._keys)
 
     def entries(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The word codes, states and counts of all pairs that occur."""
-        return *np.divmod(self._keys.to_numpy(), self._width), self._counts[:-1]
+        keys = np.append(np.arange(len(self._totals) - 1) * self._width + ROOT, self._keys)
+        return *np.divmod(keys, self._width), np.append(self._totals[:-1], self._counts[:-1])
 
     def codes(self, words: np.ndarray) -> np.ndarray:
         """The shard's codes for word hashes; -1 for an unknown word."""
-        return self._words.get_indexer(words)
+        return self._words.find(words)
+
+    def totals(self, codes: np.ndarray) -> np.ndarray:
+        """How often each word occurred."""
+        return self._totals[codes]
 
-    def counts(self, codes: np.ndarray, states: np.ndarray | int) -> np.ndarray:
-        """How often each word followed each state's context."""
-        return self._counts[self._keys.get_indexer(codes * self._width + states)]
+    def counts(self, codes: np.ndarray, states: np.ndarray) -> np.ndarray:
+        """How often each word followed the context of each state below the root."""
+        return self._counts[self._slots.find(codes * self._width + states)]
 
 
 @dataclass(frozen=True)
@@ -169,4 +202,4 @@ class Smoothing:
             weights[active] *= self.discount * variety / totals
             states = self.tree.parents[states]
             active, states = active[states != ROOT], states[states != ROOT]
-        return result + weights * self.at_root(shard.counts(codes, ROOT) - left_out)
+        return result + weights * self.at_root(shard.totals(codes) - left_out)

@@ -4,22 +4,39 @@ Hashes do not compress, so a common word travels as its rank and only the others
 out byte by byte, which puts their mostly empty high bytes side by side.
 """
 
-from itertools import pairwise
+from collections.abc import Sequence
+from functools import cached_property
+from itertools import accumulate, pairwise
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 
+from fitloom.llm.hashing import KeyIndex
+
 _WORD_FIELDS = ("word", "older")
 _SIZE_BYTES = 4
+_RANK = np.dtype("<u4")
+
+# An array per field, with a row per record. Words may bring their ranks along, as ``word_rank`` and ``older_rank``.
+Records = dict[str, np.ndarray]
 
 
-def _split(layout: np.dtype) -> tuple[np.dtype, list[str]]:
-    """The layout of the whole numbers, with all words as ``ranks``, and the names of the fractions."""
+def _split(layout: np.dtype) -> tuple[int, list[str], list[str]]:
+    """The number of words in a record, and the names of its other whole numbers and of its fractions."""
     n_words = sum(layout[name].itemsize // 8 for name in layout.names if name in _WORD_FIELDS)
     fractions = [name for name in layout.names if layout[name].kind == "f"]
-    others = [(name, layout[name]) for name in layout.names if name not in (*_WORD_FIELDS, *fractions)]
-    return np.dtype([("ranks", "<u4", (n_words,)), *others]), fractions
+    return n_words, [name for name in layout.names if name not in (*_WORD_FIELDS, *fractions)], fractions
+
+
+def _planes(columns: list[np.ndarray]) -> list[np.ndarray]:
+    """A view of each byte of each column."""
+    return [column.view(np.uint8)[byte :: column.itemsize] for column in columns for byte in range(column.itemsize)]
+
+
+def _uncommon(ranks: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The row and the column of each rank 0 in some columns, row by row."""
+    cells = [np.flatnonzero(own == 0) * len(ranks) + column for column, own in enumerate(ranks)]
+    return np.divmod(np.sort(np.concatenate(cells)), len(ranks))
 
 
 class Packer:
@@ -27,41 +44,53 @@ class Packer:
 
     def __init__(self, common: np.ndarray):
         self.common = common
-        # Rank 0 stands for a word that is not common.
-        self._ranks, self._hashes = pd.Index(common), np.append(0, common)
-
-    def pack(self, records: np.ndarray, offsets: np.ndarray) -> list[bytes]:
-        """One cell for each piece of the records."""
-        layout, names = _split(records.dtype)
-        words = np.column_stack([records[name].view(np.int64) for name in _WORD_FIELDS if name in records.dtype.names])
-        ranks = self._ranks.get_indexer(words.ravel()) + 1
-        numbers = np.empty(len(records), layout)
-        for name in layout.names:
-            numbers[name] = ranks.reshape(words.shape) if name == "ranks" else records[name]
-        planes = numbers.view(np.uint8).reshape(-1, layout.itemsize).T
-        fractions = np.column_stack([np.empty((len(records), 0)), *(records[name] for name in names)])
-        uncommon = np.flatnonzero(ranks == 0)
-        hashes, cuts = words.ravel()[uncommon], np.searchsorted(uncommon, offsets * words.shape[1])
+
+    @cached_property
+    def _index(self) -> KeyIndex:
+        return KeyIndex(self.common)
+
+    @cached_property
+    def _hashes(self) -> np.ndarray:
+        return np.append(0, self.common)
+
+    def ranks(self, words: np.ndarray) -> np.ndarray:
+        """The rank of each word hash. Rank 0 stands for a word that is not common."""
+        return (self._index.find(words.ravel()) + 1).astype(_RANK).reshape(words.shape)
+
+    def pack(self, records: Records, layout: np.dtype, order: np.ndarray, offsets: np.ndarray) -> list[bytes]:
+        """One cell for each piece of the records that ``order`` picks, with the fields of ``layout``."""
+        _, whole, fractions = _split(layout)
+        words, ranks = [], []
+        for name in (name for name in _WORD_FIELDS if name in layout.names):
+            known = records[f"{name}_rank"] if f"{name}_rank" in records else self.ranks(records[name])
+            words += list(np.atleast_2d(records[name].view(np.int64).T))
+            ranks += [column[order] for column in np.atleast_2d(known.T)]
+        planes = np.stack(_planes([*ranks, *(records[name][order].astype(layout[name]) for name in whole)]))
+        fractions = np.column_stack([np.empty((len(order), 0)), *(records[name][order] for name in fractions)])
+        rows, columns = _uncommon(ranks)
+        hashes, cuts = np.stack(words)[columns, order[rows]], np.searchsorted(rows, offsets)
         codec, cells = pa.Codec("zstd"), []
-        for (start, stop), (first, last) in zip(pairwise(offsets), pairwise(cuts)):
-            data = planes[:, start:stop].tobytes() + fractions[start:stop].tobytes() + hashes[first:last].tobytes()
+        for (start, stop), (first, last) in zip(pairwise(offsets.tolist()), pairwise(cuts.tolist())):
+            data = b"".join([planes[:, start:stop].ravel(), fractions[start:stop].ravel(), hashes[first:last]])
             cells.append(len(data).to_bytes(_SIZE_BYTES) + codec.compress(data, asbytes=True))
         return cells
 
-    def unpack(self, cells: list[bytes], sizes: list[int], layout: np.dtype) -> np.ndarray:
-        """The records of one or more cells, which hold ``sizes`` of them."""
-        (packed, names), codec, pieces = _split(layout), pa.Codec("zstd"), []
-        for cell, size in zip(cells, sizes):
+    def unpack(self, cells: list[bytes], sizes: list[int], layout: np.dtype) -> Records:
+        """The records of some cells, which hold ``sizes`` of them."""
+        (n_words, whole, names), codec, count = _split(layout), pa.Codec("zstd"), sum(sizes)
+        ranks, records = np.empty((n_words, count), _RANK), {name: np.empty(count, layout[name]) for name in whole}
+        targets = _planes([*ranks, *records.values()])
+        planes, fractions, hashes = np.empty((len(targets), count), np.uint8), [], []
+        for cell, size, end in zip(cells, sizes, accumulate(sizes)):
             data = np.frombuffer(codec.decompress(cell[_SIZE_BYTES:], int.from_bytes(cell[:_SIZE_BYTES])), np.uint8)
-            start, stop = size * packed.itemsize, size * (packed.itemsize + 8 * len(names))
-            pieces.append((data[:start].reshape(-1, size).T.ravel(), data[start:stop], data[stop:]))
-        numbers, fractions, hashes = map(np.concatenate, zip(*pieces))
-        numbers = numbers.view(packed)
-        words = self._hashes[numbers["ranks"]]
-        words[numbers["ranks"] == 0] = hashes.view(np.int64)
-        fields = dict(zip(names, fractions.view(np.float64).reshape(len(numbers), len(names)).T))
-        fields |= {"word": words[:, 0], "older": words[:, 1:].view(np.uint64)}
-        records = np.empty(len(numbers), layout)
-        for name in layout.names:
-            records[name] = fields[name] if name in fields else numbers[name]
-        return records
+            start, stop = size * len(planes), size * (len(planes) + 8 * len(names))
+            planes[:, end - size : end] = data[:start].reshape(len(planes), size)
+            fractions.append(data[start:stop].tobytes())
+            hashes.append(data[stop:].tobytes())
+        for target, plane in zip(targets, planes):
+            target[:] = plane
+        words, (rows, columns) = self._hashes.take(ranks, mode="clip"), _uncommon(ranks)
+        words[columns, rows] = np.frombuffer(b"".join(hashes), np.int64)
+        records |= dict(zip(names, np.frombuffer(b"".join(fractions)).reshape(count, len(names)).T))
+        records |= {"word": words[0], "older": words[1:].view(np.uint64).T}
+        return records | {"word_rank": ranks[0], "older_rank": ranks[1:].T}

@@ -11,7 +11,8 @@ import pyarrow as pa
 
 from fitloom.llm import blocks
 from fitloom.llm.contexts import MIN_COUNT, NO_WORD, ContextTree, Smoothing
-from fitloom.llm.packing import Packer
+from fitloom.llm.hashing import KeyIndex
+from fitloom.llm.packing import Packer, Records
 from fitloom.runtime.noise import random_bits
 
 BRANCHES = "contexts array<bigint>, n_pairs int, counts binary"
@@ -20,30 +21,31 @@ BELOW_STATES = "states array<int>, gains array<double>, n_kept array<bigint>"
 _PAIR = np.dtype([("word", "<i8"), ("count", "<i8"), ("is_first", "?")])
 
 
-def branches_of(tokens: np.ndarray, tree: ContextTree) -> np.ndarray:
+def branches_of(tokens: Records, tree: ContextTree) -> np.ndarray:
     """The hash of each token's shortest context that the tree does not hold."""
     return random_bits(tree.hashes[tokens["state"]], tokens["older"][:, 0]).view(np.int64)
 
 
-def _levels(tokens: np.ndarray, smoothing: Smoothing, min_divergence: float) -> list[dict]:
+def _levels(tokens: Records, smoothing: Smoothing, min_divergence: float) -> list[dict]:
     """The repeated contexts by their distance from the frequent ones, each with its next words and its own gain."""
     words, vocabulary = pd.factorize(tokens["word"])
-    places, above, chances = np.arange(len(tokens)), tokens["state"], tokens["chance"]
+    places, above, chances = np.arange(len(words)), tokens["state"], tokens["chance"]
     contexts, levels = smoothing.tree.hashes[above], []
     for older in tokens["older"].T:
         added = older[places]
         contexts = random_bits(contexts, added)
         codes, hashes = pd.factorize(contexts)
-        repeated = np.flatnonzero((np.bincount(codes) >= MIN_COUNT)[codes] & (added != NO_WORD))
+        chosen = np.bincount(codes, added != NO_WORD) >= MIN_COUNT
+        repeated = np.flatnonzero(chosen[codes])
         places, above, chances, contexts = (values[repeated] for values in (places, above, chances, contexts))
-        codes, chosen = pd.factorize(codes[repeated])
+        codes = (chosen.cumsum() - 1)[codes[repeated]]
         slots, pairs = pd.factorize(codes * len(vocabulary) + words[places])
         owners, followers = np.divmod(pairs, len(vocabulary))
         counts, totals, variety = np.bincount(slots), np.bincount(codes), np.bincount(owners)
         others = counts[slots] - 1
         spared = smoothing.discount * (variety[codes] - (others == 0)) * chances
         own = (np.maximum(others - smoothing.discount, 0) + spared) / (totals[codes] - 1)
-        parents = np.empty(len(chosen), np.int64)
+        parents = np.empty(len(totals), np.int64)
         parents[codes] = above
         gains = np.bincount(codes, np.log(own / chances)) - min_divergence * totals
         by_context = {"contexts": hashes[chosen].view(np.int64), "sizes": variety, "parents": parents, "gains": gains}
@@ -52,7 +54,7 @@ def _levels(tokens: np.ndarray, smoothing: Smoothing, min_divergence: float) ->
     return levels
 
 
-def grow_branches(tokens: np.ndarray, smoothing: Smoothing, min_divergence: float, packer: Packer) -> dict:
+def grow_branches(tokens: Records, smoothing: Smoothing, min_divergence: float, packer: Packer) -> dict:
     """One row of ``BRANCHES`` after pruning, and of ``BELOW_STATES``: what they add to each frequent state.
 
     ``tokens`` are all training tokens of some branches, each with its leave-one-out ``chance`` in its state.
@@ -69,45 +71,43 @@ def grow_branches(tokens: np.ndarray, smoothing: Smoothing, min_divergence: floa
         pairs = pairs[np.argsort(level["owners"][pairs])]
         pieces.append((level["contexts"][kept], level["sizes"][kept], level["words"][pairs], level["counts"][pairs]))
     contexts, sizes, words, counts = map(np.concatenate, zip(*pieces))
-    records = np.zeros(len(words), _PAIR)
-    records["word"], records["count"] = words, counts
+    records = {"word": words, "count": counts, "is_first": np.zeros(len(words), bool)}
     records["is_first"][blocks.offsets_of(sizes)[:-1]] = True
     grown = np.flatnonzero(n_kept)
     arrays = {"contexts": contexts, "states": grown, "gains": gains[0][grown], "n_kept": n_kept[grown]}
-    packed = {"n_pairs": [len(records)], "counts": packer.pack(records, np.array([0, len(records)]))}
-    return packed | {name: values[None] for name, values in arrays.items()}
+    cells = packer.pack(records, _PAIR, np.arange(len(words)), np.array([0, len(words)]))
+    return {"n_pairs": [len(words)], "counts": cells} | {name: values[None] for name, values in arrays.items()}
 
 
 class BranchShard:
     """The kept contexts of some branches, and how often each word followed them."""
 
     def __init__(self, row: pa.RecordBatch, smoothing: Smoothing, packer: Packer):
-        n_pairs = row["n_pairs"].to_pylist()
-        pairs = packer.unpack(row["counts"].to_pylist(), n_pairs, _PAIR) if any(n_pairs) else np.zeros(0, _PAIR)
-        offsets = np.append(np.flatnonzero(pairs["is_first"]), len(pairs))
+        pairs = packer.unpack(row["counts"].to_pylist(), row["n_pairs"].to_pylist(), _PAIR)
+        offsets = np.append(np.flatnonzero(pairs["is_first"]), len(pairs["word"]))
         sizes, counts = np.diff(offsets), pairs["count"]
         owners, totals = blocks.owners_of(offsets), blocks.sums_of(counts, offsets)
         codes, words = pd.factorize(pairs["word"])
         self._tree = smoothing.tree
-        self._contexts = pd.Index(blocks.from_lists(row["contexts"]).view(np.uint64))
-        self._words, self._pairs = pd.Index(words), pd.Index(codes * len(sizes) + owners)
+        self._contexts = KeyIndex(blocks.from_lists(row["contexts"]))
+        self._words, self._pairs = KeyIndex(words), KeyIndex(codes * len(sizes) + owners)
         self._shares = np.append((counts - smoothing.discount) / totals[owners], 0)
         self._spared = smoothing.discount * sizes / totals
 
-    def mixtures(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def mixtures(self, tokens: Records) -> tuple[np.ndarray, np.ndarray]:
         """``own`` and ``weight`` such that a token's probability is ``own + weight *`` that in its frequent state.
 
         The weight is below 1 exactly for the tokens that follow a context of this shard.
         """
-        own, weights = np.zeros(len(tokens)), np.ones(len(tokens))
-        places, contexts = np.arange(len(tokens)), self._tree.hashes[tokens["state"]]
-        codes = self._words.get_indexer(tokens["word"])
+        codes, contexts = self._words.find(tokens["word"]), self._tree.hashes.take(tokens["state"])
+        own, weights, places = np.zeros(len(codes)), np.ones(len(codes)), np.arange(len(codes))
         for older in tokens["older"].T:
             contexts = random_bits(contexts, older[places])
-            found = self._contexts.get_indexer(contexts)
+            found = self._contexts.find(contexts)
             hits = np.flatnonzero(found >= 0)
             places, contexts, found = places[hits], contexts[hits], found[hits]
-            shares = self._shares[self._pairs.get_indexer(codes[places] * len(self._contexts) + found)]
-            own[places] = shares + self._spared[found] * own[places]
-            weights[places] *= self._spared[found]
+            shares = self._shares.take(self._pairs.find(codes[places] * len(self._spared) + found))
+            spared = self._spared.take(found)
+            own[places] = shares + spared * own[places]
+            weights[places] *= spared
         return own, weights

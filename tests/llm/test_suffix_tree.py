@@ -154,3 +154,18 @@ def test_a_wave_has_one_task_for_each_of_its_own_shards(spark):
     sharding = suffix_tree._Sharding(np.ones(12, np.int32))
     of_wave = spark.range(1, 12, 3).selectExpr("INT(id) AS shard", "0 AS part")
     assert sharding.deal(of_wave, n_waves=3).rdd.glom().map(len).collect() == [1, 1, 1, 1]
+
+
+def test_more_waves_take_no_more_passes_over_the_texts(documents, monkeypatch):
+    rng = random.Random(4)
+    docs = documents([(n, " ".join(f"w{rng.randrange(20)}" for _ in range(100))) for n in range(30)])
+    map_blocks = suffix_tree.blocks.map_blocks
+
+    def run(n_waves: int) -> tuple:
+        passes = []
+        monkeypatch.setattr(suffix_tree, "MAX_WAVES", n_waves)
+        monkeypatch.setattr(suffix_tree.blocks, "map_blocks", lambda *how: passes.append(how) or map_blocks(*how))
+        return bag(fit_suffix_tree(docs, min_share=0.05).score(docs).collect()), len(passes)
+
+    monkeypatch.setattr(suffix_tree, "TOKENS_PER_SHARD", 1500)
+    assert run(2) == run(1)
