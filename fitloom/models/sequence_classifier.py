@@ -1,6 +1,7 @@
 """A recurrent network that is trained to classify short sequences of equal length from its final state."""
 
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,21 @@ from fitloom.runtime.frames import column, local_table
 from fitloom.runtime.shards import Block
 from fitloom.runtime.stages import Fitted, Learner, Setting
 
+# So many rows go through all their steps together, which keeps their states in the processor's cache.
+_ROWS_AT_ONCE = 512
+_ROWS_WORTH_A_COPY = 16
+_VALUES_PER_REGISTER = 16
+
+
+def _for_many_products(matrix: np.ndarray, n_rows: int) -> np.ndarray:
+    """The matrix laid out by rows, which zeros pad to whole vector registers. That halves a small product's time."""
+    if n_rows < _ROWS_WORTH_A_COPY:
+        return matrix
+    height, width = matrix.shape
+    padded = np.zeros((height, width + -width % _VALUES_PER_REGISTER), matrix.dtype)
+    padded[:, :width] = matrix
+    return padded
+
 
 @dataclass(frozen=True)
 class RecurrentArchitecture:
@@ -48,23 +64,37 @@ class RecurrentArchitecture:
     def predict(self, weights: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The final state and the class probabilities of each row, which holds its steps end to end."""
         from_input, from_state, bias, kernel, output_bias = self.parts(weights)
-        state = np.zeros((len(rows), self.units), weights.dtype)
-        for inputs in self._steps(weights, rows):
-            state = np.tanh(inputs @ from_input + state @ from_state + bias)
-        return state, softmax(state @ kernel + output_bias)
+        states, n_slices = np.zeros((len(rows), self.units), weights.dtype), 1 + len(rows) // _ROWS_AT_ONCE
+        for some, state in zip(np.array_split(rows, n_slices), np.array_split(states, n_slices)):
+            driven, carried = np.empty_like(state), np.empty_like(state)
+            for step, inputs in enumerate(self._steps(weights, some)):
+                np.matmul(inputs, from_input, out=driven)
+                if step:
+                    driven += np.matmul(state, from_state, out=carried)
+                driven += bias
+                np.tanh(driven, out=state)
+        return states, softmax(states @ kernel + output_bias)
 
     def gradient(self, weights: np.ndarray, rows: np.ndarray, labels: np.ndarray) -> np.ndarray:
         """The gradient of the mean cross-entropy, by backpropagation through time."""
         (from_input, from_state, bias, kernel, output_bias), steps = self.parts(weights), self._steps(weights, rows)
-        states = np.zeros((len(steps) + 1, len(rows), self.units), weights.dtype)
-        for step, driven in enumerate(steps @ from_input + bias):
-            states[step + 1] = np.tanh(driven + states[step] @ from_state)
+        # One block is allocated and then worked on in place, as fresh memory for each term costs more than its sums.
+        work = np.empty((2 * len(steps) + 1, len(rows), self.units), weights.dtype)
+        slopes, states = work[: len(steps)], work[len(steps) :]
+        states[0] = 0
+        np.matmul(steps, from_input, out=states[1:])
+        states[1:] += bias
+        for step, state in enumerate(states[1:]):
+            if step:
+                state += states[step] @ from_state
+            np.tanh(state, out=state)
         errors = softmax(states[-1] @ kernel + output_bias)
         errors[np.arange(len(rows)), labels] -= 1
-        slopes, pull = 1 - states[1:] ** 2, errors @ kernel.T
-        for own in slopes[::-1]:
-            own *= pull
-            pull = own @ from_state.T
+        np.subtract(1, np.square(states[1:], out=slopes), out=slopes)
+        slopes[-1] *= errors @ kernel.T
+        backwards = _for_many_products(from_state.T, len(rows))
+        for later, own in pairwise(slopes[::-1]):
+            own *= (later @ backwards)[:, : self.units]
         slopes = slopes.reshape(-1, self.units)
         of_cell = [sources.reshape(len(slopes), -1).T @ slopes for sources in (steps, states[:-1])]
         sums = [*of_cell, slopes.sum(axis=0), states[-1].T @ errors, errors.sum(axis=0)]
