@@ -46,6 +46,25 @@ def run_offsets(values: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], changes, [len(values)]]) if len(values) else np.zeros(1, np.int64)
 
 
+def sorted_runs(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The stable order of 64-bit keys, taken as unsigned, and the offsets of the runs of equal keys in that order.
+
+    NumPy sorts values many times faster than it finds their order, so each key carries its place in its low bits.
+    """
+    keys, bits = keys.view(np.uint64), len(keys).bit_length()
+    dropped = max(int(keys.max(initial=0)).bit_length() + bits - 64, 0)
+    tagged = keys >> dropped
+    tagged <<= bits
+    tagged |= np.arange(len(keys), dtype=np.uint64)
+    tagged.sort()
+    order = (tagged & (1 << bits) - 1).view(np.int64)
+    ordered = keys.take(order) if dropped else tagged >> bits
+    if dropped and (ordered[1:] < ordered[:-1]).any():
+        order = order.take(ordered.argsort(kind="stable"))
+        ordered = keys.take(order)
+    return order, run_offsets(ordered)
+
+
 def as_lists(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArray:
     """A ragged array as an Arrow column of lists."""
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)

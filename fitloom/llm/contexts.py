@@ -1,10 +1,9 @@
 """The parts of a probabilistic suffix tree that a task holds: the tree of contexts and one shard of the counts."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
@@ -54,19 +53,6 @@ class Tokens:
         """The tokens that lie ``distance`` before the places. The first text wraps round to the last ``END``."""
         return self.hashes.take(places - distance, mode="wrap")
 
-    def older_places(self, places: np.ndarray, depths: np.ndarray, max_depth: int) -> np.ndarray:
-        """Per place, a column with the places before its context of ``depths`` words, latest first.
-
-        They reach back to the ``END`` before the text or to ``max_depth``, and are padded with ``len(self)``.
-        """
-        older, starts = np.full((max(max_depth, 1), len(places)), len(self)), places - depths
-        has_more = (depths == 0) | (self.before(starts, 0) != END)
-        for step in range(1, max_depth + 1):
-            np.copyto(older[step - 1], starts - step, where=has_more & (depths <= max_depth - step))
-            has_more &= self.before(starts, step) != END
-        older[older < 0] += len(self)
-        return older
-
     def frequent_contexts(self, max_depth: int, share: float) -> Iterator[dict]:
         """The contexts that precede at least ``share`` of these tokens, depth by depth, from the empty one."""
         yield {"context": [0], "parent": [0], "word": [0], "depth": [0], "n": [len(self)]}
@@ -74,15 +60,15 @@ class Tokens:
         for depth in range(1, max_depth + 1):
             added = self.before(places, depth)
             longer = random_bits(shorter, added)
-            codes, distinct = pd.factorize(longer)
-            counts, example = np.bincount(codes), np.empty(len(distinct), np.int64)
-            example[codes] = np.arange(len(codes))
+            order, runs = blocks.sorted_runs(longer)
+            counts = np.diff(runs)
             frequent = counts >= share * len(self)
-            hashes = {"context": longer, "parent": shorter, "word": added}
-            found = {name: values[example[frequent]].view(np.int64) for name, values in hashes.items()}
-            yield found | {"depth": np.full(frequent.sum(), depth), "n": counts[frequent]}
-            goes_on = frequent[codes] & (added != END)
-            places, shorter = places[goes_on], longer[goes_on]
+            hashes, examples = {"context": longer, "parent": shorter, "word": added}, order[runs[:-1][frequent]]
+            found = {name: values[examples].view(np.int64) for name, values in hashes.items()}
+            yield found | {"depth": np.full(len(examples), depth), "n": counts[frequent]}
+            frequent[np.flatnonzero(frequent)] = added[examples] != END
+            goes_on = order[np.repeat(frequent, counts)]
+            places, shorter = places.take(goes_on), longer.take(goes_on)
 
 
 @dataclass(frozen=True)
@@ -102,25 +88,26 @@ class ContextTree:
 
     def longest_suffixes(self, tokens: Tokens, allowed: np.ndarray | None = None) -> np.ndarray:
         """For each token, the deepest ``allowed`` state whose context ends just before it."""
-        return self.descend(tokens, np.arange(len(tokens)), allowed)[0]
+        return self.descend(tokens.before, np.arange(len(tokens)), allowed)[0]
 
     def descend(
-        self, tokens: Tokens, places: np.ndarray, allowed: np.ndarray | None = None
+        self, before: Callable, places: np.ndarray, allowed: np.ndarray | None = None
     ) -> tuple[np.ndarray, np.ndarray]:
-        """``longest_suffixes`` at some places, and the hash of the context that is one word longer, if there is one."""
+        """``longest_suffixes`` at some places, and the hash of the context that is one word longer, if there is one.
+
+        ``before`` gives word hashes as ``Tokens.before`` does.
+        """
         usable = np.arange(len(self)) if allowed is None else np.flatnonzero(allowed)
-        known, added = KeyIndex(self.hashes[usable]), tokens.before(places, 1)
+        known = KeyIndex(self.hashes[usable])
         states, rows = np.full(len(places), ROOT), np.arange(len(places))
-        longer = contexts = random_bits(self.hashes[:1], added)
+        longer = contexts = random_bits(self.hashes[:1], before(places, 1))
         for depth in range(1, self.depths[-1] + 1):
             found = known.find(contexts)
             hits = np.flatnonzero(found >= 0)
-            states[rows[hits]] = usable[found[hits]]
-            hits = hits[added[hits] != END]
-            rows = rows[hits]
-            added = tokens.before(places[rows], depth + 1)
-            longer[rows] = contexts = random_bits(contexts[hits], added)
-        return states, longer
+            rows = rows.take(hits)
+            states[rows] = found.take(hits)
+            longer[rows] = contexts = random_bits(contexts.take(hits), before(places.take(rows), depth + 1))
+        return states if allowed is None else usable.take(states), longer
 
     def pruned(self, gains: np.ndarray) -> np.ndarray:
         """Which states stay when every subtree goes whose best pruning does not gain in total."""
@@ -148,8 +135,7 @@ class CountShard:
             amounts.append(counts)
             states = tree.parents[states]
         keys = np.concatenate(keys)
-        order = np.argsort(keys, kind="stable")
-        runs = blocks.run_offsets(keys[order])
+        order, runs = blocks.sorted_runs(keys)
         self._keys = keys[order[runs[:-1]]]
         self._counts = np.append(blocks.sums_of(np.concatenate(amounts)[order], runs), 0.0)
         self._slots = KeyIndex(self._keys)
@@ -193,13 +179,14 @@ class Smoothing:
         """The probability of each word in each state; with ``left_out=1``, as if seen there one time less."""
         result, weights = np.zeros(len(codes)), np.ones(len(codes))
         active = np.flatnonzero(states != ROOT)
-        states = states[active]
+        states = states[active].astype(np.intp)
         while len(active):
-            counts = shard.counts(codes[active], states) - left_out
+            counts, reached = shard.counts(codes[active], states) - left_out, weights[active]
             totals = np.maximum(self.totals[states] - left_out, 1)
             variety = np.maximum(self.variety[states] - left_out * (counts == 0), 1)
-            result[active] += weights[active] * np.maximum(counts - self.discount, 0) / totals
-            weights[active] *= self.discount * variety / totals
+            result[active] += reached * np.maximum(counts - self.discount, 0) / totals
+            weights[active] = reached * (self.discount * variety / totals)
             states = self.tree.parents[states]
-            active, states = active[states != ROOT], states[states != ROOT]
+            deeper = np.flatnonzero(states != ROOT)
+            active, states = active[deeper], states[deeper]
         return result + weights * self.at_root(shard.totals(codes) - left_out)

@@ -12,6 +12,7 @@ _P1, _P2, _P3, _P4, _P5 = np.array(
 )
 _STRIPE_BYTES = 32
 _MIN_SLOT_BITS = 17
+_CROWDED = np.int32(-(2**31))
 
 
 def _turned(values: np.ndarray, bits: int, factor: np.uint64) -> np.ndarray:
@@ -59,11 +60,11 @@ class KeyIndex:
         bits = max(len(keys).bit_length() + 2, _MIN_SLOT_BITS)
         self._shift, self._places = 64 - bits, np.zeros(1 << bits, np.int32)
         slots, places = self._slots(self._keys), np.arange(len(keys), dtype=np.int32)
-        self._places[slots] = places
-        # Keys that share a slot are left to pandas.
-        self._places[slots[self._places.take(slots) != places]] = -1
-        crowded = np.flatnonzero(self._places.take(slots) < 0)
-        self._crowded, self._crowded_places = pd.Index(self._keys.take(crowded)), np.append(crowded, -1)
+        self._places[slots[::-1]] = places[::-1]
+        # The earliest key keeps a crowded slot, because callers list common keys first. The others are left to pandas.
+        displaced = np.flatnonzero(self._places.take(slots) != places)
+        self._places[slots.take(displaced)] |= _CROWDED
+        self._displaced, self._displaced_places = pd.Index(self._keys.take(displaced)), np.append(displaced, -1)
 
     def _slots(self, keys: np.ndarray) -> np.ndarray:
         slots = keys * _P1
@@ -75,10 +76,10 @@ class KeyIndex:
         if not len(self._keys):
             return np.full(len(keys), -1)
         keys = keys.view(np.uint64)
-        places = self._places.take(self._slots(keys), mode="clip").astype(np.intp)
-        crowded, is_known = np.flatnonzero(places < 0), self._keys.take(places, mode="clip") == keys
-        places += 1
-        places *= is_known
-        places -= 1
-        places[crowded] = self._crowded_places.take(self._crowded.get_indexer(keys[crowded]))
+        entries = self._places.take(self._slots(keys), mode="wrap")
+        places = (entries & ~_CROWDED).astype(np.intp)
+        missed = self._keys.take(places, mode="wrap") != keys
+        places |= -missed.view(np.int8)
+        if len(again := np.flatnonzero(missed & (entries < 0))):
+            places[again] = self._displaced_places.take(self._displaced.get_indexer(keys[again]))
         return places

@@ -4,11 +4,11 @@ Hashes do not compress, so a common word travels as its rank and only the others
 out byte by byte, which puts their mostly empty high bytes side by side.
 """
 
-from collections.abc import Sequence
 from functools import cached_property
 from itertools import accumulate, pairwise
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 
 from fitloom.llm.hashing import KeyIndex
@@ -16,8 +16,9 @@ from fitloom.llm.hashing import KeyIndex
 _WORD_FIELDS = ("word", "older")
 _SIZE_BYTES = 4
 _RANK = np.dtype("<u4")
+_UNCOMMON = 1
 
-# An array per field, with a row per record. Words may bring their ranks along, as ``word_rank`` and ``older_rank``.
+# An array per field, with a row per record. ``word`` and ``older`` are the columns of one matrix, ``ids``.
 Records = dict[str, np.ndarray]
 
 
@@ -28,47 +29,55 @@ def _split(layout: np.dtype) -> tuple[int, list[str], list[str]]:
     return n_words, [name for name in layout.names if name not in (*_WORD_FIELDS, *fractions)], fractions
 
 
-def _planes(columns: list[np.ndarray]) -> list[np.ndarray]:
-    """A view of each byte of each column."""
-    return [column.view(np.uint8)[byte :: column.itemsize] for column in columns for byte in range(column.itemsize)]
-
-
-def _uncommon(ranks: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """The row and the column of each rank 0 in some columns, row by row."""
-    cells = [np.flatnonzero(own == 0) * len(ranks) + column for column, own in enumerate(ranks)]
-    return np.divmod(np.sort(np.concatenate(cells)), len(ranks))
-
-
 class Packer:
-    """Packs records that have a ``word`` and may have ``older`` ones. ``common`` holds word hashes, commonest first."""
+    """Packs records that have a ``word`` and may have ``older`` ones.
+
+    ``common`` holds word hashes: 0 for no word, then the commonest first. A common word's id is its rank and any other
+    word's id is its hash, so records are passed on without a lookup.
+    """
 
     def __init__(self, common: np.ndarray):
         self.common = common
 
     @cached_property
-    def _index(self) -> KeyIndex:
-        return KeyIndex(self.common)
+    def _hashes(self) -> np.ndarray:
+        return np.insert(self.common, _UNCOMMON, _UNCOMMON).view(np.uint64)
 
     @cached_property
-    def _hashes(self) -> np.ndarray:
-        return np.append(0, self.common)
+    def _index(self) -> KeyIndex:
+        return KeyIndex(self._hashes)
+
+    def ids(self, hashes: np.ndarray) -> np.ndarray:
+        """The id of each word hash."""
+        ranks = self._index.find(hashes)
+        return np.where(ranks < 0, hashes.view(np.int64), ranks).view(np.uint64)
+
+    def hashes(self, ids: np.ndarray) -> np.ndarray:
+        """The hash of each word id."""
+        return np.where(ids < len(self._hashes), self._hashes.take(ids.view(np.int64), mode="clip"), ids)
+
+    def codes(self, ids: np.ndarray) -> np.ndarray:
+        """Small numbers that are equal where these ids are."""
+        codes, uncommon = ids.astype(np.int64), np.flatnonzero(ids >= len(self._hashes))
+        codes[uncommon] = len(self._hashes) + pd.factorize(codes[uncommon])[0]
+        return codes
 
-    def ranks(self, words: np.ndarray) -> np.ndarray:
-        """The rank of each word hash. Rank 0 stands for a word that is not common."""
-        return (self._index.find(words.ravel()) + 1).astype(_RANK).reshape(words.shape)
+    def _planes(self, ranks: np.ndarray, numbers: list[np.ndarray]) -> list[np.ndarray]:
+        """A view of each byte that ranks can fill, and of each byte of the other columns."""
+        used = (len(self._hashes).bit_length() + 7) // 8
+        columns = [*((own, used) for own in ranks), *((own, own.itemsize) for own in numbers)]
+        return [own.view(np.uint8)[byte :: own.itemsize] for own, width in columns for byte in range(width)]
 
     def pack(self, records: Records, layout: np.dtype, order: np.ndarray, offsets: np.ndarray) -> list[bytes]:
         """One cell for each piece of the records that ``order`` picks, with the fields of ``layout``."""
-        _, whole, fractions = _split(layout)
-        words, ranks = [], []
-        for name in (name for name in _WORD_FIELDS if name in layout.names):
-            known = records[f"{name}_rank"] if f"{name}_rank" in records else self.ranks(records[name])
-            words += list(np.atleast_2d(records[name].view(np.int64).T))
-            ranks += [column[order] for column in np.atleast_2d(known.T)]
-        planes = np.stack(_planes([*ranks, *(records[name][order].astype(layout[name]) for name in whole)]))
-        fractions = np.column_stack([np.empty((len(order), 0)), *(records[name][order] for name in fractions)])
-        rows, columns = _uncommon(ranks)
-        hashes, cuts = np.stack(words)[columns, order[rows]], np.searchsorted(rows, offsets)
+        n_words, whole, names = _split(layout)
+        ids = records["ids"].take(order, axis=0)
+        uncommon = np.flatnonzero(ids >= len(self._hashes))
+        hashes, cuts = ids.take(uncommon), np.searchsorted(uncommon, offsets * n_words)
+        ids.put(uncommon, _UNCOMMON)
+        numbers = [records[name].astype(layout[name], copy=False).take(order) for name in whole]
+        planes = np.stack(self._planes(ids.T.astype(_RANK, order="C"), numbers))
+        fractions = np.column_stack([np.empty((len(order), 0)), *(records[name].take(order) for name in names)])
         codec, cells = pa.Codec("zstd"), []
         for (start, stop), (first, last) in zip(pairwise(offsets.tolist()), pairwise(cuts.tolist())):
             data = b"".join([planes[:, start:stop].ravel(), fractions[start:stop].ravel(), hashes[first:last]])
@@ -78,8 +87,8 @@ class Packer:
     def unpack(self, cells: list[bytes], sizes: list[int], layout: np.dtype) -> Records:
         """The records of some cells, which hold ``sizes`` of them."""
         (n_words, whole, names), codec, count = _split(layout), pa.Codec("zstd"), sum(sizes)
-        ranks, records = np.empty((n_words, count), _RANK), {name: np.empty(count, layout[name]) for name in whole}
-        targets = _planes([*ranks, *records.values()])
+        ranks, records = np.zeros((n_words, count), _RANK), {name: np.empty(count, layout[name]) for name in whole}
+        targets = self._planes(ranks, list(records.values()))
         planes, fractions, hashes = np.empty((len(targets), count), np.uint8), [], []
         for cell, size, end in zip(cells, sizes, accumulate(sizes)):
             data = np.frombuffer(codec.decompress(cell[_SIZE_BYTES:], int.from_bytes(cell[:_SIZE_BYTES])), np.uint8)
@@ -89,8 +98,7 @@ class Packer:
             hashes.append(data[stop:].tobytes())
         for target, plane in zip(targets, planes):
             target[:] = plane
-        words, (rows, columns) = self._hashes.take(ranks, mode="clip"), _uncommon(ranks)
-        words[columns, rows] = np.frombuffer(b"".join(hashes), np.int64)
+        ids = ranks.T.astype(np.uint64, order="C")
+        ids.put(np.flatnonzero(ranks.T == _UNCOMMON), np.frombuffer(b"".join(hashes), np.uint64))
         records |= dict(zip(names, np.frombuffer(b"".join(fractions)).reshape(count, len(names)).T))
-        records |= {"word": words[0], "older": words[1:].view(np.uint64).T}
-        return records | {"word_rank": ranks[0], "older_rank": ranks[1:].T}
+        return records | {"ids": ids}

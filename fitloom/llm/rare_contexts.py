@@ -1,10 +1,12 @@
 """The contexts of a suffix tree that are too many for every task to hold, one shard at a time.
 
 A branch is a context one word longer than a frequent one, with all longer contexts below it. It is never split between
-shards, so it is counted, pruned and searched in one task. Tokens come as records with their ``word``, the ``state`` of
-their longest frequent context, and the ``older`` words before that context.
+shards, so it is counted, pruned and searched in one task. Tokens come as records with the ``state`` of their longest
+frequent context, and the ``ids`` of their word and of the words before that context.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -19,62 +21,76 @@ BRANCHES = "contexts array<bigint>, n_pairs int, counts binary"
 BELOW_STATES = "states array<int>, gains array<double>, n_kept array<bigint>"
 # The packed ``counts`` hold the next words of one context after another.
 _PAIR = np.dtype([("word", "<i8"), ("count", "<i8"), ("is_first", "?")])
+_TOKENS_GROWN_AT_ONCE = 50_000
 
 
-def branches_of(tokens: Records, tree: ContextTree) -> np.ndarray:
+def branches_of(tokens: Records, tree: ContextTree, packer: Packer) -> np.ndarray:
     """The hash of each token's shortest context that the tree does not hold."""
-    return random_bits(tree.hashes[tokens["state"]], tokens["older"][:, 0]).view(np.int64)
+    return random_bits(tree.hashes.take(tokens["state"]), packer.hashes(tokens["ids"][:, 1].copy())).view(np.int64)
 
 
-def _levels(tokens: Records, smoothing: Smoothing, min_divergence: float) -> list[dict]:
+def _levels(tokens: Records, smoothing: Smoothing, min_divergence: float, packer: Packer) -> list[dict]:
     """The repeated contexts by their distance from the frequent ones, each with its next words and its own gain."""
-    words, vocabulary = pd.factorize(tokens["word"])
-    places, above, chances = np.arange(len(words)), tokens["state"], tokens["chance"]
-    contexts, levels = smoothing.tree.hashes[above], []
-    for older in tokens["older"].T:
+    ids, *older_ids = tokens["ids"].T
+    words, places, above, chances = packer.codes(ids), np.arange(len(ids)), tokens["state"], tokens["chance"]
+    contexts, width, levels = smoothing.tree.hashes.take(above), words.max(initial=0) + 1, []
+    for older in older_ids:
         added = older[places]
-        contexts = random_bits(contexts, added)
-        codes, hashes = pd.factorize(contexts)
-        chosen = np.bincount(codes, added != NO_WORD) >= MIN_COUNT
-        repeated = np.flatnonzero(chosen[codes])
-        places, above, chances, contexts = (values[repeated] for values in (places, above, chances, contexts))
-        codes = (chosen.cumsum() - 1)[codes[repeated]]
-        slots, pairs = pd.factorize(codes * len(vocabulary) + words[places])
-        owners, followers = np.divmod(pairs, len(vocabulary))
-        counts, totals, variety = np.bincount(slots), np.bincount(codes), np.bincount(owners)
-        others = counts[slots] - 1
+        contexts = random_bits(contexts, packer.hashes(added))
+        order, runs = blocks.sorted_runs(contexts)
+        totals, firsts = np.diff(runs), order[runs[:-1]]
+        chosen = (totals >= MIN_COUNT) & (added[firsts] != NO_WORD)
+        repeated, totals, firsts = order[np.repeat(chosen, totals)], totals[chosen], firsts[chosen]
+        by_context = {"contexts": contexts[firsts].view(np.int64), "parents": above[firsts]}
+        places, chances, contexts = (values[repeated] for values in (places, chances, contexts))
+        codes = np.repeat(np.arange(len(totals)), totals)
+        order, runs = blocks.sorted_runs(codes * width + words[places])
+        counts, firsts, others = np.diff(runs), order[runs[:-1]], np.empty(len(codes))
+        owners, others[order] = codes[firsts], np.repeat(counts - 1.0, counts)
+        variety = np.bincount(owners)
         spared = smoothing.discount * (variety[codes] - (others == 0)) * chances
         own = (np.maximum(others - smoothing.discount, 0) + spared) / (totals[codes] - 1)
-        parents = np.empty(len(totals), np.int64)
-        parents[codes] = above
-        gains = np.bincount(codes, np.log(own / chances)) - min_divergence * totals
-        by_context = {"contexts": hashes[chosen].view(np.int64), "sizes": variety, "parents": parents, "gains": gains}
-        levels.append(by_context | {"owners": owners, "words": vocabulary[followers], "counts": counts})
+        by_context |= {"sizes": variety, "gains": np.bincount(codes, np.log(own / chances)) - min_divergence * totals}
+        levels.append(by_context | {"owners": owners, "words": ids[places[firsts]], "counts": counts})
         above, chances = codes, own
     return levels
 
 
+def _whole_branches(tokens: Records, tree: ContextTree, packer: Packer) -> Iterator[Records]:
+    """The tokens of the branches that recur, a few branches at a time, so that little is held beside the tokens."""
+    order, runs = blocks.sorted_runs(branches_of(tokens, tree, packer))
+    sizes = np.diff(runs)
+    order, sizes = order[np.repeat(sizes >= MIN_COUNT, sizes)], sizes[sizes >= MIN_COUNT]
+    offsets = blocks.offsets_of(sizes)
+    for part in list(blocks.slices(sizes, _TOKENS_GROWN_AT_ONCE)) or [slice(0, 0)]:
+        own = order[offsets[part.start] : offsets[part.stop]]
+        yield {name: values.take(own, axis=0) for name, values in tokens.items()}
+
+
 def grow_branches(tokens: Records, smoothing: Smoothing, min_divergence: float, packer: Packer) -> dict:
     """One row of ``BRANCHES`` after pruning, and of ``BELOW_STATES``: what they add to each frequent state.
 
     ``tokens`` are all training tokens of some branches, each with its leave-one-out ``chance`` in its state.
     """
-    levels, width = _levels(tokens, smoothing, min_divergence), len(smoothing.tree)
-    gains = [np.zeros(width), *(level["gains"] for level in levels)]
-    for depth in reversed(range(len(levels))):
-        np.add.at(gains[depth], levels[depth]["parents"], np.maximum(gains[depth + 1], 0))
-    kept, states, n_kept, pieces = np.ones(width, bool), np.arange(width), np.zeros(width, np.int64), []
-    for level in levels:
-        kept, states = (level["gains"] > 0) & kept[level["parents"]], states[level["parents"]]
-        n_kept += np.bincount(states[kept], minlength=width)
-        pairs = np.flatnonzero(kept[level["owners"]])
-        pairs = pairs[np.argsort(level["owners"][pairs])]
-        pieces.append((level["contexts"][kept], level["sizes"][kept], level["words"][pairs], level["counts"][pairs]))
+    width, pieces = len(smoothing.tree), []
+    by_state, n_kept = np.zeros(width), np.zeros(width, np.int64)
+    for own in _whole_branches(tokens, smoothing.tree, packer):
+        levels = _levels(own, smoothing, min_divergence, packer)
+        gains = [by_state, *(level["gains"] for level in levels)]
+        for depth in reversed(range(len(levels))):
+            np.add.at(gains[depth], levels[depth]["parents"], np.maximum(gains[depth + 1], 0))
+        kept, states = np.ones(width, bool), np.arange(width)
+        for level in levels:
+            kept, states = (level["gains"] > 0) & kept[level["parents"]], states[level["parents"]]
+            np.add.at(n_kept, states[kept], 1)
+            pairs = np.flatnonzero(kept[level["owners"]])
+            by_context = level["contexts"][kept], level["sizes"][kept]
+            pieces.append((*by_context, level["words"][pairs], level["counts"][pairs]))
     contexts, sizes, words, counts = map(np.concatenate, zip(*pieces))
-    records = {"word": words, "count": counts, "is_first": np.zeros(len(words), bool)}
+    records = {"ids": words[:, None], "count": counts, "is_first": np.zeros(len(words), bool)}
     records["is_first"][blocks.offsets_of(sizes)[:-1]] = True
     grown = np.flatnonzero(n_kept)
-    arrays = {"contexts": contexts, "states": grown, "gains": gains[0][grown], "n_kept": n_kept[grown]}
+    arrays = {"contexts": contexts, "states": grown, "gains": by_state[grown], "n_kept": n_kept[grown]}
     cells = packer.pack(records, _PAIR, np.arange(len(words)), np.array([0, len(words)]))
     return {"n_pairs": [len(words)], "counts": cells} | {name: values[None] for name, values in arrays.items()}
 
@@ -84,11 +100,11 @@ class BranchShard:
 
     def __init__(self, row: pa.RecordBatch, smoothing: Smoothing, packer: Packer):
         pairs = packer.unpack(row["counts"].to_pylist(), row["n_pairs"].to_pylist(), _PAIR)
-        offsets = np.append(np.flatnonzero(pairs["is_first"]), len(pairs["word"]))
+        offsets = np.append(np.flatnonzero(pairs["is_first"]), len(pairs["ids"]))
         sizes, counts = np.diff(offsets), pairs["count"]
         owners, totals = blocks.owners_of(offsets), blocks.sums_of(counts, offsets)
-        codes, words = pd.factorize(pairs["word"])
-        self._tree = smoothing.tree
+        codes, words = pd.factorize(pairs["ids"][:, 0])
+        self._tree, self._packer = smoothing.tree, packer
         self._contexts = KeyIndex(blocks.from_lists(row["contexts"]))
         self._words, self._pairs = KeyIndex(words), KeyIndex(codes * len(sizes) + owners)
         self._shares = np.append((counts - smoothing.discount) / totals[owners], 0)
@@ -99,10 +115,11 @@ class BranchShard:
 
         The weight is below 1 exactly for the tokens that follow a context of this shard.
         """
-        codes, contexts = self._words.find(tokens["word"]), self._tree.hashes.take(tokens["state"])
+        ids, *older_ids = tokens["ids"].T
+        codes, contexts = self._words.find(ids.copy()), self._tree.hashes.take(tokens["state"])
         own, weights, places = np.zeros(len(codes)), np.ones(len(codes)), np.arange(len(codes))
-        for older in tokens["older"].T:
-            contexts = random_bits(contexts, older[places])
+        for older in older_ids:
+            contexts = random_bits(contexts, self._packer.hashes(older[places]))
             found = self._contexts.find(contexts)
             hits = np.flatnonzero(found >= 0)
             places, contexts, found = places[hits], contexts[hits], found[hits]
