@@ -16,7 +16,15 @@ from fitloom.functions.arrays import tally
 from fitloom.operators import joins, ordering
 from fitloom.operators.joins import lookup
 from fitloom.operators.stemming import with_stem
-from fitloom.runtime.batches import MERGE_FAN_IN, apply_arrow, each_group, map_groups, map_partitions, to_numpy
+from fitloom.runtime.batches import (
+    MERGE_FAN_IN,
+    apply_arrow,
+    each_group,
+    map_batches,
+    map_groups,
+    map_partitions,
+    to_numpy,
+)
 from fitloom.runtime.frames import ColumnOrName, TooLarge, column, local_table
 from fitloom.runtime.session import parallelism
 from fitloom.runtime.storage import pin, stash
@@ -48,6 +56,23 @@ def token_totals(df: DataFrame, tokens: ColumnOrName) -> DataFrame:
     return df.select(F.explode(column(tokens)).alias("word")).groupBy("word").agg(F.count("*").alias("score"))
 
 
+def _split_tokens(texts: pa.Array) -> pa.ListArray:
+    """The runs of text between ASCII white space; null for a text without any."""
+    trimmed = pc.ascii_trim_whitespace(texts)
+    return pc.ascii_split_whitespace(pc.if_else(pc.equal(trimmed, ""), None, trimmed))
+
+
+def text_token_totals(df: DataFrame, text: ColumnOrName) -> DataFrame:
+    """``token_totals`` of the runs between ASCII white space. Batches are counted whole, so no token becomes a row."""
+
+    def count(rows: pa.RecordBatch) -> Iterator[dict]:
+        counted = _split_tokens(rows["text"]).flatten().value_counts()
+        yield {"word": counted.field("values"), "n": counted.field("counts")}
+
+    counts = map_batches(df.select(F.make_valid_utf8(column(text)).alias("text")), count, "word string, n bigint")
+    return counts.groupBy("word").agg(F.sum("n").alias("score"))
+
+
 def capped_totals(counts: DataFrame, cap: int = 10, by: Sequence[str] = ()) -> DataFrame:
     """Each ``word`` with a ``score`` to which a document adds at most ``cap``, so no single text dominates."""
     return counts.groupBy(*map(column, by), "word").agg(F.sum(F.least("n", F.lit(cap))).alias("score"))
@@ -84,8 +109,7 @@ class Vocabulary:
         words = pa.array(self.words, pa.string())
 
         def to_ids(texts: pa.Array) -> pa.ListArray:
-            trimmed = pc.ascii_trim_whitespace(texts)
-            tokens = pc.ascii_split_whitespace(pc.if_else(pc.equal(trimmed, ""), None, trimmed))
+            tokens = _split_tokens(texts)
             return pa.ListArray.from_arrays(tokens.offsets, pc.add(pc.index_in(tokens.values, words).fill_null(-1), 1))
 
         return apply_arrow(to_ids, "array<int>", text)

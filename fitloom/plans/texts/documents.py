@@ -26,7 +26,7 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _token_vocabulary(documents: DataFrame, size: int) -> corpus.Vocabulary:
-    return corpus.Vocabulary.fit(corpus.token_totals(documents, text.tokens("text")), size)
+    return corpus.Vocabulary.fit(corpus.text_token_totals(documents, "text"), size)
 
 
 @job
